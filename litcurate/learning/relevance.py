@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from litcurate.operators import corpus
 from litcurate.scratch import measure
-from litcurate.session import run_together
 from litcurate.sinks import parts
 from litcurate.sinks.tables import save_table
 from litcurate.sources.inputs import read_input
@@ -53,10 +52,13 @@ def _fit(examples: DataFrame, n_examples: int) -> LogisticRegressionModel:
     return regression.fit(labelled.withColumn("label", F.col("on_topic").cast("double")))
 
 
-def _scored(model: LogisticRegressionModel, articles: DataFrame) -> DataFrame:
+def _scored(articles: DataFrame, model: str) -> DataFrame:
+    saved = LogisticRegressionModel.load(parts.current_part(articles.sparkSession, model))
     score = vector_to_array("probability")[1]
-    kept = [column for column in articles.columns if column != "features"]
-    return model.transform(articles).select(*kept, score.alias("score"), (score >= 0.5).alias("predicted"))
+    kept = articles.drop("features").columns
+    return saved.transform(articles).select(
+        *kept, score.alias("score"), (score >= 0.5).alias("predicted")
+    )
 
 
 def quality(scores: DataFrame) -> DataFrame:
@@ -91,20 +93,15 @@ def screen_articles(spark: SparkSession, abstracts: str, output: str) -> DataFra
         _with_features(corpus.tokenized(articles, "on_topic")).withColumn("split", split()),
         examples=F.count_if(is_example),
     )
-    model = _fit(features.where(is_example), found["examples"])
-
-    def save_scores() -> DataFrame:
-        scores = save_table(_scored(model, features), f"{output}/scores")
-        held_out = save_table(quality(scores.where(F.col("split") == TEST)), f"{output}/quality")
-        log.info("on %d held-out articles: accuracy %s, ROC area %s", *held_out.first())
-        return scores
-
-    scores, _ = run_together(spark, save_scores, lambda: parts.save_model(spark, model, f"{output}/model"))
+    parts.save_model(spark, _fit(features.where(is_example), found["examples"]), f"{output}/model")
+    scores = save_table(_scored(features, f"{output}/model"), f"{output}/scores")
+    held_out = save_table(quality(scores.where(F.col("split") == TEST)), f"{output}/quality")
+    log.info("on %d held-out articles: accuracy %s, ROC area %s", *held_out.first())
     return scores
 
 
 def score_articles(spark: SparkSession, abstracts: str, model: str, output: str) -> DataFrame:
     """Score the current articles of a later feed with a saved model, into `output/scores`."""
-    saved = LogisticRegressionModel.load(parts.current_part(spark, model))
     articles = corpus.current_articles(read_input(spark, "abstracts", abstracts))
-    return save_table(_scored(saved, _with_features(corpus.tokenized(articles))), f"{output}/scores")
+    features = _with_features(corpus.tokenized(articles))
+    return save_table(_scored(features, model), f"{output}/scores")

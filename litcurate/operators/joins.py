@@ -6,23 +6,23 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from litcurate.scratch import measure
-from litcurate.sizing import broadcast_limit, is_tiny, row_bytes
+from litcurate.sizing import broadcast_limit, is_tiny, row_bytes, rows_per_salt
 
 SALT = "_salt"
-# A key with more rows than this is dealt out in shares of about this size.
-ROWS_PER_SALT = 50_000
 # Only this many keys are salted, which bounds their broadcast. Any other key holds less than
 # this fraction of the rows and is joined as it is.
 MAX_HOT_KEYS = 4096
 
 _FILTER_WORDS = 1 << 21
+_BULKY = (T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need salting, each with its number of salts."""
-    salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
+    salts = F.ceil(F.count("*") / rows_per_salt(rows.sparkSession)).alias("_salts")
     counted = rows.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
     return counted.orderBy(F.desc("_salts"), *keys).limit(MAX_HOT_KEYS)
 
@@ -32,7 +32,7 @@ def with_one_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataF
 
     A row with a null key has no partner to meet and may go anywhere.
     """
-    anywhere = F.xxhash64(*rows.columns)
+    anywhere = F.xxhash64(*(f.name for f in rows.schema if not isinstance(f.dataType, _BULKY)))
     has_null = reduce(or_, [F.col(key).isNull() for key in keys])
     salt = F.when(has_null, anywhere).otherwise(F.pmod(anywhere, F.coalesce("_salts", F.lit(1))))
     return rows.join(F.broadcast(hot), list(keys), "left").withColumn(SALT, salt).drop("_salts")

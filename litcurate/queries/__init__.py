@@ -7,3 +7,22 @@ below `spark.checkpoint.dir`.
 A module `NAME_sql` states the results of the module `NAME` in DuckDB SQL, as plainly as possible
 and with no regard for scale. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from functools import cache
+
+
+@cache
+def all_queries() -> dict[str, Callable]:
+    """Every query of this package, by the name of its function."""
+    names = [info.name for info in pkgutil.iter_modules(__path__) if not info.name.endswith("_sql")]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -10,9 +10,11 @@ from litcurate.filesystem import file_size
 
 BROADCAST_SETTING = "spark.litcurate.broadcastBytes"
 TINY_INPUT_SETTING = "spark.litcurate.tinyInputBytes"
+ROWS_PER_SALT_SETTING = "spark.litcurate.rowsPerSalt"
 
 _DEFAULT_BROADCAST_BYTES = 128 << 20
 _DEFAULT_TINY_INPUT_BYTES = 2 << 20
+_DEFAULT_ROWS_PER_SALT = 50_000
 _SPLIT_BYTES = 128 << 20
 _MAX_FILES_TO_SIZE = 64
 _ROW_OVERHEAD_BYTES = 48
@@ -24,6 +26,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def rows_per_salt(spark: SparkSession) -> int:
+    """A join key with more rows than this is dealt out in shares of about this size."""
+    return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
+
+
 def row_bytes(schema: T.StructType) -> Column:
     """A generous figure for the memory that one row takes in a broadcast table."""
     total = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(schema)).cast("long")

@@ -55,7 +55,7 @@ class StreamingJob(ABC):
             .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Take in all input that is there and still unseen, and return the result."""
-        self.start(*streams).awaitTermination()
+    def run(self, *streams: DataFrame, interval: str | None = None) -> DataFrame:
+        """Start, wait until the stream ends, and return the result."""
+        self.start(*streams, interval=interval).awaitTermination()
         return self.result()
