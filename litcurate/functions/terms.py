@@ -8,7 +8,7 @@ its tokens.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from litcurate.functions.text import ascii_fold, folded_tokens, tokens
+from litcurate.functions.text import ascii_fold, folded_tokens, has_token
 
 # The word to which a remote search collapses when it does not know a term's other words.
 KEYWORD = "syndrome"
@@ -96,7 +96,7 @@ def alternative_clauses(term: Column) -> Column:
 
 def phrase_clauses(term: Column) -> Column:
     """Require every token, "with" included: what a text needs in order to hold the phrase."""
-    return _require_all(tokens(term))
+    return _require_all(folded_tokens(ascii_fold(term)))
 
 
 def clause_tokens(clauses: Column) -> Column:
@@ -104,10 +104,10 @@ def clause_tokens(clauses: Column) -> Column:
     return F.array_distinct(F.flatten(F.flatten(clauses)))
 
 
-def satisfies(text_tokens: Column, clauses: Column) -> Column:
-    """Whether the tokens of a text satisfy all the clauses."""
+def satisfies(spaced: Column, clauses: Column) -> Column:
+    """Whether the spaced tokens of a text satisfy all the clauses."""
 
     def holds(alternative: Column) -> Column:
-        return F.forall(alternative, lambda token: F.array_contains(text_tokens, token))
+        return F.forall(alternative, lambda token: has_token(spaced, token))
 
     return F.forall(clauses, lambda clause: F.exists(clause, holds))

@@ -21,6 +21,8 @@ PUNCTUATION_SPELLINGS = {
     "\N{NO-BREAK SPACE}": " ",
 }
 
+# Matching no lone space leaves most of a text untouched.
+_SEPARATORS_BUT_ONE_SPACE = r"\P{Alnum}(?:\P{Alnum}++|(?<! ))"
 _COMBINING_MARKS = range(0x0300, 0x0370)
 # The Angstrom sign is the last character that decomposes into an ASCII letter.
 _DECOMPOSABLE = range(0x00C0, 0x212C)
@@ -44,17 +46,22 @@ def _spellings() -> dict[str, str]:
 SPELLINGS = _spellings()
 
 
-def _is_ascii(text: Column) -> Column:
-    return F.octet_length(text) == F.length(text)
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("'", "\\'") + "'"
 
 
-def _respell(text: Column) -> Column:
+def _respelled(text: str) -> str:
+    """The SQL expression that applies the spelling table to the SQL expression `text`."""
     for letter, spelling in SPELLINGS.items():
         if len(spelling) > 1:
-            text = F.replace(text, F.lit(letter), F.lit(spelling))
+            text = f"replace({text}, '{letter}', '{spelling}')"
     swapped = {letter: spelling for letter, spelling in SPELLINGS.items() if len(spelling) == 1}
     dropped = "".join(letter for letter, spelling in SPELLINGS.items() if not spelling)
-    return F.translate(text, "".join(swapped) + dropped, "".join(swapped.values()))
+    letters, spellings = "".join(swapped) + dropped, "".join(swapped.values())
+    return f"translate({text}, {_sql_string(letters)}, {_sql_string(spellings)})"
+
+
+_FOLD_STRETCH = f"stretch -> if(stretch < chr(128), stretch, {_respelled('stretch')})"
 
 
 def ascii_fold(text: Column) -> Column:
@@ -64,33 +71,54 @@ def ascii_fold(text: Column) -> Column:
     character than finding them does.
     """
     stretches = F.regexp_extract_all(text, F.lit(r"\p{ASCII}++|\P{ASCII}++"), 0)
-    folded = F.transform(stretches, lambda s: F.when(_is_ascii(s), s).otherwise(_respell(s)))
-    return F.array_join(folded, "")
+    folded = F.array_join(F.call_function("transform", stretches, F.expr(_FOLD_STRETCH)), "")
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(folded)
 
 
 def folded_tokens(folded: Column) -> Column:
-    """The lower-cased runs of ASCII letters and digits in an already folded text, in order."""
+    """The tokens of an already folded text: its runs of ASCII letters and digits, lower-cased."""
     return F.regexp_extract_all(F.lower(folded), F.lit(r"\p{Alnum}++"), 0)
 
 
-def tokens(text: Column) -> Column:
-    """The search tokens of a text, in order and with repeats. Nothing is stemmed or left out."""
-    return folded_tokens(ascii_fold(text))
+def spaced_tokens(text: Column) -> Column:
+    """The tokens of a text as one string, with a single space on either side of each.
 
+    Nothing is stemmed or left out. In this form a text is several times cheaper to store, copy
+    and look through than as an array, and a phrase is simply a substring.
+    """
+    padded = F.concat(F.lit(" "), F.lower(ascii_fold(text)), F.lit(" "))
+    return F.regexp_replace(padded, _SEPARATORS_BUT_ONE_SPACE, " ")
 
-def occurrences(text_tokens: Column, token: Column) -> Column:
-    """How often a token stands among the tokens of a text."""
-    return F.array_size(text_tokens) - F.array_size(F.array_remove(text_tokens, token))
 
+def join_tokens(tokens: Column) -> Column:
+    """An array of tokens in spaced form."""
+    return F.concat_ws(" ", F.lit(""), tokens, F.lit(""))
 
-def phrase_occurrences(text_tokens: Column, phrase: Column) -> Column:
-    """At how many places, overlapping ones included, a non-empty token sequence starts."""
-    starts = F.filter(
-        text_tokens,
-        lambda token, index: (token == F.get(phrase, 0))
-        & (F.slice(text_tokens, index + 1, F.array_size(phrase)) == phrase),
-    )
-    return F.zeroifnull(F.array_size(starts)).cast("long")
+
+def split_tokens(spaced: Column) -> Column:
+    """Spaced tokens as an array, in order and with repeats."""
+    return F.when(spaced == " ", F.array()).otherwise(F.split(F.trim(spaced), " "))
+
+
+def count_tokens(spaced: Column) -> Column:
+    """The number of spaced tokens."""
+    return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) - 1
+
+
+def has_token(spaced: Column, token: Column) -> Column:
+    """Whether a token is among the spaced tokens."""
+    return spaced.contains(F.concat(F.lit(" "), token, F.lit(" ")))
+
+
+def occurrences(spaced: Column, phrase: Column) -> Column:
+    """At how many places, overlapping ones included, a token or a run of tokens starts.
+
+    `phrase` is one token, or several with single spaces between them.
+    """
+    first = F.substring_index(phrase, " ", 1)
+    rest = F.substr(phrase, F.length(first) + 1)
+    pattern = F.concat(F.lit(" "), first, F.lit("(?="), rest, F.lit(" )"))
+    return F.regexp_count(spaced, pattern).cast("long")
 
 
 def without_suffix(text: Column, suffix: str) -> Column:

@@ -37,7 +37,8 @@ _SPELLING_CONFIDENCE = 0.9
 
 def _surroundings(articles: DataFrame, words: DataFrame) -> DataFrame:
     """Each occurrence of one of the words: pmid, token, the tokens `near` it and its `place`."""
-    occurrences = articles.select("*", F.posexplode("tokens").alias("index", "token"))
+    numbered = F.posexplode_outer("tokens").alias("index", "token")
+    occurrences = corpus.with_token_array(articles).select("*", numbered)
     place = F.least("index", F.lit(_REACH))
     near = F.slice("tokens", F.col("index") - place + 1, place + _REACH + 1)
     windows = prefilter(occurrences, words, "token").select(

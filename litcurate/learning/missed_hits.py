@@ -1,6 +1,6 @@
 """Learn from a search's stored hits which further articles it probably should have found."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litcurate.operators import corpus
@@ -22,10 +22,10 @@ def learn_profiles(
     examples = lookup_join(pairs, articles.select("pmid"), ["pmid"], "left_semi")
     sized = lookup_join(pairs, list_sizes(examples), ["hit_file"])
     words = lookup_join(sized, articles, ["pmid"]).select(
-        "hit_file", "n_articles", F.explode("tokens").alias("token")
+        "hit_file", "n_articles", corpus.distinct_tokens()
     )
 
-    def agreement(n_shared):
+    def agreement(n_shared: Column) -> Column:
         return 2 * n_shared / (F.col("n_articles") + F.col("frequency"))
 
     shared = corpus.token_counts(articles).where(F.col("frequency") > 1)
@@ -50,9 +50,9 @@ def suggest_missed_hits(hits: DataFrame, articles: DataFrame, limit: int = 10) -
     telling word outweighs several vague ones. `evidence` names those tokens, strongest first.
     """
     pairs = materialize(hit_pairs(hits))
-    articles = materialize(articles.select("pmid", F.array_distinct("tokens").alias("tokens")))
+    articles = materialize(articles)
     profiles = materialize(learn_profiles(pairs, articles))
-    words = prefilter(articles.select("pmid", F.explode("tokens").alias("token")), profiles, "token")
+    words = prefilter(articles.select("pmid", corpus.distinct_tokens()), profiles, "token")
     clues = F.sort_array(F.collect_list(F.struct("weight", "token")), asc=False)
     score = F.aggregate(clues["weight"], F.lit(0.0), lambda total, weight: total + weight * weight)
     candidates = (

@@ -37,13 +37,13 @@ def split() -> Column:
 
 def _with_features(articles: DataFrame) -> DataFrame:
     hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="tokens", outputCol="features")
-    return hashing.transform(articles).drop("tokens")
+    return hashing.transform(corpus.with_token_array(articles)).drop("tokens")
 
 
 def _fit(examples: DataFrame, n_examples: int) -> LogisticRegressionModel:
     # One wordless example of each verdict keeps the model defined when a verdict never occurs.
     prior = examples.sparkSession.range(0, 2, 1, 1).select(
-        (F.col("id") == 1).alias("on_topic"), F.array().cast("array<string>").alias("tokens")
+        (F.col("id") == 1).alias("on_topic"), F.lit(" ").alias("words")
     )
     labelled = examples.select("on_topic", "features").unionByName(_with_features(prior))
     regression = LogisticRegression(

@@ -51,7 +51,7 @@ def discover_topics(
     even = F.array_repeat(F.lit(1 / n_topics), n_topics)
     if vocabulary:
         counting = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-        bags = materialize(counting.transform(articles).select("pmid", "features"))
+        bags = materialize(counting.transform(corpus.with_token_array(articles)).drop("tokens"))
         model = LDA(
             k=n_topics,
             maxIter=_STEPS,

@@ -1,5 +1,6 @@
 """The citation network: who cites whom, how far the hits lead, and which articles stand out."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from litcurate.operators import joins
 from litcurate.operators.graphs import breadth_first
 from litcurate.operators.hit_lists import found_articles, hit_pairs
-from litcurate.scratch import cached, materialize, measure
+from litcurate.scratch import materialize, measure
 from litcurate.sizing import is_tiny
 
 _STEPS_PER_TABLE = 4
@@ -35,43 +36,47 @@ def snowball(hits: DataFrame, links: DataFrame) -> DataFrame:
     return breadth_first(resolved, found_articles(hits)).toDF("pmid", "hops", "via_pmid")
 
 
-def _walks(links: DataFrame, articles: DataFrame, steps: int) -> tuple[DataFrame, list[float]]:
-    """Start a walker on every article and let all follow citations until they run out.
-
-    Returns the expected `walkers` on each `pmid` after each `step`, and each step's total.
-    """
+def _stepper(links: DataFrame, articles: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that moves the `walkers` on each `pmid` evenly along its citations."""
     fanouts = articles.select(F.col("pmid").alias("citing_pmid"), "n_references")
-    moves = joins.lookup_join(links, fanouts, ["citing_pmid"]).select(
-        F.col("citing_pmid").alias("pmid"), "cited_pmid", "n_references"
-    )
-    keys, hot = ["pmid"], None
+    moves = joins.lookup_join(links, fanouts, ["citing_pmid"])
+    moves, keys, hot = moves.withColumnRenamed("citing_pmid", "pmid"), ["pmid"], None
     if not is_tiny(moves):
         prolific, found = measure(joins.hot_keys(moves, keys), articles=F.count("*"))
         if found["articles"]:
             moves = joins.with_one_salt(moves, prolific, keys)
             keys, hot = ["pmid", joins.SALT], prolific
+    # With this filter spelled out, a step has the same plan wherever it is used and runs once.
+    moves = materialize(moves).where(F.col("cited_pmid").isNotNull())
+    arriving = F.sum(F.col("walkers") / F.col("n_references")).alias("walkers")
+
+    def step(position: DataFrame) -> DataFrame:
+        salted = position if hot is None else joins.with_every_salt(position, hot, ["pmid"])
+        return salted.join(moves, keys).groupBy(F.col("cited_pmid").alias("pmid")).agg(arriving)
 
-    position = articles.select("pmid", F.lit(0).alias("step"), F.lit(1.0).alias("walkers"))
-    tables, totals = [position], [float(articles.count())]
-    # Partitioned once, the links stay in place and only the walkers are shuffled.
-    with cached(materialize(moves).repartition(*keys).sortWithinPartitions(*keys)) as moves:
-        for first in range(1, steps + 1, _STEPS_PER_TABLE):
-            stretch = {}
-            for step in range(first, min(first + _STEPS_PER_TABLE, steps + 1)):
-                salted = position if hot is None else joins.with_every_salt(position, hot, ["pmid"])
-                arriving = F.sum(F.col("walkers") / F.col("n_references"))
-                position = stretch[step] = (
-                    moves.join(salted, keys)
-                    .groupBy(F.col("cited_pmid").alias("pmid"))
-                    .agg(F.lit(step).alias("step"), arriving.alias("walkers"))
-                )
-            table, sums = measure(
-                reduce(DataFrame.union, stretch.values()),
-                **{f"step{s}": F.sum(F.when(F.col("step") == s, F.col("walkers"))) for s in stretch},
-            )
-            tables.append(table)
-            totals.extend(sums[f"step{step}"] or 0.0 for step in stretch)
-            position = table.where(F.col("step") == max(stretch))
+    return step
+
+
+def _walks(links: DataFrame, steps: int) -> tuple[DataFrame, list[float]]:
+    """Start a walker on every article and let all follow citations until they run out.
+
+    Returns the expected `walkers` on each `pmid` after each `step`, and each step's total. A few
+    steps go into one table, and those share one shuffle of the links.
+    """
+    articles, found = measure(degrees(links), articles=F.count("*"))
+    advance = _stepper(links, articles)
+    position = articles.select("pmid", F.lit(1.0).alias("walkers"), F.lit(0).alias("step"))
+    tables, totals = [position], [float(found["articles"])]
+    for first in range(1, steps + 1, _STEPS_PER_TABLE):
+        stretch, sums = [], {}
+        for step in range(first, min(first + _STEPS_PER_TABLE, steps + 1)):
+            position = advance(position).withColumn("step", F.lit(step))
+            stretch.append(position)
+            sums[f"step_{step}"] = F.sum(F.when(F.col("step") == step, F.col("walkers")))
+        table, walkers = measure(reduce(DataFrame.union, stretch), **sums)
+        tables.append(table)
+        totals.extend(walkers[name] or 0.0 for name in sums)
+        position = table.where(F.col("step") == step)
     return reduce(DataFrame.union, tables), totals
 
 
@@ -83,8 +88,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     weighted sum of plain walks, and each top-up is whatever brings the total back to 1. Only the
     walks touch the links: they need no global figure in between, and they thin out as they go.
     """
-    links = materialize(clean_links(links))
-    walks, totals = _walks(links, materialize(degrees(links)), iterations)
+    walks, totals = _walks(materialize(clean_links(links)), iterations)
     weights: list[float] = []
     for _ in range(iterations + 1):
         aged = [weight * damping for weight in weights]

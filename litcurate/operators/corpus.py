@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litcurate.functions.text import tokens
+from litcurate.functions.text import spaced_tokens, split_tokens
 from litcurate.operators.ranking import last_per_key
 
 TEXT_FIELDS = ("title", "abstract")
@@ -32,14 +32,17 @@ def restrict(
     return articles
 
 
-def article_tokens(fields: Sequence[str] = TEXT_FIELDS) -> Column:
-    """The `tokens` of an article's text fields, of which any may be null."""
-    return tokens(F.concat_ws(" ", *fields)).alias("tokens")
+def tokenized(articles: DataFrame, *keep: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """The form in which articles are searched: pmid, the `keep` columns, and `words`.
+
+    `words` holds the spaced tokens of the text fields, of which any may be null.
+    """
+    return articles.select("pmid", *keep, spaced_tokens(F.concat_ws(" ", *fields)).alias("words"))
 
 
-def tokenized(articles: DataFrame, *keep: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """pmid, the `keep` columns and `tokens`: the form in which articles are searched."""
-    return articles.select("pmid", *keep, article_tokens(fields))
+def with_token_array(articles: DataFrame) -> DataFrame:
+    """Tokenized articles with an array `tokens` in place of `words`."""
+    return articles.withColumn("tokens", split_tokens(F.col("words"))).drop("words")
 
 
 def distinct_tokens() -> Column:
@@ -47,7 +50,7 @@ def distinct_tokens() -> Column:
 
     The outer form keeps Spark from tokenising each text a second time for an emptiness filter.
     """
-    return F.explode_outer(F.array_distinct("tokens")).alias("token")
+    return F.explode_outer(F.array_distinct(split_tokens(F.col("words")))).alias("token")
 
 
 def postings(articles: DataFrame, *keep: str) -> DataFrame:
@@ -61,7 +64,8 @@ def postings(articles: DataFrame, *keep: str) -> DataFrame:
     )
     end = F.coalesce(F.get(starts, F.col("run") + 1), F.array_size(ordered))
     return (
-        articles.select("pmid", *keep, F.sort_array("tokens").alias("ordered"))
+        with_token_array(articles)
+        .select("pmid", *keep, F.sort_array("tokens").alias("ordered"))
         .withColumn("starts", F.array_compact(run_starts))
         .select("*", F.posexplode_outer(starts).alias("run", "start"))
         .where(F.col("start").isNotNull())

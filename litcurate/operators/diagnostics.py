@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litcurate.functions.terms import hit_file, satisfies
-from litcurate.functions.text import without_suffix
+from litcurate.functions.text import join_tokens, without_suffix
 from litcurate.operators import corpus, search
 from litcurate.operators.counts import FETCH, SAME_COUNT
 from litcurate.operators.hit_lists import hit_pairs
@@ -125,7 +125,7 @@ def diagnose_zero_hits(terms: DataFrame, articles: DataFrame) -> DataFrame:
     """The unknown tokens of the terms that find nothing, each with its likeliest near spelling."""
     vocabulary = materialize(corpus.token_counts(articles))
     words = lookup_join(search.term_tokens(terms), vocabulary, ["token"], "left")
-    known = F.collect_list(F.when(F.col("frequency").isNotNull(), F.col("token")))
+    known = join_tokens(F.collect_list(F.when(F.col("frequency").isNotNull(), F.col("token"))))
     unknown = F.collect_list(F.when(F.col("frequency").isNull(), F.col("token")))
     doubtful = materialize(
         words.groupBy("term")

@@ -17,7 +17,7 @@ from litcurate.operators import corpus
 from litcurate.operators.joins import lookup_join, prefilter
 from litcurate.operators.ranking import top_per_key
 from litcurate.scratch import materialize, measure
-from litcurate.sizing import broadcast_limit, row_bytes
+from litcurate.sizing import broadcast_limit, row_bytes, spread
 
 # How a term is read: one of the `*_clauses` functions.
 Syntax = Callable[[Column], Column]
@@ -34,7 +34,7 @@ def distinct_terms(terms: DataFrame) -> DataFrame:
 
 def term_tokens(terms: DataFrame, syntax: Syntax = alternative_clauses) -> DataFrame:
     """One row per distinct term and `token` of it, with the term's `clauses`."""
-    parsed = distinct_terms(terms).withColumn("clauses", syntax(F.col("term")))
+    parsed = distinct_terms(spread(terms, "term")).withColumn("clauses", syntax(F.col("term")))
     words = parsed.withColumn("token", F.explode_outer(clause_tokens(F.col("clauses"))))
     return words.where(F.col("token").isNotNull())
 
@@ -103,21 +103,21 @@ class TermMatcher:
 
         It holds the `term`, the `frequencies` of the term's tokens, and the article's columns.
         """
-        tokens = F.col("tokens")
+        words = F.col("words")
         # An article that holds both anchors of a term counts under the first.
-        counted = F.coalesce(F.array_contains(tokens, F.col("earlier_anchor")), F.lit(False))
-        is_hit = ~counted & satisfies(tokens, F.col("clauses"))
+        counted = F.coalesce(text.has_token(words, F.col("earlier_anchor")), F.lit(False))
+        is_hit = ~counted & satisfies(words, F.col("clauses"))
         # As a filter this test would become part of the join and take it out of code generation.
         term = F.explode(F.when(is_hit, F.array("term"))).alias("term")
         return self._candidates(articles).select(term, "frequencies", *articles.columns)
 
     def _candidates(self, articles: DataFrame) -> DataFrame:
         if self._fits_in_memory:
-            words = articles.select("*", corpus.distinct_tokens())
-            return words.join(F.broadcast(self._anchored), "token")
+            held = articles.select("*", corpus.distinct_tokens())
+            return held.join(F.broadcast(self._anchored), "token")
         articles = materialize(articles)
-        words = prefilter(articles.select("pmid", corpus.distinct_tokens()), self._anchored, "token")
-        candidates = lookup_join(materialize(words), self._anchored, ["token"])
+        held = prefilter(articles.select("pmid", corpus.distinct_tokens()), self._anchored, "token")
+        candidates = lookup_join(materialize(held), self._anchored, ["token"])
         return lookup_join(materialize(candidates), articles, ["pmid"])
 
 
@@ -132,44 +132,43 @@ def find_in_index(
     terms: DataFrame, postings: DataFrame, syntax: Syntax = alternative_clauses
 ) -> DataFrame:
     """The (term, pmid) hits of all terms in a word index. Only the terms' words are shuffled."""
-    relevant = prefilter(postings.select("token", "pmid"), term_tokens(terms, syntax), "token")
-    frequencies = relevant.groupBy("token").agg(F.count("*").alias("frequency"))
-    articles = relevant.groupBy("pmid").agg(F.collect_list("token").alias("tokens"))
-    return TermMatcher(terms, syntax, frequencies).match(articles).select("term", "pmid")
+    relevant = prefilter(postings, term_tokens(terms, syntax), "token")
+    articles = relevant.groupBy("pmid").agg(text.join_tokens(F.collect_list("token")).alias("words"))
+    return find_articles(terms, articles, syntax)
 
 
 def find_phrases(terms: DataFrame, articles: DataFrame) -> DataFrame:
     """How often each term stands unbroken in the title and in the abstract of each article."""
     fields = articles.select(
         "pmid",
-        *(text.tokens(F.coalesce(field, F.lit(""))).alias(field) for field in corpus.TEXT_FIELDS),
+        *(text.spaced_tokens(F.coalesce(f, F.lit(""))).alias(f) for f in corpus.TEXT_FIELDS),
     )
     with_all_words = TermMatcher(terms, phrase_clauses).match(
-        fields.withColumn("tokens", F.concat(*corpus.TEXT_FIELDS))
+        fields.withColumn("words", F.concat(*corpus.TEXT_FIELDS))
     )
-    counts = [
-        text.phrase_occurrences(F.col(field), F.col("phrase")).alias(f"n_in_{field}")
-        for field in corpus.TEXT_FIELDS
-    ]
-    found = F.filter(
-        F.array(F.struct(*counts)), lambda n: n["n_in_title"] + n["n_in_abstract"] > 0
+    counts = F.struct(
+        *(text.occurrences(F.col(f), F.col("phrase")).alias(f"n_in_{f}") for f in corpus.TEXT_FIELDS)
     )
-    phrases = with_all_words.withColumn("phrase", text.tokens(F.col("term")))
-    return phrases.select("term", "pmid", F.inline(found))
+    if_any = F.filter(F.array(counts), lambda n: n["n_in_title"] + n["n_in_abstract"] > 0)
+    phrases = with_all_words.withColumn("phrase", F.trim(text.spaced_tokens(F.col("term"))))
+    return phrases.select("term", "pmid", F.inline(if_any))
 
 
 def top_ranked(terms: DataFrame, articles: DataFrame, limit: int = 10) -> DataFrame:
     """The `limit` hits of each term with the highest BM25 score, among tokenized articles."""
-    tokens, length = F.col("tokens"), F.array_size("tokens")
-    articles, totals = measure(articles, articles=F.count("*"), mean_length=F.avg(length))
-    frequencies = corpus.token_counts(articles)
-    hits = TermMatcher(terms, alternative_clauses, frequencies).match(articles)
-    saturation = BM25_K1 * (1 - BM25_B + BM25_B * length / (totals["mean_length"] or 1.0))
+    words = F.col("words")
+    articles, totals = measure(
+        articles.withColumn("length", text.count_tokens(words)),
+        articles=F.count("*"),
+        mean_length=F.avg("length"),
+    )
+    hits = TermMatcher(terms, frequencies=corpus.token_counts(articles)).match(articles)
+    saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (totals["mean_length"] or 1.0))
 
     def add_token(score: Column, entry: Column) -> Column:
-        n_holding, count = entry["value"], text.occurrences(tokens, entry["key"])
+        n_holding, count = entry["value"], text.occurrences(words, entry["key"])
         rarity = F.log(1 + (totals["articles"] - n_holding + 0.5) / (n_holding + 0.5))
-        return score + rarity * (BM25_K1 + 1) * count / (count + saturation)
+        return score + rarity * (BM25_K1 + 1) * (1 - saturation / (count + saturation))
 
     score = F.aggregate(F.map_entries("frequencies"), F.lit(0.0), add_token)
     scored = hits.select("term", "pmid", score.alias("score"))

@@ -2,7 +2,7 @@
 
 Three things keep the work near the size of the answer.
 
-* Identical lists are compared once, through a representative.
+* Identical lists are compared once, under one id.
 * Two lists that share at least k articles still share one after each has set aside its k - 1
   most popular articles. So lists meet only on the others, their *prefix*, and an article that
   very many searches found brings no pairs together on its own. This is the prefix filter of
@@ -58,41 +58,49 @@ def _jaccard() -> Column:
     return F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
 
 
-def list_copies(pairs: DataFrame, seed: int = 0) -> DataFrame:
-    """Per hit_file: the `representative` of all lists identical to it, `n_files`, `n_articles`.
+def _article_hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "pmid")
 
-    Lists are grouped by size and an order-free fingerprint. A group is proven by its union being
-    no larger than its members; should fingerprints ever collide, the next seed is tried.
-    """
-    fingerprint = F.bit_xor(F.xxhash64(F.lit(seed), "pmid")).alias("fingerprint")
-    lists = pairs.groupBy("hit_file").agg(F.count("*").alias("n_articles"), fingerprint)
-    likeness = ["n_articles", "fingerprint"]
-    groups = lists.groupBy(likeness).agg(
-        F.min("hit_file").alias("representative"), F.count("*").alias("n_files")
+
+def _distinct_lists(files: DataFrame) -> DataFrame:
+    return files.groupBy("list").agg(
+        F.min("hit_file").alias("representative"),
+        F.count("*").alias("n_files"),
+        F.min("size").alias("size"),
     )
-    grouped = lookup_join(lists, groups, likeness)
-    copies = materialize(grouped.select("hit_file", "representative", "n_files", "n_articles"))
+
+
+def _identify_lists(pairs: DataFrame, seed: int = 0) -> DataFrame:
+    """Per hit_file its `size`, and a `list` id that exactly the identical lists have in common.
+
+    The id is an order-free fingerprint. It is proven by the union of the lists that bear it being
+    no larger than any of them; should fingerprints ever collide, the next seed is tried.
+    """
+    fingerprint = F.bit_xor(_article_hash(seed)).alias("list")
+    files = materialize(pairs.groupBy("hit_file").agg(fingerprint, F.count("*").alias("size")))
+    repeated = _distinct_lists(files).where(F.col("n_files") > 1).select("list", "size")
     collisions = (
-        lookup_join(pairs, copies.where(F.col("n_files") > 1), ["hit_file"])
-        .groupBy("representative", "n_articles")
+        lookup_join(pairs, lookup_join(files.drop("size"), repeated, ["list"]), ["hit_file"])
+        .groupBy("list", "size")
         .agg(F.count_distinct("pmid").alias("n_united"))
-        .where(F.col("n_united") > F.col("n_articles"))
+        .where(F.col("n_united") > F.col("size"))
     )
-    return copies if collisions.isEmpty() else list_copies(pairs, seed + 1)
+    return files if collisions.isEmpty() else _identify_lists(pairs, seed + 1)
 
 
-def _members(pairs: DataFrame, copies: DataFrame, threshold: Threshold) -> DataFrame:
+def _members(pairs: DataFrame, files: DataFrame, threshold: Threshold) -> DataFrame:
     """The shareable articles of each distinct list: list, pmid, and whether it is `in_prefix`.
 
     Articles are ordered by a `level` of popularity. There are only a few thousand levels, so a
     list of any length finds its `cutoff`, the lowest level set aside, in a small histogram.
     """
     size = F.col("size")
-    distinct_lists = copies.where(F.col("hit_file") == F.col("representative")).select(
-        F.col("hit_file").alias("list"), F.col("n_articles").alias("size")
+    eligible = (
+        _distinct_lists(files)
+        .where(size >= threshold.for_list(size))
+        .select(F.col("representative").alias("hit_file"), "list", size)
     )
-    eligible = distinct_lists.where(size >= threshold.for_list(size))
-    members = lookup_join(pairs.withColumnRenamed("hit_file", "list"), eligible, ["list"])
+    members = lookup_join(pairs, eligible, ["hit_file"]).drop("hit_file")
     popularity = members.groupBy("pmid").agg(F.count("*").alias("n_lists"))
     level = F.floor(4 * F.log2("n_lists")) * _TIE_BREAKS + F.pmod(F.hash("pmid"), _TIE_BREAKS)
     shareable = popularity.where(F.col("n_lists") > 1).select("pmid", level.alias("level"))
@@ -122,28 +130,33 @@ def _prefixes(members: DataFrame) -> DataFrame:
 
 
 def _meetings(prefixes: DataFrame, active: Column, block: Column) -> DataFrame:
-    """One row per prefix article shared by lists `a` and `b`, where `a` has the lower cutoff.
+    """One row per prefix article that list_a and list_b share, where list_a has the lower cutoff.
 
     Lists meet only if they are in different blocks and at least one of them is active.
     """
-    entry = F.struct("cutoff", "list", "size", "n_set_aside", block.alias("block"))
+    lists = prefixes.withColumns({"active": active, "block": block})
     tiles = F.least(F.ceil(F.col("crowd") / LISTS_PER_TILE), F.lit(_MAX_TILES))
-    seekers = prefixes.where(active).select(
-        "pmid", F.pmod(F.xxhash64("list"), tiles).alias("tile"), entry.alias("seeker")
-    )
-    partners = prefixes.select(
+    seekers = lists.where("active").withColumn("tile", F.pmod("list", tiles))
+    partners = lists.select(
         "pmid",
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        entry.alias("partner"),
-        active.alias("also_seeks"),
+        *(F.col(name).alias(f"other_{name}") for name in lists.columns),
     )
-    seeker, partner = F.col("seeker"), F.col("partner")
-    once = ~F.col("also_seeks") | (seeker["list"] < partner["list"])
-    return (
+    once = ~F.col("other_active") | (F.col("list") < F.col("other_list"))
+    met = (
         seekers.repartition(task_count(prefixes.sparkSession), "pmid", "tile")
-        .join(partners, ["pmid", "tile"])
-        .where(once & (seeker["block"] != partner["block"]))
-        .select(F.least(seeker, partner).alias("a"), F.greatest(seeker, partner).alias("b"))
+        .join(partners.hint("shuffle_merge"), ["pmid", "tile"])
+        .where(once & (F.col("block") != F.col("other_block")))
+    )
+    is_lower = (F.col("cutoff") < F.col("other_cutoff")) | (
+        (F.col("cutoff") == F.col("other_cutoff")) & (F.col("list") < F.col("other_list"))
+    )
+    return met.select(
+        [
+            F.when(is_own, F.col(name)).otherwise(F.col(f"other_{name}")).alias(f"{name}_{side}")
+            for name in ("list", "size", "n_set_aside")
+            for side, is_own in (("a", is_lower), ("b", ~is_lower))
+        ]
     )
 
 
@@ -156,12 +169,10 @@ def _shared_counts(members: DataFrame, meetings: DataFrame, threshold: Threshold
     pair = ["list_a", "list_b", "size_a", "size_b"]
     needed = threshold.for_pair(F.col("size_a"), F.col("size_b"))
     candidates = (
-        meetings.select("a.list", "b.list", "a.size", "b.size", "a.n_set_aside")
-        .toDF(*pair, "n_set_aside")
-        .where(F.least("size_a", "size_b") >= needed)
-        .groupBy(*pair, "n_set_aside")
+        meetings.where(F.least("size_a", "size_b") >= needed)
+        .groupBy(*pair, "n_set_aside_a")
         .agg(F.count("*").alias("n_met"))
-        .where(F.col("n_met") + F.col("n_set_aside") >= needed)
+        .where(F.col("n_met") + F.col("n_set_aside_a") >= needed)
     )
     set_aside = members.where(~F.col("in_prefix")).select(F.col("list").alias("list_a"), "pmid")
     holdings = members.select(F.col("list").alias("list_b"), "pmid", F.lit(True).alias("held"))
@@ -177,26 +188,25 @@ def _shared_counts(members: DataFrame, meetings: DataFrame, threshold: Threshold
 def _file_pairs(hits: DataFrame, threshold: Threshold) -> DataFrame:
     """file_a before file_b, two sizes and `n_shared`, for all files that reach the threshold."""
     pairs = materialize(hit_pairs(hits))
-    copies = list_copies(pairs)
-    members = _members(pairs, copies, threshold)
+    files = _identify_lists(pairs)
+    members = _members(pairs, files, threshold)
     meetings = _meetings(_prefixes(members), active=F.lit(True), block=F.col("list"))
 
-    size = F.col("n_articles")
-    repeated = (F.col("hit_file") == F.col("representative")) & (F.col("n_files") > 1)
-    with_itself = copies.where(repeated & (size >= threshold.for_list(size))).select(
-        "representative", "representative", size, size, size
+    size = F.col("size")
+    with_itself = (
+        _distinct_lists(files)
+        .where((F.col("n_files") > 1) & (size >= threshold.for_list(size)))
+        .select("list", "list", size, size, size)
     )
     list_pairs = _shared_counts(members, meetings, threshold).union(with_itself)
 
-    def files(side: str) -> DataFrame:
-        return copies.select(
-            F.col("representative").alias(f"list_{side}"), F.col("hit_file").alias(side)
-        )
+    def side(name: str) -> DataFrame:
+        return files.select(F.col("list").alias(f"list_{name}"), F.col("hit_file").alias(name))
 
-    one_side = lookup_join(files("a"), list_pairs, ["list_a"])
+    one_side = lookup_join(side("a"), list_pairs, ["list_a"])
     dealt_out = one_side.repartition(task_count(hits.sparkSession), "a", "list_b")
     return (
-        lookup_join(dealt_out, files("b"), ["list_b"])
+        lookup_join(dealt_out, side("b"), ["list_b"])
         .where((F.col("list_a") != F.col("list_b")) | (F.col("a") < F.col("b")))
         .withColumns({"file_a": F.least("a", "b"), "file_b": F.greatest("a", "b")})
     )
@@ -204,7 +214,11 @@ def _file_pairs(hits: DataFrame, threshold: Threshold) -> DataFrame:
 
 def identical_lists(hits: DataFrame) -> DataFrame:
     """The searches whose set of articles equals that of at least one other search."""
-    return list_copies(hit_pairs(hits)).where(F.col("n_files") > 1)
+    files = _identify_lists(hit_pairs(hits))
+    repeated = _distinct_lists(files).where(F.col("n_files") > 1).drop("size")
+    return lookup_join(files, repeated, ["list"]).select(
+        "hit_file", "representative", "n_files", F.col("size").alias("n_articles")
+    )
 
 
 def overlapping_lists(hits: DataFrame, min_shared: int = 5) -> DataFrame:
@@ -257,20 +271,18 @@ def _spanning_links(members: DataFrame, min_similarity: float) -> DataFrame:
 def list_clusters(hits: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Group the searches that are similar, directly or through a chain of other searches."""
     pairs = materialize(hit_pairs(hits))
-    copies = list_copies(pairs)
-    members = _members(pairs, copies, _jaccard_at_least(min_similarity))
+    files = _identify_lists(pairs)
+    members = _members(pairs, files, _jaccard_at_least(min_similarity))
     components = connected_components(_spanning_links(members, min_similarity))
-    clusters = lookup_join(
-        copies, components.toDF("representative", "component"), ["representative"], "left"
-    ).select("hit_file", F.coalesce("component", "representative").alias("cluster_file"))
-    totals = (
-        lookup_join(pairs, clusters, ["hit_file"])
-        .groupBy("cluster_file")
-        .agg(
-            F.count_distinct("hit_file").alias("n_files"),
-            F.count_distinct("pmid").alias("n_articles"),
-        )
+    clusters = lookup_join(files, components.toDF("list", "component"), ["list"], "left").select(
+        "hit_file", F.coalesce("component", "list").alias("cluster")
     )
-    return lookup_join(clusters, totals, ["cluster_file"]).select(
-        "hit_file", "cluster_file", "n_files", "n_articles"
+    named = clusters.groupBy("cluster").agg(
+        F.min("hit_file").alias("cluster_file"), F.count("*").alias("n_files")
+    )
+    sizes = (
+        lookup_join(pairs, clusters, ["hit_file"])
+        .groupBy("cluster")
+        .agg(F.count_distinct("pmid").alias("n_articles"))
     )
+    return lookup_join(clusters, named.join(sizes, "cluster"), ["cluster"]).drop("cluster")

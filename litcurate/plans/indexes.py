@@ -53,7 +53,9 @@ class WordIndex:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._postings = Table(
-            spark, f"{path}/postings", "token string, pmid long, occurrences long, revision int"
+            spark,
+            f"{path}/postings",
+            "token string, pmid long, occurrences long, revision int, run int",
         )
         self._revisions = Table(
             spark, f"{path}/revisions", "pmid long, revision int, replaces int, run int"
@@ -64,25 +66,32 @@ class WordIndex:
         run = self._revisions.last_run() + 1
         changed = _newer_revisions(records, self._revisions.read())
         articles = corpus.tokenized(changed.where(~F.col("deleted")), "revision")
-        postings = corpus.postings(articles, "revision")
-        self._postings.append(postings.sortWithinPartitions("token"), run)
+        postings = corpus.postings(articles, "revision").sortWithinPartitions("token")
+        self._postings.append(postings.withColumn("run", F.lit(run)), run)
         self._revisions.append(changed.withColumn("run", F.lit(run)), run)
 
     def postings(self) -> DataFrame:
         """token, pmid and occurrences for all current articles."""
         run = self._revisions.last_run()
+        if not run:
+            raise FileNotFoundError(f"no index has been built at {self._postings.path}")
         postings = self._postings.read(run)
         if run > 1:
             postings = self._of_revisions(postings, self._revisions.read(run), "replaces", "anti")
         return postings.select("token", "pmid", "occurrences")
 
+    def lookup(self, token: str) -> DataFrame:
+        """The postings of one token. The sorted files let Parquet skip nearly all others."""
+        return self.postings().where(F.col("token") == token)
+
     def changes(self) -> DataFrame:
         """The postings that the last update inserted, updated or deleted."""
         run = self._revisions.last_run()
-        postings, updated = self._postings.read(run), self._revisions.read().where(F.col("run") == run)
+        postings = self._postings.read(run)
+        changed = self._revisions.read().where(F.col("run") == run)
         return corpus.posting_changes(
-            old=self._of_revisions(postings, updated, "replaces", "semi"),
-            new=self._of_revisions(postings, updated, "revision", "semi"),
+            old=self._of_revisions(postings, changed, "replaces", "semi"),
+            new=postings.where(F.col("run") == run),
         )
 
     @staticmethod

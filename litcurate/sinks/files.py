@@ -8,6 +8,7 @@ import itertools
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,15 +24,14 @@ from litcurate.filesystem import (
     qualify,
     stored_name,
 )
+from litcurate.sizing import task_count
 
 _LINES_PER_BLOCK = 1 << 14
 
 
 def _put(system: FileSystem, path: str, blocks: Iterable[bytes]) -> None:
     """Write under a temporary name first, so that a lost task never leaves half a file."""
-    folder = posixpath.dirname(path)
-    system.create_dir(folder)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
+    unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.unfinished"
     with system.open_output_stream(unfinished, compression=None) as stream:
         for block in blocks:
             stream.write(block)
@@ -50,9 +50,10 @@ def write_files(blocks: DataFrame, folder: str, header: bytes = b"", nested: boo
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(location)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        written = 0
+        create_folder, written = lru_cache(maxsize=64)(system.create_dir), 0
         for name, file_rows in itertools.groupby(rows, key=itemgetter(0)):
             relative = stored_name(name, nested)
+            create_folder(posixpath.dirname(f"{root}/{relative}"))
             if relative.startswith(f"{ESCAPED_FOLDER}/"):
                 _put(system, f"{root}/{relative}{NAME_SUFFIX}", [name.encode()])
             contents = itertools.chain([header], map(itemgetter(1), file_rows))
@@ -60,7 +61,8 @@ def write_files(blocks: DataFrame, folder: str, header: bytes = b"", nested: boo
             written += 1
         yield pa.record_batch({"files": [written]})
 
-    ordered = blocks.repartition("name").sortWithinPartitions("name", "block_no")
+    by_file = blocks.repartition(task_count(blocks.sparkSession), "name")
+    ordered = by_file.sortWithinPartitions("name", "block_no")
     counts = ordered.select("name", F.col("content").cast("binary")).mapInArrow(write, "files long")
     return counts.agg(F.zeroifnull(F.sum("files"))).first()[0]
 

@@ -61,8 +61,8 @@ def task_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out an input of a single split over all cores, ahead of costly work per row."""
     if reads_at_most(rows, _SPLIT_BYTES):
-        return rows.repartition(task_count(rows.sparkSession))
+        return rows.repartition(task_count(rows.sparkSession), *keys)
     return rows

@@ -16,19 +16,19 @@ _RANGE_BYTES = 8 << 20
 _RANGE = pa.schema({"hit_file": pa.string(), "start": pa.int64(), "lines": pa.binary()})
 
 
-def _lines_in_range(location: str, start: int) -> bytes:
+def _lines_in_range(location: str, size: int, start: int) -> bytes:
     """The lines that begin within a range, after its first byte. The header begins in none."""
     with open_location(location) as stream:
         stream.seek(start)
-        left = _RANGE_BYTES - len(stream.readline())
+        left = min(_RANGE_BYTES, size - start) - len(stream.readline())
         return stream.read(left) + stream.readline() if left >= 0 else b""
 
 
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ranges = (
-        (name, start, _lines_in_range(location, start))
+        (name, start, _lines_in_range(location, size, start))
         for batch in batches
-        for name, location, start in zip(*batch.to_pydict().values())
+        for name, location, size, start in zip(*batch.to_pydict().values())
     )
     return arrow_batches(ranges, _RANGE)
 
@@ -43,7 +43,7 @@ def read_hit_lists(spark: SparkSession, folder: str, every_file: bool = False) -
     files = list_files(spark, folder).where(F.lit(every_file) | F.col("name").endswith(".csv"))
     starts = F.sequence(F.lit(0), "size_bytes", F.lit(_RANGE_BYTES))
     ranges = (
-        files.select("name", "location", F.explode(starts).alias("start"))
+        files.select("name", "location", "size_bytes", F.explode(starts).alias("start"))
         .repartition(task_count(spark))
         .mapInArrow(_read_ranges, "hit_file string, start long, lines binary")
     )

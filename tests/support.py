@@ -1,13 +1,16 @@
 """Build input tables, run statements in DuckDB, and compare rows."""
 
 from collections import Counter, namedtuple
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from litcurate.sinks.tables import Table
 from litcurate.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -18,7 +21,6 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
-    "array<string>": pa.list_(pa.string()),
 }
 
 
@@ -42,6 +44,29 @@ def write_table(folder, table, rows, name=None):
     return location
 
 
+def put_files(folder, contents):
+    """Write {relative path: bytes} below a folder."""
+    for name, content in contents.items():
+        Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, name).write_bytes(content)
+
+
+@contextmanager
+def stopped_at(table, after_writing=False):
+    """Make the enclosed job fail just before, or just after, it writes to the named table."""
+    write = Table._write
+
+    def stopping(self, *arguments):
+        if not self.path.endswith(f"/{table}"):
+            return write(self, *arguments)
+        if after_writing:
+            write(self, *arguments)
+        raise InterruptedError("stopped by the test")
+
+    with patch.object(Table, "_write", stopping), pytest.raises(Exception, match="by the test"):
+        yield
+
+
 def table_rows(folder, table):
     """The rows of an input table as named tuples."""
     content = pq.read_table(f"{folder}/{table}.parquet")
