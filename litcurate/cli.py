@@ -23,6 +23,7 @@ from litcurate.plans import (
     vocabulary,
 )
 from litcurate.queries import all_queries
+from litcurate.scratch import discarding_scratch
 from litcurate.session import build_session
 from litcurate.sinks.csv import write_csv
 from litcurate.sinks.parts import superseded_parts
@@ -112,4 +113,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     logging.getLogger("litcurate").setLevel(logging.INFO)
     job, master = arguments.pop("job"), arguments.pop("master")
-    job(build_session(f"litcurate {job.__name__}", master), **arguments)
+    spark = build_session(f"litcurate {job.__name__}", master)
+    with discarding_scratch(spark):
+        job(spark, **arguments)

@@ -38,6 +38,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(hadoop_path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch table that this process wrote."""
+    system, hadoop_path = _hadoop_path(spark, path)
+    system.delete(hadoop_path, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there."""
     system, hadoop_path = _hadoop_path(spark, path)

@@ -54,7 +54,8 @@ def _fit(examples: DataFrame, n_examples: int) -> LogisticRegressionModel:
 
 def _scored(articles: DataFrame, model: str) -> DataFrame:
     saved = LogisticRegressionModel.load(parts.current_part(articles.sparkSession, model))
-    score = vector_to_array("probability")[1]
+    # Further digits would only show the order in which the training tasks happened to finish.
+    score = F.round(vector_to_array("probability")[1], 8)
     kept = articles.drop("features").columns
     return saved.transform(articles).select(
         *kept, score.alias("score"), (score >= 0.5).alias("predicted")

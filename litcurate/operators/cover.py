@@ -1,7 +1,7 @@
 """Greedy maximum coverage: the few searches that together find the most articles."""
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -11,8 +11,9 @@ from litcurate.operators.hit_lists import found_articles, hit_pairs, list_sizes
 from litcurate.operators.joins import lookup_join
 from litcurate.scratch import materialize
 
-# The searches weighed against each other in one pass. At most 2 ** SHORTLIST counts are collected.
-SHORTLIST = 20
+# The most regions of a Venn diagram whose sizes are collected, and the most searches in one.
+MAX_REGIONS = 1 << 20
+_MAX_SHORTLIST = 62
 
 _PICKS = pa.schema(
     {
@@ -25,6 +26,12 @@ _PICKS = pa.schema(
 )
 
 
+def _shortlist_length(leaders: list[Row]) -> int:
+    """How many leaders fit: k lists make no more regions than 2^k, nor than they have articles."""
+    totals = accumulate(leader["n_articles"] for leader in leaders[:_MAX_SHORTLIST])
+    return sum(min(2**k, total) <= MAX_REGIONS for k, total in enumerate(totals, start=1))
+
+
 def _certain_picks(uncovered: DataFrame, leaders: list[Row]) -> Iterator[tuple[str, int]]:
     """The next picks, for as long as no search outside the shortlist could beat them.
 
@@ -32,13 +39,15 @@ def _certain_picks(uncovered: DataFrame, leaders: list[Row]) -> Iterator[tuple[s
     shortlisted search's gain after any picks. Gains only fall, so the best search outside the
     shortlist bounds all the others.
     """
-    names = sorted(leader["hit_file"] for leader in leaders[:SHORTLIST])
-    outsider = [(-row["n_articles"], row["hit_file"]) for row in leaders[SHORTLIST:]]
+    length = _shortlist_length(leaders)
+    names = sorted(leader["hit_file"] for leader in leaders[:length])
+    outsider = [(-row["n_articles"], row["hit_file"]) for row in leaders[length:]]
     place = F.array_position(F.lit(names), F.col("hit_file")).cast("int") - 1
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     venn = (
         uncovered.where(F.col("hit_file").isin(names))
         .groupBy("pmid")
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), place)).alias("region"))
+        .agg(F.bit_or(flag).alias("region"))
         .groupBy("region")
         .count()
         .toArrow()
@@ -63,7 +72,7 @@ def greedy_cover(hits: DataFrame, max_picks: int = 15) -> DataFrame:
     picks: list[tuple[str, int]] = []
     while len(picks) < max_picks:
         by_gain = list_sizes(uncovered).orderBy(F.desc("n_articles"), "hit_file")
-        leaders = by_gain.limit(SHORTLIST + 1).collect()
+        leaders = by_gain.limit(_MAX_SHORTLIST + 1).collect()
         if not leaders:
             break
         settled = dict(islice(_certain_picks(uncovered, leaders), max_picks - len(picks)))

@@ -97,8 +97,9 @@ def license_breakdown(catalog: DataFrame, hits: DataFrame) -> DataFrame:
     """Catalog rows and matched ones by group and licence, with subtotals and a grand total."""
     found = found_articles(hits).withColumn("found", F.lit(True))
     level = F.get(F.lit(["license", "group", "all"]), F.bit_count(F.grouping_id()))
+    grp = F.regexp_substr(path_group(F.col("manifest_path")), F.lit(r"\A[^/]+\z"))
     totals = (
-        catalog.select("pmid", path_group(F.col("manifest_path")).alias("grp"), "license")
+        catalog.select("pmid", grp.alias("grp"), "license")
         .join(found, "pmid", "left")
         .rollup("grp", "license")
         .agg(level.alias("level"), F.count("*").alias("articles"), F.count("found").alias("matched"))

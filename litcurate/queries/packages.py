@@ -112,6 +112,15 @@ def sync_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return _synced(spark, data_dir).files().select("file_path", "written_by", *_DIGEST)
 
 
+def sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each package that a sync planned, to see what must be fetched again."""
+    store = mirror.Mirror(
+        spark, new_folder(spark, "mirror"), seed=read_table(spark, data_dir, "mirror_files")
+    )
+    listings, fetched = (read_table(spark, data_dir, table) for table in ("listings", "packages"))
+    return store.sync(listings, fetched).select("grp", "manifest_name", "step", "outcome")
+
+
 def replaced_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a sync leaves in the groups which it rebuilt from a new baseline."""
     synced = _synced(spark, data_dir)

@@ -4,10 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from litcurate.filesystem import remove_folder
+
+_written: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`; only a local session may leave it unset."""
@@ -35,6 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    _written.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -51,6 +57,19 @@ def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, An
     return materialize(observed), observation.get
 
 
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that `materialize` wrote inside, and nothing else."""
+    own_tables: list[str] = []
+    token = _written.set(own_tables)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for folder in own_tables:
+            remove_folder(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for several actions; lost blocks are computed again."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from litcurate.sinks import parts
-from litcurate.sinks.files import write_text_files
+from litcurate.sinks.files import concatenate_csv, write_text_files
 
 _FORMAT = {
     "header": True,
@@ -29,15 +29,19 @@ def csv_line(*values: Column) -> Column:
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> str:
-    """Export `rows` in place of the last export to `path`; return the new export's folder.
+    """Export `rows` in place of the last export to `path`, and return where they now are.
 
-    Every task writes a file of its own. `single_file` trades that for the convenience of one
-    file, so it suits results that one machine will read.
+    Every task writes a file of its own, and the files' names keep the order of the rows. With
+    `single_file` they are then strung together for one machine to read: the export `NAME` or
+    `NAME_csv` becomes the file `NAME.csv` beside it.
     """
     folder = parts.new_part(rows.sparkSession, path, parts.FULL)
-    writer = parts.part_writer(rows.coalesce(1) if single_file else rows)
-    writer.options(**_FORMAT, **_UNTRIMMED).csv(folder)
-    return folder
+    parts.part_writer(rows).options(**_FORMAT, **_UNTRIMMED).csv(folder)
+    if not single_file:
+        return folder
+    file = path.rstrip("/").removesuffix("_csv") + ".csv"
+    concatenate_csv(rows.sparkSession, folder, file)
+    return file
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -4,16 +4,17 @@ Spark's own writers name their files themselves. These writers exist for the out
 names carry meaning, such as one hit list per search.
 """
 
+import fnmatch
 import itertools
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.filesystem import (
@@ -21,12 +22,14 @@ from litcurate.filesystem import (
     NAME_SUFFIX,
     locate,
     make_folder,
+    open_location,
     qualify,
     stored_name,
 )
 from litcurate.sizing import task_count
 
 _LINES_PER_BLOCK = 1 << 14
+_COPY_BYTES = 1 << 20
 
 
 def _put(system: FileSystem, path: str, blocks: Iterable[bytes]) -> None:
@@ -81,3 +84,19 @@ def write_text_files(lines: DataFrame, folder: str, header: str, nested: bool =
         .agg(F.array_join(in_order["line"], "").alias("content"))
     )
     return write_files(blocks, folder, f"{header}\n".encode(), nested)
+
+
+def concatenate_csv(spark: SparkSession, folder: str, file: str) -> None:
+    """Have one task copy the CSV files that Spark wrote to a folder into one, with one header."""
+    source, target = qualify(spark, folder), qualify(spark, file)
+
+    def blocks() -> Iterator[bytes]:
+        system, path = locate(source)
+        names = [info.base_name for info in system.get_file_info(FileSelector(path))]
+        for number, name in enumerate(sorted(fnmatch.filter(names, "part-*.csv"))):
+            with open_location(f"{source}/{name}") as stream:
+                if number:
+                    stream.readline()
+                yield from iter(partial(stream.read, _COPY_BYTES), b"")
+
+    spark.range(0, 1, 1, 1).foreach(lambda _: _put(*locate(target), blocks()))

@@ -32,13 +32,13 @@ def rows_per_salt(spark: SparkSession) -> int:
 
 
 def row_bytes(schema: T.StructType) -> Column:
-    """A generous figure for the memory that one row takes in a broadcast table."""
+    """The memory, in bytes and with overheads, that one row takes in a broadcast table."""
     total = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(schema)).cast("long")
     for field in schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
             total += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
-            total += 8 * F.zeroifnull(F.octet_length(F.to_json(field.name))).cast("long")
+            total += 4 * F.zeroifnull(F.octet_length(F.to_json(field.name))).cast("long")
     return total
 
 

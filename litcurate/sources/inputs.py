@@ -23,6 +23,7 @@ from litcurate.functions.packages import (
     archive_name,
     path_group,
 )
+from litcurate.scratch import materialize
 from litcurate.sinks.parts import live_parts
 from litcurate.sources.files import list_files
 from litcurate.sources.hit_lists import read_hit_lists
@@ -30,6 +31,11 @@ from litcurate.sources.manifests import read_manifest_tree
 from litcurate.sources.tables import read_parquet
 
 
+def _files(spark: SparkSession, folder: str, suffix: str, depth: int = 1) -> DataFrame:
+    """A stored listing: every step of a job sees the same files, and Spark knows how many."""
+    return materialize(list_files(spark, folder, depth).where(F.col("name").endswith(suffix)))
+
+
 def read_term_list(spark: SparkSession, location: str) -> DataFrame:
     """The first column of a CSV file or export as `term`, whatever its header says."""
     exports = live_parts(spark, location)
@@ -64,10 +70,8 @@ def read_package_folder(spark: SparkSession, folder: str) -> DataFrame:
     manifests = read_mirror_folder(spark, folder, f"*{MANIFEST_SUFFIX}").where(
         F.col("file_path").rlike(rf"\A{MIRROR_ROOT}/oa_[^/]+/xml/[^/]+\z")
     )
-    archives = (
-        list_files(spark, folder, depth=3)
-        .where(F.col("name").endswith(ARCHIVE_SUFFIX))
-        .select(F.concat(F.lit(MIRROR_ROOT), "name").alias("archive_path"), "location")
+    archives = _files(spark, folder, ARCHIVE_SUFFIX, depth=3).select(
+        F.concat(F.lit(MIRROR_ROOT), "name").alias("archive_path"), "location"
     )
     belongs = archive_name(F.col("file_path")) == F.col("archive_path")
     return manifests.join(archives, belongs, "left").select(
@@ -85,27 +89,19 @@ def read_ontology_folder(spark: SparkSession, folder: str) -> DataFrame:
     released = F.coalesce(
         F.substring_index(name, "/", 1).try_cast("date"), F.col("modified_at").cast("date")
     )
-    return (
-        list_files(spark, folder, depth=2)
-        .where(F.col("name").endswith(".xml"))
-        .select(
-            name.alias("file_name"),
-            released.alias("released"),
-            F.col("location").alias("content_location"),
-        )
+    return _files(spark, folder, ".xml", depth=2).select(
+        name.alias("file_name"),
+        released.alias("released"),
+        F.col("location").alias("content_location"),
     )
 
 
 def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The search summaries or article sets in a folder."""
-    return (
-        list_files(spark, folder)
-        .where(F.col("name").endswith(".xml"))
-        .select(
-            F.col("name").alias("file_name"),
-            F.col("modified_at").alias("fetched_at"),
-            F.col("location").alias("xml_text_location"),
-        )
+    return _files(spark, folder, ".xml").select(
+        F.col("name").alias("file_name"),
+        F.col("modified_at").alias("fetched_at"),
+        F.col("location").alias("xml_text_location"),
     )
 
 

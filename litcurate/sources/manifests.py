@@ -74,7 +74,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _lines(texts: DataFrame, *keep: str) -> DataFrame:
-    """The typed data lines of each `text`, a sound CSV document, numbered from 1."""
+    """The data lines of each `text`, a sound CSV document, numbered from 1; `pmid` as text."""
     header = _raw_fields(F.regexp_extract("text", _NON_EMPTY_RECORD, 1))
     places = F.transform(
         F.lit(list(HEADINGS.values())),
@@ -92,17 +92,20 @@ def _lines(texts: DataFrame, *keep: str) -> DataFrame:
         name: _unquote(F.get("fields", F.col("places")[index]))
         for index, name in enumerate(HEADINGS)
     }
-    values["pmid"] = identifier(values["pmid"])
     values["last_updated"] = values["last_updated"].try_cast("timestamp_ntz")
     typed = [value.alias(name) for name, value in values.items()]
     return fields.select(*keep, F.col("line_no").cast("long"), *typed)
 
 
 def manifest_lines(packages: DataFrame, *keep: str) -> DataFrame:
-    """The lines of every sound `manifest_bytes`, with the `keep` columns of their package."""
+    """The lines of every sound `manifest_bytes`, with the `keep` columns of their package.
+
+    A missing column and an empty field give null, and so does a pmid that is not all digits.
+    """
     content = F.col("manifest_bytes")
     sound = packages.where(manifest_defect(content).isNull())
-    return _lines(sound.select(*keep, _text(content).alias("text")), *keep)
+    lines = _lines(sound.select(*keep, _text(content).alias("text")), *keep)
+    return lines.withColumn("pmid", identifier(F.col("pmid")))
 
 
 def rejected_manifests(packages: DataFrame, *keep: str) -> DataFrame:
@@ -165,5 +168,6 @@ def read_manifest_tree(
         raise ValueError(f"{found['unreadable']} is not a UTF-8 CSV file")
     log.info("read %d manifests below %s", found["manifests"], root)
     lines = _lines(documents.records(blocks), "manifest_path", "lines_before")
-    numbered = lines.withColumn("line_no", F.col("lines_before") + F.col("line_no"))
-    return numbered.drop("lines_before")
+    # Ids are read as in the hit lists that they are merged with: any 64-bit integer is one.
+    typed = {"pmid": F.col("pmid").try_cast("long"), "line_no": F.expr("lines_before + line_no")}
+    return lines.withColumns(typed).drop("lines_before")

@@ -5,8 +5,9 @@ one of the same name, and its XPath functions fail the job on a malformed docume
 three are streamed through the standard parser, which never fetches a DOCTYPE.
 """
 
-import codecs
+import io
 import re
+import sys
 from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
@@ -52,7 +53,7 @@ def _events(stream: BinaryIO, decoded: bool) -> Iterator[tuple[str, Element, lis
     try:
         declared = None if decoded else _DECLARED_ENCODING.match(stream.read(256))
         stream.seek(0)
-        source = codecs.getreader(declared[1].decode())(stream) if declared else stream
+        source = io.TextIOWrapper(stream, declared[1].decode(), newline="") if declared else stream
         parser = ElementTree.XMLParser(encoding="utf-8" if decoded else None)
         for event, element in ElementTree.iterparse(source, ("start", "end"), parser):
             if event == "end":
@@ -102,8 +103,12 @@ def _copies(stream: BinaryIO, decoded: bool, with_xml: bool) -> Iterator[tuple]:
 
 def _serialise(element: Element) -> str:
     element.tail = None
-    # A bare carriage return would be read back as a line feed.
-    return ElementTree.tostring(element, encoding="unicode").replace("\r", "&#13;")
+    try:
+        # A bare carriage return would be read back as a line feed.
+        return ElementTree.tostring(element, encoding="unicode").replace("\r", "&#13;")
+    except RecursionError:
+        sys.setrecursionlimit(2 * sys.getrecursionlimit())
+        return _serialise(element)
 
 
 def _count(stream: BinaryIO, decoded: bool, tag: str) -> Iterator[tuple[int]]:

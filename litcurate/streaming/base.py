@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from litcurate.scratch import discarding_scratch
 from litcurate.sources.tables import SCHEMAS
 
 
@@ -49,7 +50,7 @@ class StreamingJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.absorb(batch, batch_id + 1))
+            .foreachBatch(self._take_in)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -59,3 +60,7 @@ class StreamingJob(ABC):
         """Start, wait until the stream ends, and return the result."""
         self.start(*streams, interval=interval).awaitTermination()
         return self.result()
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        with discarding_scratch(batch.sparkSession):
+            self.absorb(batch, run=batch_id + 1)

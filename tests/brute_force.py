@@ -115,6 +115,20 @@ def synced_files(folder):
     return [(path, writer, *_digest(content)) for path, (writer, content) in _sync(folder)[0].items()]
 
 
+def sync_outcomes(folder):
+    landed = {path.rpartition("/")[2] for path in _sync(folder)[2]}
+    manifests = {row.manifest_name: row.manifest_bytes for row in table_rows(folder, "packages")}
+    plan = sql_rows(folder, packages_sql.SYNC_PLAN)
+    n_landed = Counter(grp for grp, name, *_ in plan if name in landed)
+    for grp, name, *_, step in plan:
+        if step != n_landed[grp] + 1:
+            yield grp, name, step, "landed" if name in landed else "held_back"
+        elif name not in manifests:
+            yield grp, name, step, "not_fetched"
+        else:
+            yield grp, name, step, "no_manifest" if manifests[name] is None else "bad_archive"
+
+
 def rebuilt_files(folder):
     files, wiped, _ = _sync(folder)
     return [

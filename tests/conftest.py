@@ -16,6 +16,11 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, which these settings make cheaper.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.shuffle.sort.bypassMergeThreshold": "0",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -95,7 +100,3 @@ def check(in_every_setting):
         in_every_setting(compare)
 
     return run
-
-
-def pytest_make_parametrize_id(val, argname):
-    return "plain" if argname == "expected" and (callable(val) or "SELECT" in str(val)) else None

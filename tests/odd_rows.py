@@ -103,7 +103,7 @@ def _packages():
     wrong_checksum = sound[:-8] + bytes(4) + sound[-4:]
     cut_header = gzip.compress(tar(("A/1.xml", text), ("A/2.xml", text))[:1100])
     reordered = (
-        '﻿PMID,Extra,"Article File",Retracted,Article Citation\r\n\r\n'
+        '\ufeffPMID,Extra,"Article File",Retracted,Article Citation\r\n\r\n'
         '21,x,A/1.xml,no,"Comma, ""quote""\r\nand break"\r\n'
         " 22,x,A/é.xml\r\n"
         '23,x,"",no,5" disk,surplus\r\n'
@@ -208,6 +208,7 @@ def _manifest_rows():
         in_mirror("zzz", baseline("zzz", day="2025-01-10")): [(2, "A/2.xml", "T2", "CC0", "no")],
         in_mirror("é", increment("é", "2025-02-30")): [(13, "A/13.xml", "T13", "CC0", "no")],
         "/myxml/oa_x/xml/_hidden.2025-1-5.filelist.csv": [(14, "A/14.xml", "T14", "CC0", "no")],
+        in_mirror("a/b", "m.csv"): [(16, "A/16.xml", "T16", "CC0", "no")],
         "relative path": [(15, "#15.xml", "T15", None, "no")],
     }
     return [
@@ -242,7 +243,7 @@ def _ontology_files():
     japanese = f'<?xml version="1.0" encoding="Shift_JIS"?><R>{disorder(12, "症例")}</R>'
     return [
         ("2023/a.xml", date(2023, 1, 1), f"<R>{disorder(11, 'Ancient')}</R>".encode("utf-16")),
-        ("old/a.xml", old, f"﻿<R>{first}</R>".encode()),
+        ("old/a.xml", old, f"\ufeff<R>{first}</R>".encode()),
         ("new/a.xml", new, f"{latin}<R>{second}</R>".encode("latin-1")),
         ("new/b.xml", new, japanese.encode("shift_jis")),
         ("new/cut.xml", new, f"<R>{disorder(20, 'Early')}<Disorder".encode()),
@@ -271,8 +272,8 @@ TERMS = [
     "renal and/or hepatic or/and cyst",
     "Weiß ataxia with with tremor",
     "Weiss ataxia With tremor",
-    "Weiss ataxia with tremor",
-    "Sjögren–Θ\tβ2",
+    "Weiss\xa0ataxia\xa0with\xa0tremor",
+    "Sjo\u0308gren–Θ\tβ2",
     "Sjögren",
     "la la",
     "cyst tremor",
@@ -298,7 +299,7 @@ def _abstracts():
         (5, 3, LATE, "Renal cyst", "tremor, Zorq or hepatic X-linked", 2024, "eng"),
         (6, 5, EARLY),
         (6, 4, LATE, "Zorp syndrome", "Must stay deleted.", 2020, "eng"),
-        (7, 1, LATE, "Sjögren–θ Β2", "症例a症例 or c İ K", 2023, "ger"),
+        (7, 1, LATE, "Sjögren–θ Β2", "症例a症例 or c İ \N{KELVIN SIGN}", 2023, "ger"),
         (8, 1, EARLY, "", "", 2020, "eng"),
         (12, 1, EARLY, "Rare disease", "filler " * 3000 + "y linked cyst", 2022, "eng"),
         (HUGE_PMID, -1, EARLY, "Zorp syndrome", "zorp syndrome, zorp syndrome", 2020, "eng"),

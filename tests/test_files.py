@@ -13,7 +13,7 @@ from litcurate.sinks.csv import csv_line, read_csv, write_csv, write_hit_lists
 from litcurate.sources import documents, hit_lists, manifests
 from litcurate.sources.archives import parse_archives
 from litcurate.sources.inputs import read_input
-from litcurate.sources.xml_files import parse_ontology, search_counts
+from litcurate.sources.xml_files import parse_article_sets, parse_ontology, search_counts
 from tests import brute_force, odd_rows
 from tests.support import assert_same_rows, frame, put_files, rows
 
@@ -22,11 +22,13 @@ AWKWARD = [" lead", "trail ", 'a "quote"', '"', "a,b", "x\ny", "x\r\ny", "x\ry",
 
 def test_csv_export_is_standard_and_reads_back(spark, tmp_path):
     table = frame(spark, "id long, value string", enumerate([*AWKWARD, None]))
-    write_csv(table.limit(1), str(tmp_path))
-    (file,) = Path(write_csv(table, str(tmp_path), single_file=True)).glob("*.csv")
-    with file.open(encoding="utf-8", newline="") as stream:
+    export = f"{tmp_path}/values"
+    write_csv(table.limit(0), export, single_file=True)
+    assert Path(f"{export}.csv").read_text() == "id,value\n"
+    write_csv(table.repartitionByRange(3, "id").sortWithinPartitions("id"), export, True)
+    with open(f"{export}.csv", encoding="utf-8", newline="") as stream:
         assert [row["value"] for row in csv.DictReader(stream)] == [*AWKWARD, ""]
-    assert rows(read_csv(spark, str(tmp_path), table.schema)) == rows(table)
+    assert rows(read_csv(spark, export, table.schema)) == rows(table)
 
 
 def test_csv_line_is_standard(spark):
@@ -135,6 +137,13 @@ def test_disorders_nest_to_any_depth(spark):
     assert links == [(0, None), *((n, n - 1) for n in range(1, 3000))]
 
 
+def test_an_article_nests_to_any_depth(spark):
+    deep = odd_rows.article(1, f"<ArticleTitle>{'<i>' * 3000}deep{'</i>' * 3000}</ArticleTitle>")
+    sets = frame(spark, "article_sets", [("deep.xml", None, odd_rows.article_set(deep))])
+    copies = documents.records(parse_article_sets(sets))
+    assert rows(copies, "title", "article_xml") == [("deep", deep)]
+
+
 def test_external_entities_are_never_read(spark, tmp_path):
     put_files(tmp_path, {"count.txt": b"7"})
     text = f'<!DOCTYPE R [<!ENTITY e SYSTEM "file://{tmp_path}/count.txt">]><R><Count>&e;</Count></R>'

@@ -111,7 +111,7 @@ def test_colliding_fingerprints_are_noticed(spark, monkeypatch):
 
 
 def test_greedy_picks_do_not_depend_on_the_shortlist(spark, monkeypatch):
-    monkeypatch.setattr(cover, "SHORTLIST", 3)
+    monkeypatch.setattr(cover, "MAX_REGIONS", 8)
     lists = random_lists(3, 25, 150)
     picks = cover.greedy_cover(hit_lines(spark, lists), max_picks=6)
     assert_same_rows(picks.collect(), brute_force.greedy_cover(lists, 6))

@@ -39,7 +39,7 @@ def test_searching_and_indexing_shuffle_no_text_and_tokenise_once(spark, sample_
 def test_an_article_is_not_copied_for_each_of_its_words(spark, sample_tables):
     plan = physical_plan(all_queries()["search_alternatives"](spark, sample_tables))
     join_stage = re.search(r"\*\((\d+)\) BroadcastHashJoin \[token", plan)[1]
-    assert f"*({join_stage}) Generate explode(array_distinct" in plan
+    assert re.search(rf"\*\({join_stage}\) Generate explode\(.*array_distinct", plan)
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from litcurate import scratch
+from litcurate.filesystem import exists
 from litcurate.operators.ranking import last_per_key
+from litcurate.session import run_together
 from litcurate.sinks import parts, tables
 from litcurate.sinks.tables import Table, load_table, save_table
 from tests.support import frame, rows
@@ -66,6 +68,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert Path(scratch.shared_folder(spark).removeprefix("file:")).as_posix() in file
 
 
+def test_only_the_scratch_tables_of_a_scope_are_discarded(spark):
+    def stored():
+        (file,) = scratch.materialize(spark.range(1).coalesce(1)).inputFiles()
+        return file
+
+    before = stored()
+    with scratch.discarding_scratch(spark):
+        inside = run_together(spark, stored, stored)
+    assert [exists(spark, file) for file in (before, *inside)] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
