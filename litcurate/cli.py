@@ -31,7 +31,9 @@ from litcurate.sinks.tables import save_table
 from litcurate.streaming import jobs as streams
 
 
-def run_query(spark: SparkSession, query: str, data_dir: str, output: str, csv: bool = False) -> None:
+def run_query(
+    spark: SparkSession, query: str, data_dir: str, output: str, csv: bool = False
+) -> None:
     """Run a ready-made query over a folder of input tables, and store its result."""
     result: DataFrame = all_queries()[query](spark, data_dir)
     (write_csv if csv else save_table)(result, output)
@@ -98,7 +100,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)

@@ -54,13 +54,11 @@ def _own_clues(weak_terms: DataFrame, vocabulary: DataFrame, is_rare: Column) ->
     rarest = first_per_key(words.where(is_rare), ["term"], ["frequency", "token"])
     unknown = words.where(F.col("frequency").isNull()).drop("frequency")
     respelled = lookup_join(unknown, near_spellings(unknown, vocabulary.where(is_rare)), ["token"])
-    return rarest.select(
-        "term", "token", "frequency", F.lit("wording").alias("source"), F.lit(1.0).alias("confidence")
-    ).union(
-        respelled.select(
-            "term", "suggestion", "frequency", F.lit("spelling"), F.lit(_SPELLING_CONFIDENCE)
-        )
+    as_written = rarest.select("term", "token", "frequency", F.lit("wording"), F.lit(1.0))
+    corrected = respelled.select(
+        "term", "suggestion", "frequency", F.lit("spelling"), F.lit(_SPELLING_CONFIDENCE)
     )
+    return as_written.union(corrected).toDF("term", "token", "frequency", "source", "confidence")
 
 
 def _alias_clues(clues: DataFrame, articles: DataFrame, rare_words: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     while True:
         hops += 1
         followed = lookup_join(edges, frontier.select(F.col("node").alias("via")), ["via"], "semi")
-        arrivals = followed.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
+        arrivals = followed.groupBy("node").agg(
+            F.lit(hops).alias("hops"), F.min("via").alias("via")
+        )
         if reached is not None:
             arrivals = arrivals.join(reached, "node", "left_anti")
         frontier, found = measure(arrivals, nodes=F.count("*"))

@@ -83,7 +83,8 @@ def daily_intake(hits: DataFrame) -> DataFrame:
 
 def size_quantiles(hits: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Sketched percentiles of the articles per search and of the searches per article."""
-    measure = F.when(F.col("pmid").isNull(), "articles_per_search").otherwise("searches_per_article")
+    per_search = F.col("pmid").isNull()
+    measure = F.when(per_search, "articles_per_search").otherwise("searches_per_article")
     sizes = hit_pairs(hits).groupingSets([["hit_file"], ["pmid"]], "hit_file", "pmid").count()
     values = F.percentile_approx("count", [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
     sketched = sizes.groupBy(measure.alias("measure")).agg(
@@ -91,5 +92,7 @@ def size_quantiles(hits: DataFrame, percentiles: Sequence[int] = PERCENTILES) ->
         F.lit(list(percentiles)).alias("percentile"),
         values.alias("approx_value"),
     )
-    rows = sketched.select("measure", "n_values", F.inline(F.arrays_zip("percentile", "approx_value")))
+    rows = sketched.select(
+        "measure", "n_values", F.inline(F.arrays_zip("percentile", "approx_value"))
+    )
     return rows.select("measure", "percentile", "n_values", "approx_value")

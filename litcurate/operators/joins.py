@@ -76,10 +76,14 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         return F.pmod(F.xxhash64(column), F.lit(_FILTER_WORDS))
 
     def bit(column: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(column), F.lit(64)))
+        return F.call_function(
+            "shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(column), F.lit(64))
+        )
 
     bitmap = wanted.groupBy(word(F.col(key)).alias("_word")).agg(
         F.bit_or(bit(F.col(key))).alias("_bits")
     )
     is_set = F.col("_bits").bitwiseAND(bit(F.col(key))) != 0
-    return rows.join(F.broadcast(bitmap), (word(F.col(key)) == F.col("_word")) & is_set, "left_semi")
+    return rows.join(
+        F.broadcast(bitmap), (word(F.col(key)) == F.col("_word")) & is_set, "left_semi"
+    )

@@ -21,7 +21,9 @@ def provenance(hits: DataFrame, search: str = "hit_file") -> DataFrame:
     counted = hits.where(F.col("pmid").isNotNull()).groupBy("pmid", search).count()
 
     def repeated(entry: Column) -> Column:
-        further = F.repeat(F.concat(F.lit(SEPARATOR), entry[search]), entry["count"].cast("int") - 1)
+        further = F.repeat(
+            F.concat(F.lit(SEPARATOR), entry[search]), entry["count"].cast("int") - 1
+        )
         return F.concat(entry[search], further)
 
     entries = F.sort_array(F.collect_list(F.struct(search, "count")))
@@ -102,7 +104,9 @@ def license_breakdown(catalog: DataFrame, hits: DataFrame) -> DataFrame:
         catalog.select("pmid", grp.alias("grp"), "license")
         .join(found, "pmid", "left")
         .rollup("grp", "license")
-        .agg(level.alias("level"), F.count("*").alias("articles"), F.count("found").alias("matched"))
+        .agg(
+            level.alias("level"), F.count("*").alias("articles"), F.count("found").alias("matched")
+        )
     )
     # A rollup of nothing has no grand total, and the report always needs one.
     grand_total = catalog.sparkSession.range(0, 1, 1, 1).select(F.lit("all").alias("level"))

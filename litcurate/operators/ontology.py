@@ -86,7 +86,9 @@ def rollup(disorders: DataFrame, articles: DataFrame) -> DataFrame:
     lineage = ancestors(disorders).drop("distance")
     hits = materialize(find_articles(terms, articles))
     own = materialize(lookup_join(hits, terms, ["term"]).select("disorder_id", "pmid").distinct())
-    inherited = lookup_join(own, lineage, ["disorder_id"]).select("ancestor_id", "pmid", F.lit(False))
+    inherited = lookup_join(own, lineage, ["disorder_id"]).select(
+        "ancestor_id", "pmid", F.lit(False)
+    )
     article_counts = (
         own.withColumn("is_own", F.lit(True))
         .union(inherited)

@@ -98,7 +98,9 @@ def audit_packages(packages: DataFrame) -> DataFrame:
     # A row without a file name says that the manifest, or the archive, is sound.
     manifests = manifest_lines(packages, "manifest_name").where(file.isNotNull())
     sound = packages.where(manifest_defect(F.col("manifest_bytes")).isNull())
-    listings = manifests.select("manifest_name", file).union(sound.select("manifest_name", F.lit(None)))
+    listings = manifests.select("manifest_name", file).union(
+        sound.select("manifest_name", F.lit(None))
+    )
     archives = parse_archives(packages, ["manifest_name"], with_content=False)
     unpacked = F.coalesce(F.col("verdict") == documents.ACCEPTED, F.lit(True))
     sightings = listings.withColumns({"listed": F.lit(True), "packed": F.lit(False)}).union(
@@ -198,5 +200,7 @@ def file_changes(before: DataFrame, written: DataFrame, wiped: DataFrame) -> Dat
         .when(new.isNull() & F.col("wiped"), "removed")
         .when(new.isNotNull() & ~new.eqNullSafe(old), "changed")
     )
-    compared = marked.join(later, "file_path", "full").select(path, change.alias("change"), old, new)
+    compared = marked.join(later, "file_path", "full").select(
+        path, change.alias("change"), old, new
+    )
     return compared.where(F.col("change").isNotNull())

@@ -125,7 +125,7 @@ def find_articles(
     terms: DataFrame, articles: DataFrame, syntax: Syntax = alternative_clauses
 ) -> DataFrame:
     """The hits of all terms among tokenized articles: the term and the article's other columns."""
-    return TermMatcher(terms, syntax).match(articles).drop("frequencies", "tokens")
+    return TermMatcher(terms, syntax).match(articles).drop("frequencies", "words")
 
 
 def find_in_index(
@@ -133,7 +133,9 @@ def find_in_index(
 ) -> DataFrame:
     """The (term, pmid) hits of all terms in a word index. Only the terms' words are shuffled."""
     relevant = prefilter(postings, term_tokens(terms, syntax), "token")
-    articles = relevant.groupBy("pmid").agg(text.join_tokens(F.collect_list("token")).alias("words"))
+    articles = relevant.groupBy("pmid").agg(
+        text.join_tokens(F.collect_list("token")).alias("words")
+    )
     return find_articles(terms, articles, syntax)
 
 
@@ -146,8 +148,9 @@ def find_phrases(terms: DataFrame, articles: DataFrame) -> DataFrame:
     with_all_words = TermMatcher(terms, phrase_clauses).match(
         fields.withColumn("words", F.concat(*corpus.TEXT_FIELDS))
     )
+    phrase = F.col("phrase")
     counts = F.struct(
-        *(text.occurrences(F.col(f), F.col("phrase")).alias(f"n_in_{f}") for f in corpus.TEXT_FIELDS)
+        *(text.occurrences(F.col(f), phrase).alias(f"n_in_{f}") for f in corpus.TEXT_FIELDS)
     )
     if_any = F.filter(F.array(counts), lambda n: n["n_in_title"] + n["n_in_abstract"] > 0)
     phrases = with_all_words.withColumn("phrase", F.trim(text.spaced_tokens(F.col("term"))))

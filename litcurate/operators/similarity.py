@@ -108,13 +108,14 @@ def _members(pairs: DataFrame, files: DataFrame, threshold: Threshold) -> DataFr
 
     from_the_top = Window.partitionBy("list").orderBy(F.desc("level"))
     set_aside = F.col("n_above") < threshold.for_list(size)
+    lowest_set_aside = F.min(F.when(set_aside, F.col("level")))
     cutoffs = (
         levelled.groupBy("list", "size", "level")
         .count()
         .withColumn("n_above", F.sum("count").over(from_the_top))
         .groupBy("list")
         .agg(
-            F.coalesce(F.min(F.when(set_aside, F.col("level"))), F.max("level") + 1).alias("cutoff"),
+            F.coalesce(lowest_set_aside, F.max("level") + 1).alias("cutoff"),
             F.zeroifnull(F.max(F.when(set_aside, F.col("n_above")))).alias("n_set_aside"),
         )
     )
@@ -125,7 +126,9 @@ def _members(pairs: DataFrame, files: DataFrame, threshold: Threshold) -> DataFr
 def _prefixes(members: DataFrame) -> DataFrame:
     """The prefix articles that bring lists together, with their `crowd` and its first list."""
     prefixes = members.where("in_prefix")
-    crowds = prefixes.groupBy("pmid").agg(F.count("*").alias("crowd"), F.min("list").alias("leader"))
+    crowds = prefixes.groupBy("pmid").agg(
+        F.count("*").alias("crowd"), F.min("list").alias("leader")
+    )
     return lookup_join(prefixes, crowds.where(F.col("crowd") > 1), ["pmid"])
 
 
@@ -223,9 +226,9 @@ def identical_lists(hits: DataFrame) -> DataFrame:
 
 def overlapping_lists(hits: DataFrame, min_shared: int = 5) -> DataFrame:
     """The pairs of searches that share `min_shared` articles or more, with two ratios."""
-    containment = F.col("n_shared") / F.least("size_a", "size_b")
+    containment = (F.col("n_shared") / F.least("size_a", "size_b")).alias("containment")
     return _file_pairs(hits, _shared_at_least(min_shared)).select(
-        "file_a", "file_b", "n_shared", _jaccard().alias("jaccard"), containment.alias("containment")
+        "file_a", "file_b", "n_shared", _jaccard().alias("jaccard"), containment
     )
 
 

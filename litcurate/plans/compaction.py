@@ -31,7 +31,9 @@ class ArticleStore:
         self._articles = Table(
             spark, f"{path}/articles", f"pmid long, {_COPY}, title string, article_xml string"
         )
-        self._membership = Table(spark, f"{path}/membership", f"{_COPY}, set_name string, pmid long")
+        self._membership = Table(
+            spark, f"{path}/membership", f"{_COPY}, set_name string, pmid long"
+        )
         self._quarantine = Table(
             spark,
             f"{path}/quarantine",

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from litcurate.functions.packages import mirror_path, path_group
 from litcurate.operators.joins import lookup_join
-from litcurate.operators.packages import file_changes, landed_packages, published_packages, sync_plan
+from litcurate.operators.packages import (
+    file_changes,
+    landed_packages,
+    published_packages,
+    sync_plan,
+)
 from litcurate.operators.ranking import last_per_key
 from litcurate.scratch import materialize, observe
 from litcurate.sinks.tables import Table

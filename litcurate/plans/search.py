@@ -105,7 +105,9 @@ def store_search(terms: DataFrame, postings: DataFrame, store: HitStore, mode: s
         decided = counts.prune(counted)
     else:
         decision = F.when(counts.has_hits(), counts.FETCH).otherwise(counts.NO_HITS)
-        decided = counted.withColumns({"has_keyword": has_keyword(F.col("term")), "decision": decision})
+        decided = counted.withColumns(
+            {"has_keyword": has_keyword(F.col("term")), "decision": decision}
+        )
     fetch = F.col("decision") == counts.FETCH
     decided, figures = measure(decided, counted=F.count("*"), fetched=F.count_if(fetch))
     store.replace(decided, lookup_join(hits, decided.where(fetch), ["term"]))
@@ -131,7 +133,9 @@ def export_hit_lists(store: HitStore, folder: str) -> int:
 
 def export_summaries(store: HitStore, folder: str) -> int:
     """Write `SLUG.xml` with the count of each term of the last run; a shared slug, the highest."""
-    summary = F.format_string("<SearchResult><Count>%d</Count></SearchResult>\n", F.max("hit_count"))
+    summary = F.format_string(
+        "<SearchResult><Count>%d</Count></SearchResult>\n", F.max("hit_count")
+    )
     files = (
         _in_touched_files(store, store.searches())
         .groupBy(summary_file(F.col("term")).alias("name"))

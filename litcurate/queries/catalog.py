@@ -27,7 +27,8 @@ def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_catalog_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every article found, the searches that found it and where its full text lies."""
-    manifests, hits = table_location(data_dir, "manifest_rows"), table_location(data_dir, "hit_rows")
+    manifests = table_location(data_dir, "manifest_rows")
+    hits = table_location(data_dir, "hit_rows")
     return merge_hits(spark, manifests, hits, new_folder(spark, "merge"))
 
 

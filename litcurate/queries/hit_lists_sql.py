@@ -28,7 +28,8 @@ LIST_CLUSTERS = f"""{_VIEWS}, reach AS (
         UNION
         SELECT hit_file, file_b FROM reach JOIN compared ON other = file_a WHERE jaccard >= 0.5
     ), clusters AS (
-        SELECT hit_file, min(other) AS cluster_file, count(*) AS n_files FROM reach GROUP BY hit_file
+        SELECT hit_file, min(other) AS cluster_file, count(*) AS n_files
+        FROM reach GROUP BY hit_file
     )
     SELECT * FROM clusters JOIN (
         SELECT cluster_file, count(DISTINCT pmid) AS n_articles

@@ -118,12 +118,16 @@ def rerun_replace_hits(spark: SparkSession, data_dir: str, keyword: str = KEYWOR
     terms = _terms(spark, data_dir).where(has_keyword(F.col("term"), keyword))
     jobs.search_again(terms, tokenized_articles(spark, data_dir), store)
     lines = store.hits().where(F.col("pmid").isNotNull()).groupBy("hit_file", "pmid")
-    return lines.agg(F.count("*").alias("n_lines"), (F.max("run") == store.last_run()).alias("rerun"))
+    return lines.agg(
+        F.count("*").alias("n_lines"), (F.max("run") == store.last_run()).alias("rerun")
+    )
 
 
 def count_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's number of articles, and of those that no other term finds."""
-    return counts.exclusive_hit_counts(_terms(spark, data_dir), search_alternatives(spark, data_dir))
+    return counts.exclusive_hit_counts(
+        _terms(spark, data_dir), search_alternatives(spark, data_dir)
+    )
 
 
 def search_restricted(

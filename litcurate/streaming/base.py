@@ -17,8 +17,8 @@ def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of an input table, as its Parquet files appear anywhere below a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class StreamingJob(ABC):

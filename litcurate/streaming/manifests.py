@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.functions.packages import package_date
-from litcurate.operators.catalog import is_live, latest_lines, live_entries, union_lines, with_article_path
+from litcurate.operators.catalog import (
+    is_live,
+    latest_lines,
+    live_entries,
+    union_lines,
+    with_article_path,
+)
 from litcurate.operators.hit_lists import hit_pairs
 from litcurate.operators.joins import lookup_join
 from litcurate.operators.merge import provenance
@@ -45,7 +51,10 @@ class MergedStream(StreamingJob):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(path)
         self._hits = Table(
-            spark, f"{path}/hits", "hit_file string, line_no long, pmid long", lambda r: r.distinct()
+            spark,
+            f"{path}/hits",
+            "hit_file string, line_no long, pmid long",
+            resolve=lambda lines: lines.distinct(),
         )
         self._articles = Table(
             spark,
@@ -68,7 +77,9 @@ class MergedStream(StreamingJob):
 
     def result(self) -> DataFrame:
         found = with_article_path(self._articles.read().where(F.col("queries").isNotNull()))
-        if_live = {name: F.when(is_live(), F.col(name)) for name in CATALOG_COLUMNS if name != "pmid"}
+        if_live = {
+            name: F.when(is_live(), F.col(name)) for name in CATALOG_COLUMNS if name != "pmid"
+        }
         return found.withColumns(if_live).select(*MERGED_COLUMNS)
 
 

@@ -48,7 +48,9 @@ def manifest_records(content):
         header, *records = list(filter(None, csv.reader(text, strict=True))) or [[]]
     except (AttributeError, UnicodeDecodeError, csv.Error):
         return None
-    lines = [[dict(zip(header, record)).get(name) or None for name in HEADINGS] for record in records]
+    lines = [
+        [dict(zip(header, record)).get(name) or None for name in HEADINGS] for record in records
+    ]
     return [(*line[:3], _number(line[3]), *line[4:]) for line in lines]
 
 
@@ -112,7 +114,9 @@ def _sync(folder):
 
 
 def synced_files(folder):
-    return [(path, writer, *_digest(content)) for path, (writer, content) in _sync(folder)[0].items()]
+    return [
+        (path, writer, *_digest(content)) for path, (writer, content) in _sync(folder)[0].items()
+    ]
 
 
 def sync_outcomes(folder):
@@ -139,7 +143,9 @@ def rebuilt_files(folder):
 
 
 def sync_changes(folder):
-    before = {file.file_path: _digest(file.content)[1] for file in table_rows(folder, "mirror_files")}
+    before = {
+        file.file_path: _digest(file.content)[1] for file in table_rows(folder, "mirror_files")
+    }
     after = {path: digest for path, _, _, digest in synced_files(folder)}
     for path in {path for path, _ in before.items() ^ after.items() if path.endswith(".xml")}:
         change = "added" if path not in before else "removed" if path not in after else "changed"
@@ -153,7 +159,9 @@ def sync_report(folder):
     published = [row[:4] for row in sql_rows(folder, packages_sql.PUBLISHED_PACKAGES)]
     for grp in {listing.grp for listing in table_rows(folder, "listings")}:
         home = f"/mirror/oa_{grp}/xml/"
-        articles = [p.removeprefix(home) for p in files if p.startswith(home) and p.endswith(".xml")]
+        articles = [
+            p.removeprefix(home) for p in files if p.startswith(home) and p.endswith(".xml")
+        ]
         offered = {package for package in published if package[0] == grp}
         missing = offered - set(held)
         kinds = Counter(package[2] for package in missing)
@@ -168,6 +176,10 @@ def sync_report(folder):
         )
 
 
+def _article_path(manifest_path, file):
+    return None if file is None else f"{manifest_path.split('xml/')[0]}xml/{file}"
+
+
 def refreshed_catalog(folder):
     _, wiped, landed = _sync(folder)
     lines = [
@@ -181,7 +193,7 @@ def refreshed_catalog(folder):
     ]
     winners = {line[3]: line for line in sorted(lines, key=lambda n: (".incr." in n[0], n[:2]))}
     return [
-        (pmid, path, number, licence, None if file is None else f"{path.split('xml/')[0]}xml/{file}")
+        (pmid, path, number, licence, _article_path(path, file))
         for path, number, file, pmid, licence, retracted in winners.values()
         if retracted == "no"
     ]
@@ -207,7 +219,9 @@ def _root(document):
     """The root element of a well-formed document, given as text or as bytes; otherwise None."""
     try:
         declared = isinstance(document, bytes) and re.match(rb'<\?xml.*?encoding="(.*?)"', document)
-        return ElementTree.fromstring(document.decode(declared[1].decode()) if declared else document)
+        return ElementTree.fromstring(
+            document.decode(declared[1].decode()) if declared else document
+        )
     except (TypeError, LookupError, ValueError, ElementTree.ParseError):
         return None
 
@@ -239,7 +253,9 @@ def coverage(folder):
     counts = [summary[2] for summary in search_counts(folder)]
     if not counts:
         return [(0, 0, None)]
-    percent = (Decimal(100 * counts.count(0)) / len(counts)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    percent = (Decimal(100 * counts.count(0)) / len(counts)).quantize(
+        Decimal("0.01"), ROUND_HALF_UP
+    )
     return [(counts.count(0), len(counts), float(percent))]
 
 
@@ -318,7 +334,9 @@ def outline(element):
 def copies(folder, fetched_before=datetime.max):
     """(pmid, file_name, position, title, outline), in the order in which copies take precedence."""
     sets = [s for s in table_rows(folder, "article_sets") if s.fetched_at < fetched_before]
-    for name, _, text in sorted(sets, key=lambda s: (len((s.xml_text or "").encode()), s.file_name)):
+    for name, _, text in sorted(
+        sets, key=lambda s: (len((s.xml_text or "").encode()), s.file_name)
+    ):
         root = _root(text)
         for position, copy in enumerate([] if root is None else root.findall("PubmedArticle"), 1):
             pmid = _number(copy.findtext("MedlineCitation/PMID", "").strip())
@@ -397,7 +415,8 @@ def release_diff(folder):
     searched = set(map(_as_term, old.values()))
     for key in {key for key, _ in old.items() ^ new.items()}:
         change = "added" if key not in old else "removed" if key not in new else "renamed"
-        yield key, change, old.get(key), new.get(key), key in new and _as_term(new[key]) not in searched
+        needs_search = key in new and _as_term(new[key]) not in searched
+        yield key, change, old.get(key), new.get(key), needs_search
 
 
 def distances(edges, starts):

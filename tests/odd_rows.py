@@ -129,7 +129,7 @@ def _packages():
         (increment("gap", "2025-01-02"), manifest("A/1.xml,c,T3,3,CC0,no") + b"\xff", sound),
         (increment("gap", "2025-01-04"), manifest("A/4.xml,c,T4,4,CC0,no"), tar_gz()),
         (increment("gap", "2025-01-05"), manifest(), sound[:-20]),
-        (increment("gap", "2025-01-06"), manifest("A/6.xml,c,T6,6,CC0,no"), tar_gz(("A/6.xml", text))),
+        (increment("gap", "2025-01-06"), manifest("6.xml,c,T6,6,CC0,no"), tar_gz(("6.xml", text))),
         (increment("c.+", "2025-01-01"), manifest('A/1.xml,"open,T9,9,CC0,no'), sound),
         (increment("lost", "2025-01-01"), b"", tar_gz()),
         (increment("bare", "2025-01-01"), None, sound),
@@ -229,7 +229,9 @@ def _ontology_files():
         "Rare disease",
         disorder(2, "renal or/and hepatic cyst", disorder(3, "Zorp syndrome")),
         '<Disorder id="4"><Type><Name>Not its name</Name></Type></Disorder>',
-        disorder("x5", "a or b or c", disorder(6, " Padded &amp; <!-- note -->joined <i>cut</i> off")),
+        disorder(
+            "x5", "a or b or c", disorder(6, " Padded &amp; <!-- note -->joined <i>cut</i> off")
+        ),
         disorder(7, "", disorder(3, "Zorp Syndrome")),
         disorder(8, "Dropped"),
     )
@@ -329,7 +331,8 @@ def _search_summaries():
         "long": f"1{HUGE_PMID}",
         "twice.xml": "1<!-- note -->2<Inner>3</Inner>",
     }
-    documents = {f"{stem}.xml": f"<R><Count>{text}</Count></R>" for stem, text in counts.items()} | {
+    plain = {f"{stem}.xml": f"<R><Count>{text}</Count></R>" for stem, text in counts.items()}
+    documents = plain | {
         "nested.xml": "<R><Set><Count>9</Count></Set><Count>5</Count><Count>6</Count></R>",
         "deep.xml": '<!DOCTYPE R SYSTEM "http://invalid/r.dtd"><R><S><Count>9</Count></S></R>',
         "root.xml": "<Count>4</Count>",
@@ -365,8 +368,10 @@ def _hit_rows():
 
 
 def _article_sets():
-    marked_up = article(" 2\n", "<ArticleTitle> A <i>marked</i>&#13; &lt;title&gt; é</ArticleTitle>")
-    deeper = "<PubmedArticle><MedlineCitation><X><PMID>8</PMID></X></MedlineCitation></PubmedArticle>"
+    marked_up = article(
+        " 2\n", "<ArticleTitle> A <i>marked</i>&#13; &lt;title&gt; é</ArticleTitle>"
+    )
+    deeper = article(8).replace("<PMID>8</PMID>", "<Comment><PMID>8</PMID></Comment>")
     prolog = '<?xml version="1.0" encoding="ISO-8859-1"?><!DOCTYPE S [<!ENTITY e "entity">]>'
     sets = {
         "large.xml": article_set(
@@ -380,7 +385,9 @@ def _article_sets():
             article(3, "<ArticleTitle/>"),
             article(3, ""),
         ),
-        "declared.xml": prolog + article_set(marked_up, article(4, "<ArticleTitle>&e;</ArticleTitle>")),
+        "declared.xml": prolog + article_set(
+            marked_up, article(4, "<ArticleTitle>&e;</ArticleTitle>")
+        ),
         "cut.xml": article_set(article(11))[:-5],
         "_small.xml": article_set(article(1)),
         "equal size": article_set(article(1)),

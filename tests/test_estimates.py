@@ -48,11 +48,15 @@ def test_quantiles_have_nearly_the_right_rank(in_every_setting):
 
 def test_a_sample_has_the_right_size_and_no_bias(in_every_setting):
     def test(session, folder):
-        lists, sample = brute_force.hit_lists(folder), rows(hit_lists.review_sample(session, folder))
+        lists, sample = brute_force.hit_lists(folder), rows(
+            hit_lists.review_sample(session, folder)
+        )
         drawn = Counter(name for name, *_ in set(sample))
         assert drawn == {name: min(len(pmids), 10) for name, pmids in lists.items()}
         assert all(n == len(lists[name]) and w == n / drawn[name] for name, _, n, w in sample)
-        places = [(sorted(lists[name]).index(pmid) + 0.5) / n for name, pmid, n, _ in sample if n > 10]
+        places = [
+            (sorted(lists[name]).index(pmid) + 0.5) / n for name, pmid, n, _ in sample if n > 10
+        ]
         assert abs(sum(places) - len(places) / 2) <= 1.5 * math.sqrt(len(places))
 
     in_every_setting(test)

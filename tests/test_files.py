@@ -122,7 +122,9 @@ def test_an_archive_too_large_to_hold_is_still_whole_or_nothing(spark, tmp_path,
     archive = odd_rows.tar_gz(*((f"{n}.xml", b"%d" % n) for n in range(1, 51)))
     put_files(tmp_path, {"sound": archive, "cut": archive[:-4]})
     locations = [(name, f"file:{tmp_path}/{name}") for name in ("sound", "cut")]
-    parsed = parse_archives(frame(spark, "id string, archive_bytes_location string", locations), ["id"])
+    parsed = parse_archives(
+        frame(spark, "id string, archive_bytes_location string", locations), ["id"]
+    )
     assert rows(documents.records(parsed), "id", "member_no", "content") == [
         ("sound", n, b"%d" % n) for n in range(1, 51)
     ]
@@ -146,6 +148,7 @@ def test_an_article_nests_to_any_depth(spark):
 
 def test_external_entities_are_never_read(spark, tmp_path):
     put_files(tmp_path, {"count.txt": b"7"})
-    text = f'<!DOCTYPE R [<!ENTITY e SYSTEM "file://{tmp_path}/count.txt">]><R><Count>&e;</Count></R>'
+    doctype = f'<!DOCTYPE R [<!ENTITY e SYSTEM "file://{tmp_path}/count.txt">]>'
+    text = f"{doctype}<R><Count>&e;</Count></R>"
     counts = search_counts(frame(spark, "search_summaries", [("a.xml", None, text)]), default=None)
     assert rows(counts, "hit_count", "status") == [(None, "malformed")]

@@ -50,7 +50,9 @@ def test_a_sync_reports_why_packages_did_not_land(spark, odd_tables, tmp_path):
     listings, fetched, seed = (
         read_table(spark, odd_tables, table) for table in ("listings", "packages", "mirror_files")
     )
-    outcomes = mirror.Mirror(spark, str(tmp_path), seed).sync(listings, fetched, ["bare", "gap", "lost"])
+    outcomes = mirror.Mirror(spark, str(tmp_path), seed).sync(
+        listings, fetched, ["bare", "gap", "lost"]
+    )
     assert rows(outcomes, "grp", "step", "outcome") == [
         ("bare", 1, mirror.NO_MANIFEST),
         ("bare", 2, mirror.HELD_BACK),
@@ -90,7 +92,9 @@ def test_the_daily_run_survives_a_stop_at_every_write(spark, odd_tables, tmp_pat
 
 def test_a_new_baseline_replaces_one_group_and_uncovers_the_other(spark, tmp_path):
     output, old = f"{tmp_path}/out", baseline("b", day="2024-06-18")
-    june = server(tmp_path / "june", (baseline("a"), 1), (old, 2), (increment("b", "2024-07-01"), 1))
+    june = server(
+        tmp_path / "june", (baseline("a"), 1), (old, 2), (increment("b", "2024-07-01"), 1)
+    )
     before = catalog.refresh_catalog(spark, *june, output)
     assert rows(before, "article_path") == [(in_mirror("b", "1.xml"),), (in_mirror("b", "2.xml"),)]
 
@@ -109,7 +113,9 @@ def test_rejected_files_are_quarantined_with_their_content(spark, odd_tables, tm
         for package in table_rows(odd_tables, "packages")
         if package.grp == "junk" or package.manifest_name == increment("gap", "2025-01-05")
     }
-    summaries = validate_xml(spark, f"{tmp_path}/xml", summaries=f"{odd_tables}/search_summaries.parquet")
+    summaries = validate_xml(
+        spark, f"{tmp_path}/xml", summaries=f"{odd_tables}/search_summaries.parquet"
+    )
     assert ("not_integer", b"<R><Count>many</Count></R>") in rows(summaries, "reason", "content")
 
 
@@ -117,11 +123,15 @@ def test_compaction_survives_a_stop_and_retries_malformed_sets(spark, tmp_path):
     def sets(**texts):
         return frame(spark, "article_sets", [(name, LATE, text) for name, text in texts.items()])
 
-    store, large = compaction.ArticleStore(spark, str(tmp_path)), article_set(article(1), article("?"))
+    store, large = compaction.ArticleStore(spark, str(tmp_path)), article_set(
+        article(1), article("?")
+    )
     with stopped_at("finished_sets"):
         store.compact(sets(withdrawn=article_set(article(1))))
     store.compact(sets(large=large, cut="<Set>", none=article_set()))
-    assert rows(store.quarantined(), "file_name", "reason") == [("cut", "malformed"), ("large", "no_pmid")]
+    assert rows(store.quarantined(), "file_name", "reason") == [
+        ("cut", "malformed"), ("large", "no_pmid")
+    ]
     for _ in range(2):
         store.compact(sets(large="not parsed again", cut=article_set(article(1))))
         assert rows(store.articles(), "pmid", "file_name", "run_no") == [(1, "large", 1)]
@@ -154,7 +164,9 @@ def test_citations_are_looked_up_from_either_end(spark, odd_tables, tmp_path):
 def test_a_second_search_replaces_only_its_own_terms(spark, tmp_path):
     def run(terms, postings):
         listed = frame(spark, "term string", zip(terms))
-        search.store_search(listed, frame(spark, "token string, pmid long", postings), store, "words")
+        search.store_search(
+            listed, frame(spark, "token string, pmid long", postings), store, "words"
+        )
         search.export_hit_lists(store, f"{tmp_path}/csv")
 
     store = search.term_store(spark, str(tmp_path))
@@ -186,11 +198,16 @@ def test_the_merge_logs_its_control_figures(spark, tmp_path, caplog):
 
 
 def test_exported_bytes_are_those_of_the_mirror(spark, odd_tables, tmp_path):
-    inputs = (f"{odd_tables}/{name}.parquet" for name in ("manifest_rows", "hit_rows", "mirror_files"))
+    inputs = (
+        f"{odd_tables}/{name}.parquet" for name in ("manifest_rows", "hit_rows", "mirror_files")
+    )
     merge.export_articles(spark, *inputs, str(tmp_path))
-    assert rows(load_table(spark, f"{tmp_path}/articles"), "pmid", "content") == [(1, b"one"), (3, b"")]
+    copied = load_table(spark, f"{tmp_path}/articles")
+    assert rows(copied, "pmid", "content") == [(1, b"one"), (3, b"")]
 
 
 def test_searching_needs_an_index(spark, odd_tables, tmp_path):
     with pytest.raises(FileNotFoundError):
-        search.search_terms(spark, f"{odd_tables}/query_terms.parquet", f"{tmp_path}/no", str(tmp_path))
+        search.search_terms(
+            spark, f"{odd_tables}/query_terms.parquet", f"{tmp_path}/no", str(tmp_path)
+        )

@@ -31,7 +31,9 @@ def screening(spark, sample_tables, tmp_path_factory):
 def test_held_out_articles_are_told_apart_as_well_as_reported(spark, screening):
     output, scores = screening
     held_out = [row for row in scores if row.split == relevance.TEST]
-    pairs = itertools.product(*([r.score for r in held_out if r.on_topic is v] for v in (True, False)))
+    pairs = itertools.product(
+        *([r.score for r in held_out if r.on_topic is v] for v in (True, False))
+    )
     order = Counter((high > low) + (high >= low) for high, low in pairs)
     area = (order[2] + order[1] / 2) / order.total()
     assert area > 0.9
@@ -62,7 +64,8 @@ def test_planted_themes_are_recovered(spark, tmp_path):
         "the of " + " ".join(f"{themes[n % 5]}{draw.randrange(15)}" for _ in range(20))
         for n in range(500)
     ]
-    mixes = topics.discover_topics(articles_of(spark, tmp_path, [*texts, ""]), n_topics=10).collect()
+    articles = articles_of(spark, tmp_path, [*texts, ""])
+    mixes = topics.discover_topics(articles, n_topics=10).collect()
     totals = defaultdict(float)
     for row in mixes:
         totals[row.pmid] += row.weight

@@ -22,7 +22,9 @@ def random_lists(seed, n_lists, n_articles):
     """Lists of very different lengths, in which the low pmids are far more popular."""
     draw = random.Random(seed)
     return {
-        f"list {n}": {int(n_articles * draw.random() ** 3) for _ in range(draw.choice([2, 6, 15, 60]))}
+        f"list {n}": {
+            int(n_articles * draw.random() ** 3) for _ in range(draw.choice([2, 6, 15, 60]))
+        }
         for n in range(n_lists)
     }
 
@@ -31,8 +33,12 @@ def random_lists(seed, n_lists, n_articles):
 def test_a_salted_join_equals_a_plain_one(large_scale, how):
     keys = [1] * 40 + [None] * 9 + [2, 3, 3] + [4] * 7
     table = frame(large_scale, "n long, key long", enumerate(keys))
-    lookup = frame(large_scale, "key long, name string", [(1, "a"), (1, "b"), (3, "c"), (None, "d")])
-    assert rows(joins.lookup_join(table, lookup, ["key"], how)) == rows(table.join(lookup, "key", how))
+    lookup = frame(
+        large_scale, "key long, name string", [(1, "a"), (1, "b"), (3, "c"), (None, "d")]
+    )
+    assert rows(joins.lookup_join(table, lookup, ["key"], how)) == rows(
+        table.join(lookup, "key", how)
+    )
 
 
 def test_salt_breaks_up_hot_keys_only(spark):
@@ -90,19 +96,26 @@ def test_an_article_in_every_list_brings_no_lists_together(spark):
 
 def test_crowds_of_near_copies_cluster_exactly(spark, monkeypatch):
     monkeypatch.setattr(similarity, "LISTS_PER_TILE", 4)
-    near_copies = {f"copy {n}": {*range(100 + n // 10 * 4, 110 + n // 10 * 4), -n} for n in range(30)}
+    near_copies = {
+        f"copy {n}": {*range(100 + n // 10 * 4, 110 + n // 10 * 4), -n} for n in range(30)
+    }
     lists = random_lists(2, 60, 40) | near_copies | {"bridge": set(range(102, 112))}
     similar = {
         a: {b for b in lists if 2 * len(lists[a] & lists[b]) >= len(lists[a] | lists[b])}
         for a in lists
     }
-    expected = [(name, min([name, *brute_force.distances(similar, {name})])) for name in sorted(lists)]
-    assert rows(similarity.list_clusters(hit_lines(spark, lists)), "hit_file", "cluster_file") == expected
+    expected = [
+        (name, min([name, *brute_force.distances(similar, {name})])) for name in sorted(lists)
+    ]
+    clusters = similarity.list_clusters(hit_lines(spark, lists))
+    assert rows(clusters, "hit_file", "cluster_file") == expected
 
 
 def test_colliding_fingerprints_are_noticed(spark, monkeypatch):
     sound_hash = similarity._article_hash
-    monkeypatch.setattr(similarity, "_article_hash", lambda n: sound_hash(n) if n else F.col("pmid"))
+    monkeypatch.setattr(
+        similarity, "_article_hash", lambda n: sound_hash(n) if n else F.col("pmid")
+    )
     lists = {"a": {1, 2}, "b": {4, 7}, "c": {2, 1}, "d": {3}}
     assert rows(similarity.identical_lists(hit_lines(spark, lists))) == [
         ("a", "a", 2, 2),
@@ -120,7 +133,9 @@ def test_greedy_picks_do_not_depend_on_the_shortlist(spark, monkeypatch):
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = random.Random(4).sample(range(200), 200)
     edges = frame(spark, "a long, b long", [*itertools.pairwise(chain), (301, 300), (400, 400)])
-    assert rows(graphs.connected_components(edges)) == [*((n, 0) for n in range(1, 200)), (301, 300)]
+    assert rows(graphs.connected_components(edges)) == [
+        *((n, 0) for n in range(1, 200)), (301, 300)
+    ]
 
 
 def test_paths_are_found_around_a_long_cycle(spark):

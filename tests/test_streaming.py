@@ -47,7 +47,9 @@ def test_catalog(spark, feed, odd_tables):
 
 def test_merged_result_also_ignores_lines_delivered_twice(spark, feed, odd_tables, tmp_path):
     write_table(tmp_path / "hit_rows", "hit_rows", table_rows(odd_tables, "hit_rows")[:9], "twice")
-    merged = feed(lambda *paths: jobs.follow_merged(spark, *paths), "merged", "manifest_rows", "hit_rows")
+    merged = feed(
+        lambda *paths: jobs.follow_merged(spark, *paths), "merged", "manifest_rows", "hit_rows"
+    )
     assert_same_rows(merged.collect(), sql_rows(odd_tables, catalog_sql.MERGED))
 
 
@@ -87,7 +89,9 @@ def test_packages(spark, feed, odd_tables, tmp_path):
 
 
 def test_article_sets(spark, feed, odd_tables, tmp_path):
-    store = feed(lambda *paths: jobs.follow_article_sets(spark, *paths), "membership", "article_sets")
+    store = feed(
+        lambda *paths: jobs.follow_article_sets(spark, *paths), "membership", "article_sets"
+    )
     copies = [copy[:3] for copy in brute_force.copies(odd_tables)]
     assert set(rows(store, "pmid", "file_name", "position")) <= set(copies)
     assert rows(store, "pmid", "n_copies") == sorted(Counter(copy[0] for copy in copies).items())

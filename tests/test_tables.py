@@ -17,7 +17,9 @@ SCHEMA = "key string, version int"
 
 
 def keyed_table(spark, folder):
-    return Table(spark, str(folder), SCHEMA, lambda table: last_per_key(table, ["key"], ["version"]))
+    return Table(
+        spark, str(folder), SCHEMA, lambda table: last_per_key(table, ["key"], ["version"])
+    )
 
 
 def test_an_unwritten_table_is_empty_and_typed(spark, tmp_path):
