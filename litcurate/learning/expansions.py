@@ -32,6 +32,8 @@ _MAX_PHRASE_TOKENS = 4
 _MIN_ARTICLES = 2
 _MIN_PHRASE_SHARE = 0.6
 _MIN_ALIAS_SHARE = 0.2
+# Shorter words have too many neighbours for one edit to mean a misspelling.
+_MIN_MISSPELLED_LENGTH = 6
 _SPELLING_CONFIDENCE = 0.9
 
 
@@ -52,7 +54,8 @@ def _own_clues(weak_terms: DataFrame, vocabulary: DataFrame, is_rare: Column) ->
         lookup_join(term_tokens(weak_terms).drop("clauses"), vocabulary, ["token"], "left")
     )
     rarest = first_per_key(words.where(is_rare), ["term"], ["frequency", "token"])
-    unknown = words.where(F.col("frequency").isNull()).drop("frequency")
+    misspelled = F.col("frequency").isNull() & (F.length("token") >= _MIN_MISSPELLED_LENGTH)
+    unknown = words.where(misspelled).drop("frequency")
     respelled = lookup_join(unknown, near_spellings(unknown, vocabulary.where(is_rare)), ["token"])
     as_written = rarest.select("term", "token", "frequency", F.lit("wording"), F.lit(1.0))
     corrected = respelled.select(
@@ -75,10 +78,22 @@ def _alias_clues(clues: DataFrame, articles: DataFrame, rare_words: DataFrame) -
         .select("token", "alias", "alias_frequency", share.alias("share"))
     )
     return lookup_join(clues, aliases, ["token"]).select(
-        "term", "alias", "alias_frequency", F.lit("alias"), F.col("confidence") * F.col("share")
+        "term",
+        F.col("alias").alias("token"),
+        F.col("alias_frequency").alias("frequency"),
+        F.lit("alias").alias("source"),
+        (F.col("confidence") * F.col("share")).alias("confidence"),
+        F.col("token").alias("alias_of"),
     )
 
 
+def _is_plausible() -> Column:
+    """An alias must grow into a name of its own: not a lone word, nor more of the same name."""
+    words = F.split("expansion", " ")
+    own_name = (F.array_size(words) > 1) & ~F.array_contains(words, F.col("alias_of"))
+    return F.col("alias_of").isNull() | own_name
+
+
 def usual_phrases(words: DataFrame, articles: DataFrame) -> DataFrame:
     """Per token, the longest `expansion` around it that most of its articles write.
 
@@ -126,10 +141,11 @@ def learn_expansions(
     is_rare = (F.col("frequency") <= rare_limit) & F.col("token").rlike("[a-z]{4}")
     weak_terms = hit_counts(terms, hits).where(F.col("hit_count") <= max_hits)
 
-    clues = materialize(_own_clues(weak_terms, vocabulary, is_rare))
-    clues = materialize(clues.union(_alias_clues(clues, articles, vocabulary.where(is_rare))))
+    own = materialize(_own_clues(weak_terms, vocabulary, is_rare))
+    aliases = _alias_clues(own, articles, vocabulary.where(is_rare))
+    clues = materialize(own.unionByName(aliases, allowMissingColumns=True))
     surest_first = [F.desc("confidence"), F.desc("source")]
-    phrased = lookup_join(clues, usual_phrases(clues, articles), ["token"])
+    phrased = lookup_join(clues, usual_phrases(clues, articles), ["token"]).where(_is_plausible())
     proposals = materialize(first_per_key(phrased, ["term", "expansion"], surest_first))
 
     finds = find_articles(proposals.select(F.col("expansion").alias("term")), articles)

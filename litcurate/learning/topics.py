@@ -14,9 +14,11 @@ from litcurate.scratch import materialize, measure
 _VOCABULARY_SIZE = 10_000
 _MAX_SHARE = 0.25
 _MIN_ARTICLES = 3
-# Online training reads this fraction of the articles per step, and so all of them twice over.
+# Online training reads this fraction of the articles per step, two passes' worth in all. A small
+# collection is read more often, so that each step sees enough of it.
 _STEPS = 16
 _SHARE_PER_STEP = 1 / 8
+_MIN_ARTICLES_PER_STEP = 1500
 
 
 def _vocabulary(articles: DataFrame, n_articles: int) -> list[str]:
@@ -39,7 +41,7 @@ def _leading_words(model: LDAModel, vocabulary: list[str], n_words: int) -> list
 
 
 def discover_topics(
-    articles: DataFrame, n_topics: int = 12, n_words: int = 10, seed: int = 0
+    articles: DataFrame, n_topics: int = 16, n_words: int = 10, seed: int = 0
 ) -> DataFrame:
     """One row per tokenized article and topic: the topic's `weight` in it and its `top_words`.
 
@@ -52,10 +54,11 @@ def discover_topics(
     if vocabulary:
         counting = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
         bags = materialize(counting.transform(corpus.with_token_array(articles)).drop("tokens"))
+        share = max(_SHARE_PER_STEP, _MIN_ARTICLES_PER_STEP / found["articles"])
         model = LDA(
             k=n_topics,
             maxIter=_STEPS,
-            subsamplingRate=_SHARE_PER_STEP,
+            subsamplingRate=min(share, 1.0),
             learningOffset=1.0,
             seed=seed,
         ).fit(bags)

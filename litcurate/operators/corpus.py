@@ -53,8 +53,8 @@ def distinct_tokens() -> Column:
     return F.explode_outer(F.array_distinct(split_tokens(F.col("words")))).alias("token")
 
 
-def postings(articles: DataFrame, *keep: str) -> DataFrame:
-    """token, pmid, `occurrences` and the `keep` columns, for tokenized articles.
+def postings(articles: DataFrame) -> DataFrame:
+    """token, pmid and `occurrences` for tokenized articles.
 
     Occurrences are the lengths of the runs in an article's sorted tokens, so nothing is shuffled.
     """
@@ -65,7 +65,7 @@ def postings(articles: DataFrame, *keep: str) -> DataFrame:
     end = F.coalesce(F.get(starts, F.col("run") + 1), F.array_size(ordered))
     return (
         with_token_array(articles)
-        .select("pmid", *keep, F.sort_array("tokens").alias("ordered"))
+        .select("pmid", F.sort_array("tokens").alias("ordered"))
         .withColumn("starts", F.array_compact(run_starts))
         .select("*", F.posexplode_outer(starts).alias("run", "start"))
         .where(F.col("start").isNotNull())
@@ -73,7 +73,6 @@ def postings(articles: DataFrame, *keep: str) -> DataFrame:
             ordered[F.col("start")].alias("token"),
             "pmid",
             (end - F.col("start")).cast("long").alias("occurrences"),
-            *keep,
         )
     )
 

@@ -26,6 +26,8 @@ Syntax = Callable[[Column], Column]
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+_SHORT_LIST_BYTES = 64 << 10
+
 
 def distinct_terms(terms: DataFrame) -> DataFrame:
     """The distinct non-null terms, compared exactly."""
@@ -96,7 +98,17 @@ class TermMatcher:
             .drop("anchors", "anchor_no")
         )
         self._anchored, size = measure(anchored, bytes=F.sum(row_bytes(anchored.schema)))
-        self._fits_in_memory = (size["bytes"] or 0) <= broadcast_limit(terms.sparkSession)
+        self._bytes = size["bytes"] or 0
+
+    def relevant(self, postings: DataFrame) -> DataFrame:
+        """The postings of the terms' tokens, and perhaps a few more, without a shuffle.
+
+        The tokens of a short term list go to the Parquet reader, which then skips what it can.
+        """
+        tokens = self._anchored.select(F.explode(F.map_keys("frequencies")).alias("token"))
+        if self._bytes > _SHORT_LIST_BYTES:
+            return prefilter(postings, tokens, "token")
+        return postings.where(F.col("token").isin({token for (token,) in tokens.collect()}))
 
     def match(self, articles: DataFrame) -> DataFrame:
         """One row per term and matching tokenized article.
@@ -112,7 +124,7 @@ class TermMatcher:
         return self._candidates(articles).select(term, "frequencies", *articles.columns)
 
     def _candidates(self, articles: DataFrame) -> DataFrame:
-        if self._fits_in_memory:
+        if self._bytes <= broadcast_limit(articles.sparkSession):
             held = articles.select("*", corpus.distinct_tokens())
             return held.join(F.broadcast(self._anchored), "token")
         articles = materialize(articles)
@@ -132,11 +144,10 @@ def find_in_index(
     terms: DataFrame, postings: DataFrame, syntax: Syntax = alternative_clauses
 ) -> DataFrame:
     """The (term, pmid) hits of all terms in a word index. Only the terms' words are shuffled."""
-    relevant = prefilter(postings, term_tokens(terms, syntax), "token")
-    articles = relevant.groupBy("pmid").agg(
-        text.join_tokens(F.collect_list("token")).alias("words")
-    )
-    return find_articles(terms, articles, syntax)
+    matcher = TermMatcher(terms, syntax)
+    words = text.join_tokens(F.collect_list("token")).alias("words")
+    articles = matcher.relevant(postings).groupBy("pmid").agg(words)
+    return matcher.match(articles).select("term", "pmid")
 
 
 def find_phrases(terms: DataFrame, articles: DataFrame) -> DataFrame:

@@ -6,20 +6,26 @@ from pyspark.sql import functions as F
 from litcurate.operators import corpus
 from litcurate.operators.citations import clean_links
 from litcurate.operators.joins import lookup_join
+from litcurate.scratch import materialize
 from litcurate.session import run_together
 from litcurate.sinks.tables import Table
 from litcurate.sources.inputs import is_table, read_input
 from litcurate.sources.tables import SCHEMAS
 
 
-def _newer_revisions(feed: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of a feed with one row per article that outrank the `known` revisions.
+def _newer_revisions(records: DataFrame, known: DataFrame) -> DataFrame:
+    """pmid and revision of the records that outrank the `known` one, with its other columns.
 
-    Each comes with the revision that it `replaces`, null for a new article.
+    Both sides have at most one row per article.
     """
-    highest = known.groupBy("pmid").agg(F.max("revision").alias("replaces"))
-    is_newer = F.col("replaces").isNull() | (F.col("revision") > F.col("replaces"))
-    return feed.join(highest, "pmid", "left").where(is_newer)
+    is_newer = F.col("known_revision").isNull() | (F.col("revision") > F.col("known_revision"))
+    known = known.withColumnRenamed("revision", "known_revision")
+    return records.select("pmid", "revision").join(known, "pmid", "left").where(is_newer)
+
+
+def _of_articles(records: DataFrame, changed: DataFrame) -> DataFrame:
+    """Pick out the changed articles where the records lie, so no other text is shuffled."""
+    return lookup_join(records, changed.select("pmid"), ["pmid"], "left_semi")
 
 
 class AbstractArchive:
@@ -33,7 +39,11 @@ class AbstractArchive:
 
     def load(self, feed: DataFrame) -> None:
         """Store what is new in a piece of the feed. Order and repetition do not matter."""
-        self._records.append(_newer_revisions(corpus.latest_revisions(feed), self.records()))
+        records = corpus.latest_revisions(feed)
+        if self._records.last_run():
+            known = self.records().select("pmid", "revision")
+            records = _of_articles(records, _newer_revisions(records, known))
+        self._records.append(records)
 
     def records(self) -> DataFrame:
         """One row per article, deletion notices included."""
@@ -53,21 +63,24 @@ class WordIndex:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._postings = Table(
-            spark,
-            f"{path}/postings",
-            "token string, pmid long, occurrences long, revision int, run int",
+            spark, f"{path}/postings", "token string, pmid long, occurrences long, run int"
         )
         self._revisions = Table(
-            spark, f"{path}/revisions", "pmid long, revision int, replaces int, run int"
+            spark, f"{path}/revisions", "pmid long, revision int, run int, retired_run int"
         )
 
     def update(self, records: DataFrame) -> None:
         """Index new, revised and deleted articles, given as at most one record per article."""
         run = self._revisions.last_run() + 1
-        changed = _newer_revisions(records, self._revisions.read())
-        articles = corpus.tokenized(changed.where(~F.col("deleted")), "revision")
-        postings = corpus.postings(articles, "revision").sortWithinPartitions("token")
-        self._postings.append(postings.withColumn("run", F.lit(run)), run)
+        entries = self._revisions.read().groupBy("pmid")
+        known = entries.agg(F.max("revision").alias("revision"), F.max("run").alias("retired_run"))
+        changed = _newer_revisions(records, known)
+        if run > 1:
+            changed = materialize(changed)
+            records = _of_articles(records, changed)
+        postings = corpus.postings(corpus.tokenized(records.where(~F.col("deleted"))))
+        by_token = postings.sortWithinPartitions("token")
+        self._postings.append(by_token.withColumn("run", F.lit(run)), run)
         self._revisions.append(changed.withColumn("run", F.lit(run)), run)
 
     def postings(self) -> DataFrame:
@@ -77,7 +90,7 @@ class WordIndex:
             raise FileNotFoundError(f"no index has been built at {self._postings.path}")
         postings = self._postings.read(run)
         if run > 1:
-            postings = self._of_revisions(postings, self._revisions.read(run), "replaces", "anti")
+            postings = lookup_join(postings, self._retired(since=1), ["pmid", "run"], "left_anti")
         return postings.select("token", "pmid", "occurrences")
 
     def lookup(self, token: str) -> DataFrame:
@@ -87,17 +100,16 @@ class WordIndex:
     def changes(self) -> DataFrame:
         """The postings that the last update inserted, updated or deleted."""
         run = self._revisions.last_run()
-        postings = self._postings.read(run)
-        changed = self._revisions.read().where(F.col("run") == run)
+        before = self._postings.read(run - 1)
         return corpus.posting_changes(
-            old=self._of_revisions(postings, changed, "replaces", "semi"),
-            new=postings.where(F.col("run") == run),
+            old=lookup_join(before, self._retired(since=run), ["pmid", "run"], "left_semi"),
+            new=self._postings.read(run).where(F.col("run") == run),
         )
 
-    @staticmethod
-    def _of_revisions(postings: DataFrame, entries: DataFrame, column: str, how: str) -> DataFrame:
-        revisions = entries.select("pmid", F.col(column).alias("revision")).dropna()
-        return lookup_join(postings, revisions, ["pmid", "revision"], how)
+    def _retired(self, since: int) -> DataFrame:
+        """The pmid and run of the postings that updates from the run `since` on have retired."""
+        entries = self._revisions.read().where(F.col("run") >= since)
+        return entries.select("pmid", F.col("retired_run").alias("run")).dropna()
 
 
 class CitationIndex:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from litcurate.operators.packages import latest_members_counted
-from litcurate.plans.quarantine import quarantine, store_with_quarantine
+from litcurate.plans.quarantine import quarantine
 from litcurate.session import run_together
 from litcurate.sinks.tables import save_table
 from litcurate.sizing import spread
+from litcurate.sources import documents
 from litcurate.sources.archives import parse_archives
 from litcurate.sources.inputs import read_input
 from litcurate.sources.manifests import manifest_lines, rejected_manifests
@@ -15,17 +16,19 @@ from litcurate.sources.manifests import manifest_lines, rejected_manifests
 def unpack_packages(
     spark: SparkSession, packages: str, output: str, latest_only: bool = False
 ) -> DataFrame:
-    """Write the members of all sound archives to `output/members`, and quarantine the rest.
+    """Unpack all archives to `output/unpacked`, quarantine the damaged ones, return the members.
 
-    With `latest_only`, increments are laid over baselines and each path keeps its newest content.
+    The full texts go straight from the archives to that table, which also has a `verdict` row per
+    archive. With `latest_only`, increments are then laid over baselines, and the newest content
+    of each path goes to `output/latest` and is returned.
     """
-
-    def store(members: DataFrame) -> DataFrame:
-        kept = latest_members_counted(members) if latest_only else members.drop("document_bytes")
-        return save_table(kept, f"{output}/members")
-
     parsed = parse_archives(read_input(spark, "packages", packages))
-    return store_with_quarantine(parsed, "manifest_name", output, store)
+    unpacked = save_table(parsed, f"{output}/unpacked")
+    quarantine(documents.rejected(unpacked, "manifest_name"), f"{output}/quarantine")
+    members = documents.records(unpacked).drop("document_bytes")
+    if latest_only:
+        return save_table(latest_members_counted(members), f"{output}/latest")
+    return members
 
 
 def read_package_manifests(spark: SparkSession, packages: str, output: str) -> DataFrame:

@@ -1,16 +1,13 @@
 """Set aside the files that cannot be used, so that they can be inspected and fetched again."""
 
 import logging
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcurate.scratch import cached, observe
-from litcurate.session import run_together
+from litcurate.scratch import observe
 from litcurate.sinks.tables import save_table
-from litcurate.sources import documents
 from litcurate.sources.inputs import read_input
 from litcurate.sources.xml_files import check_well_formed, unusable_summaries
 
@@ -26,19 +23,6 @@ def quarantine(rejects: DataFrame, path: str) -> DataFrame:
     return stored
 
 
-def store_with_quarantine(
-    parsed: DataFrame, key: str, output: str, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Parse once: `store` gets the records, and `output/quarantine` the rejected documents."""
-    with cached(parsed):
-        stored, _ = run_together(
-            parsed.sparkSession,
-            lambda: store(documents.records(parsed)),
-            lambda: quarantine(documents.rejected(parsed, key), f"{output}/quarantine"),
-        )
-    return stored
-
-
 def validate_xml(
     spark: SparkSession,
     output: str,

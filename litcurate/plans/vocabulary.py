@@ -9,11 +9,11 @@ from litcurate.operators.catalog import live_catalog
 from litcurate.operators.corpus import current_articles, tokenized
 from litcurate.operators.merge import attach_catalog, term_provenance
 from litcurate.operators.search import find_articles
-from litcurate.plans.quarantine import store_with_quarantine
+from litcurate.plans.quarantine import quarantine
 from litcurate.scratch import materialize
 from litcurate.sinks.csv import write_csv
 from litcurate.sinks.tables import save_table
-from litcurate.sources.documents import records
+from litcurate.sources.documents import records, rejected
 from litcurate.sources.inputs import read_input
 from litcurate.sources.xml_files import parse_ontology
 
@@ -21,13 +21,11 @@ log = logging.getLogger(__name__)
 
 
 def extract_vocabulary(spark: SparkSession, ontology: str, output: str) -> DataFrame:
-    """Write every disorder's name to `output/vocabulary`, and quarantine malformed files."""
-    return store_with_quarantine(
-        parse_ontology(read_input(spark, "ontology_files", ontology)),
-        "file_name",
-        output,
-        lambda disorders: save_table(classification.vocabulary(disorders), f"{output}/vocabulary"),
-    )
+    """Read the ontology into `output/disorders`, quarantine malformed files, return the names."""
+    parsed = parse_ontology(read_input(spark, "ontology_files", ontology))
+    stored = save_table(parsed, f"{output}/disorders")
+    quarantine(rejected(stored, "file_name"), f"{output}/quarantine")
+    return classification.vocabulary(records(stored))
 
 
 def build_term_list(

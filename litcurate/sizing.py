@@ -57,12 +57,13 @@ def is_tiny(rows: DataFrame) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep every core busy."""
-    return spark.sparkContext.defaultParallelism
+    """Into how many tasks to deal work that is far greater than the size of its rows suggests."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out an input of a single split over all cores, ahead of costly work per row."""
     if reads_at_most(rows, _SPLIT_BYTES):
-        return rows.repartition(task_count(rows.sparkSession), *keys)
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
     return rows

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from litcurate.filesystem import open_location
-from litcurate.sizing import spread
+from litcurate.sizing import spread, task_count
 
 ACCEPTED = "ok"
 EMPTY = "empty"
@@ -115,9 +115,13 @@ def parse_documents(
         )
         return arrow_batches(rows, arrow_schema)
 
-    in_table = column in documents.columns
-    source = F.col(column).cast("binary") if in_table else F.col(f"{column}_location")
-    return spread(documents.select(*keep, source.alias("_source"))).mapInArrow(parse, schema)
+    if column in documents.columns:
+        sources = spread(documents.select(*keep, F.col(column).cast("binary")))
+    else:
+        # A row that names a file says nothing about how much work the file is.
+        locations = documents.select(*keep, f"{column}_location")
+        sources = locations.repartition(task_count(documents.sparkSession))
+    return sources.mapInArrow(parse, schema)
 
 
 def records(parsed: DataFrame) -> DataFrame:

@@ -67,12 +67,12 @@ def list_files(spark: SparkSession, folder: str, depth: float = 1) -> DataFrame:
                 while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(chunk, batch.schema)
 
-        return entries.mapInArrow(expand, _ENTRY).repartition(task_count(spark))
+        return entries.mapInArrow(expand, _ENTRY)
 
     top = F.from_json(F.lit('{"path": "", "is_folder": true}'), _ENTRY)
     entries = open_folders(spark.range(0, 1, 1, 1).select(top.alias("top")).select("top.*"), 1)
     if nested:
-        entries = open_folders(entries, depth - 1)
+        entries = open_folders(entries.repartition(task_count(spark)), depth - 1)
     return entries.where(~F.col("is_folder")).select(
         "name", F.concat(F.lit(root), "path").alias("location"), "size_bytes", "modified_at"
     )

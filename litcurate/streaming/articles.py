@@ -17,6 +17,12 @@ from litcurate.sources.archives import MEMBER_FIELDS, parse_archives
 from litcurate.streaming.base import StreamingJob
 
 
+def _on_all_cores(batch: DataFrame) -> DataFrame:
+    """Deal out a batch of only a few files, whose documents would otherwise queue for one core."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if 2 * batch.rdd.getNumPartitions() < cores else batch
+
+
 class PackageStream(StreamingJob):
     """The newest full text at each path, from a stream of packages in any order."""
 
@@ -36,7 +42,7 @@ class PackageStream(StreamingJob):
         )
 
     def absorb(self, batch: DataFrame, run: int) -> None:
-        with cached(parse_archives(batch)) as parsed:
+        with cached(parse_archives(_on_all_cores(batch))) as parsed:
             rejects = documents.rejected(parsed, "manifest_name").withColumn("run", F.lit(run))
             run_together(
                 batch.sparkSession,
@@ -63,7 +69,7 @@ class ArticleSetStream(StreamingJob):
         self.store = ArticleStore(spark, path)
 
     def absorb(self, batch: DataFrame, run: int) -> None:
-        self.store.compact(batch)
+        self.store.compact(_on_all_cores(batch))
 
     def result(self) -> DataFrame:
         """Each stored article with the number of its copies and of the sets that hold it."""
