@@ -68,6 +68,7 @@ COMMANDS: dict[str, Callable] = {
     "screen": relevance.screen_articles,
     "score": relevance.score_articles,
     "follow-catalog": streams.follow_catalog,
+    "follow-mirror": streams.follow_mirror,
     "follow-merged": streams.follow_merged,
     "follow-retractions": streams.follow_retractions,
     "follow-landings": streams.follow_landings,

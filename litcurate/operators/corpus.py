@@ -45,12 +45,12 @@ def with_token_array(articles: DataFrame) -> DataFrame:
     return articles.withColumn("tokens", split_tokens(F.col("words"))).drop("words")
 
 
-def distinct_tokens() -> Column:
+def distinct_tokens(column: str = "words") -> Column:
     """One row per distinct `token` of a tokenized article; a null one if it has none.
 
     The outer form keeps Spark from tokenising each text a second time for an emptiness filter.
     """
-    return F.explode_outer(F.array_distinct(split_tokens(F.col("words")))).alias("token")
+    return F.explode_outer(F.array_distinct(split_tokens(F.col(column)))).alias("token")
 
 
 def postings(articles: DataFrame) -> DataFrame:

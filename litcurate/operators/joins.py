@@ -71,19 +71,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Every row with a partner passes, and a few without. The keys of `wanted` are hashed into a
     bitmap with a fixed number of words, so the broadcast does not grow with the data.
     """
-
-    def word(column: Column) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(_FILTER_WORDS))
-
-    def bit(column: Column) -> Column:
-        return F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(column), F.lit(64))
-        )
-
-    bitmap = wanted.groupBy(word(F.col(key)).alias("_word")).agg(
-        F.bit_or(bit(F.col(key))).alias("_bits")
-    )
-    is_set = F.col("_bits").bitwiseAND(bit(F.col(key))) != 0
-    return rows.join(
-        F.broadcast(bitmap), (word(F.col(key)) == F.col("_word")) & is_set, "left_semi"
-    )
+    word = F.pmod(F.xxhash64(key), _FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), 64))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -27,6 +27,7 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 
 _SHORT_LIST_BYTES = 64 << 10
+_LONG_TEXT_BYTES = 8 << 10
 
 
 def distinct_terms(terms: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def distinct_terms(terms: DataFrame) -> DataFrame:
 
 def term_tokens(terms: DataFrame, syntax: Syntax = alternative_clauses) -> DataFrame:
     """One row per distinct term and `token` of it, with the term's `clauses`."""
-    parsed = distinct_terms(spread(terms, "term")).withColumn("clauses", syntax(F.col("term")))
+    parsed = spread(distinct_terms(terms), "term").withColumn("clauses", syntax(F.col("term")))
     words = parsed.withColumn("token", F.explode_outer(clause_tokens(F.col("clauses"))))
     return words.where(F.col("token").isNotNull())
 
@@ -65,6 +66,12 @@ def _anchors(clauses: Column, frequencies: Column) -> Column:
     return F.array_distinct(F.array_min(F.transform(options, priced))["tokens"])
 
 
+def _shortened(words: Column) -> Column:
+    """A long text without its repeats, since it is looked through once for each candidate term."""
+    each_once = text.join_tokens(F.array_distinct(text.split_tokens(words)))
+    return F.when(F.octet_length(words) > _LONG_TEXT_BYTES, each_once).otherwise(words)
+
+
 class TermMatcher:
     """A term list prepared for searching, to be matched against any number of article sets.
 
@@ -115,21 +122,22 @@ class TermMatcher:
 
         It holds the `term`, the `frequencies` of the term's tokens, and the article's columns.
         """
-        words = F.col("words")
+        held = F.col("held")
         # An article that holds both anchors of a term counts under the first.
-        counted = F.coalesce(text.has_token(words, F.col("earlier_anchor")), F.lit(False))
-        is_hit = ~counted & satisfies(words, F.col("clauses"))
+        counted = F.coalesce(text.has_token(held, F.col("earlier_anchor")), F.lit(False))
+        is_hit = ~counted & satisfies(held, F.col("clauses"))
         # As a filter this test would become part of the join and take it out of code generation.
         term = F.explode(F.when(is_hit, F.array("term"))).alias("term")
-        return self._candidates(articles).select(term, "frequencies", *articles.columns)
+        candidates = self._candidates(articles.withColumn("held", _shortened(F.col("words"))))
+        return candidates.select(term, "frequencies", *articles.columns)
 
     def _candidates(self, articles: DataFrame) -> DataFrame:
+        token = corpus.distinct_tokens("held")
         if self._bytes <= broadcast_limit(articles.sparkSession):
-            held = articles.select("*", corpus.distinct_tokens())
-            return held.join(F.broadcast(self._anchored), "token")
+            return articles.select("*", token).join(F.broadcast(self._anchored), "token")
         articles = materialize(articles)
-        held = prefilter(articles.select("pmid", corpus.distinct_tokens()), self._anchored, "token")
-        candidates = lookup_join(materialize(held), self._anchored, ["token"])
+        anchors = prefilter(articles.select("pmid", token), self._anchored, "token")
+        candidates = lookup_join(materialize(anchors), self._anchored, ["token"])
         return lookup_join(materialize(candidates), articles, ["pmid"])
 
 

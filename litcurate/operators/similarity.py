@@ -171,19 +171,24 @@ def _shared_counts(members: DataFrame, meetings: DataFrame, threshold: Threshold
     """
     pair = ["list_a", "list_b", "size_a", "size_b"]
     needed = threshold.for_pair(F.col("size_a"), F.col("size_b"))
-    candidates = (
+    candidates = materialize(
         meetings.where(F.least("size_a", "size_b") >= needed)
         .groupBy(*pair, "n_set_aside_a")
         .agg(F.count("*").alias("n_met"))
         .where(F.col("n_met") + F.col("n_set_aside_a") >= needed)
+        .select(*pair, "n_met")
     )
     set_aside = members.where(~F.col("in_prefix")).select(F.col("list").alias("list_a"), "pmid")
-    holdings = members.select(F.col("list").alias("list_b"), "pmid", F.lit(True).alias("held"))
+    holdings = members.select(F.col("list").alias("list_b"), "pmid")
+    further = (
+        lookup_join(set_aside, candidates.select("list_a", "list_b"), ["list_a"])
+        .join(holdings, ["list_b", "pmid"])
+        .groupBy("list_a", "list_b")
+        .agg(F.count("*").alias("n_further"))
+    )
     return (
-        lookup_join(materialize(candidates), set_aside, ["list_a"], "left")
-        .join(holdings, ["list_b", "pmid"], "left")
-        .groupBy(pair)
-        .agg((F.first("n_met") + F.count("held")).alias("n_shared"))
+        candidates.join(further, ["list_a", "list_b"], "left")
+        .select(*pair, (F.col("n_met") + F.zeroifnull("n_further")).alias("n_shared"))
         .where(F.col("n_shared") >= needed)
     )
 

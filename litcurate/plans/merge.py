@@ -13,6 +13,7 @@ from litcurate.plans.catalog import CATALOG_COLUMNS
 from litcurate.scratch import materialize, observe
 from litcurate.session import run_together
 from litcurate.sinks.csv import write_csv
+from litcurate.sinks.files import write_files
 from litcurate.sinks.tables import save_table
 from litcurate.sources.hit_lists import read_hit_lists
 from litcurate.sources.inputs import read_input
@@ -75,18 +76,26 @@ def merge_folders(
     return write_merged(live_catalog(lines), provenance(hit_lines), output, single_file)
 
 
-def copy_full_texts(wanted: DataFrame, files: DataFrame, output: str) -> DataFrame:
+def copy_full_texts(
+    wanted: DataFrame, files: DataFrame, output: str, as_files: bool = False
+) -> DataFrame:
     """Copy the files at the wanted articles' paths to `output/articles`.
 
     Returns `output/report`, which says for each article whether it was 'copied' or is 'missing'.
-    The mirror is thinned out where it lies, so unwanted texts are never shuffled.
+    The mirror is thinned out where it lies, so unwanted texts are never shuffled. `as_files` also
+    writes each text as a file of its own, under its path below `output/files`.
     """
     wanted = materialize(wanted.select("pmid", "article_path").dropna())
     present = files.select(F.col("file_path").alias("article_path"), "content").dropna()
     texts = wanted.join(prefilter(present, wanted, "article_path"), "article_path").withColumns(
         {"size_bytes": F.octet_length("content").cast("long"), "sha256": F.sha2("content", 256)}
     )
-    digests = save_table(texts, f"{output}/articles").select("pmid", "size_bytes", "sha256")
+    copied = save_table(texts, f"{output}/articles")
+    if as_files:
+        named = copied.select(F.col("article_path").alias("name"), "content")
+        blocks = named.dropDuplicates(["name"]).withColumn("block_no", F.lit(0))
+        write_files(blocks, f"{output}/files", nested=True)
+    digests = copied.select("pmid", "size_bytes", "sha256")
     is_missing = F.col("sha256").isNull()
     status = F.when(is_missing, "missing").otherwise("copied").alias("status")
     report, figures = observe(
@@ -102,9 +111,9 @@ def copy_full_texts(wanted: DataFrame, files: DataFrame, output: str) -> DataFra
 
 
 def export_articles(
-    spark: SparkSession, manifests: str, hits: str, files: str, output: str
+    spark: SparkSession, manifests: str, hits: str, files: str, output: str, as_files: bool = False
 ) -> DataFrame:
     """Copy the current full text of every article in the hit lists out of a mirror's files."""
     catalog = live_catalog(read_input(spark, "manifest_rows", manifests))
     wanted = catalog.join(found_articles(read_input(spark, "hit_rows", hits)), "pmid")
-    return copy_full_texts(wanted, read_input(spark, "mirror_files", files), output)
+    return copy_full_texts(wanted, read_input(spark, "mirror_files", files), output, as_files)

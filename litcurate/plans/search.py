@@ -73,7 +73,10 @@ class HitStore:
         if run <= 1:
             return hits
         keys = [self._key, "run"]
-        return lookup_join(hits, self._searches.read(run).select(keys), keys, "left_semi")
+        current = self._searches.read(run).select(keys)
+        # Runs whose lists have all been replaced are skipped without being read.
+        oldest = current.agg(F.zeroifnull(F.min("run"))).first()[0]
+        return lookup_join(hits.where(F.col("run") >= oldest), current, keys, "left_semi")
 
     def last_hits(self) -> DataFrame:
         """The rows that the last run stored."""

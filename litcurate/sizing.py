@@ -62,8 +62,10 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, unique_key: str | None = None) -> DataFrame:
     """Deal out an input of a single split over all cores, ahead of costly work per row."""
-    if reads_at_most(rows, _SPLIT_BYTES):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return rows
+    if not reads_at_most(rows, _SPLIT_BYTES):
+        return rows
+    # Named once, the key could make this look like a repeat of the last shuffle, which Spark drops.
+    keys = [unique_key, unique_key] if unique_key else []
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -14,10 +14,13 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litcurate.filesystem import qualify
+from litcurate.functions.packages import MANIFEST_SUFFIX
 from litcurate.functions.text import identifier
 from litcurate.scratch import measure
 from litcurate.sources import documents
 from litcurate.sources.files import list_files
+from litcurate.sources.tables import stream_reader
 
 log = logging.getLogger(__name__)
 
@@ -171,3 +174,24 @@ def read_manifest_tree(
     # Ids are read as in the hit lists that they are merged with: any 64-bit integer is one.
     typed = {"pmid": F.col("pmid").try_cast("long"), "line_no": F.expr("lines_before + line_no")}
     return lines.withColumns(typed).drop("lines_before")
+
+
+def stream_manifest_tree(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the lines of each manifest that appears, complete, in a mirror on disk.
+
+    As in `read_manifest_tree`, a manifest that cannot be decoded fails the job.
+    """
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = stream_reader(spark, schema, files_per_batch).format("binaryFile")
+    files = reader.load(f"{root}/oa_*/xml/oa_*{MANIFEST_SUFFIX}")
+    name = F.substr("path", F.lit(len(qualify(spark, root)) + 1))
+    unreadable = F.raise_error(F.concat("path", F.lit(" is not a UTF-8 CSV file")))
+    content = F.col("content")
+    text = F.when(manifest_defect(content).isNull(), _text(content)).otherwise(unreadable)
+    manifests = files.where(name.rlike(_MANIFEST_PATHS)).select(
+        F.concat(F.lit(root.rstrip("/")), name).alias("manifest_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        text.alias("text"),
+    )
+    lines = _lines(manifests, "manifest_path", "landed_at")
+    return lines.withColumn("pmid", F.col("pmid").try_cast("long"))

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     # One fetched directory page of one group.
@@ -51,6 +52,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table, table_location(data_dir, table))
 
 
+def stream_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that takes each one, however old it is when it appears."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def table_location(data_dir: str, table: str) -> str:
     """Where a folder of input tables keeps one of them."""
     return f"{data_dir}/{table}.parquet"

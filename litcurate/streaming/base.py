@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from litcurate.scratch import discarding_scratch
-from litcurate.sources.tables import SCHEMAS
+from litcurate.sources.tables import SCHEMAS, stream_reader
 
 
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of an input table, as its Parquet files appear anywhere below a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, SCHEMAS[table], files_per_batch)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 

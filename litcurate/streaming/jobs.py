@@ -1,13 +1,15 @@
 """Entry points of the streaming jobs.
 
-Each watches folders into which Parquet files of an input table are delivered. With an `interval`
-such as '5 minutes' it runs until it is stopped; without one it takes in what is new and returns,
-which suits a scheduled run. Either way it carries on from where the last run on `output` ended.
+Each watches folders into which files are delivered: Parquet files of an input table, unless it says
+otherwise. With an `interval` such as '5 minutes' it runs until it is stopped; without one it takes
+in what is new and returns, which suits a scheduled run. Either way it carries on from where the
+last run on `output` ended.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from litcurate.sources.inputs import read_input
+from litcurate.sources.manifests import stream_manifest_tree
 from litcurate.streaming.articles import ArticleSetStream, PackageStream, StandingSearches
 from litcurate.streaming.base import read_stream
 from litcurate.streaming.manifests import (
@@ -26,6 +28,13 @@ def follow_catalog(
     return CatalogStream(spark, output).run(lines, interval=interval)
 
 
+def follow_mirror(
+    spark: SparkSession, mirror: str, output: str, interval: str | None = None
+) -> DataFrame:
+    """Keep the catalog current as manifest CSV files land in a mirror on disk."""
+    return CatalogStream(spark, output).run(stream_manifest_tree(spark, mirror), interval=interval)
+
+
 def follow_merged(
     spark: SparkSession, manifests: str, hits: str, output: str, interval: str | None = None
 ) -> DataFrame:

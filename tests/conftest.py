@@ -21,6 +21,7 @@ def spark():
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.shuffle.sort.bypassMergeThreshold": "0",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.ui.showConsoleProgress": "false",
     }

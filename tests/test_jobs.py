@@ -7,6 +7,7 @@ import pytest
 
 from litcurate.operators.corpus import latest_revisions
 from litcurate.plans import catalog, compaction, indexes, merge, mirror, packages, search
+from litcurate.plans.curate import curate
 from litcurate.plans.quarantine import validate_xml
 from litcurate.queries import search_sql
 from litcurate.sinks.tables import load_table
@@ -90,6 +91,19 @@ def test_the_daily_run_survives_a_stop_at_every_write(spark, odd_tables, tmp_pat
     ]
 
 
+def test_the_full_run_ends_the_same_after_a_stop(spark, odd_tables, tmp_path):
+    tables = "listings packages abstracts citation_links query_terms mirror_files manifest_rows"
+    *inputs, seed, lines = (f"{odd_tables}/{table}.parquet" for table in tables.split())
+    with stopped_at("merged"):
+        curate(spark, *inputs, str(tmp_path), seed, lines)
+    merged = curate(spark, *inputs, str(tmp_path), seed, lines, full_texts=True)
+    result = rows(merged, "pmid", "queries", "manifest_path", "license", "article_path")
+    assert_same_rows(result, brute_force.curated(odd_tables))
+    digests = {path: digest for path, *_, digest in brute_force.synced_files(odd_tables)}
+    report = rows(load_table(spark, f"{tmp_path}/corpus/report"), "pmid", "sha256")
+    assert report == [(row[0], digests.get(row[-1])) for row in result if row[-1]]
+
+
 def test_a_new_baseline_replaces_one_group_and_uncovers_the_other(spark, tmp_path):
     output, old = f"{tmp_path}/out", baseline("b", day="2024-06-18")
     june = server(
@@ -201,9 +215,10 @@ def test_exported_bytes_are_those_of_the_mirror(spark, odd_tables, tmp_path):
     inputs = (
         f"{odd_tables}/{name}.parquet" for name in ("manifest_rows", "hit_rows", "mirror_files")
     )
-    merge.export_articles(spark, *inputs, str(tmp_path))
+    merge.export_articles(spark, *inputs, str(tmp_path), as_files=True)
     copied = load_table(spark, f"{tmp_path}/articles")
     assert rows(copied, "pmid", "content") == [(1, b"one"), (3, b"")]
+    assert Path(f"{tmp_path}/files{in_mirror('gap', 'A/1.xml')}").read_bytes() == b"one"
 
 
 def test_searching_needs_an_index(spark, odd_tables, tmp_path):

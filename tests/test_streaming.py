@@ -1,7 +1,9 @@
 """Each stream, fed out of order and stopped midway, ends where the batch job does."""
 
+import os
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -9,7 +11,16 @@ from litcurate.queries import catalog_sql, search_sql
 from litcurate.streaming import jobs
 from litcurate.streaming.articles import ArticleSetStream, PackageStream
 from tests import brute_force
-from tests.support import assert_same_rows, rows, sql_rows, stopped_at, table_rows, write_table
+from tests.odd_rows import increment, manifest
+from tests.support import (
+    assert_same_rows,
+    put_files,
+    rows,
+    sql_rows,
+    stopped_at,
+    table_rows,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -45,6 +56,21 @@ def test_catalog(spark, feed, odd_tables):
     assert_same_rows(rows(catalog, *columns), sql_rows(odd_tables, catalog_sql.LIVE_CATALOG))
 
 
+def test_a_late_older_manifest_file_revives_nothing(spark, tmp_path):
+    def land(day, *lines):
+        name = f"bulk/oa_g/xml/{increment('g', day)}"
+        put_files(tmp_path, {name: manifest(*lines), f"{name}.tmp": b"\xff"})
+        os.utime(tmp_path / name, (datetime.fromisoformat(day).timestamp(),) * 2)
+        return rows(
+            jobs.follow_mirror(spark, f"{tmp_path}/bulk", f"{tmp_path}/out"), "article_path"
+        )
+
+    assert land("2025-01-09", "1.xml,,,1,,no", "1.xml,,,1,,yes") == []
+    assert land("2024-01-02", "1.xml,,,1,,no", "2.xml,,,2,,no") == [
+        (f"{tmp_path}/bulk/oa_g/xml/2.xml",)
+    ]
+
+
 def test_merged_result_also_ignores_lines_delivered_twice(spark, feed, odd_tables, tmp_path):
     write_table(tmp_path / "hit_rows", "hit_rows", table_rows(odd_tables, "hit_rows")[:9], "twice")
     merged = feed(
