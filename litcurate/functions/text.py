@@ -91,7 +91,7 @@ def spaced_tokens(text: Column) -> Column:
 
 
 def join_tokens(tokens: Column) -> Column:
-    """An array of tokens in spaced form."""
+    """An array of tokens, or a bare run of them, in spaced form."""
     return F.concat_ws(" ", F.lit(""), tokens, F.lit(""))
 
 

@@ -6,7 +6,7 @@ hold (two words if it is anchored on an "(a or b)" group), and the rest of the t
 against the tokens of the few articles that have the anchor.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,77 +75,74 @@ def _shortened(words: Column) -> Column:
 class TermMatcher:
     """A term list prepared for searching, to be matched against any number of article sets.
 
-    `frequencies` gives each token's `frequency` in the articles. Without it, a word's rarity is
-    judged by how few terms use it, which needs no pass over the articles. It decides only how
-    much work a search is, never what it finds.
+    A word's rarity is judged by how few terms use it. That needs no pass over the articles, and it
+    bounds the candidates that a word of an article can raise, however common the word is there.
+    It decides only how much work a search is, never what it finds.
     """
 
-    def __init__(
-        self,
-        terms: DataFrame,
-        syntax: Syntax = alternative_clauses,
-        frequencies: DataFrame | None = None,
-    ) -> None:
+    def __init__(self, terms: DataFrame, syntax: Syntax = alternative_clauses) -> None:
         words = term_tokens(terms, syntax)
-        if frequencies is None:
-            frequencies = words.groupBy("token").agg(F.count("*").alias("frequency"))
-        entries = F.collect_list(F.struct("token", F.zeroifnull("frequency")))
-        weighed = (
-            lookup_join(words, frequencies, ["token"], "left")
-            .groupBy("term")
-            .agg(
-                F.first("clauses").alias("clauses"),
-                F.map_from_entries(F.sort_array(entries)).alias("frequencies"),
-            )
-        )
+        frequencies = F.map_from_entries(F.collect_list(F.struct("token", "count")))
         anchored = (
-            weighed.withColumn("anchors", _anchors(F.col("clauses"), F.col("frequencies")))
+            lookup_join(words, words.groupBy("token").count(), ["token"])
+            .groupBy("term")
+            .agg(F.first("clauses").alias("clauses"), frequencies.alias("frequencies"))
+            .withColumn("anchors", _anchors(F.col("clauses"), F.col("frequencies")))
             .select("*", F.posexplode_outer("anchors").alias("anchor_no", "token"))
             .withColumn("earlier_anchor", F.get("anchors", F.col("anchor_no") - 1))
-            .drop("anchors", "anchor_no")
+            .select("term", "clauses", "token", "earlier_anchor")
+        )
+        self._anchored, size = measure(
+            anchored,
+            bytes=F.sum(row_bytes(anchored.schema)),
+            longest=F.max(F.octet_length("term")),
         )
-        self._anchored, size = measure(anchored, bytes=F.sum(row_bytes(anchored.schema)))
         self._bytes = size["bytes"] or 0
+        self.longest_term_bytes = size["longest"] or 0
 
     def relevant(self, postings: DataFrame) -> DataFrame:
         """The postings of the terms' tokens, and perhaps a few more, without a shuffle.
 
         The tokens of a short term list go to the Parquet reader, which then skips what it can.
         """
-        tokens = self._anchored.select(F.explode(F.map_keys("frequencies")).alias("token"))
+        tokens = self._anchored.select(F.explode(clause_tokens(F.col("clauses"))).alias("token"))
         if self._bytes > _SHORT_LIST_BYTES:
             return prefilter(postings, tokens, "token")
         return postings.where(F.col("token").isin({token for (token,) in tokens.collect()}))
 
-    def match(self, articles: DataFrame) -> DataFrame:
-        """One row per term and matching tokenized article.
+    def match(self, articles: DataFrame, key: Sequence[str] = ("pmid",)) -> DataFrame:
+        """One row per `term` and matching tokenized article, with the term's `clauses`.
 
-        It holds the `term`, the `frequencies` of the term's tokens, and the article's columns.
+        The `key` columns tell the articles apart.
         """
-        held = F.col("held")
+        words = F.col("words")
         # An article that holds both anchors of a term counts under the first.
-        counted = F.coalesce(text.has_token(held, F.col("earlier_anchor")), F.lit(False))
-        is_hit = ~counted & satisfies(held, F.col("clauses"))
+        counted = F.coalesce(text.has_token(words, F.col("earlier_anchor")), F.lit(False))
+        is_hit = ~counted & satisfies(words, F.col("clauses"))
         # As a filter this test would become part of the join and take it out of code generation.
         term = F.explode(F.when(is_hit, F.array("term"))).alias("term")
-        candidates = self._candidates(articles.withColumn("held", _shortened(F.col("words"))))
-        return candidates.select(term, "frequencies", *articles.columns)
+        candidates = self._candidates(articles.withColumn("words", _shortened(words)), key)
+        return candidates.select(term, "clauses", *articles.drop("words").columns)
 
-    def _candidates(self, articles: DataFrame) -> DataFrame:
-        token = corpus.distinct_tokens("held")
+    def _candidates(self, articles: DataFrame, key: Sequence[str]) -> DataFrame:
+        token = corpus.distinct_tokens()
         if self._bytes <= broadcast_limit(articles.sparkSession):
             return articles.select("*", token).join(F.broadcast(self._anchored), "token")
         articles = materialize(articles)
-        anchors = prefilter(articles.select("pmid", token), self._anchored, "token")
+        anchors = prefilter(articles.select(*key, token), self._anchored, "token")
         candidates = lookup_join(materialize(anchors), self._anchored, ["token"])
-        return lookup_join(materialize(candidates), articles, ["pmid"])
+        return lookup_join(materialize(candidates), articles, key)
 
 
 def find_articles(
     terms: DataFrame, articles: DataFrame, syntax: Syntax = alternative_clauses
 ) -> DataFrame:
     """The hits of all terms among tokenized articles: the term and the article's other columns."""
-    return TermMatcher(terms, syntax).match(articles).drop("frequencies", "words")
+    return TermMatcher(terms, syntax).match(articles).drop("clauses")
+
+
+def _as_articles(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("pmid").agg(text.join_tokens(F.collect_list("token")).alias("words"))
 
 
 def find_in_index(
@@ -153,47 +150,77 @@ def find_in_index(
 ) -> DataFrame:
     """The (term, pmid) hits of all terms in a word index. Only the terms' words are shuffled."""
     matcher = TermMatcher(terms, syntax)
-    words = text.join_tokens(F.collect_list("token")).alias("words")
-    articles = matcher.relevant(postings).groupBy("pmid").agg(words)
-    return matcher.match(articles).select("term", "pmid")
+    return matcher.match(_as_articles(matcher.relevant(postings))).drop("clauses")
+
+
+def _pieces(articles: DataFrame, step: int, overlap: int) -> DataFrame:
+    """The spaced tokens of each text `field`, cut every `step` bytes into overlapping pieces."""
+    spaced = text.spaced_tokens(F.col("text")).cast("binary")
+    starts = F.sequence(F.lit(1), F.octet_length("spaced"), F.lit(step))
+    piece = F.substr("spaced", "start", F.lit(step + overlap)).cast("string")
+    fields = F.map_from_arrays(F.lit(list(corpus.TEXT_FIELDS)), F.array(*corpus.TEXT_FIELDS))
+    return (
+        articles.select("pmid", F.explode(fields).alias("field", "text"))
+        .withColumn("spaced", spaced)
+        .withColumn("start", F.explode(starts))
+        .select("pmid", "field", "start", piece.alias("piece"))
+    )
 
 
 def find_phrases(terms: DataFrame, articles: DataFrame) -> DataFrame:
-    """How often each term stands unbroken in the title and in the abstract of each article."""
-    fields = articles.select(
-        "pmid",
-        *(text.spaced_tokens(F.coalesce(f, F.lit(""))).alias(f) for f in corpus.TEXT_FIELDS),
-    )
-    with_all_words = TermMatcher(terms, phrase_clauses).match(
-        fields.withColumn("words", F.concat(*corpus.TEXT_FIELDS))
+    """How often each term stands unbroken in the title and in the abstract of each article.
+
+    A long text is searched in pieces, so its cost does not multiply with the terms it holds. The
+    pieces overlap by the longest phrase, and what lies within an overlap is left to the next one.
+    """
+    matcher = TermMatcher(terms, phrase_clauses)
+    # Folding never lengthens a term, and a phrase has a space at either end.
+    overlap = matcher.longest_term_bytes + 2
+    step = max(_LONG_TEXT_BYTES, overlap)
+    piece, phrase = F.col("piece"), F.col("phrase")
+    pieces = _pieces(articles, step, overlap).withColumn("words", text.join_tokens(piece))
+    in_overlap = F.when(
+        F.octet_length(piece) > step, text.occurrences(F.substr(piece, F.lit(step + 1)), phrase)
     )
-    phrase = F.col("phrase")
-    counts = F.struct(
-        *(text.occurrences(F.col(f), phrase).alias(f"n_in_{f}") for f in corpus.TEXT_FIELDS)
+    count = text.occurrences(piece, phrase) - F.coalesce(in_overlap, F.lit(0))
+    counts = [
+        F.sum(F.when(F.col("field") == field, count).otherwise(0)).alias(f"n_in_{field}")
+        for field in corpus.TEXT_FIELDS
+    ]
+    return (
+        matcher.match(pieces, key=["pmid", "field", "start"])
+        .withColumn("phrase", F.trim(text.spaced_tokens(F.col("term"))))
+        .groupBy("term", "pmid")
+        .agg(*counts)
+        .where(F.col("n_in_title") + F.col("n_in_abstract") > 0)
     )
-    if_any = F.filter(F.array(counts), lambda n: n["n_in_title"] + n["n_in_abstract"] > 0)
-    phrases = with_all_words.withColumn("phrase", F.trim(text.spaced_tokens(F.col("term"))))
-    return phrases.select("term", "pmid", F.inline(if_any))
 
 
 def top_ranked(terms: DataFrame, articles: DataFrame, limit: int = 10) -> DataFrame:
     """The `limit` hits of each term with the highest BM25 score, among tokenized articles."""
-    words = F.col("words")
+    words, count, n_holding = F.col("words"), F.col("count"), F.col("n_holding")
+    matcher = TermMatcher(terms)
     articles, totals = measure(
         articles.withColumn("length", text.count_tokens(words)),
         articles=F.count("*"),
         mean_length=F.avg("length"),
     )
-    hits = TermMatcher(terms, frequencies=corpus.token_counts(articles)).match(articles)
-    saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (totals["mean_length"] or 1.0))
+    tokens = articles.select("pmid", "length", F.explode(text.split_tokens(words)).alias("token"))
+    postings = materialize(matcher.relevant(tokens).groupBy("pmid", "length", "token").count())
+    holders = postings.groupBy("token").agg(F.count("*").alias("n_holding"))
 
-    def add_token(score: Column, entry: Column) -> Column:
-        n_holding, count = entry["value"], text.occurrences(words, entry["key"])
-        rarity = F.log(1 + (totals["articles"] - n_holding + 0.5) / (n_holding + 0.5))
-        return score + rarity * (BM25_K1 + 1) * (1 - saturation / (count + saturation))
-
-    score = F.aggregate(F.map_entries("frequencies"), F.lit(0.0), add_token)
-    scored = hits.select("term", "pmid", score.alias("score"))
+    rarity = F.log(1 + (totals["articles"] - n_holding + 0.5) / (n_holding + 0.5))
+    saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (totals["mean_length"] or 1.0))
+    scoring_tokens = (
+        matcher.match(_as_articles(postings))
+        .select("term", "pmid", F.explode(clause_tokens(F.col("clauses"))).alias("token"))
+        .join(postings, ["pmid", "token"])
+    )
+    scored = (
+        lookup_join(scoring_tokens, holders, ["token"])
+        .groupBy("term", "pmid")
+        .agg(F.sum(rarity * (BM25_K1 + 1) * count / (count + saturation)).alias("score"))
+    )
     best_first = [F.desc(F.round("score", 6)), "pmid"]
     kept = top_per_key(scored, ["term"], best_first, limit, "hit_rank")
     return kept.select("term", "pmid", "hit_rank", "score")

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from litcurate.operators import catalog, counts, cover, graphs, joins, similarity
+from litcurate.operators import catalog, counts, cover, graphs, joins, search, similarity
 from litcurate.operators.ranking import number_rows
 from tests import brute_force
 from tests.odd_rows import in_mirror, increment
@@ -78,6 +78,18 @@ def test_pruning_can_be_confined_to_terms_with_the_keyword(spark):
         assert "".join(term[0] for _, term in decided) == kept
 
 
+def test_phrases_are_counted_once_across_the_pieces_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(search, "_LONG_TEXT_BYTES", 11)
+    words = random.Random(5).choices(["a", "aa", "ss"], k=2000)
+    phrases = {"a": ["a"], "a-a": ["a", "a"], "ß aa a aa": ["ss", "aa", "a", "aa"]}
+    article = frame(spark, "pmid long, title string, abstract string", [(1, None, " ".join(words))])
+    found = search.find_phrases(frame(spark, "term string", zip(phrases)), article)
+    assert rows(found) == [
+        (term, 1, 0, sum(words[at : at + len(phrase)] == phrase for at in range(len(words))))
+        for term, phrase in phrases.items()
+    ]
+
+
 def test_overlaps_equal_those_of_all_pairs(spark):
     lists = random_lists(1, 120, 80)
     shared = {(a, b): len(lists[a] & lists[b]) for a, b in itertools.combinations(sorted(lists), 2)}
