@@ -2,7 +2,8 @@
 
 Three things keep the work near the size of the answer.
 
-* Identical lists are compared once, under one id.
+* Identical lists are compared once, under one id, and articles that stand in exactly the same lists
+  are counted once, with a weight.
 * Two lists that share at least k articles still share one after each has set aside its k - 1
   most popular articles. So lists meet only on the others, their *prefix*, and an article that
   very many searches found brings no pairs together on its own. This is the prefix filter of
@@ -88,6 +89,25 @@ def _identify_lists(pairs: DataFrame, seed: int = 0) -> DataFrame:
     return files if collisions.isEmpty() else _identify_lists(pairs, seed + 1)
 
 
+def _shareable_articles(members: DataFrame) -> DataFrame:
+    """One pmid for each set of several lists that hold an article, with its `level` of popularity.
+
+    Its `weight` is the number of articles in just those lists, known by a 128-bit fingerprint.
+    """
+    holders = members.groupBy("pmid").agg(
+        F.count("*").alias("n_lists"),
+        F.bit_xor(F.xxhash64(F.lit(0), "list")).alias("low"),
+        F.bit_xor(F.xxhash64(F.lit(1), "list")).alias("high"),
+    )
+    level = F.floor(4 * F.log2("n_lists")) * _TIE_BREAKS + F.pmod("low", _TIE_BREAKS)
+    return (
+        holders.where(F.col("n_lists") > 1)
+        .groupBy("n_lists", "low", "high")
+        .agg(F.min("pmid").alias("pmid"), F.count("*").alias("weight"))
+        .select("pmid", "weight", level.alias("level"))
+    )
+
+
 def _members(pairs: DataFrame, files: DataFrame, threshold: Threshold) -> DataFrame:
     """The shareable articles of each distinct list: list, pmid, and whether it is `in_prefix`.
 
@@ -101,18 +121,15 @@ def _members(pairs: DataFrame, files: DataFrame, threshold: Threshold) -> DataFr
         .select(F.col("representative").alias("hit_file"), "list", size)
     )
     members = lookup_join(pairs, eligible, ["hit_file"]).drop("hit_file")
-    popularity = members.groupBy("pmid").agg(F.count("*").alias("n_lists"))
-    level = F.floor(4 * F.log2("n_lists")) * _TIE_BREAKS + F.pmod(F.hash("pmid"), _TIE_BREAKS)
-    shareable = popularity.where(F.col("n_lists") > 1).select("pmid", level.alias("level"))
-    levelled = materialize(lookup_join(members, shareable, ["pmid"]))
+    levelled = materialize(lookup_join(members, _shareable_articles(members), ["pmid"]))
 
     from_the_top = Window.partitionBy("list").orderBy(F.desc("level"))
     set_aside = F.col("n_above") < threshold.for_list(size)
     lowest_set_aside = F.min(F.when(set_aside, F.col("level")))
     cutoffs = (
         levelled.groupBy("list", "size", "level")
-        .count()
-        .withColumn("n_above", F.sum("count").over(from_the_top))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("n_above", F.sum("weight").over(from_the_top))
         .groupBy("list")
         .agg(
             F.coalesce(lowest_set_aside, F.max("level") + 1).alias("cutoff"),
@@ -154,13 +171,12 @@ def _meetings(prefixes: DataFrame, active: Column, block: Column) -> DataFrame:
     is_lower = (F.col("cutoff") < F.col("other_cutoff")) | (
         (F.col("cutoff") == F.col("other_cutoff")) & (F.col("list") < F.col("other_list"))
     )
-    return met.select(
-        [
-            F.when(is_own, F.col(name)).otherwise(F.col(f"other_{name}")).alias(f"{name}_{side}")
-            for name in ("list", "size", "n_set_aside")
-            for side, is_own in (("a", is_lower), ("b", ~is_lower))
-        ]
-    )
+    sides = [
+        F.when(is_own, F.col(name)).otherwise(F.col(f"other_{name}")).alias(f"{name}_{side}")
+        for name in ("list", "size", "n_set_aside")
+        for side, is_own in (("a", is_lower), ("b", ~is_lower))
+    ]
+    return met.select("weight", *sides)
 
 
 def _shared_counts(members: DataFrame, meetings: DataFrame, threshold: Threshold) -> DataFrame:
@@ -174,17 +190,17 @@ def _shared_counts(members: DataFrame, meetings: DataFrame, threshold: Threshold
     candidates = materialize(
         meetings.where(F.least("size_a", "size_b") >= needed)
         .groupBy(*pair, "n_set_aside_a")
-        .agg(F.count("*").alias("n_met"))
+        .agg(F.sum("weight").alias("n_met"))
         .where(F.col("n_met") + F.col("n_set_aside_a") >= needed)
         .select(*pair, "n_met")
     )
     set_aside = members.where(~F.col("in_prefix")).select(F.col("list").alias("list_a"), "pmid")
-    holdings = members.select(F.col("list").alias("list_b"), "pmid")
+    holdings = members.select(F.col("list").alias("list_b"), "pmid", "weight")
     further = (
         lookup_join(set_aside, candidates.select("list_a", "list_b"), ["list_a"])
         .join(holdings, ["list_b", "pmid"])
         .groupBy("list_a", "list_b")
-        .agg(F.count("*").alias("n_further"))
+        .agg(F.sum("weight").alias("n_further"))
     )
     return (
         candidates.join(further, ["list_a", "list_b"], "left")
