@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litcurate.scratch import materialize
+from litcurate.sizing import task_count
 
 
 def top_per_key(
@@ -13,11 +14,18 @@ def top_per_key(
 ) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in the column `rank`.
 
-    Spark applies a limit on `row_number` in every map task before the shuffle (for limits up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`), so a hot key arrives as a few rows per task.
+    Spark applies a small limit on `row_number` in every map task before the shuffle, so a hot key
+    arrives as a few rows per task. For a larger limit, each key is first cut down in salted shares.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
+
+    def best_of(candidates: DataFrame, *group: Column | str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(rank, number).where(F.col(rank) <= limit)
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), task_count(rows.sparkSession))
+        rows = best_of(rows, *keys, salt)
+    return best_of(rows, *keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

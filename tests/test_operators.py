@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from litcurate.operators import catalog, counts, cover, graphs, joins, search, similarity
-from litcurate.operators.ranking import number_rows
+from litcurate.operators.ranking import number_rows, top_per_key
 from tests import brute_force
 from tests.odd_rows import in_mirror, increment
 from tests.support import assert_same_rows, frame, rows
@@ -55,6 +55,12 @@ def test_the_prefilter_keeps_every_partner_and_little_else(spark):
     assert kept >= set(range(500)) and len(kept) < 520
 
 
+def test_a_limit_too_large_for_map_tasks_keeps_the_same_rows(spark):
+    table = spark.range(20_002).withColumn("hot", F.col("id") > 1)
+    kept = rows(top_per_key(table, ["hot"], [F.desc("id")], 1500, "place"), "id", "place")
+    assert kept == [(0, 2), (1, 1), *((20_002 - place, place) for place in range(1500, 0, -1))]
+
+
 def test_rows_are_numbered_across_many_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
