@@ -50,6 +50,16 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(hadoop_path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that must not be there yet."""
+    system, hadoop_path = _hadoop_path(spark, path)
+    stream = system.create(hadoop_path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     system, hadoop_path = _hadoop_path(spark, folder)

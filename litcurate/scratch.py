@@ -32,14 +32,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/litcurate-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read on from there.
 
     This cuts the lineage, and Spark plans what follows from the table's true size.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     _written.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -82,8 +82,13 @@ def part_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def mark_complete(spark: SparkSession, part: str) -> None:
+    """Make a part count that was not written by `part_writer`."""
+    touch(spark, f"{part}/{_COMPLETE}")
+
+
 def save_model(spark: SparkSession, model: MLWritable, output: str) -> None:
     """Save a fitted model as the new content of an output."""
     folder = new_part(spark, output, FULL)
     model.save(folder)
-    touch(spark, f"{folder}/{_COMPLETE}")
+    mark_complete(spark, folder)
