@@ -1,0 +1,109 @@
+"""Find credentials in texts through a trigram index, in DataFrame operations only.
+
+Each rule's pattern gives a Boolean query over trigrams. Intersecting the postings names the texts
+that can match, and the pattern is run on those alone. A rule without a mandatory trigram is run on
+every text.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from litcurate.llm.documents import ids_and_texts
+from litcurate.llm.expressions import let, running_totals
+from litcurate.llm.trigrams import ANY_TEXT, build_index, candidates, trigram_query
+from litcurate.operators.joins import lookup_join
+
+
+class Rule(NamedTuple):
+    """A kind of secret: the leftmost matches of `pattern`, which must not match the empty text,
+    that do not overlap and whose `group` has at least `least` characters."""
+
+    kind: str
+    pattern: str
+    least: int = 0
+    group: int = 0
+
+
+BASE_RULES = (
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
+        least=12,
+        group=2,
+    ),
+    Rule("access", r"AKIA[A-Z0-9]{14,}"),
+    Rule("hex", r"[0-9a-f]{16,}"),
+)
+# The published formats of common keys and tokens.
+FORMAT_RULES = (
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY( BLOCK)?-----"),
+    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}"),
+    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
+    Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{20,}"),
+    Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
+    Rule("url_password", r"://[^\s/:@]++:[^\s/@]++@"),
+)
+RULES = BASE_RULES + FORMAT_RULES
+
+
+def _spans(rule: Rule, number: int) -> Column:
+    """The rule's matches in `text`. Each ends where the gaps and matches so far add up to."""
+    pattern = F.lit(rule.pattern)
+
+    def lengths(strings: Column) -> Column:
+        return F.transform(strings, lambda string: F.length(string))
+
+    def located(sizes: Column) -> Column:
+        gaps = F.slice(lengths(F.split("text", pattern, -1)), 1, F.size(sizes))
+        ends = let(F.zip_with(gaps, sizes, lambda gap, size: gap + size), running_totals)
+        spans = F.zip_with(
+            ends,
+            sizes,
+            lambda end, size: F.struct(
+                (end - size).alias("start"), F.lit(number).alias("rule"), end.alias("end")
+            ),
+        )
+        if rule.least:
+            judged = lengths(F.regexp_extract_all("text", pattern, rule.group))
+            spans = F.zip_with(spans, judged, lambda span, size: F.when(size >= rule.least, span))
+        return F.when(F.size(sizes) > 0, F.array_compact(spans))
+
+    return let(lengths(F.regexp_extract_all("text", pattern, 0)), located)
+
+
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
+    """`(doc_id, spans)` for every row, with spans of `(kind, start, end)` by start, then rule.
+
+    A span is a whole match, in code points from 0 and without its end. Spans of different kinds may
+    overlap. `index` is a stored `trigrams.build_index` of the same texts, if there is one. A null
+    text has no spans. Each row is judged by its own text, also if its id is null or repeated.
+    """
+    texts = ids_and_texts(docs)
+    queries = {str(number): trigram_query(rule.pattern) for number, rule in enumerate(rules)}
+    indexed = {name: query for name, query in queries.items() if query != ANY_TEXT}
+    likely = candidates(build_index(texts) if index is None else index, indexed)
+    marked = lookup_join(
+        texts.withColumn("id", F.zeroifnull("doc_id")), likely.toDF("id", "rules"), ["id"], "left"
+    )
+    found = [
+        F.when(F.array_contains("rules", str(number)), _spans(rule, number))
+        if str(number) in indexed
+        else _spans(rule, number)
+        for number, rule in enumerate(rules)
+    ]
+    kinds = F.lit([rule.kind for rule in rules])
+    spans = F.transform(
+        F.sort_array(F.flatten(F.array_compact(F.array(*found)))),
+        lambda span: F.struct(
+            kinds[span["rule"]].alias("kind"), *(span[end].alias(end) for end in ("start", "end"))
+        ),
+    )
+    # A generator keeps Spark from running the patterns again for each later use of the spans.
+    return marked.select("doc_id", F.explode(F.array(spans)).alias("spans"))
