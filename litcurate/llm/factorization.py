@@ -9,12 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_FIRST_DECAY, _SECOND_DECAY = 0.9, 0.999
+_FIRST_DECAY, _SECOND_DECAY = 0.9, 0.95
+_LEAST_SCALE = 0.1
 
 
 def _sums_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """For each row of `values`, its sums within the `count` groups."""
-    return np.array([np.bincount(groups, row, count) for row in values]).reshape(-1, count)
+    return np.array([np.bincount(groups, row, count) for row in values], float)
 
 
 @dataclass(frozen=True)
@@ -53,34 +54,36 @@ def fit_machine(
     examples: np.ndarray,
     features: np.ndarray,
     labels: np.ndarray,
-    width: int,
-    rank: int,
-    sparsity: float,
-    factor_penalty: float,
-    steps: int = 300,
-    rate: float = 0.2,
+    penalties: np.ndarray,
+    dropout: float = 0.2,
+    steps: int = 400,
+    rate: float = 0.5,
 ) -> FactorizationMachine:
     """Minimise the summed log loss with Adam, shrinking the parameters after each step.
 
-    `sparsity` weighs the absolute weights, and `factor_penalty` the lengths of the factor vectors.
-    Both drive most features to exactly nothing, so that a long text gathers no noise.
+    `penalties` has the shape of the parameters. It weighs the absolute weights, which drives most
+    of them to exactly nothing, and half the squared factors, which therefore grow only where the
+    weights leave much unexplained. Each step hides the share `dropout` of the features, so that
+    those which mostly come together also learn to stand alone.
     """
+    random = np.random.default_rng(0)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     bias = np.log(share / (1 - share))
-    parameters = np.random.default_rng(0).normal(0, 0.01, (1 + rank, width))
-    if not width:
-        return FactorizationMachine(bias, parameters)
-    mean, square = np.zeros(parameters.size + 1), np.zeros(parameters.size + 1)
+    values = np.append(bias, random.normal(0, 0.01, penalties.shape))
+    mean, square = np.zeros(len(values)), np.zeros(len(values))
+
+    def machine() -> FactorizationMachine:
+        return FactorizationMachine(values[0], values[1:].reshape(penalties.shape))
+
     for step in range(1, steps + 1):
-        machine = FactorizationMachine(bias, parameters)
-        slopes = np.append(*machine.gradient(examples, features, labels))
+        shown = random.random(len(features)) >= dropout
+        slopes = np.append(*machine().gradient(examples[shown], features[shown], labels))
         mean += (1 - _FIRST_DECAY) * (slopes - mean)
         square += (1 - _SECOND_DECAY) * (slopes**2 - square)
-        scale = np.sqrt(square / (1 - _SECOND_DECAY**step)) + sparsity
+        scale = np.sqrt(square / (1 - _SECOND_DECAY**step)) + _LEAST_SCALE
         strides = rate * (1 - (step - 1) / steps) / scale
-        moves = strides * mean / (1 - _FIRST_DECAY**step)
-        bias, parameters = bias - moves[0], parameters - moves[1:].reshape(parameters.shape)
-        strides = strides[1:].reshape(parameters.shape)
-        penalties = np.array([sparsity] + [factor_penalty] * rank)[:, None]
-        parameters = np.sign(parameters) * np.maximum(np.abs(parameters) - strides * penalties, 0)
-    return FactorizationMachine(bias, parameters)
+        values -= strides * mean / (1 - _FIRST_DECAY**step)
+        parameters, pull = machine().parameters, strides[1:].reshape(penalties.shape) * penalties
+        parameters[0] -= np.clip(parameters[0], -pull[0], pull[0])
+        parameters[1:] /= 1 + pull[1:]
+    return machine()

@@ -21,13 +21,12 @@ from litcurate.llm.letters import SPACE, LetterReader
 from litcurate.operators.joins import lookup_join
 
 THRESHOLD = 0.7
-STEM_LENGTHS = (4,)
+STEM_LENGTHS = (4, 5, 6)
 # The machine is fitted on at most this many labelled texts and this many terms.
-MAX_EXAMPLES = 100_000
-MAX_TERMS = 1024
+MAX_EXAMPLES = 50_000
+MAX_TERMS = 2048
 
 _HASH_BITS = 44
-_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ class TermReader:
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = TermReader()
-    for batch in small_batches(batches, limit=_SLICE_BYTES):
+    for batch in small_batches(batches):
         owners, hashes = reader.read(batch["text"])
         places, terms = pd.factorize(hashes)
         toxic = np.bincount(places[batch["toxic"].to_numpy()[owners] == 1], minlength=len(terms))
@@ -85,8 +84,9 @@ def _log_likelihood(toxic: Column, texts: Column) -> Column:
     return sum(F.when(n > 0, n * F.log(n / texts)).otherwise(0) for n in (toxic, texts - toxic))
 
 
-def _telling_terms(labelled: DataFrame, texts: int, toxic: int, limit: int) -> np.ndarray:
-    """The terms whose presence says most about the label, over all labelled texts."""
+def _telling_terms(labelled: DataFrame, texts: int, toxic: int, limit: int) -> pa.Table:
+    """The terms whose presence says most about the label, over all labelled texts. A term's
+    `evidence` is the log-likelihood that knowing of it gains."""
     counts = (
         in_parallel(labelled.select("text", "toxic"))
         .mapInArrow(_term_counts, "term long, texts long, toxic long")
@@ -95,8 +95,9 @@ def _telling_terms(labelled: DataFrame, texts: int, toxic: int, limit: int) -> n
     )
     with_term = _log_likelihood(F.col("toxic"), F.col("texts"))
     without_term = _log_likelihood(toxic - F.col("toxic"), texts - F.col("texts"))
-    best = counts.where("texts > 1").orderBy(F.desc(with_term + without_term), "term").limit(limit)
-    return np.array([row["term"] for row in best.collect()], np.int64)
+    evidence = with_term + without_term - _log_likelihood(F.lit(toxic), F.lit(texts))
+    recurring = counts.where("texts > 1").select("term", evidence.alias("evidence"))
+    return recurring.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
 
 
 def fit_toxicity(
@@ -105,21 +106,22 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
     rank: int = 4,
-    sparsity: float = 0.5,
-    factor_penalty: float = 2.0,
+    weight_penalty: float = 6.0,
+    factor_penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` marks with `toxic` 0 or 1; others are skipped.
 
     The terms are chosen from counts over all labelled texts. The machine is then fitted in memory
     on a sample of at most `max_examples` of them, drawn by a hash of their ids, as lists of at most
-    `max_terms` small numbers. A text with contradicting labels counts as toxic. Without any label
-    the model scores every text 0.5.
+    `max_terms` small numbers. The more evidence there is for a term, the less its weight is
+    penalised, so that chance words of a few toxic texts explain nothing. A text with contradicting
+    labels counts as toxic. Without any label the model scores every text 0.5.
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     verdicts = verdicts.agg(F.max("toxic").cast("int").alias("toxic"))
     labelled = lookup_join(docs.select("doc_id", whole_text().alias("text")), verdicts, ["doc_id"])
     texts, toxic = labelled.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
-    terms = _telling_terms(labelled, texts, toxic, max_terms)
+    terms, evidence = map(np.array, _telling_terms(labelled, texts, toxic, max_terms).columns)
 
     def prepare():
         reader = TermReader(terms)
@@ -136,14 +138,12 @@ def fit_toxicity(
     sample = annotate(drawn, "features array<int>", prepare).select("doc_id", "toxic", "features")
     sample = sample.orderBy(draw, "features").limit(max_examples).toArrow()
     lists = sample["features"].combine_chunks()
+    weight_penalties = weight_penalty / (1 + evidence) ** 2
     machine = fit_machine(
         lists.value_parent_indices().to_numpy(),
         lists.flatten().to_numpy(),
         sample["toxic"].to_numpy(),
-        len(terms),
-        rank,
-        sparsity,
-        factor_penalty,
+        np.vstack([weight_penalties, np.full((rank, len(terms)), factor_penalty)]),
     )
     return ToxicityModel(terms, machine)
 
