@@ -1,0 +1,117 @@
+"""Every credential here is made up for the tests and opens nothing."""
+
+import hashlib
+import random
+import re
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from litcurate.llm import queries, trigrams
+from litcurate.llm.secrets import FORMAT_RULES, RULES, Rule, find_secrets
+from litcurate.scratch import materialize
+from tests.llm.corpora import documents, odd_rows, prose, sample_rows
+from tests.support import assert_same_rows, physical_plan, rows
+
+# The basic kinds once more, with their lengths as conditions on the match.
+PLAIN_RULES = (
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        12,
+        2,
+    ),
+    Rule("access", "AKIA[A-Z0-9]+", 18),
+    Rule("hex", "[0-9a-f]+", 16),
+)
+EXAMPLES = {
+    "assign": "API_Key' = 'not.a.real-value",
+    "access": "AKIA" + "EXAMPLE" * 2,
+    "hex": "0123456789abcdef",
+    "private_key": "-----BEGIN MADE UP PRIVATE KEY-----",
+    "github": "ghp_" + "X" * 36,
+    "slack": "xoxb-made-up-for-tests",
+    "google": "AIza" + "X" * 35,
+    "stripe": "sk_live_" + "X" * 20,
+    "web_token": "eyJXXXXXXXX.eyJXXXXXXXX.XXXXXXXX",
+    "url_password": "://nobody:nothing@",
+}
+
+
+def spans(text, rules=PLAIN_RULES + FORMAT_RULES):
+    found = sorted(
+        (match.start(), number, match.end())
+        for number, rule in enumerate(rules)
+        for match in re.finditer(rule.pattern, text or "", re.ASCII)
+        if len(match[rule.group]) >= rule.least
+    )
+    return [(rules[number].kind, start, end) for start, number, end in found]
+
+
+def assert_as_a_full_scan(docs, table, **options):
+    found = [(row[0], list(map(tuple, row[1]))) for row in find_secrets(docs, **options).collect()]
+    assert_same_rows(found, [(doc_id, spans(text)) for doc_id, text, *_ in table])
+
+
+def test_the_query_equals_a_full_scan(spark, sample_tables):
+    def expected(doc_id, text, *_):
+        def listed(found):
+            return ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
+
+        counts = (len(spans(text, [rule])) for rule in PLAIN_RULES)
+        digest = hashlib.sha256(listed(spans(text, PLAIN_RULES)).encode()).hexdigest()
+        return doc_id, *counts, digest, listed(spans(text))
+
+    found = queries.secret_spans(spark, sample_tables)
+    assert_same_rows(found.collect(), [expected(*row) for row in sample_rows(sample_tables)])
+    assert not re.search("Python|Arrow", physical_plan(found))
+
+
+def test_near_misses_and_touching_secrets_equal_a_full_scan(large_scale):
+    draw, whole = random.Random(0), list(EXAMPLES.values())
+    fillers = [" ", "\n", "é\U0001f600", "token=", "to\N{KELVIN SIGN}en=", "x" * 4090]
+    parts = whole + [secret[:-1] for secret in whole] + [secret.swapcase() for secret in whole]
+    texts = ["".join(draw.choices(parts + fillers * 4, k=n % 7)) for n in range(400)]
+    table = [(7 * n - 999, text) for n, text in enumerate([*texts, " ".join(whole * 1500)])]
+    table += [(None, whole[0]), (5, whole[1]), (5, whole[3])]
+    assert {kind for _, text in table for kind, *_ in spans(text)} == EXAMPLES.keys()
+    assert_as_a_full_scan(documents(large_scale, table), table)
+
+
+def test_a_stored_index_names_few_candidates(spark):
+    table = [(n, prose(n, 40) + " Password=" * (n % 50 == 0)) for n in range(200)]
+    index = materialize(trigrams.build_index(documents(spark, table)))
+    likely = trigrams.candidates(index, {"rule": trigrams.trigram_query("pass(word|wd) ?=")})
+    assert rows(likely) == [(n, ["rule"]) for n in range(0, 200, 50)]
+    assert_as_a_full_scan(documents(spark, table), table, index=index)
+
+
+def test_rules_without_mandatory_trigrams_scan_everything(spark):
+    unindexed = [r for r in RULES if trigrams.trigram_query(r.pattern) == trigrams.ANY_TEXT]
+    assert [rule.kind for rule in unindexed] == ["hex"]
+    java_only = Rule("capitals", r"\p{Lu}{3}")
+    found = find_secrets(documents(spark, [(1, "ÉÈÊ" + "f" * 16)]), [*unindexed, java_only])
+    assert list(map(tuple, found.first().spans)) == [("capitals", 0, 3), ("hex", 3, 19)]
+
+
+def test_a_query_is_an_or_of_ands():
+    query = trigrams.trigram_query(r"(Abcd|xyz)\d+end(ing)*")
+    assert query == {frozenset({"abc", "bcd", "end"}), frozenset({"xyz", "end"})}
+
+
+@pytest.mark.parametrize(
+    "pattern",
+    [*(rule.pattern for rule in RULES), "ab?c(de|f*)ghi", "(abc)+d[ef]{2}|xé[yz]w", "a(bc|d.e)fg"],
+)
+@settings(max_examples=20, deadline=None, database=None)
+@given(st.data())
+def test_every_match_satisfies_its_query(pattern, data):
+    match = data.draw(st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True))
+    folded = re.sub(r"[^\x00-\x7f]", "?", match).lower()
+    assert any(all(t in folded for t in needed) for needed in trigrams.trigram_query(pattern))
+
+
+def test_odd_and_empty_tables(odd_docs, no_docs):
+    assert_as_a_full_scan(odd_docs, odd_rows())
+    assert find_secrets(no_docs).isEmpty()
