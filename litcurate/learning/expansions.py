@@ -10,6 +10,8 @@ Each clue is grown into the phrase in which the articles usually write it. The p
 searched, and those that find articles which the term did not are proposed.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,10 @@ from litcurate.session import run_together
 
 # A word can name one disease if it has letters and is in no more than this share of the articles.
 _RARE_SHARE = 0.02
-_ALWAYS_RARE = 5
-# How many tokens on either side of a word count as near it, and can be part of its phrase.
+# How many tokens on either side of a word count as near it.
 _REACH = 5
-_MAX_PHRASE_TOKENS = 4
+# A phrase is tried with up to this many more tokens at once, and then again while all are usual.
+_STRIDE = 16
 # A pattern is believed if it stands in this many articles and in this share of those it could.
 _MIN_ARTICLES = 2
 _MIN_PHRASE_SHARE = 0.6
@@ -38,13 +40,13 @@ _SPELLING_CONFIDENCE = 0.9
 
 
 def _surroundings(articles: DataFrame, words: DataFrame) -> DataFrame:
-    """Each occurrence of one of the words: pmid, token, the tokens `near` it and its `place`."""
+    """Each occurrence of one of the words: pmid, token, its `index` and the tokens `near` it."""
     numbered = F.posexplode_outer("tokens").alias("index", "token")
     occurrences = corpus.with_token_array(articles).select("*", numbered)
     place = F.least("index", F.lit(_REACH))
     near = F.slice("tokens", F.col("index") - place + 1, place + _REACH + 1)
     windows = prefilter(occurrences, words, "token").select(
-        "pmid", "token", near.alias("near"), place.alias("place")
+        "pmid", "token", "index", near.alias("near")
     )
     return lookup_join(windows, words.select("token", "frequency").distinct(), ["token"])
 
@@ -94,33 +96,57 @@ def _is_plausible() -> Column:
     return F.col("alias_of").isNull() | own_name
 
 
-def usual_phrases(words: DataFrame, articles: DataFrame) -> DataFrame:
-    """Per token, the longest `expansion` around it that most of its articles write.
+def _grow(places: DataFrame, articles: DataFrame, rightwards: bool) -> DataFrame:
+    """Lengthen each token's phrase on one side for as long as enough articles agree.
 
-    A token without a usual phrase stands for itself.
+    `places` has where the phrases stand, from `first` to `last` in an article's tokens. Those of
+    them that have the longer phrase are returned.
     """
-    near, place = F.col("near"), F.col("place")
-
-    def spans(length: Column) -> Column:
-        starts = F.sequence(F.greatest(place - length + 1, F.lit(0)), place)
-        return F.transform(starts, lambda start: F.slice(near, start + 1, length))
-
-    phrases = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(_MAX_PHRASE_TOKENS)), spans))
+    first, last, taken = F.col("first"), F.col("last"), F.col("taken")
+    room = F.array_size("tokens") - last - 1 if rightwards else first
+    start = last + 1 if rightwards else first - taken
+    addition = F.array_join(F.slice("tokens", start + 1, taken), " ")
+    moved = {"last": last + taken} if rightwards else {"first": first - taken}
     needed = F.greatest(F.col("frequency") * _MIN_PHRASE_SHARE, F.lit(_MIN_ARTICLES))
-    usual = (
-        _surroundings(articles, words)
-        .withColumn("phrase", F.explode(phrases))
-        .groupBy(
-            "token",
-            "frequency",
-            F.array_join("phrase", " ").alias("expansion"),
-            F.array_size("phrase").alias("length"),
+    choice, settled = ["token", "taken", "addition"], []
+    while True:
+        concerned = prefilter(articles, places, "pmid")
+        options = materialize(
+            lookup_join(corpus.with_token_array(concerned), places, ["pmid"])
+            .withColumn("taken", F.explode(F.sequence(F.lit(0), F.least(room, F.lit(_STRIDE)))))
+            .select(*places.columns, taken, addition.alias("addition"))
+        )
+        usual = (
+            options.groupBy(*choice, "frequency")
+            .agg(F.count_distinct("pmid").alias("n_articles"))
+            .where((taken == 0) | (F.col("n_articles") >= needed))
+        )
+        longest_first = [F.desc("taken"), F.desc("n_articles"), "addition"]
+        chosen = first_per_key(usual, ["token"], longest_first).select(choice)
+        grown, found = measure(
+            lookup_join(options, chosen, choice).withColumns(moved),
+            growing=F.count_if(taken == _STRIDE),
         )
-        .agg(F.count_distinct("pmid").alias("n_articles"))
-        .where((F.col("length") == 1) | (F.col("n_articles") >= needed))
+        settled.append(grown.where(taken < _STRIDE).select(places.columns))
+        places = grown.where(taken == _STRIDE).select(places.columns)
+        if not found["growing"]:
+            return reduce(DataFrame.union, settled)
+
+
+def usual_phrases(words: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per token, the `expansion` around it, of any length, that most of its articles write.
+
+    A token without a usual phrase stands for itself.
+    """
+    index = F.col("index")
+    places = _surroundings(articles, words).select(
+        "token", "frequency", "pmid", index.alias("first"), index.alias("last")
     )
-    longest_first = [F.desc("length"), F.desc("n_articles"), "expansion"]
-    return first_per_key(usual, ["token"], longest_first).select("token", "expansion")
+    places = _grow(_grow(materialize(places), articles, rightwards=True), articles, False)
+    examples = first_per_key(places, ["token"], ["pmid", "first"])
+    phrase = F.slice("tokens", F.col("first") + 1, F.col("last") - F.col("first") + 1)
+    with_text = corpus.with_token_array(lookup_join(articles, examples, ["pmid"]))
+    return with_text.select("token", F.array_join(phrase, " ").alias("expansion"))
 
 
 def learn_expansions(
@@ -137,7 +163,7 @@ def learn_expansions(
         lambda: materialize(corpus.token_counts(articles)),
         lambda: materialize(find_articles(terms, articles)),
     )
-    rare_limit = max(_RARE_SHARE * found["articles"], _ALWAYS_RARE)
+    rare_limit = _RARE_SHARE * found["articles"]
     is_rare = (F.col("frequency") <= rare_limit) & F.col("token").rlike("[a-z]{4}")
     weak_terms = hit_counts(terms, hits).where(F.col("hit_count") <= max_hits)
 

@@ -10,10 +10,8 @@ from litcurate.operators.ranking import top_per_key
 from litcurate.scratch import materialize
 
 
-def learn_profiles(
-    pairs: DataFrame, articles: DataFrame, n_words: int = 8, min_agreement: float = 0.2
-) -> DataFrame:
-    """Per hit_file, the tokens that best tell its articles from the rest, each with a `weight`.
+def learn_profiles(pairs: DataFrame, articles: DataFrame, min_agreement: float = 0.2) -> DataFrame:
+    """Per hit_file, all tokens that tell its articles from the rest, each with a `weight`.
 
     The weight is the Dice coefficient between the list and the articles that hold the token. A
     token that reaches `min_agreement` is in at most a fixed multiple of the list's articles, so
@@ -30,7 +28,7 @@ def learn_profiles(
 
     shared = corpus.token_counts(articles).where(F.col("frequency") > 1)
     support = F.col("count")
-    weighed = (
+    return (
         lookup_join(words, shared, ["token"])
         .where(agreement(F.least("n_articles", "frequency")) >= min_agreement)
         .groupBy("hit_file", "token", "n_articles", "frequency")
@@ -39,8 +37,6 @@ def learn_profiles(
         .select("hit_file", "token", agreement(support).alias("weight"))
         .where(F.col("weight") >= min_agreement)
     )
-    best_first = [F.desc("weight"), "token"]
-    return top_per_key(weighed, ["hit_file"], best_first, n_words, "word_rank").drop("word_rank")
 
 
 def suggest_missed_hits(hits: DataFrame, articles: DataFrame, limit: int = 10) -> DataFrame:

@@ -1,43 +1,119 @@
-"""Discover the themes of a set of articles with latent Dirichlet allocation."""
+"""Discover the themes of a set of articles with latent Dirichlet allocation.
+
+Training is batch variational Bayes: every pass reads every article, whatever their number. Spark's
+own online trainer draws a random share for each step and so cannot promise that. Words are hashed
+into a fixed number of cells, which bounds the model without leaving any word out.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litcurate.operators import corpus
+from litcurate.operators.joins import lookup_join
+from litcurate.operators.ranking import top_per_key
 from litcurate.scratch import materialize, measure
+from litcurate.sizing import spread
 
-# The model knows at most this many words, none of them in more than this share of the articles.
-_VOCABULARY_SIZE = 10_000
-_MAX_SHARE = 0.25
+_CELLS = 1 << 17
+# A word tells a theme if it is no number, and in this many articles but at most this share of them.
 _MIN_ARTICLES = 3
-# Online training reads this fraction of the articles per step, two passes' worth in all. A small
-# collection is read more often, so that each step sees enough of it.
-_STEPS = 16
-_SHARE_PER_STEP = 1 / 8
-_MIN_ARTICLES_PER_STEP = 1500
+_MAX_SHARE = 0.25
+_PASSES = 16
+_STEPS_PER_ARTICLE = 12
 
+# An article's cells, its mix, and how many of each cell's words each topic accounts for.
+Fit = tuple[np.ndarray, np.ndarray, np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 
-def _vocabulary(articles: DataFrame, n_articles: int) -> list[str]:
-    """The commonest words that are neither numbers nor so common that they tell no theme."""
-    telling = corpus.token_counts(articles).where(
-        F.col("frequency").between(_MIN_ARTICLES, _MAX_SHARE * n_articles)
-        & F.col("token").rlike("[a-z]{2}")
-    )
-    commonest = telling.orderBy(F.desc("frequency"), "token").limit(_VOCABULARY_SIZE)
-    return commonest.toArrow()["token"].to_pylist()
+
+def _fit_articles(bags: pa.RecordBatch, word_odds: np.ndarray) -> Iterator[Fit]:
+    """Share out each article's words among the topics and adjust its mix to them, in turn."""
+    prior = np.float32(1 / word_odds.shape[1])
+    for cells, counts in zip(*(bags[name].to_numpy(False) for name in ("cells", "counts"))):
+        odds, appeal = word_odds[cells], np.ones(word_odds.shape[1], np.float32)
+        for _ in range(_STEPS_PER_ARTICLE):
+            mix = prior + appeal * ((counts / (odds @ appeal)) @ odds)
+            appeal = _discounted(mix)
+        yield cells, mix, odds * appeal * (counts / (odds @ appeal))[:, None]
+
+
+def _discounted(counts: np.ndarray) -> np.ndarray:
+    """Close to exp(digamma(counts)): a large count less a half, and nearly nothing of a small."""
+    return counts**3 / (counts * (counts + 0.5) + 0.25)
+
+
+@contextmanager
+def _over_articles(
+    bags: DataFrame, counts: np.ndarray, work: Callable[..., Batches], schema: str
+) -> Iterator[DataFrame]:
+    """What `work` gives under the model of some counts, which is broadcast for the while."""
+    prior, cells_in_use = 1 / counts.shape[1], max(counts.any(axis=1).sum(), 1)
+    odds = _discounted(counts + prior) / (counts.sum(axis=0) + prior * cells_in_use)
+    model = bags.sparkSession.sparkContext.broadcast(odds.astype(np.float32))
+    yield bags.mapInArrow(lambda batches: work(batches, model.value), schema)
+    model.destroy()
+
+
+def _expected_counts(batches: Batches, odds: np.ndarray) -> Batches:
+    totals = np.zeros(odds.shape)
+    for batch in batches:
+        for cells, _, shares in _fit_articles(batch, odds):
+            totals[cells] += shares
+    cells = np.flatnonzero(totals.any(axis=1))
+    yield pa.record_batch([cells, *totals[cells].T], ["cell", *_topic_columns(odds.shape[1])])
 
 
-def _leading_words(model: LDAModel, vocabulary: list[str], n_words: int) -> list[str]:
+def _mixes(batches: Batches, odds: np.ndarray) -> Batches:
+    for batch in batches:
+        mixes = [mix / mix.sum(dtype=float) for _, mix, _ in _fit_articles(batch, odds)]
+        yield pa.record_batch({"pmid": batch["pmid"], "mix": mixes})
+
+
+def _topic_columns(n_topics: int) -> list[str]:
+    return [f"topic_{topic}" for topic in range(n_topics)]
+
+
+def _learn_mixes(words: DataFrame, n_topics: int, seed: int) -> DataFrame:
+    """The `mix` of topics of each article that has any of the words."""
+    cell = F.pmod(F.xxhash64("token"), _CELLS).alias("cell")
+    in_cells = words.groupBy("pmid", cell).agg(F.sum("occurrences").cast("float").alias("count"))
+    bag = F.sort_array(F.collect_list(F.struct("cell", "count")))
+    bags = in_cells.groupBy("pmid").agg(bag["cell"].alias("cells"), bag["count"].alias("counts"))
+    bags, topics = materialize(spread(bags, "pmid")), _topic_columns(n_topics)
+
+    counts = np.random.default_rng(seed).gamma(100, 0.01, (_CELLS, n_topics))
+    schema = ", ".join(["cell long", *(f"{topic} double" for topic in topics)])
+    for _ in range(_PASSES):
+        with _over_articles(bags, counts, _expected_counts, schema) as per_task:
+            cells, *totals = map(np.array, per_task.groupBy("cell").sum(*topics).toArrow().columns)
+        counts = np.zeros_like(counts)
+        counts[cells] = np.column_stack(totals)
+    with _over_articles(bags, counts, _mixes, "pmid long, mix array<double>") as mixes:
+        return materialize(mixes)
+
+
+def _leading_words(words: DataFrame, mixes: DataFrame, n_words: int) -> dict[int, str]:
     """Per topic, the words that add most to its divergence from the articles as a whole."""
-    counts = model.topicsMatrix().toArray()
-    within = counts / counts.sum(axis=0)
-    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
-    ranks = np.argsort(-within * np.log(within / overall), axis=0)
-    return [" ".join(vocabulary[word] for word in topic[:n_words]) for topic in ranks.T]
+    used = lookup_join(words, mixes, ["pmid"]).select(
+        "token", "occurrences", F.posexplode("mix").alias("topic", "weight")
+    )
+    counts = materialize(
+        used.groupBy("token", "topic").agg(
+            F.sum(F.col("occurrences") * F.col("weight")).alias("within"),
+            F.sum("occurrences").alias("overall"),
+        )
+    )
+    shares = counts.groupBy("topic").agg((F.sum("within") / F.sum("overall")).alias("share"))
+    divergence = F.col("within") * F.log(F.col("within") / F.col("overall") / F.col("share"))
+    ranked = lookup_join(counts, shares, ["topic"])
+    leading = top_per_key(ranked, ["topic"], [F.desc(divergence), "token"], n_words, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "token")))
+    return dict(leading.groupBy("topic").agg(F.array_join(in_order["token"], " ")).collect())
 
 
 def discover_topics(
@@ -49,30 +125,22 @@ def discover_topics(
     telling word gets an even mix.
     """
     articles, found = measure(articles, articles=F.count("*"))
-    vocabulary = _vocabulary(articles, found["articles"])
-    even = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    if vocabulary:
-        counting = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-        bags = materialize(counting.transform(corpus.with_token_array(articles)).drop("tokens"))
-        share = max(_SHARE_PER_STEP, _MIN_ARTICLES_PER_STEP / found["articles"])
-        model = LDA(
-            k=n_topics,
-            maxIter=_STEPS,
-            subsamplingRate=min(share, 1.0),
-            learningOffset=1.0,
-            seed=seed,
-        ).fit(bags)
-        words = _leading_words(model, vocabulary, n_words)
-        inferred = vector_to_array("topicDistribution")
-        mix = F.when(F.array_max(inferred) > 0, inferred).otherwise(even)
-        mixes = model.transform(bags).select("pmid", mix.alias("mix"))
-    else:
-        words, mixes = [""] * n_topics, articles.select("pmid", even.alias("mix"))
+    telling = corpus.token_counts(articles).where(
+        F.col("frequency").between(_MIN_ARTICLES, _MAX_SHARE * found["articles"])
+        & F.col("token").rlike("[a-z]{2}")
+    )
+    words = materialize(lookup_join(corpus.postings(articles), telling, ["token"], "left_semi"))
+    learned = _learn_mixes(words, n_topics, seed)
+    leading = _leading_words(words, learned, n_words)
+
+    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / n_topics), n_topics)).alias("mix")
+    mixes = articles.join(learned, "pmid", "left").select("pmid", mix)
     dominant = F.array_position("mix", F.array_max("mix")) - 1
+    top_words = F.lit([leading.get(topic, "") for topic in range(n_topics)])
     return mixes.select("*", F.posexplode_outer("mix").alias("topic", "weight")).select(
         "pmid",
         "topic",
         "weight",
         (F.col("topic") == dominant).alias("is_dominant"),
-        F.lit(words)[F.col("topic")].alias("top_words"),
+        top_words[F.col("topic")].alias("top_words"),
     )

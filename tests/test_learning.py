@@ -74,6 +74,24 @@ def test_planted_themes_are_recovered(spark, tmp_path):
     assert len(fitting) == 501 and sum(fitting) > 475
 
 
+def test_a_theme_of_the_rarest_words_is_found_in_a_large_collection(spark, tmp_path):
+    draw, sizes = random.Random(0), {"heart": 3500, "liver": 3500, "brain": 3500, "rare": 1200}
+    themes = ["rare" if n % 20 == 0 else list(sizes)[n % 3] for n in range(12_600)]
+    texts = [" ".join(f"{t}{draw.randrange(sizes[t])}" for _ in range(30)) for t in themes]
+    found = topics.discover_topics(articles_of(spark, tmp_path, texts), n_topics=8)
+    leading = dict(rows(found.where("is_dominant"), "pmid", "top_words"))
+    fitting = Counter(theme for pmid, theme in enumerate(themes) if theme in leading[pmid])
+    assert all(fitting[theme] > 0.9 * count for theme, count in Counter(themes).items())
+
+
+def test_every_telling_word_of_a_profile_brings_its_articles(spark, tmp_path):
+    telling = [f"clue{n}" for n in range(12)]
+    articles = articles_of(spark, tmp_path, [*telling, *[" ".join(telling)] * 3])
+    hits = frame(spark, "hit_file string, pmid long", [("a.csv", pmid) for pmid in (12, 13, 14)])
+    suggested = missed_hits.suggest_missed_hits(hits, articles, limit=20)
+    assert rows(suggested, "pmid", "evidence") == list(enumerate(telling))
+
+
 def test_hits_hidden_from_their_lists_are_suggested(spark, sample_tables):
     known = {row[0] for row in sql_rows(sample_tables, search_sql.ARCHIVE)}
     draw, lists = random.Random(0), brute_force.hit_lists(sample_tables)
@@ -91,22 +109,26 @@ def test_hits_hidden_from_their_lists_are_suggested(spark, sample_tables):
     assert len(suggested & hidden) > 0.5 * len(hidden)
 
 
-def test_planted_names_are_proposed(spark, tmp_path):
+def test_planted_names_are_proposed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(expansions, "_STRIDE", 2)
     # The diseases are made up for the test.
     mentions = (
         ["Zorpel ataxia"] * 3
         + ["Quibble tremor, or Vexmoor disease"] * 2
         + ["Vexmoor disease"] * 3
         + ["Plenty syndrome"] * 4
+        + ["late onset familial Wumbic type palsy"] * 3
     )
     texts = [f"{n} {mention} {n + 50}" for n, mention in enumerate(mentions)]
-    background = ["ataxia tremor disease syndrome palsy"] * 10
+    background = ["ataxia tremor disease syndrome palsy"] * 300
     terms = ["Zorpal ataxia", "Zorpel palsy", "Quibble tremor", "Plenty syndrome", "Nothing", None]
+    terms.append("Wumbic fever")
     proposed = expansions.learn_expansions(
         frame(spark, "term string", zip(terms)), articles_of(spark, tmp_path, texts + background)
     )
     assert rows(proposed, "term", "expansion", "source", "n_new_articles") == [
         ("Quibble tremor", "vexmoor disease", "alias", 3),
+        ("Wumbic fever", "late onset familial wumbic type palsy", "wording", 3),
         ("Zorpal ataxia", "zorpel ataxia", "spelling", 3),
         ("Zorpel palsy", "zorpel ataxia", "wording", 3),
     ]
