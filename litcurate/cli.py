@@ -10,23 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from litcurate.learning import relevance
 from litcurate.operators.catalog import DATE_ORDER, PATH_ORDER
 from litcurate.plans import (
+    article_archive,
     catalog,
     compaction,
     coverage,
     curate,
+    full_texts,
     indexes,
     merge,
     mirror,
     packages,
     quarantine,
     search,
+    storage,
     vocabulary,
 )
 from litcurate.queries import all_queries
 from litcurate.scratch import discarding_scratch
 from litcurate.session import build_session
 from litcurate.sinks.csv import write_csv
-from litcurate.sinks.parts import superseded_parts
 from litcurate.sinks.tables import save_table
 from litcurate.streaming import jobs as streams
 
@@ -40,8 +42,8 @@ def run_query(
 
 
 def list_superseded(spark: SparkSession, output: str) -> None:
-    """Print the folders of a table or export that its current state no longer needs."""
-    for folder in superseded_parts(spark, output):
+    """Print the folders of a table, a store or a job's output that can be deleted."""
+    for folder in storage.superseded_folders(spark, output):
         print(folder)
 
 
@@ -56,9 +58,12 @@ COMMANDS: dict[str, Callable] = {
     "terms": vocabulary.build_term_list,
     "corpus": vocabulary.build_corpus,
     "archive": indexes.archive_abstracts,
+    "archive-sets": article_archive.archive_sets,
     "index": indexes.index_abstracts,
+    "compact-index": indexes.compact_index,
     "index-citations": indexes.index_citations,
     "search": search.search_terms,
+    "search-full-texts": full_texts.search_full_texts,
     "merge": merge.merge_hits,
     "merge-folders": merge.merge_folders,
     "export": merge.export_articles,
@@ -76,6 +81,7 @@ COMMANDS: dict[str, Callable] = {
     "follow-sets": streams.follow_article_sets,
     "follow-searches": streams.follow_searches,
     "query": run_query,
+    "reclaim": storage.reclaim_space,
     "superseded": list_superseded,
 }
 

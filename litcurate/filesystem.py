@@ -60,6 +60,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, hadoop_path = _hadoop_path(spark, path)
+    stream = system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     system, hadoop_path = _hadoop_path(spark, folder)
@@ -74,6 +84,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(hadoop_path).getLen()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a folder."""
+    system, hadoop_path = _hadoop_path(spark, path)
+    return system.getContentSummary(hadoop_path).getLength()
+
+
 def locate(location: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path of a qualified location, whose path is taken literally."""
     scheme, _, rest = location.partition(":")

@@ -74,9 +74,9 @@ def prune(counts: DataFrame, keyword: str = KEYWORD, only_flagged: bool = False)
     )
 
 
-def work_list(counts: DataFrame) -> DataFrame:
+def work_list(counts: DataFrame, only_flagged: bool = False) -> DataFrame:
     """The pruned terms, with a `fetch_order` that runs the smallest searches first."""
-    decisions = prune(materialize(counts))
+    decisions = prune(materialize(counts), only_flagged=only_flagged)
     fetched = decisions.where(F.col("decision") == FETCH).select("term", "hit_count")
     numbered, _ = number_rows(fetched, ["hit_count", "term"], "fetch_order")
     return decisions.join(numbered.drop("hit_count"), "term", "left")

@@ -78,6 +78,19 @@ def merge_stats(catalog: DataFrame, hits: DataFrame) -> DataFrame:
     return figures.select(F.inline(F.array(*datasets)))
 
 
+def merged_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The articles that entered or left the merged result, or whose row in it `changed`."""
+    compared = ("queries", "license", "article_path")
+    old, new = F.col("old"), F.col("new")
+    both = before.select("pmid", F.struct(*compared).alias("old")).join(
+        after.select("pmid", F.struct(*compared).alias("new")), "pmid", "full"
+    )
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    ages = ("old", "new")
+    values = [F.col(age)[name].alias(f"{age}_{name}") for name in compared for age in ages]
+    return both.where(~old.eqNullSafe(new)).select("pmid", change.alias("change"), *values)
+
+
 def fulltext_coverage(hits: DataFrame, winners: DataFrame) -> DataFrame:
     """Per search, how many of its articles have usable full text, are withheld or have none."""
     availability = winners.select("pmid", is_live().alias("live"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litcurate.functions import packages as names
-from litcurate.operators.joins import lookup_join
+from litcurate.operators.joins import lookup_join, prefilter
 from litcurate.operators.ranking import last_per_key
 from litcurate.sources import documents
 from litcurate.sources.archives import parse_archives
@@ -85,13 +85,19 @@ def latest_members(members: DataFrame) -> DataFrame:
 
 
 def latest_members_counted(members: DataFrame) -> DataFrame:
-    """The newest member at each path with `n_versions`, in one pass over the members."""
-    version = F.struct("manifest_name", "size_bytes", "sha256", "content")
+    """Which member is the newest at each path, with `n_versions`; no content is read."""
+    version = F.struct("manifest_name", "member_no", "size_bytes", "sha256")
     newest = F.max_by(version, F.struct(*_member_order())).alias("newest")
     counted = members.groupBy(MEMBER_KEY).agg(newest, F.count("*").alias("n_versions"))
     return counted.select(*MEMBER_KEY, "newest.*", "n_versions")
 
 
+def member_contents(members: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """The members, with their content, that `wanted` names; they are picked where they lie."""
+    likely = prefilter(members, wanted, "sha256")
+    return lookup_join(likely, wanted.select(key), key, "left_semi")
+
+
 def audit_packages(packages: DataFrame) -> DataFrame:
     """Per package, whether both files are readable and the archive holds what is listed."""
     file, listed, packed = F.col("article_file"), F.col("listed"), F.col("packed")
@@ -204,3 +210,10 @@ def file_changes(before: DataFrame, written: DataFrame, wiped: DataFrame) -> Dat
         path, change.alias("change"), old, new
     )
     return compared.where(F.col("change").isNotNull())
+
+
+def space_by_group(files: DataFrame, count: str, size: str) -> DataFrame:
+    """Per `grp`, the number and the bytes of its files; the files outside all groups are one."""
+    grp = F.regexp_substr(names.path_group(F.col("file_path")), F.lit(r"\A[^/]+\z")).alias("grp")
+    totals = F.count("*").alias(count), F.zeroifnull(F.sum("size_bytes")).alias(size)
+    return files.groupBy(grp).agg(*totals)

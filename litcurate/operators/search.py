@@ -100,15 +100,23 @@ class TermMatcher:
         self._bytes = size["bytes"] or 0
         self.longest_term_bytes = size["longest"] or 0
 
+    def tokens(self) -> DataFrame:
+        """Each `token` of any term, perhaps repeated."""
+        return self._anchored.select(F.explode(clause_tokens(F.col("clauses"))).alias("token"))
+
     def relevant(self, postings: DataFrame) -> DataFrame:
         """The postings of the terms' tokens, and perhaps a few more, without a shuffle.
 
         The tokens of a short term list go to the Parquet reader, which then skips what it can.
         """
-        tokens = self._anchored.select(F.explode(clause_tokens(F.col("clauses"))).alias("token"))
         if self._bytes > _SHORT_LIST_BYTES:
-            return prefilter(postings, tokens, "token")
-        return postings.where(F.col("token").isin({token for (token,) in tokens.collect()}))
+            return prefilter(postings, self.tokens(), "token")
+        return postings.where(F.col("token").isin({token for (token,) in self.tokens().collect()}))
+
+    def of_candidates(self, postings: DataFrame) -> DataFrame:
+        """The `relevant` postings of the articles that hold an anchor, again without a shuffle."""
+        anchors = prefilter(postings, self._anchored, "token")
+        return prefilter(self.relevant(postings), anchors, "pmid")
 
     def match(self, articles: DataFrame, key: Sequence[str] = ("pmid",)) -> DataFrame:
         """One row per `term` and matching tokenized article, with the term's `clauses`.
@@ -146,11 +154,18 @@ def _as_articles(postings: DataFrame) -> DataFrame:
 
 
 def find_in_index(
-    terms: DataFrame, postings: DataFrame, syntax: Syntax = alternative_clauses
+    terms: DataFrame,
+    postings_for: Callable[[DataFrame], DataFrame],
+    syntax: Syntax = alternative_clauses,
 ) -> DataFrame:
-    """The (term, pmid) hits of all terms in a word index. Only the terms' words are shuffled."""
+    """The (term, pmid) hits of all terms in a word index.
+
+    `postings_for` gives the part of the index that has all postings of some tokens. Of that, only
+    the terms' words in candidate articles are shuffled.
+    """
     matcher = TermMatcher(terms, syntax)
-    return matcher.match(_as_articles(matcher.relevant(postings))).drop("clauses")
+    postings = matcher.of_candidates(postings_for(matcher.tokens()))
+    return matcher.match(_as_articles(postings)).drop("clauses")
 
 
 def _pieces(articles: DataFrame, step: int, overlap: int) -> DataFrame:

@@ -1,21 +1,33 @@
 """Store the catalog and its history, and keep the catalog in line with the mirror day by day."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcurate.functions.packages import path_group
-from litcurate.operators.catalog import PATH_ORDER, live_catalog, union_lines
+from litcurate.operators.catalog import (
+    DATE_ORDER,
+    PATH_ORDER,
+    latest_lines,
+    live_catalog,
+    live_entries,
+    precedence,
+    union_lines,
+)
 from litcurate.operators.history import validity_periods
 from litcurate.operators.joins import lookup_join
-from litcurate.plans.mirror import Mirror, sync_mirror
-from litcurate.plans.quarantine import quarantine
+from litcurate.operators.ranking import last_per_key
+from litcurate.plans.mirror import Mirror, find_mirror, sync_mirror
 from litcurate.session import run_together
 from litcurate.sinks.tables import Table, save_table
-from litcurate.sources.inputs import read_input
-from litcurate.sources.manifests import LINE_FIELDS, manifest_lines, rejected_manifests
+from litcurate.sources.inputs import is_table, read_input
+from litcurate.sources.manifests import (
+    LINE_FIELDS,
+    manifest_lines,
+    read_manifest_tree,
+    rejected_manifests,
+)
 
 log = logging.getLogger(__name__)
 
@@ -31,49 +43,119 @@ CATALOG_COLUMNS = (
     "line_no",
     "article_path",
 )
+_ORIGIN = ("run", "grp", "manifest_path")
 
 
-def _store_catalog(lines: DataFrame, output: str, order: str) -> DataFrame:
-    return save_table(live_catalog(lines, order).select(*CATALOG_COLUMNS), f"{output}/catalog")
+def read_lines(spark: SparkSession, manifests: str, shown_root: str | None = None) -> DataFrame:
+    """The manifest lines of a mirror in any form: one that a sync keeps, a tree, or a table.
+
+    A folder that is none of these raises. In a tree's paths, `shown_root` stands for its root.
+    """
+    if is_table(manifests):
+        return read_input(spark, "manifest_rows", manifests)
+    if mirror := find_mirror(spark, manifests):
+        return mirror.lines()
+    return read_manifest_tree(spark, manifests, shown_root)
 
 
 def build_catalog(
     spark: SparkSession, manifests: str, output: str, order: str = PATH_ORDER
 ) -> DataFrame:
-    """Write the catalog of current, non-retracted articles to `output/catalog`."""
-    return _store_catalog(read_input(spark, "manifest_rows", manifests), output, order)
+    """Write the catalog of a mirror's current, non-retracted articles to `output/catalog`."""
+    catalog = live_catalog(read_lines(spark, manifests), order)
+    return save_table(catalog.select(*CATALOG_COLUMNS), f"{output}/catalog")
 
 
 def build_history(spark: SparkSession, manifests: str, output: str) -> DataFrame:
     """Write each article's periods of validity to `output/history`."""
-    periods = validity_periods(read_input(spark, "manifest_rows", manifests))
-    return save_table(periods, f"{output}/history")
+    return save_table(validity_periods(read_lines(spark, manifests)), f"{output}/history")
+
+
+def _in_stored_order(winners: DataFrame) -> DataFrame:
+    day, *by_path = precedence(DATE_ORDER)
+    by_day = F.when(F.col("line_order") == DATE_ORDER, day)
+    return last_per_key(winners, ["pmid"], [by_day, *by_path])
+
 
+def _catch_up(table: Table, parse: Callable[..., DataFrame], mirror: Mirror) -> DataFrame:
+    """Add the rows of the manifests that are new to a table, and drop those of wiped groups."""
+    since, synced = table.last_run(), mirror.last_run()
+    landed, wiped = mirror.news(since) if since else (synced > 0, False)
+    if landed or wiped:
+        fresh = parse(mirror.landed().where(F.col("run") > since), *_ORIGIN)
+        if wiped:
+            table.replace(mirror.surviving(table.read()).unionByName(fresh), synced)
+        else:
+            table.append(fresh, synced)
+    return table.read()
 
-def mirrored_lines(mirror: Mirror, output: str, seed_lines: DataFrame | None = None) -> DataFrame:
-    """The lines of all manifests that the mirror now holds.
 
-    Each landed manifest is parsed once, into `output/manifest_lines`. That table counts its runs
-    as the mirror does, so it catches up on any syncs that it missed through a stop.
+class DailyCatalog:
+    """A catalog that follows a mirror, at the cost of what each sync brings in.
+
+    Each landed manifest is parsed once, into `manifest_lines` or `rejected_manifests`. These tables
+    count their runs as the mirror does, so they catch up on any syncs that they missed through a
+    stop. `catalog` holds the last line of every article, retracted or not, and new lines are
+    upserted into it. It is rebuilt only when lines have gone, since they may have hidden others.
     """
-    landed = mirror.landed()
-    spark = landed.sparkSession
-    stored = Table(spark, f"{output}/manifest_lines", f"run int, grp string, {LINE_FIELDS}")
-    parsed, synced = stored.last_run(), mirror.last_run()
-    if parsed < synced:
-        fresh = landed.where(F.col("run") > parsed)
-        run_together(
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._lines = Table(spark, f"{path}/manifest_lines", f"run int, grp string, {LINE_FIELDS}")
+        self._rejects = Table(
+            spark,
+            f"{path}/rejected_manifests",
+            "run int, grp string, manifest_path string, reason string",
+        )
+        self._winners = Table(
             spark,
-            lambda: stored.append(manifest_lines(fresh, "run", "grp", "manifest_path"), synced),
-            lambda: quarantine(
-                rejected_manifests(landed, "manifest_path"), f"{output}/rejected_manifests"
-            ),
+            f"{path}/catalog",
+            f"{LINE_FIELDS}, line_order string, synced int",
+            _in_stored_order,
+        )
+
+    def entries(self) -> DataFrame:
+        """One current, non-retracted row per article; also of a catalog from `build_catalog`."""
+        if not self._winners.last_run():
+            raise FileNotFoundError(f"no catalog has been stored at {self._winners.path}")
+        return live_entries(self._winners.read()).select(*CATALOG_COLUMNS)
+
+    def rejected(self) -> DataFrame:
+        """The landed manifests that cannot be decoded, and why."""
+        return self._rejects.read().select("manifest_path", "reason")
+
+    def follow(self, mirror: Mirror, order: str = PATH_ORDER) -> None:
+        """Take in what the mirror's syncs have changed. If that is nothing, nothing is written."""
+        _, rejects = run_together(
+            mirror.spark,
+            lambda: _catch_up(self._lines, manifest_lines, mirror),
+            lambda: _catch_up(self._rejects, rejected_manifests, mirror).count(),
         )
-    lines = [stored.read()]
-    if seed_lines is not None:
-        kept = lookup_join(seed_lines, landed.select("manifest_path"), ["manifest_path"], "anti")
-        lines.append(kept.withColumns({"run": F.lit(0), "grp": path_group(F.col("manifest_path"))}))
-    return mirror.surviving(union_lines(lines))
+        if rejects:
+            log.warning("%d rejected manifests are listed in %s", rejects, self._rejects.path)
+        since = self._reflected_sync(order)
+        landed, wiped = mirror.news(since) if since else (True, True)
+        stamp = {"line_order": F.lit(order), "synced": F.lit(mirror.last_run())}
+        if wiped or (landed and self._landed_on_winners(mirror, since)):
+            seed_lines = [mirror.still_held(mirror.seed.lines())] if mirror.seed else []
+            lines = union_lines([self._lines.read(), *seed_lines])
+            self._winners.replace(latest_lines(lines, order).withColumns(stamp))
+        elif landed:
+            fresh = self._lines.read().where(F.col("run") > since)
+            self._winners.append(latest_lines(fresh, order).withColumns(stamp))
+        log.info("the catalog in %s reflects sync %d", self._winners.path, mirror.last_run())
+
+    def _reflected_sync(self, order: str) -> int:
+        """The last sync that is known to be in the catalog; 0 if it was built in another order."""
+        if not self._winners.last_run():
+            return 0
+        stored = self._winners.read_unresolved().where(F.col("line_order") == order)
+        return stored.agg(F.zeroifnull(F.max("synced"))).first()[0]
+
+    def _landed_on_winners(self, mirror: Mirror, since: int) -> bool:
+        """Whether a new manifest took the place of one of the seed that the catalog draws on."""
+        fresh = mirror.landed().where(F.col("run") > since).select("manifest_path")
+        stored = self._winners.read_unresolved().select("manifest_path").distinct()
+        return not lookup_join(stored, fresh, ["manifest_path"], "left_semi").isEmpty()
 
 
 def refresh_catalog(
@@ -89,10 +171,11 @@ def refresh_catalog(
     """The daily run: sync `output/mirror`, then bring `output/catalog` in line with it.
 
     `seed` and `seed_manifests` are the files and manifest lines of a mirror that existed before
-    the first run; give the same ones every time.
+    the first run.
     """
-    mirror = sync_mirror(spark, listings, packages, f"{output}/mirror", seed, groups)
-    seed_lines = read_input(spark, "manifest_rows", seed_manifests) if seed_manifests else None
-    catalog = _store_catalog(mirrored_lines(mirror, output, seed_lines), output, order)
-    log.info("the catalog in %s reflects sync %d", output, mirror.last_run())
-    return catalog
+    mirror = sync_mirror(
+        spark, listings, packages, f"{output}/mirror", seed, seed_manifests, groups
+    )
+    catalog = DailyCatalog(spark, output)
+    catalog.follow(mirror, order)
+    return catalog.entries()

@@ -1,16 +1,98 @@
-"""The whole curation in one call."""
+"""The whole curation in one call, on the first day and on every later one."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from litcurate.operators.merge import term_provenance
-from litcurate.plans.catalog import refresh_catalog
-from litcurate.plans.indexes import archive_abstracts, index_abstracts, index_citations
+from litcurate.operators.merge import merged_changes, term_provenance
+from litcurate.plans.catalog import DailyCatalog
+from litcurate.plans.indexes import AbstractArchive, CitationIndex, WordIndex
 from litcurate.plans.merge import copy_full_texts, write_merged
 from litcurate.plans.mirror import open_mirror
-from litcurate.plans.search import PRUNED, search_terms
+from litcurate.plans.search import PRUNED, store_search, term_store
+from litcurate.scratch import observe
 from litcurate.session import run_together
+from litcurate.sinks.parts import last_run
+from litcurate.sinks.tables import Table, load_table
+from litcurate.sources.inputs import read_input
+
+log = logging.getLogger(__name__)
+
+
+class Curation:
+    """The stores of one curated corpus, all below one folder.
+
+    Every stage takes in only what it lacks and publishes at its end. The report of changes is
+    written last and completes a run, so after a stop at any point the same call finishes the work.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seed: str | None = None,
+        seed_manifests: str | None = None,
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self.mirror = open_mirror(spark, f"{path}/mirror", seed, seed_manifests)
+        self.catalog = DailyCatalog(spark, path)
+        self.archive = AbstractArchive(spark, f"{path}/abstracts")
+        self.words = WordIndex(spark, f"{path}/word_index")
+        self.citations = CitationIndex(spark, f"{path}/citation_index")
+        self.searches = term_store(spark, f"{path}/search")
+
+    def run(
+        self,
+        abstracts: DataFrame,
+        links: DataFrame,
+        terms: DataFrame,
+        server: tuple[DataFrame, DataFrame] | None = None,
+        groups: Sequence[str] | None = None,
+        mode: str = PRUNED,
+        single_file: bool = False,
+        full_texts: bool = False,
+    ) -> DataFrame:
+        """Take in more abstracts and, from the `server`, listings and packages; search and merge.
+
+        The sync and the two indexes run side by side, and the search waits for all of them.
+        """
+
+        def update_catalog() -> None:
+            if server:
+                self.mirror.sync(*server, groups)
+            self.catalog.follow(self.mirror)
+
+        def update_words() -> None:
+            self.archive.load(abstracts)
+            self.words.update(self.archive)
+
+        spark, path = self._spark, self._path
+        run_together(spark, update_catalog, update_words, lambda: self.citations.rebuild(links))
+        store_search(terms, self.words.postings, self.searches, mode)
+        found = term_provenance(self.searches.last_hits())
+        reported = last_run(spark, f"{path}/changes")
+        merged = write_merged(self.catalog.entries(), found, path, single_file)
+        if full_texts:
+            copy_full_texts(merged, self.mirror.path, f"{path}/corpus")
+        self._report(merged, reported)
+        return merged
+
+    def changes(self) -> DataFrame:
+        """The articles that the last run added to the merged result, removed, or changed in it."""
+        return load_table(self._spark, f"{self._path}/changes")
+
+    def _report(self, merged: DataFrame, reported: int) -> None:
+        """Compare with the last result that was reported on; the report takes the new one's run."""
+        results = Table(self._spark, f"{self._path}/merged", merged.schema)
+        kinds = ("added", "removed", "changed")
+        counts = {kind: F.count_if(F.col("change") == kind) for kind in kinds}
+        changes, figures = observe(merged_changes(results.read(reported), merged), **counts)
+        report = Table(self._spark, f"{self._path}/changes", changes.schema)
+        report.replace(changes, results.last_run())
+        log.info("%(added)d articles added, %(removed)d removed, %(changed)d changed", figures.get)
 
 
 def curate(
@@ -30,25 +112,17 @@ def curate(
 ) -> DataFrame:
     """Sync the mirror, update the indexes, search all terms and merge the hits with the catalog.
 
-    The sync and the two indexes run side by side, and the search waits for all of them. Every
-    stage takes in only what it lacks and publishes at its end, so after a stop at any point the
-    same call finishes the work. `full_texts` also copies the found articles to `output/corpus`.
+    The same call is the daily run, for which the new abstracts are enough, and the way to resume
+    after a stop. `output/changes` says which articles entered, left or changed. `full_texts` also
+    copies the found articles to `output/corpus`.
     """
-    archive, word_index = f"{output}/abstracts", f"{output}/word_index"
-
-    def update_words() -> None:
-        archive_abstracts(spark, abstracts, archive)
-        index_abstracts(spark, archive, word_index)
-
-    catalog, _, _ = run_together(
-        spark,
-        lambda: refresh_catalog(spark, listings, packages, output, seed, seed_manifests, groups),
-        update_words,
-        lambda: index_citations(spark, links, f"{output}/citation_index"),
+    return Curation(spark, output, seed, seed_manifests).run(
+        read_input(spark, "abstracts", abstracts),
+        read_input(spark, "citation_links", links),
+        read_input(spark, "query_terms", terms),
+        (read_input(spark, "listings", listings), read_input(spark, "packages", packages)),
+        groups,
+        mode,
+        single_file,
+        full_texts,
     )
-    hits = search_terms(spark, terms, word_index, f"{output}/search", mode).last_hits()
-    merged = write_merged(catalog, term_provenance(hits), output, single_file)
-    if full_texts:
-        files = open_mirror(spark, f"{output}/mirror", seed).files()
-        copy_full_texts(merged, files, f"{output}/corpus")
-    return merged

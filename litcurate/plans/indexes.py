@@ -1,31 +1,45 @@
 """The local archive of abstracts, and the word and citation indexes that searches rely on."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.operators import corpus
 from litcurate.operators.citations import clean_links
-from litcurate.operators.joins import lookup_join
-from litcurate.scratch import materialize
+from litcurate.operators.joins import lookup_join, prefilter
+from litcurate.scratch import measure
 from litcurate.session import run_together
-from litcurate.sinks.tables import Table
+from litcurate.sinks.parts import last_run
+from litcurate.sinks.tables import SHELF, ShelvedTable, Table
+from litcurate.sizing import articles_per_shelf
 from litcurate.sources.inputs import is_table, read_input
 from litcurate.sources.tables import SCHEMAS
 
+# Picks the rows of some articles out of a table, before anything shuffles them.
+Picker = Callable[[DataFrame], DataFrame]
+
+_MAX_SHELVES = 1 << 20
+_POSTING = ["token", "pmid", "occurrences"]
+
 
 def _newer_revisions(records: DataFrame, known: DataFrame) -> DataFrame:
     """pmid and revision of the records that outrank the `known` one, with its other columns.
 
-    Both sides have at most one row per article.
+    Both sides have at most one row per article. No text is read.
     """
     is_newer = F.col("known_revision").isNull() | (F.col("revision") > F.col("known_revision"))
     known = known.withColumnRenamed("revision", "known_revision")
     return records.select("pmid", "revision").join(known, "pmid", "left").where(is_newer)
 
 
-def _of_articles(records: DataFrame, changed: DataFrame) -> DataFrame:
-    """Pick out the changed articles where the records lie, so no other text is shuffled."""
-    return lookup_join(records, changed.select("pmid"), ["pmid"], "left_semi")
+def _picker(changed: DataFrame) -> Picker:
+    def pick(records: DataFrame) -> DataFrame:
+        likely = prefilter(records, changed, "pmid")
+        return lookup_join(likely, changed.select("pmid"), ["pmid"], "left_semi")
+
+    return pick
 
 
 class AbstractArchive:
@@ -38,67 +52,114 @@ class AbstractArchive:
         self._records = Table(spark, path, SCHEMAS["abstracts"], corpus.latest_revisions)
 
     def load(self, feed: DataFrame) -> None:
-        """Store what is new in a piece of the feed. Order and repetition do not matter."""
-        records = corpus.latest_revisions(feed)
+        """Store what is new in a piece of the feed, if anything, in whatever order it comes."""
         if self._records.last_run():
             known = self.records().select("pmid", "revision")
-            records = _of_articles(records, _newer_revisions(records, known))
-        self._records.append(records)
-
-    def records(self) -> DataFrame:
+            newer = _newer_revisions(corpus.latest_revisions(feed), known)
+            changed, found = measure(newer, articles=F.count("*"))
+            if not found["articles"]:
+                return
+            feed = _picker(changed)(feed)
+        self._records.upsert(feed)
+
+    def records(self, only: Picker | None = None) -> DataFrame:
         """One row per article, deletion notices included."""
-        return self._records.read()
+        return self._records.read(only=only)
 
     def articles(self) -> DataFrame:
         """The articles that are not deleted."""
         return self.records().where(~F.col("deleted"))
 
 
+class Feed:
+    """Revisions and deletions that are indexed as they are, without an archive."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+
+    def records(self, only: Picker | None = None) -> DataFrame:
+        """One row per article, deletion notices included."""
+        return corpus.latest_revisions(only(self._rows) if only else self._rows)
+
+
+def _shelved(postings: DataFrame, articles: int) -> DataFrame:
+    """Put the postings of so many articles on shelves by a hash of their token, sorted by it.
+
+    With n shelves, a power of two, they are numbered from n on, so a number also tells its n.
+    Spark divides the shelf of a very common word among several tasks.
+    """
+    needed = math.ceil(articles / articles_per_shelf(postings.sparkSession))
+    count = min(1 << max(needed - 1, 0).bit_length(), _MAX_SHELVES)
+    postings = postings.withColumn(SHELF, count + F.pmod(F.xxhash64("token"), count))
+    if count > 1:
+        postings = postings.hint("rebalance", SHELF)
+    return postings.sortWithinPartitions(SHELF, "token")
+
+
 class WordIndex:
-    """Which article holds which token how often, in files sorted by token.
+    """Which article holds which token how often. A search opens only the shelves of its tokens.
 
     An update tokenises only the articles that changed and appends their postings. The table of
-    indexed revisions, written last, says which older postings those retire.
+    indexed revisions, written last, says which older postings those retire. Once it has twice as
+    many entries as articles, the next update first writes the index again without the retired.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._postings = Table(
+        self._postings = ShelvedTable(
             spark, f"{path}/postings", "token string, pmid long, occurrences long, run int"
         )
         self._revisions = Table(
             spark, f"{path}/revisions", "pmid long, revision int, run int, retired_run int"
         )
 
-    def update(self, records: DataFrame) -> None:
-        """Index new, revised and deleted articles, given as at most one record per article."""
+    def update(self, source: AbstractArchive | Feed) -> None:
+        """Index the new, revised and deleted articles of an archive or a feed."""
         run = self._revisions.last_run() + 1
-        entries = self._revisions.read().groupBy("pmid")
-        known = entries.agg(F.max("revision").alias("revision"), F.max("run").alias("retired_run"))
-        changed = _newer_revisions(records, known)
-        if run > 1:
-            changed = materialize(changed)
-            records = _of_articles(records, changed)
-        postings = corpus.postings(corpus.tokenized(records.where(~F.col("deleted"))))
-        by_token = postings.sortWithinPartitions("token")
-        self._postings.append(by_token.withColumn("run", F.lit(run)), run)
+        if run > 2:
+            self.compact(max_growth=2)
+        newer = _newer_revisions(source.records(), self._current("retired_run"))
+        changed, found = measure(newer, articles=F.count("*"))
+        if found["articles"]:
+            records = source.records(_picker(changed) if run > 1 else None)
+            postings = corpus.postings(corpus.tokenized(records.where(~F.col("deleted"))))
+            numbered = postings.withColumn("run", F.lit(run))
+            self._postings.append(_shelved(numbered, found["articles"]), run)
+        elif self._postings.last_run() == run:
+            # What a stopped attempt left must not count for this run.
+            self._postings.append(_shelved(self._postings.read(0), 0), run)
         self._revisions.append(changed.withColumn("run", F.lit(run)), run)
 
-    def postings(self) -> DataFrame:
-        """token, pmid and occurrences for all current articles."""
+    def compact(self, max_growth: float = 1) -> None:
+        """Drop the retired postings, if with them the index is `max_growth` times its size."""
+        run = self._revisions.last_run()
+        sizes = self._revisions.read().agg(F.count("*"), F.count_if(F.isnull("retired_run")))
+        entries, articles = sizes.first()
+        if articles < entries >= max_growth * articles:
+            current = self._without_retired(self._postings.read(run))
+            self._postings.replace(_shelved(current, articles), run)
+            self._revisions.replace(self._current("run"), run)
+
+    def postings(self, tokens: DataFrame | None = None) -> DataFrame:
+        """token, pmid and occurrences for all current articles: all, or the shelves of `tokens`."""
         run = self._revisions.last_run()
         if not run:
             raise FileNotFoundError(f"no index has been built at {self._postings.path}")
-        postings = self._postings.read(run)
-        if run > 1:
-            postings = lookup_join(postings, self._retired(since=1), ["pmid", "run"], "left_anti")
-        return postings.select("token", "pmid", "occurrences")
+        shelves = self._postings.shelves(run)
+        counts = {1 << int(shelf.name).bit_length() - 1 for shelf in shelves}
+        if tokens is not None and counts - {1}:
+            slots = tokens.select(F.pmod(F.xxhash64("token"), max(counts))).distinct().collect()
+            wanted = {count + slot % count for count in counts for (slot,) in slots}
+            shelves = [shelf for shelf in shelves if int(shelf.name) in wanted]
+        postings = self._postings.read_shelves(shelves)
+        return (self._without_retired(postings) if run > 1 else postings).select(_POSTING)
 
     def lookup(self, token: str) -> DataFrame:
-        """The postings of one token. The sorted files let Parquet skip nearly all others."""
-        return self.postings().where(F.col("token") == token)
+        """The postings of one token. Within its shelves, Parquet skips nearly all others."""
+        wanted = self._postings.spark.range(1).select(F.lit(token).alias("token"))
+        return self.postings(wanted).where(F.col("token") == token)
 
     def changes(self) -> DataFrame:
-        """The postings that the last update inserted, updated or deleted."""
+        """The postings that the last update inserted, updated or deleted; ask before `compact`."""
         run = self._revisions.last_run()
         before = self._postings.read(run - 1)
         return corpus.posting_changes(
@@ -106,6 +167,14 @@ class WordIndex:
             new=self._postings.read(run).where(F.col("run") == run),
         )
 
+    def _current(self, run: str) -> DataFrame:
+        """Each article's indexed revision, and under the name `run` the run that indexed it."""
+        entries = self._revisions.read().groupBy("pmid")
+        return entries.agg(F.max("revision").alias("revision"), F.max("run").alias(run))
+
+    def _without_retired(self, postings: DataFrame) -> DataFrame:
+        return lookup_join(postings, self._retired(since=1), ["pmid", "run"], "left_anti")
+
     def _retired(self, since: int) -> DataFrame:
         """The pmid and run of the postings that updates from the run `since` on have retired."""
         entries = self._revisions.read().where(F.col("run") >= since)
@@ -148,17 +217,27 @@ def archive_abstracts(spark: SparkSession, abstracts: str, archive: str) -> Abst
     return store
 
 
+def open_abstracts(spark: SparkSession, location: str) -> AbstractArchive | Feed:
+    """The archive at a location, or the feed if it is a `.parquet` table."""
+    if is_table(location):
+        return Feed(read_input(spark, "abstracts", location))
+    if not last_run(spark, location):
+        raise FileNotFoundError(f"no abstracts have been archived at {location}")
+    return AbstractArchive(spark, location)
+
+
 def index_abstracts(spark: SparkSession, archive: str, index: str) -> WordIndex:
     """Build the word index, or bring it up to date, from an archive or a `.parquet` feed."""
-    if is_table(archive):
-        records = corpus.latest_revisions(read_input(spark, "abstracts", archive))
-    else:
-        records = AbstractArchive(spark, archive).records()
     store = WordIndex(spark, index)
-    store.update(records)
+    store.update(open_abstracts(spark, archive))
     return store
 
 
+def compact_index(spark: SparkSession, index: str) -> None:
+    """Write the word index again without the postings of revised and deleted articles."""
+    WordIndex(spark, index).compact()
+
+
 def index_citations(spark: SparkSession, links: str, index: str) -> CitationIndex:
     """Build the index of who cites whom."""
     store = CitationIndex(spark, index)

@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litcurate.functions.packages import MIRROR_ROOT
 from litcurate.operators.catalog import PATH_ORDER, live_catalog
 from litcurate.operators.hit_lists import found_articles
-from litcurate.operators.joins import prefilter
 from litcurate.operators.merge import control_figures, provenance, side_by_side
-from litcurate.plans.catalog import CATALOG_COLUMNS
+from litcurate.plans.all_columns import merge_all_columns
+from litcurate.plans.catalog import CATALOG_COLUMNS, DailyCatalog, read_lines
+from litcurate.plans.mirror import read_files
 from litcurate.scratch import materialize, observe
 from litcurate.session import run_together
 from litcurate.sinks.csv import write_csv
@@ -47,10 +49,25 @@ def merge_hits(
     output: str,
     order: str = PATH_ORDER,
     single_file: bool = False,
+    stored_catalog: bool = False,
+    all_columns: bool = False,
 ) -> DataFrame:
-    """Merge hit lists with the catalog of a mirror's manifests, replacing an earlier result."""
-    catalog = live_catalog(read_input(spark, "manifest_rows", manifests), order)
+    """Merge hit lists with the catalog of a mirror's manifests, replacing an earlier result.
+
+    `manifests` is a mirror that a sync keeps, a mirror on disk or a table of manifest lines. Any
+    other folder fails the job before it writes. With `stored_catalog` it is instead the output of a
+    catalog job or a daily run. `all_columns` carries every column of the manifests into the result;
+    a table must then be one of packages.
+    """
+    if stored_catalog and all_columns:
+        raise ValueError("a stored catalog has only the usual columns")
     found = provenance(read_input(spark, "hit_rows", hits))
+    if all_columns:
+        return merge_all_columns(manifests, found, output, order, single_file)
+    if stored_catalog:
+        catalog = DailyCatalog(spark, manifests).entries()
+    else:
+        catalog = live_catalog(read_lines(spark, manifests), order)
     return write_merged(catalog, found, output, single_file)
 
 
@@ -61,33 +78,36 @@ def merge_folders(
     output: str,
     shown_root: str | None = None,
     every_file: bool = False,
+    signed_ids: bool = False,
     single_file: bool = False,
 ) -> DataFrame:
     """Merge a folder of hit CSVs with a tree of manifest CSVs, reading both side by side.
 
     In the result, `shown_root` stands for the tree's root. With `every_file`, the folders hold
-    nothing else, and their files are read whatever they are called and however deep they lie.
+    nothing else, and their files are read whatever they are called and however deep they lie. With
+    `signed_ids`, any 64-bit integer in a manifest is a pmid, as it is in a hit list.
     """
     lines, hit_lines = run_together(
         spark,
-        lambda: read_manifest_tree(spark, manifests, shown_root, every_file),
+        lambda: read_manifest_tree(spark, manifests, shown_root, every_file, signed_ids),
         lambda: read_hit_lists(spark, hits, every_file),
     )
     return write_merged(live_catalog(lines), provenance(hit_lines), output, single_file)
 
 
 def copy_full_texts(
-    wanted: DataFrame, files: DataFrame, output: str, as_files: bool = False
+    wanted: DataFrame, mirror: str, output: str, as_files: bool = False
 ) -> DataFrame:
-    """Copy the files at the wanted articles' paths to `output/articles`.
+    """Copy the mirror's files at the wanted articles' paths to `output/articles`.
 
     Returns `output/report`, which says for each article whether it was 'copied' or is 'missing'.
     The mirror is thinned out where it lies, so unwanted texts are never shuffled. `as_files` also
     writes each text as a file of its own, under its path below `output/files`.
     """
     wanted = materialize(wanted.select("pmid", "article_path").dropna())
+    files = read_files(wanted.sparkSession, mirror, wanted.toDF("pmid", "file_path"))
     present = files.select(F.col("file_path").alias("article_path"), "content").dropna()
-    texts = wanted.join(prefilter(present, wanted, "article_path"), "article_path").withColumns(
+    texts = wanted.join(present, "article_path").withColumns(
         {"size_bytes": F.octet_length("content").cast("long"), "sha256": F.sha2("content", 256)}
     )
     copied = save_table(texts, f"{output}/articles")
@@ -113,7 +133,10 @@ def copy_full_texts(
 def export_articles(
     spark: SparkSession, manifests: str, hits: str, files: str, output: str, as_files: bool = False
 ) -> DataFrame:
-    """Copy the current full text of every article in the hit lists out of a mirror's files."""
-    catalog = live_catalog(read_input(spark, "manifest_rows", manifests))
+    """Copy the current full text of every article in the hit lists out of a mirror's files.
+
+    For a mirror that a sync keeps or one on disk, `manifests` and `files` are the same folder.
+    """
+    catalog = live_catalog(read_lines(spark, manifests, MIRROR_ROOT))
     wanted = catalog.join(found_articles(read_input(spark, "hit_rows", hits)), "pmid")
-    return copy_full_texts(wanted, read_input(spark, "mirror_files", files), output, as_files)
+    return copy_full_texts(wanted, files, output, as_files)

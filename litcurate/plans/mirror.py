@@ -7,19 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litcurate.functions.packages import mirror_path, path_group
-from litcurate.operators.joins import lookup_join
+from litcurate.operators.catalog import union_lines
+from litcurate.operators.joins import lookup_join, prefilter
 from litcurate.operators.packages import (
+    PACKAGE_KEY,
     file_changes,
     landed_packages,
     published_packages,
     sync_plan,
 )
 from litcurate.operators.ranking import last_per_key
-from litcurate.scratch import materialize, observe
-from litcurate.sinks.tables import Table
+from litcurate.plans.seed import Seed, group_shelf
+from litcurate.scratch import materialize, measure, observe
+from litcurate.sinks.tables import SHELF, ShelvedTable, Table
 from litcurate.sources.archives import MEMBER_FIELDS, parse_archives
 from litcurate.sources.documents import ACCEPTED, verdicts
-from litcurate.sources.inputs import read_input
+from litcurate.sources.files import with_content
+from litcurate.sources.inputs import is_table, read_input
+from litcurate.sources.manifests import manifest_lines
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +35,6 @@ NOT_FETCHED = "not_fetched"
 NO_MANIFEST = "no_manifest"
 BAD_ARCHIVE = "bad_archive"
 
-_STEP = ["run", "grp", "step"]
-_STEP_FIELDS = "run int, grp string, step int"
 _FILE_COLUMNS = ("file_path", "written_by", "size_bytes", "sha256", "content")
 _AFTER_ALL_MEMBERS = 2**31 - 1
 
@@ -46,25 +49,64 @@ def _all_earlier_steps(condition: Column) -> Column:
     return F.coalesce(F.bool_and(condition).over(earlier), F.lit(True))
 
 
+def _is_available() -> Column:
+    return F.col("has_manifest").eqNullSafe(True)
+
+
+def _outcome() -> Column:
+    sound = F.col("verdict").eqNullSafe(ACCEPTED)
+    return (
+        F.when(~_all_earlier_steps(sound), HELD_BACK)
+        .when(F.col("has_manifest").isNull(), NOT_FETCHED)
+        .when(~_is_available(), NO_MANIFEST)
+        .when(~sound, BAD_ARCHIVE)
+        .otherwise(LANDED)
+    )
+
+
+def _fetched(packages: DataFrame) -> DataFrame:
+    """Whether each package has a manifest, and a `fingerprint` that changes if it is replaced."""
+    archive = "archive_bytes" if "archive_bytes" in packages.columns else "archive_stamp"
+    return packages.select(
+        "manifest_name",
+        F.col("manifest_bytes").isNotNull().alias("has_manifest"),
+        F.xxhash64("manifest_bytes", F.isnull("manifest_bytes"), archive).alias("fingerprint"),
+    )
+
+
+def _as_files(members: DataFrame) -> DataFrame:
+    path = mirror_path(F.col("grp"), F.col("article_file"))
+    return members.where(F.col("verdict").isNull()).withColumn("file_path", path)
+
+
+def _near(files: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return files if wanted is None else prefilter(files, wanted, "file_path")
+
+
 class Mirror:
-    """A mirror kept as two tables, on top of an optional `seed` of files that it started with.
+    """A mirror kept as two tables, on top of the `seed` that it may have started with.
 
-    `members` holds the unpacked archives, written once and never shuffled. `packages` is written
-    after it and holds each planned package's outcome and manifest. A member is part of the mirror
-    only once its package is marked as landed there, and only until its group is next wiped. So a
-    sync costs what it brings in, whatever the size of the mirror, and a stop leaves no trace.
+    `members` holds the unpacked archives, each written once, in a folder per sync and group.
+    `packages` is written after it and holds each planned package's outcome and manifest. A member
+    is part of the mirror only once its package is marked as landed there, and only until its group
+    is next wiped. So a sync costs what it brings in, whatever the size of the mirror, a stop leaves
+    no trace, and a wiped snapshot is a set of whole folders that can be deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None) -> None:
-        self._seed = seed
-        self._members = Table(
-            spark, f"{path}/members", f"{_STEP_FIELDS}, {MEMBER_FIELDS}, verdict string"
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.seed = Seed(spark, f"{path}/seed")
+        self._members = ShelvedTable(
+            spark,
+            f"{path}/members",
+            f"unpacked_in int, grp string, manifest_name string, {MEMBER_FIELDS}, verdict string",
         )
         self._packages = Table(
             spark,
             f"{path}/packages",
-            f"{_STEP_FIELDS}, manifest_name string, wipe boolean, outcome string, "
-            "manifest_bytes binary",
+            "run int, grp string, step int, manifest_name string, wipe boolean, outcome string, "
+            "fingerprint long, unpacked_in int, verdict string, manifest_bytes binary",
         )
 
     def last_run(self) -> int:
@@ -77,47 +119,52 @@ class Mirror:
         """Land what the listings offer and the mirror lacks; return each package's outcome.
 
         A group with a new baseline is wiped first. Its packages land in order up to the first
-        bad one, and the other groups carry on.
+        bad one, and the other groups carry on. An archive that an earlier sync unpacked or rejected
+        is not opened again unless it has changed.
         """
         run = self.last_run() + 1
         if groups is not None:
             listings = listings.where(F.col("grp").isin(*groups))
         packages = packages.drop("grp")
-        fetched = packages.select(
-            "manifest_name", F.col("manifest_bytes").isNotNull().alias("has_manifest")
-        )
-        available = F.col("has_manifest").eqNullSafe(True)
-        plan = materialize(
-            sync_plan(published_packages(listings), landed_packages(self._manifest_files(run - 1)))
-            .join(fetched, "manifest_name", "left")
-            .withColumns({"run": F.lit(run), "unpack": available & _all_earlier_steps(available)})
-        )
-        due = lookup_join(packages, plan.where("unpack"), ["manifest_name"])
-        members = self._members.append(parse_archives(due, _STEP), run)
-
-        sound = F.col("verdict").eqNullSafe(ACCEPTED)
-        outcome = (
-            F.when(~_all_earlier_steps(sound), HELD_BACK)
-            .when(F.col("has_manifest").isNull(), NOT_FETCHED)
-            .when(~available, NO_MANIFEST)
-            .when(~sound, BAD_ARCHIVE)
-            .otherwise(LANDED)
+        is_due = _is_available() & _all_earlier_steps(_is_available())
+        is_unopened = F.col("due") & F.col("verdict").isNull()
+        plan, planned = measure(
+            self._plan(listings, packages).withColumns({"run": F.lit(run), "due": is_due}),
+            unopened=F.count_if(is_unopened),
+            wipes=F.count_if("wipe"),
         )
+        due = lookup_join(packages, plan.where("due"), ["manifest_name"])
+        wiped = plan.where("wipe").select("grp").distinct()
+        if planned["unopened"]:
+            plan = plan.join(self._unpack(due.where(is_unopened), run), "manifest_name", "left")
+            plan = plan.withColumns(
+                {name: F.coalesce(name, f"new_{name}") for name in ("unpacked_in", "verdict")}
+            )
+
         landed, bad = F.col("outcome") == LANDED, ~F.col("outcome").isin(LANDED, HELD_BACK)
         outcomes, figures = observe(
-            plan.join(verdicts(members, *_STEP), _STEP, "left")
-            .withColumn("outcome", outcome)
+            plan.withColumn("outcome", _outcome())
             .join(due.select("manifest_name", "manifest_bytes"), "manifest_name", "left")
             .withColumn("manifest_bytes", F.when(landed, F.col("manifest_bytes"))),
             planned=F.count("*"),
             landed=F.count_if(landed),
             bad=F.count_if(bad),
         )
-        stored = self._packages.append(outcomes, run)
+        if planned["wipes"] and run > 1:
+            others = lookup_join(self._packages.read(), wiped, ["grp"], "left_anti")
+            stored = self._packages.replace(union_lines([others, outcomes]), run)
+        else:
+            stored = self._packages.append(outcomes, run)
         log.info("landed %(landed)d of %(planned)d planned packages", figures.get)
         if figures.get["bad"]:
             log.warning("%d bad packages are listed in %s", figures.get["bad"], self._packages.path)
-        return stored.drop("manifest_bytes")
+        return stored.where(F.col("run") == run).drop("manifest_bytes")
+
+    def news(self, since: int) -> tuple[bool, bool]:
+        """Whether any package has landed, and whether any group was wiped, after a sync."""
+        later = self._packages.read().where(F.col("run") > since)
+        landed, wiped = later.agg(F.bool_or(F.col("outcome") == LANDED), F.bool_or("wipe")).first()
+        return bool(landed), bool(wiped)
 
     def wiped_groups(self, through: int | None = None) -> DataFrame:
         """The groups that have been rebuilt, each with the last run it was `wiped_in`."""
@@ -133,50 +180,118 @@ class Mirror:
         """The packages that syncs have landed and not wiped since, with their `manifest_path`."""
         packages = self._packages.read(through).where(F.col("outcome") == LANDED)
         path = mirror_path(F.col("grp"), F.col("manifest_name"))
-        if (self.last_run() if through is None else through) > 1:
-            packages = self.surviving(packages, through)
         return packages.withColumn("manifest_path", path)
 
-    def files(self, through: int | None = None) -> DataFrame:
-        """Each file's path, size, digest and content, and the package it was `written_by`."""
+    def still_held(self, of_seed: DataFrame) -> DataFrame:
+        """The seed's manifests, or lines, whose `manifest_path` was neither wiped nor landed on."""
+        landed = self.landed().select("manifest_path")
+        kept = lookup_join(of_seed, landed, ["manifest_path"], "left_anti")
+        origin = {"run": F.lit(0), "grp": path_group(F.col("manifest_path"))}
+        return self.surviving(kept.withColumns(origin))
+
+    def lines(self) -> DataFrame:
+        """The lines of all readable manifests that the mirror now holds."""
+        lines = manifest_lines(self.landed(), "manifest_path")
+        return union_lines([lines, self.still_held(self.seed.lines())]) if self.seed else lines
+
+    def files(self, through: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """Each file's path, size, digest and content, and the package it was `written_by`.
+
+        To read contents, name each `wanted` file_path. Nearly all other files are then left out
+        where they lie, before the newest version of each path is chosen.
+        """
         through = self.last_run() if through is None else through
-        versions = self._written(self.landed(through), through)
-        if self._seed is not None:
-            seed = _with_digest(self._seed_files(through))
+        versions = self._written(self.landed(through), through, wanted)
+        if self.seed:
+            seed = _with_digest(with_content(self._seed_files(through, wanted)))
             versions = versions.unionByName(seed, allowMissingColumns=True)
         return self._newest(versions) if through else versions.select(*_FILE_COLUMNS)
 
     def changes(self, run: int | None = None) -> DataFrame:
-        """The article files that a sync, by default the last, added, changed or removed."""
+        """The article files that a sync, by default the last, added, changed or removed.
+
+        This reads the state before that sync, so ask before deleting what it superseded.
+        """
         run = self.last_run() if run is None else run
         written = self._newest(self._written(self.landed(run).where(F.col("run") == run), run))
         wiped = self.wiped_groups(run).where(F.col("wiped_in") == run)
         return file_changes(self.files(run - 1), written, wiped)
 
-    def _seed_files(self, through: int) -> DataFrame:
-        grp = path_group(F.col("file_path")).alias("grp")
-        files = self._seed.select("file_path", "content", grp, F.lit(0).alias("run"))
+    def released(self) -> tuple[list[str], DataFrame]:
+        """The folders that hold nothing which the mirror still needs, and the files in them."""
+        stored = self.landed().unionByName(self._waiting(), allowMissingColumns=True)
+        needed = stored.select("unpacked_in", group_shelf(F.col("grp"))).distinct()
+        # Both sets are no larger than the number of folders, which the driver lists anyway.
+        in_use = set(map(tuple, needed.collect()))
+        wiped = {row[0] for row in self.wiped_groups().select(group_shelf(F.col("grp"))).collect()}
+        unpacked = [s for s in self._members.shelves(self.last_run()) if s[:2] not in in_use]
+        members = _as_files(self._members.read_shelves(unpacked))
+        folders, files = self.seed.of_groups(wiped)
+        folders += [shelf.path for shelf in unpacked]
+        return sorted(folders), members.select("file_path", "size_bytes").union(files)
+
+    def _plan(self, listings: DataFrame, packages: DataFrame) -> DataFrame:
+        """The packages to land, with what earlier syncs know of their archives.
+
+        A group whose rebuild stopped is planned from its beginning again. If that beginning is just
+        what the group holds, wiping would change nothing, and the rebuild goes on where it was.
+        """
+        through = self.last_run()
+        held = landed_packages(self._manifest_files(through))
+        plan = sync_plan(published_packages(listings), held)
+        plan = plan.join(_fetched(packages), "manifest_name", "left")
+        if not through:
+            return plan.unionByName(self._members.read(0).select("unpacked_in", "verdict"), True)
+        plan, landed = materialize(plan), self.landed().drop("manifest_bytes")
+        unplanned = landed.join(plan, [*PACKAGE_KEY, "step", "fingerprint"], "left_anti")
+        resumed = self.wiped_groups().join(unplanned.select("grp").distinct(), "grp", "left_anti")
+        not_wiped = F.lit(False).alias("wipe")
+        same = [*PACKAGE_KEY, "fingerprint"]
+        known = self._waiting().select(*same, not_wiped, "unpacked_in", "verdict")
+        return (
+            lookup_join(plan, resumed, ["grp"], "left")
+            .withColumn("wipe", F.col("wipe") & F.col("wiped_in").isNull())
+            .join(landed.select(*PACKAGE_KEY, not_wiped), [*PACKAGE_KEY, "wipe"], "left_anti")
+            .join(known, [*same, "wipe"], "left")
+        )
+
+    def _waiting(self) -> DataFrame:
+        """The packages that did not land when their group was last synced."""
+        packages = self._packages.read().drop("manifest_bytes")
+        last = packages.groupBy("grp").agg(F.max("run").alias("run"))
+        return lookup_join(packages.where(F.col("outcome") != LANDED), last, ["grp", "run"])
+
+    def _unpack(self, packages: DataFrame, run: int) -> DataFrame:
+        keys = ["manifest_name", "unpacked_in"]
+        stamped = packages.withColumn("unpacked_in", F.lit(run))
+        members = parse_archives(stamped, [*keys, "grp"], together="grp")
+        stored = self._members.append(members.withColumn(SHELF, group_shelf(F.col("grp"))), run)
+        return verdicts(stored, *keys).toDF("manifest_name", "new_unpacked_in", "new_verdict")
+
+    def _seed_files(self, through: int, wanted: DataFrame | None = None) -> DataFrame:
+        origin = {"grp": path_group(F.col("file_path")), "run": F.lit(0)}
+        files = _near(self.seed.files(), wanted).withColumns(origin)
         return self.surviving(files, through) if through else files
 
     def _manifest_files(self, through: int) -> DataFrame:
         """The paths among which the held manifests are, found without reading the members."""
         paths = self.landed(through).select(F.col("manifest_path").alias("file_path"))
-        if self._seed is not None:
-            paths = paths.union(self._seed_files(through).select("file_path"))
-        return paths
+        return paths.union(self._seed_files(through).select("file_path")) if self.seed else paths
 
-    def _written(self, packages: DataFrame, through: int) -> DataFrame:
+    def _written(
+        self, packages: DataFrame, through: int, wanted: DataFrame | None = None
+    ) -> DataFrame:
         """Every file that the packages wrote: their members, and after those their manifests."""
-        packages = packages.withColumnRenamed("manifest_name", "written_by")
-        unpacked = self._members.read(through).where(F.col("verdict").isNull())
-        articles = lookup_join(unpacked, packages.select(*_STEP, "written_by"), _STEP).withColumn(
-            "file_path", mirror_path(F.col("grp"), F.col("article_file"))
-        )
-        manifests = _with_digest(
-            packages.withColumnsRenamed({"manifest_path": "file_path", "manifest_bytes": "content"})
+        keys = ["unpacked_in", "manifest_name"]
+        members = _near(_as_files(self._members.read(through)), wanted)
+        articles = lookup_join(members, packages.select(*keys, "run", "step"), keys)
+        manifests = packages.withColumnsRenamed(
+            {"manifest_path": "file_path", "manifest_bytes": "content"}
         ).withColumn("member_no", F.lit(_AFTER_ALL_MEMBERS))
-        columns = [*_FILE_COLUMNS, *_STEP, "member_no"]
-        return articles.select(columns).union(manifests.select(columns))
+        written = union_lines([articles, _with_digest(_near(manifests, wanted))])
+        return written.withColumnRenamed("manifest_name", "written_by").select(
+            *_FILE_COLUMNS, "run", "step", "member_no"
+        )
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
@@ -184,9 +299,35 @@ class Mirror:
         return newest.select(*_FILE_COLUMNS)
 
 
-def open_mirror(spark: SparkSession, mirror: str, seed: str | None = None) -> Mirror:
-    """The mirror in the folder `mirror`, on top of the existing files at `seed`, if any."""
-    return Mirror(spark, mirror, read_input(spark, "mirror_files", seed) if seed else None)
+def open_mirror(
+    spark: SparkSession,
+    mirror: str,
+    seed: str | None = None,
+    seed_manifests: str | None = None,
+    copy_seed: bool = False,
+) -> Mirror:
+    """The mirror in the folder `mirror`. A new one starts from the seed, if one is given."""
+    store = Mirror(spark, mirror)
+    if seed or seed_manifests:
+        if store.last_run() and not store.seed:
+            raise ValueError(f"{mirror} has been synced without a seed and cannot take one now")
+        store.seed.plant(seed, seed_manifests, copy_seed)
+    return store
+
+
+def find_mirror(spark: SparkSession, location: str) -> Mirror | None:
+    """The mirror that a sync keeps at a location, or a daily run below it; None for any other."""
+    folders = [] if is_table(location) else [location, f"{location}/mirror"]
+    stores = (Mirror(spark, folder) for folder in folders)
+    return next((store for store in stores if store.seed or store.last_run()), None)
+
+
+def read_files(spark: SparkSession, location: str, wanted: DataFrame) -> DataFrame:
+    """The content at each `wanted` file_path, and at a few others, in a mirror of any form: one
+    that a sync keeps, a tree of files on disk, or a table."""
+    if mirror := find_mirror(spark, location):
+        return mirror.files(wanted=wanted)
+    return with_content(_near(read_input(spark, "mirror_files", location), wanted))
 
 
 def sync_mirror(
@@ -195,10 +336,17 @@ def sync_mirror(
     packages: str,
     mirror: str,
     seed: str | None = None,
+    seed_manifests: str | None = None,
     groups: Sequence[str] | None = None,
+    copy_seed: bool = False,
 ) -> Mirror:
-    """Bring a mirror up to date from fetched listing pages and packages, for some or all groups."""
-    store = open_mirror(spark, mirror, seed)
+    """Bring a mirror up to date from fetched listing pages and packages, for some or all groups.
+
+    The first sync may build on `seed`, an existing mirror on disk or as a table. `seed_manifests`
+    has the lines of its manifests if it does not hold their text. The mirror remembers both and
+    reads them where they lie, unless `copy_seed` takes them in.
+    """
+    store = open_mirror(spark, mirror, seed, seed_manifests, copy_seed)
     store.sync(
         read_input(spark, "listings", listings), read_input(spark, "packages", packages), groups
     )

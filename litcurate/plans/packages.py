@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litcurate.operators.packages import latest_members_counted
+from litcurate.operators.packages import latest_members_counted, member_contents
 from litcurate.plans.quarantine import quarantine
 from litcurate.session import run_together
-from litcurate.sinks.tables import save_table
+from litcurate.sinks.tables import load_table, save_table
 from litcurate.sizing import spread
 from litcurate.sources import documents
 from litcurate.sources.archives import parse_archives
@@ -19,8 +19,9 @@ def unpack_packages(
     """Unpack all archives to `output/unpacked`, quarantine the damaged ones, return the members.
 
     The full texts go straight from the archives to that table, which also has a `verdict` row per
-    archive. With `latest_only`, increments are then laid over baselines, and the newest content
-    of each path goes to `output/latest` and is returned.
+    archive. With `latest_only`, increments are then laid over baselines, and the table
+    `output/latest`, which names the newest member of each path, is returned instead.
+    `latest_contents` reads those members, so no text is written twice.
     """
     parsed = parse_archives(read_input(spark, "packages", packages))
     unpacked = save_table(parsed, f"{output}/unpacked")
@@ -31,6 +32,13 @@ def unpack_packages(
     return members
 
 
+def latest_contents(spark: SparkSession, output: str) -> DataFrame:
+    """The newest member of each path, with its content, that `unpack_packages` left in `output`."""
+    members = documents.records(load_table(spark, f"{output}/unpacked")).drop("document_bytes")
+    latest = load_table(spark, f"{output}/latest")
+    return member_contents(members, latest, ["manifest_name", "member_no"])
+
+
 def read_package_manifests(spark: SparkSession, packages: str, output: str) -> DataFrame:
     """Write all manifest lines to `output/lines`, and the rejected manifests' names beside them."""
     manifests = read_input(spark, "packages", packages).select("manifest_name", "manifest_bytes")

@@ -1,6 +1,7 @@
 """Run a term list against the word index and store each term's count and hits."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ class HitStore:
     """Hit lists under a key, each of which is replaced whole or not at all.
 
     Lists are appended with their run number. The table of searches is written last and names the
-    run that holds each key's current list, which may be empty.
+    run that holds each key's current list, which may be empty. Once half of the stored hits have
+    been replaced, the others are written again, so that the old parts can be deleted.
     """
 
     def __init__(
@@ -61,6 +63,10 @@ class HitStore:
         run = self.last_run() + 1
         self._hits.append(hits.withColumn("run", F.lit(run)), run)
         self._searches.append(searches.withColumn("run", F.lit(run)), run)
+        if run > 1:
+            current = self.hits()
+            if self._hits.read(run).count() >= 2 * current.count():
+                self._hits.replace(current, run)
 
     def searches(self) -> DataFrame:
         """One row per key, with the `run` that last searched it."""
@@ -97,12 +103,14 @@ def file_store(spark: SparkSession, path: str) -> HitStore:
     )
 
 
-def store_search(terms: DataFrame, postings: DataFrame, store: HitStore, mode: str) -> None:
+def store_search(
+    terms: DataFrame, postings_for: Callable[[DataFrame], DataFrame], store: HitStore, mode: str
+) -> None:
     """Search the terms and replace their counts and hits in the store."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     syntax = word_clauses if mode == WORDS else alternative_clauses
-    hits = materialize(find_in_index(terms, postings, syntax))
+    hits = materialize(find_in_index(terms, postings_for, syntax))
     counted = counts.hit_counts(terms, hits)
     if mode == PRUNED:
         decided = counts.prune(counted)
@@ -162,8 +170,8 @@ def search_terms(
     term to `output/summaries`: the folders that the merge and the coverage report read.
     """
     store = term_store(spark, output)
-    postings = WordIndex(spark, index).postings()
-    store_search(read_input(spark, "query_terms", terms), postings, store, mode)
+    postings_for = WordIndex(spark, index).postings
+    store_search(read_input(spark, "query_terms", terms), postings_for, store, mode)
     if hit_lists:
         log.info("wrote %d hit lists", export_hit_lists(store, f"{output}/csv"))
     if summaries:

@@ -9,6 +9,7 @@ from litcurate.operators.catalog import live_catalog
 from litcurate.operators.corpus import current_articles, tokenized
 from litcurate.operators.merge import attach_catalog, term_provenance
 from litcurate.operators.search import find_articles
+from litcurate.plans.catalog import read_lines
 from litcurate.plans.quarantine import quarantine
 from litcurate.scratch import materialize
 from litcurate.sinks.csv import write_csv
@@ -53,7 +54,7 @@ def build_corpus(
     disorders = records(parse_ontology(read_input(spark, "ontology_files", ontology)))
     terms = materialize(classification.disorder_terms(disorders))
     articles = tokenized(current_articles(read_input(spark, "abstracts", abstracts)))
-    catalog = live_catalog(read_input(spark, "manifest_rows", manifests))
+    catalog = live_catalog(read_lines(spark, manifests))
     located = attach_catalog(term_provenance(find_articles(terms, articles)), catalog)
     corpus = save_table(
         located.select("pmid", "n_terms", "queries", "license", "article_path"), f"{output}/corpus"

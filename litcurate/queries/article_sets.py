@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from litcurate.operators import article_sets
+from litcurate.plans.article_archive import archive_sets
 from litcurate.plans.compaction import ArticleStore, compact_sets, record_membership
 from litcurate.scratch import new_folder
 from litcurate.sources.tables import arrived_before, read_table, table_location
@@ -68,3 +69,10 @@ def compact_new_sets(
 def compaction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per set, how many copies compaction keeps and how many others differ in title."""
     return article_sets.savings(parse_article_sets(_sets(spark, data_dir), with_xml=False))
+
+
+def archive_article_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest copy of each article as a typed record, as stored by the archive job."""
+    sets = table_location(data_dir, "article_sets")
+    stored = archive_sets(spark, sets, new_folder(spark, "archive")).articles()
+    return stored.select("pmid", *_COPY, "abstract", "journal", "pub_year")

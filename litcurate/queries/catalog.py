@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcurate.functions.packages import mirror_path
+from litcurate.functions.packages import mirror_path, package_date
 from litcurate.operators import catalog, corpus, history, merge
 from litcurate.plans.catalog import build_catalog, build_history
 from litcurate.plans.merge import export_articles, merge_hits
@@ -39,6 +39,23 @@ def live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*_LINE, "accession_id", "article_file", "license", "article_path")
 
 
+def catalog_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalog when an article's newest package wins, whatever its group."""
+    manifests = table_location(data_dir, "manifest_rows")
+    stored = build_catalog(spark, manifests, new_folder(spark, "catalog"), catalog.DATE_ORDER)
+    day = package_date(F.col("manifest_path")).alias("package_date")
+    return stored.select(
+        "pmid", day, *_LINE[1:], "accession_id", "article_file", "license", "article_path"
+    )
+
+
+def merge_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the merge of the fetched manifests with the hit lists, one per row."""
+    packages, hits = (table_location(data_dir, table) for table in ("packages", "hit_rows"))
+    merged = merge_hits(spark, packages, hits, new_folder(spark, "merge"), all_columns=True)
+    return merged.select("pmid", F.explode("fields").alias("column_name", "value"))
+
+
 def all_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held manifest lines together with the fetched ones, which have not landed yet."""
     path = mirror_path(F.col("grp"), F.col("manifest_name"))

@@ -44,6 +44,13 @@ LIVE_CATALOG = f"""{_VIEWS}
     SELECT pmid, manifest_path, line_no, accession_id, article_file, license, article_path
     FROM entries"""
 
+CATALOG_BY_DATE = f"""{_VIEWS}
+    SELECT pmid, package_date, manifest_path, line_no, accession_id, article_file, license,
+        article_path
+    FROM lines
+    QUALIFY {_LIVE} AND row_number() OVER (
+        PARTITION BY pmid ORDER BY package_date DESC NULLS LAST, {_LAST_FIRST}) = 1"""
+
 LATEST_LINES = f"{_VIEWS} SELECT pmid, manifest_path, line_no, retracted FROM winners"
 UNRETRACTED_LINES = f"{_VIEWS} SELECT pmid, manifest_path, line_no FROM entries"
 ARTICLE_PATHS = f"{_VIEWS} SELECT pmid, manifest_path, line_no, article_path FROM lines"

@@ -9,6 +9,8 @@ from litcurate.operators.joins import lookup_join
 from litcurate.plans import mirror
 from litcurate.plans import packages as jobs
 from litcurate.plans.catalog import refresh_catalog
+from litcurate.plans.merge import export_articles, merge_hits
+from litcurate.plans.storage import reclaim_space
 from litcurate.scratch import new_folder
 from litcurate.sources.tables import read_table, table_location
 
@@ -19,13 +21,14 @@ def _of_kind(described: DataFrame, kind: str) -> DataFrame:
     return described.where(F.col("kind") == kind).select("grp", "manifest_name", "package_date")
 
 
-def _synced(spark: SparkSession, data_dir: str) -> mirror.Mirror:
+def _synced(spark: SparkSession, data_dir: str, **options: str | bool) -> mirror.Mirror:
     return mirror.sync_mirror(
         spark,
         listings=table_location(data_dir, "listings"),
         packages=table_location(data_dir, "packages"),
         mirror=new_folder(spark, "mirror"),
         seed=table_location(data_dir, "mirror_files"),
+        **options,
     )
 
 
@@ -114,9 +117,8 @@ def sync_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each package that a sync planned, to see what must be fetched again."""
-    store = mirror.Mirror(
-        spark, new_folder(spark, "mirror"), seed=read_table(spark, data_dir, "mirror_files")
-    )
+    seed = table_location(data_dir, "mirror_files")
+    store = mirror.open_mirror(spark, new_folder(spark, "mirror"), seed)
     listings, fetched = (read_table(spark, data_dir, table) for table in ("listings", "packages"))
     return store.sync(listings, fetched).select("grp", "manifest_name", "step", "outcome")
 
@@ -151,3 +153,20 @@ def daily_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         seed_manifests=table_location(data_dir, "manifest_rows"),
     )
     return refreshed.select("pmid", "manifest_path", "line_no", "license", "article_path")
+
+
+def sync_merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each found article after the three commands sync, merge and export."""
+    lines, hits = (table_location(data_dir, table) for table in ("manifest_rows", "hit_rows"))
+    store = _synced(spark, data_dir, seed_manifests=lines).path
+    merged = merge_hits(spark, store, hits, new_folder(spark, "merge"))
+    report = export_articles(spark, store, hits, store, new_folder(spark, "export"))
+    status = F.coalesce("status", F.lit("no_full_text")).alias("status")
+    return merged.join(report.drop("article_path"), "pmid", "left").select(
+        "pmid", "queries", "manifest_path", "license", "article_path", status, *_DIGEST
+    )
+
+
+def reclaim_mirror_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group, the files that a sync releases for deletion and those that stay."""
+    return reclaim_space(spark, _synced(spark, data_dir, copy_seed=True).path)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from litcurate.functions.terms import KEYWORD, has_keyword, hit_file, word_clauses
 from litcurate.functions.text import ascii_fold
 from litcurate.operators import corpus, counts, diagnostics, search
-from litcurate.plans import indexes
+from litcurate.plans import full_texts, indexes
 from litcurate.plans import search as jobs
-from litcurate.plans.curate import curate
+from litcurate.plans.curate import Curation, curate
 from litcurate.scratch import new_folder
 from litcurate.sources.hit_lists import read_hit_lists
 from litcurate.sources.tables import arrived_before, read_table, table_location
@@ -70,8 +70,8 @@ def update_search_index(
     feed = read_table(spark, data_dir, "abstracts")
     index = indexes.WordIndex(spark, new_folder(spark, "index"))
     early = arrived_before("received_at", cut)
-    index.update(corpus.latest_revisions(feed.where(early)))
-    index.update(corpus.latest_revisions(feed.where(~early)))
+    index.update(indexes.Feed(feed.where(early)))
+    index.update(indexes.Feed(feed.where(~early)))
     return index.changes()
 
 
@@ -179,3 +179,25 @@ def curate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         seed_manifests=table_location(data_dir, "manifest_rows"),
     )
     return merged.select("pmid", "queries", "manifest_path", "license", "article_path")
+
+
+def curate_next_run(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 2, 1)
+) -> DataFrame:
+    """What changes in a corpus curated at `cut` when the packages and later abstracts arrive."""
+    seeds = (table_location(data_dir, table) for table in ("mirror_files", "manifest_rows"))
+    tables = ("abstracts", "citation_links", "query_terms", "listings", "packages")
+    feed, links, terms, listings, packages = (read_table(spark, data_dir, t) for t in tables)
+    curation = Curation(spark, new_folder(spark, "curate"), *seeds)
+    early = arrived_before("received_at", cut)
+    curation.run(feed.where(early), links, terms)
+    curation.run(feed.where(~early), links, terms, server=(listings, packages))
+    return curation.changes()
+
+
+def search_full_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hits of all terms in the bodies of the mirrored full texts."""
+    tables = ("manifest_rows", "mirror_files", "abstracts", "query_terms")
+    inputs = (table_location(data_dir, table) for table in tables)
+    store = full_texts.search_full_texts(spark, *inputs, new_folder(spark, "full-texts"))
+    return store.hits().drop("run")

@@ -42,6 +42,11 @@ def prune_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.work_list(term_counts(spark, data_dir))
 
 
+def prune_keyword_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list when only terms with the keyword may be dropped for having equal counts."""
+    return counts.work_list(term_counts(spark, data_dir), only_flagged=True)
+
+
 def prune_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles lost by dropping searches merely for having another's count."""
     hits = read_table(spark, data_dir, "hit_rows")

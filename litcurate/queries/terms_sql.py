@@ -1,19 +1,33 @@
 """DuckDB statements of the results in `terms`, and the text rules that other statements use."""
 
-from litcurate.functions.text import SPELLINGS
+import unicodedata
 
+# Letters and punctuation that are spelled out, each followed by its ASCII spelling. The statements
+# keep this list apart from the library's table, so that a slip in either one shows.
+_SPELLED_OUT = (
+    "ßss æae œoe øo łl đd αa βb γg δd εe ζz ηe θth ιi κk λl μm νn ξx οo πp ρr ςs σs τt υu φph χkh "
+    "ψps ωo –- ’'"
+)
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
+
+def _accented_letters() -> tuple[str, str]:
+    """All characters that decompose into an ASCII letter and marks, and those letters."""
+    bases = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in range(128, 0xD800)}
+    accented = {letter: base for letter, base in bases.items() if base.isascii() and base.isalpha()}
+    return "".join(accented), "".join(accented.values())
+
+
+_ACCENTED, _UNACCENTED = _accented_letters()
 
 
 def fold(text: str) -> str:
     """The expression `text` in its ASCII spelling."""
-    short = sorted((c for c in SPELLINGS if len(SPELLINGS[c]) < 2), key=lambda c: not SPELLINGS[c])
-    for letter in sorted(SPELLINGS.keys() - short):
-        text = f"replace({text}, '{letter}', '{SPELLINGS[letter]}')"
-    spellings = "".join(SPELLINGS[letter] for letter in short)
-    return f"translate({text}, {_quoted(''.join(short))}, {_quoted(spellings)})"
+    for entry in _SPELLED_OUT.replace("'", "''").split():
+        capital = "ẞ" if entry[0] == "ß" else entry[0].upper()
+        text = f"replace({text}, '{entry[0]}', '{entry[1:]}')"
+        text = f"replace({text}, '{capital}', '{entry[1:].upper()}')"
+    unaccented = f"translate({text}, '{_ACCENTED}\N{NO-BREAK SPACE}', '{_UNACCENTED} ')"
+    return rf"regexp_replace({unaccented}, '[\x{{300}}-\x{{36F}}]', '', 'g')"
 
 
 def slug(term: str) -> str:

@@ -1,11 +1,15 @@
 """CSV exports: UTF-8, with a header, doubled quotes, and values exactly as they are."""
 
+import csv
+import io
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from litcurate.sinks import parts
 from litcurate.sinks.files import concatenate_csv, write_text_files
+from litcurate.sizing import task_count
 
 _FORMAT = {
     "header": True,
@@ -15,6 +19,8 @@ _FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Lists hold few of all ids, and even a block with all of these is only some megabytes.
+_IDS_PER_BLOCK = 1 << 20
 
 
 def csv_line(*values: Column) -> Column:
@@ -37,10 +43,34 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> str:
     """
     folder = parts.new_part(rows.sparkSession, path, parts.FULL)
     parts.part_writer(rows).options(**_FORMAT, **_UNTRIMMED).csv(folder)
-    if not single_file:
-        return folder
+    return _strung_together(rows.sparkSession, folder, path) if single_file else folder
+
+
+def write_records(
+    records: DataFrame, headings: list[str], path: str, single_file: bool = False
+) -> str:
+    """As `write_csv`, for rows of a unique integer and an array of values under `headings`.
+
+    Headings may be any text and may differ only in case, which column names cannot.
+    """
+    spark, header = records.sparkSession, io.StringIO()
+    csv.writer(header).writerow(headings)
+    key, values = (records[column] for column in records.columns)
+    lines = records.select(
+        F.format_string("part-%05d.csv", F.pmod(F.hash(key), task_count(spark))).alias("name"),
+        key.alias("line_no"),
+        F.array_join(F.transform(values, lambda value: csv_line(value)), ",").alias("line"),
+    )
+    first_file = spark.range(1).select(F.lit("part-00000.csv"), "id", F.lit(None))
+    folder = parts.new_part(spark, path, parts.FULL)
+    write_text_files(lines.union(first_file), folder, header.getvalue().removesuffix("\r\n"))
+    parts.mark_complete(spark, folder)
+    return _strung_together(spark, folder, path) if single_file else folder
+
+
+def _strung_together(spark: SparkSession, folder: str, path: str) -> str:
     file = path.rstrip("/").removesuffix("_csv") + ".csv"
-    concatenate_csv(rows.sparkSession, folder, file)
+    concatenate_csv(spark, folder, file)
     return file
 
 
@@ -60,4 +90,4 @@ def write_hit_lists(hits: DataFrame, folder: str) -> int:
         F.col("pmid").alias("line_no"),
         F.col("pmid").cast("string").alias("line"),
     )
-    return write_text_files(lines.distinct(), folder, "PMID")
+    return write_text_files(lines.distinct(), folder, "PMID", block=_IDS_PER_BLOCK)

@@ -70,17 +70,19 @@ def write_files(blocks: DataFrame, folder: str, header: bytes = b"", nested: boo
     return counts.agg(F.zeroifnull(F.sum("files"))).first()[0]
 
 
-def write_text_files(lines: DataFrame, folder: str, header: str, nested: bool = False) -> int:
+def write_text_files(
+    lines: DataFrame, folder: str, header: str, nested: bool = False, block: int = _LINES_PER_BLOCK
+) -> int:
     """Write `(name, line_no, line)` rows as UTF-8 files that start with a header line.
 
     Line numbers are unique within a file and may have gaps. A null line only makes sure that
-    its file exists. Lines are sorted and joined in bounded blocks all over the cluster, which
-    leaves the task of a very long file nothing to do but copy bytes.
+    its file exists. Lines are sorted and joined all over the cluster, `block` numbers at a time,
+    which leaves the task of a very long file nothing to do but copy bytes.
     """
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     blocks = (
         lines.withColumn("line", F.concat("line", F.lit("\n")))
-        .groupBy("name", F.expr(f"line_no div {_LINES_PER_BLOCK}").alias("block_no"))
+        .groupBy("name", F.expr(f"line_no div {block}").alias("block_no"))
         .agg(F.array_join(in_order["line"], "").alias("content"))
     )
     return write_files(blocks, folder, f"{header}\n".encode(), nested)

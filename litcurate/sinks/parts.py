@@ -1,12 +1,13 @@
 """Outputs as numbered folders that never change once they are complete.
 
 Every write goes to a new subfolder `RUN-ATTEMPT-KIND` and counts only when Spark has put its
-`_SUCCESS` mark there. A `full` part replaces all earlier runs, an `add` part extends them, and a
-later attempt at the same run replaces the earlier attempt. So a reader never sees half a write,
-a job can read the output that it is replacing, and nothing has to be deleted. An output has one
-writer at a time.
+`_SUCCESS` mark there. A `full` part replaces all earlier runs, an `add` part extends them, a
+`sinceN` part replaces those from run N on, and a later attempt at the same run replaces the earlier
+attempt. So a reader never sees half a write, a job can read the output that it is replacing, and
+nothing has to be deleted. An output has one writer at a time.
 """
 
+import math
 import re
 from typing import NamedTuple
 
@@ -17,9 +18,10 @@ from litcurate.filesystem import child_names, exists, touch
 
 FULL = "full"
 ADD = "add"
+SINCE = "since"
 
 _COMPLETE = "_SUCCESS"
-_PART_NAME = re.compile(rf"([0-9]+)-([0-9]+)-({FULL}|{ADD})")
+_PART_NAME = re.compile(rf"([0-9]+)-([0-9]+)-({FULL}|{ADD}|{SINCE}[0-9]+)")
 
 
 class Part(NamedTuple):
@@ -30,6 +32,18 @@ class Part(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def first_run(self) -> int:
+        """The earliest run that this part stands for."""
+        if self.kind.startswith(SINCE):
+            return int(self.kind.removeprefix(SINCE))
+        return self.run if self.kind == ADD else 0
+
+
+def is_part(name: str) -> bool:
+    """Whether a folder's name is that of a part."""
+    return bool(_PART_NAME.fullmatch(name))
+
 
 def _newest_first(spark: SparkSession, output: str) -> list[Part]:
     names = filter(None, map(_PART_NAME.fullmatch, child_names(spark, output)))
@@ -39,14 +53,12 @@ def _newest_first(spark: SparkSession, output: str) -> list[Part]:
 
 def live_parts(spark: SparkSession, output: str, through: int | None = None) -> list[Part]:
     """The parts that make up an output, now or `through` an earlier run, oldest first."""
-    live: dict[int, Part] = {}
+    live, covered = [], math.inf if through is None else through + 1
     for part in _newest_first(spark, output):
-        wanted = part.run not in live and (through is None or part.run <= through)
-        if wanted and exists(spark, f"{part.path}/{_COMPLETE}"):
-            live[part.run] = part
-            if part.kind == FULL:
-                break
-    return sorted(live.values())
+        if part.run < covered and exists(spark, f"{part.path}/{_COMPLETE}"):
+            live.append(part)
+            covered = part.first_run
+    return live[::-1]
 
 
 def current_part(spark: SparkSession, output: str) -> str:
@@ -54,7 +66,9 @@ def current_part(spark: SparkSession, output: str) -> str:
     live = live_parts(spark, output)
     if not live:
         raise FileNotFoundError(f"nothing complete has been written to {output}")
-    return live[-1].path
+    if len(live) > 1:
+        raise ValueError(f"{output} is kept in several parts; read it through its store's class")
+    return live[0].path
 
 
 def superseded_parts(spark: SparkSession, output: str) -> list[str]:

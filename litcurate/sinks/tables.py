@@ -1,15 +1,18 @@
 """Parquet tables that can be replaced, appended to and upserted, and that survive a stop."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from litcurate.filesystem import child_names, folder_size
 from litcurate.sinks import parts
 
-# A keyed table is rewritten as one part when it has grown to this many.
+# The newest parts of a keyed table are merged when it has grown to this many.
 MAX_PARTS = 16
+SHELF = "shelf"
 
 
 class Table:
@@ -39,12 +42,22 @@ class Table:
         """The number of the newest complete write; 0 for a table that was never written."""
         return parts.last_run(self.spark, self.path)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The current rows, or those that were current after the run `through`."""
+    def read(
+        self, through: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows, or those that were current after the run `through`.
+
+        `only` picks the wanted keys where the rows lie, so that no others are shuffled to be
+        resolved.
+        """
         folders = [part.path for part in parts.live_parts(self.spark, self.path, through)]
-        rows = self._scan(folders)
+        rows = only(self._scan(folders)) if only else self._scan(folders)
         return self._resolve(rows) if self._resolve and len(folders) > 1 else rows
 
+    def read_unresolved(self) -> DataFrame:
+        """All rows of the parts, replaced ones included. This never shuffles."""
+        return self._scan([part.path for part in parts.live_parts(self.spark, self.path)])
+
     def append(self, rows: DataFrame, run: int | None = None) -> DataFrame:
         """Add rows, in place of any earlier attempt at `run`, and return them as stored.
 
@@ -65,22 +78,67 @@ class Table:
         return self._write(rows, parts.FULL, run)
 
     def _compact(self, through: int) -> None:
+        """Merge from the oldest part on that the later ones outweigh together.
+
+        A large part thus waits until as much has been written after it, and a row is rewritten
+        only a logarithmic number of times.
+        """
         live = parts.live_parts(self.spark, self.path, through)
-        if len(live) >= MAX_PARTS:
-            self.replace(self.read(through), live[-1].run)
+        if len(live) < MAX_PARTS:
+            return
+        sizes = [folder_size(self.spark, part.path) for part in live]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        merged = live[next(outweighed, -2) :]
+        kind = parts.FULL if merged == live else f"{parts.SINCE}{merged[0].first_run}"
+        self._write(self._resolve(self._scan([part.path for part in merged])), kind, live[-1].run)
 
     def _write(self, rows: DataFrame, kind: str, run: int | None) -> DataFrame:
         folder = parts.new_part(self.spark, self.path, kind, run)
-        parts.part_writer(rows.to(self.schema)).parquet(folder)
+        self._writer(rows).parquet(folder)
         return self._scan([folder])
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return parts.part_writer(rows.to(self.schema))
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders)
+            return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(nulls).where(F.lit(False))
 
 
+class Shelf(NamedTuple):
+    """One subfolder of the part of one run."""
+
+    run: int
+    name: str
+    path: str
+
+
+class ShelvedTable(Table):
+    """A table whose rows go to subfolders of their part, as a column `SHELF` says on writing.
+
+    Each shelf can be read without the others, or deleted when nothing on it is needed any more.
+    """
+
+    def shelves(self, through: int | None = None) -> list[Shelf]:
+        """The shelves that are there."""
+        return [
+            Shelf(part.run, name.removeprefix(f"{SHELF}="), f"{part.path}/{name}")
+            for part in parts.live_parts(self.spark, self.path, through)
+            for name in child_names(self.spark, part.path)
+            if name.startswith(f"{SHELF}=")
+        ]
+
+    def read_shelves(self, shelves: list[Shelf]) -> DataFrame:
+        """The rows on some shelves."""
+        return self._scan([shelf.path for shelf in shelves])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        shelved = rows.to(StructType([*self.schema, rows.schema[SHELF]]))
+        return parts.part_writer(shelved).partitionBy(SHELF)
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the new content of the table at `path`, and return them as stored."""
     return Table(rows.sparkSession, path, rows.schema).replace(rows)

@@ -11,10 +11,12 @@ from litcurate.filesystem import file_size
 BROADCAST_SETTING = "spark.litcurate.broadcastBytes"
 TINY_INPUT_SETTING = "spark.litcurate.tinyInputBytes"
 ROWS_PER_SALT_SETTING = "spark.litcurate.rowsPerSalt"
+ARTICLES_PER_SHELF_SETTING = "spark.litcurate.articlesPerShelf"
 
 _DEFAULT_BROADCAST_BYTES = 128 << 20
 _DEFAULT_TINY_INPUT_BYTES = 2 << 20
 _DEFAULT_ROWS_PER_SALT = 50_000
+_DEFAULT_ARTICLES_PER_SHELF = 100_000
 _SPLIT_BYTES = 128 << 20
 _MAX_FILES_TO_SIZE = 64
 _ROW_OVERHEAD_BYTES = 48
@@ -31,6 +33,11 @@ def rows_per_salt(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
 
 
+def articles_per_shelf(spark: SparkSession) -> int:
+    """The word index gets one shelf, a share of all tokens, for so many articles."""
+    return int(spark.conf.get(ARTICLES_PER_SHELF_SETTING, str(_DEFAULT_ARTICLES_PER_SHELF)))
+
+
 def row_bytes(schema: T.StructType) -> Column:
     """The memory, in bytes and with overheads, that one row takes in a broadcast table."""
     total = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(schema)).cast("long")
@@ -62,10 +69,10 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(rows: DataFrame, unique_key: str | None = None) -> DataFrame:
+def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
     """Deal out an input of a single split over all cores, ahead of costly work per row."""
     if not reads_at_most(rows, _SPLIT_BYTES):
         return rows
     # Named once, the key could make this look like a repeat of the last shuffle, which Spark drops.
-    keys = [unique_key, unique_key] if unique_key else []
+    keys = [key, key] if key else []
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

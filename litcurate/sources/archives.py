@@ -52,6 +52,7 @@ def parse_archives(
     packages: DataFrame,
     keep: Sequence[str] = ("manifest_name", "grp"),
     with_content: bool = True,
+    together: str | None = None,
 ) -> DataFrame:
     """A verdict per archive and a record per regular file, numbered in archive order.
 
@@ -59,4 +60,4 @@ def parse_archives(
     only names, sizes and digests leave the task.
     """
     parser = partial(_members, with_content=with_content)
-    return parse_documents(packages, "archive_bytes", parser, MEMBER_FIELDS, keep)
+    return parse_documents(packages, "archive_bytes", parser, MEMBER_FIELDS, keep, together)

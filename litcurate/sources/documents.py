@@ -92,13 +92,19 @@ def arrow_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.Recor
 
 
 def parse_documents(
-    documents: DataFrame, column: str, parser: Parser, fields: str, keep: Sequence[str]
+    documents: DataFrame,
+    column: str,
+    parser: Parser,
+    fields: str,
+    keep: Sequence[str],
+    together: str | None = None,
 ) -> DataFrame:
     """Run `parser`, which yields tuples of `fields`, over each document in `column`.
 
     The result has one row per document with its `verdict`, and one row per record of an accepted
     document. All rows carry the `keep` columns and `document_bytes`. `records`, `verdicts` and
-    `rejected` take the result apart, so one pass feeds both the data and the quarantine.
+    `rejected` take the result apart, so one pass feeds both the data and the quarantine. A small
+    table is dealt out over the cores, by the column `together` if one is named.
     """
     record_fields = StructType.fromDDL(fields).fields
     kept_fields = [documents.schema[name] for name in keep]
@@ -116,7 +122,7 @@ def parse_documents(
         return arrow_batches(rows, arrow_schema)
 
     if column in documents.columns:
-        sources = spread(documents.select(*keep, F.col(column).cast("binary")))
+        sources = spread(documents.select(*keep, F.col(column).cast("binary")), together)
     else:
         # A row that names a file says nothing about how much work the file is.
         locations = documents.select(*keep, f"{column}_location")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from litcurate.filesystem import ESCAPED_FOLDER, NAME_SUFFIX, locate, open_location, qualify
 from litcurate.sizing import task_count
+from litcurate.sources.documents import arrow_batches
 
 _ENTRY = "path string, is_folder boolean, size_bytes long, modified_at timestamp_ntz, name string"
 _UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.unfinished")
@@ -48,11 +49,11 @@ def _entries(root: str, path: str, levels: float, nested: bool) -> Iterator[dict
         }
 
 
-def list_files(spark: SparkSession, folder: str, depth: float = 1) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, depth: float = 1, trunk: int = 1) -> DataFrame:
     """The files down to `depth` levels below a folder: name, location, size_bytes, modified_at.
 
     At depth 1 a name is the file's own. In a tree it is the path from `folder`, starting with a
-    slash, and the subfolders are listed in parallel.
+    slash, and the subfolders that lie `trunk` levels down are listed in parallel.
     """
     root = qualify(spark, folder)
     nested = depth > 1
@@ -70,9 +71,33 @@ def list_files(spark: SparkSession, folder: str, depth: float = 1) -> DataFrame:
         return entries.mapInArrow(expand, _ENTRY)
 
     top = F.from_json(F.lit('{"path": "", "is_folder": true}'), _ENTRY)
-    entries = open_folders(spark.range(0, 1, 1, 1).select(top.alias("top")).select("top.*"), 1)
-    if nested:
-        entries = open_folders(entries.repartition(task_count(spark)), depth - 1)
+    entries = open_folders(spark.range(0, 1, 1, 1).select(top.alias("top")).select("top.*"), trunk)
+    if depth > trunk:
+        entries = open_folders(entries.repartition(task_count(spark)), depth - trunk)
     return entries.where(~F.col("is_folder")).select(
         "name", F.concat(F.lit(root), "path").alias("location"), "size_bytes", "modified_at"
     )
+
+
+def _read_whole(location: str) -> tuple[bytes]:
+    with open_location(location) as stream:
+        return (stream.read(),)
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Put the `content` of listed files in place of their `location`; a table has it already.
+
+    Narrow the files down first, since only those are opened.
+    """
+    if "content" in files.columns:
+        return files
+
+    @F.arrow_udf("binary")
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        schema = pa.schema({"content": pa.binary()})
+        for locations in batches:
+            for batch in arrow_batches(map(_read_whole, locations.to_pylist()), schema):
+                yield batch["content"]
+
+    dealt = files.repartition(task_count(files.sparkSession))
+    return dealt.withColumn("content", contents("location")).drop("location")

@@ -3,7 +3,7 @@
 A location that ends in `.parquet` is a table. Any other location is read as raw files:
 
     listings, packages   a copy of the server: `oa_GRP/xml/` with `*.html` pages and packages
-    mirror_files         a mirror on disk
+    mirror_files         a mirror on disk, whose files are listed but not yet opened
     manifest_rows        a mirror on disk, of which only the manifests are read
     ontology_files       a folder of `*.xml`, optionally in one `yyyy-mm-dd` subfolder per release
     query_terms          a CSV file or export, with the terms in its first column
@@ -12,10 +12,11 @@ A location that ends in `.parquet` is a table. Any other location is read as raw
     article_sets         a folder of `*.xml`
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcurate.filesystem import qualify
 from litcurate.functions.packages import (
     ARCHIVE_SUFFIX,
     MANIFEST_SUFFIX,
@@ -25,11 +26,14 @@ from litcurate.functions.packages import (
 )
 from litcurate.scratch import materialize
 from litcurate.sinks.parts import live_parts
-from litcurate.sources.files import list_files
+from litcurate.sources.files import list_files, with_content
 from litcurate.sources.hit_lists import read_hit_lists
 from litcurate.sources.manifests import read_manifest_tree
 from litcurate.sources.tables import read_parquet
 
+# A group's packages and article folders lie this far below the root: `oa_GRP/xml/NAME`.
+_GROUP_DEPTH = 3
+
 
 def _files(spark: SparkSession, folder: str, suffix: str, depth: int = 1) -> DataFrame:
     """A stored listing: every step of a job sees the same files, and Spark knows how many."""
@@ -43,20 +47,20 @@ def read_term_list(spark: SparkSession, location: str) -> DataFrame:
     return reader.csv(exports[-1].path if exports else location)
 
 
-def read_mirror_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """The files below a folder, under paths in which the folder is the mirror's root."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    below_root = F.substr("path", F.lit(len(qualify(spark, folder)) + 1))
-    return reader.load(folder).select(
-        F.concat(F.lit(MIRROR_ROOT), below_root).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+def read_mirror_folder(spark: SparkSession, folder: str, depth: float = math.inf) -> DataFrame:
+    """The files below a folder, under paths in which the folder is the mirror's root.
+
+    The executors list the article folders side by side. `files.with_content` opens the files.
+    """
+    files = list_files(spark, folder, depth, trunk=_GROUP_DEPTH)
+    path = F.concat(F.lit(MIRROR_ROOT), "name").alias("file_path")
+    return materialize(files.select(path, "modified_at", "size_bytes", "location"))
 
 
 def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The saved directory pages in a copy of the server."""
-    pages = read_mirror_folder(spark, folder, "*.html").select(
+    files = read_mirror_folder(spark, folder, _GROUP_DEPTH)
+    pages = with_content(files.where(F.col("file_path").endswith(".html"))).select(
         F.xxhash64("file_path").alias("listing_id"),
         path_group(F.col("file_path")).alias("grp"),
         F.col("modified_at").alias("fetched_at"),
@@ -67,11 +71,13 @@ def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_package_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The packages in a copy of the server. Archives stay on disk until a task streams them."""
-    manifests = read_mirror_folder(spark, folder, f"*{MANIFEST_SUFFIX}").where(
-        F.col("file_path").rlike(rf"\A{MIRROR_ROOT}/oa_[^/]+/xml/[^/]+\z")
-    )
-    archives = _files(spark, folder, ARCHIVE_SUFFIX, depth=3).select(
-        F.concat(F.lit(MIRROR_ROOT), "name").alias("archive_path"), "location"
+    path, files = F.col("file_path"), read_mirror_folder(spark, folder, _GROUP_DEPTH)
+    in_group = files.where(path_group(path).isNotNull())
+    manifests = with_content(in_group.where(path.endswith(MANIFEST_SUFFIX)))
+    archives = in_group.where(path.endswith(ARCHIVE_SUFFIX)).select(
+        path.alias("archive_path"),
+        "location",
+        F.xxhash64("size_bytes", "modified_at").alias("archive_stamp"),
     )
     belongs = archive_name(F.col("file_path")) == F.col("archive_path")
     return manifests.join(archives, belongs, "left").select(
@@ -80,6 +86,7 @@ def read_package_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modified_at").alias("fetched_at"),
         F.col("content").alias("manifest_bytes"),
         F.col("location").alias("archive_bytes_location"),
+        "archive_stamp",
     )
 
 

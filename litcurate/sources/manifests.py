@@ -8,7 +8,7 @@ import io
 import logging
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from litcurate.filesystem import qualify
 from litcurate.functions.packages import MANIFEST_SUFFIX
 from litcurate.functions.text import identifier
 from litcurate.scratch import measure
+from litcurate.sizing import is_tiny, task_count
 from litcurate.sources import documents
 from litcurate.sources.files import list_files
 from litcurate.sources.tables import stream_reader
@@ -51,6 +52,7 @@ _ENDED_RECORD = re.compile(rf"({_RECORD})\r?\n")
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _BLOCK_CHARACTERS = 4 << 20
+_BLOCK_RECORDS = 10_000
 
 
 def _text(content: Column) -> Column:
@@ -76,39 +78,80 @@ def _unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), bare).otherwise(field)
 
 
-def _lines(texts: DataFrame, *keep: str) -> DataFrame:
-    """The data lines of each `text`, a sound CSV document, numbered from 1; `pmid` as text."""
-    header = _raw_fields(F.regexp_extract("text", _NON_EMPTY_RECORD, 1))
-    places = F.transform(
-        F.lit(list(HEADINGS.values())),
-        lambda heading: F.array_position(F.col("header"), heading).cast("int") - 1,
+def _header(text: Column | str) -> Column:
+    return F.transform(_raw_fields(F.regexp_extract(text, _NON_EMPTY_RECORD, 1)), _unquote)
+
+
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """Cut each sound CSV `text` between records into documents, each with its `lines_before`."""
+    records = F.lit(rf"(?:(?:\r?\n)*+{_NON_EMPTY_RECORD}){{1,{_BLOCK_RECORDS}}}+")
+    runs = F.regexp_extract_all("text", records, 0)
+    number, block = F.col("block_no").cast("long"), F.col("block")
+    blocks = (
+        texts.withColumn("header", F.regexp_extract("text", _NON_EMPTY_RECORD, 0))
+        .select("*", F.posexplode(runs).alias("block_no", "block"))
+        .withColumn("text", F.when(number > 0, F.concat("header", block)).otherwise(block))
+        .withColumn("lines_before", F.greatest(number * _BLOCK_RECORDS - 1, F.lit(0)))
+        .drop("header", "block_no", "block")
     )
+    if not texts.isStreaming and is_tiny(texts):
+        return blocks
+    return blocks.repartition(task_count(texts.sparkSession))
+
+
+def _lines(
+    blocks: DataFrame,
+    *keep: str,
+    read_pmid: Callable[[Column], Column] = identifier,
+    all_columns: bool = False,
+) -> DataFrame:
+    """The data lines of blocks of CSV `text`, numbered on from their `lines_before`."""
+
+    def places(headings: Column) -> Column:
+        return F.transform(headings, lambda name: F.array_position("header", name).cast("int") - 1)
+
+    def value(place: Column) -> Column:
+        return _unquote(F.get("fields", place))
+
+    headings = F.array_distinct(F.array_compact("header"))
+    layout = {"places": places(F.lit(list(HEADINGS.values())))}
+    values = {name: value(F.col("places")[index]) for index, name in enumerate(HEADINGS)}
+    values["last_updated"] = values["last_updated"].try_cast("timestamp_ntz")
+    values["pmid"] = read_pmid(values["pmid"])
+    if all_columns:
+        layout |= {"headings": headings, "all_places": places(headings)}
+        values["fields"] = F.map_from_arrays("headings", F.transform("all_places", value))
     all_records = F.regexp_extract_all("text", F.lit(_NON_EMPTY_RECORD), 1)
     fields = (
-        texts.withColumn("header", F.transform(header, _unquote))
-        .select(*keep, "text", places.alias("places"))
-        .select(*keep, "places", F.posexplode(all_records).alias("line_no", "record"))
+        blocks.withColumn("header", _header("text"))
+        .withColumns(layout)
+        .select("*", F.posexplode(all_records).alias("line_no", "record"))
         .where(F.col("line_no") > 0)
         .withColumn("fields", _raw_fields(F.col("record")))
     )
-    values = {
-        name: _unquote(F.get("fields", F.col("places")[index]))
-        for index, name in enumerate(HEADINGS)
-    }
-    values["last_updated"] = values["last_updated"].try_cast("timestamp_ntz")
     typed = [value.alias(name) for name, value in values.items()]
-    return fields.select(*keep, F.col("line_no").cast("long"), *typed)
+    return fields.select(*keep, (F.col("lines_before") + F.col("line_no")).alias("line_no"), *typed)
+
+
+def _sound_texts(packages: DataFrame, *keep: str) -> DataFrame:
+    content = F.col("manifest_bytes")
+    sound = packages.where(manifest_defect(content).isNull())
+    return sound.select(*keep, _text(content).alias("text"))
 
 
-def manifest_lines(packages: DataFrame, *keep: str) -> DataFrame:
+def manifest_lines(packages: DataFrame, *keep: str, all_columns: bool = False) -> DataFrame:
     """The lines of every sound `manifest_bytes`, with the `keep` columns of their package.
 
-    A missing column and an empty field give null, and so does a pmid that is not all digits.
+    A missing column and an empty field give null, and so does a pmid that is not 1 to 18 digits.
+    `all_columns` adds `fields`, a map from each heading of the line's manifest to its text.
     """
-    content = F.col("manifest_bytes")
-    sound = packages.where(manifest_defect(content).isNull())
-    lines = _lines(sound.select(*keep, _text(content).alias("text")), *keep)
-    return lines.withColumn("pmid", identifier(F.col("pmid")))
+    return _lines(_in_blocks(_sound_texts(packages, *keep)), *keep, all_columns=all_columns)
+
+
+def manifest_headings(packages: DataFrame) -> DataFrame:
+    """Each `heading` that any sound `manifest_bytes` has."""
+    headings = F.explode(F.array_compact(_header("text"))).alias("heading")
+    return _sound_texts(packages).select(headings).distinct()
 
 
 def rejected_manifests(packages: DataFrame, *keep: str) -> DataFrame:
@@ -141,21 +184,34 @@ def _blocks(stream: BinaryIO) -> Iterator[tuple[int, str]]:
         raise documents.RejectedDocument
 
 
+def list_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """The manifests of a mirror on disk, found without opening its article folders."""
+    return list_files(spark, root, depth=3).where(F.col("name").rlike(_MANIFEST_PATHS))
+
+
+def require_empty(spark: SparkSession, root: str) -> None:
+    """A folder without manifests passes as an empty mirror only if it has no other files either."""
+    if not list_files(spark, root, depth=math.inf).isEmpty():
+        raise ValueError(f"{root} is no mirror: it holds files, but no manifest in oa_GROUP/xml/")
+
+
 def read_manifest_tree(
-    spark: SparkSession, root: str, shown_root: str | None = None, every_file: bool = False
+    spark: SparkSession,
+    root: str,
+    shown_root: str | None = None,
+    every_file: bool = False,
+    signed_ids: bool = False,
 ) -> DataFrame:
     """The lines of all manifests in a mirror on disk, with their `manifest_path`.
 
     Paths start with `shown_root`, by default the root itself. The listing stops above the
     article folders, unless `every_file` of the tree is a manifest. A long file is cut into blocks
     that are parsed in parallel. A manifest that cannot be decoded fails the job, since a catalog
-    built without it could revive a retracted article.
+    built without it could revive a retracted article, and so does a folder that is no mirror.
+    With `signed_ids`, any 64-bit integer is a pmid, as it is in a hit list.
     """
     shown_root = root.rstrip("/") if shown_root is None else shown_root
-    if every_file:
-        files = list_files(spark, root, depth=math.inf)
-    else:
-        files = list_files(spark, root, depth=3).where(F.col("name").rlike(_MANIFEST_PATHS))
+    files = list_files(spark, root, math.inf) if every_file else list_manifests(spark, root)
     manifests = files.select(
         F.concat(F.lit(shown_root), "name").alias("manifest_path"),
         F.col("location").alias("manifest_location"),
@@ -169,11 +225,11 @@ def read_manifest_tree(
     )
     if found["unreadable"]:
         raise ValueError(f"{found['unreadable']} is not a UTF-8 CSV file")
+    if not found["manifests"]:
+        require_empty(spark, root)
     log.info("read %d manifests below %s", found["manifests"], root)
-    lines = _lines(documents.records(blocks), "manifest_path", "lines_before")
-    # Ids are read as in the hit lists that they are merged with: any 64-bit integer is one.
-    typed = {"pmid": F.col("pmid").try_cast("long"), "line_no": F.expr("lines_before + line_no")}
-    return lines.withColumns(typed).drop("lines_before")
+    read_pmid = (lambda text: text.try_cast("long")) if signed_ids else identifier
+    return _lines(documents.records(blocks), "manifest_path", read_pmid=read_pmid)
 
 
 def stream_manifest_tree(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
@@ -193,5 +249,4 @@ def stream_manifest_tree(spark: SparkSession, root: str, files_per_batch: int =
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         text.alias("text"),
     )
-    lines = _lines(manifests, "manifest_path", "landed_at")
-    return lines.withColumn("pmid", F.col("pmid").try_cast("long"))
+    return _lines(_in_blocks(manifests), "manifest_path", "landed_at")

@@ -1,8 +1,8 @@
-"""Read ontology files, article sets and search summaries.
+"""Read ontology files, article sets, search summaries and full texts.
 
 Spark's XML reader keeps the early records of a truncated file and misses an element nested in
-one of the same name, and its XPath functions fail the job on a malformed document. So these
-three are streamed through the standard parser, which never fetches a DOCTYPE.
+one of the same name, and its XPath functions fail the job on a malformed document. So they
+are streamed through the standard parser, which never fetches a DOCTYPE.
 """
 
 import io
@@ -33,9 +33,11 @@ NOT_INTEGER = "not_integer"
 # Where the records of an article set keep what is read from them.
 _ARTICLE = "PubmedArticle"
 _PMID = "MedlineCitation/PMID"
-_TITLE = "MedlineCitation/Article/ArticleTitle"
+_DESCRIPTION = "MedlineCitation/Article"
+_TITLE = f"{_DESCRIPTION}/ArticleTitle"
 
 _IDENTIFIER = re.compile("[0-9]{1,18}")
+_YEAR = re.compile("[0-9]{4}")
 _INTEGER = re.compile("[+-]?[0-9]{1,18}")
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""")
 
@@ -89,18 +91,47 @@ def _children(stream: BinaryIO, decoded: bool) -> Iterator[Element]:
             yield element
 
 
-def _copies(stream: BinaryIO, decoded: bool, with_xml: bool) -> Iterator[tuple]:
+def _articles(stream: BinaryIO, decoded: bool) -> Iterator[tuple[int, int | None, Element]]:
+    """The position, pmid and element of each article of a set."""
     articles = (child for child in _children(stream, decoded) if child.tag == _ARTICLE)
     for position, article in enumerate(articles, start=1):
-        title = article.find(_TITLE)
+        yield position, _identifier(article.findtext(_PMID, "").strip()), article
+
+
+def _all_text(element: Element | None) -> str | None:
+    return None if element is None else "".join(element.itertext())
+
+
+def _copies(stream: BinaryIO, decoded: bool, with_xml: bool) -> Iterator[tuple]:
+    for position, pmid, article in _articles(stream, decoded):
+        xml = _serialise(article) if with_xml else None
+        yield position, pmid, _all_text(article.find(_TITLE)), xml
+
+
+def _descriptions(stream: BinaryIO, decoded: bool) -> Iterator[tuple]:
+    for position, pmid, article in _articles(stream, decoded):
+        described = next(article.iterfind(_DESCRIPTION), Element("Article"))
+        sections = list(map(_all_text, described.iterfind("Abstract/AbstractText")))
+        year = (_all_text(described.find("Journal//PubDate/Year")) or "").strip()
         yield (
             position,
-            _identifier(article.findtext(_PMID, "").strip()),
-            None if title is None else "".join(title.itertext()),
-            _serialise(article) if with_xml else None,
+            pmid,
+            _all_text(described.find("ArticleTitle")),
+            " ".join(sections) if sections else None,
+            _all_text(described.find("Journal/Title")),
+            int(year) if _YEAR.fullmatch(year) else None,
+            _serialise(article) if pmid is None else None,
         )
 
 
+def _body(stream: BinaryIO) -> Iterator[tuple[str]]:
+    text = None
+    for child in _children(stream, decoded=False):
+        if text is None and child.tag == "body":
+            text = " ".join(child.itertext())
+    yield (text or "",)
+
+
 def _serialise(element: Element) -> str:
     element.tail = None
     try:
@@ -156,6 +187,27 @@ def parse_article_sets(sets: DataFrame, with_xml: bool = True) -> DataFrame:
     return parse_documents(sets, "xml_text", parser, fields, ["file_name"])
 
 
+def parse_article_descriptions(sets: DataFrame) -> DataFrame:
+    """As `parse_article_sets`, with each article's abstract, journal and year of publication.
+
+    Only a copy without a pmid has its `article_xml`, for the quarantine.
+    """
+    parser = partial(_descriptions, decoded=_is_text(sets, "xml_text"))
+    fields = (
+        "position int, pmid long, title string, abstract string, journal string, pub_year int, "
+        "article_xml string"
+    )
+    return parse_documents(sets, "xml_text", parser, fields, ["file_name", "fetched_at"])
+
+
+def parse_full_texts(files: DataFrame) -> DataFrame:
+    """A verdict per file, and as its one record the text of the root's first `body` child.
+
+    Every tag counts as a space. An article without a body has an empty text.
+    """
+    return parse_documents(files, "content", _body, "body string", ["file_path"])
+
+
 def check_well_formed(files: DataFrame, column: str) -> DataFrame:
     """The files that are empty or not one well-formed document, as `documents.rejected`."""
     parser = partial(_no_records, decoded=_is_text(files, column))

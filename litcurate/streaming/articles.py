@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from litcurate.operators import corpus
 from litcurate.operators.joins import lookup_join
-from litcurate.operators.packages import latest_members
+from litcurate.operators.packages import latest_members, member_contents
 from litcurate.operators.ranking import last_per_key
 from litcurate.operators.search import TermMatcher
 from litcurate.plans.compaction import ArticleStore
@@ -24,16 +25,19 @@ def _on_all_cores(batch: DataFrame) -> DataFrame:
 
 
 class PackageStream(StreamingJob):
-    """The newest full text at each path, from a stream of packages in any order."""
+    """The newest full text at each path, from a stream of packages in any order.
+
+    A text is written once, with its batch. Only the small table that names each path's newest
+    member is ever shuffled or written again.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(path)
-        self._members = Table(
-            spark,
-            f"{path}/members",
-            f"grp string, manifest_name string, {MEMBER_FIELDS}",
-            latest_members,
+        self._contents = Table(
+            spark, f"{path}/contents", f"run int, grp string, manifest_name string, {MEMBER_FIELDS}"
         )
+        names = StructType([field for field in self._contents.schema if field.name != "content"])
+        self._members = Table(spark, f"{path}/members", names, latest_members)
         self._quarantine = Table(
             spark,
             f"{path}/quarantine",
@@ -42,17 +46,23 @@ class PackageStream(StreamingJob):
         )
 
     def absorb(self, batch: DataFrame, run: int) -> None:
-        with cached(parse_archives(_on_all_cores(batch))) as parsed:
-            rejects = documents.rejected(parsed, "manifest_name").withColumn("run", F.lit(run))
-            run_together(
+        with cached(parse_archives(_on_all_cores(batch)).withColumn("run", F.lit(run))) as parsed:
+            rejects = documents.rejected(parsed, "manifest_name", "run")
+            stored, _ = run_together(
                 batch.sparkSession,
-                lambda: self._members.upsert(documents.records(parsed), run),
+                lambda: self._contents.append(documents.records(parsed), run),
                 lambda: self._quarantine.append(rejects, run),
             )
+        self._members.upsert(stored.drop("content"), run)
 
     def result(self) -> DataFrame:
+        """The newest member at each path, with the size and digest of its content."""
         return self._members.read()
 
+    def contents(self, wanted: DataFrame) -> DataFrame:
+        """Some rows of the `result`, or all, with their content."""
+        return member_contents(self._contents.read(), wanted, ["run", "manifest_name", "member_no"])
+
     def quarantined(self) -> DataFrame:
         """The archives that could not be read to their end."""
         return self._quarantine.read()

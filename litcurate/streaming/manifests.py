@@ -12,12 +12,12 @@ from litcurate.operators.catalog import (
     with_article_path,
 )
 from litcurate.operators.hit_lists import hit_pairs
-from litcurate.operators.joins import lookup_join
+from litcurate.operators.joins import lookup_join, prefilter
 from litcurate.operators.merge import provenance
 from litcurate.operators.ranking import last_per_key
 from litcurate.plans.catalog import CATALOG_COLUMNS
 from litcurate.plans.merge import MERGED_COLUMNS
-from litcurate.scratch import materialize
+from litcurate.scratch import materialize, measure
 from litcurate.sinks.tables import Table
 from litcurate.sources.manifests import LINE_FIELDS
 from litcurate.streaming.base import StreamingJob
@@ -44,8 +44,9 @@ class CatalogStream(StreamingJob):
 class MergedStream(StreamingJob):
     """The merged result, from a stream of hit lines and a stream of manifest lines.
 
-    Only the articles that a batch touches are written again. A hit line is known by its file and
-    number, so it counts once however often it is delivered.
+    Only the articles that a batch touches are shuffled and written again. Both stores are sorted
+    by pmid, so Parquet skips what lies outside a batch's range of ids. A hit line is known by its
+    file and number, so it counts once however often it is delivered.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -67,13 +68,21 @@ class MergedStream(StreamingJob):
         return union_lines(streams).where(F.col("pmid").isNotNull())
 
     def absorb(self, batch: DataFrame, run: int) -> None:
-        self._hits.append(batch.where(F.col("hit_file").isNotNull()), run)
-        touched = batch.select("pmid").distinct()
-        hits = lookup_join(self._hits.read(run).distinct(), touched, ["pmid"], "left_semi")
-        known = lookup_join(self._articles.read(run - 1), touched, ["pmid"], "left_semi")
+        self._hits.append(batch.dropna(subset=["hit_file"]).sortWithinPartitions("pmid"), run)
+        touched, ids = measure(
+            batch.select("pmid").distinct(), low=F.min("pmid"), high=F.max("pmid")
+        )
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            in_range = rows.where(F.col("pmid").between(ids["low"], ids["high"]))
+            return lookup_join(prefilter(in_range, touched, "pmid"), touched, ["pmid"], "left_semi")
+
+        hits = self._hits.read(run, of_touched).distinct()
+        known = self._articles.read(run - 1, of_touched)
         lines = union_lines([known.drop("queries"), batch]).dropna(subset=["manifest_path"])
         articles = latest_lines(lines).join(provenance(hits), "pmid", "full")
-        self._articles.append(articles.withColumn("run", F.lit(run)), run)
+        in_order = articles.withColumn("run", F.lit(run)).sortWithinPartitions("pmid")
+        self._articles.append(in_order, run)
 
     def result(self) -> DataFrame:
         found = with_article_path(self._articles.read().where(F.col("queries").isNotNull()))
@@ -109,7 +118,8 @@ class RetractionAlerts(StreamingJob):
     def absorb(self, batch: DataFrame, run: int) -> None:
         # The state is committed by reading the batch to its end exactly once.
         tallies = materialize(batch)
-        self._alerts.append(lookup_join(hit_pairs(self._hits), tallies, ["pmid"]), run)
+        concerned = hit_pairs(prefilter(self._hits, tallies, "pmid"))
+        self._alerts.append(lookup_join(concerned, tallies, ["pmid"]), run)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
