@@ -22,6 +22,16 @@ from tests.support import sql_rows, table_rows
 HEADINGS = ("Article File", "Article Citation", "AccessionID", "PMID", "License", "Retracted")
 
 
+def returns(*columns):
+    """State the names and types that a query must give to a function's columns."""
+
+    def attach(function):
+        function.columns = ", ".join(columns)
+        return function
+
+    return attach
+
+
 def _number(text):
     return int(text) if re.fullmatch("[0-9]{1,18}", text or "") else None
 
@@ -41,19 +51,31 @@ def _members(archive):
         return None
 
 
-def manifest_records(content):
-    """The values of each line under HEADINGS; None for a rejected manifest."""
+def _header_and_records(content):
+    """The fields of a manifest's header and of each further record; None if it is rejected."""
     try:
         text = io.StringIO(content.decode("utf-8-sig"), newline="")
-        header, *records = list(filter(None, csv.reader(text, strict=True))) or [[]]
+        return list(filter(None, csv.reader(text, strict=True))) or [[]]
     except (AttributeError, UnicodeDecodeError, csv.Error):
         return None
-    lines = [
-        [dict(zip(header, record)).get(name) or None for name in HEADINGS] for record in records
-    ]
+
+
+def _by_heading(header, record):
+    return {name: dict(enumerate(record)).get(header.index(name)) or None for name in header}
+
+
+def manifest_records(content):
+    """The values of each line under HEADINGS; None for a rejected manifest."""
+    if not (parsed := _header_and_records(content)):
+        return None
+    lines = [list(map(_by_heading(parsed[0], record).get, HEADINGS)) for record in parsed[1:]]
     return [(*line[:3], _number(line[3]), *line[4:]) for line in lines]
 
 
+@returns(
+    "manifest_name string, member_no int, grp string, article_file string, size_bytes bigint",
+    "sha256 string",
+)
 def members(folder):
     return [
         (package.manifest_name, number, package.grp, name, *_digest(content))
@@ -62,6 +84,10 @@ def members(folder):
     ]
 
 
+@returns(
+    "grp string, article_file string, manifest_name string, size_bytes bigint, sha256 string",
+    "n_versions bigint",
+)
 def latest_members(folder):
     versions = defaultdict(list)
     for name, _, grp, file, *digest in sorted(members(folder), key=lambda m: (".incr." in m[0], m)):
@@ -69,6 +95,10 @@ def latest_members(folder):
     return [(*path, *found[-1], len(found)) for path, found in versions.items()]
 
 
+@returns(
+    "manifest_name string, line_no bigint, article_file string, citation string",
+    "accession_id string, pmid bigint, license string, retracted string",
+)
 def manifest_lines(folder):
     return [
         (package.manifest_name, number, *line)
@@ -77,6 +107,10 @@ def manifest_lines(folder):
     ]
 
 
+@returns(
+    "manifest_name string, status string, n_listed bigint, n_members bigint, n_missing bigint",
+    "n_unlisted bigint",
+)
 def package_audit(folder):
     for package in table_rows(folder, "packages"):
         lines, files = manifest_records(package.manifest_bytes), _members(package.archive_bytes)
@@ -113,6 +147,7 @@ def _sync(folder):
     return files, tuple(wiped), landed
 
 
+@returns("file_path string, written_by string, size_bytes bigint, sha256 string")
 def synced_files(folder):
     return [
         (path, writer, *_digest(content)) for path, (writer, content) in _sync(folder)[0].items()
@@ -142,6 +177,7 @@ def rebuilt_files(folder):
     ]
 
 
+@returns("file_path string, change string, old_sha256 string, new_sha256 string")
 def sync_changes(folder):
     before = {
         file.file_path: _digest(file.content)[1] for file in table_rows(folder, "mirror_files")
@@ -152,6 +188,10 @@ def sync_changes(folder):
         yield path, change, before.get(path), after.get(path)
 
 
+@returns(
+    "grp string, n_baselines bigint, n_folders bigint, n_missing_baselines bigint",
+    "n_missing_increments bigint, first_missing_date date, complete boolean",
+)
 def sync_report(folder):
     files = _sync(folder)[0]
     mirror = [(path, None, None) for path in files]
@@ -180,6 +220,7 @@ def _article_path(manifest_path, file):
     return None if file is None else f"{manifest_path.split('xml/')[0]}xml/{file}"
 
 
+@returns("pmid bigint, manifest_path string, line_no bigint, license string, article_path string")
 def refreshed_catalog(folder):
     _, wiped, landed = _sync(folder)
     lines = [
@@ -206,15 +247,90 @@ def _grouped(pairs):
     return groups
 
 
-def curated(folder):
-    catalog = {pmid: (path, *rest) for pmid, path, _, *rest in refreshed_catalog(folder)}
-    found = _grouped((hit[1], hit[0]) for hit in sql_rows(folder, search_sql.PRUNED_HITS))
+def _with_terms(catalog, hits):
+    found = _grouped((hit[1], hit[0]) for hit in hits)
     return [
         (pmid, "|".join(sorted(terms)), *catalog.get(pmid, [None] * 3))
         for pmid, terms in found.items()
     ]
 
 
+@returns("pmid bigint, queries string, manifest_path string, license string, article_path string")
+def curated(folder):
+    catalog = {pmid: (path, *rest) for pmid, path, _, *rest in refreshed_catalog(folder)}
+    return _with_terms(catalog, sql_rows(folder, search_sql.PRUNED_HITS))
+
+
+@returns(
+    "pmid bigint, change string, old_queries string, new_queries string, old_license string",
+    "new_license string, old_article_path string, new_article_path string",
+)
+def next_run_changes(folder):
+    feed = table_rows(folder, "abstracts")
+    early = [row for row in feed if row.received_at < datetime(2025, 2, 1)]
+    catalog = {row[0]: (row[1], *row[-2:]) for row in sql_rows(folder, catalog_sql.LIVE_CATALOG)}
+    first = _with_terms(catalog, sql_rows(folder, search_sql.PRUNED_HITS, abstracts=early))
+    old, new = ({row[0]: (row[1], *row[3:]) for row in run} for run in (first, curated(folder)))
+    for pmid in {pmid for pmid, _ in old.items() ^ new.items()}:
+        change = "added" if pmid not in old else "removed" if pmid not in new else "changed"
+        pairs = zip(old.get(pmid, [None] * 3), new.get(pmid, [None] * 3))
+        yield pmid, change, *(value for pair in pairs for value in pair)
+
+
+@returns(
+    "pmid bigint, queries string, manifest_path string, license string, article_path string",
+    "status string, size_bytes bigint, sha256 string",
+)
+def merged_and_exported(folder):
+    catalog = {pmid: (path, *rest) for pmid, path, _, *rest in refreshed_catalog(folder)}
+    digests = {path: digest for path, _, *digest in synced_files(folder)}
+    for pmid, queries in sql_rows(folder, catalog_sql.PROVENANCE):
+        *entry, path = catalog.get(pmid, [None] * 3)
+        size, digest = digests.get(path, [None] * 2)
+        status = "no_full_text" if path is None else "copied" if digest else "missing"
+        yield pmid, queries, *entry, path, status, size, digest
+
+
+@returns(
+    "grp string, wiped boolean, n_released bigint, released_bytes bigint, n_kept bigint",
+    "kept_bytes bigint",
+)
+def reclaimed_space(folder):
+    def sizes(files):
+        groups = defaultdict(list)
+        for path, content in files:
+            home = re.match("/mirror/oa_([^/]+)/xml/", path)
+            groups[home and home[1]].append(len(content or b""))
+        return groups
+
+    files, wiped_homes, _ = _sync(folder)
+    before = sizes((file.file_path, file.content) for file in table_rows(folder, "mirror_files"))
+    after = sizes((path, content) for path, (_, content) in files.items())
+    for grp in before.keys() | after.keys():
+        wiped = f"/mirror/oa_{grp}/xml/" in wiped_homes
+        released = before[grp] if wiped else []
+        yield grp, wiped, len(released), sum(released), len(after[grp]), sum(after[grp])
+
+
+@returns("pmid bigint, column_name string, value string")
+def all_merged_fields(folder):
+    names, winners = {"manifest_path", "article_path", "queries"}, {}
+    manifests = {
+        f"/mirror/oa_{package.grp}/xml/{package.manifest_name}": package.manifest_bytes
+        for package in table_rows(folder, "packages")
+    }
+    for path in sorted(manifests, key=lambda path: (".incr." in path, path)):
+        header, *records = _header_and_records(manifests[path]) or [[]]
+        names.update(header)
+        for line in (_by_heading(header, record) for record in records):
+            line["article_path"] = _article_path(path, line.get("Article File"))
+            winners[_number(line.get("PMID"))] = dict(line, manifest_path=path)
+    for pmid, queries in sql_rows(folder, catalog_sql.PROVENANCE):
+        line = winners.get(pmid, {})
+        fields = dict(line if line.get("Retracted") == "no" else {}, queries=queries or None)
+        yield from ((pmid, name, fields.get(name)) for name in names - {"", "PMID"})
+
+
 def _root(document):
     """The root element of a well-formed document, given as text or as bytes; otherwise None."""
     try:
@@ -226,6 +342,7 @@ def _root(document):
         return None
 
 
+@returns("file_name string, disease string, hit_count bigint, status string")
 def search_counts(folder):
     for summary in table_rows(folder, "search_summaries"):
         root = _root(summary.xml_text)
@@ -237,6 +354,9 @@ def search_counts(folder):
         yield summary.file_name, summary.file_name.removesuffix(".xml"), *answer
 
 
+@returns(
+    "hit_rank bigint, disease string, hit_count bigint, log10_hits double, among_fewest boolean",
+)
 def ranking(folder):
     ranked = sorted(search_counts(folder), key=lambda summary: (-summary[2], summary[0]))
     return [
@@ -249,6 +369,7 @@ def least_covered(folder):
     return [row[1:3] for row in ranking(folder) if row[-1]]
 
 
+@returns("n_without_articles bigint, n_diseases bigint, percent_without_articles double")
 def coverage(folder):
     counts = [summary[2] for summary in search_counts(folder)]
     if not counts:
@@ -268,16 +389,46 @@ def term_counts(folder):
     return [(term, counts.get(f"{slug}.xml", 0)) for term, slug in _slugs(folder).items()]
 
 
-def work_list(folder):
+@returns(
+    "term string, hit_count bigint, has_keyword boolean, decision string, kept_term string",
+    "fetch_order bigint",
+)
+def work_list(folder, only_flagged=False):
     kept = {}
     for count, term in sorted((count, term) for term, count in term_counts(folder)):
         flag = "syndrome" in term.lower()
+        likeness = term if only_flagged and not flag else (count, flag)
         if count <= 0:
             yield term, count, flag, "no_hits", None, None
-        elif kept.setdefault((count, flag), term) == term:
+        elif kept.setdefault(likeness, term) == term:
             yield term, count, flag, "fetch", term, len(kept)
         else:
-            yield term, count, flag, "same_count", kept[count, flag], None
+            yield term, count, flag, "same_count", kept[likeness], None
+
+
+@returns(
+    "term string, hit_count bigint, has_keyword boolean, decision string, kept_term string",
+    "fetch_order bigint",
+)
+def keyword_work_list(folder):
+    return work_list(folder, only_flagged=True)
+
+
+@returns("term string, pmid bigint, article_path string, found_by_abstract boolean")
+def full_text_hits(folder):
+    contents = {file.file_path: file.content for file in table_rows(folder, "mirror_files")}
+    paths = {row[0]: row[-1] for row in sql_rows(folder, catalog_sql.LIVE_CATALOG)}
+    roots = {pmid: _root(contents.get(path)) for pmid, path in paths.items() if pmid is not None}
+    bodies = [
+        (pmid, 1, None, False, " ".join(root.find("body").itertext()))
+        for pmid, root in roots.items()
+        if root is not None and root.find("body") is not None
+    ]
+    in_abstracts = set(sql_rows(folder, search_sql.ALTERNATIVE_HITS))
+    return [
+        (*hit, paths[hit[1]], hit in in_abstracts)
+        for hit in sql_rows(folder, search_sql.ALTERNATIVE_HITS, abstracts=bodies)
+    ]
 
 
 def hit_lists(folder):
@@ -285,6 +436,7 @@ def hit_lists(folder):
     return _grouped((hit.hit_file, hit.pmid) for hit in hits if hit.pmid is not None)
 
 
+@returns("term string, kept_term string, n_articles bigint, n_not_in_kept bigint, n_lost bigint")
 def prune_loss(folder):
     lists, decisions = hit_lists(folder), list(work_list(folder))
     found = {term: lists[f"{slug}.csv"] for term, slug in _slugs(folder).items()}
@@ -296,6 +448,7 @@ def prune_loss(folder):
     ]
 
 
+@returns("stem string, announced bigint, fetched bigint, status string")
 def reconciled_counts(folder):
     announcements = {
         stem: count if status == "ok" else None
@@ -314,6 +467,7 @@ def reconciled_counts(folder):
         yield stem, announced, fetched, status
 
 
+@returns("source_table string, file_name string, reason string, size_bytes bigint")
 def quarantined(folder):
     statuses = {name: status for name, _, _, status in search_counts(folder)}
     for table in ("article_sets", "search_summaries", "ontology_files"):
@@ -346,10 +500,39 @@ def copies(folder, fetched_before=datetime.max):
                 yield pmid, name, position, text, outline(copy)
 
 
+@returns(
+    "pmid bigint, file_name string, position int, title string, abstract string, journal string",
+    "pub_year int",
+)
+def archived_copies(folder):
+    paths = "ArticleTitle", "Abstract/AbstractText", "Journal/Title", "Journal//PubDate/Year"
+    newest = {}
+    for name, _, text in sorted(table_rows(folder, "article_sets"), key=lambda s: (s[1], s[0])):
+        root = _root(text)
+        for position, copy in enumerate([] if root is None else root.findall("PubmedArticle"), 1):
+            first = copy.findall("MedlineCitation/Article")[:1]
+            titles, sections, journals, years = (
+                ["".join(found.itertext()) for article in first for found in article.findall(path)]
+                for path in paths
+            )
+            year = years[0].strip() if years else ""
+            newest[_number(copy.findtext("MedlineCitation/PMID", "").strip())] = (
+                name,
+                position,
+                next(iter(titles), None),
+                " ".join(sections) if sections else None,
+                next(iter(journals), None),
+                _number(year) if len(year) == 4 else None,
+            )
+    return [(pmid, *record) for pmid, record in newest.items() if pmid is not None]
+
+
+@returns("pmid bigint, file_name string, position int, title string, article_xml string")
 def stored_copies(folder, fetched_before=datetime.max):
     return list({copy[0]: copy for copy in reversed(list(copies(folder, fetched_before)))}.values())
 
 
+@returns("pmid bigint, run_no int, file_name string, position int, title string")
 def copies_of_two_runs(folder):
     runs = [(2, stored_copies(folder)), (1, stored_copies(folder, datetime(2025, 1, 5)))]
     return {copy[0]: (copy[0], run, *copy[1:4]) for run, stored in runs for copy in stored}.values()
@@ -363,10 +546,15 @@ def pending_sets(folder):
     ]
 
 
+@returns("file_name string, position int, set_name string, pmid bigint")
 def membership(folder):
     return [(name, at, name.removesuffix(".xml"), pmid) for pmid, name, at, *_ in copies(folder)]
 
 
+@returns(
+    "file_name string, n_copies bigint, n_stored bigint, n_only_here bigint",
+    "n_title_conflicts bigint",
+)
 def savings(folder):
     everything, winners = list(copies(folder)), {copy[0]: copy for copy in stored_copies(folder)}
     holders = _grouped(copy[:2] for copy in everything)
@@ -387,6 +575,7 @@ def _ontologies(folder):
     return [(file, root) for file in files if (root := _root(file.content)) is not None]
 
 
+@returns("file_name string, position int, disorder_id bigint, name string")
 def vocabulary(folder):
     return [
         (file.file_name, position, _number(element.get("id")), element.findtext("Name"))
@@ -401,10 +590,14 @@ def _as_term(name):
     return re.sub(r"[\w-]+ or \w+", r"(\g<0>)", plain)
 
 
+@returns("term_no bigint, rare_disease string")
 def term_list(folder):
     return enumerate(map(_as_term, dict.fromkeys(row[3] for row in vocabulary(folder))), 1)
 
 
+@returns(
+    "disorder_id bigint, change string, old_name string, new_name string, needs_search boolean",
+)
 def release_diff(folder):
     released = {file.file_name: file.released for file in table_rows(folder, "ontology_files")}
     names = defaultdict(dict)
@@ -431,6 +624,7 @@ def distances(edges, starts):
     return reached
 
 
+@returns("disorder_id bigint, ancestor_id bigint, distance int")
 def ancestors(folder):
     def links(element, parent):
         if element.tag == "Disorder":
@@ -452,6 +646,7 @@ def _ontology_hits(folder):
     return sql_rows(folder, search_sql.ALTERNATIVE_HITS, query_terms=list(term_list(folder)))
 
 
+@returns("disorder_id bigint, n_descendants bigint, n_own bigint, n_total bigint")
 def rollup(folder):
     hits, own = _grouped(_ontology_hits(folder)), defaultdict(set)
     for _, _, disorder_id, name in vocabulary(folder):
@@ -463,6 +658,7 @@ def rollup(folder):
     ]
 
 
+@returns("pmid bigint, n_terms bigint, queries string, license string, article_path string")
 def ontology_corpus(folder):
     catalog = {row[0]: row[-2:] for row in sql_rows(folder, catalog_sql.LIVE_CATALOG)}
     return [
@@ -487,11 +683,13 @@ def _citations(folder):
     return dict(_grouped((a, b) for a, b in links if b is not None and a != b))
 
 
+@returns("pmid bigint, hops int, via_pmid bigint")
 def snowball(folder):
     seeds = set().union(*hit_lists(folder).values())
     return [(pmid, *way) for pmid, way in distances(_citations(folder), seeds).items()]
 
 
+@returns("pmid bigint, score double, n_searches bigint")
 def page_rank(folder):
     cites = _citations(folder)
     articles = set(cites).union(*cites.values())

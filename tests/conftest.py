@@ -7,7 +7,7 @@ from litcurate import sizing
 from litcurate.session import build_session
 from litcurate.sources.tables import SCHEMAS
 from tests import odd_rows
-from tests.support import assert_same_rows, sql_result, write_table
+from tests.support import assert_result, write_table
 
 
 @pytest.fixture(scope="session")
@@ -39,11 +39,14 @@ def large_scale(spark):
     session.conf.set(sizing.BROADCAST_SETTING, "-1")
     session.conf.set(sizing.TINY_INPUT_SETTING, "0")
     session.conf.set(sizing.ROWS_PER_SALT_SETTING, "2")
+    session.conf.set(sizing.ARTICLES_PER_SHELF_SETTING, "200")
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/", 2)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -89,15 +92,8 @@ def check(in_every_setting):
     """Compare a query in every setting with a DuckDB statement or a brute-force function."""
 
     def run(query, expected, convert=tuple):
-        def compare(session, folder):
-            result = query(session, folder)
-            if callable(expected):
-                wanted = expected(folder)
-            else:
-                columns, wanted = sql_result(folder, expected)
-                assert result.columns == columns
-            assert_same_rows(map(convert, result.collect()), wanted)
-
-        in_every_setting(compare)
+        in_every_setting(
+            lambda session, folder: assert_result(query(session, folder), folder, expected, convert)
+        )
 
     return run

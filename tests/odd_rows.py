@@ -164,6 +164,12 @@ def _mirror_files():
         in_mirror("gap", "A/1.xml"): b"one",
         in_mirror("gap", "A/3.xml"): b"",
         in_mirror("gap", "A/5.xml"): None,
+        in_mirror("gap", "A/7.xml"): (
+            '<?xml version="1.0" encoding="ISO-8859-1"?><!DOCTYPE a SYSTEM "http://invalid/a.dtd">'
+            "<a><front><body>renal</body></front><body>Sjögren<p>Zo<!-- joined -->rp &#115;yndrome"
+            "</p>cy<i/>st</body>la la<body>cyst tremor</body></a>"
+        ).encode("latin-1"),
+        in_mirror("gap", "A/11.xml"): b"<a>Zorp syndrome, but no body</a>",
         in_mirror("gap", "top.xml"): b"in no folder",
         in_mirror("gap", "C/notes.txt"): b"not an article",
         in_mirror("lost", "A/1.xml"): b"wiped in vain",
@@ -389,6 +395,15 @@ def _article_sets():
             marked_up, article(4, "<ArticleTitle>&e;</ArticleTitle>")
         ),
         "cut.xml": article_set(article(11))[:-5],
+        "described.xml": article_set(
+            article(
+                5,
+                "<Journal><Issue><PubDate><Year> 2020 </Year></PubDate></Issue><Title>J</Title>"
+                "</Journal><Abstract><AbstractText>One <b>bold</b></AbstractText><AbstractText/>"
+                "</Abstract><Abstract><AbstractText>two</AbstractText></Abstract>",
+            ),
+            article(13, "<Journal><PubDate><Year>20200</Year></PubDate></Journal><Abstract/>"),
+        ),
         "_small.xml": article_set(article(1)),
         "equal size": article_set(article(1)),
         "none.xml": article_set(),

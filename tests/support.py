@@ -1,5 +1,6 @@
 """Build input tables, run statements in DuckDB, and compare rows."""
 
+import shutil
 from collections import Counter, namedtuple
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from litcurate.sinks.tables import Table
 from litcurate.sources.tables import SCHEMAS
@@ -22,6 +24,16 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_SPARK_TYPES = {
+    "BIGINT": "bigint",
+    "HUGEINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def arrow_table(schema, rows):
@@ -75,14 +87,15 @@ def table_rows(folder, table):
 
 
 def sql_result(folder, statement, **replaced_tables):
-    """The column names and rows of a statement over a folder's tables, some replaced by tuples."""
+    """The typed columns and the rows of a statement over a folder's tables or given tuples."""
     with duckdb.connect() as connection:
         for table in SCHEMAS.keys() - replaced_tables.keys():
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         for table, content in replaced_tables.items():
             connection.register(table, arrow_table(table, content))
         result = connection.sql(statement)
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind)) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def sql_rows(folder, statement, **replaced_tables):
@@ -108,6 +121,67 @@ def assert_same_rows(actual, expected):
         assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in want)
 
 
+def assert_result(result, folder, expected, convert=tuple):
+    """Compare with a DuckDB statement, or with a brute-force function of the folder.
+
+    DuckDB numbers rows in 64 bits, so a statement's bigint may also be an int in the result.
+    """
+    if callable(expected):
+        wanted = expected(folder)
+        if hasattr(expected, "columns"):
+            assert ", ".join(map(" ".join, result.dtypes)) == expected.columns
+    else:
+        columns, wanted = sql_result(folder, expected)
+        narrow = {(name, "bigint"): (name, kind) for name, kind in result.dtypes if kind == "int"}
+        assert result.dtypes == [narrow.get(column, column) for column in columns]
+    assert_same_rows(map(convert, result.collect()), wanted)
+
+
+def _exchanges(plan):
+    """The shuffles of a plan that has run."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "ShuffleExchangeExec":
+        yield plan
+    if kind == "AdaptiveSparkPlanExec":
+        children = [plan.executedPlan()]
+    elif kind.endswith("QueryStageExec"):
+        children = [plan.plan()]
+    else:
+        children = [plan.children().apply(n) for n in range(plan.children().size())]
+    for child in children:
+        yield from _exchanges(child)
+
+
+@contextmanager
+def shuffled_rows(column):
+    """Gives a list that gets the size of each shuffle of `column` behind the enclosed writes."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def measuring(writer, *arguments, **options):
+        query = writer._df.select("*")._jdf.queryExecution()
+        if f"{column}#" in query.analyzed().toString():
+            query.toRdd().count()
+            for exchange in _exchanges(query.executedPlan()):
+                if column in exchange.schema().fieldNames():
+                    counts.append(exchange.metrics().apply("shuffleRecordsWritten").value())
+        return write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", measuring):
+        yield counts
+
+
+def without_folders(output, folders, copy):
+    """Copy an output, leaving some of its folders out as if they had been deleted."""
+    gone = {Path(folder.removeprefix("file:")) for folder in folders}
+    assert all(folder.is_dir() for folder in gone)
+
+    def left_out(parent, names):
+        return [name for name in names if Path(parent, name) in gone]
+
+    shutil.copytree(output, copy, ignore=left_out)
+    return str(copy)
+
+
 def physical_plan(result):
     """The plan that Spark ended up running for a DataFrame."""
     result.collect()

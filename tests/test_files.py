@@ -108,6 +108,32 @@ def test_a_manifest_tree_keeps_line_order(spark, tmp_path, monkeypatch, block_ch
     ]
 
 
+def test_a_manifest_gives_the_same_lines_as_a_cell_a_file_and_a_stream(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(manifests, "_BLOCK_RECORDS", 3)
+    ids = [" 12", "+13", "-5", "014", "1e3", "", "9" * 19, "15"]
+    content = odd_rows.manifest(*(f'\r\n{n}.xml,"a\nb",T,{pmid},,no' for n, pmid in enumerate(ids)))
+    put_files(tmp_path, {"tree/oa_g/xml/" + odd_rows.baseline("g"): content})
+    stream = manifests.stream_manifest_tree(spark, f"{tmp_path}/tree").writeStream
+    options = {"path": f"{tmp_path}/streamed", "checkpointLocation": f"{tmp_path}/checkpoint"}
+    stream.trigger(availableNow=True).start(**options).awaitTermination()
+    expected = [(n, *line) for n, line in enumerate(brute_force.manifest_records(content), 1)]
+    assert [line[4] for line in expected] == [None, None, None, 14, None, None, None, 15]
+    for lines in (
+        manifests.manifest_lines(frame(spark, "manifest_bytes binary", [(content,)])),
+        manifests.read_manifest_tree(spark, f"{tmp_path}/tree"),
+        spark.read.parquet(options["path"]),
+    ):
+        assert rows(lines.drop("manifest_path", "landed_at", "last_updated")) == expected
+
+
+def test_a_manifest_of_many_blocks_keeps_its_line_numbers(spark):
+    content = odd_rows.manifest(*(f"{n}.xml,,,{n},,no" for n in range(1, 25_001)))
+    lines = manifests.manifest_lines(frame(spark, "manifest_bytes binary", [(content,)]))
+    assert rows(lines, "line_no", "pmid") == [(n, n) for n in range(1, 25_001)]
+
+
 # Both manifests are damaged on purpose.
 @pytest.mark.parametrize("content", [b"PMID\n\xff\n", b'PMID\n"1\n'])
 def test_an_unreadable_manifest_in_a_tree_stops_the_job(spark, tmp_path, content):

@@ -4,11 +4,12 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from litcurate.operators.corpus import latest_revisions
 from litcurate.plans import catalog, compaction, indexes, merge, mirror, packages, search
 from litcurate.plans.curate import curate
 from litcurate.plans.quarantine import validate_xml
+from litcurate.plans.storage import superseded_folders
 from litcurate.queries import search_sql
 from litcurate.sinks.tables import load_table
 from litcurate.sources.tables import read_table
@@ -31,6 +32,7 @@ from tests.support import (
     sql_rows,
     stopped_at,
     table_rows,
+    without_folders,
     write_table,
 )
 
@@ -48,12 +50,9 @@ def server(folder, *offers):
 
 
 def test_a_sync_reports_why_packages_did_not_land(spark, odd_tables, tmp_path):
-    listings, fetched, seed = (
-        read_table(spark, odd_tables, table) for table in ("listings", "packages", "mirror_files")
-    )
-    outcomes = mirror.Mirror(spark, str(tmp_path), seed).sync(
-        listings, fetched, ["bare", "gap", "lost"]
-    )
+    listings, fetched = (read_table(spark, odd_tables, table) for table in ("listings", "packages"))
+    store = mirror.open_mirror(spark, str(tmp_path), f"{odd_tables}/mirror_files.parquet")
+    outcomes = store.sync(listings, fetched, ["bare", "gap", "lost"])
     assert rows(outcomes, "grp", "step", "outcome") == [
         ("bare", 1, mirror.NO_MANIFEST),
         ("bare", 2, mirror.HELD_BACK),
@@ -85,7 +84,7 @@ def test_the_daily_run_survives_a_stop_at_every_write(spark, odd_tables, tmp_pat
     entries = refresh().select("pmid", "manifest_path", "line_no", "license", "article_path")
     assert_same_rows(entries.collect(), brute_force.refreshed_catalog(odd_tables))
     assert_same_rows(files().collect(), brute_force.synced_files(odd_tables))
-    assert rows(load_table(spark, f"{tmp_path}/rejected_manifests")) == [
+    assert rows(catalog.DailyCatalog(spark, str(tmp_path)).rejected()) == [
         (in_mirror("c.+", increment("c.+", "2025-01-01")), "open_quote"),
         (in_mirror("gap", increment("gap", "2025-01-02")), "not_utf8"),
     ]
@@ -94,11 +93,13 @@ def test_the_daily_run_survives_a_stop_at_every_write(spark, odd_tables, tmp_pat
 def test_the_full_run_ends_the_same_after_a_stop(spark, odd_tables, tmp_path):
     tables = "listings packages abstracts citation_links query_terms mirror_files manifest_rows"
     *inputs, seed, lines = (f"{odd_tables}/{table}.parquet" for table in tables.split())
-    with stopped_at("merged"):
+    with stopped_at("merged", after_writing=True):
         curate(spark, *inputs, str(tmp_path), seed, lines)
     merged = curate(spark, *inputs, str(tmp_path), seed, lines, full_texts=True)
     result = rows(merged, "pmid", "queries", "manifest_path", "license", "article_path")
     assert_same_rows(result, brute_force.curated(odd_tables))
+    changes = rows(load_table(spark, f"{tmp_path}/changes"), "pmid", "change")
+    assert changes == [(row[0], "added") for row in result]
     digests = {path: digest for path, *_, digest in brute_force.synced_files(odd_tables)}
     report = rows(load_table(spark, f"{tmp_path}/corpus/report"), "pmid", "sha256")
     assert report == [(row[0], digests.get(row[-1])) for row in result if row[-1]]
@@ -120,7 +121,11 @@ def test_a_new_baseline_replaces_one_group_and_uncovers_the_other(spark, tmp_pat
 
 
 def test_rejected_files_are_quarantined_with_their_content(spark, odd_tables, tmp_path):
-    packages.unpack_packages(spark, f"{odd_tables}/packages.parquet", str(tmp_path))
+    packages.unpack_packages(spark, f"{odd_tables}/packages.parquet", str(tmp_path), True)
+    contents = packages.latest_contents(spark, str(tmp_path))
+    assert rows(contents, "grp", "article_file", F.sha2("content", 256)) == sorted(
+        (*member[:2], member[4]) for member in brute_force.latest_members(odd_tables)
+    )
     archives = dict(rows(load_table(spark, f"{tmp_path}/quarantine"), "manifest_name", "content"))
     assert archives == {
         package.manifest_name: package.archive_bytes
@@ -159,10 +164,10 @@ def test_archive_and_index_take_the_feed_in_any_order(spark, odd_tables, tmp_pat
     archive = indexes.AbstractArchive(spark, f"{tmp_path}/archive")
     index = indexes.WordIndex(spark, f"{tmp_path}/index")
     with stopped_at("revisions"):
-        index.update(latest_revisions(feed))
+        index.update(indexes.Feed(feed))
     for piece in (feed.where("revision % 2 = 0"), feed.where("revision < 3"), feed, feed):
         archive.load(piece)
-        index.update(archive.records())
+        index.update(archive)
     articles = archive.articles().drop("received_at", "deleted", "on_topic")
     assert_same_rows(articles.collect(), sql_rows(odd_tables, search_sql.ARCHIVE))
     assert_same_rows(index.postings().collect(), sql_rows(odd_tables, search_sql.POSTINGS))
@@ -178,9 +183,8 @@ def test_citations_are_looked_up_from_either_end(spark, odd_tables, tmp_path):
 def test_a_second_search_replaces_only_its_own_terms(spark, tmp_path):
     def run(terms, postings):
         listed = frame(spark, "term string", zip(terms))
-        search.store_search(
-            listed, frame(spark, "token string, pmid long", postings), store, "words"
-        )
+        index = frame(spark, "token string, pmid long", postings)
+        search.store_search(listed, lambda tokens: index, store, "words")
         search.export_hit_lists(store, f"{tmp_path}/csv")
 
     store = search.term_store(spark, str(tmp_path))
@@ -197,6 +201,12 @@ def test_a_second_search_replaces_only_its_own_terms(spark, tmp_path):
         "c.csv": "PMID\n3\n",
     }
 
+    run(["a-", "c"], [("c", 6)])
+    dead = superseded_folders(spark, str(tmp_path))
+    assert sum("/hits/" in folder for folder in dead) == 4
+    slim = search.term_store(spark, without_folders(tmp_path, dead, f"{tmp_path}-slim"))
+    assert rows(slim.hits(), "term", "pmid") == [("a+", 4), ("c", 6)]
+
 
 def test_the_merge_logs_its_control_figures(spark, tmp_path, caplog):
     path = in_mirror("g", baseline("g"))

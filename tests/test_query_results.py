@@ -21,7 +21,7 @@ from litcurate.queries import (
     terms_sql,
 )
 from tests import brute_force
-from tests.support import table_rows
+from tests.support import assert_result, rows, table_rows
 
 
 def _terms_by_outcome(folder):
@@ -43,6 +43,8 @@ def _cover(folder):
 EXPECTED = {
     catalog.merge_catalog_hits: catalog_sql.MERGED,
     catalog.live_catalog: catalog_sql.LIVE_CATALOG,
+    catalog.catalog_by_date: catalog_sql.CATALOG_BY_DATE,
+    catalog.merge_all_columns: brute_force.all_merged_fields,
     catalog.latest_lines: catalog_sql.LATEST_LINES,
     catalog.unretracted_lines: catalog_sql.UNRETRACTED_LINES,
     catalog.article_paths: catalog_sql.ARTICLE_PATHS,
@@ -77,6 +79,8 @@ EXPECTED = {
     packages.sync_changes: brute_force.sync_changes,
     packages.verify_sync: brute_force.sync_report,
     packages.daily_catalog_refresh: brute_force.refreshed_catalog,
+    packages.sync_merge_export: brute_force.merged_and_exported,
+    packages.reclaim_mirror_space: brute_force.reclaimed_space,
     terms.ascii_fold_terms: terms_sql.FOLDED_TERMS,
     terms.and_queries: terms_sql.AND_QUERIES,
     terms.normalized_terms: terms_sql.NORMALIZED_TERMS,
@@ -104,11 +108,14 @@ EXPECTED = {
     search.zero_hit_diagnosis: search_sql.UNKNOWN_WORDS,
     search.local_remote_agreement: search_sql.LOCAL_REMOTE_AGREEMENT,
     search.curate_end_to_end: brute_force.curated,
+    search.curate_next_run: brute_force.next_run_changes,
+    search.search_full_texts: brute_force.full_text_hits,
     summaries.xml_search_counts: brute_force.search_counts,
     summaries.term_counts: brute_force.term_counts,
     summaries.terms_by_outcome: _terms_by_outcome,
     summaries.kept_terms: _kept_terms,
     summaries.prune_work_list: brute_force.work_list,
+    summaries.prune_keyword_only: brute_force.keyword_work_list,
     summaries.prune_loss: brute_force.prune_loss,
     summaries.reconcile_counts: brute_force.reconciled_counts,
     summaries.rank_diseases_by_hits: brute_force.ranking,
@@ -127,6 +134,7 @@ EXPECTED = {
     article_sets.pending_sets: brute_force.pending_sets,
     article_sets.compact_new_sets: brute_force.copies_of_two_runs,
     article_sets.compaction_savings: brute_force.savings,
+    article_sets.archive_article_sets: brute_force.archived_copies,
     hit_lists.yearly_hit_trend: hit_lists_sql.YEARLY_TREND,
     hit_lists.identical_hit_lists: hit_lists_sql.IDENTICAL_LISTS,
     hit_lists.hit_list_overlap: hit_lists_sql.OVERLAPPING_LISTS,
@@ -157,6 +165,35 @@ def test_result(comparisons, query):
     comparisons[query].result()
 
 
+def test_large_scale_plans_on_the_sample_tables(large_scale, sample_tables):
+    def compare(query):
+        assert_result(query(large_scale, sample_tables), sample_tables, EXPECTED[query])
+
+    with_salts_or_shelves = [
+        packages.sync_merge_export,
+        search.search_count_prune_fetch,
+        search.update_search_index,
+        search.search_top_ranked,
+        search.search_full_texts,
+        catalog.newest_hits,
+        hit_lists.hit_list_overlap,
+        article_sets.compaction_savings,
+    ]
+    with ThreadPoolExecutor(len(with_salts_or_shelves)) as pool:
+        list(pool.map(compare, with_salts_or_shelves))
+
+
+@pytest.mark.parametrize(
+    ("option", "default", "columns"),
+    [
+        (catalog.catalog_by_date, catalog.live_catalog, ("pmid", "manifest_path")),
+        (summaries.prune_keyword_only, summaries.prune_work_list, ("term", "decision")),
+    ],
+)
+def test_an_option_differs_from_the_default(spark, odd_tables, option, default, columns):
+    assert rows(option(spark, odd_tables), *columns) != rows(default(spark, odd_tables), *columns)
+
+
 def test_held_and_fetched_lines_align_by_name(check):
     def essentials(line):
         return line.line_no, line.pmid, line.landed_at

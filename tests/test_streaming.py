@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from litcurate.queries import catalog_sql, search_sql
 from litcurate.streaming import jobs
@@ -16,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     put_files,
     rows,
+    shuffled_rows,
     sql_rows,
     stopped_at,
     table_rows,
@@ -95,6 +97,14 @@ def test_retraction_alerts(spark, feed, odd_tables):
     assert_same_rows(feed(job, "alerts", "manifest_rows").collect(), expected)
 
 
+def test_an_alert_batch_shuffles_only_the_hits_of_retracted_articles(large_scale, tmp_path):
+    hits = write_table(tmp_path, "hit_rows", [(f"{n % 3}.csv", n, n // 3) for n in range(3000)])
+    write_table(tmp_path / "inbox", "manifest_rows", [("m", 1, *[None] * 4, 7, None, "yes")])
+    with shuffled_rows("hit_file") as shuffled:
+        alerts = jobs.follow_retractions(large_scale, f"{tmp_path}/inbox", hits, f"{tmp_path}/out")
+    assert alerts.count() == max(shuffled) == 3
+
+
 def test_landing_monitor(spark, feed, odd_tables):
     delay = f"landed_at::DATE - {catalog_sql.package_date('manifest_path')}"
     expected = f"""
@@ -111,7 +121,12 @@ def test_packages(spark, feed, odd_tables, tmp_path):
         rows(members, "grp", "article_file", "manifest_name", "size_bytes", "sha256"),
         [member[:-1] for member in brute_force.latest_members(odd_tables)],
     )
-    assert PackageStream(spark, f"{tmp_path}/out").quarantined().count() == 7
+    store = PackageStream(spark, f"{tmp_path}/out")
+    assert store.quarantined().count() == 7
+    sizes = F.length("content")
+    with shuffled_rows("content") as shuffled:
+        texts = rows(store.contents(members.where("grp = 'gap'")), "article_file", sizes)
+    assert texts == [("6.xml", 23), ("A/1.xml", 23), ("A/2.xml", 2000)] and not any(shuffled)
 
 
 def test_article_sets(spark, feed, odd_tables, tmp_path):

@@ -65,6 +65,20 @@ def test_upserts_resolve_and_are_compacted(spark, tmp_path, monkeypatch):
     assert [part.kind for part in parts.live_parts(spark, table.path)] == [parts.FULL, parts.ADD]
 
 
+def test_compaction_leaves_a_large_part_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = keyed_table(spark, tmp_path)
+    table.append(frame(spark, SCHEMA, [(f"k{n}", 0) for n in range(20_000)]))
+    for version in range(1, 6):
+        table.upsert(frame(spark, SCHEMA, [("k0", version), (f"k{version}", version)]))
+    live = parts.live_parts(spark, table.path)
+    assert [(part.first_run, part.run) for part in live] == [(1, 1), (2, 5), (6, 6)]
+    assert rows(table.read().where("version > 0")) == [(f"k{n}", n or 5) for n in range(6)]
+    assert len(parts.superseded_parts(spark, table.path)) == 6
+    with pytest.raises(ValueError, match="several parts"):
+        load_table(spark, table.path)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     (file,) = scratch.materialize(spark.range(1).coalesce(1)).inputFiles()
     assert Path(scratch.shared_folder(spark).removeprefix("file:")).as_posix() in file
