@@ -66,10 +66,10 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     exceptions, found = measure(
         decided.where(has_id & (~F.col("kept") | F.col("repeated"))), repeated=F.count_if("kept")
     )
-    named = docs.where(has_id)
+    named = docs.where(has_id).select("doc_id", F.struct("*").alias("row"))
     kept = lookup_join(named, exceptions.select("doc_id"), ["doc_id"], "left_anti")
     if found["repeated"]:
         repeats = lookup_join(named, exceptions.where("kept").select("doc_id"), ["doc_id"], "semi")
-        order = [F.desc(F.length("text")), F.xxhash64(F.to_json(F.struct("*")))]
-        kept = kept.unionByName(first_per_key(repeats, ["doc_id"], order))
-    return kept.to(docs.schema)
+        order = [F.desc(F.length("row.text")), F.xxhash64(F.to_json("row"))]
+        kept = kept.union(first_per_key(repeats, ["doc_id"], order))
+    return kept.select("row.*")

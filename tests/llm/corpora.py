@@ -11,8 +11,8 @@ from tests.support import frame
 
 # Names that the operators use for their own columns, on the way or in their results.
 CLASHING_NAMES = (
-    "_id _variant block component digest ids keys kept lang_pred n_bytes node row score seed"
-    " shard size slot spans tokens toxic"
+    "_id _rank _salt _variant block component digest ids keys kept lang_pred n_bytes node row score"
+    " seed shard size slot spans tokens toxic"
 ).split()
 
 
