@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from litcurate.llm import exact_duplicates, queries, queries_sql
+from litcurate.llm.__main__ import main
 from litcurate.llm.documents import keep_documents
 from litcurate.llm.exact_duplicates import find_copies
+from litcurate.sinks.tables import load_table
 from tests.llm.corpora import documents, odd_rows, sql_rows
 from tests.support import assert_same_rows, physical_plan, rows
 
@@ -30,9 +32,11 @@ def spaced_variants(count):
     return [(n, draw.choice(["", " ", "\r\n", "\xa0"]).join(body)) for n, body in enumerate(bodies)]
 
 
-def test_the_query_equals_its_statement(spark, sample_tables):
+def test_the_query_equals_its_statement_also_as_a_command(spark, sample_tables, tmp_path):
     expected = sql_rows(sample_tables, queries_sql.EXACT_COPIES)
     assert rows(queries.exact_copies(spark, sample_tables)) == expected
+    main(["exact_copies", sample_tables, str(tmp_path)])
+    assert rows(load_table(spark, str(tmp_path))) == expected
 
 
 @pytest.mark.parametrize("fan_in", [2, 3, 64])
