@@ -227,7 +227,10 @@ def test_exported_bytes_are_those_of_the_mirror(spark, odd_tables, tmp_path):
     )
     merge.export_articles(spark, *inputs, str(tmp_path), as_files=True)
     copied = load_table(spark, f"{tmp_path}/articles")
-    assert rows(copied, "pmid", "content") == [(1, b"one"), (3, b"")]
+    held = {file.file_path: file.content for file in table_rows(odd_tables, "mirror_files")}
+    assert rows(copied, "pmid", "content") == [
+        (pmid, held[in_mirror("gap", f"A/{pmid}.xml")]) for pmid in (1, 3, 7, 11)
+    ]
     assert Path(f"{tmp_path}/files{in_mirror('gap', 'A/1.xml')}").read_bytes() == b"one"
 
 
