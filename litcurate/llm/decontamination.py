@@ -107,7 +107,9 @@ def _overlaps(keyed: DataFrame, benchmark: DataFrame) -> DataFrame:
     likely = prefilter(text_seeds, item_seeds, "seed").select(
         *ROW_KEY, "seed", (F.col("first") + F.col("at") - _LEAD).alias("start"), _context("seen")
     )
-    tokens = _verified_tokens(lookup_join(likely, item_seeds, ["seed"]))
+    # Stored hits keep the verification out of the loop over all seeds, whose generated code would
+    # otherwise be too long for the JVM to compile.
+    tokens = _verified_tokens(lookup_join(materialize(likely), item_seeds, ["seed"]))
     return tokens.groupBy(*ROW_KEY).agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
         F.array_sort(F.collect_set("token")).alias("leaked_tokens"),
