@@ -9,8 +9,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from litcurate.filesystem import remove_folder
+from litcurate.filesystem import qualify, remove_folder
 
+_MAX_BUCKETS = 100_000
 _written: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
@@ -44,6 +45,23 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str, buckets: int, compression: str) -> Iterator[DataFrame]:
+    """`rows` as a scratch table that, inside the block, joins on `key` without being shuffled.
+
+    Each task writes a file per bucket that it has rows for, so it should hold only a few keys.
+    """
+    spark, name = rows.sparkSession, f"litcurate_{uuid.uuid4().hex}"
+    folder = new_folder(spark, "step")
+    writer = rows.write.bucketBy(min(buckets, _MAX_BUCKETS), key)
+    writer.saveAsTable(name, "parquet", path=qualify(spark, folder), compression=compression)
+    _written.get([]).append(folder)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def observe(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that are taken in passing by the next action on the returned rows."""
     observation = Observation()
