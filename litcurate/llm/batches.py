@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from litcurate.llm.documents import in_parallel, whole_text
+from litcurate.llm.documents import in_parallel, valid_text
 
 # Texts are worked on in slices of about this size, which bounds a task's arrays.
 SLICE_BYTES = 1 << 20
@@ -57,7 +57,7 @@ def annotate(
                 yield pa.StructArray.from_arrays(compute(texts[part]), schema.names)
 
     # A generator keeps Spark from running the function a second time for a later filter.
-    found = F.inline_outer(F.array(annotations(whole_text())))
+    found = F.inline_outer(F.array(annotations(valid_text())))
     return in_parallel(docs).drop(*schema.names).select("*", found)
 
 

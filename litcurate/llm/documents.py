@@ -30,6 +30,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text() -> Column:
+    """The same for code that reads characters: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def in_parallel(docs: DataFrame) -> DataFrame:
     """Deal out a corpus that lies in too few files to keep the cores busy; leave any other."""
     cores = docs.sparkSession.sparkContext.defaultParallelism

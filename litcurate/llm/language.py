@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from litcurate.llm.batches import annotate, small_batches
 from litcurate.llm.counting import Occurrences, count_features
-from litcurate.llm.documents import in_parallel
+from litcurate.llm.documents import in_parallel, valid_text
 from litcurate.llm.letters import LetterReader
 
 UNDETERMINED = "und"
@@ -69,7 +69,7 @@ def fit_languages(labelled: DataFrame, smoothing: float = 0.01) -> LanguageModel
     unseen n-gram speaks neither for the small languages nor for the large ones. No usable row
     gives a model without languages.
     """
-    usable = labelled.select("lang", "text").dropna()
+    usable = labelled.select("lang", "text").dropna().withColumn("text", valid_text())
     sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} different values")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litcurate.llm.crowds import crowd_meetings
-from litcurate.llm.documents import ids_and_texts
+from litcurate.llm.documents import ids_and_texts, valid_text
 from litcurate.llm.links import components, confirm, with_component
 from litcurate.llm.minhash import Similarity, sketch
 from litcurate.operators.joins import lookup_join
@@ -102,7 +102,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with nothing. Rows that share an id are one document, linked through any of their texts. A row
     without an id is linked with nothing, has no component and is not kept.
     """
-    texts = ids_and_texts(docs)
+    texts = ids_and_texts(docs).withColumn("text", valid_text())
     sketches = materialize(sketch(texts, similarity))
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = materialize(

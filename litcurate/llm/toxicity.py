@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litcurate.llm.batches import SubstringHasher, annotate, as_lists, offsets_of, small_batches
-from litcurate.llm.documents import in_parallel, whole_text
+from litcurate.llm.documents import in_parallel, valid_text
 from litcurate.llm.factorization import FactorizationMachine, fit_machine
 from litcurate.llm.letters import SPACE, LetterReader
-from litcurate.operators.joins import lookup_join
+from litcurate.operators.joins import lookup_join, prefilter
 
 THRESHOLD = 0.7
 STEM_LENGTHS = (4, 5, 6)
@@ -117,9 +117,10 @@ def fit_toxicity(
     penalised, so that chance words of a few toxic texts explain nothing. A text with contradicting
     labels counts as toxic. Without any label the model scores every text 0.5.
     """
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
+    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long"))
     verdicts = verdicts.agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = lookup_join(docs.select("doc_id", whole_text().alias("text")), verdicts, ["doc_id"])
+    likely = prefilter(docs.select(F.col("doc_id").cast("long"), "text"), verdicts, "doc_id")
+    labelled = lookup_join(likely.withColumn("text", valid_text()), verdicts, ["doc_id"])
     texts, toxic = labelled.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
     terms, evidence = map(np.array, _telling_terms(labelled, texts, toxic, max_terms).columns)
 
