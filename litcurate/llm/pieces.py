@@ -7,6 +7,7 @@ library supplies the model's pieces, its normaliser and its decoder, and checks
 
 import os
 import sys
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,7 @@ from litcurate.llm.batches import (
     offsets_of,
     ranges,
 )
+from litcurate.llm.training_order import id_type
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -61,7 +63,7 @@ def load_vocabulary(path: str) -> dict[str, bytes | np.ndarray]:
     pairs, pieces = np.array(merges, np.int64).reshape(-1, 2).T
     scores = np.array([library.get_score(i) for i in range(size)])
     offsets, codes = code_points(list(ids))
-    return {
+    vocabulary = {
         "model": model,
         "letters": np.array([(ord(piece), i) for piece, i in ids.items() if len(piece) == 1]),
         "neighbours": np.unique(np.delete(_neighbour_cells(codes), offsets[1:-1] - 1)),
@@ -69,6 +71,10 @@ def load_vocabulary(path: str) -> dict[str, bytes | np.ndarray]:
         "ranks": np.unique(-scores, return_inverse=True)[1][pieces],
         "pieces": pieces,
     }
+    # A model of another type is turned down here, and not first by a batch that is checked.
+    encoder, probe = PieceEncoder(**vocabulary), ["".join(list(ids)[:2000]) + chr(sys.maxunicode)]
+    encoder.check(probe, *encoder.encode(probe))
+    return vocabulary
 
 
 class PieceEncoder:
@@ -133,6 +139,21 @@ class PieceEncoder:
         return [self.library.decode(run.tolist()) for run in np.split(ids, offsets[1:-1])]
 
 
+def _with_encoder(
+    docs: DataFrame,
+    model: str | None,
+    columns: str,
+    compute: Callable[[PieceEncoder, list[str]], list[pa.Array]],
+) -> DataFrame:
+    vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model or model_path()))
+
+    def prepare():
+        encoder = PieceEncoder(**vocabulary.value)
+        return lambda texts: compute(encoder, texts.to_pylist())
+
+    return annotate(docs, columns, prepare, _SLICE_BYTES)
+
+
 def encode_pieces(
     docs: DataFrame, model: str | None = None, check: bool = True, decode: bool = False
 ) -> DataFrame:
@@ -142,20 +163,24 @@ def encode_pieces(
     which is all that a null or empty text has. With `check`, every batch is also encoded by the
     library, and any difference fails the job. Rows are independent, and nothing is shuffled.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model or model_path()))
 
-    def prepare():
-        encoder = PieceEncoder(**vocabulary.value)
+    def encode(encoder: PieceEncoder, texts: list[str]) -> list[pa.Array]:
+        encoded = encoder.encode(texts)
+        if check:
+            encoder.check(texts, *encoded)
+        decoded = [pa.array(encoder.decode(*encoded), pa.string())] if decode else []
+        return [as_lists(*encoded), *decoded]
+
+    columns = "ids array<int>, decoded string" if decode else "ids array<int>"
+    return _with_encoder(docs, model, columns, encode)
 
-        def encode(batch: pa.Array) -> list[pa.Array]:
-            texts = batch.to_pylist()
-            encoded = encoder.encode(texts)
-            if check:
-                encoder.check(texts, *encoded)
-            decoded = [pa.array(encoder.decode(*encoded), pa.string())] if decode else []
-            return [as_lists(*encoded), *decoded]
 
-        return encode
+def pack_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """Add the same ids, unchecked, as the bytes `tokens` from which training shards are written."""
 
-    columns = "ids array<int>, decoded string" if decode else "ids array<int>"
-    return annotate(docs, columns, prepare, _SLICE_BYTES)
+    def pack(encoder: PieceEncoder, texts: list[str]) -> list[pa.Array]:
+        offsets, ids = encoder.encode(texts)
+        narrow = ids.astype(id_type(encoder.library.vocab_size()))
+        return [as_binaries(offsets, narrow).cast(pa.binary())]
+
+    return _with_encoder(docs, model, "tokens binary", pack)

@@ -92,7 +92,7 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     model = pieces.model_path()
     vocabulary = SentencePieceProcessor(model_file=model)
     folder = training_order.write_training_shards(
-        pieces.encode_pieces(_documents(spark, data_dir), model, check=False),
+        pieces.pack_pieces(_documents(spark, data_dir), model),
         new_folder(spark, "training-shards"),
         vocabulary.vocab_size(),
         vocabulary.eos_id(),

@@ -90,19 +90,28 @@ def shard_file(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:07d}.bin"
 
 
-def _packed(encoded: DataFrame, vocabulary_size: int, dtype: str) -> DataFrame:
+def id_type(vocabulary_size: int) -> str:
+    """The narrowest little-endian type that holds every id."""
+    return "<u2" if vocabulary_size <= 1 << 16 else "<u4"
+
+
+def pack_ids(encoded: DataFrame, vocabulary_size: int) -> DataFrame:
+    """`(doc_id, tokens)` with the bytes of any tokenizer's `ids`, for the rows that have some.
+
+    An id that is null or outside the vocabulary fails the job.
+    """
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = pc.fill_null(batch["ids"].flatten(), -1).to_numpy()
             if ids.min() < 0 or ids.max() >= vocabulary_size:
                 raise ValueError(f"a token id is null or not between 0 and {vocabulary_size - 1}")
-            lengths = batch["ids"].value_lengths()
-            tokens = as_binaries(offsets_of(lengths.to_numpy()), ids.astype(dtype))
-            columns = [batch["doc_id"], lengths.cast(pa.int64()), tokens.cast(pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", "tokens"])
+            offsets = offsets_of(batch["ids"].value_lengths().to_numpy())
+            tokens = as_binaries(offsets, ids.astype(id_type(vocabulary_size)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": tokens.cast(pa.binary())})
 
     rows = encoded.select(F.col("doc_id").cast("long"), "ids").where(F.size("ids") > 0)
-    return rows.mapInArrow(pack, "doc_id long, n_tokens long, tokens binary")
+    return rows.mapInArrow(pack, "doc_id long, tokens binary")
 
 
 def _parcels(docs: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
@@ -176,7 +185,7 @@ def _write_shard(
 
 
 def write_training_shards(
-    encoded: DataFrame,
+    packed: DataFrame,
     output: str,
     vocabulary_size: int,
     pad_id: int,
@@ -184,23 +193,23 @@ def write_training_shards(
     sequence_length: int = SEQUENCE_LENGTH,
     sequences_per_shard: int = SEQUENCES_PER_SHARD,
 ) -> str:
-    """Write `(doc_id, ids)` as a new part of `output`, and return its folder.
+    """Write `(doc_id, tokens)`, as `pack_ids` gives them, to a new folder of `output`; return it.
 
     The folder gets the shards, `LAYOUT_FILE`, a table that describes every sequence, and last the
     mark of completion. Every id is written once; only the last sequence is filled up with `pad_id`.
-    Rows with null or no ids add nothing, rows with a null or repeated `doc_id` count like any
-    other, and no rows give no shards. An id outside the vocabulary fails the job.
+    Rows with null or no tokens add nothing, rows with a null or repeated `doc_id` count like any
+    other, and no rows give no shards.
     """
-    spark = encoded.sparkSession
-    dtype = "<u2" if vocabulary_size <= 1 << 16 else "<u4"
-    packed = _packed(encoded, vocabulary_size, dtype).withColumns(
-        {
-            "turn": F.xxhash64(F.lit(key), "doc_id", "tokens"),
-            "row": F.monotonically_increasing_id(),
-        }
+    spark, dtype = packed.sparkSession, id_type(vocabulary_size)
+    packed = packed.select(
+        F.col("doc_id").cast("long"),
+        "tokens",
+        (F.length("tokens") / np.dtype(dtype).itemsize).cast("long").alias("n_tokens"),
+        F.xxhash64(F.lit(key), F.col("doc_id").cast("long"), "tokens").alias("turn"),
+        F.monotonically_increasing_id().alias("row"),
     )
     packed, total = observe(packed, n_tokens=F.zeroifnull(F.sum("n_tokens")))
-    packed = materialize(packed, compression="zstd")
+    packed = materialize(packed, compression="zstd").where("n_tokens > 0")
     layout = Layout(total.get["n_tokens"], sequence_length, sequences_per_shard, dtype, pad_id, key)
     positions = with_total_before(
         packed.drop("tokens"), [], ["turn", "doc_id", "row"], F.col("n_tokens"), "position"

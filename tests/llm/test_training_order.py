@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 
 from litcurate.llm import pieces, queries
 from litcurate.llm.feistel import FeistelPermutation
-from litcurate.llm.training_order import read_index, read_sequences, write_training_shards
+from litcurate.llm.training_order import pack_ids, read_index, read_sequences, write_training_shards
 from litcurate.sinks.parts import current_part
 from tests.support import rows
 
@@ -23,7 +23,8 @@ def token_lists(count, vocabulary_size):
 
 def write(spark, table, folder, key="key", vocabulary_size=1000, partitions=3):
     encoded = spark.createDataFrame(table, "doc_id long, ids array<int>").repartition(partitions)
-    return write_training_shards(encoded, str(folder), vocabulary_size, END, key, 16, 10)
+    packed = pack_ids(encoded, vocabulary_size)
+    return write_training_shards(packed, str(folder), vocabulary_size, END, key, 16, 10)
 
 
 def shard_bytes(folder):
@@ -85,7 +86,7 @@ def test_an_id_that_does_not_fit_publishes_nothing(spark, tmp_path):
 
 def test_odd_and_empty_tables(spark, odd_docs, tmp_path):
     encoded = pieces.encode_pieces(odd_docs, check=False)
-    folder = write_training_shards(encoded, str(tmp_path), 32_000, 2, "key")
+    folder = write_training_shards(pieces.pack_pieces(odd_docs), str(tmp_path), 32_000, 2, "key")
     assert sorted(documents_in(spark, folder, end=2)) == [ids for (ids,) in rows(encoded, "ids")]
     for table in ([], [(1, None), (2, [])]):
         folder = write(spark, table, tmp_path)
