@@ -15,7 +15,7 @@ from litcurate.llm import (
     near_duplicates,
     pieces,
     repeats,
-    secrets,
+    secret_scan,
     sharding,
     toxicity,
     training_order,
@@ -36,7 +36,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     benchmark = read_table(spark, data_dir, "benchmark")
     found = decontamination.find_contamination(_documents(spark, data_dir), benchmark)
     leaked = F.size("leaked_tokens").cast("long").alias("n_leaked_tokens")
-    return found.select("doc_id", "contaminated", leaked, "item_ids")
+    items = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items")
+    return found.select("doc_id", "contaminated", leaked, items)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +123,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    base = [rule.kind for rule in secrets.BASE_RULES]
-    return secrets.find_secrets(_documents(spark, data_dir)).select(
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    return secret_scan.find_secrets(_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -53,7 +53,8 @@ def test_a_mask_fits_between_any_substitutions(length, substitutions):
 def test_the_query_equals_brute_force(spark, sample_tables):
     expected = brute_force(sample_rows(sample_tables), sample_rows(sample_tables, "benchmark"))
     found = queries.benchmark_overlaps(spark, sample_tables).collect()
-    assert_same_rows(found, [(*row[:2], len(row[3]), row[2]) for row in expected])
+    listed = [(*row[:2], len(row[3]), ",".join(map(str, row[2]))) for row in expected]
+    assert_same_rows(found, listed)
     assert 0 < sum(row.contaminated for row in found) < len(found) / 10
 
 

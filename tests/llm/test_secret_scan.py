@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from litcurate.llm import queries, trigrams
-from litcurate.llm.secrets import FORMAT_RULES, RULES, Rule, find_secrets
+from litcurate.llm.secret_scan import FORMAT_RULES, RULES, Rule, find_secrets
 from litcurate.scratch import materialize
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows, physical_plan, rows
