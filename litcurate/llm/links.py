@@ -55,13 +55,13 @@ def confirm(attendance: DataFrame, texts: DataFrame, similarity: Similarity) ->
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
         for _, tile in groupby(rows, itemgetter(*_TILE)):
-            hosts, found = [], []
+            hosts, found = {}, []
             for row in tile:
                 own = shingle_set(row["text"], similarity.shingle_words)
                 if row["is_host"]:
-                    hosts.append((row["doc_id"], own))
+                    hosts[row["doc_id"], row["text"]] = own
                     continue
-                for host, theirs in hosts:
+                for (host, _), theirs in hosts.items():
                     if similarity.links(len(own & theirs), len(own), len(theirs)):
                         found.append({"node": row["doc_id"], "neighbour": host})
                         break

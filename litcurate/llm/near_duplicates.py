@@ -1,8 +1,8 @@
 """Near-duplicate detection with b-bit MinHash.
 
 Texts that share a band of minima are candidates. Their packed signatures give an estimate of their
-similarity, and those that it does not rule out are compared on their full shingle sets. No bucket
-is ever expanded into all its pairs:
+similarity, and those that it does not rule out are compared on their full shingle sets. A text gets
+a bounded number of partners from a bucket, however many members that has:
 
 1. Texts with the same set count as one.
 2. Each text is compared with the most similar leaders of its buckets. That connects nearly every
@@ -11,6 +11,8 @@ is ever expanded into all its pairs:
    not, the texts of different components are compared. A large one goes to `crowds`.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,13 @@ LEADERS_TRIED = 3
 SMALL_BUCKET = 32
 
 
+class _Suspects(NamedTuple):
+    """The documents that share a bucket with another."""
+
+    signatures: DataFrame
+    texts: DataFrame
+
+
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """`(bucket, doc_id, leader)` in the buckets with several members.
 
@@ -40,13 +49,12 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     return lookup_join(banded.drop("n_shingles"), shared, ["bucket"])
 
 
-def _likely(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _likely(pairs: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs `(doc_id, other)` that their `estimate` does not rule out."""
-    own = suspects.select("doc_id", "n_shingles", "signature")
-    others = own.toDF("other", "other_shingles", "other_signature")
+    others = signatures.toDF("other", "other_shingles", "other_signature")
     signed = lookup_join(pairs.toDF("doc_id", "other").distinct(), others, ["other"])
     estimate = similarity.estimate(F.col("signature"), F.col("other_signature"))
-    estimated = signed.join(own, "doc_id").withColumn("estimate", estimate)
+    estimated = signed.join(signatures, "doc_id").withColumn("estimate", estimate)
     return estimated.where(F.col("estimate") >= similarity.least_estimate())
 
 
@@ -59,15 +67,15 @@ def _pair_meetings(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _links_to_leaders(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_leaders(members: DataFrame, suspects: _Suspects, similarity: Similarity) -> DataFrame:
     pairs = members.where("doc_id != leader").select("doc_id", "leader")
-    likely = _likely(pairs, suspects, similarity)
+    likely = _likely(pairs, suspects.signatures, similarity)
     best = top_per_key(likely, ["doc_id"], [F.desc("estimate"), "other"], LEADERS_TRIED, "rank")
-    return confirm(_pair_meetings(best), suspects, similarity)
+    return confirm(_pair_meetings(best), suspects.texts, similarity)
 
 
 def _remaining_links(
-    members: DataFrame, suspects: DataFrame, known: DataFrame, similarity: Similarity
+    members: DataFrame, suspects: _Suspects, known: DataFrame, similarity: Similarity
 ) -> list[DataFrame]:
     """The links within buckets that connect different `known` components."""
     labelled = with_component(members.drop("leader"), known)
@@ -85,12 +93,12 @@ def _remaining_links(
         few = unsettled.where("NOT is_crowded").select("bucket", "doc_id", "component")
         others = few.toDF("bucket", "other", "theirs")
         pairs = few.join(others, "bucket").where("theirs < component").select("doc_id", "other")
-        likely = _likely(pairs, suspects, similarity)
-        links.append(confirm(_pair_meetings(likely), suspects, similarity))
+        likely = _likely(pairs, suspects.signatures, similarity)
+        links.append(confirm(_pair_meetings(likely), suspects.texts, similarity))
     if found["crowded"]:
         many = unsettled.where("is_crowded").select("doc_id", "component").distinct()
-        crowd = lookup_join(suspects.drop("signature"), many, ["doc_id"])
-        links.append(confirm(crowd_meetings(crowd, similarity), suspects, similarity))
+        crowd = lookup_join(suspects.texts, many, ["doc_id"])
+        links.append(confirm(crowd_meetings(crowd, similarity), suspects.texts, similarity))
     return links
 
 
@@ -116,8 +124,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     copies = lookup_join(usable.select("digest", "doc_id"), originals, ["digest"]).drop("digest")
 
     members = materialize(_bucket_members(sets))
-    in_buckets = sets.select("doc_id", "n_shingles", "signature").join(members, "doc_id", "semi")
-    suspects = materialize(lookup_join(texts, in_buckets, ["doc_id"]))
+    in_buckets = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    signatures = materialize(in_buckets.select("doc_id", "n_shingles", "signature"))
+    their_texts = lookup_join(texts, signatures.drop("signature"), ["doc_id"])
+    suspects = _Suspects(signatures, materialize(their_texts))
     known = components(_links_to_leaders(members, suspects, similarity))
 
     edges = copies.union(known)

@@ -108,7 +108,7 @@ def _with_shares(excerpts: DataFrame, share_size: int) -> tuple[DataFrame, bool]
 def _cut_out(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """Put the `excerpt` itself in place of the number of its windows."""
     place = F.struct("start", "windows", "lead", "core", "shares")
-    wanted = materialize(places.groupBy(*ROW_KEY).agg(F.collect_list(place).alias("places")))
+    wanted = materialize(places.groupBy(*ROW_KEY).agg(F.collect_set(place).alias("places")))
     texts = prefilter(keyed, wanted, ROW_KEY[0]).select(*ROW_KEY, F.col("text").cast("binary"))
     excerpt = F.substring("text", F.col("start") + 1, F.col("windows") + length - 1)
     return (
@@ -235,7 +235,7 @@ def _repeated_spans(keyed: DataFrame, length: int, share_size: int) -> DataFrame
         pieces, is_shared_out = _with_shares(pieces, share_size)
         found = materialize(_sort_in_shares(pieces, length))
         spans = spans.union(found)
-    return spans.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return spans.groupBy(*ROW_KEY).agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
 def _maximal_runs(spans: Column) -> Column:
