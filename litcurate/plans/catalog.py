@@ -135,12 +135,12 @@ class DailyCatalog:
         since = self._reflected_sync(order)
         landed, wiped = mirror.news(since) if since else (True, True)
         stamp = {"line_order": F.lit(order), "synced": F.lit(mirror.last_run())}
+        fresh = self._lines.read().where(F.col("run") > since)
         if wiped or (landed and self._landed_on_winners(mirror, since)):
             seed_lines = [mirror.still_held(mirror.seed.lines())] if mirror.seed else []
             lines = union_lines([self._lines.read(), *seed_lines])
             self._winners.replace(latest_lines(lines, order).withColumns(stamp))
-        elif landed:
-            fresh = self._lines.read().where(F.col("run") > since)
+        elif landed and not fresh.isEmpty():
             self._winners.append(latest_lines(fresh, order).withColumns(stamp))
         log.info("the catalog in %s reflects sync %d", self._winners.path, mirror.last_run())
 

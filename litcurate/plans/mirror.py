@@ -217,16 +217,16 @@ class Mirror:
         wiped = self.wiped_groups(run).where(F.col("wiped_in") == run)
         return file_changes(self.files(run - 1), written, wiped)
 
-    def released(self) -> tuple[list[str], DataFrame]:
-        """The folders that hold nothing which the mirror still needs, and the files in them."""
+    def release(self) -> tuple[list[str], DataFrame]:
+        """Stop reading the folders in which nothing is needed; return them and their files."""
         stored = self.landed().unionByName(self._waiting(), allowMissingColumns=True)
         needed = stored.select("unpacked_in", group_shelf(F.col("grp"))).distinct()
         # Both sets are no larger than the number of folders, which the driver lists anyway.
         in_use = set(map(tuple, needed.collect()))
         wiped = {row[0] for row in self.wiped_groups().select(group_shelf(F.col("grp"))).collect()}
         unpacked = [s for s in self._members.shelves(self.last_run()) if s[:2] not in in_use]
-        members = _as_files(self._members.read_shelves(unpacked))
-        folders, files = self.seed.of_groups(wiped)
+        members = _as_files(self._members.give_up(unpacked))
+        folders, files = self.seed.release(wiped)
         folders += [shelf.path for shelf in unpacked]
         return sorted(folders), members.select("file_path", "size_bytes").union(files)
 

@@ -82,13 +82,14 @@ class Seed:
             return read_input(self._spark, "manifest_rows", location)
         return manifest_lines(self.manifests(), "manifest_path")
 
-    def of_groups(self, shelf_names: set[str]) -> tuple[list[str], DataFrame]:
-        """The folders that a copied seed has for some groups, and path and size of their files."""
+    def release(self, shelf_names: set[str]) -> tuple[list[str], DataFrame]:
+        """Give up some groups of a copied seed: their folders, and path and size of their files."""
         files, lines = (
             [shelf for shelf in table.shelves() if shelf.name in shelf_names]
             for table in (self._files, self._lines)
         )
-        sizes = self._files.read_shelves(files).drop("content")
+        self._lines.give_up(lines)
+        sizes = self._files.give_up(files).drop("content")
         return [shelf.path for shelf in files + lines], sizes
 
     @staticmethod

@@ -33,7 +33,7 @@ def _superseded_below(spark: SparkSession, folder: str, depth: int) -> Iterator[
 def superseded_folders(spark: SparkSession, output: str) -> list[str]:
     """The folders in a table, a store or a job's whole output that nothing reads any more."""
     mirror = find_mirror(spark, output)
-    snapshots = mirror.released()[0] if mirror else []
+    snapshots = mirror.release()[0] if mirror else []
     return sorted([*snapshots, *_superseded_below(spark, output, _TABLE_DEPTH)])
 
 
@@ -46,7 +46,7 @@ def reclaim_space(spark: SparkSession, mirror: str) -> DataFrame:
     store = find_mirror(spark, mirror)
     if store is None:
         raise FileNotFoundError(f"no sync has written a mirror to {mirror}")
-    folders, released = store.released()
+    folders, released = store.release()
     folders += _superseded_below(spark, store.path, _TABLE_DEPTH)
     figures = ("n_released", "released_bytes", "n_kept", "kept_bytes")
     facts = [

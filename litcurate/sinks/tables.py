@@ -121,13 +121,26 @@ class ShelvedTable(Table):
     Each shelf can be read without the others, or deleted when nothing on it is needed any more.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        super().__init__(spark, path, schema)
+        self._given_up: set[str] = set()
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows on all shelves that have not been given up."""
+        return self.read_shelves(self.shelves(through)) if self._given_up else super().read(through)
+
+    def give_up(self, shelves: list[Shelf]) -> DataFrame:
+        """Read on as if these shelves had been deleted, and return the rows that they hold."""
+        self._given_up.update(shelf.path for shelf in shelves)
+        return self.read_shelves(shelves)
+
     def shelves(self, through: int | None = None) -> list[Shelf]:
-        """The shelves that are there."""
+        """The shelves that are there and have not been given up."""
         return [
             Shelf(part.run, name.removeprefix(f"{SHELF}="), f"{part.path}/{name}")
             for part in parts.live_parts(self.spark, self.path, through)
             for name in child_names(self.spark, part.path)
-            if name.startswith(f"{SHELF}=")
+            if name.startswith(f"{SHELF}=") and f"{part.path}/{name}" not in self._given_up
         ]
 
     def read_shelves(self, shelves: list[Shelf]) -> DataFrame:
