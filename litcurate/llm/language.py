@@ -20,6 +20,8 @@ BUCKET_BITS = 18
 # With one megabyte of log-probabilities per language, this bounds the broadcast.
 MAX_LANGUAGES = 256
 MIN_SCORE = 0.65
+# The prior odds that a text is in none of the model's languages.
+FOREIGN_ODDS = 0.01
 
 _BUCKETS = 1 << BUCKET_BITS
 # The bucket of the n-grams that run past the end of their text. It counts for nothing.
@@ -97,10 +99,17 @@ def _log_likelihoods(matrix: np.ndarray, offsets: np.ndarray, codes: np.ndarray)
     return totals
 
 
+def _foreign_evidence(lengths: np.ndarray) -> np.ndarray:
+    """The evidence for a language of which nothing is known: every bucket is as likely."""
+    ngrams = sum(np.maximum(lengths - shift, 0) for shift in range(MAX_ORDER))
+    return np.log(FOREIGN_ODDS) - ngrams * np.log(_BUCKETS) / MAX_ORDER
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add to every row `lang_pred` and its posterior probability `score`, from the text alone.
 
     A null text, a text without a letter and a model without languages give `und` with the score 0.
+    A text in a script that the model has not seen gets some language, but a score near 0.
     Of equally likely languages the first by name wins. Nothing is shuffled.
     """
     names = pa.array([*model.languages, UNDETERMINED])
@@ -116,10 +125,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 offsets, codes = reader.read(texts)
                 # Every position was counted once per order, but is one piece of evidence.
                 evidence = _log_likelihoods(matrix.value, offsets, codes) / MAX_ORDER + log_priors
-                odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+                rivals = np.column_stack([evidence, _foreign_evidence(np.diff(offsets))])
+                posterior = np.exp(evidence.max(axis=1) - np.logaddexp.reduce(rivals, axis=1))
                 has_letters = np.diff(offsets) > 1
                 best = np.where(has_letters, evidence.argmax(axis=1), best)
-                score = np.where(has_letters, 1 / odds.sum(axis=1), score)
+                score = np.where(has_letters, posterior, score)
             return [names.take(best), pa.array(score)]
 
         return predict

@@ -34,9 +34,10 @@ def brute_force(text):
     for name, size in Counter(row[2] for row in LESSONS if None not in row).items():
         seen = Counter(gram for row in LESSONS if row[2] == name for gram in ngrams(row[1]))
         logs = (math.log(0.99 * seen[gram] / seen.total() + 0.01 / 2**18) for gram in ngrams(text))
-        evidence[name] = size * math.exp(sum(logs) / 4)
+        evidence[name] = size / 5 * math.exp(sum(logs) / 4)
     best = max(evidence, key=evidence.get)
-    return best, pytest.approx(evidence[best] / sum(evidence.values()), abs=1e-4)
+    foreign = 0.01 * 2 ** (-18 * len(ngrams(text)) / 4)
+    return best, pytest.approx(evidence[best] / (sum(evidence.values()) + foreign), abs=1e-4)
 
 
 def test_predictions_equal_unhashed_naive_bayes(spark, monkeypatch):
@@ -67,6 +68,12 @@ def test_the_end_of_a_long_text_counts(spark):
     assert identify_languages(docs, model).first().lang_pred == "de"
 
 
+def test_unclear_and_foreign_texts_are_dropped(spark):
+    docs = documents(spark, list(enumerate(["the cat", "e", "η γάτα κάθισε στο χαλί " * 99])))
+    kept = drop_unidentified(docs, fit_languages(documents(spark, LESSONS)))
+    assert rows(kept, "text") == [("the cat",)]
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     model = fit_languages(odd_docs)
     expected = [
@@ -74,10 +81,10 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
         for doc_id, text, *_ in odd_rows()
     ]
     found = identify_languages(odd_docs, model)
-    assert_same_rows(rows(found, "doc_id", "lang_pred", "score"), expected)
+    assert_same_rows(rows(found, "doc_id", "lang_pred", F.round("score", 3)), expected)
     kept = drop_unidentified(odd_docs, model)
     assert kept.dtypes == odd_docs.dtypes and physical_plan(kept).count("ArrowEvalPython") == 1
-    assert rows(kept, "doc_id") == rows(found.where("score = 1"), "doc_id")
+    assert rows(kept, "doc_id") == rows(found.where("score > 0"), "doc_id")
     assert identify_languages(no_docs, model).isEmpty()
     untaught = identify_languages(odd_docs, fit_languages(no_docs))
     assert set(rows(untaught, "lang_pred", "score")) == {("und", 0.0)}
