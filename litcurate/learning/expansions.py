@@ -28,8 +28,9 @@ from litcurate.session import run_together
 _RARE_SHARE = 0.02
 # How many tokens on either side of a word count as near it.
 _REACH = 5
-# A phrase is tried with up to this many more tokens at once, and then again while all are usual.
-_STRIDE = 16
+# A phrase is tried with this many more tokens at once and, while all are usual, with ever more.
+_STRIDE = 8
+_LONGEST_STRIDE = 512
 # A pattern is believed if it stands in this many articles and in this share of those it could.
 _MIN_ARTICLES = 2
 _MIN_PHRASE_SHARE = 0.6
@@ -108,12 +109,12 @@ def _grow(places: DataFrame, articles: DataFrame, rightwards: bool) -> DataFrame
     addition = F.array_join(F.slice("tokens", start + 1, taken), " ")
     moved = {"last": last + taken} if rightwards else {"first": first - taken}
     needed = F.greatest(F.col("frequency") * _MIN_PHRASE_SHARE, F.lit(_MIN_ARTICLES))
-    choice, settled = ["token", "taken", "addition"], []
+    choice, settled, stride = ["token", "taken", "addition"], [], _STRIDE
     while True:
         concerned = prefilter(articles, places, "pmid")
         options = materialize(
             lookup_join(corpus.with_token_array(concerned), places, ["pmid"])
-            .withColumn("taken", F.explode(F.sequence(F.lit(0), F.least(room, F.lit(_STRIDE)))))
+            .withColumn("taken", F.explode(F.sequence(F.lit(0), F.least(room, F.lit(stride)))))
             .select(*places.columns, taken, addition.alias("addition"))
         )
         usual = (
@@ -125,12 +126,13 @@ def _grow(places: DataFrame, articles: DataFrame, rightwards: bool) -> DataFrame
         chosen = first_per_key(usual, ["token"], longest_first).select(choice)
         grown, found = measure(
             lookup_join(options, chosen, choice).withColumns(moved),
-            growing=F.count_if(taken == _STRIDE),
+            growing=F.count_if(taken == stride),
         )
-        settled.append(grown.where(taken < _STRIDE).select(places.columns))
-        places = grown.where(taken == _STRIDE).select(places.columns)
+        settled.append(grown.where(taken < stride).select(places.columns))
+        places = grown.where(taken == stride).select(places.columns)
         if not found["growing"]:
             return reduce(DataFrame.union, settled)
+        stride = min(4 * stride, _LONGEST_STRIDE)
 
 
 def usual_phrases(words: DataFrame, articles: DataFrame) -> DataFrame:
