@@ -29,17 +29,14 @@ class _StrictHeader(tarfile.TarInfo):
             raise tarfile.ReadError(str(error)) from error
 
 
-def _members(stream: BinaryIO, with_content: bool) -> Iterator[tuple]:
+def _regular_files(stream: BinaryIO, read: bool = False) -> Iterator[tuple[str, bytes | None]]:
     try:
         with gzip.GzipFile(fileobj=stream, mode="rb") as unzipped:
             archive = tarfile.TarFile(
                 fileobj=unzipped, tarinfo=_StrictHeader, encoding="utf-8", errors="replace"
             )
-            files = filter(tarfile.TarInfo.isreg, iter(archive.next, None))
-            for member_no, member in enumerate(files, start=1):
-                content = archive.extractfile(member).read()
-                digest = hashlib.sha256(content).hexdigest()
-                yield member_no, member.name, member.size, digest, content if with_content else None
+            for member in filter(tarfile.TarInfo.isreg, iter(archive.next, None)):
+                yield member.name, archive.extractfile(member).read() if read else None
                 archive.members.clear()
             # The checksum stands at the very end of the compressed stream.
             while unzipped.read(_READ_BYTES):
@@ -48,6 +45,12 @@ def _members(stream: BinaryIO, with_content: bool) -> Iterator[tuple]:
         raise RejectedDocument from error
 
 
+def _members(stream: BinaryIO, with_content: bool) -> Iterator[tuple]:
+    for member_no, (name, content) in enumerate(_regular_files(stream, read=True), start=1):
+        digest = hashlib.sha256(content).hexdigest()
+        yield member_no, name, len(content), digest, content if with_content else None
+
+
 def parse_archives(
     packages: DataFrame,
     keep: Sequence[str] = ("manifest_name", "grp"),
@@ -60,4 +63,6 @@ def parse_archives(
     only names, sizes and digests leave the task.
     """
     parser = partial(_members, with_content=with_content)
-    return parse_documents(packages, "archive_bytes", parser, MEMBER_FIELDS, keep, together)
+    return parse_documents(
+        packages, "archive_bytes", parser, MEMBER_FIELDS, keep, together, validator=_regular_files
+    )

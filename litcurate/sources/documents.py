@@ -5,6 +5,7 @@ A document is a cell of a table or, when the table has a column `COLUMN_location
 """
 
 import io
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
@@ -43,25 +44,31 @@ def _weight(row: tuple) -> int:
     return _ROW_BYTES + sum(len(value) for value in row if isinstance(value, (str, bytes)))
 
 
-def _checked_records(open_document: Callable[[], BinaryIO], parser: Parser) -> Iterable[tuple]:
+def _checked_records(
+    open_document: Callable[[], BinaryIO], parser: Parser, validator: Parser
+) -> Iterable[tuple]:
     """Read a document to its end before giving out any record.
 
-    Records are held back while they are few. A larger document is read a second time.
+    Records are held back while they are few. A larger document is first only validated.
     """
 
-    def records() -> Iterator[tuple]:
+    def read_with(reader: Parser) -> Iterator[tuple]:
         with open_document() as stream:
-            yield from parser(stream)
+            yield from reader(stream)
 
     held, weight = [], 0
-    for record in records():
-        if weight <= _HELD_BYTES:
-            held.append(record)
-            weight += _weight(record)
-    return held if weight <= _HELD_BYTES else records()
-
-
-def _document_rows(source: bytes | str | None, parser: Parser, width: int) -> Iterator[tuple]:
+    for record in read_with(parser):
+        held.append(record)
+        weight += _weight(record)
+        if weight > _HELD_BYTES:
+            deque(read_with(validator), maxlen=0)
+            return read_with(parser)
+    return held
+
+
+def _document_rows(
+    source: bytes | str | None, parser: Parser, validator: Parser, width: int
+) -> Iterator[tuple]:
     """The verdict on a document, given as content or as a location, and then its records."""
     content = None if isinstance(source, str) else source
     open_document = partial(open_location if isinstance(source, str) else io.BytesIO, source)
@@ -70,7 +77,7 @@ def _document_rows(source: bytes | str | None, parser: Parser, width: int) -> It
     verdict, records = EMPTY, ()
     if size:
         try:
-            verdict, records = ACCEPTED, _checked_records(open_document, parser)
+            verdict, records = ACCEPTED, _checked_records(open_document, parser, validator)
         except RejectedDocument as rejection:
             verdict = rejection.reason
     yield (None,) * width + (verdict, size, None if verdict == ACCEPTED else content)
@@ -98,13 +105,15 @@ def parse_documents(
     fields: str,
     keep: Sequence[str],
     together: str | None = None,
+    validator: Parser | None = None,
 ) -> DataFrame:
     """Run `parser`, which yields tuples of `fields`, over each document in `column`.
 
     The result has one row per document with its `verdict`, and one row per record of an accepted
     document. All rows carry the `keep` columns and `document_bytes`. `records`, `verdicts` and
     `rejected` take the result apart, so one pass feeds both the data and the quarantine. A small
-    table is dealt out over the cores, by the column `together` if one is named.
+    table is dealt out over the cores, by the column `together` if one is named. A `validator`
+    rejects just what the parser rejects, at less cost.
     """
     record_fields = StructType.fromDDL(fields).fields
     kept_fields = [documents.schema[name] for name in keep]
@@ -117,7 +126,7 @@ def parse_documents(
             (*kept, *row)
             for batch in batches
             for *kept, source in zip(*batch.to_pydict().values())
-            for row in _document_rows(source, parser, width)
+            for row in _document_rows(source, parser, validator or parser, width)
         )
         return arrow_batches(rows, arrow_schema)
 
