@@ -32,8 +32,7 @@ from litcurate.llm.batches import (
 )
 from litcurate.llm.feistel import FeistelPermutation
 from litcurate.llm.prefix_sums import with_total_before
-from litcurate.operators.joins import lookup_join
-from litcurate.scratch import materialize, observe
+from litcurate.scratch import bucketed
 from litcurate.sinks import parts
 from litcurate.sizing import task_count
 
@@ -51,6 +50,7 @@ _INDEX_SCHEMA = (
     " doc_ids array<long>"
 )
 _PARCEL_SLICE_BYTES = 8 << 20
+_BATCH_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -184,6 +184,40 @@ def _write_shard(
     )
 
 
+def _with_positions(stored: DataFrame) -> DataFrame:
+    """Add where each document's tokens begin in the stream of all.
+
+    Only the lengths are sorted. The positions come back as one array per `batch` of stored rows,
+    by which the table is bucketed, so the tokens stay where they are.
+    """
+    order = ["turn", "doc_id", "row"]
+    ordered = with_total_before(stored.drop("tokens"), [], order, F.col("n_tokens"), "position")
+    by_row = F.sort_array(F.collect_list(F.struct("row", "position")))["position"]
+    batches = ordered.groupBy("batch").agg(by_row.alias("positions"))
+    position = F.col("positions")[(F.col("row") % (1 << _BATCH_BITS)).cast("int")]
+    placed = stored.where("n_tokens > 0").join(batches.hint("shuffle_hash"), "batch")
+    return placed.select("doc_id", "n_tokens", "tokens", position.alias("position"))
+
+
+def _write_shards(placed: DataFrame, layout: Layout, folder: str) -> None:
+    """Send every token to the task that has its range of shards: their only shuffle."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in small_batches(batches, "tokens", _PARCEL_SLICE_BYTES):
+            yield _parcels(docs, layout)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parcels = (parcel for batch in batches for parcel in batch.to_struct_array())
+        for shard, own in groupby(parcels, lambda parcel: parcel["shard"].as_py()):
+            yield _write_shard(shard, own, layout, folder)
+
+    tasks = max(1, min(layout.n_shards, task_count(placed.sparkSession)))
+    shard_range = (F.col("shard") / max(1, layout.n_shards) * tasks).cast("int")
+    by_shard = placed.mapInArrow(send, _PARCEL_SCHEMA).repartitionById(tasks, shard_range)
+    index = by_shard.sortWithinPartitions("shard").mapInArrow(write, _INDEX_SCHEMA)
+    index.write.parquet(f"{folder}/{INDEX_TABLE}")
+
+
 def write_training_shards(
     packed: DataFrame,
     output: str,
@@ -201,38 +235,19 @@ def write_training_shards(
     other, and no rows give no shards.
     """
     spark, dtype = packed.sparkSession, id_type(vocabulary_size)
-    packed = packed.select(
+    numbered = packed.select(
         F.col("doc_id").cast("long"),
         "tokens",
-        (F.length("tokens") / np.dtype(dtype).itemsize).cast("long").alias("n_tokens"),
+        F.zeroifnull(F.length("tokens") / np.dtype(dtype).itemsize).cast("long").alias("n_tokens"),
         F.xxhash64(F.lit(key), F.col("doc_id").cast("long"), "tokens").alias("turn"),
         F.monotonically_increasing_id().alias("row"),
-    )
-    packed, total = observe(packed, n_tokens=F.zeroifnull(F.sum("n_tokens")))
-    packed = materialize(packed, compression="zstd").where("n_tokens > 0")
-    layout = Layout(total.get["n_tokens"], sequence_length, sequences_per_shard, dtype, pad_id, key)
-    positions = with_total_before(
-        packed.drop("tokens"), [], ["turn", "doc_id", "row"], F.col("n_tokens"), "position"
-    )
-    placed = lookup_join(packed.drop("turn"), positions.select("row", "position"), ["row"])
-
-    folder = qualify(spark, parts.new_part(spark, output, parts.FULL))
-    make_folder(spark, folder)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in small_batches(batches, "tokens", _PARCEL_SLICE_BYTES):
-            yield _parcels(docs, layout)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (parcel for batch in batches for parcel in batch.to_struct_array())
-        for shard, own in groupby(parcels, lambda parcel: parcel["shard"].as_py()):
-            yield _write_shard(shard, own, layout, folder)
-
-    tasks = max(1, min(layout.n_shards, task_count(spark)))
-    shard_range = (F.col("shard") / max(1, layout.n_shards) * tasks).cast("int")
-    by_shard = placed.mapInArrow(send, _PARCEL_SCHEMA).repartitionById(tasks, shard_range)
-    index = by_shard.sortWithinPartitions("shard").mapInArrow(write, _INDEX_SCHEMA)
-    index.write.parquet(f"{folder}/{INDEX_TABLE}")
+    ).withColumn("batch", F.shiftright("row", _BATCH_BITS))
+    with bucketed(numbered, "batch", task_count(spark), "zstd") as stored:
+        n_tokens = stored.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+        layout = Layout(n_tokens, sequence_length, sequences_per_shard, dtype, pad_id, key)
+        folder = qualify(spark, parts.new_part(spark, output, parts.FULL))
+        make_folder(spark, folder)
+        _write_shards(_with_positions(stored), layout, folder)
     write_text(spark, f"{folder}/{LAYOUT_FILE}", json.dumps(asdict(layout)))
     parts.mark_complete(spark, folder)
     return folder
