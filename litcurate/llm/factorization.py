@@ -5,7 +5,9 @@ their factor vectors. The last part is half of the squared sum less the summed s
 no more than the linear part.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import cycle, pairwise
 
 import numpy as np
 
@@ -58,9 +60,11 @@ def fit_machine(
     dropout: float = 0.2,
     steps: int = 400,
     rate: float = 0.5,
+    batch_size: int = 4096,
 ) -> FactorizationMachine:
     """Minimise the summed log loss with Adam, shrinking the parameters after each step.
 
+    The examples must be numbered in a random order, and the pairs sorted by example.
     `penalties` has the shape of the parameters. It weighs the absolute weights, which drives most
     of them to exactly nothing, and half the squared factors, which therefore grow only where the
     weights leave much unexplained. Each step hides the share `dropout` of the features, so that
@@ -75,9 +79,13 @@ def fit_machine(
     def machine() -> FactorizationMachine:
         return FactorizationMachine(values[0], values[1:].reshape(penalties.shape))
 
-    for step in range(1, steps + 1):
-        shown = random.random(len(features)) >= dropout
-        slopes = np.append(*machine().gradient(examples[shown], features[shown], labels))
+    n_batches = max(1, math.ceil(len(labels) / batch_size))
+    batches = pairwise(np.linspace(0, len(labels), n_batches + 1).astype(int))
+    for step, (first, end) in zip(range(1, steps + 1), cycle(batches)):
+        pairs = np.arange(*np.searchsorted(examples, [first, end]))
+        shown = pairs[random.random(len(pairs)) >= dropout]
+        gradient = machine().gradient(examples[shown] - first, features[shown], labels[first:end])
+        slopes = n_batches * np.append(*gradient)
         mean += (1 - _FIRST_DECAY) * (slopes - mean)
         square += (1 - _SECOND_DECAY) * (slopes**2 - square)
         scale = np.sqrt(square / (1 - _SECOND_DECAY**step)) + _LEAST_SCALE
