@@ -45,12 +45,17 @@ def with_every_salt(lookup: DataFrame, hot: DataFrame, keys: Sequence[str]) -> D
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sparse: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which some keys may be hot in `rows`.
 
     The lookup is measured, and broadcast if it fits, so that `rows` are not shuffled at all.
-    Otherwise the hot keys are salted. A tiny input is left to Spark.
+    Otherwise the hot keys are salted. A tiny input is left to Spark. An inner or semi join is
+    `sparse` if few rows find their first key; they are then thinned out before any shuffle.
     """
     keys = list(keys)
     if is_tiny(rows):
@@ -58,6 +63,8 @@ def lookup_join(
     lookup, size = measure(lookup, bytes=F.zeroifnull(F.sum(row_bytes(lookup.schema))))
     if size["bytes"] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)
+    if sparse:
+        rows = prefilter(rows, lookup, keys[0])
     hot, found = measure(hot_keys(rows, keys), keys=F.count("*"))
     if not found["keys"]:
         return rows.join(lookup, keys, how)

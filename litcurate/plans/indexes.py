@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from litcurate.operators import corpus
 from litcurate.operators.citations import clean_links
-from litcurate.operators.joins import lookup_join, prefilter
+from litcurate.operators.joins import lookup_join
 from litcurate.scratch import measure
 from litcurate.session import run_together
 from litcurate.sinks.parts import last_run
@@ -35,11 +35,7 @@ def _newer_revisions(records: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _picker(changed: DataFrame) -> Picker:
-    def pick(records: DataFrame) -> DataFrame:
-        likely = prefilter(records, changed, "pmid")
-        return lookup_join(likely, changed.select("pmid"), ["pmid"], "left_semi")
-
-    return pick
+    return lambda rows: lookup_join(rows, changed.select("pmid"), ["pmid"], "semi", sparse=True)
 
 
 class AbstractArchive:

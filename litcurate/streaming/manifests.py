@@ -75,7 +75,7 @@ class MergedStream(StreamingJob):
 
         def of_touched(rows: DataFrame) -> DataFrame:
             in_range = rows.where(F.col("pmid").between(ids["low"], ids["high"]))
-            return lookup_join(prefilter(in_range, touched, "pmid"), touched, ["pmid"], "left_semi")
+            return lookup_join(in_range, touched, ["pmid"], "left_semi", sparse=True)
 
         hits = self._hits.read(run, of_touched).distinct()
         known = self._articles.read(run - 1, of_touched)
