@@ -69,7 +69,7 @@ def confirm(attendance: DataFrame, texts: DataFrame, similarity: Similarity) ->
                 yield pa.RecordBatch.from_pylist(found)
 
     return materialize(
-        lookup_join(texts.select("doc_id", "text"), seats, ["doc_id"])
+        lookup_join(texts.select("doc_id", "text"), seats, ["doc_id"], sparse=True)
         .repartition(task_count(texts.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, F.desc("is_host"))
         .mapInArrow(edges, _EDGE_SCHEMA)

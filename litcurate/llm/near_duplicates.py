@@ -46,7 +46,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
         F.min_by("doc_id", by_size).alias("leader"), F.count("*").alias("members")
     )
     shared = buckets.where("members > 1").drop("members")
-    return lookup_join(banded.drop("n_shingles"), shared, ["bucket"])
+    return lookup_join(banded.drop("n_shingles"), shared, ["bucket"], sparse=True)
 
 
 def _likely(pairs: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
@@ -97,7 +97,7 @@ def _remaining_links(
         links.append(confirm(_pair_meetings(likely), suspects.texts, similarity))
     if found["crowded"]:
         many = unsettled.where("is_crowded").select("doc_id", "component").distinct()
-        crowd = lookup_join(suspects.texts, many, ["doc_id"])
+        crowd = materialize(lookup_join(suspects.texts, many, ["doc_id"], sparse=True))
         links.append(confirm(crowd_meetings(crowd, similarity), suspects.texts, similarity))
     return links
 
@@ -126,7 +126,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     members = materialize(_bucket_members(sets))
     in_buckets = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     signatures = materialize(in_buckets.select("doc_id", "n_shingles", "signature"))
-    their_texts = lookup_join(texts, signatures.drop("signature"), ["doc_id"])
+    their_texts = lookup_join(texts, signatures.drop("signature"), ["doc_id"], sparse=True)
     suspects = _Suspects(signatures, materialize(their_texts))
     known = components(_links_to_leaders(members, suspects, similarity))
 
