@@ -14,10 +14,22 @@ from litcurate.llm.documents import in_parallel, valid_text
 # Texts are worked on in slices of about this size, which bounds a task's arrays.
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _ROW_BYTES = 64
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """The same rows, in a session that sends small batches to Python unless told otherwise.
+
+    Spark's own limit lets a batch of texts take tens of megabytes outside the heap, twice per task.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return texts
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to about `limit`; a larger item is not cut."""
     before = np.cumsum(sizes, dtype=np.int64) - sizes
@@ -58,7 +70,7 @@ def annotate(
 
     # A generator keeps Spark from running the function a second time for a later filter.
     found = F.inline_outer(F.array(annotations(valid_text())))
-    return in_parallel(docs).drop(*schema.names).select("*", found)
+    return for_python(in_parallel(docs)).drop(*schema.names).select("*", found)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from litcurate.llm.batches import as_lists
+from litcurate.llm.batches import as_lists, for_python
 
 # Counts travel as blocks of the cells that are not zero, so that many tasks add up one table.
 _BLOCKS = 64
@@ -57,7 +57,9 @@ def count_features(
     The result takes `width` counters per name, whatever the size of the corpus; the caller
     answers for the number of names.
     """
-    per_task = rows.mapInArrow(lambda batches: _add_up(features(batches), width), _BLOCK_SCHEMA)
+    per_task = for_python(rows).mapInArrow(
+        lambda batches: _add_up(features(batches), width), _BLOCK_SCHEMA
+    )
     by_block = per_task.repartition("name", "block").sortWithinPartitions("name")
     totals = by_block.mapInArrow(lambda blocks: _add_up(_occurrences(blocks), width), _BLOCK_SCHEMA)
     tables: dict[str, np.ndarray] = {}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from litcurate.llm.batches import as_lists, offsets_of, scramble, small_batches
+from litcurate.llm.batches import as_lists, for_python, offsets_of, scramble, small_batches
 from litcurate.llm.expressions import any_bits
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -149,7 +149,7 @@ def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(
+    return for_python(texts).mapInArrow(
         sketches,
         "doc_id long, n_shingles long, digest binary, signature array<long>, bands array<long>",
     )

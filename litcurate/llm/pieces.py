@@ -29,7 +29,6 @@ from litcurate.llm.training_order import id_type
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SLICE_BYTES = 2 << 20
 _NEIGHBOUR_BITS = 20
 
 
@@ -151,7 +150,7 @@ def _with_encoder(
         encoder = PieceEncoder(**vocabulary.value)
         return lambda texts: compute(encoder, texts.to_pylist())
 
-    return annotate(docs, columns, prepare, _SLICE_BYTES)
+    return annotate(docs, columns, prepare)
 
 
 def encode_pieces(

@@ -26,6 +26,7 @@ from litcurate.llm.batches import (
     as_binaries,
     as_lists,
     flat_bytes,
+    for_python,
     offsets_of,
     ranges,
     slices,
@@ -92,7 +93,7 @@ def _excerpt_places(keyed: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch(columns).filter(end > first)
 
     long_enough = keyed.where(F.octet_length("text") >= length).select(*ROW_KEY, "text")
-    return long_enough.mapInArrow(
+    return for_python(long_enough).mapInArrow(
         places, f"{_KEY_SCHEMA}, start int, windows int, lead int, core long"
     )
 

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litcurate.llm.batches import SubstringHasher, annotate, as_lists, offsets_of, small_batches
+from litcurate.llm.batches import (
+    SubstringHasher,
+    annotate,
+    as_lists,
+    for_python,
+    offsets_of,
+    small_batches,
+)
 from litcurate.llm.documents import in_parallel, valid_text
 from litcurate.llm.factorization import FactorizationMachine, fit_machine
 from litcurate.llm.letters import SPACE, LetterReader
@@ -88,7 +95,7 @@ def _telling_terms(labelled: DataFrame, texts: int, toxic: int, limit: int) -> p
     """The terms whose presence says most about the label, over all labelled texts. A term's
     `evidence` is the log-likelihood that knowing of it gains."""
     counts = (
-        in_parallel(labelled.select("text", "toxic"))
+        for_python(in_parallel(labelled.select("text", "toxic")))
         .mapInArrow(_term_counts, "term long, texts long, toxic long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
