@@ -131,7 +131,10 @@ def _parcels(docs: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
     sources = offsets_of(sizes)[owners] + starts - begins[owners]
     pieces = [tokens[at : at + size] for at, size in zip(sources.tolist(), lengths.tolist())]
     shards, firsts = np.unique(shards, return_index=True)
-    bounds, compress = np.append(firsts, len(pieces)), zstandard.ZstdCompressor().compress
+    bounds = np.append(firsts, len(pieces))
+    # What recurs in a stream of ids is mostly a pair of them, shorter than the usual least match.
+    settings = zstandard.ZstdCompressionParameters.from_level(5, min_match=4)
+    compress = zstandard.ZstdCompressor(compression_params=settings).compress
     return pa.record_batch(
         {
             "shard": shards.astype(np.int32),
