@@ -47,54 +47,70 @@ _PIECES_PER_EXCERPT = 8
 _WINDOWS_AT_ONCE = 1 << 16
 _SORTED_AT_ONCE = 8192
 _KEY_SCHEMA = ", ".join(f"{name} long" for name in ROW_KEY)
+_SPANS = (*ROW_KEY, "spans")
+_PLACE = {"start": "int32", "windows": "int32", "lead": "int32", "core": "int64", "copies": "int32"}
 
 
 def _core_length(length: int) -> int:
     return max(SHALLOW_DEPTH, length * 3 // 8)
 
 
-def _elect(data: np.ndarray, length: int, hasher: SubstringHasher) -> np.ndarray:
-    """Rows of `(first window, core's start, core's hash)` for the runs of windows with one core."""
+def _elect(data: np.ndarray, length: int, hasher: SubstringHasher) -> tuple[np.ndarray, ...]:
+    """The first window of each run of windows that elect one core, that core's start and hash."""
     core = _core_length(length)
-    choices, runs = length - core + 1, [np.empty((0, 3), np.int64)]
+    sums = hasher.prefix_sums(data)
+    hashes = hasher.between(sums, slice(0, len(sums) - core), slice(core, None))
     place_mask = np.uint64((1 << (_WINDOWS_AT_ONCE + length).bit_length()) - 1)
-    for start in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        sums = hasher.prefix_sums(data[start : start + _WINDOWS_AT_ONCE + length - 1])
-        hashes = hasher.between(sums, slice(0, len(sums) - core), slice(core, None))
-        least, covered = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64), 1
-        while step := min(covered, choices - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-        elected = (least[first] & place_mask).astype(np.int64)
-        cores = hashes[elected].view(np.int64)
-        runs.append(np.column_stack([first + start, elected + start, cores]))
-    return np.concatenate(runs)
+    least, covered = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(covered, length - core + 1 - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    elected = (least[first] & place_mask).astype(np.int64)
+    return first, elected, hashes[elected].view(np.int64)
+
+
+def _excerpts_in(
+    data: np.ndarray, offsets: np.ndarray, length: int, hasher: SubstringHasher
+) -> np.ndarray:
+    """The excerpts in a stretch of texts that begin at `offsets`: rows of owner and `_PLACE`.
+
+    A short pattern that goes on and on gives the same excerpt once per period. Those are one row.
+    """
+    run_starts, elected, cores = _elect(data, length, hasher)
+    windows = len(data) - length + 1
+    first = np.union1d(run_starts, offsets[(offsets > 0) & (offsets < windows)])
+    run, owner = (np.searchsorted(starts, first, "right") - 1 for starts in (run_starts, offsets))
+    count = np.minimum(np.append(first[1:], windows), offsets[owner + 1] - length + 1) - first
+
+    alike = (np.diff([cores[run], count, owner]) == 0).all(axis=0)
+    is_new, text = np.ones(len(first), bool), data.tobytes()
+    for n, at, period in np.column_stack([np.arange(len(first)), first, count])[1:][alike].tolist():
+        is_new[n] = not text.startswith(text[at : at + period + length - 1], at - period)
+    copies = np.diff(np.flatnonzero(is_new), append=len(first))
+    places = [owner, first - offsets[owner], count, elected[run] - first, cores[run]]
+    return np.column_stack([*(column[is_new] for column in places), copies])[count[is_new] > 0]
 
 
 def _excerpt_places(keyed: DataFrame, length: int) -> DataFrame:
-    """Every window once, in runs: their `start`, how many `windows`, their `core`'s hash and how
-    far into the run that core begins (`lead`)."""
+    """Every window once, in runs: their `start`, how many `windows`, how far into the run their
+    core begins (`lead`), its hash, and how many `copies` of the run follow each other."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SubstringHasher()
+        hasher, stretch = SubstringHasher(), _WINDOWS_AT_ONCE + length - 1
         for batch in small_batches(batches):
             offsets, data = flat_bytes(batch["text"])
-            runs = _elect(data, length, hasher)
-            first = np.union1d(runs[:, 0], offsets[:-1])
-            _, elected, cores = runs[np.searchsorted(runs[:, 0], first, "right") - 1].T
-            owner = np.searchsorted(offsets, first, "right") - 1
-            end = np.minimum(np.append(first[1:], len(data)), offsets[owner + 1] - length + 1)
-            columns = {name: batch[name].take(owner) for name in ROW_KEY} | {
-                "start": (first - offsets[owner]).astype(np.int32),
-                "windows": (end - first).astype(np.int32),
-                "lead": (elected - first).astype(np.int32),
-                "core": cores,
-            }
-            yield pa.record_batch(columns).filter(end > first)
+            found = [
+                _excerpts_in(data[at : at + stretch], offsets - at, length, hasher)
+                for at in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE)
+            ]
+            owners, *columns = np.concatenate(found).T
+            keys = {name: batch[name].take(owners) for name in ROW_KEY}
+            typed = map(pa.array, columns, _PLACE.values())
+            yield pa.record_batch(keys | dict(zip(_PLACE, typed)))
 
     long_enough = keyed.where(F.octet_length("text") >= length).select(*ROW_KEY, "text")
     return for_python(long_enough).mapInArrow(
-        places, f"{_KEY_SCHEMA}, start int, windows int, lead int, core long"
+        places, f"{_KEY_SCHEMA}, start int, windows int, lead int, core long, copies int"
     )
 
 
@@ -227,15 +243,19 @@ def _in_pieces(excerpts: DataFrame, length: int, step: int) -> DataFrame:
 
 def _repeated_spans(keyed: DataFrame, length: int, share_size: int) -> DataFrame:
     """`ROW_KEY` and `spans`, which may overlap, for the texts that have repeats."""
-    places, is_shared_out = _with_shares(materialize(_excerpt_places(keyed, length)), share_size)
-    found = spans = materialize(_sort_in_shares(_cut_out(keyed, places, length), length))
+    places = materialize(_excerpt_places(keyed, length))
+    end = F.col("start") + F.col("copies") * F.col("windows") + length - 1
+    periodic = F.array(F.struct("start", end.alias("end"))).alias("spans")
+    recurring, is_shared_out = _with_shares(places, share_size)
+    found = materialize(_sort_in_shares(_cut_out(keyed, recurring, length), length))
+    spans = places.where("copies > 1").select(*ROW_KEY, periodic).union(found.select(*_SPANS))
     step = length - _core_length(length) + 1
     while is_shared_out:
         step = -(-step // _PIECES_PER_EXCERPT)
         pieces = _in_pieces(found.where("excerpt IS NOT NULL"), length, step)
         pieces, is_shared_out = _with_shares(pieces, share_size)
         found = materialize(_sort_in_shares(pieces, length))
-        spans = spans.union(found)
+        spans = spans.union(found.select(*_SPANS))
     return spans.groupBy(*ROW_KEY).agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 

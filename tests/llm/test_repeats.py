@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from litcurate.llm import queries, suffix_sort
+from litcurate.llm import queries, repeats, suffix_sort
+from litcurate.llm.documents import with_row_key
 from litcurate.llm.repeats import remove_repeats
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows
@@ -77,6 +78,14 @@ def test_tangled_and_frequent_repeats_equal_brute_force(spark, length, share_siz
     assert_same_rows(found(documents(spark, table), length, share_size), brute_force(table, length))
 
 
+def test_a_long_run_of_a_short_pattern_stays_a_few_rows(spark):
+    runs = ["-" * 400, "=" * 400, "=" * 900_000, "la " * 134, "word " * 100_000, "ab" * 200 + "a"]
+    table = [(n, f"{prose(n, 99)}{n}{run}{n}{prose(-n - 1, 99)}") for n, run in enumerate(runs)]
+    docs = documents(spark, table)
+    assert repeats._excerpt_places(with_row_key(docs), 400).count() < 2000
+    assert_same_rows(found(docs), brute_force(table))
+
+
 def test_texts_under_one_id_keep_their_own_spans(large_scale):
     passage = prose("passage", 80)
     table = [(1, passage + prose(1, 50)), (1, prose(2, 50) + passage), (None, passage), (0, "")]
