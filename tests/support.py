@@ -89,7 +89,7 @@ def table_rows(folder, table):
 def sql_result(folder, statement, **replaced_tables):
     """The typed columns and the rows of a statement over a folder's tables or given tuples."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS.keys() - replaced_tables.keys():
+        for table in {file.stem for file in Path(folder).glob("*.parquet")} - set(replaced_tables):
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         for table, content in replaced_tables.items():
             connection.register(table, arrow_table(table, content))
