@@ -21,7 +21,7 @@ from litcurate.sources.inputs import is_table, read_input
 
 log = logging.getLogger(__name__)
 
-# Headings become columns of one CSV file and pass through the driver. More fail the job.
+# Headings become columns of one CSV file and are collected for that. More fail the job.
 MAX_HEADINGS = 10_000
 
 _PMID = reader.HEADINGS["pmid"]

@@ -221,7 +221,7 @@ class Mirror:
         """Stop reading the folders in which nothing is needed; return them and their files."""
         stored = self.landed().unionByName(self._waiting(), allowMissingColumns=True)
         needed = stored.select("unpacked_in", group_shelf(F.col("grp"))).distinct()
-        # Both sets are no larger than the number of folders, which the driver lists anyway.
+        # Both sets are no larger than the number of folders, which are listed here anyway.
         in_use = set(map(tuple, needed.collect()))
         wiped = {row[0] for row in self.wiped_groups().select(group_shelf(F.col("grp"))).collect()}
         unpacked = [s for s in self._members.shelves(self.last_run()) if s[:2] not in in_use]
