@@ -93,7 +93,9 @@ def _verified_tokens(hits: DataFrame) -> DataFrame:
     good = [F.when(F.bit_count(bits) >= F.col("needed"), bits).otherwise(0) for bits in windows]
     return (
         hits.withColumn("bits", bits)
-        .withColumn("bits", any_bits(good))
+        .groupBy(*ROW_KEY, "item_id", "start")
+        .agg(F.bit_or(any_bits(good)).alias("bits"))
+        .where("bits != 0")
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(_CONTEXT - 1))).alias("place"))
         .where(F.getbit("bits", F.col("place")) == 1)
         .select(*ROW_KEY, "item_id", (F.col("start") + F.col("place")).alias("token"))
