@@ -3,7 +3,7 @@
     language          which language a text is in          toxicity         how abusive it is
     exact_duplicates  copies, white space aside            near_duplicates  lightly edited copies
     repeats           long passages that occur twice       decontamination  leaked test items
-    secrets           credentials in the text              pieces           token ids
+    secret_scan       credentials in the text              pieces           token ids
     sharding          shards of equal size                 training_order   shuffled token files
 
 Every operator takes a DataFrame with an integer `doc_id` and a string `text`. Other columns may

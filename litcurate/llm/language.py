@@ -2,17 +2,19 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.llm.batches import annotate, small_batches
 from litcurate.llm.counting import Occurrences, count_features
 from litcurate.llm.documents import in_parallel, valid_text
 from litcurate.llm.letters import LetterReader
+from litcurate.sinks.tables import load_table, save_table
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
@@ -39,6 +41,23 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, as a row per language, in place of any earlier one at `path`."""
+        columns = {
+            "language": pa.array(self.languages, pa.string()),
+            "log_prior": self.log_priors,
+            "buckets": pa.array(list(self.log_probabilities.T.copy()), pa.list_(pa.float32())),
+        }
+        save_table(spark.createDataFrame(pa.table(columns)), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that was last saved at `path`."""
+        stored = load_table(spark, path).toArrow().sort_by("language")
+        by_language = pc.list_flatten(stored["buckets"]).to_numpy().reshape(-1, _BUCKETS + 1)
+        languages = tuple(stored["language"].to_pylist())
+        return cls(languages, stored["log_prior"].to_numpy(), by_language.T.copy())
+
 
 def _ngram_buckets(offsets: np.ndarray, codes: np.ndarray) -> Iterator[np.ndarray]:
     """For each order in turn, the bucket of the n-gram that starts at every position."""

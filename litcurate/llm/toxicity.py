@@ -7,11 +7,12 @@ one next to the name of a group.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.llm.batches import (
@@ -26,6 +27,7 @@ from litcurate.llm.documents import in_parallel, valid_text
 from litcurate.llm.factorization import FactorizationMachine, fit_machine
 from litcurate.llm.letters import SPACE, LetterReader
 from litcurate.operators.joins import lookup_join, prefilter
+from litcurate.sinks.tables import load_table, save_table
 
 THRESHOLD = 0.7
 STEM_LENGTHS = (4, 5, 6)
@@ -43,6 +45,22 @@ class ToxicityModel:
     terms: np.ndarray
     machine: FactorizationMachine
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, as a table of one row, in place of any earlier one at `path`."""
+        matrix = pa.list_(pa.list_(pa.float64()))
+        columns = {
+            "terms": pa.array([self.terms.tolist()], pa.list_(pa.int64())),
+            "bias": [self.machine.bias],
+            "parameters": pa.array([self.machine.parameters.tolist()], matrix),
+        }
+        save_table(spark.createDataFrame(pa.table(columns)), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that was last saved at `path`."""
+        terms, bias, parameters = load_table(spark, path).first()
+        return cls(np.array(terms, np.int64), FactorizationMachine(bias, np.array(parameters)))
+
 
 def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.sort(owners << _HASH_BITS | values)
@@ -161,9 +179,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts get the score of a text without any known term. Nothing is shuffled.
     """
+    terms, machine = model.terms, model.machine
 
     def prepare():
-        reader = TermReader(model.terms)
-        return lambda texts: [pa.array(model.machine.predict(*reader.read(texts), len(texts)))]
+        reader = TermReader(terms)
+        return lambda texts: [pa.array(machine.predict(*reader.read(texts), len(texts)))]
 
     return annotate(docs, "score double", prepare)

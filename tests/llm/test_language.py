@@ -90,6 +90,14 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
     assert set(rows(untaught, "lang_pred", "score")) == {("und", 0.0)}
 
 
+@pytest.mark.parametrize("lessons", [LESSONS, []])
+def test_a_saved_model_predicts_the_same(spark, tmp_path, lessons):
+    docs, model = documents(spark, LESSONS), fit_languages(documents(spark, lessons))
+    model.save(spark, str(tmp_path))
+    loaded = language.LanguageModel.load(spark, str(tmp_path))
+    assert rows(identify_languages(docs, loaded)) == rows(identify_languages(docs, model))
+
+
 def test_the_broadcast_is_bounded(spark):
     with pytest.raises(ValueError, match="different values"):
         fit_languages(documents(spark, [(n, "a", str(n)) for n in range(300)]))

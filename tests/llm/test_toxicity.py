@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from litcurate.llm import queries
 from litcurate.llm.documents import SCHEMAS, is_held_out, read_table
 from litcurate.llm.factorization import FactorizationMachine
-from litcurate.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from litcurate.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows, frame, rows
 
@@ -76,6 +76,15 @@ def test_held_out_labels_are_predicted_and_teach_nothing(spark, sample_tables, t
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)).collect(), found)
 
 
+@pytest.mark.parametrize("labelled", [40, 0])
+def test_a_saved_model_scores_the_same(spark, tmp_path, labelled):
+    docs = documents(spark, [(n, prose(n % 7, 9) + " zebbaq" * (n % 2)) for n in range(40)])
+    model = fit_toxicity(docs, labels_of(spark, [(n, n % 2) for n in range(labelled)]))
+    model.save(spark, str(tmp_path))
+    loaded = ToxicityModel.load(spark, str(tmp_path))
+    assert rows(score_toxicity(docs, loaded)) == rows(score_toxicity(docs, model))
+
+
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     verdicts = [(0, 0), (1, 0), (6, 0), (8, 1), (8, 0), (9, 1), (3, None), (None, 1)]
     model = fit_toxicity(odd_docs, labels_of(spark, verdicts))
