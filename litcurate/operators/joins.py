@@ -17,6 +17,8 @@ SALT = "_salt"
 MAX_HOT_KEYS = 4096
 
 _FILTER_WORDS = 1 << 21
+_FILTER_BITS = 64 * _FILTER_WORDS
+_MATCHES_ONLY = ("inner", "semi", "left_semi", "leftsemi")
 _BULKY = (T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
@@ -50,21 +52,43 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     sparse: bool = False,
+) -> DataFrame:
+    """A `measured_join`, unless `rows` come from files so tiny that it is left to Spark."""
+    if is_tiny(rows):
+        return rows.join(lookup, list(keys), how)
+    return measured_join(rows, lookup, keys, how, sparse)
+
+
+def measured_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sparse: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which some keys may be hot in `rows`.
 
     The lookup is measured, and broadcast if it fits, so that `rows` are not shuffled at all.
-    Otherwise the hot keys are salted. A tiny input is left to Spark. An inner or semi join is
-    `sparse` if few rows find their first key; they are then thinned out before any shuffle.
+    Otherwise the hot keys are salted. A join is `sparse` if few rows find their first key. The
+    others are then told by a bitmap, for as long as one can hold the keys, and are not shuffled.
+    A sparse left or anti join reads `rows` twice for that, so they must not be drawn at random.
     """
     keys = list(keys)
-    if is_tiny(rows):
-        return rows.join(lookup, keys, how)
-    lookup, size = measure(lookup, bytes=F.zeroifnull(F.sum(row_bytes(lookup.schema))))
+    lookup, size = measure(
+        lookup, bytes=F.zeroifnull(F.sum(row_bytes(lookup.schema))), keys=F.count(keys[0])
+    )
     if size["bytes"] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)
-    if sparse:
-        rows = prefilter(rows, lookup, keys[0])
+    if not sparse or size["keys"] > _FILTER_BITS:
+        return _salted_join(rows, lookup, keys, how)
+    joined = _salted_join(prefilter(rows, lookup, keys[0]), lookup, keys, how)
+    if how in _MATCHES_ONLY:
+        return joined
+    without_partner = _bitmap_join(rows, lookup, keys[0], "left_anti")
+    return joined.unionByName(without_partner, allowMissingColumns=True)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     hot, found = measure(hot_keys(rows, keys), keys=F.count("*"))
     if not found["keys"]:
         return rows.join(lookup, keys, how)
@@ -78,8 +102,14 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Every row with a partner passes, and a few without. The keys of `wanted` are hashed into a
     bitmap with a fixed number of words, so the broadcast does not grow with the data.
     """
+    return _bitmap_join(rows, wanted, key, "left_semi")
+
+
+def _bitmap_join(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    # Equal numbers of different widths have different hashes, and null is nobody's partner.
+    wanted = wanted.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key)).dropna()
     word = F.pmod(F.xxhash64(key), _FILTER_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), 64))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)

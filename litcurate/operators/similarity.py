@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from litcurate.operators.graphs import connected_components
 from litcurate.operators.hit_lists import hit_pairs
-from litcurate.operators.joins import lookup_join
+from litcurate.operators.joins import lookup_join, measured_join
 from litcurate.scratch import materialize, measure
 from litcurate.sizing import task_count
 
@@ -229,8 +229,9 @@ def _file_pairs(hits: DataFrame, threshold: Threshold) -> DataFrame:
 
     one_side = lookup_join(side("a"), list_pairs, ["list_a"])
     dealt_out = one_side.repartition(task_count(hits.sparkSession), "a", "list_b")
+    # Pairs can be many however small the files that they come from.
     return (
-        lookup_join(dealt_out, side("b"), ["list_b"])
+        measured_join(dealt_out, side("b"), ["list_b"])
         .where((F.col("list_a") != F.col("list_b")) | (F.col("a") < F.col("b")))
         .withColumns({"file_a": F.least("a", "b"), "file_b": F.greatest("a", "b")})
     )

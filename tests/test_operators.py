@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from litcurate.operators import catalog, counts, cover, graphs, joins, search, similarity
 from litcurate.operators.ranking import number_rows, top_per_key
+from litcurate.scratch import materialize
 from tests import brute_force
 from tests.odd_rows import in_mirror, increment
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, rows, shuffled_rows
 
 
 def hit_lines(spark, lists):
@@ -41,6 +42,16 @@ def test_a_salted_join_equals_a_plain_one(large_scale, how):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_sparse_join_shuffles_only_the_rows_with_a_partner(large_scale, how):
+    keys = [1] * 5 + [None] * 9 + list(range(2, 500))
+    table = frame(large_scale, "n long, key int", enumerate(keys))
+    lookup = frame(large_scale, "key long, name string", zip([1, 3, 2**40 + 2], "abc"))
+    with shuffled_rows("n") as shuffled:
+        joined = materialize(joins.lookup_join(table, lookup, ["key"], how, sparse=True))
+    assert rows(joined) == rows(table.join(lookup, "key", how)) and max(shuffled) == 6
+
+
 def test_salt_breaks_up_hot_keys_only(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     table = spark.range(900_000).withColumn("key", key)
