@@ -110,12 +110,12 @@ class TermMatcher:
         The tokens of a short term list go to the Parquet reader, which then skips what it can.
         """
         if self._bytes > _SHORT_LIST_BYTES:
-            return prefilter(postings, self.tokens(), "token")
+            return self._with_any(postings, self.tokens())
         return postings.where(F.col("token").isin({token for (token,) in self.tokens().collect()}))
 
     def of_candidates(self, postings: DataFrame) -> DataFrame:
         """The `relevant` postings of the articles that hold an anchor, again without a shuffle."""
-        anchors = prefilter(postings, self._anchored, "token")
+        anchors = self._with_any(postings, self._anchored.select("token"))
         return prefilter(self.relevant(postings), anchors, "pmid")
 
     def match(self, articles: DataFrame, key: Sequence[str] = ("pmid",)) -> DataFrame:
@@ -132,6 +132,12 @@ class TermMatcher:
         candidates = self._candidates(articles.withColumn("words", _shortened(words)), key)
         return candidates.select(term, "clauses", *articles.drop("words").columns)
 
+    def _with_any(self, postings: DataFrame, tokens: DataFrame) -> DataFrame:
+        """Some of the list's own `tokens` need no bitmap while the whole list may be broadcast."""
+        if self._bytes <= broadcast_limit(postings.sparkSession):
+            return postings.join(F.broadcast(tokens), "token", "left_semi")
+        return prefilter(postings, tokens, "token")
+
     def _candidates(self, articles: DataFrame, key: Sequence[str]) -> DataFrame:
         token = corpus.distinct_tokens()
         if self._bytes <= broadcast_limit(articles.sparkSession):
