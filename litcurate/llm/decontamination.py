@@ -137,5 +137,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, that `find_contamination` finds clean."""
     leaks = _overlaps(with_row_key(ids_and_texts(docs)), benchmark).select(*ROW_KEY)
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    return lookup_join(with_row_key(rows).drop("text"), leaks, ROW_KEY, "left_anti").select("row.*")
+    rows = with_row_key(docs.select(F.struct("*").alias("row"), "doc_id", "text")).drop("text")
+    return lookup_join(rows, leaks, ROW_KEY, "left_anti", sparse=True).select("row.*")

@@ -62,7 +62,8 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     `verdicts` has a row for each row of `docs`. Rows without an id go. Rows that share an id are
     one document: it stays if any verdict keeps it, and then as its row with the longest text.
-    Only the exceptions are looked up, so the corpus is not shuffled while they are few.
+    Only the exceptions are looked up: no text is shuffled while they can be broadcast, and beyond
+    that mostly their own, until they are some hundred million.
     """
     has_id = F.col("doc_id").isNotNull()
     decided = verdicts.groupBy("doc_id").agg(
@@ -72,9 +73,10 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         decided.where(has_id & (~F.col("kept") | F.col("repeated"))), repeated=F.count_if("kept")
     )
     named = docs.where(has_id).select("doc_id", F.struct("*").alias("row"))
-    kept = lookup_join(named, exceptions.select("doc_id"), ["doc_id"], "left_anti")
+    kept = lookup_join(named, exceptions.select("doc_id"), ["doc_id"], "left_anti", sparse=True)
     if found["repeated"]:
-        repeats = lookup_join(named, exceptions.where("kept").select("doc_id"), ["doc_id"], "semi")
+        repeated_ids = exceptions.where("kept").select("doc_id")
+        repeats = lookup_join(named, repeated_ids, ["doc_id"], "semi", sparse=True)
         order = [F.desc(F.length("row.text")), F.xxhash64(F.to_json("row"))]
         kept = kept.union(first_per_key(repeats, ["doc_id"], order))
     return kept.select("row.*")

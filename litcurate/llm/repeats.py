@@ -315,7 +315,7 @@ def remove_repeats(
     keyed = with_row_key(ids_and_texts(docs))
     spans = _repeated_spans(keyed, length, share_size)
     runs = spans.select(*ROW_KEY, _maximal_runs(F.col("spans")).alias("edges"))
-    marked = lookup_join(keyed, runs, ROW_KEY, "left")
+    marked = lookup_join(keyed, runs, ROW_KEY, "left", sparse=True)
     edges = F.coalesce("edges", F.array()).alias("edges")
     return marked.select("doc_id", "text", edges).mapInArrow(
         _without_spans,

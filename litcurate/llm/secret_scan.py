@@ -89,9 +89,8 @@ def find_secrets(
     queries = {str(number): trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {name: query for name, query in queries.items() if query != ANY_TEXT}
     likely = candidates(build_index(texts) if index is None else index, indexed)
-    marked = lookup_join(
-        texts.withColumn("id", F.zeroifnull("doc_id")), likely.toDF("id", "rules"), ["id"], "left"
-    )
+    keyed = texts.withColumn("id", F.zeroifnull("doc_id"))
+    marked = lookup_join(keyed, likely.toDF("id", "rules"), ["id"], "left", sparse=True)
     found = [
         F.when(F.array_contains("rules", str(number)), _spans(rule, number))
         if str(number) in indexed
