@@ -5,6 +5,9 @@ the last return the rows of `docs` that they keep, unchanged. Empty input gives
 other columns pass through under any name.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,10 @@ from litcurate.llm.exact_duplicates import find_copies
 from litcurate.llm.language import drop_unidentified, fit_languages
 from litcurate.llm.near_duplicates import find_near_duplicates
 from litcurate.llm.pieces import encode_pieces
-from litcurate.scratch import materialize
+from litcurate.scratch import discarding_scratch, new_folder
+from litcurate.session import build_session
+from litcurate.sinks.parts import last_run
+from litcurate.sinks.tables import Table, load_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +65,52 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each one's result is written to the shared folder
-    as Parquet and read again, so a lost executor costs at most one stage's tasks."""
+def _run_number(spark: SparkSession, sf_dir: str, output: str) -> int:
+    """The number of the last run if it had the same input files, and otherwise the next one."""
+    file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+    docs, items = (
+        read_table(spark, sf_dir, table).select(file.alias("file"))
+        for table in ("documents", "benchmark")
+    )
+    (fingerprint,) = docs.union(items).distinct().agg(F.zeroifnull(F.bit_xor("file"))).first()
+    inputs = Table(spark, f"{output}/inputs", "fingerprint long")
+    if inputs.read().first() != (fingerprint,):
+        inputs.replace(spark.range(1).select(F.lit(fingerprint).alias("fingerprint")))
+    return inputs.last_run()
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, and return the last one's result.
+
+    Each result is written as the Parquet table `output/STAGE`, by default in the shared folder, and
+    read again, so a lost executor costs at most one stage's tasks. After a stop, the same call with
+    the same `output` skips the finished stages, unless an input file has changed.
+    """
+    number = _run_number(spark, sf_dir, output) if output else 1
+    output = output or new_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{output}/{name}"
+        if last_run(spark, path) != number:
+            with discarding_scratch(spark):
+                result = stage(spark, docs, sf_dir)
+                Table(spark, path, result.schema).replace(result, number)
+        docs = load_table(spark, path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many documents each stage has left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that gets a table per stage")
+    arguments = parser.parse_args(argv)
+    spark = build_session("litcurate corpus pipeline", arguments.master)
+    run(spark, arguments.data_dir, arguments.output)
+    for name, _ in STAGES:
+        print(name, load_table(spark, f"{arguments.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

@@ -6,7 +6,7 @@ from litcurate.llm import pieces
 from litcurate.llm.documents import SCHEMAS
 from litcurate.scratch import materialize
 from tests.llm.corpora import odd_rows, prose
-from tests.support import rows, write_table
+from tests.support import rows, stopped_at, write_table
 
 CLEAN = {n: prose(n, 100) for n in range(5)}
 FLAWED = {
@@ -34,6 +34,23 @@ def test_only_the_clean_documents_are_tokenized(spark, planted_tables):
     ]
 
 
+def test_a_stopped_run_goes_on_at_its_stage(spark, planted_tables, tmp_path, capsys):
+    with stopped_at("decontamination"):
+        corpus_pipeline.run(spark, planted_tables, str(tmp_path))
+    corpus_pipeline.main([planted_tables, str(tmp_path)])
+    assert capsys.readouterr().out.split()[1::2] == ["8", "7", "6", "5", "5"]
+    assert all(len(list((tmp_path / name).iterdir())) == 1 for name, _ in corpus_pipeline.STAGES)
+
+
+def test_changed_input_is_worked_through_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda spark, docs, sf_dir: docs)])
+    write_table(tmp_path, SCHEMAS["benchmark"], [], "benchmark")
+    for docs in ([(1, "first")], [(1, "first"), (2, "second")], []):
+        write_table(tmp_path, SCHEMAS["documents"], docs, "documents")
+        result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+        assert rows(result, "doc_id", "text") == docs
+
+
 @pytest.mark.parametrize(
     ("name", "n_dropped"),
     [("language_id", 5), ("exact_dedup", 7), ("near_dedup", 5), ("decontamination", 0)],
