@@ -6,8 +6,12 @@ no more than the linear part.
 """
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle, pairwise
+from typing import BinaryIO
 
 import numpy as np
 
@@ -15,11 +19,6 @@ _FIRST_DECAY, _SECOND_DECAY = 0.9, 0.95
 _LEAST_SCALE = 0.1
 
 
-def _sums_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """For each row of `values`, its sums within the `count` groups."""
-    return np.array([np.bincount(groups, row, count) for row in values], float)
-
-
 @dataclass(frozen=True)
 class FactorizationMachine:
     """`parameters` has a column per feature: its weight, and below that its factors."""
@@ -28,34 +27,89 @@ class FactorizationMachine:
     parameters: np.ndarray
 
     def _forward(
-        self, examples: np.ndarray, features: np.ndarray, count: int
+        self, offsets: np.ndarray, features: np.ndarray, each: Callable = map
     ) -> tuple[np.ndarray, np.ndarray]:
         weights, factors = self.parameters[0], self.parameters[1:]
-        alone = weights - (factors**2).sum(axis=0) / 2
-        sums = _sums_by(examples, np.vstack([alone, factors])[:, features], count)
+        alone = weights - np.einsum("ij,ij->j", factors, factors) / 2
+        filled = np.flatnonzero(np.diff(offsets))
+        sums = np.zeros((len(self.parameters), len(offsets) - 1))
+
+        def by_example(row: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(row[features], offsets[filled])
+
+        sums[:, filled] = list(each(by_example, [alone, *factors]))
         logits = self.bias + sums[0] + (sums[1:] ** 2).sum(axis=0) / 2
         return np.exp(-np.logaddexp(0, -logits)), sums[1:]
 
+    def slopes(
+        self, offsets: np.ndarray, features: np.ndarray, labels: np.ndarray, each: Callable = map
+    ) -> tuple[float, list[np.ndarray]]:
+        """`gradient` for the runs of `features` between `offsets`; `each` maps over the rows."""
+        predicted, factor_sums = self._forward(offsets, features, each)
+        errors = predicted - labels
+
+        def by_feature(pulls: np.ndarray) -> np.ndarray:
+            sums = np.zeros_like(self.parameters[0])
+            np.add.at(sums, features, np.repeat(pulls.astype(sums.dtype), np.diff(offsets)))
+            return sums
+
+        slopes = list(each(by_feature, [errors, *errors * factor_sums]))
+        for slope, factors in zip(slopes[1:], self.parameters[1:]):
+            slope -= slopes[0] * factors
+        return errors.sum(), slopes
+
     def predict(self, examples: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
-        """The probability of label 1 for `count` examples, given as distinct (example, feature)."""
-        return self._forward(examples, features, count)[0]
+        """The probability of label 1 for `count` examples, given as distinct (example, feature)
+        sorted by example."""
+        return self._forward(np.searchsorted(examples, np.arange(count + 1)), features)[0]
 
     def gradient(
         self, examples: np.ndarray, features: np.ndarray, labels: np.ndarray
     ) -> tuple[float, np.ndarray]:
         """The gradient of the summed log loss by the bias and by the parameters."""
-        predicted, factor_sums = self._forward(examples, features, len(labels))
-        errors = predicted - labels
-        pulls = np.vstack([errors, errors * factor_sums])[:, examples]
-        slopes = _sums_by(features, pulls, self.parameters.shape[1])
-        slopes[1:] -= slopes[0] * self.parameters[1:]
-        return errors.sum(), slopes
+        offsets = np.searchsorted(examples, np.arange(len(labels) + 1))
+        by_bias, slopes = self.slopes(offsets, features, labels)
+        return by_bias, np.array(slopes)
+
+
+class Examples:
+    """Pairs of features and a label. The features wait in an empty `file` that is given, so that
+    only one batch of them is in memory."""
+
+    def __init__(self, examples: Iterable[tuple[np.ndarray, int]], file: BinaryIO) -> None:
+        offsets, labels = [0], []
+        for features, label in examples:
+            file.write(features.astype(np.int32).tobytes())
+            offsets.append(offsets[-1] + len(features))
+            labels.append(label)
+        self._file, self._offsets, self.labels = file, np.array(offsets), np.array(labels)
+
+    def read(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets and the features of a run of examples."""
+        offsets, width = self._offsets[first : end + 1] - self._offsets[first], np.int32().itemsize
+        self._file.seek(width * self._offsets[first])
+        return offsets, np.frombuffer(self._file.read(width * offsets[-1]), np.int32)
+
+
+class _Adam:
+    """Moves one array of values, in place, against its gradients."""
+
+    def __init__(self, values: np.ndarray, steps: int, rate: float) -> None:
+        self._values, self._steps, self._rate = values, steps, rate
+        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
+
+    def descend(self, step: int, slopes: np.ndarray | float) -> np.ndarray:
+        """Take a step, counted from 1, and return each value's stride."""
+        self._mean += (1 - _FIRST_DECAY) * (slopes - self._mean)
+        self._square += (1 - _SECOND_DECAY) * (slopes**2 - self._square)
+        scale = np.sqrt(self._square / (1 - _SECOND_DECAY**step)) + _LEAST_SCALE
+        strides = self._rate * (1 - (step - 1) / self._steps) / scale
+        self._values -= strides * self._mean / (1 - _FIRST_DECAY**step)
+        return strides
 
 
 def fit_machine(
-    examples: np.ndarray,
-    features: np.ndarray,
-    labels: np.ndarray,
+    examples: Examples,
     penalties: np.ndarray,
     dropout: float = 0.2,
     steps: int = 400,
@@ -64,34 +118,35 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Minimise the summed log loss with Adam, shrinking the parameters after each step.
 
-    The examples must be numbered in a random order, and the pairs sorted by example.
+    The examples must be in a random order.
     `penalties` has the shape of the parameters. It weighs the absolute weights, which drives most
     of them to exactly nothing, and half the squared factors, which therefore grow only where the
     weights leave much unexplained. Each step hides the share `dropout` of the features, so that
     those which mostly come together also learn to stand alone.
     """
-    random = np.random.default_rng(0)
+    random, labels = np.random.default_rng(0), examples.labels
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    bias = np.log(share / (1 - share))
-    values = np.append(bias, random.normal(0, 0.01, penalties.shape))
-    mean, square = np.zeros(len(values)), np.zeros(len(values))
+    bias = np.array([np.log(share / (1 - share))])
+    parameters = 0.01 * random.standard_normal(penalties.shape, np.float32)
+    bias_adam, *adams = (_Adam(values, steps, rate) for values in (bias, *parameters))
+    n_batches = max(1, math.ceil(len(labels) / batch_size))
 
-    def machine() -> FactorizationMachine:
-        return FactorizationMachine(values[0], values[1:].reshape(penalties.shape))
+    def update(step: int, row: int, slopes: np.ndarray) -> None:
+        pull = adams[row].descend(step, n_batches * slopes) * penalties[row]
+        if row == 0:
+            parameters[0] -= np.clip(parameters[0], -pull, pull)
+        else:
+            parameters[row] /= 1 + pull
 
-    n_batches = max(1, math.ceil(len(labels) / batch_size))
     batches = pairwise(np.linspace(0, len(labels), n_batches + 1).astype(int))
-    for step, (first, end) in zip(range(1, steps + 1), cycle(batches)):
-        pairs = np.arange(*np.searchsorted(examples, [first, end]))
-        shown = pairs[random.random(len(pairs)) >= dropout]
-        gradient = machine().gradient(examples[shown] - first, features[shown], labels[first:end])
-        slopes = n_batches * np.append(*gradient)
-        mean += (1 - _FIRST_DECAY) * (slopes - mean)
-        square += (1 - _SECOND_DECAY) * (slopes**2 - square)
-        scale = np.sqrt(square / (1 - _SECOND_DECAY**step)) + _LEAST_SCALE
-        strides = rate * (1 - (step - 1) / steps) / scale
-        values -= strides * mean / (1 - _FIRST_DECAY**step)
-        parameters, pull = machine().parameters, strides[1:].reshape(penalties.shape) * penalties
-        parameters[0] -= np.clip(parameters[0], -pull[0], pull[0])
-        parameters[1:] /= 1 + pull[1:]
-    return machine()
+    # The weights and each row of factors are summed and moved in a thread of their own.
+    with ThreadPoolExecutor(len(parameters)) as pool:
+        for step, (first, end) in zip(range(1, steps + 1), cycle(batches)):
+            offsets, features = examples.read(first, end)
+            shown = np.flatnonzero(random.random(len(features), np.float32) >= dropout)
+            offsets, features = np.searchsorted(shown, offsets), features[shown].astype(np.intp)
+            machine = FactorizationMachine(bias[0], parameters)
+            by_bias, slopes = machine.slopes(offsets, features, labels[first:end], pool.map)
+            bias_adam.descend(step, n_batches * by_bias)
+            list(pool.map(partial(update, step), range(len(slopes)), slopes))
+    return FactorizationMachine(bias[0], parameters)

@@ -2,9 +2,11 @@
 
 A term is a lower-case word or its first letters, which carry over to its other forms. Beside the
 weight of each term, the machine learns what two terms mean together, such as a slur that is only
-one next to the name of a group.
+one next to the name of a group. Every term of the examples has a weight and factors of its own:
+in a table of shared cells, a long text would hit the cell of an insult by chance.
 """
 
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -24,18 +26,19 @@ from litcurate.llm.batches import (
     small_batches,
 )
 from litcurate.llm.documents import in_parallel, valid_text
-from litcurate.llm.factorization import FactorizationMachine, fit_machine
+from litcurate.llm.factorization import Examples, FactorizationMachine, fit_machine
 from litcurate.llm.letters import SPACE, LetterReader
 from litcurate.operators.joins import lookup_join, prefilter
+from litcurate.scratch import discarding_scratch, materialize, measure
 from litcurate.sinks.tables import load_table, save_table
 
 THRESHOLD = 0.7
 STEM_LENGTHS = (4, 5, 6)
-# The machine is fitted on at most this many labelled texts and this many terms.
+# The machine is fitted on at most this many distinct labelled texts.
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 2048
 
 _HASH_BITS = 44
+_EXAMPLES_PER_FETCH = 8192
 
 
 @dataclass(frozen=True)
@@ -47,11 +50,12 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, as a table of one row, in place of any earlier one at `path`."""
-        matrix = pa.list_(pa.list_(pa.float64()))
+        parameters = self.machine.parameters
+        rows = as_lists(len(self.terms) * np.arange(len(parameters) + 1), parameters.ravel())
         columns = {
-            "terms": pa.array([self.terms.tolist()], pa.list_(pa.int64())),
+            "terms": as_lists(offsets_of([len(self.terms)]), self.terms),
             "bias": [self.machine.bias],
-            "parameters": pa.array([self.machine.parameters.tolist()], matrix),
+            "parameters": as_lists(offsets_of([len(rows)]), rows),
         }
         save_table(spark.createDataFrame(pa.table(columns)), path)
 
@@ -59,7 +63,8 @@ class ToxicityModel:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that was last saved at `path`."""
         terms, bias, parameters = load_table(spark, path).first()
-        return cls(np.array(terms, np.int64), FactorizationMachine(bias, np.array(parameters)))
+        machine = FactorizationMachine(bias, np.array(parameters, np.float32))
+        return cls(np.array(terms, np.int64), machine)
 
 
 def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +105,11 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         owners, hashes = reader.read(batch["text"])
         places, terms = pd.factorize(hashes)
-        toxic = np.bincount(places[batch["toxic"].to_numpy()[owners] == 1], minlength=len(terms))
-        yield pa.record_batch({"term": terms, "texts": np.bincount(places), "toxic": toxic})
+        marked = {
+            mark: np.bincount(places[batch[mark].to_numpy()[owners] == 1], minlength=len(terms))
+            for mark in ("toxic", "drawn")
+        }
+        yield pa.record_batch({"term": terms, "texts": np.bincount(places), **marked})
 
 
 def _log_likelihood(toxic: Column, texts: Column) -> Column:
@@ -109,45 +117,35 @@ def _log_likelihood(toxic: Column, texts: Column) -> Column:
     return sum(F.when(n > 0, n * F.log(n / texts)).otherwise(0) for n in (toxic, texts - toxic))
 
 
-def _telling_terms(labelled: DataFrame, texts: int, toxic: int, limit: int) -> pa.Table:
-    """The terms whose presence says most about the label, over all labelled texts. A term's
-    `evidence` is the log-likelihood that knowing of it gains."""
+def _distinct_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`(text, toxic)`, once for each text that has a label."""
+    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long"))
+    verdicts = verdicts.agg(F.max("toxic").cast("int").alias("toxic"))
+    likely = prefilter(docs.select(F.col("doc_id").cast("long"), "text"), verdicts, "doc_id")
+    labelled = lookup_join(likely.withColumn("text", valid_text()), verdicts, ["doc_id"])
+    return labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+
+
+def _drawn_terms(labelled: DataFrame, texts: int, toxic: int) -> list[np.ndarray]:
+    """Every term of the drawn texts, in how many of them it stands, and its evidence: the
+    log-likelihood that knowing of it gains over all labelled texts."""
     counts = (
-        for_python(in_parallel(labelled.select("text", "toxic")))
-        .mapInArrow(_term_counts, "term long, texts long, toxic long")
+        for_python(in_parallel(labelled.select("text", "toxic", "drawn")))
+        .mapInArrow(_term_counts, "term long, texts long, toxic long, drawn long")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .agg(*(F.sum(count).alias(count) for count in ("texts", "toxic", "drawn")))
     )
     with_term = _log_likelihood(F.col("toxic"), F.col("texts"))
     without_term = _log_likelihood(toxic - F.col("toxic"), texts - F.col("texts"))
     evidence = with_term + without_term - _log_likelihood(F.lit(toxic), F.lit(texts))
-    recurring = counts.where("texts > 1").select("term", evidence.alias("evidence"))
-    return recurring.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
-
+    terms = counts.where("drawn > 0").select("term", "drawn", evidence.alias("evidence"))
+    return [np.array(column) for column in terms.toArrow().sort_by("term").columns]
 
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
-    rank: int = 4,
-    weight_penalty: float = 6.0,
-    factor_penalty: float = 10.0,
-) -> ToxicityModel:
-    """Learn from the texts of `docs` that `labels` marks with `toxic` 0 or 1; others are skipped.
 
-    The terms are chosen from counts over all labelled texts. The machine is then fitted in memory
-    on a sample of at most `max_examples` of them, drawn by a hash of their ids, as lists of at most
-    `max_terms` small numbers. The more evidence there is for a term, the less its weight is
-    penalised, so that chance words of a few toxic texts explain nothing. A text with contradicting
-    labels counts as toxic. Without any label the model scores every text 0.5.
-    """
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long"))
-    verdicts = verdicts.agg(F.max("toxic").cast("int").alias("toxic"))
-    likely = prefilter(docs.select(F.col("doc_id").cast("long"), "text"), verdicts, "doc_id")
-    labelled = lookup_join(likely.withColumn("text", valid_text()), verdicts, ["doc_id"])
-    texts, toxic = labelled.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
-    terms, evidence = map(np.array, _telling_terms(labelled, texts, toxic, max_terms).columns)
+def _drawn_examples(
+    labelled: DataFrame, draws: np.ndarray, terms: np.ndarray
+) -> Iterator[tuple[np.ndarray, int]]:
+    """The features and the label of each drawn text, in the order of the sorted `draws`."""
 
     def prepare():
         reader = TermReader(terms)
@@ -159,19 +157,57 @@ def fit_toxicity(
 
         return features
 
-    draw = F.xxhash64("doc_id")
-    drawn = labelled.where(F.pmod(draw, max(texts, 1)) < max_examples)
-    sample = annotate(drawn, "features array<int>", prepare).select("doc_id", "toxic", "features")
-    sample = sample.orderBy(draw, "features").limit(max_examples).toArrow()
-    lists = sample["features"].combine_chunks()
-    weight_penalties = weight_penalty / (1 + evidence) ** 2
-    machine = fit_machine(
-        lists.value_parent_indices().to_numpy(),
-        lists.flatten().to_numpy(),
-        sample["toxic"].to_numpy(),
-        np.vstack([weight_penalties, np.full((rank, len(terms)), factor_penalty)]),
-    )
-    return ToxicityModel(terms, machine)
+    sample = annotate(labelled.where("drawn = 1"), "features array<int>", prepare)
+    sample = materialize(sample.select("draw", "toxic", "features"))
+    for first in range(0, len(draws), _EXAMPLES_PER_FETCH):
+        bounds = draws[first : first + _EXAMPLES_PER_FETCH][[0, -1]].tolist()
+        fetched = sample.where(F.col("draw").between(*bounds)).toArrow().sort_by("draw")
+        for features, toxic in zip(fetched["features"], fetched["toxic"]):
+            yield features.values.to_numpy(), toxic.as_py()
+
+
+def _doubts(evidence: np.ndarray) -> np.ndarray:
+    """How far each term may owe its evidence to chance, between 0 and 1.
+
+    Chance gives the best of n terms about log n. More counts for no more, so that the words of a
+    much edited text keep a penalty.
+    """
+    return 1 / (1 + np.minimum(evidence, np.log1p(len(evidence)), dtype=np.float32)) ** 2
+
+
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    rank: int = 4,
+    weight_penalty: float = 6.0,
+    factor_penalty: float = 10.0,
+) -> ToxicityModel:
+    """Learn from the texts of `docs` that `labels` marks with `toxic` 0 or 1; others are skipped.
+
+    Copies of a text count once, and a text with contradicting labels counts as toxic. The machine
+    is fitted locally on all terms of at most `max_examples` texts, drawn by their hash. The more
+    evidence all labelled texts give for a term, the less it is penalised, so that chance words of a
+    few toxic texts explain nothing. Without any label the model scores every text 0.5.
+    """
+    with discarding_scratch(docs.sparkSession), tempfile.TemporaryFile() as file:
+        labelled, totals = measure(
+            _distinct_labelled(docs, labels).withColumn("draw", F.xxhash64("text")),
+            texts=F.count("*"),
+            toxic=F.zeroifnull(F.sum("toxic")),
+        )
+        draws = np.array(labelled.select("draw").orderBy("draw").limit(max_examples).toArrow()[0])
+        is_drawn = F.col("draw") <= int(max(draws, default=0))
+        labelled = labelled.withColumn("drawn", is_drawn.cast("int"))
+        terms, frequencies, evidence = _drawn_terms(labelled, **totals)
+        examples = Examples(_drawn_examples(labelled, draws, terms), file)
+
+        # Factors of 1/n on a text's n terms would learn it by heart for 1/n of the penalty. So a
+        # term pays up to n times more, the rarer it is and the more doubtful than the best one.
+        doubts, terms_per_text = _doubts(evidence), frequencies.sum() / max(len(draws), 1)
+        surcharges = terms_per_text * (doubts - doubts.min(initial=1)) / frequencies
+        penalties = [weight_penalty * doubts, *[factor_penalty * (1 + surcharges)] * rank]
+        return ToxicityModel(terms, fit_machine(examples, np.array(penalties, np.float32)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

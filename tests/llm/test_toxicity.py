@@ -63,6 +63,37 @@ def test_one_insult_at_the_end_of_a_long_text_is_found_from_a_bounded_sample(spa
     assert held_out_accuracy(spark, examples, max_examples=150) == 1
 
 
+@pytest.mark.parametrize("max_examples", [150, 1000])
+def test_copies_of_a_long_labelled_text_count_once(spark, max_examples):
+    texts = [prose(n, 30) + " zebbaq" * (n % 5 == 0) for n in range(400)]
+    texts += [prose("copied", 1500) + " snorfle"] * 150
+    docs = documents(spark, list(enumerate(texts)))
+
+    def scores(end):
+        verdicts = [(n, int(n % 5 == 0 or n >= 400)) for n in range(100, end)]
+        model = fit_toxicity(docs, labels_of(spark, verdicts), max_examples)
+        return [score for _, score in sorted(rows(score_toxicity(docs, model), "doc_id", "score"))]
+
+    with_copies = scores(len(texts))
+    assert [score >= THRESHOLD for score in with_copies[:100]] == [n % 5 == 0 for n in range(100)]
+    assert with_copies == scores(401)
+
+
+def test_thousands_of_terms_with_more_evidence_leave_room_for_an_insult(spark):
+    examples = [(prose(n, 30) + " zebbaq" * (n % 5 == 0), n % 5 == 0) for n in range(600)]
+    examples += [(f"{prose('copied', 1500)} {prose(f'edit {n}', 2)}", True) for n in range(300)]
+    assert held_out_accuracy(spark, examples) == 1
+
+
+def test_pairs_are_learned_whose_words_say_nothing_alone(spark):
+    examples = []
+    for n in range(1600):
+        insult, group = n // 2 % 2, n // 4 % 2
+        mention = ["grubby", "snorfle"][insult], ["Vexians", "Quorites"][group]
+        examples.append((f"{mention[0]} {prose(n, 40)} {mention[1]}", insult == group))
+    assert held_out_accuracy(spark, examples) > 0.99
+
+
 def test_held_out_labels_are_predicted_and_teach_nothing(spark, sample_tables, tmp_path):
     truth = {doc_id: toxic for doc_id, _, toxic in sample_rows(sample_tables, "labels")}
     found = queries.toxicity_scores(spark, sample_tables).collect()
