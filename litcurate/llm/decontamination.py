@@ -3,11 +3,13 @@
 A text overlaps an item where, laid beside it without gaps, at least 13 of 16 consecutive tokens
 agree. That covers every shared run of 13 tokens, and copies in which words were swapped. A shorter
 item must agree throughout, but for two tokens if it has 13 or more and one if it has 10 or more.
-An item of fewer than 8 tokens is too common a phrase to prove anything, and is not looked for.
+An item of fewer than 8 tokens must stand in the text exactly and whole. If its tokens also have
+fewer than 20 characters, it is too common a phrase to prove anything unless it is the whole text.
 
 A seed is a hash of the tokens under the ones of a mask. Wherever the substitutions fall, one of the
 masks fits between them, so joining the seeds of texts and items misses no overlap. Each hit takes
-the tokens around it along and is verified on those, so no text is ever shuffled.
+the tokens around it along and is verified on those, so no text is ever shuffled. An item of fewer
+than 8 tokens is its own seed; if there is any, the texts are read a second time for those.
 """
 
 from functools import reduce
@@ -25,8 +27,20 @@ WINDOW = 16
 MASKS = ("1110111", "110000010111")
 # The substitutions that are tolerated, by the fewest tokens that an item must have for them.
 SUBSTITUTIONS = {16: 3, 13: 2, 10: 1, 8: 0}
-
-_TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# An item with fewer tokens is found inside a longer text if they have this many characters.
+DISTINCTIVE_CHARACTERS = 20
+
+# The blocks of the scripts that put no spaces between words.
+_UNSPACED = (
+    r"\u0E00-\u0EFF"  # Thai, Lao
+    r"\u1000-\u109F\uA980-\uA9FF\uAA60-\uAADF"  # Myanmar, Javanese, Tai Viet
+    r"\u1780-\u17FF\u1950-\u19DF\u1A20-\u1AAF\u1B00-\u1B7F"  # Khmer, other Tai scripts, Balinese
+    r"\u3000-\u312F\u3190-\u31FF\uFF66-\uFF9F\x{1AFF0}-\x{1B16F}"  # Kana, Bopomofo
+    r"\u3400-\uA4CF\uF900-\uFAFF\x{20000}-\x{3FFFF}"  # Han, Yi
+)
+_LETTER = r"\p{L}\p{M}\p{N}"
+# Naming ASCII first spares most characters the other tests.
+_TOKEN = rf"[[a-z0-9][{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]\p{{M}}*"
 # A window that holds a seed starts at most this many tokens before it.
 _LEAD = WINDOW - min(map(len, MASKS))
 _CONTEXT = _LEAD + WINDOW
@@ -37,14 +51,14 @@ def _tokens() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
 
 
-def _seeds(tokenized: DataFrame) -> DataFrame:
-    """A row per mask and position, with its `seed` and the `block` of tokens that it stands in.
+def _positions(tokenized: DataFrame, room: int) -> DataFrame:
+    """A row per position with `room` tokens from it on, and the `block` that it stands in.
 
     Blocks overlap by a context's length and keep the rows small, however long the text.
     """
     owner = [column for column in tokenized.columns if column != "tokens"]
     padding = F.array_repeat(F.lit(None).cast("string"), _LEAD)
-    last_start = F.greatest(F.size("tokens") - WINDOW, F.lit(0))
+    last_start = F.greatest(F.size("tokens") - (_LEAD + room), F.lit(0))
     blocks = (
         tokenized.withColumn("tokens", F.concat(padding, "tokens"))
         .select("*", F.explode(F.sequence(F.lit(0), last_start, F.lit(_BLOCK))).alias("first"))
@@ -55,6 +69,11 @@ def _seeds(tokenized: DataFrame) -> DataFrame:
             F.least(last_start - F.col("first"), F.lit(_BLOCK - 1)).alias("last"),
         )
     )
+    return blocks.select("*", F.explode(F.sequence(F.lit(0), "last")).alias("at"))
+
+
+def _seeds(tokenized: DataFrame) -> DataFrame:
+    """A row per mask and position, with its `seed`."""
 
     def seed(mask: str) -> Column:
         kept = [place for place, bit in enumerate(mask, _LEAD) if bit == "1"]
@@ -63,26 +82,39 @@ def _seeds(tokenized: DataFrame) -> DataFrame:
     # A mask that runs past the end of the text gives no seed.
     fits = F.array(*(F.lit(_LEAD + len(mask)) for mask in MASKS))[F.col("mask")] + F.col("at")
     return (
-        blocks.select("*", F.explode(F.sequence(F.lit(0), "last")).alias("at"))
+        _positions(tokenized, min(map(len, MASKS)))
         .select("*", F.posexplode(F.array(*map(seed, MASKS))).alias("mask", "seed"))
         .where(fits <= F.size("block"))
     )
 
 
+def _exact_seeds(tokenized: DataFrame, lengths: list[int]) -> DataFrame:
+    """A row and a `seed` per run of one of the `lengths` that is distinctive or the whole text."""
+    run, end = F.slice("block", F.col("at") + _LEAD + 1, "length"), _LEAD + F.col("length")
+    is_whole = (F.col("first") == 0) & (F.size("block") == end)
+    return (
+        _positions(tokenized, min(lengths))
+        .select("*", F.explode(F.lit(lengths)).alias("length"))
+        .where(F.col("at") + end <= F.size("block"))
+        .where(is_whole | (F.length(F.concat_ws("", run)) >= DISTINCTIVE_CHARACTERS))
+        .withColumn("seed", F.xxhash64(run))
+    )
+
+
 def _context(name: str) -> Column:
     return F.slice("block", F.col("at") + 1, _CONTEXT).alias(name)
 
 
-def _item_seeds(benchmark: DataFrame) -> DataFrame:
+def _item_seeds(items: DataFrame, short_lengths: list[int]) -> DataFrame:
     length = F.size("tokens")
     tolerated = F.coalesce(*(F.when(length >= least, n) for least, n in SUBSTITUTIONS.items()))
-    items = (
-        benchmark.select("item_id", _tokens().alias("tokens"))
-        .distinct()
-        .withColumn("needed", F.least(length, F.lit(WINDOW)) - tolerated)
-        .where(F.col("needed").isNotNull())
-    )
-    return _seeds(items).select("seed", "item_id", "needed", _context("expected"))
+    items = items.withColumn("needed", F.least(length, F.lit(WINDOW)) - F.zeroifnull(tolerated))
+    columns = "seed", "item_id", "needed", _context("expected")
+    seeds = _seeds(items.where(tolerated.isNotNull())).select(*columns)
+    if not short_lengths:
+        return seeds
+    exact = _exact_seeds(items.where(tolerated.isNull()), short_lengths)
+    return seeds.union(exact.where("length = needed").select(*columns))
 
 
 def _verified_tokens(hits: DataFrame) -> DataFrame:
@@ -104,11 +136,21 @@ def _verified_tokens(hits: DataFrame) -> DataFrame:
 
 def _overlaps(keyed: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per contaminated text."""
-    item_seeds = materialize(_item_seeds(benchmark))
-    text_seeds = _seeds(keyed.select(*ROW_KEY, _tokens().alias("tokens")))
-    likely = prefilter(text_seeds, item_seeds, "seed").select(
-        *ROW_KEY, "seed", (F.col("first") + F.col("at") - _LEAD).alias("start"), _context("seen")
-    )
+    items = benchmark.select("item_id", _tokens().alias("tokens"))
+    lengths = items.select(F.size("tokens").alias("length")).distinct()
+    is_short = F.col("length").between(1, min(SUBSTITUTIONS) - 1)
+    short_lengths = sorted(length for (length,) in lengths.where(is_short).collect())
+    item_seeds = materialize(_item_seeds(items.distinct(), short_lengths))
+
+    def hits(text_seeds: DataFrame) -> DataFrame:
+        start = (F.col("first") + F.col("at") - _LEAD).alias("start")
+        wanted = prefilter(text_seeds, item_seeds, "seed")
+        return wanted.select(*ROW_KEY, "seed", start, _context("seen"))
+
+    texts = keyed.select(*ROW_KEY, _tokens().alias("tokens"))
+    likely = hits(_seeds(texts))
+    if short_lengths:
+        likely = likely.union(hits(_exact_seeds(texts, short_lengths)))
     # Stored hits keep the verification out of the loop over all seeds, whose generated code would
     # otherwise be too long for the JVM to compile.
     tokens = _verified_tokens(lookup_join(materialize(likely), item_seeds, ["seed"]))
@@ -121,9 +163,10 @@ def _overlaps(keyed: DataFrame, benchmark: DataFrame) -> DataFrame:
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`(doc_id, contaminated, item_ids, leaked_tokens)` for every row, judged by its text alone.
 
-    `benchmark` has `item_id` and `text`. Tokens are lower-cased runs of letters and digits, and
-    `leaked_tokens` has the positions, from 0, of those that agree with an item. Null and empty
-    texts overlap nothing, on either side. An item without an id contaminates but is not listed.
+    `benchmark` has `item_id` and `text`. Tokens are lower-cased runs of letters and digits, or, in
+    scripts without spaces, single characters with their marks. `leaked_tokens` has the positions,
+    from 0, of those that agree with an item. Texts without a token overlap nothing, on either
+    side. An item without an id contaminates but is not listed.
     """
     keyed = with_row_key(ids_and_texts(docs))
     found = lookup_join(keyed.drop("text"), _overlaps(keyed, benchmark), ROW_KEY, "left")

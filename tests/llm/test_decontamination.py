@@ -14,12 +14,14 @@ from tests.support import assert_same_rows, frame, physical_plan, rows
 
 
 def tokens(text):
-    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    unspaced = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}]\p{M}*"
+    spaced = regex.sub(unspaced, r" \g<0> ", (text or "").lower())
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced)
 
 
 def brute_force(table, benchmark):
     """Lay every item beside every text at each offset at which any token agrees."""
-    items = [(item_id, tokens(text)) for item_id, text in benchmark if len(tokens(text)) >= 8]
+    items = [(item_id, tokens(text)) for item_id, text in benchmark]
     places = defaultdict(list)
     for number, (_, item) in enumerate(items):
         for place, token in enumerate(item):
@@ -31,7 +33,10 @@ def brute_force(table, benchmark):
                 agreeing[number, at - place].append(at)
         for (number, _), run in agreeing.items():
             length = len(items[number][1])
-            needed = min(length, 16) - min(3, (length - 7) // 3)
+            is_common = length < 8 and len("".join(items[number][1])) < 20
+            if is_common and items[number][1] != tokens(text):
+                continue
+            needed = min(length, 16) - min(3, max(length - 7, 0) // 3)
             for first in range(len(run) - needed + 1):
                 if run[first + needed - 1] - run[first] < 16:
                     found.add(items[number][0])
@@ -74,6 +79,46 @@ def test_edited_and_partial_items_equal_brute_force(large_scale):
     assert 100 < sum(row[1] for row in expected) < 350
 
 
+def test_short_items_are_found_exactly_and_whole(spark):
+    question, word = "Which enzyme unwinds bacterial DNA?", "Pseudohypoparathyroidism"
+    items = [(1, question), (2, word), (3, "All of them")]
+    texts = [
+        (question, [1]),
+        (f"{prose(0, 254)} {question.upper()} {prose(1, 9)}", [1]),
+        (f"{prose(2, 256)} {word}", [2]),
+        ("all of them.", [3]),
+        (question.replace("unwinds", "repairs"), []),
+        (question.removesuffix("DNA?"), []),
+        ("All of them agreed.", []),
+        (f"{prose(3, 256)} all of them", []),
+    ]
+    table = [(n, text) for n, (text, _) in enumerate(texts)]
+    docs, benchmark = documents(spark, table), benchmark_of(spark, items)
+    found = sorted(find_contamination(docs, benchmark).collect())
+    assert [row.item_ids for row in found] == [item_ids for _, item_ids in texts]
+    assert_same_rows(found, brute_force(table, items))
+    assert rows(drop_contaminated(docs, benchmark), "doc_id") == [(4,), (5,), (6,), (7,)]
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_a_clause(large_scale):
+    # The questions are made up for the test.
+    chinese = "下列哪一种酶在细菌复制过程中负责解开双螺旋结构"
+    japanese, thai = "このデータから分かることはどれですか", "เมืองหลวงของประเทศไทยชื่ออะไร"
+    items = [(1, f"{chinese}？"), (2, japanese), (3, thai)]
+    texts = [
+        (f"请问DNA{chinese}呢", [1]),
+        (chinese.replace("细菌", "病毒"), [1]),
+        (f"さて{japanese}と聞いた", [2]),
+        (f"ครูถามว่า{thai}ครับ", [3]),
+        (f"{chinese[:6]}最常见", []),
+    ]
+    table = [(n, text) for n, (text, _) in enumerate(texts)]
+    docs, benchmark = documents(large_scale, table), benchmark_of(large_scale, items)
+    found = sorted(find_contamination(docs, benchmark).collect())
+    assert [row.item_ids for row in found] == [item_ids for _, item_ids in texts]
+    assert_same_rows(found, brute_force(table, items))
+
+
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     tail = " ".join(words("long", 120_000)[-20:])
     items = [(1, tail), (1, tail), (None, prose("twice", 30)), (2, None), (3, ""), (4, "a")]
