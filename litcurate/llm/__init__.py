@@ -5,8 +5,12 @@
     repeats           long passages that occur twice       decontamination  leaked test items
     secret_scan       credentials in the text              pieces           token ids
     sharding          shards of equal size                 training_order   shuffled token files
+    periodic_runs     words that go round in a loop        resampling       texts like a target
+    top_k             the nearest embeddings
 
-Every operator takes a DataFrame with an integer `doc_id` and a string `text`. Other columns may
-have any name: they are either left out of the result or, where the result has a column of the same
-name, replaced by it. `queries` applies each operator to a folder of tables.
+An operator on texts takes a DataFrame with an integer `doc_id` and a string `text`; `sharding` also
+needs the columns that it is to cut along. Other columns may have any name: they are either left out
+of the result or, where the result has a column of the same name, replaced by it. An empty table
+gives an empty result. A text is never divided among tasks, so a task's memory follows its longest
+text. `queries` applies each operator to a folder of tables.
 """

@@ -12,7 +12,8 @@ from litcurate.sinks.tables import save_table
 QUERIES = {
     name: function
     for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_")
+    if not name.startswith("_")
+    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }
 
 

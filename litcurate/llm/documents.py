@@ -15,6 +15,8 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     # An annotator's verdicts, 0 or 1, on some of the documents.
     "labels": "doc_id long, quality int, toxic int",
+    # One vector of an embedding model.
+    "embeddings": "vec_id long, embedding array<float>",
 }
 
 ROW_KEY = ("_id", "_variant")

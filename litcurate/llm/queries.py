@@ -13,10 +13,13 @@ from litcurate.llm import (
     exact_duplicates,
     language,
     near_duplicates,
+    periodic_runs,
     pieces,
     repeats,
+    resampling,
     secret_scan,
     sharding,
+    top_k,
     toxicity,
     training_order,
 )
@@ -25,6 +28,8 @@ from litcurate.scratch import new_folder
 
 SHARDS = 24
 TRAINING_KEY = "epoch-1"
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +135,46 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the most repetitive one, and two digests.
+
+    The most repetitive run has the greatest length per period, and among equals comes first.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        stays = best["length"] * run["period"] >= run["length"] * best["period"]
+        return F.when(stays, best).otherwise(run)
+
+    def line(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repetitive)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def looping_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document repeats itself over and over, and a digest of it without that."""
+    return run_digests(_documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_k.search_top_k(asked, embeddings, NEIGHBOURS)
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank in a draw of a quarter."""
+    docs = _documents(spark, data_dir)
+    model = resampling.fit_importance(docs, read_table(spark, data_dir, "benchmark"))
+    return resampling.resample(docs, model).drop("kept")
