@@ -1,9 +1,8 @@
-"""The exact way out of a crowded band bucket: prefix filtering (Xiao et al., WWW 2008).
+"""The links that remain in band buckets whose members are not all connected yet.
 
-Boilerplate puts very many texts into one bucket that are not near duplicates. Let every set be
-sorted with its rarest shingles first. Two similar sets then share a shingle early in both, and how
-early bounds the size that each other's set can have. The texts around a common passage begin with
-shingles of their own, so they never meet. Any order gives the same links; rarity only saves work.
+Signatures are small, so they are compared in every such bucket. That draws *circles*: the documents
+that chains of likely pairs lead to. Only then do texts move, to their one circle however many
+buckets they were in, where the likely pairs are confirmed on their full sets.
 """
 
 from collections.abc import Iterator
@@ -14,82 +13,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litcurate.llm.batches import small_batches
-from litcurate.llm.counting import Occurrences, count_features
+from litcurate.llm.links import components, with_component
 from litcurate.llm.minhash import Similarity, shingle_hashes
+from litcurate.llm.tiles import connect
 from litcurate.operators.joins import lookup_join
-from litcurate.scratch import materialize
+from litcurate.scratch import materialize, measure
 
-# Shingles are counted in this many cells, so the broadcast of the counts has a fixed size.
-COUNTER_BITS = 22
+SIGNATURES_PER_BLOCK = 4096
+SHINGLES_PER_BLOCK = 200_000
+# A bucket with more members than this outside its main component is first rid of its loners. That
+# saves work and changes no result.
+CROWD = 256
 
 
-def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.intp)
-
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the groups with several components, and whether theirs `is_main`."""
+    parties = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    groups = parties.groupBy("group").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("main"),
+        F.count("*").alias("parties"),
+    )
+    joined = lookup_join(members, groups.where("parties > 1").drop("parties"), ["group"])
+    return joined.withColumn("is_main", F.col("component") == F.col("main")).drop("main")
 
-def _count_shingles(crowd: DataFrame, words: int) -> np.ndarray:
-    def cells(batches: Iterator[pa.RecordBatch]) -> Occurrences:
-        for batch in small_batches(batches):
-            yield "shingles", _cells(np.concatenate(list(shingle_hashes(batch["text"], words)))), 1
 
-    counts = count_features(crowd.select("text"), cells, 1 << COUNTER_BITS)["shingles"]
-    return counts.clip(max=np.iinfo(np.uint32).max).astype(np.uint32)
+def _own_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """Per document, how many of its shingles are its `own` and how many another text has too."""
 
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = list(shingle_hashes(batch["text"], words))
+            owners = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
+            shingles, first, _, count = np.unique_all(np.concatenate(sets).view(np.int64))
+            yield pa.record_batch({"shingle": shingles, "doc_id": owners[first], "texts": count})
+
+    own = (
+        texts.select("doc_id", "text")
+        .mapInArrow(occurrences, "shingle long, doc_id long, texts long")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.sum("texts").alias("texts"))
+        .where("texts = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    sizes = texts.groupBy("doc_id").agg(F.min("n_shingles").alias("size"), F.count("*").alias("n"))
+    with_one_text = sizes.where("n = 1").join(own, "doc_id")
+    return with_one_text.select("doc_id", "own", (F.col("size") - F.col("own")).alias("common"))
 
-def _prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """The early shingles of each text, each with the `reach` that it leaves: the largest set that
-    can be a near duplicate if this is the first shingle that they share."""
-    words, percent = similarity.shingle_words, similarity.percent
-    counts = crowd.sparkSession.sparkContext.broadcast(_count_shingles(crowd, words))
 
-    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        size, frequencies = len(shingles), counts.value[_cells(shingles)]
-        order = np.argsort(frequencies, kind="stable")[: size * (100 - percent) // 100 + 1]
-        reach = (size - np.arange(len(order))) * (100 + percent) // percent - size
-        is_shared = frequencies[order] > 1
-        return shingles[order[is_shared]], reach[is_shared]
+def without_loners(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets, but for those with too many shingles of their own to have a link.
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            shingles, reaches = zip(*map(prefix, shingle_hashes(batch["text"], words)))
-            owners = np.repeat(np.arange(len(batch)), list(map(len, shingles)))
-            yield (
-                batch.drop_columns("text")
-                .take(owners)
-                .append_column("shingle", pa.array(np.concatenate(shingles).view(np.int64)))
-                .append_column("reach", pa.array(np.concatenate(reaches)))
-            )
-
-    return crowd.select("component", "weight", "n_shingles", "text").mapInArrow(
-        entries, "component long, weight long, n_shingles long, shingle long, reach long"
-    )
+    Boilerplate puts very many texts into one bucket that are no near duplicates. Two texts share at
+    most the shingles that are not their own, and the own ones of both count against them.
+    """
+    texts = lookup_join(suspects, members.select("doc_id").distinct(), ["doc_id"], sparse=True)
+    counted = _own_shingles(texts, similarity.shingle_words)
+    weighed = materialize(lookup_join(members, counted, ["doc_id"], "left"))
+    least = weighed.groupBy("group").agg(F.min(F.zeroifnull("own")).alias("least_own"))
+    union = F.col("common") + F.col("own") + F.col("least_own")
+    may_link = F.coalesce(100 * F.col("common") >= similarity.percent * union, F.lit(True))
+    return lookup_join(weighed, least, ["group"]).where(may_link).select(members.columns)
 
 
-def crowd_meetings(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """The attendance for `links.confirm` that finds every link between the crowd's components.
+def remaining_links(
+    members: DataFrame, suspects: DataFrame, known: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Edges that connect the `known` components as all links within the buckets would.
 
-    `crowd` has `(doc_id, component, n_shingles, text)`. Components are paired, not texts, and the
-    texts of the lighter one visit the heavier one. So a huge group of near copies costs one row per
-    early shingle, and is never compared with itself.
+    `members` has `(bucket, doc_id)`, and `suspects` each one's `n_shingles`, `signature` and `text`.
     """
-    weights = crowd.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    entries = materialize(
-        _prefixes(lookup_join(crowd, weights, ["component"]), similarity)
-        .groupBy("shingle", F.struct("weight", "component").alias("party"))
-        .agg(F.min("n_shingles").alias("size"), F.max("reach").alias("reach"))
-    )
-    # The smaller set of a pair is within its own reach.
-    smaller = entries.where("size <= reach").toDF("shingle", "other", "other_size", "other_reach")
-    pairs = materialize(
-        lookup_join(entries, smaller, ["shingle"])
-        .where("party != other AND other_size <= reach AND size <= other_reach")
-        .select(
-            F.greatest("party", "other")["component"].alias("meeting"),
-            F.least("party", "other")["component"].alias("component"),
-        )
-        .distinct()
-    )
-    parties = pairs.union(pairs.select("meeting", "meeting").distinct())
-    return lookup_join(crowd.drop("text"), parties, ["component"]).select(
-        "meeting", "doc_id", "n_shingles", (F.col("meeting") == F.col("component")).alias("is_host")
-    )
+    seated = members.select(F.col("bucket").alias("group"), "doc_id", F.lit(1).alias("weight"))
+    buckets, found = measure(_unsettled(with_component(seated, known)), members=F.count("*"))
+    if not found["members"]:
+        return known.limit(0)
+    outside = buckets.where("NOT is_main").groupBy("group").count()
+    crowds = outside.where(F.col("count") > CROWD).select("group")
+    if not crowds.isEmpty():
+        many, few = (lookup_join(buckets, crowds, ["group"], how) for how in ("semi", "left_anti"))
+        thinned = _unsettled(without_loners(many.drop("is_main"), suspects, similarity))
+        buckets = materialize(few.unionByName(thinned))
+
+    signatures = suspects.select("doc_id", "signature")
+    reached = components(connect(buckets, signatures, similarity, SIGNATURES_PER_BLOCK))
+    centres = reached.select("component", "component").distinct()
+    weights = suspects.select("doc_id", F.col("n_shingles").alias("weight"))
+    circles = reached.union(centres).toDF("doc_id", "group").join(weights, "doc_id")
+    circles = materialize(_unsettled(materialize(with_component(circles, known))))
+    return connect(circles, suspects, similarity, SHINGLES_PER_BLOCK)

@@ -1,79 +1,20 @@
-"""Confirm suspected near duplicates on their full shingle sets, and join links into components."""
+"""Join links between documents into components."""
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litcurate.llm.batches import small_batches
-from litcurate.llm.minhash import Similarity, shingle_set
 from litcurate.operators.graphs import connected_components
 from litcurate.operators.joins import lookup_join
-from litcurate.scratch import materialize, measure
-from litcurate.sizing import task_count
+from litcurate.scratch import measure
 
-# The hosts of one tile have about this many shingles, and about this many visitors come by.
-SHINGLES_PER_TILE = 250_000
-VISITORS_PER_TILE = 128
 EDGES_PER_TASK = 1_000_000
 
 _EDGE_SCHEMA = "node long, neighbour long"
-_TILE = ("meeting", "block", "turn")
-
-
-def _share(takes_one: Column, count: str) -> Column:
-    """One of `count` shares for the rows that take one, and all of them for the others."""
-    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col(count)))
-    return F.explode(F.when(takes_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
-
-
-def confirm(attendance: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """An edge from each visitor of a meeting to one host that is its near duplicate, if any is.
-
-    `attendance` has `(meeting, doc_id, n_shingles, is_host)`. The hosts of a meeting are known to
-    be connected, so one edge says all. A meeting of any size is dealt out in tiles: a block of the
-    hosts is held in memory while a share of the visitors streams past.
-    """
-    attendance = materialize(attendance.distinct())
-    is_host = F.col("is_host")
-    sizes = attendance.groupBy("meeting").agg(
-        F.ceil(F.sum(F.when(is_host, F.col("n_shingles"))) / SHINGLES_PER_TILE).alias("blocks"),
-        F.ceil(F.count_if(~is_host) / VISITORS_PER_TILE).alias("turns"),
-    )
-    seats = (
-        lookup_join(attendance, sizes, ["meeting"])
-        .withColumn("block", _share(is_host, "blocks"))
-        .withColumn("turn", _share(~is_host, "turns"))
-        .select(*_TILE, "is_host", "doc_id")
-    )
-
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
-        for _, tile in groupby(rows, itemgetter(*_TILE)):
-            hosts, found = {}, []
-            for row in tile:
-                own = shingle_set(row["text"], similarity.shingle_words)
-                if row["is_host"]:
-                    hosts[row["doc_id"], row["text"]] = own
-                    continue
-                for (host, _), theirs in hosts.items():
-                    if similarity.links(len(own & theirs), len(own), len(theirs)):
-                        found.append({"node": row["doc_id"], "neighbour": host})
-                        break
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-    return materialize(
-        lookup_join(texts.select("doc_id", "text"), seats, ["doc_id"], sparse=True)
-        .repartition(task_count(texts.sparkSession), *_TILE)
-        .sortWithinPartitions(*_TILE, F.desc("is_host"))
-        .mapInArrow(edges, _EDGE_SCHEMA)
-    )
 
 
 def _stars(edges: list[pa.RecordBatch]) -> pa.RecordBatch:

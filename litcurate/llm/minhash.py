@@ -52,18 +52,29 @@ class Similarity:
         by_chance = 0.5**self.bits
         return (agreeing / self.permutations - by_chance) / (1 - by_chance)
 
+    def _field_ends(self) -> int:
+        return sum(1 << place for place in range(0, 64, self.bits))
+
     def estimate(self, signature: Column, other: Column) -> Column:
         """The similarity that two packed signatures suggest, from bit counts alone."""
-        field_ends = sum(1 << place for place in range(0, 64, self.bits))
         differing = []
         for word in range(self.permutations * self.bits // 64):
             difference = signature[word].bitwiseXOR(other[word])
             if self.bits > 1:
                 smeared = (F.shiftrightunsigned(difference, shift) for shift in range(self.bits))
-                difference = any_bits(smeared).bitwiseAND(field_ends)
+                difference = any_bits(smeared).bitwiseAND(self._field_ends())
             differing.append(F.bit_count(difference))
         return self._corrected(self.permutations - reduce(add, differing))
 
+    def estimates(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The same `estimate` for one signature against each row of a matrix of others."""
+        differing, width = others ^ signature, 1
+        while width < self.bits:
+            differing |= differing >> np.uint64(width)
+            width *= 2
+        differing &= np.uint64(self._field_ends())
+        return self._corrected(self.permutations - np.bitwise_count(differing).sum(axis=1))
+
     def least_estimate(self) -> float:
         """The estimate below which a pair is not worth comparing in full."""
         trials = self.permutations

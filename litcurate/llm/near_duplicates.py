@@ -1,38 +1,31 @@
 """Near-duplicate detection with b-bit MinHash.
 
 Texts that share a band of minima are candidates. Their packed signatures give an estimate of their
-similarity, and those that it does not rule out are compared on their full shingle sets. A text gets
-a bounded number of partners from a bucket, however many members that has:
+similarity, and those that it does not rule out are compared on their full shingle sets. No step
+makes a row for every pair in a bucket:
 
 1. Texts with the same set count as one.
 2. Each text is compared with the most similar leaders of its buckets. That connects nearly every
    group of near copies, however large, with a few comparisons per text.
-3. A bucket that now lies in one component has nothing more to tell. In a small bucket that does
-   not, the texts of different components are compared. A large one goes to `crowds`.
+3. A bucket that now lies in one component has nothing more to tell. In the others, whatever
+   their size, `crowds` compares the texts of different components.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litcurate.llm.crowds import crowd_meetings
+from litcurate.llm.crowds import remaining_links
 from litcurate.llm.documents import ids_and_texts, valid_text
-from litcurate.llm.links import components, confirm, with_component
+from litcurate.llm.links import components, with_component
 from litcurate.llm.minhash import Similarity, sketch
+from litcurate.llm.tiles import connect
 from litcurate.operators.joins import lookup_join
 from litcurate.operators.ranking import top_per_key
 from litcurate.scratch import materialize, measure
 
 LEADERS_TRIED = 3
-SMALL_BUCKET = 32
-
-
-class _Suspects(NamedTuple):
-    """The documents that share a bucket with another."""
-
-    signatures: DataFrame
-    texts: DataFrame
+# A leader meets its followers in shares of about this many shingles.
+SHINGLES_PER_SHARE = 20_000
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
@@ -58,48 +51,17 @@ def _likely(pairs: DataFrame, signatures: DataFrame, similarity: Similarity) ->
     return estimated.where(F.col("estimate") >= similarity.least_estimate())
 
 
-def _pair_meetings(pairs: DataFrame) -> DataFrame:
-    """The attendance for `links.confirm` in which each document visits its `other`."""
-    host = F.struct(F.col("other").alias("doc_id"), F.col("other_shingles").alias("n_shingles"))
-    both = F.posexplode(F.array(host, F.struct("doc_id", "n_shingles")))
-    return pairs.select(F.col("other").alias("meeting"), both).select(
-        "meeting", "col.*", (F.col("pos") == 0).alias("is_host")
-    )
-
-
-def _links_to_leaders(members: DataFrame, suspects: _Suspects, similarity: Similarity) -> DataFrame:
+def _links_to_leaders(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = members.where("doc_id != leader").select("doc_id", "leader")
-    likely = _likely(pairs, suspects.signatures, similarity)
+    likely = _likely(pairs, suspects.select("doc_id", "n_shingles", "signature"), similarity)
     best = top_per_key(likely, ["doc_id"], [F.desc("estimate"), "other"], LEADERS_TRIED, "rank")
-    return confirm(_pair_meetings(best), suspects.texts, similarity)
-
-
-def _remaining_links(
-    members: DataFrame, suspects: _Suspects, known: DataFrame, similarity: Similarity
-) -> list[DataFrame]:
-    """The links within buckets that connect different `known` components."""
-    labelled = with_component(members.drop("leader"), known)
-    buckets = labelled.groupBy("bucket").agg(
-        (F.min("component") < F.max("component")).alias("is_open"),
-        (F.count("*") > SMALL_BUCKET).alias("is_crowded"),
-    )
-    unsettled, found = measure(
-        lookup_join(labelled, buckets.where("is_open").drop("is_open"), ["bucket"]),
-        crowded=F.count_if("is_crowded"),
-        uncrowded=F.count_if(~F.col("is_crowded")),
+    leader = F.struct(F.col("other").alias("doc_id"), F.lit(1).cast("long").alias("weight"))
+    follower = F.struct("doc_id", F.col("n_shingles").alias("weight"))
+    both = best.select(F.col("other").alias("group"), F.inline(F.array(leader, follower)))
+    meetings = both.distinct().withColumns(
+        {"component": F.col("doc_id"), "is_main": F.col("doc_id") != F.col("group")}
     )
-    links = []
-    if found["uncrowded"]:
-        few = unsettled.where("NOT is_crowded").select("bucket", "doc_id", "component")
-        others = few.toDF("bucket", "other", "theirs")
-        pairs = few.join(others, "bucket").where("theirs < component").select("doc_id", "other")
-        likely = _likely(pairs, suspects.signatures, similarity)
-        links.append(confirm(_pair_meetings(likely), suspects.texts, similarity))
-    if found["crowded"]:
-        many = unsettled.where("is_crowded").select("doc_id", "component").distinct()
-        crowd = materialize(lookup_join(suspects.texts, many, ["doc_id"], sparse=True))
-        links.append(confirm(crowd_meetings(crowd, similarity), suspects.texts, similarity))
-    return links
+    return connect(materialize(meetings), suspects, similarity, SHINGLES_PER_SHARE)
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -108,7 +70,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A component is all that links lead to, named by its smallest id, and that document is kept. A
     text of fewer words than a shingle is one shingle. A null or blank text has none and is linked
     with nothing. Rows that share an id are one document, linked through any of their texts. A row
-    without an id is linked with nothing, has no component and is not kept.
+    without an id is linked with nothing, has no component and is not kept. An empty table gives no
+    rows. A task needs some 300 bytes of memory for each word of the longest text that it compares.
     """
     texts = ids_and_texts(docs).withColumn("text", valid_text())
     sketches = materialize(sketch(texts, similarity))
@@ -125,14 +88,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     members = materialize(_bucket_members(sets))
     in_buckets = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    signatures = materialize(in_buckets.select("doc_id", "n_shingles", "signature"))
-    their_texts = lookup_join(texts, signatures.drop("signature"), ["doc_id"], sparse=True)
-    suspects = _Suspects(signatures, materialize(their_texts))
+    signatures = in_buckets.select("doc_id", "n_shingles", "signature")
+    suspects = materialize(lookup_join(texts, signatures, ["doc_id"], sparse=True))
     known = components(_links_to_leaders(members, suspects, similarity))
 
-    edges = copies.union(known)
-    for links in _remaining_links(members, suspects, known, similarity):
-        edges = edges.union(links)
+    edges = copies.union(known).union(remaining_links(members, suspects, known, similarity))
     return with_component(sketches.select("doc_id", "n_shingles"), components(edges)).select(
         "doc_id",
         "n_shingles",

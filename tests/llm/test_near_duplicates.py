@@ -4,6 +4,7 @@ import string
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -15,7 +16,7 @@ from litcurate.llm.minhash import Similarity
 from litcurate.llm.near_duplicates import find_near_duplicates
 from tests.brute_force import distances
 from tests.llm.corpora import documents, odd_rows, prose, sql_rows, words
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, rows, shuffled_rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -56,15 +57,29 @@ def test_the_query_equals_its_statement(spark, sample_tables):
     assert rows(queries.near_duplicate_components(spark, sample_tables)) == expected
 
 
-@pytest.mark.parametrize("small_bucket", [1, 32])
-def test_crowded_buckets_lose_no_link(spark, monkeypatch, small_bucket):
-    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small_bucket)
-    monkeypatch.setattr(links, "SHINGLES_PER_TILE", 2000)
-    monkeypatch.setattr(links, "VISITORS_PER_TILE", 16)
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, crowd):
+    monkeypatch.setattr(crowds, "CROWD", crowd)
+    monkeypatch.setattr(crowds, "SIGNATURES_PER_BLOCK", 16)
+    monkeypatch.setattr(crowds, "SHINGLES_PER_BLOCK", 2000)
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_SHARE", 1500)
     table = crowded_corpus()
     assert_same_rows(find_near_duplicates(documents(spark, table)).collect(), brute_force(table))
 
 
+@pytest.mark.parametrize("copies", [200, 1000])
+def test_copies_around_the_threshold_shuffle_no_row_per_pair(spark, copies):
+    draw, original = random.Random(copies), words("original", 200)
+    kept = (sorted(draw.sample(range(200), 194)) for _ in range(copies))
+    table = [(n, " ".join(original[at] for at in places)) for n, places in enumerate(kept)]
+    with shuffled_rows("doc_id") as shuffled:
+        found = find_near_duplicates(documents(spark, table)).collect()
+    assert_same_rows(found, brute_force(table))
+    assert 0 < sum(not row.kept for row in found) < 0.7 * copies
+    bands = Similarity.permutations // Similarity.band_rows
+    assert max(shuffled) <= bands * copies
+
+
 def test_the_threshold_itself_links(large_scale):
     lengths = [("exactly", 104), ("exactly", 79), ("just short", 105), ("just short", 79)]
     texts = [prose(f"{name} {n}", size) for n in range(20) for name, size in lengths]
@@ -78,9 +93,10 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
 
 
 def test_texts_that_only_share_boilerplate_never_meet(spark):
-    table = [(n, n, 96, f"{prose('boilerplate', 80)} {prose(n, 20)}") for n in range(300)]
-    crowd = frame(spark, "doc_id long, component long, n_shingles long, text string", table)
-    assert crowds.crowd_meetings(crowd, Similarity()).isEmpty()
+    table = [(0, n, 96, f"{prose('boilerplate', 80)} {prose(n, 20)}") for n in range(300)]
+    crowd = frame(spark, "group long, doc_id long, n_shingles long, text string", table)
+    members = crowd.select("group", "doc_id")
+    assert crowds.without_loners(members, crowd.drop("group"), Similarity()).isEmpty()
 
 
 @pytest.mark.parametrize("bits", [1, 2, 8])
@@ -93,6 +109,8 @@ def test_the_estimate_is_corrected_for_chance_agreement(spark, bits):
     paired = sketches.withColumn("other", F.from_json(F.lit(str(signature)), "array<long>"))
     estimates = rows(paired, "doc_id", similarity.estimate(F.col("signature"), F.col("other")))
     assert [value for _, value in estimates] == pytest.approx([1, 0.75, 0.5, 0.1, 0], abs=0.07)
+    packed = np.array([own for _, own in rows(sketches, "doc_id", "signature")]).view(np.uint64)
+    assert list(similarity.estimates(packed[0], packed)) == [value for _, value in estimates]
 
 
 @settings(deadline=None, database=None)
