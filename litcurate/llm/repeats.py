@@ -116,22 +116,24 @@ def _excerpt_places(keyed: DataFrame, length: int) -> DataFrame:
 
 def _with_shares(excerpts: DataFrame, share_size: int) -> tuple[DataFrame, bool]:
     """The excerpts whose core recurs, with its number of `shares`; and whether any has several."""
-    counted = excerpts.groupBy("core").count().where("count > 1")
-    shares = F.ceil(F.col("count") / share_size).cast("int").alias("shares")
-    recurring, found = measure(counted.select("core", shares), most=F.zeroifnull(F.max("shares")))
+    shares = F.ceil(F.count("*") / share_size).cast("int").alias("shares")
+    counted = excerpts.groupBy("core").agg(shares, F.sum("copies").alias("copies"))
+    recurring, found = measure(
+        counted.where("copies > 1").drop("copies"), most=F.zeroifnull(F.max("shares"))
+    )
     return lookup_join(excerpts, recurring, ["core"]), found["most"] > 1
 
 
 def _cut_out(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """Put the `excerpt` itself in place of the number of its windows."""
-    place = F.struct("start", "windows", "lead", "core", "shares")
+    place = F.struct(*_PLACE, "shares")
     wanted = materialize(places.groupBy(*ROW_KEY).agg(F.collect_set(place).alias("places")))
     texts = prefilter(keyed, wanted, ROW_KEY[0]).select(*ROW_KEY, F.col("text").cast("binary"))
     excerpt = F.substring("text", F.col("start") + 1, F.col("windows") + length - 1)
     return (
         texts.join(wanted.hint("shuffle_hash"), list(ROW_KEY))
         .select(*ROW_KEY, "text", F.inline("places"))
-        .select(*ROW_KEY, "start", "lead", "core", "shares", excerpt.alias("excerpt"))
+        .select(*ROW_KEY, "start", "lead", "core", "copies", "shares", excerpt.alias("excerpt"))
     )
 
 
@@ -139,7 +141,7 @@ def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     """Unite the spans that overlap. Spans that only touch stay apart."""
     order = np.argsort(starts)
     starts, reached = starts[order], np.maximum.accumulate(ends[order])
-    is_first = starts >= np.append(0, reached[:-1])
+    is_first = starts >= np.append(0, reached)[:-1]
     return starts[is_first], reached[np.roll(is_first, -1)]
 
 
@@ -165,22 +167,25 @@ def _repeats_among(
 
 
 def _examine(excerpts: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Each excerpt's repeated spans; and the excerpt, once, if other shares have yet to meet it."""
+    """Each excerpt's repeated spans; and the excerpt, once, if other shares have yet to meet it.
+
+    Of any number of equal excerpts two are sorted, which tells as much as all of them would.
+    """
     coded = excerpts["excerpt"].dictionary_encode()
-    kinds = coded.indices.to_numpy()
-    _, first, copies = np.unique(kinds, return_index=True, return_counts=True)
-    offsets, data = flat_bytes(coded.dictionary)
-    core_ends = offsets[:-1] + excerpts["lead"].to_numpy()[first] + _core_length(length)
-    starts, ends = _repeats_among(data.tobytes(), offsets, core_ends, length)
-    starts, ends = _merge_spans(
-        np.append(starts, offsets[:-1][copies > 1]), np.append(ends, offsets[1:][copies > 1])
-    )
+    kinds, copies = coded.indices.to_numpy(), excerpts["copies"].to_numpy()
+    each_once, first = np.unique(kinds, return_index=True)
+    entered = np.append(each_once, np.flatnonzero(np.bincount(kinds, copies) > 1))
+    offsets, data = flat_bytes(coded.dictionary.take(entered))
+    core_ends = offsets[:-1] + excerpts["lead"].to_numpy()[first[entered]] + _core_length(length)
+    starts, ends = _merge_spans(*_repeats_among(data.tobytes(), offsets, core_ends, length))
 
     span_offsets = np.searchsorted(starts, offsets)
     counts = np.diff(span_offsets)[kinds]
     chosen = ranges(span_offsets[kinds], counts)
     shift = np.repeat(excerpts["start"].to_numpy() - offsets[kinds], counts)
-    bounds = [(bound[chosen] + shift).astype(np.int32) for bound in (starts, ends)]
+    # An excerpt that stands several times in a row is one span, which goes on through its copies.
+    further = np.repeat((copies - 1) * (np.diff(offsets)[kinds] - length + 1), counts)
+    bounds = [(at + shift).astype(np.int32) for at in (starts[chosen], ends[chosen] + further)]
     rows = np.arange(len(excerpts))
     goes_on = (first[kinds] == rows) & (excerpts["shares"].to_numpy() > 1)
     found = {name: excerpts[name] for name in (*ROW_KEY, "start", "lead")} | {
@@ -237,6 +242,7 @@ def _in_pieces(excerpts: DataFrame, length: int, step: int) -> DataFrame:
         (F.col("start") + first).alias("start"),
         (lead - first).alias("lead"),
         F.xxhash64(cell, common).alias("core"),
+        F.lit(1).alias("copies"),
         F.substring("excerpt", first + 1, last - first + length).alias("excerpt"),
     )
 
@@ -244,11 +250,9 @@ def _in_pieces(excerpts: DataFrame, length: int, step: int) -> DataFrame:
 def _repeated_spans(keyed: DataFrame, length: int, share_size: int) -> DataFrame:
     """`ROW_KEY` and `spans`, which may overlap, for the texts that have repeats."""
     places = materialize(_excerpt_places(keyed, length))
-    end = F.col("start") + F.col("copies") * F.col("windows") + length - 1
-    periodic = F.array(F.struct("start", end.alias("end"))).alias("spans")
     recurring, is_shared_out = _with_shares(places, share_size)
     found = materialize(_sort_in_shares(_cut_out(keyed, recurring, length), length))
-    spans = places.where("copies > 1").select(*ROW_KEY, periodic).union(found.select(*_SPANS))
+    spans = found.select(*_SPANS)
     step = length - _core_length(length) + 1
     while is_shared_out:
         step = -(-step // _PIECES_PER_EXCERPT)
@@ -308,7 +312,8 @@ def remove_repeats(
     `spans` are the maximal runs of UTF-8 bytes that lie in a repeated window, ends exclusive, and
     `remaining` is the other bytes. A cut may fall inside a character. Every occurrence goes, also
     within one text and also where they overlap. A null text is empty. Each row is a document,
-    whatever its id, so a repeated row of `length` bytes or more loses all of them.
+    whatever its id, so a repeated row of `length` bytes or more loses all of them. An empty table
+    gives no rows. A task holds a few copies of its longest text, and sorts only excerpts.
     """
     if length < SHALLOW_DEPTH or share_size < 4:
         raise ValueError(f"length must be at least {SHALLOW_DEPTH} and share_size at least 4")

@@ -54,7 +54,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes(parts, data):
 
 def test_the_query_equals_brute_force(spark, sample_tables):
     expected = [
-        (doc_id, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest())
+        (doc_id, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest(), bool(spans))
         for doc_id, size, spans, rest in brute_force(sample_rows(sample_tables))
     ]
     assert_same_rows(queries.repeated_passages(spark, sample_tables).collect(), expected)
@@ -86,6 +86,15 @@ def test_a_long_run_of_a_short_pattern_stays_a_few_rows(spark):
     assert_same_rows(found(docs), brute_force(table))
 
 
+def test_nothing_goes_unless_the_sort_finds_it(spark, monkeypatch):
+    def sharing_nothing(data, starts, ends):
+        return np.arange(len(starts)), np.zeros(len(starts), int)
+
+    monkeypatch.setattr(repeats, "sort_suffixes", sharing_nothing)
+    table = [(1, prose("twice", 200)), (2, prose("twice", 200)), (3, "la " * 1000)]
+    assert [spans for _, _, spans, _ in found(documents(spark, table))] == [[], [], []]
+
+
 def test_texts_under_one_id_keep_their_own_spans(large_scale):
     passage = prose("passage", 80)
     table = [(1, passage + prose(1, 50)), (1, prose(2, 50) + passage), (None, passage), (0, "")]
