@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+from collections.abc import Iterator
 from typing import BinaryIO
 
 from pyarrow import fs as arrow_fs
@@ -84,10 +85,20 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(hadoop_path).getLen()
 
 
-def folder_size(spark: SparkSession, path: str) -> int:
-    """The bytes of all files below a folder."""
-    system, hadoop_path = _hadoop_path(spark, path)
-    return system.getContentSummary(hadoop_path).getLength()
+def paged_children(spark: SparkSession, folder: str) -> Iterator[arrow_fs.FileInfo]:
+    """What lies directly in a folder, fetched from the file system a page at a time."""
+    system, hadoop_path = _hadoop_path(spark, folder)
+    statuses = system.listStatusIterator(hadoop_path)
+    while statuses.hasNext():
+        status = statuses.next()
+        kind = arrow_fs.FileType.Directory if status.isDirectory() else arrow_fs.FileType.File
+        name, changed = status.getPath().getName(), status.getModificationTime() * 1_000_000
+        yield arrow_fs.FileInfo(name, kind, size=status.getLen(), mtime_ns=changed)
+
+
+def is_mounted(location: str) -> bool:
+    """Whether a qualified location lies on a file system that the operating system has mounted."""
+    return location.startswith("file:")
 
 
 def locate(location: str) -> tuple[arrow_fs.FileSystem, str]:

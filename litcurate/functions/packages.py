@@ -79,3 +79,9 @@ def manifest_names(page: Column, grp: Column) -> Column:
 def article_path(manifest_path: Column, article_file: Column) -> Column:
     """Where a manifest line's full text lies: below the first `xml/` of the manifest's path."""
     return F.concat(F.substring_index(manifest_path, "xml/", 1), F.lit("xml/"), article_file)
+
+
+def folder_name(name: Column) -> Column:
+    """A folder name of its own for any group or package, even for null, on any file system."""
+    readable = F.regexp_replace(F.left(name, F.lit(60)), "[^A-Za-z0-9]", "_")
+    return F.coalesce(F.concat(readable, F.lit("-"), F.md5(name)), F.lit("no-name"))

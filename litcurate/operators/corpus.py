@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litcurate.functions.text import spaced_tokens, split_tokens
+from litcurate.operators.joins import lookup_join
 from litcurate.operators.ranking import last_per_key
 
 TEXT_FIELDS = ("title", "abstract")
@@ -16,6 +17,13 @@ def latest_revisions(feed: DataFrame) -> DataFrame:
     return last_per_key(feed, ["pmid"], ["revision"])
 
 
+def without_revised(records: DataFrame) -> DataFrame:
+    """The `latest_revisions` of records that repeat no revision; only revised texts may move."""
+    key = ["pmid", "revision"]
+    revised = records.select(key).join(latest_revisions(records.select(key)), key, "left_anti")
+    return lookup_join(records, revised, key, "left_anti", sparse=True)
+
+
 def current_articles(feed: DataFrame) -> DataFrame:
     """The highest revision of each article, unless that is a deletion."""
     return latest_revisions(feed).where(~F.col("deleted"))

@@ -1,20 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from litcurate.scratch import measure
-from litcurate.sizing import broadcast_limit, is_tiny, row_bytes, rows_per_salt
+from litcurate.sizing import broadcast_limit, is_tiny, pushed_keys, row_bytes, rows_per_salt
 
 SALT = "_salt"
 # Only this many keys are salted, which bounds their broadcast. Any other key holds less than
 # this fraction of the rows and is joined as it is.
 MAX_HOT_KEYS = 4096
+# The names of up to this many partitions are broadcast. With more, all partitions are read.
+MAX_NAMED_PARTITIONS = 500_000
 
 _FILTER_WORDS = 1 << 21
 _FILTER_BITS = 64 * _FILTER_WORDS
@@ -113,3 +115,33 @@ def _bitmap_join(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> Data
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, how)
+
+
+def few_keys(wanted: DataFrame, key: str) -> Column | None:
+    """The condition that `key` has one of the `wanted` values; None if they are too many.
+
+    Unlike a join, such a condition reaches the Parquet reader, which skips the row groups whose
+    statistics, dictionary or Bloom filter rule out all the values.
+    """
+    limit = pushed_keys(wanted.sparkSession)
+    values = [row[0] for row in wanted.select(key).dropna().distinct().limit(limit + 1).collect()]
+    if len(values) > limit:
+        return None
+    if values and all(str(value).isalnum() for value in values):
+        # One expression is far cheaper to hand to the JVM than a literal at a time.
+        return F.expr(f"{key} IN ({', '.join(map(repr, values))})")
+    return F.col(key).isin(values)
+
+
+def partition_filter(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose `column` has a `wanted` value, or else all rows.
+
+    It is the join that Spark turns into dynamic partition pruning: of a table that is partitioned
+    by the column, no other partition is opened.
+    """
+    names, found = measure(wanted.groupBy(column).count(), names=F.count("*"))
+    if found["names"] > MAX_NAMED_PARTITIONS:
+        return lambda rows: rows
+    # Spark prunes only by a side that has a filter on some other column.
+    named = F.broadcast(names.where("count > 0").select(column))
+    return lambda rows: rows.join(named, column, "left_semi")

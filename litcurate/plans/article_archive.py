@@ -29,14 +29,11 @@ class ArticleArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         origin = "file_name string, position int"
-        self._records = Table(
-            spark, path, f"{SCHEMAS['abstracts']}, {origin}", corpus.latest_revisions
-        )
+        self._records = Table(spark, path, f"{SCHEMAS['abstracts']}, {origin}")
         self._quarantine = Table(
             spark,
             f"{path.rstrip('/')}_quarantine",
             f"{origin}, reason string, size_bytes long, content binary, run int",
-            resolve=lambda rows: last_per_key(rows, ["file_name", "position"], ["run"]),
         )
 
     def load(self, sets: DataFrame) -> None:
@@ -49,7 +46,7 @@ class ArticleArchive:
         newest = last_per_key(copies, ["pmid"], _PRECEDENCE)
         if run > 1:
             rank = F.struct(*_PRECEDENCE)
-            stored = self._records.read(only=lambda rows: prefilter(rows, copies, "pmid"))
+            stored = corpus.latest_revisions(prefilter(self._records.read(), copies, "pmid"))
             ranked = newest.join(stored.select("pmid", rank.alias("stored")), "pmid", "left")
             outranks = F.coalesce(rank > F.col("stored"), F.lit(True))
             newest, found = measure(ranked.where(outranks), articles=F.count("*"))
@@ -59,11 +56,12 @@ class ArticleArchive:
 
     def articles(self) -> DataFrame:
         """One row per article."""
-        return self._records.read()
+        stored = self._records.read()
+        return corpus.without_revised(stored) if self._records.last_run() > 1 else stored
 
     def quarantined(self) -> DataFrame:
         """The sets that were rejected whole, with a null `position`, and the copies without id."""
-        return self._quarantine.read()
+        return last_per_key(self._quarantine.read(), ["file_name", "position"], ["run"])
 
     def _set_aside(self, rejects: DataFrame) -> None:
         keys = ["file_name", "position", "reason", "size_bytes"]

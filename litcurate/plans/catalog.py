@@ -20,7 +20,7 @@ from litcurate.operators.joins import lookup_join
 from litcurate.operators.ranking import last_per_key
 from litcurate.plans.mirror import Mirror, find_mirror, sync_mirror
 from litcurate.session import run_together
-from litcurate.sinks.tables import Table, save_table
+from litcurate.sinks.tables import BucketedTable, Table, save_table
 from litcurate.sources.inputs import is_table, read_input
 from litcurate.sources.manifests import (
     LINE_FIELDS,
@@ -62,8 +62,10 @@ def build_catalog(
     spark: SparkSession, manifests: str, output: str, order: str = PATH_ORDER
 ) -> DataFrame:
     """Write the catalog of a mirror's current, non-retracted articles to `output/catalog`."""
-    catalog = live_catalog(read_lines(spark, manifests), order)
-    return save_table(catalog.select(*CATALOG_COLUMNS), f"{output}/catalog")
+    catalog = live_catalog(read_lines(spark, manifests), order).select(*CATALOG_COLUMNS)
+    table = BucketedTable(spark, f"{output}/catalog", catalog.schema, "pmid")
+    table.replace(catalog)
+    return table.read()
 
 
 def build_history(spark: SparkSession, manifests: str, output: str) -> DataFrame:
@@ -71,10 +73,36 @@ def build_history(spark: SparkSession, manifests: str, output: str) -> DataFrame
     return save_table(validity_periods(read_lines(spark, manifests)), f"{output}/history")
 
 
-def _in_stored_order(winners: DataFrame) -> DataFrame:
-    day, *by_path = precedence(DATE_ORDER)
-    by_day = F.when(F.col("line_order") == DATE_ORDER, day)
-    return last_per_key(winners, ["pmid"], [by_day, *by_path])
+class StoredCatalog:
+    """The table `catalog`: manifest lines, retracted or not, that have been their article's last.
+
+    It is bucketed by pmid. So a day's lines are added without touching the others, and neither
+    choosing each article's last line nor merging it with the hits shuffles the catalog.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        fields = f"{LINE_FIELDS}, line_order string, synced int"
+        self.table = BucketedTable(spark, f"{path}/catalog", fields, "pmid")
+
+    def add(self, lines: DataFrame, order: str = PATH_ORDER, synced: int | None = None) -> None:
+        """Take in more lines, in any order. Lines that are added again change nothing."""
+        self.table.append(self._winners(lines, order, synced))
+
+    def rebuild(self, lines: DataFrame, order: str = PATH_ORDER, synced: int | None = None) -> None:
+        """Start again from the given lines, which is needed when lines have been withdrawn."""
+        self.table.replace(self._winners(lines, order, synced))
+
+    def entries(self) -> DataFrame:
+        """One current, non-retracted row per article; also of a catalog from `build_catalog`."""
+        day, *by_path = precedence(DATE_ORDER)
+        by_day = F.when(F.col("line_order") == DATE_ORDER, day)
+        last = last_per_key(self.table.read(), ["pmid"], [by_day, *by_path])
+        return live_entries(last).select(*CATALOG_COLUMNS)
+
+    @staticmethod
+    def _winners(lines: DataFrame, order: str, synced: int | None) -> DataFrame:
+        stamp = {"line_order": F.lit(order), "synced": F.lit(synced).cast("int")}
+        return latest_lines(lines, order).withColumns(stamp)
 
 
 def _catch_up(table: Table, parse: Callable[..., DataFrame], mirror: Mirror) -> DataFrame:
@@ -95,8 +123,8 @@ class DailyCatalog:
 
     Each landed manifest is parsed once, into `manifest_lines` or `rejected_manifests`. These tables
     count their runs as the mirror does, so they catch up on any syncs that they missed through a
-    stop. `catalog` holds the last line of every article, retracted or not, and new lines are
-    upserted into it. It is rebuilt only when lines have gone, since they may have hidden others.
+    stop. New lines are added to the `StoredCatalog`. It is rebuilt only when lines have gone, since
+    they may have hidden others.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -106,18 +134,14 @@ class DailyCatalog:
             f"{path}/rejected_manifests",
             "run int, grp string, manifest_path string, reason string",
         )
-        self._winners = Table(
-            spark,
-            f"{path}/catalog",
-            f"{LINE_FIELDS}, line_order string, synced int",
-            _in_stored_order,
-        )
+        self._catalog = StoredCatalog(spark, path)
+        self._winners = self._catalog.table
 
     def entries(self) -> DataFrame:
-        """One current, non-retracted row per article; also of a catalog from `build_catalog`."""
+        """One current, non-retracted row per article."""
         if not self._winners.last_run():
             raise FileNotFoundError(f"no catalog has been stored at {self._winners.path}")
-        return live_entries(self._winners.read()).select(*CATALOG_COLUMNS)
+        return self._catalog.entries()
 
     def rejected(self) -> DataFrame:
         """The landed manifests that cannot be decoded, and why."""
@@ -134,27 +158,26 @@ class DailyCatalog:
             log.warning("%d rejected manifests are listed in %s", rejects, self._rejects.path)
         since = self._reflected_sync(order)
         landed, wiped = mirror.news(since) if since else (True, True)
-        stamp = {"line_order": F.lit(order), "synced": F.lit(mirror.last_run())}
         fresh = self._lines.read().where(F.col("run") > since)
         if wiped or (landed and self._landed_on_winners(mirror, since)):
             seed_lines = [mirror.still_held(mirror.seed.lines())] if mirror.seed else []
             lines = union_lines([self._lines.read(), *seed_lines])
-            self._winners.replace(latest_lines(lines, order).withColumns(stamp))
+            self._catalog.rebuild(lines, order, mirror.last_run())
         elif landed and not fresh.isEmpty():
-            self._winners.append(latest_lines(fresh, order).withColumns(stamp))
+            self._catalog.add(fresh, order, mirror.last_run())
         log.info("the catalog in %s reflects sync %d", self._winners.path, mirror.last_run())
 
     def _reflected_sync(self, order: str) -> int:
         """The last sync that is known to be in the catalog; 0 if it was built in another order."""
         if not self._winners.last_run():
             return 0
-        stored = self._winners.read_unresolved().where(F.col("line_order") == order)
+        stored = self._winners.read().where(F.col("line_order") == order)
         return stored.agg(F.zeroifnull(F.max("synced"))).first()[0]
 
     def _landed_on_winners(self, mirror: Mirror, since: int) -> bool:
         """Whether a new manifest took the place of one of the seed that the catalog draws on."""
         fresh = mirror.landed().where(F.col("run") > since).select("manifest_path")
-        stored = self._winners.read_unresolved().select("manifest_path").distinct()
+        stored = self._winners.read().select("manifest_path").distinct()
         return not lookup_join(stored, fresh, ["manifest_path"], "left_semi").isEmpty()
 
 

@@ -1,16 +1,17 @@
 """Compact overlapping article sets into a store that holds each article once."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.operators import article_sets
-from litcurate.operators.joins import lookup_join
+from litcurate.operators.joins import few_keys, lookup_join, prefilter
 from litcurate.operators.ranking import last_per_key
-from litcurate.scratch import cached, observe
+from litcurate.scratch import cached, materialize, observe
 from litcurate.session import run_together
-from litcurate.sinks.tables import Table, save_table
+from litcurate.sinks.tables import Table, bloom_filter, save_table
 from litcurate.sources import documents
 from litcurate.sources.inputs import read_input
 from litcurate.sources.xml_files import parse_article_sets
@@ -29,16 +30,16 @@ class ArticleStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._articles = Table(
-            spark, f"{path}/articles", f"pmid long, {_COPY}, title string, article_xml string"
+            spark,
+            f"{path}/articles",
+            f"pmid long, {_COPY}, title string, article_xml string",
+            options=bloom_filter("pmid"),
         )
         self._membership = Table(
             spark, f"{path}/membership", f"{_COPY}, set_name string, pmid long"
         )
         self._quarantine = Table(
-            spark,
-            f"{path}/quarantine",
-            f"{_COPY}, reason string, size_bytes long, content binary",
-            resolve=lambda rows: last_per_key(rows, ["file_name", "position"], ["run_no"]),
+            spark, f"{path}/quarantine", f"{_COPY}, reason string, size_bytes long, content binary"
         )
         self._finished = Table(spark, f"{path}/finished_sets", "file_name string")
 
@@ -46,6 +47,25 @@ class ArticleStore:
         """One copy per pmid, with the `run_no` that inserted it."""
         return self._articles.read(self._finished.last_run())
 
+    def stored_among(self, wanted: DataFrame) -> DataFrame:
+        """The stored articles with a `wanted` pmid, and perhaps a few others.
+
+        Each row group has a Bloom filter on its pmids, so for a small batch Parquet opens little
+        more than the row groups that hold one. For a large one a bitmap thins the articles out.
+        """
+        is_wanted = few_keys(wanted, "pmid")
+        if is_wanted is None:
+            return prefilter(self.articles(), wanted, "pmid")
+        return self.articles().where(is_wanted)
+
+    def restore(self, sets: DataFrame) -> DataFrame:
+        """The sets with the given `file_name` again: each `position` with its stored article."""
+        named = sets.select("file_name").distinct()
+        places = materialize(lookup_join(self.membership(), named, ["file_name"], "semi"))
+        articles = self.stored_among(places).select("pmid", "title", "article_xml")
+        restored = lookup_join(places, articles, ["pmid"])
+        return restored.select("file_name", "position", *articles.columns)
+
     def membership(self) -> DataFrame:
         """One row per copy of an article in a finished set."""
         return self._membership.read(self._finished.last_run())
@@ -56,7 +76,8 @@ class ArticleStore:
 
     def quarantined(self) -> DataFrame:
         """The copies without a pmid, and the sets that are still rejected whole."""
-        rejects = self._quarantine.read(self._finished.last_run())
+        of_all_runs = self._quarantine.read(self._finished.last_run())
+        rejects = last_per_key(of_all_runs, ["file_name", "position"], ["run_no"])
         whole = F.col("position").isNull()
         return rejects.where(~whole).unionByName(self.unfinished(rejects.where(whole)))
 
@@ -77,7 +98,9 @@ class ArticleStore:
             table.append(rows.withColumn("run_no", F.lit(run)), run)
 
         with cached(parse_article_sets(self.unfinished(sets))) as parsed:
-            unseen = article_sets.first_copies(parsed).join(self.articles(), "pmid", "left_anti")
+            unseen = article_sets.first_copies(parsed)
+            if run > 1:
+                unseen = unseen.join(self.stored_among(parsed), "pmid", "left_anti")
             run_together(
                 sets.sparkSession,
                 lambda: append(self._articles, unseen),
@@ -96,6 +119,12 @@ def compact_sets(spark: SparkSession, folder: str, sets: str | None = None) -> A
     return store
 
 
+def restore_sets(spark: SparkSession, folder: str, output: str, names: Sequence[str]) -> DataFrame:
+    """Put some article sets together again from the store in `folder`, as the table `output`."""
+    sets = spark.createDataFrame(list(zip(names)), "file_name string")
+    return save_table(ArticleStore(spark, folder).restore(sets), output)
+
+
 def record_membership(spark: SparkSession, sets: str, output: str) -> DataFrame:
     """Write which set holds which article to `output/membership`, without storing articles."""
     parsed = parse_article_sets(read_input(spark, "article_sets", sets), with_xml=False)

@@ -70,7 +70,7 @@ class Curation:
             self.words.update(self.archive)
 
         spark, path = self._spark, self._path
-        run_together(spark, update_catalog, update_words, lambda: self.citations.rebuild(links))
+        run_together(spark, update_catalog, update_words, lambda: self.citations.update(links))
         store_search(terms, self.words.postings, self.searches, mode)
         found = term_provenance(self.searches.last_hits())
         reported = last_run(spark, f"{path}/changes")

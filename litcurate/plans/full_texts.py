@@ -25,8 +25,8 @@ MISSING = "missing"
 
 def full_text_store(spark: SparkSession, path: str) -> HitStore:
     """The results of full-text searches, by term."""
-    hit_fields = "term string, pmid long, article_path string, found_by_abstract boolean"
-    return HitStore(spark, path, "term", "term string", hit_fields)
+    fields = "term string, pmid long, article_path string, found_by_abstract boolean"
+    return HitStore(spark, path, fields, [], of_hits=["pmid", "article_path", "found_by_abstract"])
 
 
 def _unreadable(articles: DataFrame, texts: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def search_full_texts(
 
     The hits replace those terms' last ones in `output`, each marked with whether the article's
     title and abstract match as well. Full texts that are missing or not well-formed match nothing
-    and are listed in `output/unreadable`. Texts are searched where they lie.
+    and are listed in `output/unreadable`. No text is shuffled, but the tokens of all are
+    written to a scratch table once.
     """
     catalog = live_catalog(read_lines(spark, manifests, MIRROR_ROOT)).dropna(subset=["pmid"])
     articles = materialize(catalog.select("pmid", F.col("article_path").alias("file_path")))

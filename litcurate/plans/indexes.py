@@ -1,6 +1,5 @@
 """The local archive of abstracts, and the word and citation indexes that searches rely on."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +10,18 @@ from litcurate.operators.citations import clean_links
 from litcurate.operators.joins import lookup_join
 from litcurate.scratch import measure
 from litcurate.session import run_together
-from litcurate.sinks.parts import last_run
-from litcurate.sinks.tables import SHELF, ShelvedTable, Table
-from litcurate.sizing import articles_per_shelf
+from litcurate.sinks.parts import last_run, read_note, write_note
+from litcurate.sinks.tables import Table, bloom_filter
 from litcurate.sources.inputs import is_table, read_input
 from litcurate.sources.tables import SCHEMAS
 
-# Picks the rows of some articles out of a table, before anything shuffles them.
+# Picks some rows out of a table, before anything shuffles them.
 Picker = Callable[[DataFrame], DataFrame]
 
-_MAX_SHELVES = 1 << 20
+# The postings of fewer articles fill about one row group, and are not worth a shuffle.
+ARTICLES_TO_CLUSTER = 100_000
+
+_RANGE_LETTERS = 3
 _POSTING = ["token", "pmid", "occurrences"]
 
 
@@ -41,26 +42,28 @@ def _picker(changed: DataFrame) -> Picker:
 class AbstractArchive:
     """The highest revision of every article.
 
+    It is a feed of its own, to which only the records that outrank the stored ones are added.
     Deletion notices are kept, so that an older revision arriving late revives nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._records = Table(spark, path, SCHEMAS["abstracts"], corpus.latest_revisions)
+        self._records = Table(spark, path, SCHEMAS["abstracts"])
 
     def load(self, feed: DataFrame) -> None:
         """Store what is new in a piece of the feed, if anything, in whatever order it comes."""
         if self._records.last_run():
-            known = self.records().select("pmid", "revision")
+            known = self._records.read().groupBy("pmid").agg(F.max("revision").alias("revision"))
             newer = _newer_revisions(corpus.latest_revisions(feed), known)
             changed, found = measure(newer, articles=F.count("*"))
             if not found["articles"]:
                 return
             feed = _picker(changed)(feed)
-        self._records.upsert(feed)
+        self._records.append(corpus.latest_revisions(feed))
 
     def records(self, only: Picker | None = None) -> DataFrame:
         """One row per article, deletion notices included."""
-        return self._records.read(only=only)
+        stored = only(self._records.read()) if only else self._records.read()
+        return corpus.without_revised(stored) if self._records.last_run() > 1 else stored
 
     def articles(self) -> DataFrame:
         """The articles that are not deleted."""
@@ -78,31 +81,32 @@ class Feed:
         return corpus.latest_revisions(only(self._rows) if only else self._rows)
 
 
-def _shelved(postings: DataFrame, articles: int) -> DataFrame:
-    """Put the postings of so many articles on shelves by a hash of their token, sorted by it.
+def _in_token_order(postings: DataFrame, articles: int) -> DataFrame:
+    """Sort the postings of so many articles by token and pmid, in ranges of tokens.
 
-    With n shelves, a power of two, they are numbered from n on, so a number also tells its n.
-    Spark divides the shelf of a very common word among several tasks.
+    A range is all tokens with the same first letters, which takes no sampling pass. Spark divides
+    the range of a very common word among several tasks.
     """
-    needed = math.ceil(articles / articles_per_shelf(postings.sparkSession))
-    count = min(1 << max(needed - 1, 0).bit_length(), _MAX_SHELVES)
-    postings = postings.withColumn(SHELF, count + F.pmod(F.xxhash64("token"), count))
-    if count > 1:
-        postings = postings.hint("rebalance", SHELF)
-    return postings.sortWithinPartitions(SHELF, "token")
+    if articles >= ARTICLES_TO_CLUSTER:
+        ranged = postings.withColumn("range", F.left("token", F.lit(_RANGE_LETTERS)))
+        postings = ranged.hint("rebalance", "range")
+    return postings.sortWithinPartitions("token", "pmid")
 
 
 class WordIndex:
-    """Which article holds which token how often. A search opens only the shelves of its tokens.
+    """Which article holds which token how often. Parquet skips the row groups of other tokens.
 
     An update tokenises only the articles that changed and appends their postings. The table of
-    indexed revisions, written last, says which older postings those retire. Once it has twice as
-    many entries as articles, the next update first writes the index again without the retired.
+    indexed revisions, written last, says which older postings those retire. They stay stored, and
+    are left out by a join, until `compact` writes the index again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._postings = ShelvedTable(
-            spark, f"{path}/postings", "token string, pmid long, occurrences long, run int"
+        self._postings = Table(
+            spark,
+            f"{path}/postings",
+            "token string, pmid long, occurrences long, run int",
+            options=bloom_filter("token"),
         )
         self._revisions = Table(
             spark, f"{path}/revisions", "pmid long, revision int, run int, retired_run int"
@@ -111,48 +115,39 @@ class WordIndex:
     def update(self, source: AbstractArchive | Feed) -> None:
         """Index the new, revised and deleted articles of an archive or a feed."""
         run = self._revisions.last_run() + 1
-        if run > 2:
-            self.compact(max_growth=2)
         newer = _newer_revisions(source.records(), self._current("retired_run"))
         changed, found = measure(newer, articles=F.count("*"))
         if found["articles"]:
             records = source.records(_picker(changed) if run > 1 else None)
             postings = corpus.postings(corpus.tokenized(records.where(~F.col("deleted"))))
             numbered = postings.withColumn("run", F.lit(run))
-            self._postings.append(_shelved(numbered, found["articles"]), run)
+            self._postings.append(_in_token_order(numbered, found["articles"]), run)
         elif self._postings.last_run() == run:
             # What a stopped attempt left must not count for this run.
-            self._postings.append(_shelved(self._postings.read(0), 0), run)
+            self._postings.append(self._postings.read(0), run)
         self._revisions.append(changed.withColumn("run", F.lit(run)), run)
 
-    def compact(self, max_growth: float = 1) -> None:
-        """Drop the retired postings, if with them the index is `max_growth` times its size."""
+    def compact(self) -> None:
+        """Drop the retired postings, if there are any."""
         run = self._revisions.last_run()
         sizes = self._revisions.read().agg(F.count("*"), F.count_if(F.isnull("retired_run")))
         entries, articles = sizes.first()
-        if articles < entries >= max_growth * articles:
+        if articles < entries:
             current = self._without_retired(self._postings.read(run))
-            self._postings.replace(_shelved(current, articles), run)
+            self._postings.replace(_in_token_order(current, articles), run)
             self._revisions.replace(self._current("run"), run)
 
-    def postings(self, tokens: DataFrame | None = None) -> DataFrame:
-        """token, pmid and occurrences for all current articles: all, or the shelves of `tokens`."""
+    def postings(self, only: Picker | None = None) -> DataFrame:
+        """token, pmid and occurrences for all current articles; `only` picks among the stored."""
         run = self._revisions.last_run()
         if not run:
             raise FileNotFoundError(f"no index has been built at {self._postings.path}")
-        shelves = self._postings.shelves(run)
-        counts = {1 << int(shelf.name).bit_length() - 1 for shelf in shelves}
-        if tokens is not None and counts - {1}:
-            slots = tokens.select(F.pmod(F.xxhash64("token"), max(counts))).distinct().collect()
-            wanted = {count + slot % count for count in counts for (slot,) in slots}
-            shelves = [shelf for shelf in shelves if int(shelf.name) in wanted]
-        postings = self._postings.read_shelves(shelves)
+        postings = only(self._postings.read(run)) if only else self._postings.read(run)
         return (self._without_retired(postings) if run > 1 else postings).select(_POSTING)
 
     def lookup(self, token: str) -> DataFrame:
-        """The postings of one token. Within its shelves, Parquet skips nearly all others."""
-        wanted = self._postings.spark.range(1).select(F.lit(token).alias("token"))
-        return self.postings(wanted).where(F.col("token") == token)
+        """The postings of one token."""
+        return self.postings(lambda stored: stored.where(F.col("token") == token))
 
     def changes(self) -> DataFrame:
         """The postings that the last update inserted, updated or deleted; ask before `compact`."""
@@ -183,6 +178,7 @@ class CitationIndex:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._by_citing = Table(spark, f"{path}/by_citing", SCHEMAS["citation_links"])
         self._by_cited = Table(spark, f"{path}/by_cited", SCHEMAS["citation_links"])
+        self._source = f"{path}/source"
 
     def rebuild(self, raw_links: DataFrame) -> None:
         """Replace the index. Files are sorted one by one, so a much-cited article spans many."""
@@ -193,6 +189,18 @@ class CitationIndex:
             lambda: self._by_cited.replace(links.sortWithinPartitions("cited_pmid")),
         )
 
+    def update(self, raw_links: DataFrame) -> None:
+        """Rebuild the index, unless one scan of the links shows that it was built from them."""
+        spark, link = raw_links.sparkSession, F.to_json(F.struct("citing_pmid", "cited_pmid"))
+        (checksum,) = raw_links.agg(F.sum(F.xxhash64(link).cast("decimal(20)"))).first()
+
+        def state() -> list:
+            return [str(checksum), self._by_citing.last_run(), self._by_cited.last_run()]
+
+        if read_note(spark, self._source) != state():
+            self.rebuild(raw_links)
+            write_note(spark, self._source, state())
+
     def links(self) -> DataFrame:
         """All (citing_pmid, cited_pmid) pairs."""
         return self._by_citing.read()

@@ -1,11 +1,12 @@
 """The main result: which searches found each article, and where its full text lies."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcurate.functions.packages import MIRROR_ROOT
+from litcurate.functions.packages import MIRROR_ROOT, package_date
 from litcurate.operators.catalog import PATH_ORDER, live_catalog
 from litcurate.operators.hit_lists import found_articles
 from litcurate.operators.merge import control_figures, provenance, side_by_side
@@ -56,8 +57,8 @@ def merge_hits(
 
     `manifests` is a mirror that a sync keeps, a mirror on disk or a table of manifest lines. Any
     other folder fails the job before it writes. With `stored_catalog` it is instead the output of a
-    catalog job or a daily run. `all_columns` carries every column of the manifests into the result;
-    a table must then be one of packages.
+    catalog job, a daily run or a stream, whose catalog is bucketed and so is not shuffled.
+    `all_columns` carries every column of the manifests along; a table must then be one of packages.
     """
     if stored_catalog and all_columns:
         raise ValueError("a stored catalog has only the usual columns")
@@ -131,12 +132,22 @@ def copy_full_texts(
 
 
 def export_articles(
-    spark: SparkSession, manifests: str, hits: str, files: str, output: str, as_files: bool = False
+    spark: SparkSession,
+    manifests: str,
+    hits: str,
+    files: str,
+    output: str,
+    as_files: bool = False,
+    since: str | None = None,
 ) -> DataFrame:
     """Copy the current full text of every article in the hit lists out of a mirror's files.
 
     For a mirror that a sync keeps or one on disk, `manifests` and `files` are the same folder.
+    With `since`, a day as yyyy-mm-dd, only the articles of packages from that day on are copied.
+    Of a mirror that a sync keeps, only the partitions that hold them are read.
     """
     catalog = live_catalog(read_lines(spark, manifests, MIRROR_ROOT))
+    if since:
+        catalog = catalog.where(package_date(F.col("manifest_path")) >= date.fromisoformat(since))
     wanted = catalog.join(found_articles(read_input(spark, "hit_rows", hits)), "pmid")
     return copy_full_texts(wanted, files, output, as_files)

@@ -3,40 +3,36 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcurate.functions.packages import mirror_path, path_group
+from litcurate.functions.packages import folder_name, mirror_path, path_group
+from litcurate.operators import landing
 from litcurate.operators.catalog import union_lines
-from litcurate.operators.joins import lookup_join, prefilter
-from litcurate.operators.packages import (
-    PACKAGE_KEY,
-    file_changes,
-    landed_packages,
-    published_packages,
-    sync_plan,
-)
+from litcurate.operators.joins import lookup_join, partition_filter, prefilter
+from litcurate.operators.landing import LANDED, MANIFEST_MEMBER_NO
+from litcurate.operators.packages import PACKAGE_KEY, file_changes
 from litcurate.operators.ranking import last_per_key
-from litcurate.plans.seed import Seed, group_shelf
+from litcurate.plans.seed import Seed, with_folder
 from litcurate.scratch import materialize, measure, observe
-from litcurate.sinks.tables import SHELF, ShelvedTable, Table
-from litcurate.sources.archives import MEMBER_FIELDS, parse_archives
-from litcurate.sources.documents import ACCEPTED, verdicts
+from litcurate.sinks.tables import Table
+from litcurate.sources.archives import parse_archives
+from litcurate.sources.documents import verdicts
 from litcurate.sources.files import with_content
 from litcurate.sources.inputs import is_table, read_input
 from litcurate.sources.manifests import manifest_lines
 
 log = logging.getLogger(__name__)
 
-# What can become of a planned package. One that is held back follows a bad one of its group.
-LANDED = "landed"
-HELD_BACK = "held_back"
-NOT_FETCHED = "not_fetched"
-NO_MANIFEST = "no_manifest"
-BAD_ARCHIVE = "bad_archive"
+# An archive of fewer bytes, about those of a Parquet footer, shares its group's partition.
+OWN_PARTITION_BYTES = 4096
 
-_FILE_COLUMNS = ("file_path", "written_by", "size_bytes", "sha256", "content")
-_AFTER_ALL_MEMBERS = 2**31 - 1
+_FILE_COLUMNS = ("file_path", "written_by", "size_bytes", "sha256")
+_MEMBER_KEY = ["file_path", "unpacked_in", "manifest_name", "member_no"]
+_INVENTORY = (
+    "package string, unpacked_in int, grp string, manifest_name string, fingerprint long, "
+    "verdict string, member_no int, article_file string, size_bytes long, sha256 string"
+)
 
 
 def _with_digest(files: DataFrame) -> DataFrame:
@@ -44,71 +40,58 @@ def _with_digest(files: DataFrame) -> DataFrame:
     return files.withColumns({"size_bytes": size, "sha256": F.sha2("content", 256)})
 
 
-def _all_earlier_steps(condition: Column) -> Column:
-    earlier = Window.partitionBy("grp").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.bool_and(condition).over(earlier), F.lit(True))
-
-
-def _is_available() -> Column:
-    return F.col("has_manifest").eqNullSafe(True)
+def _as_files(members: DataFrame) -> DataFrame:
+    path = mirror_path(F.col("grp"), F.col("article_file"))
+    return members.where(F.col("verdict").isNull()).withColumn("file_path", path)
 
 
-def _outcome() -> Column:
-    sound = F.col("verdict").eqNullSafe(ACCEPTED)
-    return (
-        F.when(~_all_earlier_steps(sound), HELD_BACK)
-        .when(F.col("has_manifest").isNull(), NOT_FETCHED)
-        .when(~_is_available(), NO_MANIFEST)
-        .when(~sound, BAD_ARCHIVE)
-        .otherwise(LANDED)
-    )
+def _manifest_files(packages: DataFrame) -> DataFrame:
+    renamed = {"manifest_path": "file_path", "manifest_bytes": "content"}
+    return packages.withColumnsRenamed(renamed).withColumn("member_no", F.lit(MANIFEST_MEMBER_NO))
 
 
-def _fetched(packages: DataFrame) -> DataFrame:
-    """Whether each package has a manifest, and a `fingerprint` that changes if it is replaced."""
-    archive = "archive_bytes" if "archive_bytes" in packages.columns else "archive_stamp"
-    return packages.select(
-        "manifest_name",
-        F.col("manifest_bytes").isNotNull().alias("has_manifest"),
-        F.xxhash64("manifest_bytes", F.isnull("manifest_bytes"), archive).alias("fingerprint"),
-    )
+def _near(files: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return files if wanted is None else prefilter(files, wanted, "file_path")
 
 
-def _as_files(members: DataFrame) -> DataFrame:
-    path = mirror_path(F.col("grp"), F.col("article_file"))
-    return members.where(F.col("verdict").isNull()).withColumn("file_path", path)
+def _newest(versions: DataFrame) -> DataFrame:
+    newest = last_per_key(versions, ["file_path"], ["run", "step", "member_no"])
+    return newest.withColumn("written_by", F.col("manifest_name"))
 
 
-def _near(files: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    return files if wanted is None else prefilter(files, wanted, "file_path")
+def _partition(run: int) -> Column:
+    is_large = F.col("document_bytes") >= OWN_PARTITION_BYTES
+    owner = F.when(is_large, F.col("manifest_name")).otherwise(F.col("grp"))
+    return F.concat(F.lit(f"{run}-"), folder_name(owner))
 
 
 class Mirror:
-    """A mirror kept as two tables, on top of the `seed` that it may have started with.
+    """A mirror kept as three tables, on top of the `seed` that it may have started with.
 
-    `members` holds the unpacked archives, each written once, in a folder per sync and group.
-    `packages` is written after it and holds each planned package's outcome and manifest. A member
-    is part of the mirror only once its package is marked as landed there, and only until its group
-    is next wiped. So a sync costs what it brings in, whatever the size of the mirror, a stop leaves
-    no trace, and a wiped snapshot is a set of whole folders that can be deleted.
+    `members` holds the unpacked archives, each written once, partitioned by `package`. `inventory`
+    has the same rows without their content. `packages` is written last and holds each planned
+    package's outcome and manifest. A member is part of the mirror only once its package is marked
+    as landed there, and only until its group is next wiped. So a sync costs what it brings in, a
+    stop leaves no trace, and a wiped snapshot is a set of whole partitions that can be deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self.seed = Seed(spark, f"{path}/seed")
-        self._members = ShelvedTable(
-            spark,
-            f"{path}/members",
-            f"unpacked_in int, grp string, manifest_name string, {MEMBER_FIELDS}, verdict string",
-        )
+        self._members = Table(spark, f"{path}/members", f"{_INVENTORY}, content binary", "package")
+        self._inventory = Table(spark, f"{path}/inventory", _INVENTORY)
         self._packages = Table(
             spark,
             f"{path}/packages",
             "run int, grp string, step int, manifest_name string, wipe boolean, outcome string, "
-            "fingerprint long, unpacked_in int, verdict string, manifest_bytes binary",
+            "stamp long, fingerprint long, unpacked_in int, verdict string, manifest_bytes binary",
         )
 
+    def tables(self) -> list[str]:
+        """Where the three tables lie."""
+        return [table.path for table in (self._members, self._inventory, self._packages)]
+
     def last_run(self) -> int:
         """The number of finished syncs."""
         return self._packages.last_run()
@@ -120,45 +103,42 @@ class Mirror:
 
         A group with a new baseline is wiped first. Its packages land in order up to the first
         bad one, and the other groups carry on. An archive that an earlier sync unpacked or rejected
-        is not opened again unless it has changed.
+        is not read again unless it has been delivered again, and not unpacked unless it differs.
         """
         run = self.last_run() + 1
         if groups is not None:
             listings = listings.where(F.col("grp").isin(*groups))
-        packages = packages.drop("grp")
-        is_due = _is_available() & _all_earlier_steps(_is_available())
+        packages = landing.with_stamps(packages)
         is_unopened = F.col("due") & F.col("verdict").isNull()
         plan, planned = measure(
-            self._plan(listings, packages).withColumns({"run": F.lit(run), "due": is_due}),
+            self._plan(listings, packages).withColumn("due", landing.is_due()),
             unopened=F.count_if(is_unopened),
             wipes=F.count_if("wipe"),
         )
-        due = lookup_join(packages, plan.where("due"), ["manifest_name"])
+        due = landing.chosen_packages(packages, plan.where("due"))
         wiped = plan.where("wipe").select("grp").distinct()
         if planned["unopened"]:
-            plan = plan.join(self._unpack(due.where(is_unopened), run), "manifest_name", "left")
-            plan = plan.withColumns(
-                {name: F.coalesce(name, f"new_{name}") for name in ("unpacked_in", "verdict")}
-            )
+            opened = self._unpack(landing.chosen_packages(packages, plan.where(is_unopened)), run)
+            facts = {name: F.coalesce(F.col("new")[name], name) for name in opened.columns[1:]}
+            news = opened.select("manifest_name", F.struct(*facts).alias("new"))
+            plan = plan.join(news, "manifest_name", "left").withColumns(facts)
 
-        landed, bad = F.col("outcome") == LANDED, ~F.col("outcome").isin(LANDED, HELD_BACK)
+        if_landed = F.when(F.col("outcome") == LANDED, F.col("manifest_bytes"))
         outcomes, figures = observe(
-            plan.withColumn("outcome", _outcome())
+            plan.withColumns({"run": F.lit(run), "outcome": landing.outcome()})
             .join(due.select("manifest_name", "manifest_bytes"), "manifest_name", "left")
-            .withColumn("manifest_bytes", F.when(landed, F.col("manifest_bytes"))),
-            planned=F.count("*"),
-            landed=F.count_if(landed),
-            bad=F.count_if(bad),
+            .withColumn("manifest_bytes", if_landed),
+            **landing.tallies(),
         )
         if planned["wipes"] and run > 1:
             others = lookup_join(self._packages.read(), wiped, ["grp"], "left_anti")
-            stored = self._packages.replace(union_lines([others, outcomes]), run)
+            self._packages.replace(union_lines([others, outcomes]), run)
         else:
-            stored = self._packages.append(outcomes, run)
+            self._packages.append(outcomes, run)
         log.info("landed %(landed)d of %(planned)d planned packages", figures.get)
         if figures.get["bad"]:
             log.warning("%d bad packages are listed in %s", figures.get["bad"], self._packages.path)
-        return stored.where(F.col("run") == run).drop("manifest_bytes")
+        return self._packages.last_written().where(F.col("run") == run).drop("manifest_bytes")
 
     def news(self, since: int) -> tuple[bool, bool]:
         """Whether any package has landed, and whether any group was wiped, after a sync."""
@@ -194,18 +174,41 @@ class Mirror:
         lines = manifest_lines(self.landed(), "manifest_path")
         return union_lines([lines, self.still_held(self.seed.lines())]) if self.seed else lines
 
-    def files(self, through: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
-        """Each file's path, size, digest and content, and the package it was `written_by`.
+    def files(self, through: int | None = None) -> DataFrame:
+        """Each file's path, size and digest, and the package it was `written_by`."""
+        through = self.last_run() if through is None else through
+        versions = self._written(self.landed(through), through)
+        if self.seed:
+            seed = _with_digest(with_content(self._seed_files(through)))
+            versions = union_lines([versions, seed.drop("content")])
+        return _newest(versions).select(*_FILE_COLUMNS)
+
+    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The `content` at every `file_path`, or at each `wanted` one and a few others.
 
-        To read contents, name each `wanted` file_path. Nearly all other files are then left out
-        where they lie, before the newest version of each path is chosen.
+        The newest version of each path is chosen in the inventory. Spark then reads only the
+        partitions that hold one, and the few outdated members among those are left out where they
+        lie, so no current text is shuffled.
         """
-        through = self.last_run() if through is None else through
-        versions = self._written(self.landed(through), through, wanted)
+        through, landed = self.last_run(), self.landed()
+        current = materialize(_newest(self._written(landed, through, wanted)))
+        in_use = partition_filter(current, "package")
+        listed, stored = (
+            _near(_as_files(in_use(table.read(through))), wanted)
+            for table in (self._inventory, self._members)
+        )
+        outdated = listed.join(current, _MEMBER_KEY, "left_anti").select(_MEMBER_KEY)
+        of_manifests = current.where(F.col("member_no") == MANIFEST_MEMBER_NO).select("file_path")
+        sources = [
+            lookup_join(stored, outdated, _MEMBER_KEY, "left_anti", sparse=True),
+            lookup_join(_manifest_files(landed), of_manifests, ["file_path"], "semi", sparse=True),
+        ]
         if self.seed:
-            seed = _with_digest(with_content(self._seed_files(through, wanted)))
-            versions = versions.unionByName(seed, allowMissingColumns=True)
-        return self._newest(versions) if through else versions.select(*_FILE_COLUMNS)
+            written = current.select("file_path")
+            others = None if wanted is None else wanted.join(written, "file_path", "left_anti")
+            seed = self._seed_files(through, others)
+            sources.append(with_content(lookup_join(seed, written, ["file_path"], "anti", True)))
+        return union_lines(source.select("file_path", "content") for source in sources)
 
     def changes(self, run: int | None = None) -> DataFrame:
         """The article files that a sync, by default the last, added, changed or removed.
@@ -213,22 +216,20 @@ class Mirror:
         This reads the state before that sync, so ask before deleting what it superseded.
         """
         run = self.last_run() if run is None else run
-        written = self._newest(self._written(self.landed(run).where(F.col("run") == run), run))
+        written = _newest(self._written(self.landed(run).where(F.col("run") == run), run))
         wiped = self.wiped_groups(run).where(F.col("wiped_in") == run)
         return file_changes(self.files(run - 1), written, wiped)
 
-    def release(self) -> tuple[list[str], DataFrame]:
-        """Stop reading the folders in which nothing is needed; return them and their files."""
-        stored = self.landed().unionByName(self._waiting(), allowMissingColumns=True)
-        needed = stored.select("unpacked_in", group_shelf(F.col("grp"))).distinct()
-        # Both sets are no larger than the number of folders, which are listed here anyway.
-        in_use = set(map(tuple, needed.collect()))
-        wiped = {row[0] for row in self.wiped_groups().select(group_shelf(F.col("grp"))).collect()}
-        unpacked = [s for s in self._members.shelves(self.last_run()) if s[:2] not in in_use]
-        members = _as_files(self._members.give_up(unpacked))
-        folders, files = self.seed.release(wiped)
-        folders += [shelf.path for shelf in unpacked]
-        return sorted(folders), members.select("file_path", "size_bytes").union(files)
+    def released(self) -> DataFrame:
+        """`(folder, file_path, size_bytes)` for the rows of the partitions that nothing needs."""
+        through, package = self.last_run(), ["manifest_name", "unpacked_in"]
+        needed = self.landed().select(package).union(self._waiting().select(package))
+        in_use = lookup_join(self._inventory.read(through), needed, package, "semi")
+        members = with_folder(self._members.read(through))
+        unused = lookup_join(members, in_use.select("package").distinct(), ["package"], "anti")
+        path = mirror_path(F.col("grp"), F.col("article_file")).alias("file_path")
+        of_syncs = unused.select("folder", path, "size_bytes")
+        return of_syncs.union(self.seed.released(self.wiped_groups()))
 
     def _plan(self, listings: DataFrame, packages: DataFrame) -> DataFrame:
         """The packages to land, with what earlier syncs know of their archives.
@@ -237,12 +238,11 @@ class Mirror:
         what the group holds, wiping would change nothing, and the rebuild goes on where it was.
         """
         through = self.last_run()
-        held = landed_packages(self._manifest_files(through))
-        plan = sync_plan(published_packages(listings), held)
-        plan = plan.join(_fetched(packages), "manifest_name", "left")
+        plan = landing.planned_packages(listings, self._manifest_paths(through), packages)
         if not through:
-            return plan.unionByName(self._members.read(0).select("unpacked_in", "verdict"), True)
-        plan, landed = materialize(plan), self.landed().drop("manifest_bytes")
+            nothing_known = self._packages.read().select("fingerprint", "unpacked_in", "verdict")
+            return union_lines([plan, nothing_known])
+        plan, landed = self._recognised(plan, packages), self.landed().drop("manifest_bytes")
         unplanned = landed.join(plan, [*PACKAGE_KEY, "step", "fingerprint"], "left_anti")
         resumed = self.wiped_groups().join(unplanned.select("grp").distinct(), "grp", "left_anti")
         not_wiped = F.lit(False).alias("wipe")
@@ -255,6 +255,27 @@ class Mirror:
             .join(known, [*same, "wipe"], "left")
         )
 
+    def _recognised(self, plan: DataFrame, packages: DataFrame) -> DataFrame:
+        """Add the `fingerprint` of each planned package that an earlier sync has opened.
+
+        While its stamp is the same, so is the fingerprint. Only the others are read and hashed.
+        """
+        opened = self._packages.read().where(F.col("fingerprint").isNotNull())
+        seen = last_per_key(opened, ["manifest_name"], ["run"]).select(
+            "manifest_name", F.col("stamp").alias("seen_as"), "fingerprint"
+        )
+        is_unchanged = F.coalesce(F.col("stamp") == F.col("seen_as"), F.lit(False))
+        in_doubt = F.col("fingerprint").isNotNull() & ~is_unchanged
+        plan, found = measure(plan.join(seen, "manifest_name", "left"), doubts=F.count_if(in_doubt))
+        if not found["doubts"]:
+            return plan
+        hashed = landing.chosen_packages(packages, plan.where(in_doubt)).select(
+            "manifest_name", landing.fingerprint(packages).alias("hashed")
+        )
+        now = F.when(is_unchanged, F.col("fingerprint")).otherwise(F.col("hashed"))
+        compared = plan.join(hashed, "manifest_name", "left")
+        return materialize(compared.withColumn("fingerprint", now))
+
     def _waiting(self) -> DataFrame:
         """The packages that did not land when their group was last synced."""
         packages = self._packages.read().drop("manifest_bytes")
@@ -262,18 +283,21 @@ class Mirror:
         return lookup_join(packages.where(F.col("outcome") != LANDED), last, ["grp", "run"])
 
     def _unpack(self, packages: DataFrame, run: int) -> DataFrame:
-        keys = ["manifest_name", "unpacked_in"]
-        stamped = packages.withColumn("unpacked_in", F.lit(run))
-        members = parse_archives(stamped, [*keys, "grp"], together="grp")
-        stored = self._members.append(members.withColumn(SHELF, group_shelf(F.col("grp"))), run)
-        return verdicts(stored, *keys).toDF("manifest_name", "new_unpacked_in", "new_verdict")
+        """Store the members of some packages, which are hashed in passing; return the verdicts."""
+        facts = {"fingerprint": landing.fingerprint(packages), "unpacked_in": F.lit(run)}
+        members = parse_archives(
+            packages.withColumns(facts), ["manifest_name", *facts, "grp"], together="grp"
+        )
+        self._members.append(members.withColumn("package", _partition(run)), run)
+        self._inventory.append(self._members.last_written(), run)
+        return verdicts(self._inventory.last_written(), "manifest_name", *facts)
 
     def _seed_files(self, through: int, wanted: DataFrame | None = None) -> DataFrame:
         origin = {"grp": path_group(F.col("file_path")), "run": F.lit(0)}
         files = _near(self.seed.files(), wanted).withColumns(origin)
         return self.surviving(files, through) if through else files
 
-    def _manifest_files(self, through: int) -> DataFrame:
+    def _manifest_paths(self, through: int) -> DataFrame:
         """The paths among which the held manifests are, found without reading the members."""
         paths = self.landed(through).select(F.col("manifest_path").alias("file_path"))
         return paths.union(self._seed_files(through).select("file_path")) if self.seed else paths
@@ -281,22 +305,12 @@ class Mirror:
     def _written(
         self, packages: DataFrame, through: int, wanted: DataFrame | None = None
     ) -> DataFrame:
-        """Every file that the packages wrote: their members, and after those their manifests."""
+        """Every file that the packages wrote, without content: members first, then manifests."""
         keys = ["unpacked_in", "manifest_name"]
-        members = _near(_as_files(self._members.read(through)), wanted)
+        members = _near(_as_files(self._inventory.read(through)), wanted)
         articles = lookup_join(members, packages.select(*keys, "run", "step"), keys)
-        manifests = packages.withColumnsRenamed(
-            {"manifest_path": "file_path", "manifest_bytes": "content"}
-        ).withColumn("member_no", F.lit(_AFTER_ALL_MEMBERS))
-        written = union_lines([articles, _with_digest(_near(manifests, wanted))])
-        return written.withColumnRenamed("manifest_name", "written_by").select(
-            *_FILE_COLUMNS, "run", "step", "member_no"
-        )
-
-    @staticmethod
-    def _newest(versions: DataFrame) -> DataFrame:
-        newest = last_per_key(versions, ["file_path"], ["run", "step", "member_no"])
-        return newest.select(*_FILE_COLUMNS)
+        written = union_lines([articles, _with_digest(_near(_manifest_files(packages), wanted))])
+        return written.select(*_MEMBER_KEY, "package", "size_bytes", "sha256", "run", "step")
 
 
 def open_mirror(
@@ -326,7 +340,7 @@ def read_files(spark: SparkSession, location: str, wanted: DataFrame) -> DataFra
     """The content at each `wanted` file_path, and at a few others, in a mirror of any form: one
     that a sync keeps, a tree of files on disk, or a table."""
     if mirror := find_mirror(spark, location):
-        return mirror.files(wanted=wanted)
+        return mirror.contents(wanted)
     return with_content(_near(read_input(spark, "mirror_files", location), wanted))
 
 

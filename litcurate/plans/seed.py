@@ -1,30 +1,28 @@
 """The files and manifest lines that a mirror starts with, before its first sync."""
 
-import json
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcurate.filesystem import qualify, read_text, write_text
-from litcurate.functions.packages import MIRROR_ROOT, is_held_manifest, path_group
-from litcurate.sinks import parts
-from litcurate.sinks.tables import SHELF, ShelvedTable
+from litcurate.filesystem import qualify
+from litcurate.functions.packages import MIRROR_ROOT, folder_name, is_held_manifest, path_group
+from litcurate.operators.catalog import union_lines
+from litcurate.operators.joins import lookup_join
+from litcurate.sinks.parts import read_note, write_note
+from litcurate.sinks.tables import Table
 from litcurate.sizing import spread
 from litcurate.sources.files import with_content
 from litcurate.sources.inputs import is_table, read_input
 from litcurate.sources.manifests import LINE_FIELDS, manifest_lines, read_manifest_tree
 
-_ORIGIN_FILE = "origin.json"
-
 
-def group_shelf(grp: Column) -> Column:
-    """The name of the subfolders that hold one group's data and nothing else."""
-    readable = F.regexp_replace(F.left(grp, F.lit(40)), "[^A-Za-z0-9]", "_")
-    return F.coalesce(F.concat(readable, F.lit("-"), F.md5(grp)), F.lit("no-group"))
+def with_folder(stored: DataFrame) -> DataFrame:
+    """Add the `folder` that each row of a table is read from."""
+    address = F.regexp_replace(F.input_file_name(), r"/[^/]*\z", "")
+    return stored.withColumn("folder", F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))))
 
 
 class Seed:
-    """An existing mirror that a store builds on, where it lies or as a copy sorted by group.
+    """An existing mirror that a store builds on, where it lies or as a copy partitioned by group.
 
     The store remembers it, so that later commands need to be told only where the store is.
     """
@@ -32,12 +30,14 @@ class Seed:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._note = f"{path}/origin"
-        self._files = ShelvedTable(
-            spark, f"{path}/files", "file_path string, size_bytes long, content binary"
+        self._files = Table(
+            spark,
+            f"{path}/files",
+            "file_path string, size_bytes long, content binary, group string",
+            partition_by="group",
         )
-        self._lines = ShelvedTable(spark, f"{path}/lines", LINE_FIELDS)
-        notes = parts.live_parts(spark, self._note)
-        self._origin = notes and json.loads(read_text(spark, f"{notes[-1].path}/{_ORIGIN_FILE}"))
+        self._lines = Table(spark, f"{path}/lines", f"{LINE_FIELDS}, group string", "group")
+        self._origin = read_note(spark, self._note)
 
     def __bool__(self) -> bool:
         return bool(self._origin)
@@ -56,9 +56,7 @@ class Seed:
             self._store(self._files, sized, "file_path")
             self._store(self._lines, self.lines(), "manifest_path")
             self._origin["copied"] = True
-        note = parts.new_part(self._spark, self._note, parts.FULL)
-        write_text(self._spark, f"{note}/{_ORIGIN_FILE}", json.dumps(self._origin))
-        parts.mark_complete(self._spark, note)
+        write_note(self._spark, self._note, self._origin)
 
     def files(self) -> DataFrame:
         """Each `file_path`, ready for `sources.files.with_content`."""
@@ -82,16 +80,14 @@ class Seed:
             return read_input(self._spark, "manifest_rows", location)
         return manifest_lines(self.manifests(), "manifest_path")
 
-    def release(self, shelf_names: set[str]) -> tuple[list[str], DataFrame]:
-        """Give up some groups of a copied seed: their folders, and path and size of their files."""
-        files, lines = (
-            [shelf for shelf in table.shelves() if shelf.name in shelf_names]
-            for table in (self._files, self._lines)
-        )
-        self._lines.give_up(lines)
-        sizes = self._files.give_up(files).drop("content")
-        return [shelf.path for shelf in files + lines], sizes
+    def released(self, wiped: DataFrame) -> DataFrame:
+        """`(folder, file_path, size_bytes)` for what a copied seed holds of the `wiped` groups."""
+        names = wiped.select(folder_name(F.col("grp")).alias("group"))
+        stored = union_lines(with_folder(table.read()) for table in (self._files, self._lines))
+        of_wiped = lookup_join(stored, names, ["group"], "semi")
+        return of_wiped.select("folder", "file_path", "size_bytes")
 
     @staticmethod
-    def _store(table: ShelvedTable, rows: DataFrame, path: str) -> None:
-        table.replace(spread(rows.withColumn(SHELF, group_shelf(path_group(F.col(path)))), SHELF))
+    def _store(table: Table, rows: DataFrame, path: str) -> None:
+        grouped = rows.withColumn("group", folder_name(path_group(F.col(path))))
+        table.replace(spread(grouped, "group"))

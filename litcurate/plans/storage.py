@@ -1,41 +1,19 @@
 """Tell which folders of the stores can be deleted. The library itself deletes none of them."""
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcurate.filesystem import child_names
 from litcurate.operators.catalog import union_lines
 from litcurate.operators.packages import space_by_group
 from litcurate.plans.mirror import find_mirror
-from litcurate.sinks import parts
+from litcurate.scratch import materialize
+from litcurate.sinks.parts import superseded_parts
 from litcurate.sinks.tables import save_table
 
 log = logging.getLogger(__name__)
 
-# Tables lie at most this deep in an output, and never in the folders that hold named files.
-_TABLE_DEPTH = 3
-_FILE_FOLDERS = {"checkpoint", "csv", "files", "sets", "summaries"}
-
-
-def _superseded_below(spark: SparkSession, folder: str, depth: int) -> Iterator[str]:
-    names = child_names(spark, folder)
-    if any(map(parts.is_part, names)):
-        yield from parts.superseded_parts(spark, folder)
-    elif depth:
-        for name in names:
-            if name not in _FILE_FOLDERS and "." not in name:
-                yield from _superseded_below(spark, f"{folder}/{name}", depth - 1)
-
-
-def superseded_folders(spark: SparkSession, output: str) -> list[str]:
-    """The folders in a table, a store or a job's whole output that nothing reads any more."""
-    mirror = find_mirror(spark, output)
-    snapshots = mirror.release()[0] if mirror else []
-    return sorted([*snapshots, *_superseded_below(spark, output, _TABLE_DEPTH)])
-
 
 def reclaim_space(spark: SparkSession, mirror: str) -> DataFrame:
     """Release the snapshots that new baselines have replaced.
@@ -46,11 +24,10 @@ def reclaim_space(spark: SparkSession, mirror: str) -> DataFrame:
     store = find_mirror(spark, mirror)
     if store is None:
         raise FileNotFoundError(f"no sync has written a mirror to {mirror}")
-    folders, released = store.release()
-    folders += _superseded_below(spark, store.path, _TABLE_DEPTH)
+    released = materialize(store.released())
     figures = ("n_released", "released_bytes", "n_kept", "kept_bytes")
     facts = [
-        space_by_group(released, *figures[:2]),
+        space_by_group(released.dropna(subset=["file_path"]), *figures[:2]),
         space_by_group(store.files(), *figures[2:]),
         store.wiped_groups(),
     ]
@@ -59,6 +36,8 @@ def reclaim_space(spark: SparkSession, mirror: str) -> DataFrame:
         *(F.zeroifnull(F.sum(figure)).alias(figure) for figure in figures),
     )
     report = save_table(report.where("n_released + n_kept > 0"), f"{store.path}/space")
-    save_table(spark.createDataFrame(zip(folders), "folder string"), f"{store.path}/released")
-    log.info("%d folders can be deleted; they are listed in %s/released", len(folders), store.path)
+    replaced = [(folder,) for table in store.tables() for folder in superseded_parts(spark, table)]
+    folders = released.select("folder").union(spark.createDataFrame(replaced, "folder string"))
+    save_table(folders.distinct(), f"{store.path}/released")
+    log.info("the folders that can be deleted are listed in %s/released", store.path)
     return report

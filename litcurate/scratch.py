@@ -2,14 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from litcurate.filesystem import qualify, remove_folder
+from litcurate.filesystem import make_folder, qualify, remove_folder
 
 _MAX_BUCKETS = 100_000
 _written: ContextVar[list[str]] = ContextVar("scratch_tables")
@@ -45,6 +45,16 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(spark: SparkSession, schema: str, pages: Iterable[list]) -> DataFrame:
+    """Write pages of rows to one scratch table, holding only one at a time, and read it."""
+    folder = new_folder(spark, "step")
+    make_folder(spark, folder)
+    _written.get([]).append(folder)
+    for page in pages:
+        spark.createDataFrame(page, schema).coalesce(1).write.parquet(folder, mode="append")
+    return spark.read.schema(schema).parquet(folder)
+
+
 @contextmanager
 def bucketed(rows: DataFrame, key: str, buckets: int, compression: str) -> Iterator[DataFrame]:
     """`rows` as a scratch table that, inside the block, joins on `key` without being shuffled.

@@ -32,9 +32,14 @@ _LINES_PER_BLOCK = 1 << 14
 _COPY_BYTES = 1 << 20
 
 
-def _put(system: FileSystem, path: str, blocks: Iterable[bytes]) -> None:
-    """Write under a temporary name first, so that a lost task never leaves half a file."""
-    unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.unfinished"
+def put_file(
+    system: FileSystem, path: str, blocks: Iterable[bytes], workshop: str | None = None
+) -> None:
+    """Write under a temporary name first, so that a lost task never leaves half a file.
+
+    That name is in the folder `workshop`, by default the file's own.
+    """
+    unfinished = f"{workshop or posixpath.dirname(path)}/.{uuid.uuid4().hex}.unfinished"
     with system.open_output_stream(unfinished, compression=None) as stream:
         for block in blocks:
             stream.write(block)
@@ -58,9 +63,9 @@ def write_files(blocks: DataFrame, folder: str, header: bytes = b"", nested: boo
             relative = stored_name(name, nested)
             create_folder(posixpath.dirname(f"{root}/{relative}"))
             if relative.startswith(f"{ESCAPED_FOLDER}/"):
-                _put(system, f"{root}/{relative}{NAME_SUFFIX}", [name.encode()])
+                put_file(system, f"{root}/{relative}{NAME_SUFFIX}", [name.encode()])
             contents = itertools.chain([header], map(itemgetter(1), file_rows))
-            _put(system, f"{root}/{relative}", contents)
+            put_file(system, f"{root}/{relative}", contents)
             written += 1
         yield pa.record_batch({"files": [written]})
 
@@ -101,4 +106,4 @@ def concatenate_csv(spark: SparkSession, folder: str, file: str) -> None:
                     stream.readline()
                 yield from iter(partial(stream.read, _COPY_BYTES), b"")
 
-    spark.range(0, 1, 1, 1).foreach(lambda _: _put(*locate(target), blocks()))
+    spark.range(0, 1, 1, 1).foreach(lambda _: put_file(*locate(target), blocks()))

@@ -1,27 +1,29 @@
 """Outputs as numbered folders that never change once they are complete.
 
-Every write goes to a new subfolder `RUN-ATTEMPT-KIND` and counts only when Spark has put its
-`_SUCCESS` mark there. A `full` part replaces all earlier runs, an `add` part extends them, a
-`sinceN` part replaces those from run N on, and a later attempt at the same run replaces the earlier
-attempt. So a reader never sees half a write, a job can read the output that it is replacing, and
-nothing has to be deleted. An output has one writer at a time.
+Every write goes to a new subfolder `part=RUN-ATTEMPT-KIND` and counts only when Spark has put its
+`_SUCCESS` mark there. A `full` part replaces all earlier runs, an `add` part extends them, and a
+later attempt at the same run replaces the earlier attempt. So a reader never sees half a write, a
+job can read the output that it is replacing, and nothing has to be deleted. An output has one
+writer at a time.
 """
 
+import json
 import math
 import re
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from litcurate.filesystem import child_names, exists, touch
+from litcurate.filesystem import child_names, exists, read_text, touch, write_text
 
+PART = "part"
 FULL = "full"
 ADD = "add"
-SINCE = "since"
 
 _COMPLETE = "_SUCCESS"
-_PART_NAME = re.compile(rf"([0-9]+)-([0-9]+)-({FULL}|{ADD}|{SINCE}[0-9]+)")
+_NOTE_FILE = "note.json"
+_PART_NAME = re.compile(rf"{PART}=([0-9]+)-([0-9]+)-({FULL}|{ADD})")
 
 
 class Part(NamedTuple):
@@ -33,16 +35,9 @@ class Part(NamedTuple):
     path: str
 
     @property
-    def first_run(self) -> int:
-        """The earliest run that this part stands for."""
-        if self.kind.startswith(SINCE):
-            return int(self.kind.removeprefix(SINCE))
-        return self.run if self.kind == ADD else 0
-
-
-def is_part(name: str) -> bool:
-    """Whether a folder's name is that of a part."""
-    return bool(_PART_NAME.fullmatch(name))
+    def name(self) -> str:
+        """The value that Spark gives the column `PART` in this folder."""
+        return self.path.rpartition("=")[2]
 
 
 def _newest_first(spark: SparkSession, output: str) -> list[Part]:
@@ -51,13 +46,17 @@ def _newest_first(spark: SparkSession, output: str) -> list[Part]:
     return sorted(parts, reverse=True)
 
 
+def _is_complete(spark: SparkSession, part: Part) -> bool:
+    return exists(spark, f"{part.path}/{_COMPLETE}")
+
+
 def live_parts(spark: SparkSession, output: str, through: int | None = None) -> list[Part]:
     """The parts that make up an output, now or `through` an earlier run, oldest first."""
     live, covered = [], math.inf if through is None else through + 1
     for part in _newest_first(spark, output):
-        if part.run < covered and exists(spark, f"{part.path}/{_COMPLETE}"):
+        if part.run < covered and _is_complete(spark, part):
             live.append(part)
-            covered = part.first_run
+            covered = part.run if part.kind == ADD else 0
     return live[::-1]
 
 
@@ -80,7 +79,7 @@ def superseded_parts(spark: SparkSession, output: str) -> list[str]:
 
 def last_run(spark: SparkSession, output: str) -> int:
     """The number of the newest complete run; 0 before the first."""
-    return max((part.run for part in live_parts(spark, output)), default=0)
+    return next((part.run for part in _newest_first(spark, output) if _is_complete(spark, part)), 0)
 
 
 def new_part(spark: SparkSession, output: str, kind: str, run: int | None = None) -> str:
@@ -88,7 +87,7 @@ def new_part(spark: SparkSession, output: str, kind: str, run: int | None = None
     if run is None:
         run = last_run(spark, output) + 1
     attempts = [part.attempt for part in _newest_first(spark, output) if part.run == run]
-    return f"{output}/{run:08d}-{max(attempts, default=0) + 1:03d}-{kind}"
+    return f"{output}/{PART}={run:08d}-{max(attempts, default=0) + 1:03d}-{kind}"
 
 
 def part_writer(rows: DataFrame) -> DataFrameWriter:
@@ -101,6 +100,19 @@ def mark_complete(spark: SparkSession, part: str) -> None:
     touch(spark, f"{part}/{_COMPLETE}")
 
 
+def write_note(spark: SparkSession, output: str, value: Any) -> None:
+    """Make a small JSON value the new content of an output."""
+    folder = new_part(spark, output, FULL)
+    write_text(spark, f"{folder}/{_NOTE_FILE}", json.dumps(value))
+    mark_complete(spark, folder)
+
+
+def read_note(spark: SparkSession, output: str) -> Any:
+    """What `write_note` last wrote to an output; None if nothing."""
+    live = live_parts(spark, output)
+    return json.loads(read_text(spark, f"{live[-1].path}/{_NOTE_FILE}")) if live else None
+
+
 def save_model(spark: SparkSession, model: MLWritable, output: str) -> None:
     """Save a fitted model as the new content of an output."""
     folder = new_part(spark, output, FULL)

@@ -1,29 +1,33 @@
-"""Parquet tables that can be replaced, appended to and upserted, and that survive a stop."""
+"""Plain Parquet tables that can be replaced or appended to, and that survive a stop."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+import hashlib
+import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from litcurate.filesystem import child_names, folder_size
+from litcurate.filesystem import qualify
 from litcurate.sinks import parts
+from litcurate.sinks.parts import PART, Part
+from litcurate.sizing import bucket_count
 
-# The newest parts of a keyed table are merged when it has grown to this many.
-MAX_PARTS = 16
-SHELF = "shelf"
 
+def bloom_filter(column: str) -> dict[str, str]:
+    """Writer options under which Parquet can skip the row groups that lack any of many values."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": "0.00001",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
 
-class Table:
-    """A Parquet table made of numbered parts.
 
-    A table with a `resolve` function is keyed: the function reduces any mix of old and new rows
-    to the current ones. An append is then an upsert that writes only its own rows, whatever the
-    size of the table, and readers resolve across the parts.
+class Table:
+    """A Parquet table with a numbered folder per write, optionally partitioned within each.
 
-    A job that writes several tables gives them all the same run number, writes one of them
-    last, and reads the others `through` that one's last run. The tables then change together.
+    A job that writes several tables gives them all the same run number, writes one of them last,
+    and reads the others `through` that one's last run, so that a stopped run counts for nothing.
     """
 
     def __init__(
@@ -31,130 +35,96 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: str | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._resolve = resolve
+        self._partition_by = partition_by
+        self._options = options or {}
 
     def last_run(self) -> int:
         """The number of the newest complete write; 0 for a table that was never written."""
         return parts.last_run(self.spark, self.path)
 
-    def read(
-        self, through: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The current rows, or those that were current after the run `through`.
-
-        `only` picks the wanted keys where the rows lie, so that no others are shuffled to be
-        resolved.
-        """
-        folders = [part.path for part in parts.live_parts(self.spark, self.path, through)]
-        rows = only(self._scan(folders)) if only else self._scan(folders)
-        return self._resolve(rows) if self._resolve and len(folders) > 1 else rows
-
-    def read_unresolved(self) -> DataFrame:
-        """All rows of the parts, replaced ones included. This never shuffles."""
-        return self._scan([part.path for part in parts.live_parts(self.spark, self.path)])
-
-    def append(self, rows: DataFrame, run: int | None = None) -> DataFrame:
-        """Add rows, in place of any earlier attempt at `run`, and return them as stored.
-
-        The rows for a keyed table must be resolved among themselves.
-        """
-        if run is None:
-            run = self.last_run() + 1
-        if self._resolve and run > MAX_PARTS:
-            self._compact(run - 1)
-        return self._write(rows, parts.ADD, run)
-
-    def upsert(self, rows: DataFrame, run: int | None = None) -> DataFrame:
-        """Resolve rows among themselves and append them to a keyed table."""
-        return self.append(self._resolve(rows), run)
-
-    def replace(self, rows: DataFrame, run: int | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(rows, parts.FULL, run)
-
-    def _compact(self, through: int) -> None:
-        """Merge from the oldest part on that the later ones outweigh together.
-
-        A large part thus waits until as much has been written after it, and a row is rewritten
-        only a logarithmic number of times.
-        """
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows of all complete writes, or of those up to the run `through`."""
         live = parts.live_parts(self.spark, self.path, through)
-        if len(live) < MAX_PARTS:
-            return
-        sizes = [folder_size(self.spark, part.path) for part in live]
-        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-        merged = live[next(outweighed, -2) :]
-        kind = parts.FULL if merged == live else f"{parts.SINCE}{merged[0].first_run}"
-        self._write(self._resolve(self._scan([part.path for part in merged])), kind, live[-1].run)
-
-    def _write(self, rows: DataFrame, kind: str, run: int | None) -> DataFrame:
-        folder = parts.new_part(self.spark, self.path, kind, run)
-        self._writer(rows).parquet(folder)
-        return self._scan([folder])
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return parts.part_writer(rows.to(self.schema))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        if live:
+            return self._scan(live)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(nulls).where(F.lit(False))
 
+    def append(self, rows: DataFrame, run: int | None = None) -> None:
+        """Add rows, in place of any earlier attempt at `run`."""
+        self._write(rows, parts.ADD, run)
 
-class Shelf(NamedTuple):
-    """One subfolder of the part of one run."""
-
-    run: int
-    name: str
-    path: str
-
+    def replace(self, rows: DataFrame, run: int | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._write(rows, parts.FULL, run)
 
-class ShelvedTable(Table):
-    """A table whose rows go to subfolders of their part, as a column `SHELF` says on writing.
+    def last_written(self) -> DataFrame:
+        """The rows of the newest write alone."""
+        return self._scan(parts.live_parts(self.spark, self.path)[-1:])
 
-    Each shelf can be read without the others, or deleted when nothing on it is needed any more.
-    """
+    def _write(self, rows: DataFrame, kind: str, run: int | None) -> None:
+        self._save(rows.to(self.schema), parts.new_part(self.spark, self.path, kind, run))
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        super().__init__(spark, path, schema)
-        self._given_up: set[str] = set()
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = parts.part_writer(rows).options(**self._options)
+        writer.parquet(folder, partitionBy=self._partition_by)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows on all shelves that have not been given up."""
-        return self.read_shelves(self.shelves(through)) if self._given_up else super().read(through)
+    def _scan(self, live: list[Part]) -> DataFrame:
+        reader, folders = self.spark.read.schema(self.schema), [part.path for part in live]
+        if self._partition_by:
+            return reader.option("basePath", self.path).parquet(*folders).drop(PART)
+        return reader.parquet(*folders)
 
-    def give_up(self, shelves: list[Shelf]) -> DataFrame:
-        """Read on as if these shelves had been deleted, and return the rows that they hold."""
-        self._given_up.update(shelf.path for shelf in shelves)
-        return self.read_shelves(shelves)
 
-    def shelves(self, through: int | None = None) -> list[Shelf]:
-        """The shelves that are there and have not been given up."""
-        return [
-            Shelf(part.run, name.removeprefix(f"{SHELF}="), f"{part.path}/{name}")
-            for part in parts.live_parts(self.spark, self.path, through)
-            for name in child_names(self.spark, part.path)
-            if name.startswith(f"{SHELF}=") and f"{part.path}/{name}" not in self._given_up
-        ]
+class BucketedTable(Table):
+    """A table that Spark joins, groups and ranks by `key` without shuffling it.
 
-    def read_shelves(self, shelves: list[Shelf]) -> DataFrame:
-        """The rows on some shelves."""
-        return self._scan([shelf.path for shelf in shelves])
+    Spark knows of buckets only through its catalog, so reading registers the folder there as an
+    external table. The number of buckets is fixed by the first write and kept beside the data,
+    which lets any later session, with or without a lasting catalog, register it again.
+    """
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        shelved = rows.to(StructType([*self.schema, rows.schema[SHELF]]))
-        return parts.part_writer(shelved).partitionBy(SHELF)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str) -> None:
+        super().__init__(spark, path, schema)
+        self._key = key
+
+    def _buckets(self) -> int:
+        note = f"{self.path}/_buckets"
+        if parts.read_note(self.spark, note) is None:
+            parts.write_note(self.spark, note, bucket_count(self.spark))
+        return parts.read_note(self.spark, note)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        name, buckets = f"litcurate_{uuid.uuid4().hex}", self._buckets()
+        writer = parts.part_writer(rows.repartition(buckets, self._key))
+        writer = writer.bucketBy(buckets, self._key).sortBy(self._key)
+        writer.saveAsTable(name, "parquet", path=qualify(self.spark, folder))
+        rows.sparkSession.sql(f"DROP TABLE {name}")
+
+    def _scan(self, live: list[Part]) -> DataFrame:
+        location = qualify(self.spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
+        definition = (
+            f"({columns}, {PART} string) USING parquet PARTITIONED BY ({PART}) "
+            f"CLUSTERED BY ({self._key}) INTO {self._buckets()} BUCKETS LOCATION '{location}'"
+        )
+        name = f"litcurate_{hashlib.sha256(definition.encode()).hexdigest()[:32]}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        self.spark.catalog.recoverPartitions(name)
+        return self.spark.table(name).where(F.col(PART).isin([p.name for p in live])).drop(PART)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the new content of the table at `path`, and return them as stored."""
-    return Table(rows.sparkSession, path, rows.schema).replace(rows)
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:

@@ -11,12 +11,13 @@ from litcurate.filesystem import file_size
 BROADCAST_SETTING = "spark.litcurate.broadcastBytes"
 TINY_INPUT_SETTING = "spark.litcurate.tinyInputBytes"
 ROWS_PER_SALT_SETTING = "spark.litcurate.rowsPerSalt"
-ARTICLES_PER_SHELF_SETTING = "spark.litcurate.articlesPerShelf"
+BUCKETS_SETTING = "spark.litcurate.buckets"
+PUSHED_KEYS_SETTING = "spark.litcurate.pushedKeys"
 
 _DEFAULT_BROADCAST_BYTES = 128 << 20
 _DEFAULT_TINY_INPUT_BYTES = 2 << 20
 _DEFAULT_ROWS_PER_SALT = 50_000
-_DEFAULT_ARTICLES_PER_SHELF = 100_000
+_DEFAULT_PUSHED_KEYS = 20_000
 _SPLIT_BYTES = 128 << 20
 _MAX_FILES_TO_SIZE = 64
 _ROW_OVERHEAD_BYTES = 48
@@ -33,9 +34,14 @@ def rows_per_salt(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
 
 
-def articles_per_shelf(spark: SparkSession) -> int:
-    """The word index gets one shelf, a share of all tokens, for so many articles."""
-    return int(spark.conf.get(ARTICLES_PER_SHELF_SETTING, str(_DEFAULT_ARTICLES_PER_SHELF)))
+def pushed_keys(spark: SparkSession) -> int:
+    """Up to so many keys are collected and handed to the Parquet reader as a filter."""
+    return int(spark.conf.get(PUSHED_KEYS_SETTING, str(_DEFAULT_PUSHED_KEYS)))
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """How many buckets a new bucketed table gets; by default as many as a shuffle has."""
+    return int(spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def row_bytes(schema: T.StructType) -> Column:
@@ -69,9 +75,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def is_one_split(rows: DataFrame) -> bool:
+    """Whether the input is so small that Spark may well read it in a single task."""
+    return reads_at_most(rows, _SPLIT_BYTES)
+
+
 def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
     """Deal out an input of a single split over all cores, ahead of costly work per row."""
-    if not reads_at_most(rows, _SPLIT_BYTES):
+    if not is_one_split(rows):
         return rows
     # Named once, the key could make this look like a repeat of the last shuffle, which Spark drops.
     keys = [key, key] if key else []

@@ -37,27 +37,29 @@ class PackageStream(StreamingJob):
             spark, f"{path}/contents", f"run int, grp string, manifest_name string, {MEMBER_FIELDS}"
         )
         names = StructType([field for field in self._contents.schema if field.name != "content"])
-        self._members = Table(spark, f"{path}/members", names, latest_members)
+        self._members = Table(spark, f"{path}/members", names)
         self._quarantine = Table(
             spark,
             f"{path}/quarantine",
             "manifest_name string, reason string, size_bytes long, content binary, run int",
-            resolve=lambda rows: last_per_key(rows, ["manifest_name"], ["run"]),
         )
 
     def absorb(self, batch: DataFrame, run: int) -> None:
         with cached(parse_archives(_on_all_cores(batch)).withColumn("run", F.lit(run))) as parsed:
             rejects = documents.rejected(parsed, "manifest_name", "run")
-            stored, _ = run_together(
+            run_together(
                 batch.sparkSession,
                 lambda: self._contents.append(documents.records(parsed), run),
                 lambda: self._quarantine.append(rejects, run),
             )
-        self._members.upsert(stored.drop("content"), run)
+        self._members.append(latest_members(self._contents.last_written().drop("content")), run)
+
+    def compact(self) -> None:
+        self._members.replace(self.result(), self._members.last_run())
 
     def result(self) -> DataFrame:
         """The newest member at each path, with the size and digest of its content."""
-        return self._members.read()
+        return latest_members(self._members.read())
 
     def contents(self, wanted: DataFrame) -> DataFrame:
         """Some rows of the `result`, or all, with their content."""
@@ -65,7 +67,7 @@ class PackageStream(StreamingJob):
 
     def quarantined(self) -> DataFrame:
         """The archives that could not be read to their end."""
-        return self._quarantine.read()
+        return last_per_key(self._quarantine.read(), ["manifest_name"], ["run"])
 
 
 class ArticleSetStream(StreamingJob):
@@ -105,14 +107,16 @@ class StandingSearches(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, terms: DataFrame) -> None:
         super().__init__(path)
         self._matcher = TermMatcher(terms)
-        self._hits = Table(
-            spark, f"{path}/hits", "term string, pmid long, revision int", _highest_revisions
-        )
+        self._hits = Table(spark, f"{path}/hits", "term string, pmid long, revision int")
 
     def absorb(self, batch: DataFrame, run: int) -> None:
         hits = self._matcher.match(corpus.tokenized(corpus.current_articles(batch), "revision"))
         seen = batch.groupBy("pmid").agg(F.max("revision").alias("revision"))
         self._hits.append(hits.unionByName(seen, allowMissingColumns=True), run)
 
+    def compact(self) -> None:
+        self._hits.replace(_highest_revisions(self._hits.read()), self._hits.last_run())
+
     def result(self) -> DataFrame:
-        return self._hits.read().dropna(subset=["term"]).select("term", "pmid", "revision")
+        current = _highest_revisions(self._hits.read())
+        return current.dropna(subset=["term"]).select("term", "pmid", "revision")

@@ -25,7 +25,8 @@ class StreamingJob(ABC):
     """Keeps tables in a folder current, batch by batch, with the stream's checkpoint beside them.
 
     A batch is written under its own run number, so a batch that Spark replays after a stop
-    replaces whatever its first attempt had written.
+    replaces whatever its first attempt had written. A batch appends to the large tables, and
+    `result` is a query over them. They are rewritten only when you ask for it.
     """
 
     def __init__(self, path: str) -> None:
@@ -44,6 +45,9 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the batches so far add up to."""
 
+    def compact(self) -> None:
+        """Write the tables that batches append to again, with only their current rows."""
+
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Poll at an `interval` such as '5 minutes', or else take in what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -56,9 +60,13 @@ class StreamingJob(ABC):
             .start()
         )
 
-    def run(self, *streams: DataFrame, interval: str | None = None) -> DataFrame:
-        """Start, wait until the stream ends, and return the result."""
+    def run(
+        self, *streams: DataFrame, interval: str | None = None, compact: bool = False
+    ) -> DataFrame:
+        """Start, wait until the stream ends, `compact` if asked to, and return the result."""
         self.start(*streams, interval=interval).awaitTermination()
+        if compact:
+            self.compact()
         return self.result()
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:

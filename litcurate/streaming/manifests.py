@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.functions.packages import package_date
-from litcurate.operators.catalog import (
-    is_live,
-    latest_lines,
-    live_entries,
-    union_lines,
-    with_article_path,
-)
+from litcurate.operators.catalog import is_live, latest_lines, union_lines, with_article_path
 from litcurate.operators.hit_lists import hit_pairs
 from litcurate.operators.joins import lookup_join, prefilter
 from litcurate.operators.merge import provenance
 from litcurate.operators.ranking import last_per_key
-from litcurate.plans.catalog import CATALOG_COLUMNS
+from litcurate.plans.catalog import CATALOG_COLUMNS, StoredCatalog
 from litcurate.plans.merge import MERGED_COLUMNS
 from litcurate.scratch import materialize, measure
 from litcurate.sinks.tables import Table
@@ -24,7 +18,7 @@ from litcurate.streaming.base import StreamingJob
 
 
 class CatalogStream(StreamingJob):
-    """The catalog, from a stream of manifest lines.
+    """The catalog, from a stream of manifest lines that are never withdrawn.
 
     Retracted winners are stored and only hidden on reading, so that a late line which ranks
     before a retraction cannot revive the article.
@@ -32,13 +26,20 @@ class CatalogStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(path)
-        self._winners = Table(spark, f"{path}/catalog", LINE_FIELDS, latest_lines)
+        self._catalog = StoredCatalog(spark, path)
 
     def absorb(self, batch: DataFrame, run: int) -> None:
-        self._winners.upsert(batch, run)
+        self._catalog.add(batch)
+
+    def compact(self) -> None:
+        self._catalog.rebuild(self._catalog.table.read())
 
     def result(self) -> DataFrame:
-        return live_entries(self._winners.read()).select(*CATALOG_COLUMNS)
+        return self._catalog.entries()
+
+
+def _last_written(articles: DataFrame) -> DataFrame:
+    return last_per_key(articles, ["pmid"], ["run"])
 
 
 class MergedStream(StreamingJob):
@@ -51,18 +52,8 @@ class MergedStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(path)
-        self._hits = Table(
-            spark,
-            f"{path}/hits",
-            "hit_file string, line_no long, pmid long",
-            resolve=lambda lines: lines.distinct(),
-        )
-        self._articles = Table(
-            spark,
-            f"{path}/merged",
-            f"{LINE_FIELDS}, queries string, run int",
-            resolve=lambda rows: last_per_key(rows, ["pmid"], ["run"]),
-        )
+        self._hits = Table(spark, f"{path}/hits", "hit_file string, line_no long, pmid long")
+        self._articles = Table(spark, f"{path}/merged", f"{LINE_FIELDS}, queries string, run int")
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return union_lines(streams).where(F.col("pmid").isNotNull())
@@ -77,15 +68,20 @@ class MergedStream(StreamingJob):
             in_range = rows.where(F.col("pmid").between(ids["low"], ids["high"]))
             return lookup_join(in_range, touched, ["pmid"], "left_semi", sparse=True)
 
-        hits = self._hits.read(run, of_touched).distinct()
-        known = self._articles.read(run - 1, of_touched)
+        hits = of_touched(self._hits.read(run)).distinct()
+        known = _last_written(of_touched(self._articles.read(run - 1)))
         lines = union_lines([known.drop("queries"), batch]).dropna(subset=["manifest_path"])
         articles = latest_lines(lines).join(provenance(hits), "pmid", "full")
         in_order = articles.withColumn("run", F.lit(run)).sortWithinPartitions("pmid")
         self._articles.append(in_order, run)
 
+    def compact(self) -> None:
+        run = self._articles.last_run()
+        self._hits.replace(self._hits.read().distinct().sortWithinPartitions("pmid"), run)
+        self._articles.replace(_last_written(self._articles.read()), run)
+
     def result(self) -> DataFrame:
-        found = with_article_path(self._articles.read().where(F.col("queries").isNotNull()))
+        found = with_article_path(_last_written(self._articles.read()).dropna(subset=["queries"]))
         if_live = {
             name: F.when(is_live(), F.col(name)) for name in CATALOG_COLUMNS if name != "pmid"
         }
@@ -105,7 +101,6 @@ class RetractionAlerts(StreamingJob):
             spark,
             f"{path}/alerts",
             "hit_file string, pmid long, first_notice_at timestamp_ntz, n_notices long",
-            resolve=lambda rows: last_per_key(rows, ["hit_file", "pmid"], ["n_notices"]),
         )
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -121,8 +116,11 @@ class RetractionAlerts(StreamingJob):
         concerned = hit_pairs(prefilter(self._hits, tallies, "pmid"))
         self._alerts.append(lookup_join(concerned, tallies, ["pmid"]), run)
 
+    def compact(self) -> None:
+        self._alerts.replace(self.result(), self._alerts.last_run())
+
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return last_per_key(self._alerts.read(), ["hit_file", "pmid"], ["n_notices"])
 
 
 class LandingMonitor(StreamingJob):
@@ -133,10 +131,7 @@ class LandingMonitor(StreamingJob):
         self._days_of_grace = days_of_grace
         figures = "n_lines long, n_late_lines long, max_delay_days int"
         self._manifests = Table(
-            spark,
-            f"{path}/manifests",
-            f"landed_day date, manifest_path string, {figures}",
-            resolve=lambda rows: self._totals(rows, "landed_day", "manifest_path"),
+            spark, f"{path}/manifests", f"landed_day date, manifest_path string, {figures}"
         )
         self._days = Table(spark, f"{path}/days", f"landed_day date, n_manifests long, {figures}")
 
@@ -150,7 +145,9 @@ class LandingMonitor(StreamingJob):
             F.when(delay > self._days_of_grace, 1).otherwise(0).alias("n_late_lines"),
             delay.alias("max_delay_days"),
         )
-        self._manifests.upsert(lines, run)
+        if self._manifests.last_run() < run:
+            known = self._manifests.read().unionByName(lines)
+            self._manifests.replace(self._totals(known, "landed_day", "manifest_path"), run)
         days = self._totals(self._manifests.read(run), "landed_day")
         self._days.replace(days.withColumnRenamed("n_rows", "n_manifests"), run)
 
