@@ -38,22 +38,47 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return first_per_key(rows, keys, [F.desc(column) for column in order])
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
-    """Number all rows from 1 in a total order; return them and how many there are.
+def _in_ranges(
+    rows: DataFrame, order: Sequence[Column | str], weight: Column
+) -> tuple[DataFrame, Column, Column, int]:
+    """Sort rows in ranges, and collect only two numbers of each range.
 
-    The rows are sorted in ranges and numbered within each. Only the size of each range is
-    collected, to shift its numbers past those of the ranges before it.
+    Returns the rows with their `_range` and their `_place`, the first place in a row's range, the
+    `weight` of all the ranges before it, and that of all rows.
     """
     placed = materialize(
         rows.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
-    ranges = placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()
-    shifts = [0] * (max((row["_range"] for row in ranges), default=0) + 1)
+    ranges = placed.groupBy("_range").agg(F.min("_place"), F.sum(weight)).collect()
+    starts = [[0, 0]] * (max((row["_range"] for row in ranges), default=0) + 1)
     total = 0
-    for index, first_place, size in sorted(ranges):
-        shifts[index] = total + 1 - first_place
-        total += size
-    shift = F.from_json(F.lit(str(shifts)), "array<long>")[F.col("_range")]
-    return placed.withColumn(name, F.col("_place") + shift).drop("_range", "_place"), total
+    for index, first_place, own in sorted(ranges):
+        starts[index] = [first_place, total]
+        total += own
+    start = F.from_json(F.lit(str(starts)), "array<array<long>>")[F.col("_range")]
+    return placed, start[0], start[1], total
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+    """Number all rows from 1 in a total order; return them and how many there are."""
+    placed, first_place, before, total = _in_ranges(rows, order, F.lit(1))
+    number = F.col("_place") - first_place + before + 1
+    return placed.withColumn(name, number).drop("_range", "_place"), total
+
+
+def share_by_size(rows: DataFrame, size: str, ties: Sequence[str], shares: int) -> DataFrame:
+    """Add each row's `share`, from 0, so that none has more than an even part plus one row.
+
+    The rows are laid end to end, longest first, and the line is cut into equal stretches. A row
+    that is longer than a stretch thus has a share to itself, and among the first, which start
+    first. The short rows come last and fill the gaps.
+    """
+    length = F.zeroifnull(size)
+    placed, _, in_earlier_ranges, total = _in_ranges(rows, [length.desc(), *ties], length)
+    so_far = Window.partitionBy("_range").orderBy("_place")
+    before = in_earlier_ranges + F.sum(length).over(so_far) - length
+    stretch = F.lit(max(-(-total // shares), 1))
+    share = F.least(F.call_function("div", before, stretch), F.lit(shares - 1)).cast("int")
+    return placed.withColumn("share", share).drop("_range", "_place")

@@ -1,7 +1,8 @@
 """Expand documents that Spark has no exact reader for into rows, each whole or not at all.
 
 A document is a cell of a table or, when the table has a column `COLUMN_location` in place of
-`COLUMN`, a file of any size that the task streams from the shared file system.
+`COLUMN`, a file of any size that the task streams from the shared file system. Such files are dealt
+to the tasks by their size if a column `COLUMN_size` gives it.
 """
 
 import io
@@ -17,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from litcurate.filesystem import open_location
-from litcurate.sizing import spread, task_count
+from litcurate.operators.ranking import share_by_size
+from litcurate.sizing import is_one_split, spread, task_count
 
 ACCEPTED = "ok"
 EMPTY = "empty"
@@ -98,6 +100,28 @@ def arrow_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.Recor
         yield pa.record_batch(list(zip(*batch)), schema=schema)
 
 
+def deal_out(documents: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns and each document or its location, in tasks of about equal bytes.
+
+    No task gets more than an even share plus one document. A large table needs no help, since
+    Spark splits it by bytes.
+    """
+    spark, size, location = documents.sparkSession, f"{column}_size", f"{column}_location"
+    if column in documents.columns:
+        cells = documents.select(*keep, F.col(column).cast("binary"))
+        if not is_one_split(cells):
+            return cells
+        cores = spark.sparkContext.defaultParallelism
+        longest_first = cells.coalesce(1).sortWithinPartitions(F.length(column).desc(), *keep)
+        turn = (F.monotonically_increasing_id() % cores).cast("int")
+        return longest_first.withColumn("share", turn).repartitionById(cores, "share").drop("share")
+    tasks = task_count(spark)
+    if size not in documents.columns:
+        return documents.select(*keep, location).repartition(tasks)
+    shared = share_by_size(documents.select(*keep, location, size), size, [location], tasks)
+    return shared.repartitionById(tasks, "share").select(*keep, location)
+
+
 def parse_documents(
     documents: DataFrame,
     column: str,
@@ -111,8 +135,8 @@ def parse_documents(
 
     The result has one row per document with its `verdict`, and one row per record of an accepted
     document. All rows carry the `keep` columns and `document_bytes`. `records`, `verdicts` and
-    `rejected` take the result apart, so one pass feeds both the data and the quarantine. A small
-    table is dealt out over the cores, by the column `together` if one is named. A `validator`
+    `rejected` take the result apart, so one pass feeds both the data and the quarantine. Of a small
+    table, the documents with the same value of the column `together` share a task. A `validator`
     rejects just what the parser rejects, at less cost.
     """
     record_fields = StructType.fromDDL(fields).fields
@@ -130,12 +154,10 @@ def parse_documents(
         )
         return arrow_batches(rows, arrow_schema)
 
-    if column in documents.columns:
+    if together and column in documents.columns:
         sources = spread(documents.select(*keep, F.col(column).cast("binary")), together)
     else:
-        # A row that names a file says nothing about how much work the file is.
-        locations = documents.select(*keep, f"{column}_location")
-        sources = locations.repartition(task_count(documents.sparkSession))
+        sources = deal_out(documents, column, keep)
     return sources.mapInArrow(parse, schema)
 
 

@@ -2,39 +2,65 @@
 
 Spark's file sources skip every name that starts with `_` or `.`, and a search whose term starts
 with punctuation has just such a name. This listing skips nothing.
+
+Entries are fetched and passed on in pages, so memory does not follow the size of a folder. Arrow
+can list a remote folder only whole. A flat one is therefore paged through Hadoop; in a remote tree,
+a task holds the names of one folder at a time.
 """
 
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcurate.filesystem import ESCAPED_FOLDER, NAME_SUFFIX, locate, open_location, qualify
+from litcurate.filesystem import (
+    ESCAPED_FOLDER,
+    NAME_SUFFIX,
+    is_mounted,
+    locate,
+    open_location,
+    paged_children,
+    qualify,
+)
+from litcurate.scratch import materialize_all
 from litcurate.sizing import task_count
 from litcurate.sources.documents import arrow_batches
 
 _ENTRY = "path string, is_folder boolean, size_bytes long, modified_at timestamp_ntz, name string"
 _UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.unfinished")
-_ENTRIES_PER_BATCH = 10_000
+_ENTRIES_PER_PAGE = 10_000
 
 
-def _entries(root: str, path: str, levels: float, nested: bool) -> Iterator[dict]:
-    """What lies up to `levels` below `root + path`; the last level's folders stay unopened."""
-    system, folder = locate(root + path)
+def _pages(items: Iterable) -> Iterator[list]:
+    items = iter(items)
+    while page := list(islice(items, _ENTRIES_PER_PAGE)):
+        yield page
+
+
+def _children(location: str) -> Iterator[FileInfo]:
+    system, folder = locate(location)
+    if not is_mounted(location):
+        yield from system.get_file_info(FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        for page in _pages(entry.path for entry in entries):
+            yield from system.get_file_info(page)
+
+
+def _described(root: str, path: str, children: Iterable[FileInfo], nested: bool) -> Iterator[dict]:
+    """The entries for the children of `root + path`."""
     escaped = path == f"/{ESCAPED_FOLDER}"
-    for info in system.get_file_info(FileSelector(folder)):
+    for info in children:
         child = f"{path}/{info.base_name}"
         if info.type == FileType.Directory:
-            if levels > 1 or child == f"/{ESCAPED_FOLDER}":
-                yield from _entries(root, child, levels - 1, nested)
-            else:
-                yield {"path": child, "is_folder": True}
-            continue
-        if _UNFINISHED.fullmatch(info.base_name) or (escaped and child.endswith(NAME_SUFFIX)):
+            yield {"path": child, "is_folder": True}
+        is_aside = _UNFINISHED.fullmatch(info.base_name) or escaped and child.endswith(NAME_SUFFIX)
+        if info.type != FileType.File or is_aside:
             continue
         name = child if nested else info.base_name
         if escaped:
@@ -49,12 +75,21 @@ def _entries(root: str, path: str, levels: float, nested: bool) -> Iterator[dict
         }
 
 
-def list_files(spark: SparkSession, folder: str, depth: float = 1, trunk: int = 1) -> DataFrame:
-    """The files down to `depth` levels below a folder: name, location, size_bytes, modified_at.
+def _entries(root: str, path: str, levels: float, nested: bool, without: str) -> Iterator[dict]:
+    """What lies up to `levels` below `root + path`; the last level's folders stay unopened."""
+    for entry in _described(root, path, _children(root + path), nested):
+        if entry["path"] == without:
+            continue
+        if entry["is_folder"] and (levels > 1 or entry["path"] == f"/{ESCAPED_FOLDER}"):
+            yield from _entries(root, entry["path"], levels - 1, nested, without)
+        else:
+            yield entry
 
-    At depth 1 a name is the file's own. In a tree it is the path from `folder`, starting with a
-    slash, and the subfolders that lie `trunk` levels down are listed in parallel.
-    """
+
+def list_entries(
+    spark: SparkSession, folder: str, depth: float = 1, trunk: int = 1, without: str = ""
+) -> DataFrame:
+    """As `list_files`, but with each one's `path`, and also the folders at the last level."""
     root = qualify(spark, folder)
     nested = depth > 1
 
@@ -63,20 +98,36 @@ def list_files(spark: SparkSession, folder: str, depth: float = 1, trunk: int =
             for batch in batches:
                 rows = batch.to_pylist()
                 yield batch.filter([not row["is_folder"] for row in rows])
-                folders = (row["path"] for row in rows if row["is_folder"])
-                found = (e for path in folders for e in _entries(root, path, levels, nested))
-                while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(chunk, batch.schema)
+                paths = (row["path"] for row in rows if row["is_folder"])
+                found = (e for path in paths for e in _entries(root, path, levels, nested, without))
+                for page in _pages(found):
+                    yield pa.RecordBatch.from_pylist(page, batch.schema)
 
         return entries.mapInArrow(expand, _ENTRY)
 
+    if not nested and not is_mounted(root):
+        pages = _pages(_described(root, "", paged_children(spark, root), nested))
+        entries = materialize_all(spark, _ENTRY, pages)
+        return open_folders(entries.where(f"NOT is_folder OR path = '/{ESCAPED_FOLDER}'"), 1)
     top = F.from_json(F.lit('{"path": "", "is_folder": true}'), _ENTRY)
     entries = open_folders(spark.range(0, 1, 1, 1).select(top.alias("top")).select("top.*"), trunk)
     if depth > trunk:
         entries = open_folders(entries.repartition(task_count(spark)), depth - trunk)
-    return entries.where(~F.col("is_folder")).select(
-        "name", F.concat(F.lit(root), "path").alias("location"), "size_bytes", "modified_at"
-    )
+    return entries
+
+
+def list_files(
+    spark: SparkSession, folder: str, depth: float = 1, trunk: int = 1, without: str = ""
+) -> DataFrame:
+    """The files down to `depth` levels below a folder: name, location, size_bytes, modified_at.
+
+    At depth 1 a name is the file's own. In a tree it is the path from `folder`, starting with a
+    slash, and the subfolders that lie `trunk` levels down are listed in parallel. The subfolder
+    with the path `without` is left out.
+    """
+    location = F.concat(F.lit(qualify(spark, folder)), "path").alias("location")
+    files = list_entries(spark, folder, depth, trunk, without).where(~F.col("is_folder"))
+    return files.select("name", location, "size_bytes", "modified_at")
 
 
 def _read_whole(location: str) -> tuple[bytes]:

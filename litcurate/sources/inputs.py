@@ -77,6 +77,7 @@ def read_package_folder(spark: SparkSession, folder: str) -> DataFrame:
     archives = in_group.where(path.endswith(ARCHIVE_SUFFIX)).select(
         path.alias("archive_path"),
         "location",
+        F.col("size_bytes").alias("archive_bytes_size"),
         F.xxhash64("size_bytes", "modified_at").alias("archive_stamp"),
     )
     belongs = archive_name(F.col("file_path")) == F.col("archive_path")
@@ -86,6 +87,7 @@ def read_package_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modified_at").alias("fetched_at"),
         F.col("content").alias("manifest_bytes"),
         F.col("location").alias("archive_bytes_location"),
+        "archive_bytes_size",
         "archive_stamp",
     )
 
@@ -100,6 +102,7 @@ def read_ontology_folder(spark: SparkSession, folder: str) -> DataFrame:
         name.alias("file_name"),
         released.alias("released"),
         F.col("location").alias("content_location"),
+        F.col("size_bytes").alias("content_size"),
     )
 
 
@@ -109,6 +112,7 @@ def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("name").alias("file_name"),
         F.col("modified_at").alias("fetched_at"),
         F.col("location").alias("xml_text_location"),
+        F.col("size_bytes").alias("xml_text_size"),
     )
 
 

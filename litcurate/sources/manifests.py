@@ -20,6 +20,7 @@ from litcurate.functions.text import identifier
 from litcurate.scratch import measure
 from litcurate.sizing import is_tiny, task_count
 from litcurate.sources import documents
+from litcurate.sources.documents import RejectedDocument
 from litcurate.sources.files import list_files
 from litcurate.sources.tables import stream_reader
 
@@ -94,7 +95,7 @@ def _in_blocks(texts: DataFrame) -> DataFrame:
         .withColumn("lines_before", F.greatest(number * _BLOCK_RECORDS - 1, F.lit(0)))
         .drop("header", "block_no", "block")
     )
-    if not texts.isStreaming and is_tiny(texts):
+    if is_tiny(texts):
         return blocks
     return blocks.repartition(task_count(texts.sparkSession))
 
@@ -168,7 +169,7 @@ def _blocks(stream: BinaryIO) -> Iterator[tuple[int, str]]:
         try:
             more = reader.read(max(_BLOCK_CHARACTERS, len(pending)))
         except UnicodeDecodeError as error:
-            raise documents.RejectedDocument from error
+            raise RejectedDocument from error
         text = header + pending + (more or "\r\n")
         end = n_records = 0
         while record := _ENDED_RECORD.match(text, end):
@@ -181,7 +182,7 @@ def _blocks(stream: BinaryIO) -> Iterator[tuple[int, str]]:
             lines_before += n_records - 1
         pending = text[end:]
     if pending:
-        raise documents.RejectedDocument
+        raise RejectedDocument
 
 
 def list_manifests(spark: SparkSession, root: str) -> DataFrame:
@@ -233,20 +234,13 @@ def read_manifest_tree(
 
 
 def stream_manifest_tree(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the lines of each manifest that appears, complete, in a mirror on disk.
-
-    As in `read_manifest_tree`, a manifest that cannot be decoded fails the job.
-    """
+    """A stream of `(manifest_path, manifest_bytes)` for each manifest that appears, complete, in a
+    mirror on disk. One that a new baseline has wiped before it is read is passed over."""
     schema = "path string, modificationTime timestamp, length long, content binary"
     reader = stream_reader(spark, schema, files_per_batch).format("binaryFile")
-    files = reader.load(f"{root}/oa_*/xml/oa_*{MANIFEST_SUFFIX}")
+    files = reader.load(f"{root}/oa_*/xml/oa_*{MANIFEST_SUFFIX}", ignoreMissingFiles=True)
     name = F.substr("path", F.lit(len(qualify(spark, root)) + 1))
-    unreadable = F.raise_error(F.concat("path", F.lit(" is not a UTF-8 CSV file")))
-    content = F.col("content")
-    text = F.when(manifest_defect(content).isNull(), _text(content)).otherwise(unreadable)
-    manifests = files.where(name.rlike(_MANIFEST_PATHS)).select(
+    return files.where(name.rlike(_MANIFEST_PATHS)).select(
         F.concat(F.lit(root.rstrip("/")), name).alias("manifest_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        text.alias("text"),
+        F.col("content").alias("manifest_bytes"),
     )
-    return _lines(_in_blocks(manifests), "manifest_path", "landed_at")
