@@ -2,9 +2,11 @@
 
 A term is read as *clauses*, typed `array<array<array<string>>>`: an article must satisfy every
 clause, a clause is satisfied by any of its one or two alternatives, and an alternative by all of
-its tokens.
+its tokens. Several tokens with spaces between them may stand among these as a phrase.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,14 +85,14 @@ def word_clauses(term: Column) -> Column:
     return _require_all(folded_tokens(search_text(term)))
 
 
-def alternative_clauses(term: Column) -> Column:
+def alternative_clauses(term: Column, tokens: Callable[[Column], Column] = folded_tokens) -> Column:
     """Require one side of each "(a or b)" group and every token outside the groups."""
     text = search_text(term)
     groups = F.transform(
         F.regexp_extract_all(text, F.lit(_GROUP), 0),
-        lambda group: _non_empty(F.transform(F.split(group, " or "), folded_tokens)),
+        lambda group: _non_empty(F.transform(F.split(group, " or "), tokens)),
     )
-    outside = folded_tokens(F.regexp_replace(text, _GROUP, " "))
+    outside = tokens(F.regexp_replace(text, _GROUP, " "))
     return F.concat(_require_all(outside), _non_empty(groups))
 
 

@@ -12,21 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litcurate.functions import text
+from litcurate.functions.scripts import Romanizer, tokens_and_runs
 from litcurate.functions.terms import alternative_clauses, clause_tokens, phrase_clauses, satisfies
 from litcurate.operators import corpus
-from litcurate.operators.joins import lookup_join, prefilter
+from litcurate.operators.joins import few_keys, lookup_join, prefilter
 from litcurate.operators.ranking import top_per_key
 from litcurate.scratch import materialize, measure
 from litcurate.sizing import broadcast_limit, row_bytes, spread
 
 # How a term is read: one of the `*_clauses` functions.
 Syntax = Callable[[Column], Column]
+# Gives the current postings among those that a function picks out of a stored index.
+IndexReader = Callable[[Callable[[DataFrame], DataFrame]], DataFrame]
 
 # The usual BM25 parameters: saturation of repeated words, and the weight of an article's length.
 BM25_K1 = 1.2
 BM25_B = 0.75
 
-_SHORT_LIST_BYTES = 64 << 10
 _LONG_TEXT_BYTES = 8 << 10
 
 
@@ -45,13 +47,14 @@ def term_tokens(terms: DataFrame, syntax: Syntax = alternative_clauses) -> DataF
 def _anchors(clauses: Column, frequencies: Column) -> Column:
     """The rarest token of each alternative, in the clause where these are rarest together.
 
-    Among tokens that seem equally rare the longest is taken, as long words tend to be rarer.
+    Among tokens that seem equally rare the longest is taken, as long words tend to be rarer. A
+    phrase is never an anchor.
     """
 
     def rarest(alternative: Column) -> Column:
         return F.array_min(
             F.transform(
-                alternative,
+                F.filter(alternative, lambda token: ~token.contains(" ")),
                 lambda token: F.struct(
                     (frequencies[token] + 1 / F.length(token)).alias("cost"), token.alias("token")
                 ),
@@ -107,16 +110,18 @@ class TermMatcher:
     def relevant(self, postings: DataFrame) -> DataFrame:
         """The postings of the terms' tokens, and perhaps a few more, without a shuffle.
 
-        The tokens of a short term list go to the Parquet reader, which then skips what it can.
+        Unless they are very many, the tokens go to the Parquet reader, which skips what it can.
         """
-        if self._bytes > _SHORT_LIST_BYTES:
+        is_wanted = few_keys(self.tokens(), "token")
+        if is_wanted is None:
             return self._with_any(postings, self.tokens())
-        return postings.where(F.col("token").isin({token for (token,) in self.tokens().collect()}))
+        return postings.where(is_wanted)
 
     def of_candidates(self, postings: DataFrame) -> DataFrame:
-        """The `relevant` postings of the articles that hold an anchor, again without a shuffle."""
-        anchors = self._with_any(postings, self._anchored.select("token"))
-        return prefilter(self.relevant(postings), anchors, "pmid")
+        """The `relevant` postings of the articles that hold an anchor, from one scan of all."""
+        relevant = materialize(self.relevant(postings))
+        anchors = self._with_any(relevant, self._anchored.select("token"))
+        return prefilter(relevant, anchors, "pmid")
 
     def match(self, articles: DataFrame, key: Sequence[str] = ("pmid",)) -> DataFrame:
         """One row per `term` and matching tokenized article, with the term's `clauses`.
@@ -155,22 +160,40 @@ def find_articles(
     return TermMatcher(terms, syntax).match(articles).drop("clauses")
 
 
+def find_in_any_script(terms: DataFrame, articles: DataFrame) -> DataFrame:
+    """The (term, pmid) hits when terms and articles are spelled in ASCII from whatever script.
+
+    Each character of a script without spaces is a token, and those that stand together in a term
+    must do so in the article. Characters that sound alike find each other.
+    """
+    texts = articles.select("pmid", F.concat_ws(" ", *corpus.TEXT_FIELDS).alias("text"))
+    romanize = Romanizer(texts.select("text").union(terms.select("term")))
+    romanized = corpus.tokenized(texts.withColumn("text", romanize(F.col("text"))), fields=["text"])
+    spelled = materialize(distinct_terms(terms).withColumn("spelling", romanize(F.col("term"))))
+    hits = find_articles(
+        spelled.select(F.col("spelling").alias("term")),
+        romanized,
+        lambda spelling: alternative_clauses(spelling, tokens_and_runs),
+    )
+    by_spelling = materialize(hits.withColumnRenamed("term", "spelling"))
+    return lookup_join(by_spelling, spelled, ["spelling"]).select("term", "pmid")
+
+
 def _as_articles(postings: DataFrame) -> DataFrame:
     return postings.groupBy("pmid").agg(text.join_tokens(F.collect_list("token")).alias("words"))
 
 
 def find_in_index(
     terms: DataFrame,
-    postings_for: Callable[[DataFrame], DataFrame],
+    read_index: IndexReader,
     syntax: Syntax = alternative_clauses,
 ) -> DataFrame:
     """The (term, pmid) hits of all terms in a word index.
 
-    `postings_for` gives the part of the index that has all postings of some tokens. Of that, only
-    the terms' words in candidate articles are shuffled.
+    The index is scanned once, and only the terms' words in candidate articles are shuffled.
     """
     matcher = TermMatcher(terms, syntax)
-    postings = matcher.of_candidates(postings_for(matcher.tokens()))
+    postings = read_index(matcher.of_candidates)
     return matcher.match(_as_articles(postings)).drop("clauses")
 
 

@@ -1,7 +1,7 @@
 """Run a term list against the word index and store each term's count and hits."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,16 @@ from litcurate.functions.terms import (
     word_clauses,
 )
 from litcurate.operators import counts
+from litcurate.operators.catalog import union_lines
 from litcurate.operators.joins import lookup_join
-from litcurate.operators.ranking import last_per_key
-from litcurate.operators.search import distinct_terms, find_articles, find_in_index
-from litcurate.plans.indexes import WordIndex
+from litcurate.operators.search import (
+    IndexReader,
+    distinct_terms,
+    find_articles,
+    find_in_any_script,
+    find_in_index,
+)
+from litcurate.plans.indexes import WordIndex, open_abstracts
 from litcurate.scratch import materialize, measure
 from litcurate.sinks.csv import write_hit_lists
 from litcurate.sinks.files import write_files
@@ -37,82 +43,74 @@ MODES = (WORDS, ALTERNATIVES, PRUNED)
 class HitStore:
     """Hit lists under a key, each of which is replaced whole or not at all.
 
-    Lists are appended with their run number. The table of searches is written last and names the
-    run that holds each key's current list, which may be empty. Once half of the stored hits have
-    been replaced, the others are written again, so that the old parts can be deleted.
+    One table has a partition with a row per search, and one with a row per hit. A run writes it
+    again: its own rows, and those of the keys that it did not search.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str, search_fields: str, hit_fields: str
+        self,
+        spark: SparkSession,
+        path: str,
+        fields: str,
+        of_searches: Sequence[str],
+        of_hits: Sequence[str],
     ) -> None:
-        self._key = key
-        self._hits = Table(spark, f"{path}/hits", f"{hit_fields}, run int")
-        self._searches = Table(
-            spark,
-            f"{path}/searches",
-            f"{search_fields}, run int",
-            resolve=lambda rows: last_per_key(rows, [key], ["run"]),
-        )
+        """The first of the `fields` is the key. Some belong only to searches, or only to hits."""
+        self._table = Table(spark, f"{path}/results", f"{fields}, run int, kind string", "kind")
+        self._key = self._table.schema.names[0]
+        self._of_searches, self._of_hits = of_searches, of_hits
 
     def last_run(self) -> int:
         """The number of finished runs."""
-        return self._searches.last_run()
+        return self._table.last_run()
 
     def replace(self, searches: DataFrame, hits: DataFrame) -> None:
         """Give each key in `searches` its rows of `hits`, and leave all other keys as they are."""
         run = self.last_run() + 1
-        self._hits.append(hits.withColumn("run", F.lit(run)), run)
-        self._searches.append(searches.withColumn("run", F.lit(run)), run)
+        kinds = {"search": searches, "hit": hits}
+        rows = [new.withColumns({"run": F.lit(run), "kind": F.lit(k)}) for k, new in kinds.items()]
         if run > 1:
-            current = self.hits()
-            if self._hits.read(run).count() >= 2 * current.count():
-                self._hits.replace(current, run)
+            searched = searches.select(self._key)
+            rows.append(lookup_join(self._table.read(), searched, [self._key], "left_anti"))
+        self._table.replace(union_lines(rows), run)
 
     def searches(self) -> DataFrame:
         """One row per key, with the `run` that last searched it."""
-        return self._searches.read()
+        return self._table.read().where("kind = 'search'").drop("kind", *self._of_hits)
 
     def hits(self) -> DataFrame:
         """The rows of all current lists, with their `run`."""
-        run = self.last_run()
-        hits = self._hits.read(run)
-        if run <= 1:
-            return hits
-        keys = [self._key, "run"]
-        current = self._searches.read(run).select(keys)
-        # Runs whose lists have all been replaced are skipped without being read.
-        oldest = current.agg(F.zeroifnull(F.min("run"))).first()[0]
-        return lookup_join(hits.where(F.col("run") >= oldest), current, keys, "left_semi")
+        return self._table.read().where("kind = 'hit'").drop("kind", *self._of_searches)
 
     def last_hits(self) -> DataFrame:
         """The rows that the last run stored."""
-        run = self.last_run()
-        return self._hits.read(run).where(F.col("run") == run)
+        return self.hits().where(F.col("run") == self.last_run())
 
 
 def term_store(spark: SparkSession, path: str) -> HitStore:
     """The results of local searches, by term."""
-    counted = "term string, hit_count long, has_keyword boolean"
-    return HitStore(spark, path, "term", f"{counted}, decision string", f"{counted}, pmid long")
+    fields = "term string, hit_count long, has_keyword boolean, decision string, pmid long"
+    return HitStore(spark, path, fields, of_searches=["decision"], of_hits=["pmid"])
 
 
 def file_store(spark: SparkSession, path: str) -> HitStore:
     """Hit lists by file name, as they come from a remote search."""
-    return HitStore(
-        spark, path, "hit_file", "hit_file string", "hit_file string, line_no long, pmid long"
-    )
+    fields = "hit_file string, line_no long, pmid long"
+    return HitStore(spark, path, fields, of_searches=[], of_hits=["line_no", "pmid"])
 
 
-def store_search(
-    terms: DataFrame, postings_for: Callable[[DataFrame], DataFrame], store: HitStore, mode: str
-) -> None:
+def store_search(terms: DataFrame, read_index: IndexReader, store: HitStore, mode: str) -> None:
     """Search the terms and replace their counts and hits in the store."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     syntax = word_clauses if mode == WORDS else alternative_clauses
-    hits = materialize(find_in_index(terms, postings_for, syntax))
+    _store_hits(terms, find_in_index(terms, read_index, syntax), store, prune=mode == PRUNED)
+
+
+def _store_hits(terms: DataFrame, hits: DataFrame, store: HitStore, prune: bool) -> None:
+    hits = materialize(hits)
     counted = counts.hit_counts(terms, hits)
-    if mode == PRUNED:
+    if prune:
         decided = counts.prune(counted)
     else:
         decision = F.when(counts.has_hits(), counts.FETCH).otherwise(counts.NO_HITS)
@@ -170,8 +168,8 @@ def search_terms(
     term to `output/summaries`: the folders that the merge and the coverage report read.
     """
     store = term_store(spark, output)
-    postings_for = WordIndex(spark, index).postings
-    store_search(read_input(spark, "query_terms", terms), postings_for, store, mode)
+    read_index = WordIndex(spark, index).postings
+    store_search(read_input(spark, "query_terms", terms), read_index, store, mode)
     if hit_lists:
         log.info("wrote %d hit lists", export_hit_lists(store, f"{output}/csv"))
     if summaries:
@@ -179,6 +177,23 @@ def search_terms(
     return store
 
 
+def search_any_script(
+    spark: SparkSession, terms: str, archive: str, output: str, hit_lists: bool = False
+) -> HitStore:
+    """Search a term list with terms and abstracts of any script spelled in ASCII.
+
+    A Cyrillic or Chinese name then finds its articles, in its own script or in Latin letters.
+    `archive` is an archive of abstracts or a `.parquet` feed. The result is stored, and exported
+    with `hit_lists`, as that of `search` is.
+    """
+    store, listed = term_store(spark, output), read_input(spark, "query_terms", terms)
+    articles = open_abstracts(spark, archive).records().where(~F.col("deleted"))
+    _store_hits(listed, find_in_any_script(listed, articles), store, prune=False)
+    if hit_lists:
+        log.info("wrote %d hit lists", export_hit_lists(store, f"{output}/csv"))
+    return store
+
+
 def import_hit_lists(hits: DataFrame, store: HitStore) -> None:
     """Put fetched hit lists into a store by file, line for line."""
     store.replace(hits.select("hit_file").distinct(), hits)
