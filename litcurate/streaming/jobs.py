@@ -3,7 +3,8 @@
 Each watches folders into which files are delivered: Parquet files of an input table, unless it says
 otherwise. With an `interval` such as '5 minutes' it runs until it is stopped; without one it takes
 in what is new and returns, which suits a scheduled run. Either way it carries on from where the
-last run on `output` ended.
+last run on `output` ended. With `compact`, a scheduled run then also writes its tables again
+without their outdated rows, after which the older folders can be deleted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,37 +19,70 @@ from litcurate.streaming.manifests import (
     MergedStream,
     RetractionAlerts,
 )
+from litcurate.streaming.snapshots import MirrorStream, package_manifests
 
 
 def follow_catalog(
-    spark: SparkSession, manifests: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    manifests: str,
+    output: str,
+    interval: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
-    """Keep the catalog current as manifest lines land."""
+    """Keep the catalog current as manifest lines land; no line is ever withdrawn."""
     lines = read_stream(spark, "manifest_rows", manifests)
-    return CatalogStream(spark, output).run(lines, interval=interval)
+    return CatalogStream(spark, output).run(lines, interval=interval, compact=compact)
 
 
 def follow_mirror(
     spark: SparkSession, mirror: str, output: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep the catalog current as manifest CSV files land in a mirror on disk."""
-    return CatalogStream(spark, output).run(stream_manifest_tree(spark, mirror), interval=interval)
+    """Keep the catalog current as manifest CSV files land in a mirror on disk.
+
+    A new baseline withdraws all earlier manifests of its group. Manifests that cannot be decoded
+    count for nothing and are named in `output/rejected_manifests`.
+    """
+    job = MirrorStream(spark, output, root=mirror.rstrip("/"))
+    return job.run(stream_manifest_tree(spark, mirror), interval=interval)
+
+
+def follow_snapshots(
+    spark: SparkSession, manifests: str, packages: str, output: str, interval: str | None = None
+) -> DataFrame:
+    """Keep the catalog current, across new baselines, as manifest lines and packages arrive.
+
+    A package's manifest takes the place of the lines with its path. Otherwise as `follow-mirror`.
+    """
+    files = package_manifests(read_stream(spark, "packages", packages))
+    lines = read_stream(spark, "manifest_rows", manifests)
+    return MirrorStream(spark, output).run(files, lines, interval=interval)
 
 
 def follow_merged(
-    spark: SparkSession, manifests: str, hits: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    manifests: str,
+    hits: str,
+    output: str,
+    interval: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep the merged result current as manifest lines and hit lines arrive."""
     streams = read_stream(spark, "hit_rows", hits), read_stream(spark, "manifest_rows", manifests)
-    return MergedStream(spark, output).run(*streams, interval=interval)
+    return MergedStream(spark, output).run(*streams, interval=interval, compact=compact)
 
 
 def follow_retractions(
-    spark: SparkSession, manifests: str, hits: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    manifests: str,
+    hits: str,
+    output: str,
+    interval: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Alert on the articles in fixed hit lists that arriving manifest lines report as retracted."""
     job = RetractionAlerts(spark, output, read_input(spark, "hit_rows", hits))
-    return job.run(read_stream(spark, "manifest_rows", manifests), interval=interval)
+    lines = read_stream(spark, "manifest_rows", manifests)
+    return job.run(lines, interval=interval, compact=compact)
 
 
 def follow_landings(
@@ -60,11 +94,15 @@ def follow_landings(
 
 
 def follow_packages(
-    spark: SparkSession, packages: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    packages: str,
+    output: str,
+    interval: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Unpack packages as they arrive and keep the newest full text at each path."""
     arriving = read_stream(spark, "packages", packages)
-    return PackageStream(spark, output).run(arriving, interval=interval)
+    return PackageStream(spark, output).run(arriving, interval=interval, compact=compact)
 
 
 def follow_article_sets(
@@ -76,8 +114,13 @@ def follow_article_sets(
 
 
 def follow_searches(
-    spark: SparkSession, abstracts: str, terms: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    abstracts: str,
+    terms: str,
+    output: str,
+    interval: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep the hits of a fixed term list current as abstracts arrive, change or are deleted."""
     job = StandingSearches(spark, output, read_input(spark, "query_terms", terms))
-    return job.run(read_stream(spark, "abstracts", abstracts), interval=interval)
+    return job.run(read_stream(spark, "abstracts", abstracts), interval=interval, compact=compact)
