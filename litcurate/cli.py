@@ -15,8 +15,10 @@ from litcurate.plans import (
     compaction,
     coverage,
     curate,
+    file_tree,
     full_texts,
     indexes,
+    mentions,
     merge,
     mirror,
     packages,
@@ -29,6 +31,7 @@ from litcurate.queries import all_queries
 from litcurate.scratch import discarding_scratch
 from litcurate.session import build_session
 from litcurate.sinks.csv import write_csv
+from litcurate.sinks.parts import superseded_parts
 from litcurate.sinks.tables import save_table
 from litcurate.streaming import jobs as streams
 
@@ -41,15 +44,17 @@ def run_query(
     (write_csv if csv else save_table)(result, output)
 
 
-def list_superseded(spark: SparkSession, output: str) -> None:
-    """Print the folders of a table, a store or a job's output that can be deleted."""
-    for folder in storage.superseded_folders(spark, output):
-        print(folder)
+def list_superseded(spark: SparkSession, tables: Sequence[str]) -> None:
+    """Print the folders of the given tables or exports that later writes have replaced."""
+    for table in tables:
+        for folder in superseded_parts(spark, table.rstrip("/")):
+            print(folder)
 
 
 COMMANDS: dict[str, Callable] = {
     "curate": curate.curate,
     "sync": mirror.sync_mirror,
+    "sync-tree": file_tree.sync_file_tree,
     "refresh": catalog.refresh_catalog,
     "unpack": packages.unpack_packages,
     "manifests": packages.read_package_manifests,
@@ -63,17 +68,21 @@ COMMANDS: dict[str, Callable] = {
     "compact-index": indexes.compact_index,
     "index-citations": indexes.index_citations,
     "search": search.search_terms,
+    "search-any-script": search.search_any_script,
     "search-full-texts": full_texts.search_full_texts,
+    "tag": mentions.tag_mentions,
     "merge": merge.merge_hits,
     "merge-folders": merge.merge_folders,
     "export": merge.export_articles,
     "compact": compaction.compact_sets,
+    "restore-sets": compaction.restore_sets,
     "coverage": coverage.report_coverage,
     "validate": quarantine.validate_xml,
     "screen": relevance.screen_articles,
     "score": relevance.score_articles,
     "follow-catalog": streams.follow_catalog,
     "follow-mirror": streams.follow_mirror,
+    "follow-snapshots": streams.follow_snapshots,
     "follow-merged": streams.follow_merged,
     "follow-retractions": streams.follow_retractions,
     "follow-landings": streams.follow_landings,
@@ -89,7 +98,9 @@ COMMANDS: dict[str, Callable] = {
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     choices = {"mode": search.MODES, "order": (PATH_ORDER, DATE_ORDER), "query": all_queries()}
     option = "--" + parameter.name.replace("_", "-")
-    if parameter.default is parameter.empty:
+    if parameter.annotation == Sequence[str]:
+        command.add_argument(parameter.name, nargs="+")
+    elif parameter.default is parameter.empty:
         command.add_argument(parameter.name, choices=choices.get(parameter.name))
     elif parameter.annotation is bool:
         command.add_argument(option, action="store_true")

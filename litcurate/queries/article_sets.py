@@ -66,6 +66,13 @@ def compact_new_sets(
     return store.articles().select("pmid", "run_no", *_COPY)
 
 
+def restore_article_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every set put together again from the compacted store, with the stored copies' titles."""
+    sets = table_location(data_dir, "article_sets")
+    store = compact_sets(spark, new_folder(spark, "articles"), sets)
+    return store.restore(store.finished_sets()).select("pmid", *_COPY)
+
+
 def compaction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per set, how many copies compaction keeps and how many others differ in title."""
     return article_sets.savings(parse_article_sets(_sets(spark, data_dir), with_xml=False))

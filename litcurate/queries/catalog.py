@@ -1,18 +1,18 @@
 """The catalog of full texts, its history, and its merge with the hits."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.functions.packages import mirror_path, package_date
 from litcurate.operators import catalog, corpus, history, merge
-from litcurate.plans.catalog import build_catalog, build_history
+from litcurate.plans.catalog import StoredCatalog, build_catalog, build_history
 from litcurate.plans.merge import export_articles, merge_hits
 from litcurate.scratch import new_folder
 from litcurate.sinks.csv import read_csv, write_csv
 from litcurate.sources.manifests import manifest_lines
-from litcurate.sources.tables import read_table, table_location
+from litcurate.sources.tables import arrived_before, read_table, table_location
 
 _LINE = ("pmid", "manifest_path", "line_no")
 
@@ -32,6 +32,18 @@ def merge_catalog_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_hits(spark, manifests, hits, new_folder(spark, "merge"))
 
 
+def merge_next_day(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """The same merge from a bucketed catalog that was stored at `cut` and then got the rest."""
+    folder, early = new_folder(spark, "merge"), arrived_before("landed_at", cut)
+    stored = StoredCatalog(spark, folder)
+    stored.add(_lines(spark, data_dir).where(early))
+    stored.add(_lines(spark, data_dir).where(~early))
+    hits = table_location(data_dir, "hit_rows")
+    return merge_hits(spark, folder, hits, folder, stored_catalog=True)
+
+
 def live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current, non-retracted row per article, as stored by the catalog job."""
     manifests = table_location(data_dir, "manifest_rows")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.operators import ontology
-from litcurate.plans import vocabulary
+from litcurate.plans import mentions, vocabulary
 from litcurate.queries.search import tokenized_articles
 from litcurate.scratch import new_folder
 from litcurate.sources.documents import records
@@ -55,3 +55,9 @@ def vocabulary_to_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         manifests=table_location(data_dir, "manifest_rows"),
         output=new_folder(spark, "corpus"),
     )
+
+
+def tag_disease_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place where a current title or abstract names a disorder, as stored."""
+    inputs = (table_location(data_dir, table) for table in ("ontology_files", "abstracts"))
+    return mentions.tag_mentions(spark, *inputs, new_folder(spark, "mentions"))

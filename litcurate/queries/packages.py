@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from litcurate.functions.packages import BASELINE, INCREMENT, path_group
 from litcurate.operators import packages
 from litcurate.operators.joins import lookup_join
-from litcurate.plans import mirror
+from litcurate.operators.ranking import share_by_size
+from litcurate.plans import file_tree, mirror
 from litcurate.plans import packages as jobs
 from litcurate.plans.catalog import refresh_catalog
 from litcurate.plans.merge import export_articles, merge_hits
 from litcurate.plans.storage import reclaim_space
-from litcurate.scratch import new_folder
+from litcurate.scratch import materialize, new_folder
 from litcurate.sources.tables import read_table, table_location
 
 _DIGEST = ("size_bytes", "sha256")
@@ -83,6 +84,14 @@ def unpack_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("manifest_name", "member_no", "grp", "article_file", *_DIGEST)
 
 
+def unpack_schedule(spark: SparkSession, data_dir: str, tasks: int = 16) -> DataFrame:
+    """Which of so many tasks gets each archive when they are dealt out by size, longest first."""
+    size = F.zeroifnull(F.length("archive_bytes")).cast("long").alias("size_bytes")
+    archives = read_table(spark, data_dir, "packages").select("manifest_name", size)
+    shared = share_by_size(materialize(archives), "size_bytes", ["manifest_name"], tasks)
+    return shared.withColumnRenamed("share", "task")
+
+
 def latest_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest content of every article file, with daily packages laid over the baselines."""
     members = jobs.unpack_packages(
@@ -123,6 +132,25 @@ def sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.sync(listings, fetched).select("grp", "manifest_name", "step", "outcome")
 
 
+def resync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packages that still wait after the same sync is run again, which reads no archive."""
+    listings, fetched = (read_table(spark, data_dir, table) for table in ("listings", "packages"))
+    outcomes = _synced(spark, data_dir).sync(listings, fetched)
+    return outcomes.select("grp", "manifest_name", "outcome")
+
+
+def sync_file_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files read back from a tree that started as the mirror and was synced in place."""
+    tree = file_tree.sync_file_tree(
+        spark,
+        listings=table_location(data_dir, "listings"),
+        packages=table_location(data_dir, "packages"),
+        root=new_folder(spark, "tree"),
+        seed=table_location(data_dir, "mirror_files"),
+    )
+    return tree.files()
+
+
 def replaced_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a sync leaves in the groups which it rebuilt from a new baseline."""
     synced = _synced(spark, data_dir)
@@ -167,6 +195,15 @@ def sync_merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_recent_articles(
+    spark: SparkSession, data_dir: str, since: str = "2025-01-01"
+) -> DataFrame:
+    """After a sync, copy the found articles that the packages from one day on have brought."""
+    lines, hits = (table_location(data_dir, table) for table in ("manifest_rows", "hit_rows"))
+    store = _synced(spark, data_dir, seed_manifests=lines).path
+    return export_articles(spark, store, hits, store, new_folder(spark, "export"), since=since)
+
+
 def reclaim_mirror_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group, the files that a sync releases for deletion and those that stay."""
     return reclaim_space(spark, _synced(spark, data_dir, copy_seed=True).path)

@@ -63,3 +63,12 @@ MIRROR_PROBLEMS = f"""
         END AS problem,
         coalesce(n_listed, 0) AS n_lines
     FROM listed FULL JOIN mirror_files USING (file_path) WHERE problem IS NOT NULL"""
+
+UNPACK_SCHEDULE = """
+    SELECT manifest_name, size_bytes,
+        least(
+            (sum(size_bytes) OVER (ORDER BY size_bytes DESC, manifest_name) - size_bytes)
+                // greatest((sum(size_bytes) OVER () + 15) // 16, 1),
+            15
+        )::INT AS task
+    FROM (SELECT *, coalesce(octet_length(archive_bytes), 0) AS size_bytes FROM packages)"""

@@ -92,6 +92,13 @@ def search_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.find_articles(_terms(spark, data_dir), tokenized_articles(spark, data_dir))
 
 
+def search_any_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hits of all terms when terms and abstracts of any script are spelled in ASCII."""
+    inputs = (table_location(data_dir, table) for table in ("query_terms", "abstracts"))
+    store = jobs.search_any_script(spark, *inputs, new_folder(spark, "search"))
+    return store.hits().select("term", "pmid")
+
+
 def search_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hits of the whole term list against the index, requiring all words of a term."""
     store = _index_and_search(spark, data_dir, new_folder(spark, "search"), jobs.WORDS, True)

@@ -12,7 +12,7 @@ import re
 import tarfile
 import zlib
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from xml.etree import ElementTree
 
@@ -223,16 +223,22 @@ def _article_path(manifest_path, file):
 @returns("pmid bigint, manifest_path string, line_no bigint, license string, article_path string")
 def refreshed_catalog(folder):
     _, wiped, landed = _sync(folder)
+    return _catalog(folder, landed, lambda path: path in landed or not path.startswith(wiped))
+
+
+def _catalog(folder, manifests, counts):
+    """Of {path: content} and the other paths' manifest_rows, as far as a path `counts`."""
     lines = [
         (row.manifest_path, row.line_no, row.article_file, row.pmid, row.license, row.retracted)
         for row in table_rows(folder, "manifest_rows")
-        if not row.manifest_path.startswith(wiped) and row.manifest_path not in landed
+        if row.manifest_path not in manifests
     ] + [
         (path, number, line[0], *line[3:])
-        for path, content in landed.items()
+        for path, content in manifests.items()
         for number, line in enumerate(manifest_records(content) or [], 1)
     ]
-    winners = {line[3]: line for line in sorted(lines, key=lambda n: (".incr." in n[0], n[:2]))}
+    in_order = sorted(lines, key=lambda line: (".incr." in line[0], line[:2]))
+    winners = {line[3]: line for line in in_order if counts(line[0])}
     return [
         (pmid, path, number, licence, _article_path(path, file))
         for path, number, file, pmid, licence, retracted in winners.values()
@@ -240,6 +246,60 @@ def refreshed_catalog(folder):
     ]
 
 
+def _package(path):
+    """A manifest's group, whether it is a baseline, and its date; None for any other path."""
+    name = r"oa_\1_xml\.([A-Za-z0-9]+\.baseline|incr)\.([0-9]{4}-[0-9]{2}-[0-9]{2})\.filelist\.csv"
+    found = re.fullmatch(f"/mirror/oa_([^/]+)/xml/{name}", path)
+    try:
+        return found and (found[1], found[2] != "incr", date.fromisoformat(found[3]))
+    except ValueError:
+        return None
+
+
+@returns("pmid bigint, manifest_path string, line_no bigint, license string, article_path string")
+def followed_catalog(folder):
+    accepted = {
+        f"/mirror/oa_{package.grp}/xml/{package.manifest_name}": package.manifest_bytes
+        for package in table_rows(folder, "packages")
+        if manifest_records(package.manifest_bytes) is not None
+    }
+    paths = {*accepted, *(row.manifest_path for row in table_rows(folder, "manifest_rows"))}
+    packages = {path: _package(path) for path in paths if _package(path)}
+    baselines = _grouped((grp, day) for grp, is_baseline, day in packages.values() if is_baseline)
+    withdrawn = {p for p, (grp, _, day) in packages.items() if any(day < b for b in baselines[grp])}
+    return _catalog(folder, accepted, lambda path: path not in withdrawn)
+
+
+@returns("file_path string, status string, size_bytes bigint, sha256 string")
+def synced_tree(folder):
+    def is_possible(path):
+        first, *names = path.encode().split(b"/")
+        sound = (0 < len(n) < 256 and b"\0" not in n and n not in (b".", b"..") for n in names)
+        return names and not first and len(path.encode()) <= 1000 and all(sound)
+
+    files = _sync(folder)[0]
+    possible = set(filter(is_possible, files))
+    folders = {path[:at] for path in possible for at, letter in enumerate(path) if letter == "/"}
+    for path, (_, content) in files.items():
+        if path in possible and path not in folders:
+            yield path, "present", *_digest(content or b"")
+        else:
+            yield path, "refused", None, None
+
+
+def waiting_packages(folder):
+    return [(*row[:2], row[3]) for row in sync_outcomes(folder) if row[3] != "landed"]
+
+
+@returns("pmid bigint, article_path string, status string, size_bytes bigint, sha256 string")
+def recent_exports(folder):
+    dated = f"SELECT {catalog_sql.package_date('manifest_path')} AS day, * FROM manifest_rows"
+    exports = [row for row in merged_and_exported(folder) if row[4]]
+    statement = f"SELECT manifest_path FROM ({dated}) WHERE day >= '2025-01-01'"
+    recent = set(sql_rows(folder, statement, manifest_rows=[row[2:3] for row in exports]))
+    return [(row[0], *row[4:]) for row in exports if row[2:3] in recent]
+
+
 def _grouped(pairs):
     groups = defaultdict(set)
     for key, value in pairs:
@@ -538,6 +598,12 @@ def copies_of_two_runs(folder):
     return {copy[0]: (copy[0], run, *copy[1:4]) for run, stored in runs for copy in stored}.values()
 
 
+@returns("pmid bigint, file_name string, position int, title string")
+def restored_sets(folder):
+    titles = {copy[0]: copy[3] for copy in stored_copies(folder)}
+    return [(*copy[:3], titles[copy[0]]) for copy in copies(folder)]
+
+
 def pending_sets(folder):
     return [
         (name, fetched_at)
@@ -585,6 +651,33 @@ def vocabulary(folder):
     ]
 
 
+@returns("pmid bigint, start_offset int, end_offset int, mention string, disorder_id bigint")
+def mentions(folder):
+    current = sql_rows(folder, search_sql.ARCHIVE)
+    articles = [(pmid, title or "", abstract or "") for pmid, _, title, abstract, *_ in current]
+    names = [(name, disorder) for *_, disorder, name in vocabulary(folder) if disorder is not None]
+    letters = set("".join(text for row in articles + names for text in row if type(text) is str))
+    statement = f"SELECT term, lower({terms_sql.fold('term')}) FROM query_terms"
+    spellings = dict(sql_rows(folder, statement, query_terms=enumerate(letters)))
+
+    def tokens(text):
+        """Each token with the span of the characters that give it."""
+        sources = [at for at, letter in enumerate(text) for _ in spellings[letter]] + [len(text)]
+        runs = re.finditer("[a-z0-9]+", "".join(map(spellings.get, text)))
+        return [(run[0], sources[run.start()], sources[run.end()]) for run in runs]
+
+    known = _grouped((tuple(token[0] for token in tokens(name)), id_) for name, id_ in names)
+    lengths = sorted(set(map(len, known)) - {0}, reverse=True)
+    for pmid, title, abstract in articles:
+        for text, offset in ((title, 0), (abstract, len(title) + 1)):
+            own, free = tokens(text), 0
+            for run in (own[at : at + length] for at in range(len(own)) for length in lengths):
+                start, end, name = run[0][1], run[-1][2], tuple(token[0] for token in run)
+                if start >= free and name in known:
+                    free = end
+                    yield pmid, offset + start, offset + end, text[start:end], min(known[name])
+
+
 def _as_term(name):
     plain = name.replace(" and/or ", " or ").replace(" or/and ", " or ")
     return re.sub(r"[\w-]+ or \w+", r"(\g<0>)", plain)

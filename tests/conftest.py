@@ -39,7 +39,7 @@ def large_scale(spark):
     session.conf.set(sizing.BROADCAST_SETTING, "-1")
     session.conf.set(sizing.TINY_INPUT_SETTING, "0")
     session.conf.set(sizing.ROWS_PER_SALT_SETTING, "2")
-    session.conf.set(sizing.ARTICLES_PER_SHELF_SETTING, "200")
+    session.conf.set(sizing.PUSHED_KEYS_SETTING, "2")
     return session
 
 

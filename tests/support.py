@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from litcurate.sinks import parts
 from litcurate.sinks.tables import Table
 from litcurate.sources.tables import SCHEMAS
 
@@ -137,39 +138,75 @@ def assert_result(result, folder, expected, convert=tuple):
     assert_same_rows(map(convert, result.collect()), wanted)
 
 
-def _exchanges(plan):
-    """The shuffles of a plan that has run."""
-    kind = plan.getClass().getSimpleName()
-    if kind == "ShuffleExchangeExec":
+def _nodes(plan, kind):
+    """The nodes of one kind in a plan that has run."""
+    own = plan.getClass().getSimpleName()
+    if own == kind:
         yield plan
-    if kind == "AdaptiveSparkPlanExec":
+    if own == "AdaptiveSparkPlanExec":
         children = [plan.executedPlan()]
-    elif kind.endswith("QueryStageExec"):
+    elif own.endswith("QueryStageExec"):
         children = [plan.plan()]
     else:
         children = [plan.children().apply(n) for n in range(plan.children().size())]
     for child in children:
-        yield from _exchanges(child)
+        yield from _nodes(child, kind)
+
+
+@contextmanager
+def _before_each_write(inspect):
+    def watched(write):
+        def watching(writer, *arguments, **options):
+            inspect(writer._df.select("*"))
+            return write(writer, *arguments, **options)
+
+        return watching
+
+    writes = {name: watched(getattr(DataFrameWriter, name)) for name in ("parquet", "saveAsTable")}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield
 
 
 @contextmanager
 def shuffled_rows(column):
     """Gives a list that gets the size of each shuffle of `column` behind the enclosed writes."""
-    counts, write = [], DataFrameWriter.parquet
+    counts = []
 
-    def measuring(writer, *arguments, **options):
-        query = writer._df.select("*")._jdf.queryExecution()
+    def measure(written):
+        query = written._jdf.queryExecution()
         if f"{column}#" in query.analyzed().toString():
             query.toRdd().count()
-            for exchange in _exchanges(query.executedPlan()):
+            for exchange in _nodes(query.executedPlan(), "ShuffleExchangeExec"):
                 if column in exchange.schema().fieldNames():
                     counts.append(exchange.metrics().apply("shuffleRecordsWritten").value())
-        return write(writer, *arguments, **options)
 
-    with patch.object(DataFrameWriter, "parquet", measuring):
+    with _before_each_write(measure):
         yield counts
 
 
+@contextmanager
+def scanned_rows(table):
+    """Gives a list that gets the rows read by each scan of a table behind the enclosed writes."""
+    counts = []
+
+    def measure(written):
+        query = written._jdf.queryExecution()
+        if any(f"/{table}/" in file for file in written.inputFiles()):
+            query.toRdd().count()
+            for scan in _nodes(query.executedPlan(), "FileSourceScanExec"):
+                if f"/{table}/" in scan.relation().location().rootPaths().toString():
+                    counts.append(scan.metrics().apply("numOutputRows").value())
+
+    with _before_each_write(measure):
+        yield counts
+
+
+def superseded_folders(spark, output):
+    """What later writes have replaced in any table below a folder."""
+    tables = {part.parent for part in Path(output).glob(f"**/{parts.PART}=*")}
+    return [folder for table in tables for folder in parts.superseded_parts(spark, str(table))]
+
+
 def without_folders(output, folders, copy):
     """Copy an output, leaving some of its folders out as if they had been deleted."""
     gone = {Path(folder.removeprefix("file:")) for folder in folders}

@@ -123,9 +123,9 @@ def test_a_manifest_gives_the_same_lines_as_a_cell_a_file_and_a_stream(
     for lines in (
         manifests.manifest_lines(frame(spark, "manifest_bytes binary", [(content,)])),
         manifests.read_manifest_tree(spark, f"{tmp_path}/tree"),
-        spark.read.parquet(options["path"]),
+        manifests.manifest_lines(spark.read.parquet(options["path"])),
     ):
-        assert rows(lines.drop("manifest_path", "landed_at", "last_updated")) == expected
+        assert rows(lines.drop("manifest_path", "last_updated")) == expected
 
 
 def test_a_manifest_of_many_blocks_keeps_its_line_numbers(spark):

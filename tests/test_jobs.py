@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from litcurate.operators import landing
 from litcurate.plans import catalog, compaction, indexes, merge, mirror, packages, search
 from litcurate.plans.curate import curate
 from litcurate.plans.quarantine import validate_xml
-from litcurate.plans.storage import superseded_folders
 from litcurate.queries import search_sql
 from litcurate.sinks.tables import load_table
 from litcurate.sources.tables import read_table
@@ -31,6 +31,7 @@ from tests.support import (
     rows,
     sql_rows,
     stopped_at,
+    superseded_folders,
     table_rows,
     without_folders,
     write_table,
@@ -54,14 +55,14 @@ def test_a_sync_reports_why_packages_did_not_land(spark, odd_tables, tmp_path):
     store = mirror.open_mirror(spark, str(tmp_path), f"{odd_tables}/mirror_files.parquet")
     outcomes = store.sync(listings, fetched, ["bare", "gap", "lost"])
     assert rows(outcomes, "grp", "step", "outcome") == [
-        ("bare", 1, mirror.NO_MANIFEST),
-        ("bare", 2, mirror.HELD_BACK),
-        ("gap", 1, mirror.LANDED),
-        ("gap", 2, mirror.LANDED),
-        ("gap", 3, mirror.BAD_ARCHIVE),
-        ("gap", 4, mirror.HELD_BACK),
-        ("lost", 1, mirror.NOT_FETCHED),
-        ("lost", 2, mirror.HELD_BACK),
+        ("bare", 1, landing.NO_MANIFEST),
+        ("bare", 2, landing.HELD_BACK),
+        ("gap", 1, landing.LANDED),
+        ("gap", 2, landing.LANDED),
+        ("gap", 3, landing.BAD_ARCHIVE),
+        ("gap", 4, landing.HELD_BACK),
+        ("lost", 1, landing.NOT_FETCHED),
+        ("lost", 2, landing.HELD_BACK),
     ]
 
 
@@ -184,12 +185,12 @@ def test_a_second_search_replaces_only_its_own_terms(spark, tmp_path):
     def run(terms, postings):
         listed = frame(spark, "term string", zip(terms))
         index = frame(spark, "token string, pmid long", postings)
-        search.store_search(listed, lambda tokens: index, store, "words")
+        search.store_search(listed, lambda pick: pick(index), store, "words")
         search.export_hit_lists(store, f"{tmp_path}/csv")
 
     store = search.term_store(spark, str(tmp_path))
     run(["a+", "a-", "b", "c"], [("a", 1), ("b", 2), ("c", 3)])
-    with stopped_at("searches"):
+    with stopped_at("results"):
         run(["c"], [("c", 9)])
     assert ("c", 3) in rows(store.hits(), "term", "pmid")
     run(["a+", "b"], [("a", 4), ("c", 5)])
@@ -203,7 +204,7 @@ def test_a_second_search_replaces_only_its_own_terms(spark, tmp_path):
 
     run(["a-", "c"], [("c", 6)])
     dead = superseded_folders(spark, str(tmp_path))
-    assert sum("/hits/" in folder for folder in dead) == 4
+    assert len(dead) == len(list(tmp_path.glob("results/*"))) - 1 == 2
     slim = search.term_store(spark, without_folders(tmp_path, dead, f"{tmp_path}-slim"))
     assert rows(slim.hits(), "term", "pmid") == [("a+", 4), ("c", 6)]
 

@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
-from litcurate import sizing
 from litcurate.operators import search
 from litcurate.plans import catalog, indexes, merge, mirror, storage
 from litcurate.plans.article_archive import ArticleArchive
@@ -14,30 +13,20 @@ from litcurate.scratch import materialize
 from litcurate.sinks.tables import load_table
 from litcurate.sources.tables import read_parquet, read_table
 from tests import brute_force
-from tests.odd_rows import LATE, baseline, in_mirror, increment, manifest, page, tar_gz
+from tests.odd_rows import LATE, baseline, in_mirror, increment
+from tests.servers import package, server
 from tests.support import (
     assert_same_rows,
     frame,
     rows,
+    scanned_rows,
     shuffled_rows,
+    superseded_folders,
     without_folders,
     write_table,
 )
 
 
-def package(name, *pmids, retracted="no", damaged=False):
-    """A fetched package whose articles all hold its own name."""
-    archive = tar_gz(*((f"{pmid}.xml", name.encode()) for pmid in pmids))
-    lines = manifest(*(f"{pmid}.xml,,,{pmid},,{retracted}" for pmid in pmids))
-    return name, name.split("_")[1], LATE, lines, archive[:-9] if damaged else archive
-
-
-def server(folder, *packages):
-    names = page(*(name for name, *_ in packages))
-    listings = [(n, grp, LATE, names) for n, grp in enumerate({row[1] for row in packages})]
-    return write_table(folder, "listings", listings), write_table(folder, "packages", packages)
-
-
 def data_files(folder):
     return sorted(Path(folder).glob("**/*.parquet"))
 
@@ -65,7 +54,7 @@ def test_syncs_around_a_bad_archive_store_each_text_once(spark, tmp_path):
     mended = server(tmp_path / "mended", *sound, package(second, 3))
     entries = catalog.refresh_catalog(spark, *mended, output)
     assert rows(entries, "manifest_path") == [(in_mirror("g", n),) for n in (first, second, daily)]
-    files = mirror.find_mirror(spark, output).files().where(F.col("file_path").endswith(".xml"))
+    files = mirror.find_mirror(spark, output).contents().where(F.col("file_path").endswith(".xml"))
     texts = [content.decode() for _, content in rows(files, "file_path", "content")]
     assert texts == [first, daily, second]
     assert len(stored_values(f"{output}/mirror/members", "content")) == 4
@@ -79,18 +68,21 @@ def test_a_day_is_upserted_and_a_rollover_releases_only_its_group(spark, tmp_pat
     july = catalog.refresh_catalog(spark, *server(tmp_path / "july", *june, retraction), output)
     assert rows(july, "pmid") == list(zip([2, *range(11, 40)]))
     assert len(stored_values(f"{output}/catalog", "pmid")) == 32 + 2
-    assert storage.superseded_folders(spark, output) == []
+    assert superseded_folders(spark, output) == []
 
     december = server(tmp_path / "december", other, package(baseline("b"), 3))
     expected = rows(catalog.refresh_catalog(spark, *december, output))
     assert [row[0] for row in expected] == [3, *range(10, 40)]
-    slim = without_folders(output, storage.superseded_folders(spark, output), tmp_path / "slim")
+    storage.reclaim_space(spark, output)
+    dead = [name for (name,) in rows(load_table(spark, f"{output}/mirror/released"))]
+    slim = without_folders(output, dead + superseded_folders(spark, output), tmp_path / "slim")
     current = {baseline("a"), baseline("b")}
     assert {text.decode() for text in stored_values(f"{slim}/mirror/members", "content")} == current
     assert set(stored_values(f"{slim}/mirror/packages", "manifest_name")) == current
     assert len(stored_values(f"{slim}/manifest_lines", "pmid")) == 31
     whole, slimmed = (mirror.find_mirror(spark, folder) for folder in (output, slim))
     assert rows(slimmed.files()) == rows(whole.files())
+    assert rows(slimmed.contents()) == rows(whole.contents())
     assert rows(catalog.refresh_catalog(spark, *december, slim, order="date")) == expected
 
 
@@ -138,25 +130,30 @@ def test_a_daily_update_shuffles_only_the_changed_abstracts(large_scale, tmp_pat
     assert data_files(tmp_path / "archive") == written
 
     index.compact()
-    dead = storage.superseded_folders(large_scale, f"{tmp_path}/index")
+    dead = superseded_folders(large_scale, f"{tmp_path}/index")
     slim = without_folders(tmp_path / "index", dead, tmp_path / "slim")
     assert stored_values(f"{slim}/postings", "token").count("old") == 499
     assert indexes.WordIndex(large_scale, slim).postings().count() == 2 * 501
 
 
-def test_a_long_term_list_opens_few_shelves_and_shuffles_only_candidates(spark, tmp_path):
+def test_a_long_term_list_reads_few_postings_and_shuffles_only_candidates(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(indexes, "ARTICLES_TO_CLUSTER", 1000)
     session = spark.newSession()
-    session.conf.set(sizing.ARTICLES_PER_SHELF_SETTING, "20")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "1000")
     index = indexes.WordIndex(session, f"{tmp_path}/index")
-    texts = {pmid: f"syndrome name{pmid}" for pmid in range(1200)}
+    texts = {
+        pmid: f"syndrome name{pmid} " + " ".join(f"{letter}{pmid}" for letter in "abcdefghijkl")
+        for pmid in range(1200)
+    }
     index.update(indexes.Feed(abstracts(session, tmp_path, texts)))
-    terms = {f"{'-' * dashes} name{n} syndrome": n for n in range(5) for dashes in range(200)}
-    assert sum(map(len, terms)) > 64 << 10
-    with shuffled_rows("pmid") as shuffled:
-        hits = search.find_in_index(frame(session, "term string", zip(terms)), index.postings)
-        assert dict(rows(materialize(hits))) == terms
-    opened = [file for file in hits.inputFiles() if "/postings/" in file]
-    assert len(opened) <= 6 and len(data_files(f"{tmp_path}/index/postings")) == 64
+    terms = {f"name{n} syndrome": n for n in range(5)}
+    unknown = [f"{letter}{n}x syndrome" for letter in "abcdefghijkl" for n in range(0, 1200, 7)]
+    listed = frame(session, "term string", zip([*terms, *unknown]))
+    with shuffled_rows("pmid") as shuffled, scanned_rows("postings") as scanned:
+        assert dict(rows(materialize(search.find_in_index(listed, index.postings)))) == terms
+    assert len(unknown) > 2000 and sum(scanned) <= index.postings().count() / 4
     assert max(shuffled) <= 10
 
 

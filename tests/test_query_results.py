@@ -42,6 +42,7 @@ def _cover(folder):
 
 EXPECTED = {
     catalog.merge_catalog_hits: catalog_sql.MERGED,
+    catalog.merge_next_day: catalog_sql.MERGED,
     catalog.live_catalog: catalog_sql.LIVE_CATALOG,
     catalog.catalog_by_date: catalog_sql.CATALOG_BY_DATE,
     catalog.merge_all_columns: brute_force.all_merged_fields,
@@ -70,12 +71,16 @@ EXPECTED = {
     packages.sync_plan: packages_sql.SYNC_PLAN,
     packages.mirror_audit: packages_sql.MIRROR_PROBLEMS,
     packages.unpack_packages: brute_force.members,
+    packages.unpack_schedule: packages_sql.UNPACK_SCHEDULE,
     packages.latest_member: brute_force.latest_members,
     packages.scan_manifests: brute_force.manifest_lines,
     packages.package_audit: brute_force.package_audit,
     packages.sync_mirror: brute_force.synced_files,
     packages.replaced_snapshots: brute_force.rebuilt_files,
     packages.sync_outcomes: brute_force.sync_outcomes,
+    packages.resync_outcomes: brute_force.waiting_packages,
+    packages.sync_file_tree: brute_force.synced_tree,
+    packages.export_recent_articles: brute_force.recent_exports,
     packages.sync_changes: brute_force.sync_changes,
     packages.verify_sync: brute_force.sync_report,
     packages.daily_catalog_refresh: brute_force.refreshed_catalog,
@@ -129,6 +134,8 @@ EXPECTED = {
     ontology.disorder_ancestors: brute_force.ancestors,
     ontology.disorder_rollup: brute_force.rollup,
     ontology.vocabulary_to_corpus: brute_force.ontology_corpus,
+    ontology.tag_disease_mentions: brute_force.mentions,
+    article_sets.restore_article_sets: brute_force.restored_sets,
     article_sets.first_copies: _first_copies,
     article_sets.set_membership: brute_force.membership,
     article_sets.pending_sets: brute_force.pending_sets,
@@ -169,7 +176,7 @@ def test_large_scale_plans_on_the_sample_tables(large_scale, sample_tables):
     def compare(query):
         assert_result(query(large_scale, sample_tables), sample_tables, EXPECTED[query])
 
-    with_salts_or_shelves = [
+    with_salts_or_bitmaps = [
         packages.sync_merge_export,
         search.search_count_prune_fetch,
         search.update_search_index,
@@ -179,8 +186,8 @@ def test_large_scale_plans_on_the_sample_tables(large_scale, sample_tables):
         hit_lists.hit_list_overlap,
         article_sets.compaction_savings,
     ]
-    with ThreadPoolExecutor(len(with_salts_or_shelves)) as pool:
-        list(pool.map(compare, with_salts_or_shelves))
+    with ThreadPoolExecutor(len(with_salts_or_bitmaps)) as pool:
+        list(pool.map(compare, with_salts_or_bitmaps))
 
 
 @pytest.mark.parametrize(

@@ -4,11 +4,13 @@ import os
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from litcurate.queries import catalog_sql, search_sql
+from litcurate.sinks.parts import FULL, live_parts
 from litcurate.streaming import jobs
 from litcurate.streaming.articles import ArticleSetStream, PackageStream
 from tests import brute_force
@@ -26,13 +28,14 @@ from tests.support import (
 
 
 @pytest.fixture
-def feed(odd_tables, tmp_path):
+def feed(spark, odd_tables, tmp_path):
     """Deliver tables in three shuffled pieces, and stop the job after it has written the second.
 
-    Spark has not recorded that batch by then, so the restart gets it a second time.
+    Spark has not recorded that batch by then, so the restart gets it a second time. A last run
+    finds nothing new, and a job that `compacts` must then give the same rows from its new folders.
     """
 
-    def run(job, last_table, *tables):
+    def run(job, last_table, *tables, compacts=False):
         inboxes = [f"{tmp_path}/{table}" for table in tables]
         for piece in range(3):
             for table, inbox in zip(tables, inboxes):
@@ -47,13 +50,17 @@ def feed(odd_tables, tmp_path):
         written = sorted(tmp_path.glob("out/**/*.parquet"))
         result = job(*inboxes, f"{tmp_path}/out")
         assert sorted(tmp_path.glob("out/**/*.parquet")) == written
+        if compacts:
+            assert rows(job(*inboxes, f"{tmp_path}/out", compact=True)) == rows(result)
+            (part,) = live_parts(spark, f"{tmp_path}/out/{last_table}")
+            assert part.kind == FULL
         return result
 
     return run
 
 
 def test_catalog(spark, feed, odd_tables):
-    catalog = feed(lambda *paths: jobs.follow_catalog(spark, *paths), "catalog", "manifest_rows")
+    catalog = feed(partial(jobs.follow_catalog, spark), "catalog", "manifest_rows", compacts=True)
     columns = "pmid manifest_path line_no accession_id article_file license article_path".split()
     assert_same_rows(rows(catalog, *columns), sql_rows(odd_tables, catalog_sql.LIVE_CATALOG))
 
@@ -76,14 +83,15 @@ def test_a_late_older_manifest_file_revives_nothing(spark, tmp_path):
 def test_merged_result_also_ignores_lines_delivered_twice(spark, feed, odd_tables, tmp_path):
     write_table(tmp_path / "hit_rows", "hit_rows", table_rows(odd_tables, "hit_rows")[:9], "twice")
     merged = feed(
-        lambda *paths: jobs.follow_merged(spark, *paths), "merged", "manifest_rows", "hit_rows"
+        partial(jobs.follow_merged, spark), "merged", "manifest_rows", "hit_rows", compacts=True
     )
     assert_same_rows(merged.collect(), sql_rows(odd_tables, catalog_sql.MERGED))
 
 
 def test_retraction_alerts(spark, feed, odd_tables):
-    def job(inbox, output):
-        return jobs.follow_retractions(spark, inbox, f"{odd_tables}/hit_rows.parquet", output)
+    def job(inbox, output, **options):
+        hits = f"{odd_tables}/hit_rows.parquet"
+        return jobs.follow_retractions(spark, inbox, hits, output, **options)
 
     notices = defaultdict(list)
     for line in table_rows(odd_tables, "manifest_rows"):
@@ -94,7 +102,7 @@ def test_retraction_alerts(spark, feed, odd_tables):
         for name, pmids in brute_force.hit_lists(odd_tables).items()
         for pmid in pmids & notices.keys()
     ]
-    assert_same_rows(feed(job, "alerts", "manifest_rows").collect(), expected)
+    assert_same_rows(feed(job, "alerts", "manifest_rows", compacts=True).collect(), expected)
 
 
 def test_an_alert_batch_shuffles_only_the_hits_of_retracted_articles(large_scale, tmp_path):
@@ -116,7 +124,7 @@ def test_landing_monitor(spark, feed, odd_tables):
 
 
 def test_packages(spark, feed, odd_tables, tmp_path):
-    members = feed(lambda *paths: jobs.follow_packages(spark, *paths), "members", "packages")
+    members = feed(partial(jobs.follow_packages, spark), "members", "packages", compacts=True)
     assert_same_rows(
         rows(members, "grp", "article_file", "manifest_name", "size_bytes", "sha256"),
         [member[:-1] for member in brute_force.latest_members(odd_tables)],
@@ -140,8 +148,9 @@ def test_article_sets(spark, feed, odd_tables, tmp_path):
 
 
 def test_standing_searches(spark, feed, odd_tables):
-    def job(inbox, output):
-        return jobs.follow_searches(spark, inbox, f"{odd_tables}/query_terms.parquet", output)
+    def job(inbox, output, **options):
+        terms = f"{odd_tables}/query_terms.parquet"
+        return jobs.follow_searches(spark, inbox, terms, output, **options)
 
-    hits = feed(job, "hits", "abstracts")
+    hits = feed(job, "hits", "abstracts", compacts=True)
     assert_same_rows(rows(hits, "term", "pmid"), sql_rows(odd_tables, search_sql.ALTERNATIVE_HITS))

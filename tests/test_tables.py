@@ -5,23 +5,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from litcurate import scratch
+from litcurate import scratch, sizing
 from litcurate.filesystem import exists
-from litcurate.operators.ranking import last_per_key
 from litcurate.session import run_together
-from litcurate.sinks import parts, tables
-from litcurate.sinks.tables import Table, load_table, save_table
-from tests.support import frame, rows
+from litcurate.sinks import parts
+from litcurate.sinks.tables import BucketedTable, Table, load_table, save_table
+from tests.support import frame, physical_plan, rows
 
 SCHEMA = "key string, version int"
 
 
-def keyed_table(spark, folder):
-    return Table(
-        spark, str(folder), SCHEMA, lambda table: last_per_key(table, ["key"], ["version"])
-    )
-
-
 def test_an_unwritten_table_is_empty_and_typed(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/none", SCHEMA)
     assert (table.last_run(), rows(table.read())) == (0, [])
@@ -35,14 +28,14 @@ def test_a_table_can_be_replaced_by_what_is_read_from_it(spark, tmp_path):
     save_table(first.withColumn("version", F.col("version") + 1), str(tmp_path))
     assert rows(load_table(spark, str(tmp_path))) == [("a", 2)]
     assert rows(first) == [("a", 1)]
-    assert parts.superseded_parts(spark, str(tmp_path)) == [f"{tmp_path}/00000001-001-full"]
+    assert parts.superseded_parts(spark, str(tmp_path)) == [f"{tmp_path}/part=00000001-001-full"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
-    stored = table.append(frame(spark, SCHEMA, [("a", 1)]))
+    table.append(frame(spark, SCHEMA, [("a", 1)]))
     with pytest.raises(PySparkException):
-        table.replace(stored.withColumn("version", F.col("key").cast("int")))
+        table.replace(table.read().withColumn("version", F.col("key").cast("int")))
     assert rows(table.read()) == [("a", 1)]
     table.append(frame(spark, SCHEMA, [("b", 1)]))
     assert (table.last_run(), rows(table.read())) == (2, [("a", 1), ("b", 1)])
@@ -56,29 +49,31 @@ def test_a_second_attempt_replaces_the_first(spark, tmp_path):
     assert rows(table.read(through=1)) == [("a", 1)]
 
 
-def test_upserts_resolve_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 3)
-    table = keyed_table(spark, tmp_path)
-    for version in (2, 5, 1, 3):
-        table.upsert(frame(spark, SCHEMA, [("a", 0), ("a", version), (f"k{version}", version)]))
-    assert rows(table.read()) == [("a", 5), ("k1", 1), ("k2", 2), ("k3", 3), ("k5", 5)]
-    assert [part.kind for part in parts.live_parts(spark, table.path)] == [parts.FULL, parts.ADD]
-
-
-def test_compaction_leaves_a_large_part_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 3)
-    table = keyed_table(spark, tmp_path)
-    table.append(frame(spark, SCHEMA, [(f"k{n}", 0) for n in range(20_000)]))
-    for version in range(1, 6):
-        table.upsert(frame(spark, SCHEMA, [("k0", version), (f"k{version}", version)]))
-    live = parts.live_parts(spark, table.path)
-    assert [(part.first_run, part.run) for part in live] == [(1, 1), (2, 5), (6, 6)]
-    assert rows(table.read().where("version > 0")) == [(f"k{n}", n or 5) for n in range(6)]
-    assert len(parts.superseded_parts(spark, table.path)) == 6
+def test_spark_prunes_the_partitions_of_all_writes(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/a b", SCHEMA, partition_by="key")
+    for version in (1, 2):
+        table.append(frame(spark, SCHEMA, [("007", version), ("b", version)]))
+    table.append(frame(spark, SCHEMA, []))
+    chosen = table.read().where("key = '007'")
+    assert rows(chosen, "key", "version") == [("007", 1), ("007", 2)]
+    assert "PartitionFilters: [isnotnull(key" in physical_plan(chosen)
     with pytest.raises(ValueError, match="several parts"):
         load_table(spark, table.path)
 
 
+def test_a_bucketed_table_keeps_the_buckets_of_its_first_write(spark, tmp_path):
+    for version, buckets in enumerate(["3", "5"]):
+        session = spark.newSession()
+        session.conf.set(sizing.BUCKETS_SETTING, buckets)
+        table = BucketedTable(session, f"{tmp_path}/it's 100%", SCHEMA, "key")
+        with pytest.raises(PySparkException):
+            table.append(frame(session, SCHEMA, [("a", 1)]).withColumn("version", F.lit(1) / 0))
+        table.append(frame(session, SCHEMA, [(key, version) for key in "abcdefg"]))
+    counted = table.read().groupBy("key").count()
+    assert rows(counted) == [(key, 2) for key in "abcdefg"]
+    assert "Exchange" not in physical_plan(counted) and "out of 3" in physical_plan(counted)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     (file,) = scratch.materialize(spark.range(1).coalesce(1)).inputFiles()
     assert Path(scratch.shared_folder(spark).removeprefix("file:")).as_posix() in file
