@@ -2,11 +2,15 @@
 
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the corpus tables. All but
 the last return the rows of `docs` that they keep, unchanged. Empty input gives empty output, and
-other columns pass through under any name.
+other columns pass through under any name. A text is never divided, so a task's memory follows its
+longest text.
 """
 
 import argparse
+import hashlib
+import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +18,31 @@ from pyspark.sql import functions as F
 from litcurate.llm.decontamination import drop_contaminated
 from litcurate.llm.documents import keep_documents, read_table, whole_text
 from litcurate.llm.exact_duplicates import find_copies
-from litcurate.llm.language import drop_unidentified, fit_languages
+from litcurate.llm.language import LanguageModel, drop_unidentified, fit_languages
 from litcurate.llm.near_duplicates import find_near_duplicates
-from litcurate.llm.pieces import encode_pieces
+from litcurate.llm.pieces import encode_pieces, model_path
 from litcurate.scratch import discarding_scratch, new_folder
 from litcurate.session import build_session
-from litcurate.sinks.parts import last_run
-from litcurate.sinks.tables import Table, load_table
+from litcurate.sinks.parts import last_run, read_note, write_note
+from litcurate.sinks.tables import load_table, save_table
 
+log = logging.getLogger(__name__)
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not clearly in any labelled language.
 
-    A null `lang` only keeps a row from teaching the model. If no row has one, none is kept.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: str | None = None
+) -> DataFrame:
+    """Drop the texts that are null, have no letter, or are not clearly in any known language.
+
+    The languages are those of the `model` saved at a path, or else are learned from the rows that
+    have a `lang`. If there are none, no language can be doubted: the texts with a letter all stay,
+    and a warning says so.
     """
-    return drop_unidentified(docs, fit_languages(docs))
+    languages = LanguageModel.load(spark, model) if model else fit_languages(docs)
+    if languages.languages:
+        return drop_unidentified(docs, languages)
+    log.warning("no language is known, so only the texts without a letter are dropped")
+    return docs.where(whole_text().rlike(r"\p{L}"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,36 +79,51 @@ STAGES = [
 ]
 
 
-def _run_number(spark: SparkSession, sf_dir: str, output: str) -> int:
-    """The number of the last run if it had the same input files, and otherwise the next one."""
+def _files_digest(table: DataFrame) -> int:
+    """A number that changes when a file of the table is added, removed or written again."""
     file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
-    docs, items = (
-        read_table(spark, sf_dir, table).select(file.alias("file"))
-        for table in ("documents", "benchmark")
-    )
-    (fingerprint,) = docs.union(items).distinct().agg(F.zeroifnull(F.bit_xor("file"))).first()
-    inputs = Table(spark, f"{output}/inputs", "fingerprint long")
-    if inputs.read().first() != (fingerprint,):
-        inputs.replace(spark.range(1).select(F.lit(fingerprint).alias("fingerprint")))
-    return inputs.last_run()
+    files = table.select(file.alias("file")).distinct()
+    return files.agg(F.zeroifnull(F.bit_xor("file"))).first()[0]
+
 
+def _sources(spark: SparkSession, sf_dir: str, language_model: str | None) -> dict[str, list]:
+    """Per stage, digests of what it reads besides the result of the stage before it."""
+    first = [read_table(spark, sf_dir, "documents")]
+    if language_model:
+        first.append(load_table(spark, language_model))
+    return {
+        STAGES[0][0]: list(map(_files_digest, first)),
+        "decontamination": [_files_digest(read_table(spark, sf_dir, "benchmark"))],
+        "sentencepiece": [hashlib.sha256(Path(model_path()).read_bytes()).hexdigest()],
+    }
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, language_model: str | None = None
+) -> DataFrame:
     """Apply the stages to the table `documents`, and return the last one's result.
 
+    A corpus in which no text has a `lang` needs the path of a saved `language_model`, and is
+    refused without one.
+
     Each result is written as the Parquet table `output/STAGE`, by default in the shared folder, and
-    read again, so a lost executor costs at most one stage's tasks. After a stop, the same call with
-    the same `output` skips the finished stages, unless an input file has changed.
+    read again, so a lost executor costs at most one stage's tasks. The same call with the same
+    `output` starts at the first stage that is unfinished, or whose input files or model changed.
     """
-    number = _run_number(spark, sf_dir, output) if output else 1
-    output = output or new_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
+    texts = docs.dropna(subset=["text"])
+    if not language_model and texts.dropna(subset=["lang"]).isEmpty() and not texts.isEmpty():
+        raise ValueError("no text has a lang to learn from; give a saved language model")
+    sources = _sources(spark, sf_dir, language_model) if output else {}
+    output, made_from = output or new_folder(spark, "pipeline"), []
     for name, stage in STAGES:
-        path = f"{output}/{name}"
-        if last_run(spark, path) != number:
+        path, note = f"{output}/{name}", f"{output}/made_from/{name}"
+        made_from += sources.get(name, [])
+        if read_note(spark, note) != [last_run(spark, path), *made_from]:
+            options = {"model": language_model} if stage is keep_known_languages else {}
             with discarding_scratch(spark):
-                result = stage(spark, docs, sf_dir)
-                Table(spark, path, result.schema).replace(result, number)
+                save_table(stage(spark, docs, sf_dir, **options), path)
+            write_note(spark, note, [last_run(spark, path), *made_from])
         docs = load_table(spark, path)
     return docs
 
@@ -105,9 +134,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="the folder that gets a table per stage")
+    parser.add_argument("--language-model", help="a saved model, for a corpus without labels")
     arguments = parser.parse_args(argv)
     spark = build_session("litcurate corpus pipeline", arguments.master)
-    run(spark, arguments.data_dir, arguments.output)
+    run(spark, arguments.data_dir, arguments.output, arguments.language_model)
     for name, _ in STAGES:
         print(name, load_table(spark, f"{arguments.output}/{name}").count())
 
