@@ -6,12 +6,12 @@ no more than the linear part.
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from itertools import cycle, pairwise
-from typing import BinaryIO
+from typing import NamedTuple
 
 import numpy as np
 
@@ -72,23 +72,16 @@ class FactorizationMachine:
         return by_bias, np.array(slopes)
 
 
-class Examples:
-    """Pairs of features and a label. The features wait in an empty `file` that is given, so that
-    only one batch of them is in memory."""
+class Examples(NamedTuple):
+    """The features of each example, and its label."""
 
-    def __init__(self, examples: Iterable[tuple[np.ndarray, int]], file: BinaryIO) -> None:
-        offsets, labels = [0], []
-        for features, label in examples:
-            file.write(features.astype(np.int32).tobytes())
-            offsets.append(offsets[-1] + len(features))
-            labels.append(label)
-        self._file, self._offsets, self.labels = file, np.array(offsets), np.array(labels)
+    features: list[np.ndarray]
+    labels: np.ndarray
 
     def read(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and the features of a run of examples."""
-        offsets, width = self._offsets[first : end + 1] - self._offsets[first], np.int32().itemsize
-        self._file.seek(width * self._offsets[first])
-        return offsets, np.frombuffer(self._file.read(width * offsets[-1]), np.int32)
+        run = [np.empty(0, np.int32), *self.features[first:end]]
+        return np.cumsum(list(map(len, run))), np.concatenate(run)
 
 
 class _Adam:

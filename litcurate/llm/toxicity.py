@@ -2,11 +2,13 @@
 
 A term is a lower-case word or its first letters, which carry over to its other forms. Beside the
 weight of each term, the machine learns what two terms mean together, such as a slur that is only
-one next to the name of a group. Every term of the examples has a weight and factors of its own:
-in a table of shared cells, a long text would hit the cell of an insult by chance.
+one next to the name of a group.
+
+Every term counts, yet the model has a fixed greatest size of about 9 MB. The most telling and most
+frequent terms get a weight and factors of their own, and all others share hashed cells. If all
+terms shared cells, a long text would hit the cell of an insult by chance.
 """
 
-import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -34,8 +36,11 @@ from litcurate.sinks.tables import load_table, save_table
 
 THRESHOLD = 0.7
 STEM_LENGTHS = (4, 5, 6)
-# The machine is fitted on at most this many distinct labelled texts.
+# The machine is fitted on at most this many distinct labelled texts, of about this many bytes.
 MAX_EXAMPLES = 50_000
+MAX_EXAMPLE_BYTES = 128 << 20
+OWN_CELLS = 1 << 18
+SHARED_CELLS = 1 << 16
 
 _HASH_BITS = 44
 _EXAMPLES_PER_FETCH = 8192
@@ -43,7 +48,7 @@ _EXAMPLES_PER_FETCH = 8192
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that the machine knows, in the order of its features."""
+    """The hashes of the terms that are the machine's first features; the shared cells follow."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -51,7 +56,7 @@ class ToxicityModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, as a table of one row, in place of any earlier one at `path`."""
         parameters = self.machine.parameters
-        rows = as_lists(len(self.terms) * np.arange(len(parameters) + 1), parameters.ravel())
+        rows = as_lists(parameters.shape[1] * np.arange(len(parameters) + 1), parameters.ravel())
         columns = {
             "terms": as_lists(offsets_of([len(self.terms)]), self.terms),
             "bias": [self.machine.bias],
@@ -76,12 +81,12 @@ def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
 class TermReader:
     """Finds the hashed terms of a slice of texts, as pairs of a text's number and a term."""
 
-    def __init__(self, known_terms: np.ndarray | None = None) -> None:
+    def __init__(self, own_terms: np.ndarray | None = None) -> None:
         self._letters, self._hasher = LetterReader(), SubstringHasher()
-        self._known = None if known_terms is None else pd.Index(known_terms)
+        self._own = None if own_terms is None else pd.Index(own_terms)
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct terms: as hashes, or else as places among the known terms."""
+        """Each text's distinct terms: as hashes, or else as features of a machine."""
         offsets, codes = self._letters.read(texts)
         spaces = np.flatnonzero(codes == SPACE)
         is_word = np.diff(spaces) > 1
@@ -95,9 +100,10 @@ class TermReader:
         owners, starts, ends = map(np.concatenate, zip(*terms))
         hashes = self._hasher.between(self._hasher.prefix_sums(codes), starts - 1, ends)
         values = (hashes >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
-        if self._known is not None:
-            values = self._known.get_indexer(values)
-        return _distinct_pairs(owners[values >= 0], values[values >= 0])
+        if self._own is not None:
+            places = self._own.get_indexer(values)
+            values = np.where(places >= 0, places, len(self._own) + values % SHARED_CELLS)
+        return _distinct_pairs(owners, values)
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +132,13 @@ def _distinct_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _drawn_terms(labelled: DataFrame, texts: int, toxic: int) -> list[np.ndarray]:
-    """Every term of the drawn texts, in how many of them it stands, and its evidence: the
-    log-likelihood that knowing of it gains over all labelled texts."""
+def _own_terms(labelled: DataFrame, texts: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of the drawn texts that get their own cells, and their evidence: the log-likelihood
+    that knowing of one gains over all labelled texts.
+
+    Chance gives the best of n terms about log n. More counts for no more, so that the words of a
+    much edited text neither crowd out the others nor escape their penalty.
+    """
     counts = (
         for_python(in_parallel(labelled.select("text", "toxic", "drawn")))
         .mapInArrow(_term_counts, "term long, texts long, toxic long, drawn long")
@@ -138,14 +148,23 @@ def _drawn_terms(labelled: DataFrame, texts: int, toxic: int) -> list[np.ndarray
     with_term = _log_likelihood(F.col("toxic"), F.col("texts"))
     without_term = _log_likelihood(toxic - F.col("toxic"), texts - F.col("texts"))
     evidence = with_term + without_term - _log_likelihood(F.lit(toxic), F.lit(texts))
-    terms = counts.where("drawn > 0").select("term", "drawn", evidence.alias("evidence"))
-    return [np.array(column) for column in terms.toArrow().sort_by("term").columns]
+    terms, found = measure(
+        counts.where("drawn > 0").withColumn("evidence", evidence), terms=F.count("*")
+    )
+    terms = terms.withColumn("evidence", F.least("evidence", F.log1p(F.lit(found["terms"]))))
+    own = terms.orderBy((F.col("evidence") + F.log("drawn")).desc(), "term").limit(OWN_CELLS)
+    return tuple(map(np.array, own.select("term", "evidence").toArrow().sort_by("term").columns))
+
+
+def _draws(labelled: DataFrame, max_examples: int, max_bytes: int) -> np.ndarray:
+    """The smallest draws, in order, until their texts are so many or have so many bytes."""
+    first = labelled.select("draw", "bytes").orderBy("draw").limit(max_examples).toArrow()
+    draws, sizes = map(np.array, first.columns)
+    return draws[offsets_of(sizes)[:-1] < max_bytes]
 
 
-def _drawn_examples(
-    labelled: DataFrame, draws: np.ndarray, terms: np.ndarray
-) -> Iterator[tuple[np.ndarray, int]]:
-    """The features and the label of each drawn text, in the order of the sorted `draws`."""
+def _drawn_examples(labelled: DataFrame, draws: np.ndarray, terms: np.ndarray) -> Examples:
+    """The drawn texts, in the order of the sorted `draws`."""
 
     def prepare():
         reader = TermReader(terms)
@@ -159,20 +178,13 @@ def _drawn_examples(
 
     sample = annotate(labelled.where("drawn = 1"), "features array<int>", prepare)
     sample = materialize(sample.select("draw", "toxic", "features"))
+    examples, labels = [], []
     for first in range(0, len(draws), _EXAMPLES_PER_FETCH):
         bounds = draws[first : first + _EXAMPLES_PER_FETCH][[0, -1]].tolist()
         fetched = sample.where(F.col("draw").between(*bounds)).toArrow().sort_by("draw")
-        for features, toxic in zip(fetched["features"], fetched["toxic"]):
-            yield features.values.to_numpy(), toxic.as_py()
-
-
-def _doubts(evidence: np.ndarray) -> np.ndarray:
-    """How far each term may owe its evidence to chance, between 0 and 1.
-
-    Chance gives the best of n terms about log n. More counts for no more, so that the words of a
-    much edited text keep a penalty.
-    """
-    return 1 / (1 + np.minimum(evidence, np.log1p(len(evidence)), dtype=np.float32)) ** 2
+        examples += [own.values.to_numpy() for own in fetched["features"]]
+        labels += fetched["toxic"].to_pylist()
+    return Examples(examples, np.array(labels))
 
 
 def fit_toxicity(
@@ -182,38 +194,47 @@ def fit_toxicity(
     rank: int = 4,
     weight_penalty: float = 6.0,
     factor_penalty: float = 10.0,
+    max_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` marks with `toxic` 0 or 1; others are skipped.
 
     Copies of a text count once, and a text with contradicting labels counts as toxic. The machine
-    is fitted locally on all terms of at most `max_examples` texts, drawn by their hash. The more
-    evidence all labelled texts give for a term, the less it is penalised, so that chance words of a
-    few toxic texts explain nothing. Without any label the model scores every text 0.5.
+    is fitted locally on a sample that is drawn by hash and ends at `max_examples` texts or once it
+    has `max_bytes`, which together bound the memory. The more evidence all labelled texts give for
+    a term, the less it is penalised, so that chance words of a few toxic texts explain nothing.
+    Without any label, as for an empty table, the model scores every text 0.5.
     """
-    with discarding_scratch(docs.sparkSession), tempfile.TemporaryFile() as file:
+    with discarding_scratch(docs.sparkSession):
+        facts = {"draw": F.xxhash64("text"), "bytes": F.octet_length("text")}
         labelled, totals = measure(
-            _distinct_labelled(docs, labels).withColumn("draw", F.xxhash64("text")),
+            _distinct_labelled(docs, labels).withColumns(facts),
             texts=F.count("*"),
             toxic=F.zeroifnull(F.sum("toxic")),
         )
-        draws = np.array(labelled.select("draw").orderBy("draw").limit(max_examples).toArrow()[0])
+        draws = _draws(labelled, max_examples, max_bytes)
         is_drawn = F.col("draw") <= int(max(draws, default=0))
         labelled = labelled.withColumn("drawn", is_drawn.cast("int"))
-        terms, frequencies, evidence = _drawn_terms(labelled, **totals)
-        examples = Examples(_drawn_examples(labelled, draws, terms), file)
-
-        # Factors of 1/n on a text's n terms would learn it by heart for 1/n of the penalty. So a
-        # term pays up to n times more, the rarer it is and the more doubtful than the best one.
-        doubts, terms_per_text = _doubts(evidence), frequencies.sum() / max(len(draws), 1)
-        surcharges = terms_per_text * (doubts - doubts.min(initial=1)) / frequencies
-        penalties = [weight_penalty * doubts, *[factor_penalty * (1 + surcharges)] * rank]
-        return ToxicityModel(terms, fit_machine(examples, np.array(penalties, np.float32)))
+        terms, evidence = _own_terms(labelled, **totals)
+        examples = _drawn_examples(labelled, draws, terms)
+
+    # How far each feature may owe its evidence to chance, between 0 and 1.
+    doubts = 1 / (1 + np.append(evidence, np.zeros(SHARED_CELLS))) ** 2
+    frequencies = np.zeros(len(doubts))
+    for features in examples.features:
+        frequencies[features] += 1
+    # Factors of 1/n on a text's n terms would learn it by heart for 1/n of the penalty. So a term
+    # pays up to n times more, the rarer it is and the more doubtful than the best one.
+    terms_per_text = frequencies.sum() / max(len(draws), 1)
+    surcharges = terms_per_text * (doubts - doubts.min()) / np.maximum(frequencies, 1)
+    penalties = [weight_penalty * doubts, *[factor_penalty * (1 + surcharges)] * rank]
+    return ToxicityModel(terms, fit_machine(examples, np.array(penalties, np.float32)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to every row the probability `score` that its whole text is toxic, from the text alone.
 
-    Null and empty texts get the score of a text without any known term. Nothing is shuffled.
+    Null and empty texts get the score of a text without any term. Nothing is shuffled, and a task's
+    memory follows its longest text.
     """
     terms, machine = model.terms, model.machine
 

@@ -1,12 +1,13 @@
 """The insults and the groups here are made-up words."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from litcurate.llm import queries
+from litcurate.llm import queries, toxicity
 from litcurate.llm.documents import SCHEMAS, is_held_out, read_table
 from litcurate.llm.factorization import FactorizationMachine
 from litcurate.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
@@ -45,6 +46,39 @@ def test_the_machine_adds_up_all_pairs_and_knows_its_gradient():
     assert machine.gradient(examples, features, labels)[1].ravel() == pytest.approx(measured)
 
 
+def plain_features(text, own_terms):
+    """The cells of each word, with a space on either side, and of its first four to six letters."""
+    for word in "".join(c if c.isalpha() else " " for c in text.lower()).split():
+        for term in [f" {word} ", *(f" {word[:n]}" for n in (4, 5, 6) if len(word) >= n)]:
+            digits = (ord(c) * 0x9E3779B97F4A7C15**place for place, c in enumerate(term))
+            hashed = sum(digits) % 2**64 >> 20
+            yield own_terms.get(hashed, len(own_terms) + hashed % toxicity.SHARED_CELLS)
+
+
+def test_scores_of_real_texts_equal_a_sum_over_all_pairs(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(toxicity, "OWN_CELLS", 3000)
+    docs, labels = (read_table(spark, sample_tables, table) for table in ("documents", "labels"))
+    fitted = fit_toxicity(docs, labels)
+    assert fitted.machine.parameters.shape[1] == 3000 + toxicity.SHARED_CELLS
+    noise = np.random.default_rng(0).normal(0, 0.05, fitted.machine.parameters.shape)
+    machine = FactorizationMachine(fitted.machine.bias, fitted.machine.parameters + noise)
+    own_terms = {term: place for place, term in enumerate(fitted.terms.tolist())}
+    weights, factors = machine.parameters[0], machine.parameters[1:].T
+    scored = score_toxicity(docs.where("n_chars < 250"), ToxicityModel(fitted.terms, machine))
+    assert scored.count() > 20
+    for text, score in rows(scored, "text", "score"):
+        cells = list(set(plain_features(text, own_terms)))
+        pairs = sum(factors[one] @ factors[other] for one, other in combinations(cells, 2))
+        logit = machine.bias + weights[cells].sum() + pairs
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+def test_an_insult_without_a_cell_of_its_own_still_counts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "OWN_CELLS", 0)
+    examples = [(prose(n, 10) + " zebbaq" * (n % 5 == 0), n % 5 == 0) for n in range(1000)]
+    assert held_out_accuracy(spark, examples) == 1
+
+
 def test_words_that_offend_only_together_need_the_factors(spark):
     draw, examples = random.Random(0), []
     for n in range(1200):
