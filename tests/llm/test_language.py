@@ -62,6 +62,12 @@ def test_held_out_documents_are_identified_and_teach_nothing(spark, sample_table
     assert_same_rows(queries.predicted_languages(spark, str(tmp_path)).collect(), found)
 
 
+def test_equally_likely_languages_go_to_the_first_by_name(spark):
+    lessons = documents(spark, [(n, "the cat", name) for n, name in enumerate(["zz", "aa", "mm"])])
+    found = identify_languages(lessons, fit_languages(lessons))
+    assert set(rows(found, "lang_pred", F.round("score", 3))) == {("aa", 0.333)}
+
+
 def test_the_end_of_a_long_text_counts(spark):
     docs = documents(spark, [(1, "the cat " * 50_000 + "die Katze " * 90_000)])
     model = fit_languages(documents(spark, LESSONS))

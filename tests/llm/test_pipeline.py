@@ -1,11 +1,16 @@
+from pathlib import Path
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from litcurate.llm import pieces
-from litcurate.llm.documents import SCHEMAS
+from litcurate.llm import pieces, queries_sql
+from litcurate.llm.documents import SCHEMAS, read_table
+from litcurate.llm.language import fit_languages
 from litcurate.scratch import materialize
-from tests.llm.corpora import odd_rows, prose
+from litcurate.sinks.tables import load_table
+from tests.llm import test_decontamination, test_exact_duplicates
+from tests.llm.corpora import odd_rows, prose, sample_rows, sql_rows
 from tests.support import rows, stopped_at, write_table
 
 CLEAN = {n: prose(n, 100) for n in range(5)}
@@ -34,6 +39,24 @@ def test_only_the_clean_documents_are_tokenized(spark, planted_tables):
     ]
 
 
+def test_the_sample_corpus_equals_the_chained_plain_versions(spark, sample_tables, tmp_path):
+    result = corpus_pipeline.run(spark, sample_tables, f"{tmp_path}/out")
+    table = rows(load_table(spark, f"{tmp_path}/out/language_id"))
+    assert len(table) > 0.98 * len(sample_rows(sample_tables))
+    copies = sorted(test_exact_duplicates.brute_force(table))
+    table = [row for row, copy in zip(table, copies, strict=True) if copy[-1]]
+    write_table(tmp_path, SCHEMAS["documents"], table, "documents")
+    components = sql_rows(tmp_path, queries_sql.NEAR_DUPLICATE_COMPONENTS)
+    table = [row for row, member in zip(table, components, strict=True) if member[-1]]
+    leaks = test_decontamination.brute_force(table, sample_rows(sample_tables, "benchmark"))
+    library = SentencePieceProcessor(model_file=pieces.model_path())
+    assert rows(result, "doc_id", "ids") == [
+        (doc_id, library.encode(text, add_eos=True))
+        for (doc_id, text, *_), (_, contaminated, *_) in zip(table, leaks)
+        if not contaminated
+    ]
+
+
 def test_a_stopped_run_goes_on_at_its_stage(spark, planted_tables, tmp_path, capsys):
     with stopped_at("decontamination"):
         corpus_pipeline.run(spark, planted_tables, str(tmp_path))
@@ -45,10 +68,34 @@ def test_a_stopped_run_goes_on_at_its_stage(spark, planted_tables, tmp_path, cap
 def test_changed_input_is_worked_through_again(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda spark, docs, sf_dir: docs)])
     write_table(tmp_path, SCHEMAS["benchmark"], [], "benchmark")
-    for docs in ([(1, "first")], [(1, "first"), (2, "second")], []):
+    for docs in ([(1, "first", "en")], [(1, "first", "en"), (2, "second", None)], []):
         write_table(tmp_path, SCHEMAS["documents"], docs, "documents")
         result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-        assert rows(result, "doc_id", "text") == docs
+        assert rows(result, "doc_id", "text", "lang") == docs
+
+
+def test_another_tokenizer_reruns_only_the_last_stage(spark, planted_tables, tmp_path, monkeypatch):
+    stages = [(name, lambda spark, docs, sf_dir: docs) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    # These stages never open the model, whose content is made up.
+    for content in ("one model", "one model", "another"):
+        Path(pieces.model_path()).write_text(content)
+        corpus_pipeline.run(spark, planted_tables, f"{tmp_path}/out")
+    assert [len(list(tmp_path.glob(f"out/{name}/*"))) for name, _ in stages] == [1, 1, 1, 1, 2]
+
+
+def test_an_unlabelled_corpus_needs_a_saved_model(spark, planted_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    raw = [(1, CLEAN[1]), (2, "η γάτα κάθισε στο χαλί " * 9), (3, "123"), (4, None)]
+    write_table(tmp_path, SCHEMAS["documents"], raw, "documents")
+    with pytest.raises(ValueError, match="saved language model"):
+        corpus_pipeline.run(spark, str(tmp_path))
+    fit_languages(read_table(spark, planted_tables, "documents")).save(spark, f"{tmp_path}/model")
+    kept = corpus_pipeline.run(spark, str(tmp_path), language_model=f"{tmp_path}/model")
+    assert rows(kept, "doc_id") == [(1,)]
+    docs = read_table(spark, str(tmp_path), "documents")
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,), (2,)]
 
 
 @pytest.mark.parametrize(

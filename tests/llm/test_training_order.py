@@ -1,10 +1,13 @@
+import hashlib
 import random
+import struct
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from xxhash import xxh64_intdigest
 
 from litcurate.llm import pieces, queries
 from litcurate.llm.feistel import FeistelPermutation
@@ -41,6 +44,41 @@ def documents_in(spark, folder, end):
     return [ids.tolist() for ids in np.split(stream, np.flatnonzero(stream == end)[:-1] + 1)]
 
 
+def plain_slot(value, size, key):
+    """Eight Feistel rounds with the SplitMix64 mixer, repeated until the value is in range."""
+    half = max(1, ((size - 1).bit_length() + 1) // 2)
+    left, right = divmod(value, 1 << half)
+    for round_key in struct.unpack("<8Q", hashlib.shake_256(key.encode()).digest(64)):
+        mixed = (right + round_key) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        left, right = right, left ^ mixed % (1 << half)
+    slot = right << half | left
+    return slot if slot < size else plain_slot(slot, size, key)
+
+
+def plain_shards(table, key):
+    """The bytes of the shards of ten sequences of 16 ids."""
+
+    def turn(row):
+        """Spark's hash of the key, the id and the tokens, as a signed number."""
+        digest = 42
+        for field in (key.encode(), struct.pack("<q", row[0]), np.array(row[1], "<u2").tobytes()):
+            digest = xxh64_intdigest(field, digest)
+        return (digest + 2**63) % 2**64
+
+    stream = [token for _, ids in sorted(table, key=turn) for token in ids]
+    sequences = np.array(stream + [END] * (-len(stream) % 16), "<u2").reshape(-1, 16)
+    slots = [plain_slot(number, len(sequences), key) for number in range(len(sequences))]
+    in_order = sequences[np.argsort(slots)]
+    return [in_order[first : first + 10].tobytes() for first in range(0, len(in_order), 10)]
+
+
+def test_the_shards_equal_a_plain_version(spark, tmp_path):
+    table = list(enumerate(token_lists(60, 1000)))
+    assert shard_bytes(write(spark, table, tmp_path)) == plain_shards(table, "key")
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 5, 16, 17, 1000, 4097])
 def test_the_permutation_is_one_to_one_and_can_be_undone(size):
     permutation, values = FeistelPermutation(size, "key"), np.arange(size)
