@@ -15,7 +15,7 @@ SALT = "_salt"
 # Only this many keys are salted, which bounds their broadcast. Any other key holds less than
 # this fraction of the rows and is joined as it is.
 MAX_HOT_KEYS = 4096
-# The names of up to this many partitions are broadcast. With more, all partitions are read.
+# The names of up to this many partitions are broadcast. With more, none is skipped.
 MAX_NAMED_PARTITIONS = 500_000
 
 _FILTER_WORDS = 1 << 21
@@ -134,14 +134,14 @@ def few_keys(wanted: DataFrame, key: str) -> Column | None:
 
 
 def partition_filter(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows whose `column` has a `wanted` value, or else all rows.
+    """A function that keeps the rows whose `column` has a `wanted` value.
 
     It is the join that Spark turns into dynamic partition pruning: of a table that is partitioned
     by the column, no other partition is opened.
     """
     names, found = measure(wanted.groupBy(column).count(), names=F.count("*"))
     if found["names"] > MAX_NAMED_PARTITIONS:
-        return lambda rows: rows
+        return lambda rows: measured_join(rows, names.select(column), [column], "left_semi")
     # Spark prunes only by a side that has a filter on some other column.
     named = F.broadcast(names.where("count > 0").select(column))
     return lambda rows: rows.join(named, column, "left_semi")

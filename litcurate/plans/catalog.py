@@ -21,6 +21,7 @@ from litcurate.operators.ranking import last_per_key
 from litcurate.plans.mirror import Mirror, find_mirror, sync_mirror
 from litcurate.session import run_together
 from litcurate.sinks.tables import BucketedTable, Table, save_table
+from litcurate.sizing import spread
 from litcurate.sources.inputs import is_table, read_input
 from litcurate.sources.manifests import (
     LINE_FIELDS,
@@ -110,7 +111,7 @@ def _catch_up(table: Table, parse: Callable[..., DataFrame], mirror: Mirror) ->
     since, synced = table.last_run(), mirror.last_run()
     landed, wiped = mirror.news(since) if since else (synced > 0, False)
     if landed or wiped:
-        fresh = parse(mirror.landed().where(F.col("run") > since), *_ORIGIN)
+        fresh = parse(spread(mirror.landed().where(F.col("run") > since)), *_ORIGIN)
         if wiped:
             table.replace(mirror.surviving(table.read()).unionByName(fresh), synced)
         else:

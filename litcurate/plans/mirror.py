@@ -1,9 +1,10 @@
 """Keep a local mirror of the server's full-text packages up to date."""
 
 import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.functions.packages import folder_name, mirror_path, path_group
@@ -24,8 +25,9 @@ from litcurate.sources.manifests import manifest_lines
 
 log = logging.getLogger(__name__)
 
-# An archive of fewer bytes, about those of a Parquet footer, shares its group's partition.
+# Archives of fewer bytes, about those of a Parquet footer, share a partition with some others.
 OWN_PARTITION_BYTES = 4096
+PACKAGES_PER_SHARED_PARTITION = 64
 
 _FILE_COLUMNS = ("file_path", "written_by", "size_bytes", "sha256")
 _MEMBER_KEY = ["file_path", "unpacked_in", "manifest_name", "member_no"]
@@ -59,12 +61,6 @@ def _newest(versions: DataFrame) -> DataFrame:
     return newest.withColumn("written_by", F.col("manifest_name"))
 
 
-def _partition(run: int) -> Column:
-    is_large = F.col("document_bytes") >= OWN_PARTITION_BYTES
-    owner = F.when(is_large, F.col("manifest_name")).otherwise(F.col("grp"))
-    return F.concat(F.lit(f"{run}-"), folder_name(owner))
-
-
 class Mirror:
     """A mirror kept as three tables, on top of the `seed` that it may have started with.
 
@@ -72,7 +68,7 @@ class Mirror:
     has the same rows without their content. `packages` is written last and holds each planned
     package's outcome and manifest. A member is part of the mirror only once its package is marked
     as landed there, and only until its group is next wiped. So a sync costs what it brings in, a
-    stop leaves no trace, and a wiped snapshot is a set of whole partitions that can be deleted.
+    stop leaves no trace, and a wiped snapshot is released as whole partitions.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -118,10 +114,14 @@ class Mirror:
         due = landing.chosen_packages(packages, plan.where("due"))
         wiped = plan.where("wipe").select("grp").distinct()
         if planned["unopened"]:
-            opened = self._unpack(landing.chosen_packages(packages, plan.where(is_unopened)), run)
+            unopened = landing.chosen_packages(packages, plan.where(is_unopened))
+            opened = self._unpack(unopened, planned["unopened"], run)
             facts = {name: F.coalesce(F.col("new")[name], name) for name in opened.columns[1:]}
             news = opened.select("manifest_name", F.struct(*facts).alias("new"))
             plan = plan.join(news, "manifest_name", "left").withColumns(facts)
+        elif self._inventory.last_run() == run:
+            # What a stopped attempt left must not count for this run.
+            self._inventory.append(self._inventory.read(0), run)
 
         if_landed = F.when(F.col("outcome") == LANDED, F.col("manifest_bytes"))
         outcomes, figures = observe(
@@ -213,24 +213,49 @@ class Mirror:
     def changes(self, run: int | None = None) -> DataFrame:
         """The article files that a sync, by default the last, added, changed or removed.
 
-        This reads the state before that sync, so ask before deleting what it superseded.
+        This reads the state before that sync, so ask before releasing what it replaced.
         """
         run = self.last_run() if run is None else run
         written = _newest(self._written(self.landed(run).where(F.col("run") == run), run))
         wiped = self.wiped_groups(run).where(F.col("wiped_in") == run)
         return file_changes(self.files(run - 1), written, wiped)
 
-    def released(self) -> DataFrame:
-        """`(folder, file_path, size_bytes)` for the rows of the partitions that nothing needs."""
-        through, package = self.last_run(), ["manifest_name", "unpacked_in"]
-        needed = self.landed().select(package).union(self._waiting().select(package))
-        in_use = lookup_join(self._inventory.read(through), needed, package, "semi")
-        members = with_folder(self._members.read(through))
-        unused = lookup_join(members, in_use.select("package").distinct(), ["package"], "anti")
-        path = mirror_path(F.col("grp"), F.col("article_file")).alias("file_path")
-        of_syncs = unused.select("folder", path, "size_bytes")
+    def release(self) -> DataFrame:
+        """Give up the members that nothing needs. Returns `(folder, file_path, size_bytes)` for the
+        rows of the partitions that can then be deleted, without a path for those that live on."""
+        package = ["manifest_name", "unpacked_in"]
+        needed = materialize(self.landed().select(package).union(self._waiting().select(package)))
+        self._forget_all_but(needed)
+        through = self.last_run()
+        in_use = self._inventory.read(through).select("package").distinct()
+        unused = lookup_join(with_folder(self._members.read(through)), in_use, ["package"], "anti")
+        marked = lookup_join(unused, needed.withColumn("moved", F.lit(True)), package, "left")
+        path = F.when(F.isnull("moved"), mirror_path(F.col("grp"), F.col("article_file")))
+        of_syncs = marked.select("folder", path.alias("file_path"), "size_bytes")
         return of_syncs.union(self.seed.released(self.wiped_groups()))
 
+    def _forget_all_but(self, needed: DataFrame) -> None:
+        """Strike the other packages from the inventory, in a run of its own that lands nothing.
+
+        The needed members of a partition that is shared with such a package get a new one.
+        """
+        run = self.last_run() + 1
+        listed = self._inventory.read(run - 1)
+        others = lookup_join(listed, needed, needed.columns, "anti")
+        given_up, found = measure(others.select("package").distinct(), partitions=F.count("*"))
+        if not found["partitions"]:
+            return
+        new_name = F.concat(F.lit(f"{run}-"), F.md5("package"))
+        among_them = partition_filter(given_up, "package")
+        moved, relisted = (
+            lookup_join(among_them(rows), needed, needed.columns).withColumn("package", new_name)
+            for rows in (self._members.read(run - 1), listed)
+        )
+        untouched = lookup_join(listed, given_up, ["package"], "anti")
+        self._members.append(moved, run)
+        self._inventory.replace(untouched.unionByName(relisted), run)
+        self._packages.append(self._packages.read(0), run)
+
     def _plan(self, listings: DataFrame, packages: DataFrame) -> DataFrame:
         """The packages to land, with what earlier syncs know of their archives.
 
@@ -282,13 +307,16 @@ class Mirror:
         last = packages.groupBy("grp").agg(F.max("run").alias("run"))
         return lookup_join(packages.where(F.col("outcome") != LANDED), last, ["grp", "run"])
 
-    def _unpack(self, packages: DataFrame, run: int) -> DataFrame:
-        """Store the members of some packages, which are hashed in passing; return the verdicts."""
+    def _unpack(self, packages: DataFrame, count: int, run: int) -> DataFrame:
+        """Store the members of `count` packages, hashing them in passing; return the verdicts."""
         facts = {"fingerprint": landing.fingerprint(packages), "unpacked_in": F.lit(run)}
-        members = parse_archives(
-            packages.withColumns(facts), ["manifest_name", *facts, "grp"], together="grp"
-        )
-        self._members.append(members.withColumn("package", _partition(run)), run)
+        lot = F.pmod(F.xxhash64("manifest_name"), math.ceil(count / PACKAGES_PER_SHARED_PARTITION))
+        keep = ["manifest_name", "grp", "lot", *facts]
+        members = parse_archives(packages.withColumns(facts | {"lot": lot}), keep, together="lot")
+        is_large = F.col("document_bytes") >= OWN_PARTITION_BYTES
+        name = F.when(is_large, folder_name(F.col("manifest_name"))).otherwise(F.hex("lot"))
+        package = F.concat(F.lit(f"{run}-"), name)
+        self._members.append(members.withColumn("package", package), run)
         self._inventory.append(self._members.last_written(), run)
         return verdicts(self._inventory.last_written(), "manifest_name", *facts)
 

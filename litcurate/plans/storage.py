@@ -24,7 +24,7 @@ def reclaim_space(spark: SparkSession, mirror: str) -> DataFrame:
     store = find_mirror(spark, mirror)
     if store is None:
         raise FileNotFoundError(f"no sync has written a mirror to {mirror}")
-    released = materialize(store.released())
+    released = materialize(store.release())
     figures = ("n_released", "released_bytes", "n_kept", "kept_bytes")
     facts = [
         space_by_group(released.dropna(subset=["file_path"]), *figures[:2]),
