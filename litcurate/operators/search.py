@@ -18,7 +18,7 @@ from litcurate.operators import corpus
 from litcurate.operators.joins import few_keys, lookup_join, prefilter
 from litcurate.operators.ranking import top_per_key
 from litcurate.scratch import materialize, measure
-from litcurate.sizing import broadcast_limit, row_bytes, spread
+from litcurate.sizing import broadcast_limit, reads_at_most, row_bytes, spread
 
 # How a term is read: one of the `*_clauses` functions.
 Syntax = Callable[[Column], Column]
@@ -29,6 +29,9 @@ IndexReader = Callable[[Callable[[DataFrame], DataFrame]], DataFrame]
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+# In an index of up to this size, skipping row groups and articles costs more than it saves.
+SMALL_INDEX_BYTES = 32 << 20
+
 _LONG_TEXT_BYTES = 8 << 10
 
 
@@ -117,16 +120,26 @@ class TermMatcher:
             return self._with_any(postings, self.tokens())
         return postings.where(is_wanted)
 
-    def of_candidates(self, postings: DataFrame) -> DataFrame:
-        """The `relevant` postings of the articles that hold an anchor, from one scan of all."""
+    def _of_candidates(self, postings: DataFrame) -> DataFrame:
+        """At least the `relevant` postings of the articles that hold an anchor, from one scan."""
+        if reads_at_most(postings, min(SMALL_INDEX_BYTES, broadcast_limit(postings.sparkSession))):
+            return self._with_any(postings, self.tokens())
         relevant = materialize(self.relevant(postings))
         anchors = self._with_any(relevant, self._anchored.select("token"))
         return prefilter(relevant, anchors, "pmid")
 
-    def match(self, articles: DataFrame, key: Sequence[str] = ("pmid",)) -> DataFrame:
+    def match_index(self, read_index: IndexReader) -> DataFrame:
+        """The (term, pmid) hits in a word index, which is scanned once. Of a large one, only the
+        terms' words in candidate articles are shuffled."""
+        return self.match(_as_articles(read_index(self._of_candidates))).drop("clauses")
+
+    def match(
+        self, articles: DataFrame, key: Sequence[str] = ("pmid",), passing: Column | None = None
+    ) -> DataFrame:
         """One row per `term` and matching tokenized article, with the term's `clauses`.
 
-        The `key` columns tell the articles apart.
+        The `key` columns tell the articles apart. A row for which `passing` holds is not searched
+        but comes out once, with a null term, so that one pass can give both hits and other news.
         """
         words = F.col("words")
         # An article that holds both anchors of a term counts under the first.
@@ -134,7 +147,8 @@ class TermMatcher:
         is_hit = ~counted & satisfies(words, F.col("clauses"))
         # As a filter this test would become part of the join and take it out of code generation.
         term = F.explode(F.when(is_hit, F.array("term"))).alias("term")
-        candidates = self._candidates(articles.withColumn("words", _shortened(words)), key)
+        shortened = articles.withColumn("words", _shortened(words))
+        candidates = self._candidates(shortened, key, passing)
         return candidates.select(term, "clauses", *articles.drop("words").columns)
 
     def _with_any(self, postings: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -143,13 +157,21 @@ class TermMatcher:
             return postings.join(F.broadcast(tokens), "token", "left_semi")
         return prefilter(postings, tokens, "token")
 
-    def _candidates(self, articles: DataFrame, key: Sequence[str]) -> DataFrame:
-        token = corpus.distinct_tokens()
+    def _candidates(
+        self, articles: DataFrame, key: Sequence[str], passing: Column | None
+    ) -> DataFrame:
+        token, anchored = corpus.distinct_tokens(), self._anchored
+        if passing is not None:
+            # No text has the empty token. It leads to a nameless term that asks for nothing.
+            nameless = anchored.sparkSession.range(1).selectExpr("'' token", "array() clauses")
+            anchored = anchored.unionByName(nameless, allowMissingColumns=True)
+            words = F.when(passing, text.join_tokens(F.lit(""))).otherwise(F.col("words"))
+            articles = articles.withColumn("words", words)
         if self._bytes <= broadcast_limit(articles.sparkSession):
-            return articles.select("*", token).join(F.broadcast(self._anchored), "token")
+            return articles.select("*", token).join(F.broadcast(anchored), "token")
         articles = materialize(articles)
-        anchors = prefilter(articles.select(*key, token), self._anchored, "token")
-        candidates = lookup_join(materialize(anchors), self._anchored, ["token"])
+        anchors = prefilter(articles.select(*key, token), anchored, "token")
+        candidates = lookup_join(materialize(anchors), anchored, ["token"])
         return lookup_join(materialize(candidates), articles, key)
 
 
@@ -183,20 +205,6 @@ def _as_articles(postings: DataFrame) -> DataFrame:
     return postings.groupBy("pmid").agg(text.join_tokens(F.collect_list("token")).alias("words"))
 
 
-def find_in_index(
-    terms: DataFrame,
-    read_index: IndexReader,
-    syntax: Syntax = alternative_clauses,
-) -> DataFrame:
-    """The (term, pmid) hits of all terms in a word index.
-
-    The index is scanned once, and only the terms' words in candidate articles are shuffled.
-    """
-    matcher = TermMatcher(terms, syntax)
-    postings = read_index(matcher.of_candidates)
-    return matcher.match(_as_articles(postings)).drop("clauses")
-
-
 def _pieces(articles: DataFrame, step: int, overlap: int) -> DataFrame:
     """The spaced tokens of each text `field`, cut every `step` bytes into overlapping pieces."""
     spaced = text.spaced_tokens(F.col("text")).cast("binary")

@@ -11,7 +11,7 @@ from litcurate.plans.catalog import DailyCatalog
 from litcurate.plans.indexes import AbstractArchive, CitationIndex, WordIndex
 from litcurate.plans.merge import copy_full_texts, write_merged
 from litcurate.plans.mirror import open_mirror
-from litcurate.plans.search import PRUNED, store_search, term_store
+from litcurate.plans.search import PRUNED, read_terms, store_search, term_store
 from litcurate.scratch import observe
 from litcurate.session import run_together
 from litcurate.sinks.parts import last_run
@@ -57,7 +57,8 @@ class Curation:
     ) -> DataFrame:
         """Take in more abstracts and, from the `server`, listings and packages; search and merge.
 
-        The sync and the two indexes run side by side, and the search waits for all of them.
+        The sync, the two indexes and the reading of the terms run side by side, and the search
+        waits for all of them.
         """
 
         def update_catalog() -> None:
@@ -70,8 +71,14 @@ class Curation:
             self.words.update(self.archive)
 
         spark, path = self._spark, self._path
-        run_together(spark, update_catalog, update_words, lambda: self.citations.update(links))
-        store_search(terms, self.words.postings, self.searches, mode)
+        *_, matcher = run_together(
+            spark,
+            update_catalog,
+            update_words,
+            lambda: self.citations.update(links),
+            lambda: read_terms(terms, mode),
+        )
+        store_search(terms, self.words.postings, self.searches, mode, matcher)
         found = term_provenance(self.searches.last_hits())
         reported = last_run(spark, f"{path}/changes")
         merged = write_merged(self.catalog.entries(), found, path, single_file)

@@ -42,20 +42,25 @@ def search_full_texts(
 
     The hits replace those terms' last ones in `output`, each marked with whether the article's
     title and abstract match as well. Full texts that are missing or not well-formed match nothing
-    and are listed in `output/unreadable`. No text is shuffled, but the tokens of all are
-    written to a scratch table once.
+    and are listed in `output/unreadable`. Texts are searched in the pass that parses
+    them, unless the term list is too large to be broadcast.
     """
     catalog = live_catalog(read_lines(spark, manifests, MIRROR_ROOT)).dropna(subset=["pmid"])
-    articles = materialize(catalog.select("pmid", F.col("article_path").alias("file_path")))
-    parsed = parse_full_texts(read_files(spark, files, articles))
-    words = spaced_tokens(F.col("body")).alias("words")
     listed = read_input(spark, "query_terms", terms)
-    texts, matcher = run_together(
+    articles, matcher = run_together(
         spark,
-        lambda: materialize(parsed.select("file_path", "verdict", words)),
+        lambda: materialize(catalog.select("pmid", F.col("article_path").alias("file_path"))),
         lambda: TermMatcher(listed),
     )
-    matches = matcher.match(documents.records(texts), key=["file_path"]).drop("clauses")
+    parsed = parse_full_texts(read_files(spark, files, articles)).select(
+        "file_path",
+        "verdict",
+        F.col("verdict").isNotNull().alias("is_verdict"),
+        spaced_tokens(F.col("body")).alias("words"),
+    )
+    found = matcher.match(parsed, ["file_path", "is_verdict"], passing=F.col("is_verdict"))
+    texts = materialize(found.select("term", "file_path", "verdict"))
+    matches = documents.records(texts)
     hits, _ = run_together(
         spark,
         lambda: materialize(lookup_join(articles, matches, ["file_path"])),

@@ -18,10 +18,10 @@ from litcurate.operators.catalog import union_lines
 from litcurate.operators.joins import lookup_join
 from litcurate.operators.search import (
     IndexReader,
+    TermMatcher,
     distinct_terms,
     find_articles,
     find_in_any_script,
-    find_in_index,
 )
 from litcurate.plans.indexes import WordIndex, open_abstracts
 from litcurate.scratch import materialize, measure
@@ -99,12 +99,23 @@ def file_store(spark: SparkSession, path: str) -> HitStore:
     return HitStore(spark, path, fields, of_searches=[], of_hits=["line_no", "pmid"])
 
 
-def store_search(terms: DataFrame, read_index: IndexReader, store: HitStore, mode: str) -> None:
-    """Search the terms and replace their counts and hits in the store."""
+def read_terms(terms: DataFrame, mode: str) -> TermMatcher:
+    """Prepare a term list for a search in one of the `MODES`."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    syntax = word_clauses if mode == WORDS else alternative_clauses
-    _store_hits(terms, find_in_index(terms, read_index, syntax), store, prune=mode == PRUNED)
+    return TermMatcher(terms, word_clauses if mode == WORDS else alternative_clauses)
+
+
+def store_search(
+    terms: DataFrame,
+    read_index: IndexReader,
+    store: HitStore,
+    mode: str,
+    matcher: TermMatcher | None = None,
+) -> None:
+    """Search the terms, perhaps already read as a `matcher`, and replace their counts and hits."""
+    hits = (matcher or read_terms(terms, mode)).match_index(read_index)
+    _store_hits(terms, hits, store, prune=mode == PRUNED)
 
 
 def _store_hits(terms: DataFrame, hits: DataFrame, store: HitStore, prune: bool) -> None:

@@ -111,7 +111,7 @@ def test_an_export_shuffles_only_the_wanted_texts(spark, large_scale, tmp_path):
     wanted = frame(large_scale, "pmid long, article_path string", [(7, in_mirror("g", "7.xml"))])
     with shuffled_rows("content") as shuffled:
         report = merge.copy_full_texts(wanted, f"{tmp_path}/m", f"{tmp_path}/out")
-    assert max(shuffled) == 2 and rows(report, "size_bytes") == [(len(days[1][0]),)]
+    assert max(shuffled) == 1 and rows(report, "size_bytes") == [(len(days[1][0]),)]
 
 
 def test_a_daily_update_shuffles_only_the_changed_abstracts(large_scale, tmp_path):
@@ -140,6 +140,7 @@ def test_a_long_term_list_reads_few_postings_and_shuffles_only_candidates(
     spark, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(indexes, "ARTICLES_TO_CLUSTER", 1000)
+    monkeypatch.setattr(search, "SMALL_INDEX_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxRecordsPerFile", "1000")
     index = indexes.WordIndex(session, f"{tmp_path}/index")
@@ -152,7 +153,8 @@ def test_a_long_term_list_reads_few_postings_and_shuffles_only_candidates(
     unknown = [f"{letter}{n}x syndrome" for letter in "abcdefghijkl" for n in range(0, 1200, 7)]
     listed = frame(session, "term string", zip([*terms, *unknown]))
     with shuffled_rows("pmid") as shuffled, scanned_rows("postings") as scanned:
-        assert dict(rows(materialize(search.find_in_index(listed, index.postings)))) == terms
+        hits = search.TermMatcher(listed).match_index(index.postings)
+        assert dict(rows(materialize(hits))) == terms
     assert len(unknown) > 2000 and sum(scanned) <= index.postings().count() / 4
     assert max(shuffled) <= 10
 

@@ -103,12 +103,14 @@ def test_a_small_batch_of_sets_reads_few_stored_pmids(spark, tmp_path):
     assert rows(store.articles().groupBy("file_name").count()) == [("large", 2000), ("small", 41)]
 
 
-def test_the_sample_term_list_scans_the_index_once(spark, sample_tables, tmp_path):
+def test_the_sample_term_list_scans_the_index_once(spark, sample_tables, tmp_path, monkeypatch):
     index = indexes.index_abstracts(spark, f"{sample_tables}/abstracts.parquet", str(tmp_path))
-    terms = read_table(spark, sample_tables, "query_terms")
-    with scanned_rows("postings") as scanned:
-        materialize(search.find_in_index(terms, index.postings))
-    assert len(scanned) == 1
+    matcher = search.TermMatcher(read_table(spark, sample_tables, "query_terms"))
+    for small in (search.SMALL_INDEX_BYTES, 0):
+        monkeypatch.setattr(search, "SMALL_INDEX_BYTES", small)
+        with scanned_rows("postings") as scanned:
+            materialize(matcher.match_index(index.postings))
+        assert len(scanned) == 1
 
 
 def test_unchanged_citations_are_not_indexed_again(spark, tmp_path):
