@@ -252,6 +252,7 @@ class FileTree:
             paths.where(~is_possible),
             paths.join(folders, "file_path", "semi"),
             trees.inspect(added, self._root).where(F.col("kind") == FOLDER),
+            folders.where(F.col("kind") == FILE).join(continued, "grp", "semi"),
         ]
         refused, found = measure(union_lines(reasons).select("file_path"), paths=F.count("*"))
         earlier = lookup_join(_with_group(self._refused.read()), wiped, ["grp"], "left_anti")
