@@ -167,6 +167,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     scripts without spaces, single characters with their marks. `leaked_tokens` has the positions,
     from 0, of those that agree with an item. Texts without a token overlap nothing, on either
     side. An item without an id contaminates but is not listed.
+    An empty table gives no rows. A task holds each text whole, so its memory follows the longest.
     """
     keyed = with_row_key(ids_and_texts(docs))
     found = lookup_join(keyed.drop("text"), _overlaps(keyed, benchmark), ROW_KEY, "left")

@@ -84,6 +84,7 @@ def find_copies(
     equal texts the one with the most code points stays, then the one with the smallest id. A
     repeated row counts as often as it occurs, and all its repeats get the same answer. A row
     without an id counts in its group but is never kept.
+    An empty table gives no rows. A task holds each text whole, so its memory follows the longest.
     """
     fingerprints = materialize(_fingerprints(docs, digest))
     groups = merge_runs(fingerprints, fan_in).where(F.col("group_size") > 1)

@@ -130,6 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, a text without a letter and a model without languages give `und` with the score 0.
     A text in a script that the model has not seen gets some language, but a score near 0.
     Of equally likely languages the first by name wins. Nothing is shuffled.
+    An empty table gives no rows. A task holds each text whole, so its memory follows the longest.
     """
     names = pa.array([*model.languages, UNDETERMINED])
     log_priors = model.log_priors

@@ -161,6 +161,7 @@ def encode_pieces(
     `model` is the path of a model file where the job is submitted. The ids end with the end id,
     which is all that a null or empty text has. With `check`, every batch is also encoded by the
     library, and any difference fails the job. Rows are independent, and nothing is shuffled.
+    An empty table gives no rows. A task holds each text whole, so its memory follows the longest.
     """
 
     def encode(encoder: PieceEncoder, texts: list[str]) -> list[pa.Array]:

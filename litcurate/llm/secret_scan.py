@@ -84,6 +84,7 @@ def find_secrets(
     A span is a whole match, in code points from 0 and without its end. Spans of different kinds may
     overlap. `index` is a stored `trigrams.build_index` of the same texts, if there is one. A null
     text has no spans. Each row is judged by its own text, also if its id is null or repeated.
+    An empty table gives no rows. A task holds each text whole, so its memory follows the longest.
     """
     texts = ids_and_texts(docs)
     queries = {str(number): trigram_query(rule.pattern) for number, rule in enumerate(rules)}

@@ -176,6 +176,7 @@ def plan_shards(
     bytes, none for null, plus 8. `slot` numbers a shard's rows from 0, in an order that follows
     from their ids. A null in a dimension is its least value. Rows with the same id and metadata are
     never parted, and nor is a text, so a shard may be empty if there are few rows or huge ones.
+    An empty table gives no rows. A task holds each text whole, so its memory follows the longest.
     """
     narrow = docs.select(
         "doc_id",

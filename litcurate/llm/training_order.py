@@ -235,7 +235,7 @@ def write_training_shards(
     The folder gets the shards, `LAYOUT_FILE`, a table that describes every sequence, and last the
     mark of completion. Every id is written once; only the last sequence is filled up with `pad_id`.
     Rows with null or no tokens add nothing, rows with a null or repeated `doc_id` count like any
-    other, and no rows give no shards.
+    other, and no rows give no shards. A task holds one shard, and the tokens of a document whole.
     """
     spark, dtype = packed.sparkSession, id_type(vocabulary_size)
     numbered = packed.select(
