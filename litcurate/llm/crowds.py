@@ -81,7 +81,7 @@ def remaining_links(
 ) -> DataFrame:
     """Edges that connect the `known` components as all links within the buckets would.
 
-    `members` has `(bucket, doc_id)`, and `suspects` each one's `n_shingles`, `signature` and `text`.
+    `members` has `(bucket, doc_id)`, and `suspects` their `n_shingles`, `signature` and `text`.
     """
     seated = members.select(F.col("bucket").alias("group"), "doc_id", F.lit(1).alias("weight"))
     buckets, found = measure(_unsettled(with_component(seated, known)), members=F.count("*"))

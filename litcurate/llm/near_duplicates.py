@@ -14,18 +14,16 @@ makes a row for every pair in a bucket:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litcurate.llm.crowds import remaining_links
+from litcurate.llm import crowds
 from litcurate.llm.documents import ids_and_texts, valid_text
 from litcurate.llm.links import components, with_component
 from litcurate.llm.minhash import Similarity, sketch
 from litcurate.llm.tiles import connect
 from litcurate.operators.joins import lookup_join
 from litcurate.operators.ranking import top_per_key
-from litcurate.scratch import materialize, measure
+from litcurate.scratch import materialize
 
 LEADERS_TRIED = 3
-# A leader meets its followers in shares of about this many shingles.
-SHINGLES_PER_SHARE = 20_000
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def _links_to_leaders(members: DataFrame, suspects: DataFrame, similarity: Simil
     meetings = both.distinct().withColumns(
         {"component": F.col("doc_id"), "is_main": F.col("doc_id") != F.col("group")}
     )
-    return connect(materialize(meetings), suspects, similarity, SHINGLES_PER_SHARE)
+    return connect(materialize(meetings), suspects, similarity, crowds.SHINGLES_PER_BLOCK)
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -92,7 +90,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     suspects = materialize(lookup_join(texts, signatures, ["doc_id"], sparse=True))
     known = components(_links_to_leaders(members, suspects, similarity))
 
-    edges = copies.union(known).union(remaining_links(members, suspects, known, similarity))
+    edges = copies.union(known).union(crowds.remaining_links(members, suspects, known, similarity))
     return with_component(sketches.select("doc_id", "n_shingles"), components(edges)).select(
         "doc_id",
         "n_shingles",

@@ -23,6 +23,7 @@ from litcurate.operators.joins import lookup_join
 from litcurate.sizing import task_count
 from litcurate.sources.documents import arrow_batches
 
+_FINEST_SHARE = 10
 _TILE = ("group", "first_block", "second_block")
 _EDGES = pa.schema({"node": pa.int64(), "neighbour": pa.int64()})
 
@@ -32,13 +33,19 @@ def _seats(members: DataFrame, block_weight: int) -> DataFrame:
     is_main, block, partner = F.col("is_main"), F.col("block"), F.col("partner")
     outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
 
-    def blocks(side: Column) -> Column:
-        by_weight = F.ceil(F.sum(F.when(side, F.col("weight"))) / block_weight)
-        return F.least(by_weight, F.count_if(side))
+    def weight(side: Column) -> Column:
+        return F.sum(F.when(side, F.col("weight")))
 
+    def blocks(side: Column, each: Column | int) -> Column:
+        return F.least(F.ceil(weight(side) / each), F.count_if(side))
+
+    # The others are copied to each block of main members, so the fewer they are, the finer those.
+    least = block_weight // _FINEST_SHARE
+    inner_weight = F.least(F.greatest(weight(~is_main), F.lit(least)), F.lit(block_weight))
+    is_large = weight(is_main) > inner_weight
     sizes = members.groupBy("group").agg(
-        blocks(~is_main).alias("outer_blocks"),
-        F.when(F.sum("weight") > block_weight, blocks(is_main)).otherwise(0).alias("inner_blocks"),
+        blocks(~is_main, block_weight).alias("outer_blocks"),
+        F.when(is_large, blocks(is_main, inner_weight)).otherwise(0).alias("inner_blocks"),
     )
     draw = F.xxhash64("doc_id")
     own = F.when(is_main & (inner > 0), outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from litcurate.llm import crowds, links, minhash, near_duplicates, queries, queries_sql
+from litcurate.llm import crowds, links, minhash, queries, queries_sql
 from litcurate.llm.minhash import Similarity
 from litcurate.llm.near_duplicates import find_near_duplicates
 from tests.brute_force import distances
@@ -62,7 +62,6 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, crowd):
     monkeypatch.setattr(crowds, "CROWD", crowd)
     monkeypatch.setattr(crowds, "SIGNATURES_PER_BLOCK", 16)
     monkeypatch.setattr(crowds, "SHINGLES_PER_BLOCK", 2000)
-    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_SHARE", 1500)
     table = crowded_corpus()
     assert_same_rows(find_near_duplicates(documents(spark, table)).collect(), brute_force(table))
 
