@@ -144,6 +144,10 @@ class DailyCatalog:
             raise FileNotFoundError(f"no catalog has been stored at {self._winners.path}")
         return self._catalog.entries()
 
+    def aligned(self, found: DataFrame) -> DataFrame:
+        """Rows by pmid, partitioned so that their join with the `entries` shuffles neither."""
+        return self._winners.aligned(found)
+
     def rejected(self) -> DataFrame:
         """The landed manifests that cannot be decoded, and why."""
         return self._rejects.read().select("manifest_path", "reason")

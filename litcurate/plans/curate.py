@@ -79,7 +79,7 @@ class Curation:
             lambda: read_terms(terms, mode),
         )
         store_search(terms, self.words.postings, self.searches, mode, matcher)
-        found = term_provenance(self.searches.last_hits())
+        found = self.catalog.aligned(term_provenance(self.searches.last_hits()))
         reported = last_run(spark, f"{path}/changes")
         merged = write_merged(self.catalog.entries(), found, path, single_file)
         if full_texts:

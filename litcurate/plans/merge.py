@@ -66,7 +66,8 @@ def merge_hits(
     if all_columns:
         return merge_all_columns(manifests, found, output, order, single_file)
     if stored_catalog:
-        catalog = DailyCatalog(spark, manifests).entries()
+        stored = DailyCatalog(spark, manifests)
+        catalog, found = stored.entries(), stored.aligned(found)
     else:
         catalog = live_catalog(read_lines(spark, manifests), order)
     return write_merged(catalog, found, output, single_file)

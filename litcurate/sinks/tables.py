@@ -3,6 +3,7 @@
 import hashlib
 import uuid
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,11 @@ class BucketedTable(Table):
         super().__init__(spark, path, schema)
         self._key = key
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Other rows, partitioned like this table. A join with more partitions would shuffle it."""
+        return rows.repartition(self._buckets, self._key)
+
+    @cached_property
     def _buckets(self) -> int:
         note = f"{self.path}/_buckets"
         if parts.read_note(self.spark, note) is None:
@@ -101,10 +107,9 @@ class BucketedTable(Table):
         return parts.read_note(self.spark, note)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        name, buckets = f"litcurate_{uuid.uuid4().hex}", self._buckets()
-        writer = parts.part_writer(rows.repartition(buckets, self._key))
-        writer = writer.bucketBy(buckets, self._key).sortBy(self._key)
-        writer.saveAsTable(name, "parquet", path=qualify(self.spark, folder))
+        name = f"litcurate_{uuid.uuid4().hex}"
+        writer = parts.part_writer(self.aligned(rows)).bucketBy(self._buckets, self._key)
+        writer.sortBy(self._key).saveAsTable(name, "parquet", path=qualify(self.spark, folder))
         rows.sparkSession.sql(f"DROP TABLE {name}")
 
     def _scan(self, live: list[Part]) -> DataFrame:
@@ -112,7 +117,7 @@ class BucketedTable(Table):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
         definition = (
             f"({columns}, {PART} string) USING parquet PARTITIONED BY ({PART}) "
-            f"CLUSTERED BY ({self._key}) INTO {self._buckets()} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY ({self._key}) INTO {self._buckets} BUCKETS LOCATION '{location}'"
         )
         name = f"litcurate_{hashlib.sha256(definition.encode()).hexdigest()[:32]}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")

@@ -40,8 +40,10 @@ def pushed_keys(spark: SparkSession) -> int:
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """How many buckets a new bucketed table gets; by default as many as a shuffle has."""
-    return int(spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many buckets a new bucketed table gets: by default the shuffle partitions, if those have
+    been set for the data, and else one per core."""
+    chosen = spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions", None))
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def row_bytes(schema: T.StructType) -> Column:

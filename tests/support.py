@@ -157,7 +157,8 @@ def _nodes(plan, kind):
 def _before_each_write(inspect):
     def watched(write):
         def watching(writer, *arguments, **options):
-            inspect(writer._df.select("*"))
+            # As below a write, and unlike at a plan's top, Spark may drop a needless repartition.
+            inspect(writer._df.coalesce(1))
             return write(writer, *arguments, **options)
 
         return watching

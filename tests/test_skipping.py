@@ -2,13 +2,11 @@
 
 import os
 import random
-import re
 import tracemalloc
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from litcurate.operators import merge as merging
 from litcurate.operators import search
 from litcurate.plans import catalog, compaction, indexes, merge, mirror
 from litcurate.scratch import materialize
@@ -17,7 +15,7 @@ from litcurate.sources.inputs import read_input
 from litcurate.sources.tables import read_table
 from tests.odd_rows import LATE, article, article_set, baseline, in_mirror, increment, tar_gz
 from tests.servers import package, server
-from tests.support import frame, physical_plan, put_files, rows, scanned_rows, write_table
+from tests.support import frame, put_files, rows, scanned_rows, shuffled_rows, write_table
 
 
 def damage_column(file, column):
@@ -68,22 +66,23 @@ def test_a_sync_reads_only_the_archives_that_are_new(spark, tmp_path):
     assert sync() == ["landed", "bad_archive", "held_back"]
 
 
-def test_the_second_days_merge_does_not_shuffle_the_catalog(spark, large_scale, tmp_path):
+def test_the_second_days_merge_does_not_shuffle_the_catalog(spark, tmp_path):
     days = [package(baseline("g"), 1, 2, 3), package(increment("g", "2025-01-01"), 2, 4)]
     for day in (1, 2):
         catalog.refresh_catalog(spark, *server(tmp_path / str(day), *days[:day]), str(tmp_path))
     for table in spark.sql("SHOW TABLES LIKE 'litcurate_*'").collect():
         spark.sql(f"DROP TABLE IF EXISTS {table.tableName}")
 
-    hits = frame(large_scale, "hit_rows", [("a.csv", pmid, pmid) for pmid in (1, 2, 9)])
-    entries = catalog.DailyCatalog(large_scale, str(tmp_path)).entries()
-    merged = merging.side_by_side(entries, merging.provenance(hits))
-    plan = physical_plan(merged)
-    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
-    assert not re.search("Exchange.*Bucketed: true", plan, re.DOTALL)
-    assert rows(merged.where("in_hits"), "pmid", F.substring_index("manifest_path", "/", -1)) == [
-        (1, days[0][0]), (2, days[1][0]), (9, None)
-    ]
+    hits = write_table(tmp_path, "hit_rows", [("a.csv", pmid, pmid) for pmid in (1, 2, 9)])
+    later, output = spark.newSession(), str(tmp_path)
+    later.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for partitions in ("3", "8", "20"):
+        later.conf.set("spark.sql.shuffle.partitions", partitions)
+        with shuffled_rows("manifest_path") as of_catalog, shuffled_rows("hit_file") as of_hits:
+            merged = merge.merge_hits(later, output, hits, output, stored_catalog=True)
+        assert of_hits and not of_catalog
+        names = rows(merged, "pmid", F.substring_index("manifest_path", "/", -1))
+        assert names == [(1, days[0][0]), (2, days[1][0]), (9, None)]
 
 
 def test_a_small_batch_of_sets_reads_few_stored_pmids(spark, tmp_path):
