@@ -119,9 +119,6 @@ class Mirror:
             facts = {name: F.coalesce(F.col("new")[name], name) for name in opened.columns[1:]}
             news = opened.select("manifest_name", F.struct(*facts).alias("new"))
             plan = plan.join(news, "manifest_name", "left").withColumns(facts)
-        elif self._inventory.last_run() == run:
-            # What a stopped attempt left must not count for this run.
-            self._inventory.append(self._inventory.read(0), run)
 
         if_landed = F.when(F.col("outcome") == LANDED, F.col("manifest_bytes"))
         outcomes, figures = observe(
@@ -237,7 +234,8 @@ class Mirror:
     def _forget_all_but(self, needed: DataFrame) -> None:
         """Strike the other packages from the inventory, in a run of its own that lands nothing.
 
-        The needed members of a partition that is shared with such a package get a new one.
+        The needed members of a partition that is shared with such a package get a new one. No
+        partition is read unless the inventory names it, so that is written last.
         """
         run = self.last_run() + 1
         listed = self._inventory.read(run - 1)
@@ -253,8 +251,8 @@ class Mirror:
         )
         untouched = lookup_join(listed, given_up, ["package"], "anti")
         self._members.append(moved, run)
-        self._inventory.replace(untouched.unionByName(relisted), run)
         self._packages.append(self._packages.read(0), run)
+        self._inventory.replace(untouched.unionByName(relisted), run)
 
     def _plan(self, listings: DataFrame, packages: DataFrame) -> DataFrame:
         """The packages to land, with what earlier syncs know of their archives.

@@ -21,6 +21,7 @@ from tests.support import (
     rows,
     scanned_rows,
     shuffled_rows,
+    stopped_at,
     superseded_folders,
     without_folders,
     write_table,
@@ -73,6 +74,8 @@ def test_a_day_is_upserted_and_a_rollover_releases_only_its_group(spark, tmp_pat
     december = server(tmp_path / "december", other, package(baseline("b"), 3))
     expected = rows(catalog.refresh_catalog(spark, *december, output))
     assert [row[0] for row in expected] == [3, *range(10, 40)]
+    with stopped_at("inventory"):
+        storage.reclaim_space(spark, output)
     storage.reclaim_space(spark, output)
     dead = [name for (name,) in rows(load_table(spark, f"{output}/mirror/released"))]
     slim = without_folders(output, dead + superseded_folders(spark, output), tmp_path / "slim")
@@ -82,7 +85,9 @@ def test_a_day_is_upserted_and_a_rollover_releases_only_its_group(spark, tmp_pat
     assert len(stored_values(f"{slim}/manifest_lines", "pmid")) == 31
     whole, slimmed = (mirror.find_mirror(spark, folder) for folder in (output, slim))
     assert rows(slimmed.files()) == rows(whole.files())
-    assert rows(slimmed.contents()) == rows(whole.contents())
+    digests = rows(whole.files(), "file_path", "sha256")
+    for store in (whole, slimmed):
+        assert rows(store.contents(), "file_path", F.sha2("content", 256)) == digests
     assert rows(catalog.refresh_catalog(spark, *december, slim, order="date")) == expected
 
 
