@@ -103,8 +103,8 @@ def arrow_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.Recor
 def deal_out(documents: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and each document or its location, in tasks of about equal bytes.
 
-    No task gets more than an even share plus one document. A large table needs no help, since
-    Spark splits it by bytes.
+    Of files on disk, no task gets more than an even share plus one. The same holds for the cells of
+    each split of a small table. A large table needs no help, since Spark splits it by bytes.
     """
     spark, size, location = documents.sparkSession, f"{column}_size", f"{column}_location"
     if column in documents.columns:
@@ -112,8 +112,8 @@ def deal_out(documents: DataFrame, column: str, keep: Sequence[str]) -> DataFram
         if not is_one_split(cells):
             return cells
         cores = spark.sparkContext.defaultParallelism
-        longest_first = cells.coalesce(1).sortWithinPartitions(F.length(column).desc(), *keep)
-        turn = (F.monotonically_increasing_id() % cores).cast("int")
+        longest_first = cells.sortWithinPartitions(F.length(column).desc(), *keep)
+        turn = ((F.monotonically_increasing_id() + F.spark_partition_id()) % cores).cast("int")
         return longest_first.withColumn("share", turn).repartitionById(cores, "share").drop("share")
     tasks = task_count(spark)
     if size not in documents.columns:
