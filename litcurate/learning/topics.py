@@ -7,6 +7,7 @@ into a fixed number of cells, which bounds the model without leaving any word ou
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +26,47 @@ _MIN_ARTICLES = 3
 _MAX_SHARE = 0.25
 _PASSES = 16
 _STEPS_PER_ARTICLE = 12
+_CELLS_AT_ONCE = 1 << 14
 
-# An article's cells, its mix, and how many of each cell's words each topic accounts for.
-Fit = tuple[np.ndarray, np.ndarray, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
 
-def _fit_articles(bags: pa.RecordBatch, word_odds: np.ndarray) -> Iterator[Fit]:
+class _Fit(NamedTuple):
+    """Some `rows` of a batch: their `cells`, their `mixes`, and how many of each cell's words each
+    topic accounts for."""
+
+    rows: np.ndarray
+    cells: np.ndarray
+    mixes: np.ndarray
+    shares: np.ndarray
+
+
+def _padded(bags: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of about one length at a time, with their cells and counts as matrices."""
+    lengths = bags["cells"].value_lengths().to_numpy()
+    cells, counts = (bags[name].flatten().to_numpy() for name in ("cells", "counts"))
+    starts, classes = np.cumsum(lengths) - lengths, np.ceil(4 * np.log2(lengths))
+    for alike in (np.flatnonzero(classes == each) for each in np.unique(classes)):
+        columns = np.arange(lengths[alike].max())
+        step = max(_CELLS_AT_ONCE // len(columns), 1)
+        for rows in np.split(alike, range(step, len(alike), step)):
+            is_word = columns < lengths[rows, None]
+            places = starts[rows, None] + columns * is_word
+            yield rows, cells[places], counts[places] * is_word
+
+
+def _fit_articles(bags: pa.RecordBatch, word_odds: np.ndarray) -> Iterator[_Fit]:
     """Share out each article's words among the topics and adjust its mix to them, in turn."""
     prior = np.float32(1 / word_odds.shape[1])
-    for cells, counts in zip(*(bags[name].to_numpy(False) for name in ("cells", "counts"))):
-        odds, appeal = word_odds[cells], np.ones(word_odds.shape[1], np.float32)
+    for rows, cells, counts in _padded(bags):
+        odds, counts = word_odds[cells], counts[:, None]
+        by_topic = odds.swapaxes(1, 2).copy()
+        appeal = np.ones((len(rows), 1, word_odds.shape[1]), np.float32)
         for _ in range(_STEPS_PER_ARTICLE):
-            mix = prior + appeal * ((counts / (odds @ appeal)) @ odds)
-            appeal = _discounted(mix)
-        yield cells, mix, odds * appeal * (counts / (odds @ appeal))[:, None]
+            mixes = prior + appeal * ((counts / (appeal @ by_topic)) @ odds)
+            appeal = _discounted(mixes)
+        shares = by_topic * appeal.swapaxes(1, 2) * (counts / (appeal @ by_topic))
+        yield _Fit(rows, cells, mixes[:, 0], shares.swapaxes(0, 1))
 
 
 def _discounted(counts: np.ndarray) -> np.ndarray:
@@ -60,18 +87,22 @@ def _over_articles(
 
 
 def _expected_counts(batches: Batches, odds: np.ndarray) -> Batches:
-    totals = np.zeros(odds.shape)
+    totals = np.zeros(odds.shape[::-1])
     for batch in batches:
-        for cells, _, shares in _fit_articles(batch, odds):
-            totals[cells] += shares
-    cells = np.flatnonzero(totals.any(axis=1))
-    yield pa.record_batch([cells, *totals[cells].T], ["cell", *_topic_columns(odds.shape[1])])
+        for fit in _fit_articles(batch, odds):
+            for of_topic, shares in zip(totals, fit.shares):
+                np.add.at(of_topic, fit.cells.ravel(), shares.astype(float).ravel())
+    cells = np.flatnonzero(totals.any(axis=0))
+    yield pa.record_batch([cells, *totals[:, cells]], ["cell", *_topic_columns(odds.shape[1])])
 
 
 def _mixes(batches: Batches, odds: np.ndarray) -> Batches:
     for batch in batches:
-        mixes = [mix / mix.sum(dtype=float) for _, mix, _ in _fit_articles(batch, odds)]
-        yield pa.record_batch({"pmid": batch["pmid"], "mix": mixes})
+        mixes = np.empty((len(batch), odds.shape[1]))
+        for fit in _fit_articles(batch, odds):
+            mixes[fit.rows] = fit.mixes
+        mixes /= mixes.sum(axis=1, keepdims=True)
+        yield pa.record_batch({"pmid": batch["pmid"], "mix": list(mixes)})
 
 
 def _topic_columns(n_topics: int) -> list[str]:
