@@ -17,6 +17,8 @@ import numpy as np
 
 _FIRST_DECAY, _SECOND_DECAY = 0.9, 0.95
 _LEAST_SCALE = 0.1
+# A batch's gradient is summed over runs of this many examples, which bounds the working arrays.
+_EXAMPLES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -131,15 +133,23 @@ def fit_machine(
         else:
             parameters[row] /= 1 + pull
 
+    def gradient(first: int, end: int, each: Callable) -> tuple[float, np.ndarray]:
+        machine = FactorizationMachine(bias[0], parameters)
+        by_bias, totals = 0.0, np.zeros_like(parameters)
+        for start, stop in pairwise([*range(first, end, _EXAMPLES_AT_ONCE), end]):
+            offsets, features = examples.read(start, stop)
+            shown = np.flatnonzero(random.random(len(features), np.float32) >= dropout)
+            offsets, features = np.searchsorted(shown, offsets), features[shown].astype(np.intp)
+            of_run, slopes = machine.slopes(offsets, features, labels[start:stop], each)
+            by_bias += of_run
+            list(each(np.add, totals, slopes, totals))
+        return by_bias, totals
+
     batches = pairwise(np.linspace(0, len(labels), n_batches + 1).astype(int))
     # The weights and each row of factors are summed and moved in a thread of their own.
     with ThreadPoolExecutor(len(parameters)) as pool:
         for step, (first, end) in zip(range(1, steps + 1), cycle(batches)):
-            offsets, features = examples.read(first, end)
-            shown = np.flatnonzero(random.random(len(features), np.float32) >= dropout)
-            offsets, features = np.searchsorted(shown, offsets), features[shown].astype(np.intp)
-            machine = FactorizationMachine(bias[0], parameters)
-            by_bias, slopes = machine.slopes(offsets, features, labels[first:end], pool.map)
+            by_bias, slopes = gradient(first, end, pool.map)
             bias_adam.descend(step, n_batches * by_bias)
             list(pool.map(partial(update, step), range(len(slopes)), slopes))
     return FactorizationMachine(bias[0], parameters)
