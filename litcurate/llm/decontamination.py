@@ -10,6 +10,9 @@ A seed is a hash of the tokens under the ones of a mask. Wherever the substituti
 masks fits between them, so joining the seeds of texts and items misses no overlap. Each hit takes
 the tokens around it along and is verified on those, so no text is ever shuffled. An item of fewer
 than 8 tokens is its own seed; if there is any, the texts are read a second time for those.
+
+Items often share a phrase, such as the opening of a question. A hit on such a seed is not laid
+beside all of them, but only beside those with which it also shares one of their rarest tokens.
 """
 
 from functools import reduce
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from litcurate.llm.documents import ROW_KEY, ids_and_texts, with_row_key
 from litcurate.llm.expressions import any_bits
 from litcurate.operators.joins import lookup_join, prefilter
-from litcurate.scratch import materialize
+from litcurate.scratch import materialize, measure
 
 WINDOW = 16
 MASKS = ("1110111", "110000010111")
@@ -29,6 +32,8 @@ MASKS = ("1110111", "110000010111")
 SUBSTITUTIONS = {16: 3, 13: 2, 10: 1, 8: 0}
 # An item with fewer tokens is found inside a longer text if they have this many characters.
 DISTINCTIVE_CHARACTERS = 20
+# A seed that stands in more passages of the benchmark than this is joined on a further token.
+PASSAGES_PER_SEED = 8
 
 # The blocks of the scripts that put no spaces between words.
 _UNSPACED = (
@@ -117,6 +122,51 @@ def _item_seeds(items: DataFrame, short_lengths: list[int]) -> DataFrame:
     return seeds.union(exact.where("length = needed").select(*columns))
 
 
+def _with_further_token(seeds: DataFrame, context: str) -> DataFrame:
+    """A row for each token around a seed, with its `place` and the `longer` seed that it makes."""
+    tokens = seeds.select("*", F.posexplode(context).alias("place", "token"))
+    longer = F.xxhash64("seed", "place", "token")
+    return tokens.where(F.col("token").isNotNull()).withColumn("longer", longer).drop("token")
+
+
+def _longer_seeds(item_seeds: DataFrame) -> DataFrame:
+    """The passages of items, each under a few `longer` seeds, of which any overlap has one.
+
+    A window that may differ in n tokens agrees in one of any n + 1. Those are taken that the fewest
+    passages of the same seed have in that place, so the shared phrase itself comes last.
+    """
+
+    def of_window(start: Column) -> Column:
+        inside = F.filter("ranked", lambda token: token["place"].between(start, start + WINDOW - 1))
+        may_differ = F.size(inside) - F.col("needed")
+        return F.slice(inside["longer"], 1, F.greatest(may_differ + 1, F.lit(0)))
+
+    tokens = _with_further_token(item_seeds, "expected")
+    counted = lookup_join(tokens, tokens.groupBy("longer").count(), ["longer"])
+    rarest_first = F.array_sort(F.collect_set(F.struct("count", "place", "longer")))
+    chosen = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_LEAD)), of_window)))
+    passages = counted.groupBy(item_seeds.columns).agg(rarest_first.alias("ranked"))
+    return passages.withColumn("longer", F.explode(chosen)).drop("seed", "ranked")
+
+
+def _beside_items(hits: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Each hit with the passages of its seed, less those of a common seed that cannot overlap."""
+    is_common = F.col("count") > PASSAGES_PER_SEED
+    common, found = measure(
+        item_seeds.groupBy("seed").count().where(is_common).select("seed"), seeds=F.count("*")
+    )
+    if not found["seeds"]:
+        return lookup_join(hits, item_seeds, ["seed"])
+    rare_hits, common_hits, rare_items, common_items = (
+        lookup_join(side, common, ["seed"], how)
+        for side in (hits, item_seeds)
+        for how in ("left_anti", "left_semi")
+    )
+    lengthened = _with_further_token(common_hits, "seen").drop("place")
+    narrowed = lookup_join(lengthened, _longer_seeds(common_items), ["longer"], sparse=True)
+    return lookup_join(rare_hits, rare_items, ["seed"]).unionByName(narrowed.drop("longer"))
+
+
 def _verified_tokens(hits: DataFrame) -> DataFrame:
     """The position of every token that agrees with an item in a window that is good enough."""
     agrees = [F.get("seen", place) == F.get("expected", place) for place in range(_CONTEXT)]
@@ -134,8 +184,8 @@ def _verified_tokens(hits: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(keyed: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per contaminated text."""
+def _candidates(keyed: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The pairs to verify: the tokens `seen` around a hit, and those `expected` by an item."""
     items = benchmark.select("item_id", _tokens().alias("tokens"))
     lengths = items.select(F.size("tokens").alias("length")).distinct()
     is_short = F.col("length").between(1, min(SUBSTITUTIONS) - 1)
@@ -153,7 +203,12 @@ def _overlaps(keyed: DataFrame, benchmark: DataFrame) -> DataFrame:
         likely = likely.union(hits(_exact_seeds(texts, short_lengths)))
     # Stored hits keep the verification out of the loop over all seeds, whose generated code would
     # otherwise be too long for the JVM to compile.
-    tokens = _verified_tokens(lookup_join(materialize(likely), item_seeds, ["seed"]))
+    return _beside_items(materialize(likely), item_seeds)
+
+
+def _overlaps(keyed: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per contaminated text."""
+    tokens = _verified_tokens(_candidates(keyed, benchmark))
     return tokens.groupBy(*ROW_KEY).agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
         F.array_sort(F.collect_set("token")).alias("leaked_tokens"),

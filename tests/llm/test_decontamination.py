@@ -8,7 +8,7 @@ import regex
 
 from litcurate.llm import decontamination, queries
 from litcurate.llm.decontamination import drop_contaminated, find_contamination
-from litcurate.llm.documents import SCHEMAS
+from litcurate.llm.documents import SCHEMAS, ids_and_texts, with_row_key
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, words
 from tests.support import assert_same_rows, frame, physical_plan, rows
 
@@ -79,6 +79,35 @@ def test_edited_and_partial_items_equal_brute_force(large_scale):
     assert 100 < sum(row[1] for row in expected) < 350
 
 
+@pytest.mark.parametrize("session", ["spark", "large_scale"])
+def test_items_that_share_a_phrase_equal_brute_force(request, session):
+    session, draw, items, table = request.getfixturevalue(session), random.Random(1), [], []
+    for n in range(90):
+        phrase = words(f"phrase {n % 3}", (7, 12, 14)[n % 3])
+        before, after = (words(n + end, draw.choice([0, 0, 1, 3, 12])) for end in (0.3, 0.4))
+        items.append((n, " ".join(before + phrase + after)))
+    items += [(n or None, prose("short", 6)) for n in range(12)]
+    for doc_id in range(300):
+        passage = draw.choice(items)[1].split()
+        for place in draw.sample(range(len(passage)), draw.randrange(5)):
+            passage[place] = "swapped"
+        table.append((doc_id, " ".join(words(doc_id, draw.choice([0, 20])) + passage)))
+    found = find_contamination(documents(session, table), benchmark_of(session, items))
+    expected = list(brute_force(table, items))
+    assert_same_rows(found.collect(), expected)
+    assert 50 < sum(row[1] for row in expected) < 280
+
+
+def test_a_shared_opening_does_not_pair_every_text_with_every_item(spark):
+    opening = prose("opening", 12)
+    items = [(n, f"{opening} a{n} b{n} c{n} d{n} e{n} f{n}") for n in range(1000)]
+    table = [(n, f"{opening} {prose(n, 20)}") for n in range(1000)] + [(1000, items[7][1])]
+    docs, benchmark = documents(spark, table), benchmark_of(spark, items)
+    assert decontamination._candidates(with_row_key(ids_and_texts(docs)), benchmark).count() < 100
+    found = find_contamination(docs, benchmark).where("contaminated")
+    assert rows(found, "doc_id", "item_ids") == [(1000, [7])]
+
+
 def test_short_items_are_found_exactly_and_whole(spark):
     question, word = "Which enzyme unwinds bacterial DNA?", "Pseudohypoparathyroidism"
     items = [(1, question), (2, word), (3, "All of them")]
