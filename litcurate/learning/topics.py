@@ -5,6 +5,7 @@ own online trainer draws a random share for each step and so cannot promise that
 into a fixed number of cells, which bounds the model without leaving any word out.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -20,11 +21,16 @@ from litcurate.operators.ranking import top_per_key
 from litcurate.scratch import materialize, measure
 from litcurate.sizing import spread
 
+log = logging.getLogger(__name__)
+
+MAX_PASSES = 16
+# Training has settled when a pass moves less than this share of the words to another topic.
+TOLERANCE = 0.01
+
 _CELLS = 1 << 17
 # A word tells a theme if it is no number, and in this many articles but at most this share of them.
 _MIN_ARTICLES = 3
 _MAX_SHARE = 0.25
-_PASSES = 16
 _STEPS_PER_ARTICLE = 12
 _CELLS_AT_ONCE = 1 << 14
 
@@ -109,7 +115,17 @@ def _topic_columns(n_topics: int) -> list[str]:
     return [f"topic_{topic}" for topic in range(n_topics)]
 
 
-def _learn_mixes(words: DataFrame, n_topics: int, seed: int) -> DataFrame:
+def _has_settled(moves: list[float], tolerance: float) -> bool:
+    """Whether the share of the words that each pass moved has become small and stopped growing.
+
+    Topics that start alike part slowly at first. The first pass only replaces the random start.
+    """
+    return len(moves) > 2 and moves[-1] < tolerance and moves[-1] <= moves[-2]
+
+
+def _learn_mixes(
+    words: DataFrame, n_topics: int, seed: int, max_passes: int, tolerance: float
+) -> DataFrame:
     """The `mix` of topics of each article that has any of the words."""
     cell = F.pmod(F.xxhash64("token"), _CELLS).alias("cell")
     in_cells = words.groupBy("pmid", cell).agg(F.sum("occurrences").cast("float").alias("count"))
@@ -119,11 +135,16 @@ def _learn_mixes(words: DataFrame, n_topics: int, seed: int) -> DataFrame:
 
     counts = np.random.default_rng(seed).gamma(100, 0.01, (_CELLS, n_topics))
     schema = ", ".join(["cell long", *(f"{topic} double" for topic in topics)])
-    for _ in range(_PASSES):
+    moves: list[float] = []
+    for _ in range(max_passes):
         with _over_articles(bags, counts, _expected_counts, schema) as per_task:
             cells, *totals = map(np.array, per_task.groupBy("cell").sum(*topics).toArrow().columns)
-        counts = np.zeros_like(counts)
+        earlier, counts = counts, np.zeros_like(counts)
         counts[cells] = np.column_stack(totals)
+        moves.append(np.abs(counts - earlier).sum() / max(counts.sum() + earlier.sum(), 1))
+        if _has_settled(moves, tolerance):
+            break
+    log.info("learned the topics in %d passes", len(moves))
     with _over_articles(bags, counts, _mixes, "pmid long, mix array<double>") as mixes:
         return materialize(mixes)
 
@@ -148,12 +169,18 @@ def _leading_words(words: DataFrame, mixes: DataFrame, n_words: int) -> dict[int
 
 
 def discover_topics(
-    articles: DataFrame, n_topics: int = 16, n_words: int = 10, seed: int = 0
+    articles: DataFrame,
+    n_topics: int = 16,
+    n_words: int = 10,
+    seed: int = 0,
+    max_passes: int = MAX_PASSES,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """One row per tokenized article and topic: the topic's `weight` in it and its `top_words`.
 
     An article's weights sum to 1, and `is_dominant` marks the highest. An article without any
-    telling word gets an even mix.
+    telling word gets an even mix. Training ends after `max_passes` over all articles, or as soon
+    as a pass moves less than the share `tolerance` of the words to another topic.
     """
     articles, found = measure(articles, articles=F.count("*"))
     telling = corpus.token_counts(articles).where(
@@ -161,7 +188,7 @@ def discover_topics(
         & F.col("token").rlike("[a-z]{2}")
     )
     words = materialize(lookup_join(corpus.postings(articles), telling, ["token"], "left_semi"))
-    learned = _learn_mixes(words, n_topics, seed)
+    learned = _learn_mixes(words, n_topics, seed, max_passes, tolerance)
     leading = _leading_words(words, learned, n_words)
 
     mix = F.coalesce("mix", F.array_repeat(F.lit(1 / n_topics), n_topics)).alias("mix")

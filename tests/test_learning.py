@@ -74,6 +74,23 @@ def test_planted_themes_are_recovered(spark, tmp_path):
     assert len(fitting) == 501 and sum(fitting) > 475
 
 
+def test_training_ends_once_the_topics_have_settled(spark, tmp_path, caplog):
+    draw = random.Random(0)
+    texts = [" ".join(f"on{n % 5}x{draw.randrange(15)}" for _ in range(20)) for n in range(500)]
+    articles = articles_of(spark, tmp_path, texts)
+    with caplog.at_level("INFO", topics.log.name):
+        found = topics.discover_topics(articles, n_topics=10, max_passes=100)
+    (passes,) = next(record.args for record in caplog.records if record.name == topics.log.name)
+    leading = rows(found.where("is_dominant"), "pmid", "top_words")
+    assert 2 < passes < 40 and sum(f"on{pmid % 5}x" in top for pmid, top in leading) > 475
+
+
+def test_a_slow_start_is_not_taken_for_settled_topics():
+    assert not topics._has_settled([0.9, 0.002], 0.01)
+    assert not topics._has_settled([0.9, 0.002, 0.004], 0.01)
+    assert topics._has_settled([0.9, 0.002, 0.2, 0.004], 0.01)
+
+
 def test_a_theme_of_the_rarest_words_is_found_in_a_large_collection(spark, tmp_path):
     draw, sizes = random.Random(0), {"heart": 3500, "liver": 3500, "brain": 3500, "rare": 1200}
     themes = ["rare" if n % 20 == 0 else list(sizes)[n % 3] for n in range(12_600)]
