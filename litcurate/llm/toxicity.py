@@ -123,7 +123,7 @@ def _log_likelihood(toxic: Column, texts: Column) -> Column:
     return sum(F.when(n > 0, n * F.log(n / texts)).otherwise(0) for n in (toxic, texts - toxic))
 
 
-def _distinct_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def distinct_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`(text, toxic)`, once for each text that has a label."""
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long"))
     verdicts = verdicts.agg(F.max("toxic").cast("int").alias("toxic"))
@@ -207,7 +207,7 @@ def fit_toxicity(
     with discarding_scratch(docs.sparkSession):
         facts = {"draw": F.xxhash64("text"), "bytes": F.octet_length("text")}
         labelled, totals = measure(
-            _distinct_labelled(docs, labels).withColumns(facts),
+            distinct_labelled(docs, labels).withColumns(facts),
             texts=F.count("*"),
             toxic=F.zeroifnull(F.sum("toxic")),
         )
