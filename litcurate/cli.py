@@ -68,6 +68,7 @@ COMMANDS: dict[str, Callable] = {
     "compact-index": indexes.compact_index,
     "index-citations": indexes.index_citations,
     "search": search.search_terms,
+    "index-and-search": search.index_and_search,
     "search-any-script": search.search_any_script,
     "search-full-texts": full_texts.search_full_texts,
     "tag": mentions.tag_mentions,

@@ -58,13 +58,12 @@ class Curation:
         """Take in more abstracts and, from the `server`, listings and packages; search and merge.
 
         The sync, the two indexes and the reading of the terms run side by side, and the search
-        waits for all of them.
+        waits for all of them. The catalog follows the mirror while the search runs.
         """
 
-        def update_catalog() -> None:
+        def update_mirror() -> None:
             if server:
                 self.mirror.sync(*server, groups)
-            self.catalog.follow(self.mirror)
 
         def update_words() -> None:
             self.archive.load(abstracts)
@@ -73,12 +72,16 @@ class Curation:
         spark, path = self._spark, self._path
         *_, matcher = run_together(
             spark,
-            update_catalog,
+            update_mirror,
             update_words,
             lambda: self.citations.update(links),
             lambda: read_terms(terms, mode),
         )
-        store_search(terms, self.words.postings, self.searches, mode, matcher)
+        run_together(
+            spark,
+            lambda: self.catalog.follow(self.mirror),
+            lambda: store_search(terms, self.words.postings, self.searches, mode, matcher),
+        )
         found = self.catalog.aligned(term_provenance(self.searches.last_hits()))
         reported = last_run(spark, f"{path}/changes")
         merged = write_merged(self.catalog.entries(), found, path, single_file)

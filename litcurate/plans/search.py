@@ -23,8 +23,9 @@ from litcurate.operators.search import (
     find_articles,
     find_in_any_script,
 )
-from litcurate.plans.indexes import WordIndex, open_abstracts
+from litcurate.plans.indexes import WordIndex, index_abstracts, open_abstracts
 from litcurate.scratch import materialize, measure
+from litcurate.session import run_together
 from litcurate.sinks.csv import write_hit_lists
 from litcurate.sinks.files import write_files
 from litcurate.sinks.tables import Table
@@ -164,6 +165,13 @@ def export_summaries(store: HitStore, folder: str) -> int:
     return write_files(files, folder)
 
 
+def _export(store: HitStore, output: str, hit_lists: bool, summaries: bool = False) -> None:
+    if hit_lists:
+        log.info("wrote %d hit lists", export_hit_lists(store, f"{output}/csv"))
+    if summaries:
+        log.info("wrote %d summaries", export_summaries(store, f"{output}/summaries"))
+
+
 def search_terms(
     spark: SparkSession,
     terms: str,
@@ -181,10 +189,32 @@ def search_terms(
     store = term_store(spark, output)
     read_index = WordIndex(spark, index).postings
     store_search(read_input(spark, "query_terms", terms), read_index, store, mode)
-    if hit_lists:
-        log.info("wrote %d hit lists", export_hit_lists(store, f"{output}/csv"))
-    if summaries:
-        log.info("wrote %d summaries", export_summaries(store, f"{output}/summaries"))
+    _export(store, output, hit_lists, summaries)
+    return store
+
+
+def index_and_search(
+    spark: SparkSession,
+    terms: str,
+    archive: str,
+    output: str,
+    mode: str = WORDS,
+    hit_lists: bool = False,
+    summaries: bool = False,
+) -> HitStore:
+    """Bring the word index in `output/word_index` up to date, and search a term list in it.
+
+    This is `index` and `search` in one call, in which the terms are prepared while the index is
+    written. `archive` is an archive of abstracts or a `.parquet` feed.
+    """
+    store, listed = term_store(spark, output), read_input(spark, "query_terms", terms)
+    index, matcher = run_together(
+        spark,
+        lambda: index_abstracts(spark, archive, f"{output}/word_index"),
+        lambda: read_terms(listed, mode),
+    )
+    store_search(listed, index.postings, store, mode, matcher)
+    _export(store, output, hit_lists, summaries)
     return store
 
 
@@ -200,8 +230,7 @@ def search_any_script(
     store, listed = term_store(spark, output), read_input(spark, "query_terms", terms)
     articles = open_abstracts(spark, archive).records().where(~F.col("deleted"))
     _store_hits(listed, find_in_any_script(listed, articles), store, prune=False)
-    if hit_lists:
-        log.info("wrote %d hit lists", export_hit_lists(store, f"{output}/csv"))
+    _export(store, output, hit_lists)
     return store
 
 

@@ -33,10 +33,8 @@ def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def _index_and_search(
     spark: SparkSession, data_dir: str, folder: str, mode: str, hit_lists: bool = False
 ) -> jobs.HitStore:
-    index = f"{folder}/word_index"
-    indexes.index_abstracts(spark, table_location(data_dir, "abstracts"), index)
-    terms = table_location(data_dir, "query_terms")
-    return jobs.search_terms(spark, terms, index, folder, mode, hit_lists)
+    terms, feed = (table_location(data_dir, table) for table in ("query_terms", "abstracts"))
+    return jobs.index_and_search(spark, terms, feed, folder, mode, hit_lists)
 
 
 def archive_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:

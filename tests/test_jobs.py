@@ -240,3 +240,13 @@ def test_searching_needs_an_index(spark, odd_tables, tmp_path):
         search.search_terms(
             spark, f"{odd_tables}/query_terms.parquet", f"{tmp_path}/no", str(tmp_path)
         )
+
+
+def test_indexing_and_searching_in_one_call_resumes_after_a_stop(spark, odd_tables, tmp_path):
+    inputs = [f"{odd_tables}/{name}.parquet" for name in ("query_terms", "abstracts")]
+    with stopped_at("postings", after_writing=True):
+        search.index_and_search(spark, *inputs, str(tmp_path))
+    assert not search.term_store(spark, str(tmp_path)).last_run()
+    store = search.index_and_search(spark, *inputs, str(tmp_path), hit_lists=True, summaries=True)
+    assert_same_rows(rows(store.hits(), "term", "pmid"), sql_rows(odd_tables, search_sql.WORD_HITS))
+    assert any(tmp_path.glob("csv/*.csv")) and any(tmp_path.glob("summaries/*.xml"))
