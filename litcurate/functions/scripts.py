@@ -30,16 +30,14 @@ _UNSPACED_SCRIPTS = ("THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN")
 _EDGE = "\x1f"
 # Inside an expression, a spelling is numbered by a character of the private planes.
 _FIRST_NUMBER = 0xF0000
-_LETTERS_PER_CALL = 1000
+_RUN_OF_SYLLABLES = rf"(?:{_EDGE}\p{{Alnum}}++{_EDGE}){{2,}}+"
 
 
 def _by_icu(spark: SparkSession, letters: list[str]) -> dict[str, str]:
+    """Each letter goes in alone, since ICU spells a mark by the script of its neighbours."""
     factory = getattr(spark._jvm, "com.ibm.icu.text.Transliterator")
-    icu, spelled = factory.getInstance("NFKC; Any-Latin; Latin-ASCII"), []
-    for start in range(0, len(letters), _LETTERS_PER_CALL):
-        lines = "\n".join(letters[start : start + _LETTERS_PER_CALL])
-        spelled += icu.transliterate(lines).split("\n")
-    return dict(zip(letters, spelled, strict=True))
+    icu = factory.getInstance("NFKC; Any-Latin; Latin-ASCII")
+    return {letter: icu.transliterate(letter) for letter in letters}
 
 
 def _spelling(letter: str, by_icu: str) -> str:
@@ -50,7 +48,7 @@ def _spelling(letter: str, by_icu: str) -> str:
     if letter.isdecimal():
         return str(unicodedata.decimal(letter))
     spelling = re.sub("[^A-Za-z0-9]", "", by_icu)
-    if by_icu == letter and letter.isalpha():
+    if by_icu == letter and letter.isalpha() and unicodedata.category(letter) != "Lm":
         # ICU does not know the script, but a letter's name ends in its sound or its number.
         spelling = re.split("[ -]", name)[-1].lower() or f"{ord(letter):x}"
     is_unspaced = unicodedata.east_asian_width(letter) in "WH" or name.startswith(_UNSPACED_SCRIPTS)
@@ -97,9 +95,13 @@ def _is_beyond_ascii(text: Column) -> Column:
     return F.octet_length(text) > F.length(text)
 
 
+def has_run(romanized: Column) -> Column:
+    """Whether a term has syllables that must stand together, which a word index cannot tell."""
+    return romanized.rlike(_RUN_OF_SYLLABLES)
+
+
 def tokens_and_runs(romanized: Column) -> Column:
     """The tokens of a term, and as phrases its runs of syllables, which must stand together."""
-    syllable = rf"{_EDGE}\p{{Alnum}}++{_EDGE}"
-    runs = F.regexp_extract_all(romanized, F.lit(f"(?:{syllable}){{2,}}+"), 0)
+    runs = F.regexp_extract_all(romanized, F.lit(_RUN_OF_SYLLABLES), 0)
     phrases = F.transform(runs, lambda run: F.array_join(folded_tokens(run), " "))
     return F.concat(folded_tokens(romanized), phrases)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litcurate.functions.scripts import Romanizer
 from litcurate.functions.text import spaced_tokens, split_tokens
 from litcurate.operators.joins import lookup_join
 from litcurate.operators.ranking import last_per_key
@@ -48,6 +49,13 @@ def tokenized(articles: DataFrame, *keep: str, fields: Sequence[str] = TEXT_FIEL
     return articles.select("pmid", *keep, spaced_tokens(F.concat_ws(" ", *fields)).alias("words"))
 
 
+def tokenized_in_any_script(articles: DataFrame) -> DataFrame:
+    """`tokenized` articles with every script spelled in ASCII, after a scan for their letters."""
+    texts = articles.select("pmid", F.concat_ws(" ", *TEXT_FIELDS).alias("text"))
+    romanize = Romanizer(texts.select("text"))
+    return tokenized(texts.withColumn("text", romanize(F.col("text"))), fields=["text"])
+
+
 def with_token_array(articles: DataFrame) -> DataFrame:
     """Tokenized articles with an array `tokens` in place of `words`."""
     return articles.withColumn("tokens", split_tokens(F.col("words"))).drop("words")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litcurate.functions import text
-from litcurate.functions.scripts import Romanizer, tokens_and_runs
+from litcurate.functions.scripts import Romanizer, has_run, tokens_and_runs
 from litcurate.functions.terms import alternative_clauses, clause_tokens, phrase_clauses, satisfies
 from litcurate.operators import corpus
 from litcurate.operators.joins import few_keys, lookup_join, prefilter
@@ -182,23 +182,54 @@ def find_articles(
     return TermMatcher(terms, syntax).match(articles).drop("clauses")
 
 
+def _clauses_with_runs(spelling: Column) -> Column:
+    return alternative_clauses(spelling, tokens_and_runs)
+
+
+def _by_spelling(terms: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The (term, pmid) hits that `find` gives for the terms' ASCII spellings."""
+    romanize = Romanizer(terms.select("term"))
+    spelled = materialize(distinct_terms(terms).withColumn("spelling", romanize(F.col("term"))))
+    hits = find(spelled.select(F.col("spelling").alias("term")))
+    by_spelling = materialize(hits.withColumnRenamed("term", "spelling"))
+    return lookup_join(by_spelling, spelled, ["spelling"]).select("term", "pmid")
+
+
 def find_in_any_script(terms: DataFrame, articles: DataFrame) -> DataFrame:
     """The (term, pmid) hits when terms and articles are spelled in ASCII from whatever script.
 
     Each character of a script without spaces is a token, and those that stand together in a term
     must do so in the article. Characters that sound alike find each other.
     """
-    texts = articles.select("pmid", F.concat_ws(" ", *corpus.TEXT_FIELDS).alias("text"))
-    romanize = Romanizer(texts.select("text").union(terms.select("term")))
-    romanized = corpus.tokenized(texts.withColumn("text", romanize(F.col("text"))), fields=["text"])
-    spelled = materialize(distinct_terms(terms).withColumn("spelling", romanize(F.col("term"))))
-    hits = find_articles(
-        spelled.select(F.col("spelling").alias("term")),
-        romanized,
-        lambda spelling: alternative_clauses(spelling, tokens_and_runs),
-    )
-    by_spelling = materialize(hits.withColumnRenamed("term", "spelling"))
-    return lookup_join(by_spelling, spelled, ["spelling"]).select("term", "pmid")
+    tokenized = corpus.tokenized_in_any_script(articles)
+    return _by_spelling(terms, lambda spelt: find_articles(spelt, tokenized, _clauses_with_runs))
+
+
+def look_up_in_any_script(
+    terms: DataFrame, read_index: IndexReader, articles_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The hits of `find_in_any_script`, from an index of the articles in that spelling.
+
+    The index settles every term but those with characters that must stand together. For them it
+    names the articles that hold all the characters, and only those are fetched, by `articles_of`
+    their pmids, and spelled again.
+    """
+
+    def find(spellings: DataFrame) -> DataFrame:
+        in_doubt = has_run(F.col("term"))
+        likely, found = measure(
+            TermMatcher(spellings).match_index(read_index), in_doubt=F.count_if(in_doubt)
+        )
+        if not found["in_doubt"]:
+            return likely
+        fetched = articles_of(likely.where(in_doubt).select("pmid").distinct())
+        texts = materialize(fetched.select("pmid", *corpus.TEXT_FIELDS))
+        confirmed = find_articles(
+            spellings.where(in_doubt), corpus.tokenized_in_any_script(texts), _clauses_with_runs
+        )
+        return likely.where(~in_doubt).unionByName(confirmed)
+
+    return _by_spelling(terms, find)
 
 
 def _as_articles(postings: DataFrame) -> DataFrame:

@@ -81,6 +81,11 @@ class Feed:
         return corpus.latest_revisions(only(self._rows) if only else self._rows)
 
 
+def articles_of(source: AbstractArchive | Feed, wanted: DataFrame) -> DataFrame:
+    """The current articles with the `wanted` pmids; no other text is shuffled."""
+    return source.records(_picker(wanted)).where(~F.col("deleted"))
+
+
 def _in_token_order(postings: DataFrame, articles: int) -> DataFrame:
     """Sort the postings of so many articles by token and pmid, in ranges of tokens.
 
@@ -99,9 +104,14 @@ class WordIndex:
     An update tokenises only the articles that changed and appends their postings. The table of
     indexed revisions, written last, says which older postings those retire. They stay stored, and
     are left out by a join, until `compact` writes the index again.
+
+    An index for `any_script` has every script spelled in ASCII. It lies in a subfolder of its own,
+    so that one location can hold both kinds and their tokens never mix.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, any_script: bool = False) -> None:
+        path = f"{path}/any_script" if any_script else path
+        self._tokenized = corpus.tokenized_in_any_script if any_script else corpus.tokenized
         self._postings = Table(
             spark,
             f"{path}/postings",
@@ -119,7 +129,7 @@ class WordIndex:
         changed, found = measure(newer, articles=F.count("*"))
         if found["articles"]:
             records = source.records(_picker(changed) if run > 1 else None)
-            postings = corpus.postings(corpus.tokenized(records.where(~F.col("deleted"))))
+            postings = corpus.postings(self._tokenized(records.where(~F.col("deleted"))))
             numbered = postings.withColumn("run", F.lit(run))
             self._postings.append(_in_token_order(numbered, found["articles"]), run)
         elif self._postings.last_run() == run:
@@ -230,16 +240,21 @@ def open_abstracts(spark: SparkSession, location: str) -> AbstractArchive | Feed
     return AbstractArchive(spark, location)
 
 
-def index_abstracts(spark: SparkSession, archive: str, index: str) -> WordIndex:
-    """Build the word index, or bring it up to date, from an archive or a `.parquet` feed."""
-    store = WordIndex(spark, index)
+def index_abstracts(
+    spark: SparkSession, archive: str, index: str, any_script: bool = False
+) -> WordIndex:
+    """Build the word index, or bring it up to date, from an archive or a `.parquet` feed.
+
+    With `any_script` it is the index that `search-any-script` can use.
+    """
+    store = WordIndex(spark, index, any_script)
     store.update(open_abstracts(spark, archive))
     return store
 
 
-def compact_index(spark: SparkSession, index: str) -> None:
+def compact_index(spark: SparkSession, index: str, any_script: bool = False) -> None:
     """Write the word index again without the postings of revised and deleted articles."""
-    WordIndex(spark, index).compact()
+    WordIndex(spark, index, any_script).compact()
 
 
 def index_citations(spark: SparkSession, links: str, index: str) -> CitationIndex:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from litcurate.operators.search import (
     distinct_terms,
     find_articles,
     find_in_any_script,
+    look_up_in_any_script,
 )
-from litcurate.plans.indexes import WordIndex, index_abstracts, open_abstracts
+from litcurate.plans.indexes import WordIndex, articles_of, index_abstracts, open_abstracts
 from litcurate.scratch import materialize, measure
 from litcurate.session import run_together
 from litcurate.sinks.csv import write_hit_lists
@@ -219,17 +221,31 @@ def index_and_search(
 
 
 def search_any_script(
-    spark: SparkSession, terms: str, archive: str, output: str, hit_lists: bool = False
+    spark: SparkSession,
+    terms: str,
+    archive: str,
+    output: str,
+    hit_lists: bool = False,
+    index: str | None = None,
 ) -> HitStore:
     """Search a term list with terms and abstracts of any script spelled in ASCII.
 
     A Cyrillic or Chinese name then finds its articles, in its own script or in Latin letters.
     `archive` is an archive of abstracts or a `.parquet` feed. The result is stored, and exported
     with `hit_lists`, as that of `search` is.
+
+    Without an `index`, every search spells all abstracts again. With one, only the abstracts that
+    are new to it are spelled and added, and the terms are looked up there. The hits are the same,
+    provided that `archive` holds all that was indexed before.
     """
     store, listed = term_store(spark, output), read_input(spark, "query_terms", terms)
-    articles = open_abstracts(spark, archive).records().where(~F.col("deleted"))
-    _store_hits(listed, find_in_any_script(listed, articles), store, prune=False)
+    source = open_abstracts(spark, archive)
+    if index:
+        read_index = index_abstracts(spark, archive, index, any_script=True).postings
+        hits = look_up_in_any_script(listed, read_index, partial(articles_of, source))
+    else:
+        hits = find_in_any_script(listed, source.records().where(~F.col("deleted")))
+    _store_hits(listed, hits, store, prune=False)
     _export(store, output, hit_lists)
     return store
 

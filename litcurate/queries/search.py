@@ -97,6 +97,14 @@ def search_any_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.hits().select("term", "pmid")
 
 
+def search_any_script_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of `search_any_script`, looked up in a stored index of the ASCII spellings."""
+    inputs = (table_location(data_dir, table) for table in ("query_terms", "abstracts"))
+    output = new_folder(spark, "search")
+    store = jobs.search_any_script(spark, *inputs, output, index=f"{output}/word_index")
+    return store.hits().select("term", "pmid")
+
+
 def search_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hits of the whole term list against the index, requiring all words of a term."""
     store = _index_and_search(spark, data_dir, new_folder(spark, "search"), jobs.WORDS, True)
