@@ -23,6 +23,7 @@ from litcurate.plans import (
     mirror,
     packages,
     quarantine,
+    rollover,
     search,
     storage,
     vocabulary,
@@ -55,6 +56,7 @@ COMMANDS: dict[str, Callable] = {
     "curate": curate.curate,
     "sync": mirror.sync_mirror,
     "sync-tree": file_tree.sync_file_tree,
+    "preview-rollover": rollover.preview_rollover,
     "refresh": catalog.refresh_catalog,
     "unpack": packages.unpack_packages,
     "manifests": packages.read_package_manifests,

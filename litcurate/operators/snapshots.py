@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litcurate.functions import packages as names
+from litcurate.operators.catalog import is_live, latest_lines
+from litcurate.operators.joins import measured_join
 
 # A manifest is known either as a whole file or through loose lines that name its path.
 MANIFEST_KEY = ["manifest_path", "is_whole"]
+WITHDRAWAL_FIELDS = "pmid long, effect string, old_manifest_path string, new_manifest_path string"
+
+
+def package_manifests(packages: DataFrame) -> DataFrame:
+    """The manifest of each fetched package, under the path that it gets in the mirror."""
+    path = names.mirror_path(F.col("grp"), F.col("manifest_name"))
+    return packages.select(path.alias("manifest_path"), "manifest_bytes")
 
 
 def with_standing(manifests: DataFrame, root: str = names.MIRROR_ROOT) -> DataFrame:
@@ -23,3 +32,31 @@ def with_standing(manifests: DataFrame, root: str = names.MIRROR_ROOT) -> DataFr
     is_outdated = day < F.max(baseline_day).over(Window.partitionBy(*group))
     is_replaced = ~is_whole & F.bool_or(is_whole).over(Window.partitionBy(path))
     return manifests.withColumn("in_force", ~is_replaced & ~F.coalesce(is_outdated, F.lit(False)))
+
+
+def withdrawn_articles(before: DataFrame, after: DataFrame, in_force: DataFrame) -> DataFrame:
+    """What becomes of the articles whose last line `before` is in no manifest still `in_force`.
+
+    A served article is 'dropped' if it has no line `after`, 'withheld' if its last one there does
+    not say 'no' to being retracted, and otherwise 'replaced'. One that only now is served is
+    'restored'. Those served neither before nor after are left out, as are lines with a null pmid.
+    Each side is first cut to a row per pmid, so tables bucketed by it join without a shuffle.
+    """
+
+    def winners(lines: DataFrame, age: str) -> DataFrame:
+        path = F.col("manifest_path").alias(f"{age}_manifest_path")
+        return lines.select("pmid", path, is_live().alias(f"{age}_live"))
+
+    last = latest_lines(before.dropna(subset=["pmid"]))
+    ended = winners(measured_join(last, in_force, MANIFEST_KEY, "left_anti"), "old")
+    was_served, is_served = F.col("old_live"), F.col("new_live")
+    effect = (
+        F.when(is_served, F.when(was_served, "replaced").otherwise("restored"))
+        .when(is_served.isNull(), "dropped")
+        .otherwise("withheld")
+    )
+    return (
+        ended.join(winners(latest_lines(after), "new"), "pmid", "left")
+        .where(was_served | is_served)
+        .select("pmid", effect.alias("effect"), "old_manifest_path", "new_manifest_path")
+    )

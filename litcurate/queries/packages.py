@@ -11,8 +11,10 @@ from litcurate.plans import file_tree, mirror
 from litcurate.plans import packages as jobs
 from litcurate.plans.catalog import refresh_catalog
 from litcurate.plans.merge import export_articles, merge_hits
+from litcurate.plans.rollover import preview_rollover
 from litcurate.plans.storage import reclaim_space
 from litcurate.scratch import materialize, new_folder
+from litcurate.sinks.tables import load_table
 from litcurate.sources.tables import read_table, table_location
 
 _DIGEST = ("size_bytes", "sha256")
@@ -207,3 +209,17 @@ def export_recent_articles(
 def reclaim_mirror_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group, the files that a sync releases for deletion and those that stay."""
     return reclaim_space(spark, _synced(spark, data_dir, copy_seed=True).path)
+
+
+def baseline_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fetched baselines do to each article whose held catalog line they withdraw."""
+    inputs = (table_location(data_dir, table) for table in ("manifest_rows", "packages"))
+    return preview_rollover(spark, *inputs, new_folder(spark, "rollover"))
+
+
+def withdrawals_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored search, how many of its articles the fetched baselines affect in each way."""
+    tables, output = ("manifest_rows", "packages", "hit_rows"), new_folder(spark, "rollover")
+    held, fetched, hits = (table_location(data_dir, table) for table in tables)
+    preview_rollover(spark, held, fetched, output, hits)
+    return load_table(spark, f"{output}/affected_searches")

@@ -9,6 +9,7 @@ without their outdated rows, after which the older folders can be deleted.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from litcurate.operators.snapshots import package_manifests
 from litcurate.sources.inputs import read_input
 from litcurate.sources.manifests import stream_manifest_tree
 from litcurate.streaming.articles import ArticleSetStream, PackageStream, StandingSearches
@@ -19,7 +20,7 @@ from litcurate.streaming.manifests import (
     MergedStream,
     RetractionAlerts,
 )
-from litcurate.streaming.snapshots import MirrorStream, package_manifests
+from litcurate.streaming.snapshots import MirrorStream
 
 
 def follow_catalog(
@@ -39,8 +40,9 @@ def follow_mirror(
 ) -> DataFrame:
     """Keep the catalog current as manifest CSV files land in a mirror on disk.
 
-    A new baseline withdraws all earlier manifests of its group. Manifests that cannot be decoded
-    count for nothing and are named in `output/rejected_manifests`.
+    A new baseline withdraws all earlier manifests of its group, and `output/withdrawals` says what
+    that did to each article. Manifests that cannot be decoded count for nothing and are named in
+    `output/rejected_manifests`.
     """
     job = MirrorStream(spark, output, root=mirror.rstrip("/"))
     return job.run(stream_manifest_tree(spark, mirror), interval=interval)

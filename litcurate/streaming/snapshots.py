@@ -5,10 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcurate.functions.packages import MIRROR_ROOT, mirror_path
+from litcurate.functions.packages import MIRROR_ROOT
 from litcurate.operators.catalog import union_lines
 from litcurate.operators.joins import measured_join
-from litcurate.operators.snapshots import MANIFEST_KEY, with_standing
+from litcurate.operators.snapshots import (
+    MANIFEST_KEY,
+    WITHDRAWAL_FIELDS,
+    with_standing,
+    withdrawn_articles,
+)
 from litcurate.plans.catalog import StoredCatalog
 from litcurate.scratch import measure
 from litcurate.sinks.tables import BucketedTable, Table
@@ -18,12 +23,6 @@ from litcurate.streaming.base import StreamingJob
 log = logging.getLogger(__name__)
 
 
-def package_manifests(packages: DataFrame) -> DataFrame:
-    """The manifest of each fetched package, under the path that it gets in the mirror."""
-    path = mirror_path(F.col("grp"), F.col("manifest_name"))
-    return packages.select(path.alias("manifest_path"), "manifest_bytes")
-
-
 class MirrorStream(StreamingJob):
     """The catalog of the manifests in force, from streams of whole manifests and of loose lines.
 
@@ -44,6 +43,7 @@ class MirrorStream(StreamingJob):
         self._rejects = Table(
             spark, f"{path}/rejected_manifests", "manifest_path string, reason string"
         )
+        self._withdrawals = Table(spark, f"{path}/withdrawals", f"run int, {WITHDRAWAL_FIELDS}")
         self._manifests = Table(
             spark, f"{path}/manifests", "manifest_path string, is_whole boolean"
         )
@@ -72,7 +72,11 @@ class MirrorStream(StreamingJob):
             parsed = manifest_lines(accepted.where("is_whole"), *MANIFEST_KEY)
             self._lines.append(kept(union_lines([parsed, accepted.where("NOT is_whole")])), run)
         if withdrawn:
-            self._lines.replace(kept(self._lines.read()), run)
+            remaining = kept(self._lines.read())
+            if self._withdrawals.last_run() < run:
+                effects = withdrawn_articles(self._lines.read(run - 1), remaining, in_force)
+                self._withdrawals.append(effects.withColumn("run", F.lit(run)), run)
+            self._lines.replace(remaining, run)
             self.compact()
             log.info("batch %d withdrew %d manifests", run, withdrawn)
         else:
@@ -89,6 +93,10 @@ class MirrorStream(StreamingJob):
         """The manifests that could not be decoded and so count for nothing, and why."""
         return self._rejects.read().distinct()
 
+    def withdrawals(self) -> DataFrame:
+        """The `withdrawn_articles` of every batch so far, under the batch's number as `run`."""
+        return self._withdrawals.read()
+
     def _standing(self, accepted: DataFrame) -> tuple[DataFrame, int]:
         """The manifests in force after a batch, and how many were before and are no longer."""
         before = self._manifests.read().withColumn("held", F.lit(True))

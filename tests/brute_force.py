@@ -226,7 +226,7 @@ def refreshed_catalog(folder):
     return _catalog(folder, landed, lambda path: path in landed or not path.startswith(wiped))
 
 
-def _catalog(folder, manifests, counts):
+def _last_lines(folder, manifests, counts):
     """Of {path: content} and the other paths' manifest_rows, as far as a path `counts`."""
     lines = [
         (row.manifest_path, row.line_no, row.article_file, row.pmid, row.license, row.retracted)
@@ -238,7 +238,11 @@ def _catalog(folder, manifests, counts):
         for number, line in enumerate(manifest_records(content) or [], 1)
     ]
     in_order = sorted(lines, key=lambda line: (".incr." in line[0], line[:2]))
-    winners = {line[3]: line for line in in_order if counts(line[0])}
+    return {line[3]: line for line in in_order if counts(line[0])}
+
+
+def _catalog(folder, manifests, counts):
+    winners = _last_lines(folder, manifests, counts)
     return [
         (pmid, path, number, licence, _article_path(path, file))
         for path, number, file, pmid, licence, retracted in winners.values()
@@ -256,8 +260,8 @@ def _package(path):
         return None
 
 
-@returns("pmid bigint, manifest_path string, line_no bigint, license string, article_path string")
-def followed_catalog(folder):
+def _followed(folder):
+    """The accepted manifests as {path: content}, and a test of whether a path still counts."""
     accepted = {
         f"/mirror/oa_{package.grp}/xml/{package.manifest_name}": package.manifest_bytes
         for package in table_rows(folder, "packages")
@@ -267,7 +271,37 @@ def followed_catalog(folder):
     packages = {path: _package(path) for path in paths if _package(path)}
     baselines = _grouped((grp, day) for grp, is_baseline, day in packages.values() if is_baseline)
     withdrawn = {p for p, (grp, _, day) in packages.items() if any(day < b for b in baselines[grp])}
-    return _catalog(folder, accepted, lambda path: path not in withdrawn)
+    return accepted, lambda path: path not in withdrawn
+
+
+@returns("pmid bigint, manifest_path string, line_no bigint, license string, article_path string")
+def followed_catalog(folder):
+    return _catalog(folder, *_followed(folder))
+
+
+@returns("pmid bigint, effect string, old_manifest_path string, new_manifest_path string")
+def withdrawals(folder):
+    accepted, counts = _followed(folder)
+    after = _last_lines(folder, accepted, counts)
+    for pmid, (path, *_, retracted) in _last_lines(folder, {}, lambda _: True).items():
+        if pmid is None or counts(path) and path not in accepted:
+            continue
+        new_path, *_, now_retracted = after.get(pmid, (None, None))
+        if now_retracted == "no":
+            yield pmid, "replaced" if retracted == "no" else "restored", path, new_path
+        elif retracted == "no":
+            yield pmid, "withheld" if pmid in after else "dropped", path, new_path
+
+
+@returns(
+    "hit_file string, n_dropped bigint, n_withheld bigint, n_replaced bigint, n_restored bigint"
+)
+def withdrawals_by_search(folder):
+    effects = {pmid: effect for pmid, effect, *_ in withdrawals(folder)}
+    pairs = {(row.hit_file, row.pmid) for row in table_rows(folder, "hit_rows")}
+    for file, pmids in _grouped(pair for pair in pairs if pair[1] in effects).items():
+        found = [effects[pmid] for pmid in pmids]
+        yield file, *map(found.count, ("dropped", "withheld", "replaced", "restored"))
 
 
 @returns("file_path string, status string, size_bytes bigint, sha256 string")

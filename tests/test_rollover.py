@@ -6,8 +6,12 @@ from pathlib import Path
 import pytest
 
 from litcurate.plans.catalog import build_catalog
+from litcurate.plans.rollover import preview_rollover
+from litcurate.queries.packages import baseline_withdrawals, withdrawals_by_search
+from litcurate.sinks.tables import load_table
 from litcurate.streaming import jobs
 from litcurate.streaming.snapshots import MirrorStream
+from tests import brute_force
 from tests.odd_rows import LATE, baseline, in_mirror, increment, manifest
 from tests.support import put_files, rows, shuffled_rows, stopped_at, write_table
 
@@ -79,3 +83,41 @@ def test_a_followed_tree_equals_its_batch_catalog_after_a_wipe(spark, tmp_path):
         followed = jobs.follow_mirror(spark, str(tree), output)
     assert rows(followed) == rows(build_catalog(spark, str(tree), f"{tmp_path}/batch"))
     assert rows(followed, "pmid")[:2] == [(2,), (3,)] and max(shuffled) == 1
+
+
+def test_a_stream_logs_each_withdrawal_once_despite_stops(spark, deliver, tmp_path):
+    old, new, other = in_mirror("b", JULY), in_mirror("b", DECEMBER), in_mirror("a", baseline("a"))
+    flags = {1: "no", 2: "no", 3: "no", 4: "yes", 5: "yes"}
+    deliver([*(line(old, *flagged) for flagged in flags.items()), line(other, 4), line(other, 6)])
+    snapshot = manifest("2.xml,,,2,,yes", "3.xml,,,3,,no", "7.xml,,,7,,no")
+    with stopped_at("withdrawals"):
+        deliver(manifests=[(DECEMBER, snapshot)])
+    with stopped_at("manifests"):
+        deliver()
+    assert sorted(deliver()) == [3, 4, 6, 7]
+    assert rows(MirrorStream(spark, f"{tmp_path}/out").withdrawals()) == [
+        (2, 1, "dropped", old, None),
+        (2, 2, "withheld", old, new),
+        (2, 3, "replaced", old, new),
+        (2, 4, "restored", old, other),
+    ]
+
+
+def test_a_preview_from_folders(spark, tmp_path):
+    held = manifest("1.xml,,,1,,no", "2.xml,,,2,,no", "unknown.xml,,,,,no")
+    put_files(tmp_path / "bulk", {f"oa_b/xml/{JULY}": held})
+    put_files(tmp_path / "server", {f"oa_b/xml/{DECEMBER}": manifest("2.xml,,,2,,yes")})
+    put_files(tmp_path / "csv", {"Zorp.csv": b"PMID\n1\n1\n2\n", "Quux.csv": b"PMID\n9\n"})
+    folders = (f"{tmp_path}/{name}" for name in ("bulk", "server", "out", "csv"))
+    articles = preview_rollover(spark, *folders)
+    assert rows(articles, "pmid", "effect") == [(1, "dropped"), (2, "withheld")]
+    searches = load_table(spark, f"{tmp_path}/out/affected_searches")
+    assert rows(searches) == [("Zorp.csv", 1, 1, 0, 0)]
+
+
+def test_withdrawn_articles(check):
+    check(baseline_withdrawals, brute_force.withdrawals)
+
+
+def test_affected_searches(check):
+    check(withdrawals_by_search, brute_force.withdrawals_by_search)
