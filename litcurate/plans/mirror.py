@@ -85,8 +85,9 @@ class Mirror:
         )
 
     def tables(self) -> list[str]:
-        """Where the three tables lie."""
-        return [table.path for table in (self._members, self._inventory, self._packages)]
+        """Where the three tables lie, and those of the seed."""
+        own = [table.path for table in (self._members, self._inventory, self._packages)]
+        return [*own, *self.seed.tables()]
 
     def last_run(self) -> int:
         """The number of finished syncs."""
@@ -229,7 +230,7 @@ class Mirror:
         marked = lookup_join(unused, needed.withColumn("moved", F.lit(True)), package, "left")
         path = F.when(F.isnull("moved"), mirror_path(F.col("grp"), F.col("article_file")))
         of_syncs = marked.select("folder", path.alias("file_path"), "size_bytes")
-        return of_syncs.union(self.seed.released(self.wiped_groups()))
+        return of_syncs.union(self.seed.release(self.wiped_groups()))
 
     def _forget_all_but(self, needed: DataFrame) -> None:
         """Strike the other packages from the inventory, in a run of its own that lands nothing.

@@ -1,19 +1,25 @@
 """The files and manifest lines that a mirror starts with, before its first sync."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litcurate.filesystem import qualify
 from litcurate.functions.packages import MIRROR_ROOT, folder_name, is_held_manifest, path_group
 from litcurate.operators.catalog import union_lines
-from litcurate.operators.joins import lookup_join
+from litcurate.operators.joins import lookup_join, partition_filter
+from litcurate.scratch import materialize, measure
 from litcurate.sinks.parts import read_note, write_note
 from litcurate.sinks.tables import Table
-from litcurate.sizing import spread
+from litcurate.sizing import row_bytes
 from litcurate.sources.files import with_content
 from litcurate.sources.inputs import is_table, read_input
 from litcurate.sources.manifests import LINE_FIELDS, manifest_lines, read_manifest_tree
 
+# Groups of fewer bytes share partitions of about this size.
+PARTITION_BYTES = 16 << 20
+
 
 def with_folder(stored: DataFrame) -> DataFrame:
     """Add the `folder` that each row of a table is read from."""
@@ -21,8 +27,79 @@ def with_folder(stored: DataFrame) -> DataFrame:
     return stored.withColumn("folder", F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))))
 
 
+class _GroupedCopy:
+    """Rows under the paths of a mirror, of which a group's can be given up as whole folders.
+
+    A large group has a partition of its own and the small ones share theirs, so the folders are as
+    many as the bytes call for, however many groups there are. The copy is run 1. Each release is a
+    further run, which counts once it has recorded where every group lies.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fields: str, path_column: str) -> None:
+        self._rows = Table(spark, path, f"{fields}, group string", partition_by="group")
+        self._places = Table(spark, f"{path}_places", "grp string, group string, gone boolean")
+        self._grp = path_group(F.col(path_column)).alias("grp")
+
+    def tables(self) -> list[str]:
+        """Where the rows and the record of their places lie."""
+        return [self._rows.path, self._places.path]
+
+    def store(self, rows: DataFrame, sizes: DataFrame, size: Column) -> None:
+        """Copy `rows`. `sizes` has the same paths, and gives each one's `size` at less cost."""
+        grp, is_small = F.col("grp"), F.col("bytes") < PARTITION_BYTES
+        groups, small = measure(
+            sizes.groupBy(self._grp).agg(F.sum(size).alias("bytes")),
+            bytes=F.sum(F.when(is_small, F.col("bytes"))),
+        )
+        large = groups.where(~is_small).select(grp, folder_name(grp).alias("own"))
+        lot = F.pmod(F.xxhash64(grp), math.ceil((small["bytes"] or 1) / PARTITION_BYTES))
+        placed = lookup_join(rows.select("*", self._grp), large, ["grp"], "left")
+        name = F.when(grp.isNull(), folder_name(grp)).otherwise(F.coalesce("own", F.hex(lot)))
+        self._rows.replace(placed.withColumn("group", name).hint("rebalance", "group"), 1)
+
+    def read(self) -> DataFrame:
+        """The rows of the partitions that have not been released; no other is opened."""
+        if through := self._places.last_run():
+            in_use = partition_filter(self._places.read().where("NOT gone"), "group")
+            return in_use(self._rows.read(through))
+        return self._rows.read(1)
+
+    def release(self, wiped: DataFrame) -> DataFrame:
+        """Give up the `wiped` groups. Returns the rows of the partitions that can then be deleted,
+        with their `folder`. Those that have no newer copy are marked as `gone`."""
+        self._give_up(wiped.select("grp", F.lit(True).alias("wiped")))
+        places = self._places.read()
+        stored = with_folder(self._rows.read(self._places.last_run())).select("*", self._grp)
+        in_use = places.where("NOT gone").select("group").distinct()
+        unused = lookup_join(stored, in_use, ["group"], "anti")
+        return lookup_join(unused, places.where("gone"), ["grp", "group"], "left")
+
+    def _give_up(self, wiped: DataFrame) -> None:
+        """The groups that share a partition with a wiped one get a new partition."""
+        through, places = self._places.last_run(), self._places.read()
+        if not through:
+            places = self.read().select(self._grp, "group", F.lit(False).alias("gone")).distinct()
+        is_wiped, gone, run = F.col("wiped").isNotNull(), F.col("gone"), max(through, 1)
+        places, found = measure(
+            places.join(wiped, "grp", "left"), wiped=F.count_if(is_wiped & ~gone)
+        )
+        if found["wiped"]:
+            run += 1
+            given_up = materialize(places.where(is_wiped & ~gone).select("group").distinct())
+            new_name = F.concat(F.lit(f"{run}-"), F.md5("group"))
+            shared = partition_filter(given_up, "group")(self._rows.read(run - 1))
+            moved = lookup_join(shared.select("*", self._grp), wiped, ["grp"], "anti")
+            self._rows.append(moved.withColumn("group", new_name), run)
+            renamed = given_up.withColumn("new_name", new_name)
+            places = lookup_join(places, renamed, ["group"], "left").withColumn(
+                "group", F.coalesce(F.when(~is_wiped, F.col("new_name")), "group")
+            )
+        if run > through:
+            self._places.replace(places.withColumn("gone", gone | is_wiped), run)
+
+
 class Seed:
-    """An existing mirror that a store builds on, where it lies or as a copy partitioned by group.
+    """An existing mirror that a store builds on, where it lies or as a copy arranged by group.
 
     The store remembers it, so that later commands need to be told only where the store is.
     """
@@ -30,18 +107,19 @@ class Seed:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._note = f"{path}/origin"
-        self._files = Table(
-            spark,
-            f"{path}/files",
-            "file_path string, size_bytes long, content binary, group string",
-            partition_by="group",
+        self._files = _GroupedCopy(
+            spark, f"{path}/files", "file_path string, size_bytes long, content binary", "file_path"
         )
-        self._lines = Table(spark, f"{path}/lines", f"{LINE_FIELDS}, group string", "group")
+        self._lines = _GroupedCopy(spark, f"{path}/lines", LINE_FIELDS, "manifest_path")
         self._origin = read_note(spark, self._note)
 
     def __bool__(self) -> bool:
         return bool(self._origin)
 
+    def tables(self) -> list[str]:
+        """Where the tables of a copied seed lie."""
+        return [*self._files.tables(), *self._lines.tables()]
+
     def plant(self, files: str | None, lines: str | None, copy: bool) -> None:
         """Take `files` and the manifest `lines` that describe them, by default those among them."""
         locations = [location and qualify(self._spark, location) for location in (files, lines)]
@@ -52,9 +130,7 @@ class Seed:
             return
         self._origin = origin | {"copied": False}
         if copy:
-            sized = with_content(self.files()).withColumn("size_bytes", F.octet_length("content"))
-            self._store(self._files, sized, "file_path")
-            self._store(self._lines, self.lines(), "manifest_path")
+            self._copy(self.files(), self.lines())
             self._origin["copied"] = True
         write_note(self._spark, self._note, self._origin)
 
@@ -80,14 +156,18 @@ class Seed:
             return read_input(self._spark, "manifest_rows", location)
         return manifest_lines(self.manifests(), "manifest_path")
 
-    def released(self, wiped: DataFrame) -> DataFrame:
-        """`(folder, file_path, size_bytes)` for what a copied seed holds of the `wiped` groups."""
-        names = wiped.select(folder_name(F.col("grp")).alias("group"))
-        stored = union_lines(with_folder(table.read()) for table in (self._files, self._lines))
-        of_wiped = lookup_join(stored, names, ["group"], "semi")
-        return of_wiped.select("folder", "file_path", "size_bytes")
-
-    @staticmethod
-    def _store(table: Table, rows: DataFrame, path: str) -> None:
-        grouped = rows.withColumn("group", folder_name(path_group(F.col(path))))
-        table.replace(spread(grouped, "group"))
+    def release(self, wiped: DataFrame) -> DataFrame:
+        """Give up what a copied seed holds of the `wiped` groups, as `Mirror.release` does."""
+        if self and self._origin["copied"]:
+            unused = union_lines(copy.release(wiped) for copy in (self._files, self._lines))
+        else:
+            unused = with_folder(self._files.read().limit(0)).withColumn("gone", F.lit(True))
+        path = F.when(F.col("gone"), F.col("file_path"))
+        return unused.select("folder", path.alias("file_path"), "size_bytes")
+
+    def _copy(self, files: DataFrame, lines: DataFrame) -> None:
+        sized = with_content(files).withColumn("size_bytes", F.octet_length("content"))
+        # The listing of a tree has the sizes, so its files are opened only once.
+        listed = files if "size_bytes" in files.columns else sized
+        self._files.store(sized, listed, F.octet_length("file_path") + F.zeroifnull("size_bytes"))
+        self._lines.store(lines, lines, row_bytes(lines.schema))

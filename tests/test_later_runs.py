@@ -177,3 +177,33 @@ def test_article_sets_are_archived_in_any_order_and_can_be_indexed(spark, odd_ta
     assert_same_rows(rows(store.articles(), *columns), brute_force.archived_copies(odd_tables))
     index = indexes.index_abstracts(spark, archive, f"{tmp_path}/index")
     assert rows(index.lookup("bold")) == [("bold", 5, 1)]
+
+
+def test_small_groups_of_a_seed_share_a_folder_and_are_released_apart(spark, tmp_path):
+    # The groups are made up for the test, and each one's article holds its name.
+    groups, folder = [f"g{n}" for n in range(30)], f"{tmp_path}/mirror"
+    held = [(in_mirror(grp, "1.xml"), LATE, grp.encode()) for grp in groups]
+    seed = write_table(tmp_path, "mirror_files", [*held, ("/stray", LATE, b"stray")])
+    mirror.open_mirror(spark, folder, seed, copy_seed=True)
+    assert len(data_files(f"{folder}/seed/files")) == 2
+
+    for count in (1, 2):
+        wiped = groups[:count]
+        offered = server(tmp_path / str(count), *(package(baseline(grp), 2) for grp in wiped))
+        store = mirror.sync_mirror(spark, *offered, folder)
+        current = rows(store.files())
+        if count == 1:
+            with stopped_at("files_places"):
+                storage.reclaim_space(spark, folder)
+            assert rows(store.files()) == current
+        report = storage.reclaim_space(spark, folder).where("n_released > 0")
+        assert rows(report, "grp", "n_released", "released_bytes") == [(g, 1, 2) for g in wiped]
+    written = data_files(f"{folder}/seed")
+    storage.reclaim_space(spark, folder)
+    assert data_files(f"{folder}/seed") == written
+
+    released = [name for (name,) in rows(load_table(spark, f"{folder}/released"))]
+    slim = without_folders(folder, released, tmp_path / "slim")
+    left = sorted(text.decode() for text in stored_values(f"{slim}/seed/files", "content"))
+    assert left == sorted([*groups[2:], "stray"])
+    assert rows(mirror.find_mirror(spark, slim).files()) == rows(store.files()) == current
