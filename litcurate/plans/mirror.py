@@ -1,7 +1,6 @@
 """Keep a local mirror of the server's full-text packages up to date."""
 
 import logging
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +24,8 @@ from litcurate.sources.manifests import manifest_lines
 
 log = logging.getLogger(__name__)
 
-# Archives of fewer bytes, about those of a Parquet footer, share a partition with some others.
-OWN_PARTITION_BYTES = 4096
-PACKAGES_PER_SHARED_PARTITION = 64
+# A folder costs more to write and list than an archive of fewer bytes does to unpack.
+OWN_PARTITION_BYTES = 1 << 20
 
 _FILE_COLUMNS = ("file_path", "written_by", "size_bytes", "sha256")
 _MEMBER_KEY = ["file_path", "unpacked_in", "manifest_name", "member_no"]
@@ -116,7 +114,7 @@ class Mirror:
         wiped = plan.where("wipe").select("grp").distinct()
         if planned["unopened"]:
             unopened = landing.chosen_packages(packages, plan.where(is_unopened))
-            opened = self._unpack(unopened, planned["unopened"], run)
+            opened = self._unpack(unopened, run)
             facts = {name: F.coalesce(F.col("new")[name], name) for name in opened.columns[1:]}
             news = opened.select("manifest_name", F.struct(*facts).alias("new"))
             plan = plan.join(news, "manifest_name", "left").withColumns(facts)
@@ -306,14 +304,17 @@ class Mirror:
         last = packages.groupBy("grp").agg(F.max("run").alias("run"))
         return lookup_join(packages.where(F.col("outcome") != LANDED), last, ["grp", "run"])
 
-    def _unpack(self, packages: DataFrame, count: int, run: int) -> DataFrame:
-        """Store the members of `count` packages, hashing them in passing; return the verdicts."""
+    def _unpack(self, packages: DataFrame, run: int) -> DataFrame:
+        """Store the members of packages, hashing them in passing; return the verdicts.
+
+        The small archives that one task unpacks share a partition. So no text is shuffled, and each
+        partition is written by a single task, however many tasks and packages there are.
+        """
         facts = {"fingerprint": landing.fingerprint(packages), "unpacked_in": F.lit(run)}
-        lot = F.pmod(F.xxhash64("manifest_name"), math.ceil(count / PACKAGES_PER_SHARED_PARTITION))
-        keep = ["manifest_name", "grp", "lot", *facts]
-        members = parse_archives(packages.withColumns(facts | {"lot": lot}), keep, together="lot")
+        members = parse_archives(packages.withColumns(facts), ["manifest_name", "grp", *facts])
         is_large = F.col("document_bytes") >= OWN_PARTITION_BYTES
-        name = F.when(is_large, folder_name(F.col("manifest_name"))).otherwise(F.hex("lot"))
+        shared = F.hex(F.spark_partition_id())
+        name = F.when(is_large, folder_name(F.col("manifest_name"))).otherwise(shared)
         package = F.concat(F.lit(f"{run}-"), name)
         self._members.append(members.withColumn("package", package), run)
         self._inventory.append(self._members.last_written(), run)
