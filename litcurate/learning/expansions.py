@@ -31,6 +31,8 @@ _REACH = 5
 # A phrase is tried with this many more tokens at once and, while all are usual, with ever more.
 _STRIDE = 8
 _LONGEST_STRIDE = 512
+# A word's neighbours are first counted in so many classes, to see whether any can be usual.
+_NEIGHBOUR_CLASSES = 32
 # A pattern is believed if it stands in this many articles and in this share of those it could.
 _MIN_ARTICLES = 2
 _MIN_PHRASE_SHARE = 0.6
@@ -67,34 +69,50 @@ def _own_clues(weak_terms: DataFrame, vocabulary: DataFrame, is_rare: Column) ->
     return as_written.union(corrected).toDF("term", "token", "frequency", "source", "confidence")
 
 
-def _alias_clues(clues: DataFrame, articles: DataFrame, rare_words: DataFrame) -> DataFrame:
+def _aliases(clues: DataFrame, articles: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """Each `token`, with its `frequency`, that is an `alias_of` a clue in a `share` of articles."""
     neighbours = _surroundings(articles, clues).select(
         "pmid", "token", "frequency", F.explode("near").alias("alias")
     )
     share = F.col("n_together") / F.least("frequency", "alias_frequency")
-    aliases = (
+    return (
         lookup_join(neighbours, rare_words.toDF("alias", "alias_frequency"), ["alias"])
         .where(F.col("alias") != F.col("token"))
         .groupBy("token", "frequency", "alias", "alias_frequency")
         .agg(F.count_distinct("pmid").alias("n_together"))
         .where((F.col("n_together") >= _MIN_ARTICLES) & (share >= _MIN_ALIAS_SHARE))
-        .select("token", "alias", "alias_frequency", share.alias("share"))
-    )
-    return lookup_join(clues, aliases, ["token"]).select(
-        "term",
-        F.col("alias").alias("token"),
-        F.col("alias_frequency").alias("frequency"),
-        F.lit("alias").alias("source"),
-        (F.col("confidence") * F.col("share")).alias("confidence"),
-        F.col("token").alias("alias_of"),
+        .select("alias", "alias_frequency", "token", share)
+        .toDF("token", "frequency", "alias_of", "share")
     )
 
 
 def _is_plausible() -> Column:
     """An alias must grow into a name of its own: not a lone word, nor more of the same name."""
     words = F.split("expansion", " ")
-    own_name = (F.array_size(words) > 1) & ~F.array_contains(words, F.col("alias_of"))
-    return F.col("alias_of").isNull() | own_name
+    return (F.array_size(words) > 1) & ~F.array_contains(words, F.col("alias_of"))
+
+
+def _articles_needed() -> Column:
+    """In how many articles a phrase around a word must stand to be its usual one."""
+    return F.greatest(F.col("frequency") * _MIN_PHRASE_SHARE, F.lit(_MIN_ARTICLES))
+
+
+def _may_grow(words: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each of the words that occurs, and whether it `may_grow` into a longer phrase.
+
+    No phrase stands in more articles than the class of its innermost token is seen on that side of
+    the word. A task thus passes on a few counts per word, however often the word occurs.
+    """
+    place = F.least("index", F.lit(_REACH))
+    sides = F.array(*(F.hash(F.get("near", place + step)) for step in (-1, 1)))
+    return (
+        _surroundings(articles, words)
+        .select("token", "frequency", F.posexplode(sides).alias("side", "neighbour"))
+        .groupBy("token", "frequency", "side", F.pmod("neighbour", _NEIGHBOUR_CLASSES))
+        .count()
+        .groupBy("token", "frequency")
+        .agg(F.bool_or(F.col("count") >= _articles_needed()).alias("may_grow"))
+    )
 
 
 def _grow(places: DataFrame, articles: DataFrame, rightwards: bool) -> DataFrame:
@@ -108,7 +126,6 @@ def _grow(places: DataFrame, articles: DataFrame, rightwards: bool) -> DataFrame
     start = last + 1 if rightwards else first - taken
     addition = F.array_join(F.slice("tokens", start + 1, taken), " ")
     moved = {"last": last + taken} if rightwards else {"first": first - taken}
-    needed = F.greatest(F.col("frequency") * _MIN_PHRASE_SHARE, F.lit(_MIN_ARTICLES))
     choice, settled, stride = ["token", "taken", "addition"], [], _STRIDE
     while True:
         concerned = prefilter(articles, places, "pmid")
@@ -120,7 +137,7 @@ def _grow(places: DataFrame, articles: DataFrame, rightwards: bool) -> DataFrame
         usual = (
             options.groupBy(*choice, "frequency")
             .agg(F.count_distinct("pmid").alias("n_articles"))
-            .where((taken == 0) | (F.col("n_articles") >= needed))
+            .where((taken == 0) | (F.col("n_articles") >= _articles_needed()))
         )
         longest_first = [F.desc("taken"), F.desc("n_articles"), "addition"]
         chosen = first_per_key(usual, ["token"], longest_first).select(choice)
@@ -140,15 +157,51 @@ def usual_phrases(words: DataFrame, articles: DataFrame) -> DataFrame:
 
     A token without a usual phrase stands for itself.
     """
-    index = F.col("index")
-    places = _surroundings(articles, words).select(
+    index, words = F.col("index"), materialize(_may_grow(words, articles))
+    places = _surroundings(articles, words.where("may_grow")).select(
         "token", "frequency", "pmid", index.alias("first"), index.alias("last")
     )
     places = _grow(_grow(materialize(places), articles, rightwards=True), articles, False)
     examples = first_per_key(places, ["token"], ["pmid", "first"])
     phrase = F.slice("tokens", F.col("first") + 1, F.col("last") - F.col("first") + 1)
-    with_text = corpus.with_token_array(lookup_join(articles, examples, ["pmid"]))
-    return with_text.select("token", F.array_join(phrase, " ").alias("expansion"))
+    with_text = corpus.with_token_array(lookup_join(articles, examples, ["pmid"], sparse=True))
+    grown = with_text.select("token", F.array_join(phrase, " ").alias("expansion"))
+    return grown.union(words.where("NOT may_grow").select("token", "token"))
+
+
+def _alias_proposals(clues: DataFrame, names: DataFrame, spare: DataFrame, limit: int) -> DataFrame:
+    """For each term, those other `names` of its clues that can be among its best `limit`.
+
+    Many terms may share a clue that has many names, so these are ranked once per clue. A name ranks
+    lower for one term only if it finds a hit of that term, and at most `n_spare` names do.
+    """
+    wanted, most = measure(
+        clues.join(spare, "term", "left").withColumn("n_wanted", limit + F.zeroifnull("n_spare")),
+        wanted=F.zeroifnull(F.max("n_wanted")),
+    )
+    best_first = [F.desc("share"), F.desc("n_found"), "expansion"]
+    ranked = materialize(top_per_key(names, ["token"], best_first, most["wanted"], "name_no"))
+    counts = ranked.groupBy("token").agg(F.max("name_no").alias("n_names"))
+    numbers = F.sequence(F.lit(1), F.least("n_wanted", "n_names").cast("int"))
+    picks = lookup_join(wanted, counts, ["token"]).withColumn("name_no", F.explode(numbers))
+    return lookup_join(picks, ranked, ["token", "name_no"]).select(
+        "term",
+        "expansion",
+        F.lit("alias").alias("source"),
+        (F.col("confidence") * F.col("share")).alias("confidence"),
+    )
+
+
+def _gains(proposals: DataFrame, finds: DataFrame, hits: DataFrame) -> DataFrame:
+    """The proposals with `n_new_articles`: their `n_found`, less those among the term's few hits.
+
+    No term is paired with all that its expansions find, as many terms may share one.
+    """
+    key = ["term", "expansion"]
+    known = lookup_join(proposals.select(key).join(hits, "term"), finds, ["expansion", "pmid"])
+    counted = proposals.join(known.groupBy(key).agg(F.count("*").alias("n_known")), key, "left")
+    gain = F.col("n_found") - F.zeroifnull("n_known")
+    return counted.withColumn("n_new_articles", gain).where(F.col("n_new_articles") > 0)
 
 
 def learn_expansions(
@@ -167,22 +220,32 @@ def learn_expansions(
     )
     rare_limit = _RARE_SHARE * found["articles"]
     is_rare = (F.col("frequency") <= rare_limit) & F.col("token").rlike("[a-z]{4}")
-    weak_terms = hit_counts(terms, hits).where(F.col("hit_count") <= max_hits)
+    weak_terms = materialize(hit_counts(terms, hits).where(F.col("hit_count") <= max_hits))
+    weak_hits = lookup_join(hits, weak_terms, ["term"], "semi").select("term", "pmid").distinct()
 
     own = materialize(_own_clues(weak_terms, vocabulary, is_rare))
-    aliases = _alias_clues(own, articles, vocabulary.where(is_rare))
-    clues = materialize(own.unionByName(aliases, allowMissingColumns=True))
-    surest_first = [F.desc("confidence"), F.desc("source")]
-    phrased = lookup_join(clues, usual_phrases(clues, articles), ["token"]).where(_is_plausible())
-    proposals = materialize(first_per_key(phrased, ["term", "expansion"], surest_first))
-
-    finds = find_articles(proposals.select(F.col("expansion").alias("term")), articles)
-    gains = (
-        lookup_join(finds.withColumnRenamed("term", "expansion"), proposals, ["expansion"])
-        .join(hits, ["term", "pmid"], "left_anti")
-        .groupBy("term", "expansion", "source", "confidence")
-        .agg(F.count("*").alias("n_new_articles"))
+    aliases = materialize(_aliases(own, articles, vocabulary.where(is_rare)))
+    words = own.select("token", "frequency").union(aliases.select("token", "frequency"))
+    phrases = materialize(usual_phrases(words, articles))
+    direct = lookup_join(own, phrases, ["token"])
+    names = (
+        lookup_join(aliases, phrases, ["token"])
+        .where(_is_plausible())
+        .groupBy(F.col("alias_of").alias("token"), "expansion")
+        .agg(F.max("share").alias("share"))
     )
+
+    sought = direct.select("expansion").union(names.select("expansion")).toDF("term")
+    finds = materialize(find_articles(sought, articles).withColumnRenamed("term", "expansion"))
+    n_found = finds.groupBy("expansion").agg(F.count("*").alias("n_found"))
+    rivals = lookup_join(weak_hits, finds.groupBy("pmid").count(), ["pmid"])
+    spare = rivals.groupBy("term").agg(F.sum("count").alias("n_spare"))
+    by_alias = _alias_proposals(own, lookup_join(names, n_found, ["expansion"]), spare, limit)
+
+    surest_first = [F.desc("confidence"), F.desc("source")]
+    offers = by_alias.union(direct.select(by_alias.columns))
+    proposals = first_per_key(offers, ["term", "expansion"], surest_first)
+    gains = _gains(materialize(lookup_join(proposals, n_found, ["expansion"])), finds, weak_hits)
     best_first = [*surest_first, F.desc("n_new_articles"), "expansion"]
     ranked = top_per_key(gains, ["term"], best_first, limit, "expansion_rank")
     return ranked.join(weak_terms, "term").select(

@@ -10,10 +10,11 @@ from litcurate.learning import expansions, missed_hits, relevance, topics
 from litcurate.operators.corpus import tokenized
 from litcurate.queries import learning, search_sql
 from litcurate.queries.search import tokenized_articles
+from litcurate.scratch import materialize
 from litcurate.sinks.tables import load_table
 from litcurate.sources.tables import read_parquet
 from tests import brute_force
-from tests.support import frame, rows, sql_rows, table_rows, write_table
+from tests.support import frame, rows, shuffled_rows, sql_rows, table_rows, write_table
 
 
 def articles_of(spark, folder, texts):
@@ -163,3 +164,32 @@ def test_planted_names_are_proposed(spark, tmp_path, monkeypatch):
 def test_odd_and_empty_tables_give_complete_rows(spark, odd_tables, empty_tables, query):
     assert all(None not in row for row in query(spark, odd_tables).collect())
     assert query(spark, empty_tables).isEmpty()
+
+
+def test_no_phrases_are_shuffled_for_a_word_without_a_usual_neighbour(spark, tmp_path):
+    # The words are made up for the test.
+    texts = [f"{n} {n + 100} loner {n + 200} {n + 300}" for n in range(60)]
+    words = frame(spark, "token string, frequency long", [("loner", 60), ("absent", 2)])
+    with shuffled_rows("addition") as shuffled:
+        phrases = expansions.usual_phrases(words, articles_of(spark, tmp_path, texts))
+    assert rows(phrases) == [("loner", "loner")] and sum(shuffled) == 0
+
+
+def test_terms_that_share_a_clue_are_not_paired_with_all_its_aliases(spark, tmp_path):
+    # The diseases are made up for the test. Only the articles on the first name say "early".
+    n_names, terms = 20, [f"Zorpel x{n}" for n in range(30)]
+    texts = [f"{n} zorpel {n + 100} name{n // 2} palsy {n + 200}" for n in range(2 * n_names)]
+    texts[:2] = [f"{text} early" for text in texts[:2]]
+    articles = articles_of(spark, tmp_path, texts + ["early palsy"] * 2000)
+    listed = frame(spark, "term string", zip([*terms, "Zorpel early"]))
+    with shuffled_rows("expansion") as shuffled:
+        proposed = materialize(expansions.learn_expansions(listed, articles))
+
+    def best(term, n_new, second, third):
+        return [(term, 1, "zorpel", n_new), (term, 2, second, 2), (term, 3, third, 2)]
+
+    expected = best("Zorpel early", 38, "name1 palsy", "name10 palsy")
+    expected += [row for term in terms for row in best(term, 40, "name0 palsy", "name1 palsy")]
+    columns = "term", "expansion_rank", "expansion", "n_new_articles"
+    assert rows(proposed, *columns) == sorted(expected)
+    assert max(shuffled) < len(terms) * n_names / 3
