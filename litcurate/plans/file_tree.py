@@ -39,6 +39,8 @@ BLOCKED = "blocked"
 _SNAPSHOTS = f"{OWN_FOLDER}/snapshots"
 # A group's manifests and article folders lie this far below the root: `mirror/oa_GRP/xml/NAME`.
 _GROUP_DEPTH = 4
+# The tree branches into groups, and then into their article folders.
+_FORKS = (2, _GROUP_DEPTH)
 _VERSION = ["file_path", "step", "member_no"]
 
 
@@ -147,7 +149,7 @@ class FileTree:
 
     def released(self) -> DataFrame:
         """Each snapshot `folder` that no link leads to. It can be deleted while no sync runs."""
-        entries = list_entries(self._spark, self._root, depth=_GROUP_DEPTH - 1).where("is_folder")
+        entries = list_entries(self._spark, self._root, _GROUP_DEPTH - 1, _FORKS).where("is_folder")
         folders = materialize(trees.inspect(entries.selectExpr("path AS file_path"), self._root))
         linked = folders.select(F.concat(F.lit(f"{_SNAPSHOTS}/"), "target").alias("file_path"))
         snapshots = folders.where(F.col("file_path").startswith(f"{_SNAPSHOTS}/"))
@@ -156,7 +158,7 @@ class FileTree:
 
     def _list(self, depth: float = math.inf) -> DataFrame:
         make_folder(self._spark, self._root)
-        files = list_files(self._spark, self._root, depth, _GROUP_DEPTH, without=OWN_FOLDER)
+        files = list_files(self._spark, self._root, depth, _FORKS, without=OWN_FOLDER)
         return _with_group(files.select(F.col("name").alias("file_path"), "location"))
 
     def _write(self, files: DataFrame, wiped: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 Paths start with a slash and count from the tree's root, which is a qualified location.
 """
 
+import io
 import os
 import posixpath
 import uuid
@@ -76,16 +77,35 @@ def _for_each_task(rows: DataFrame, act: Callable[[Iterable[tuple]], None]) -> N
     rows.mapInArrow(run, "done boolean").count()
 
 
+def _fill(path: str, content: bytes) -> None:
+    """Write a mounted file in place. It is not emptied first, so a second attempt does no harm."""
+    flags = os.O_WRONLY | os.O_CREAT
+    try:
+        descriptor = os.open(path, flags, 0o666)
+    except FileNotFoundError:
+        os.makedirs(posixpath.dirname(path), exist_ok=True)
+        descriptor = os.open(path, flags, 0o666)
+    with open(descriptor, "wb", buffering=io.DEFAULT_BUFFER_SIZE) as stream:
+        stream.write(content)
+        if os.fstat(descriptor).st_size > len(content):
+            stream.truncate()
+
+
 def put_files(files: DataFrame, root: str) -> None:
     """Write each `content` to its `place`, where the rows lie and in their order, with no shuffle.
 
     A file is put together outside the tree and then moved in, so the tree never has half of one.
+    A mounted file system makes such moves one at a time. A place in `OWN_FOLDER` needs none, since
+    it becomes part of the tree only when a link is pointed at it.
     """
 
     def write(rows: Iterable[tuple[str, bytes | None]]) -> None:
         system, base = locate(root)
         create_folder = lru_cache(maxsize=64)(system.create_dir)
         for place, content in rows:
+            if is_mounted(root) and place.startswith(f"{OWN_FOLDER}/"):
+                _fill(base + place, content or b"")
+                continue
             create_folder(base + _UNFINISHED)
             create_folder(posixpath.dirname(base + place))
             put_file(system, base + place, [content or b""], base + _UNFINISHED)

@@ -8,10 +8,11 @@ can list a remote folder only whole. A flat one is therefore paged through Hadoo
 a task holds the names of one folder at a time.
 """
 
+import io
 import os
 import re
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileType
@@ -23,6 +24,7 @@ from litcurate.filesystem import (
     NAME_SUFFIX,
     is_mounted,
     locate,
+    mounted_path,
     open_location,
     paged_children,
     qualify,
@@ -87,7 +89,11 @@ def _entries(root: str, path: str, levels: float, nested: bool, without: str) ->
 
 
 def list_entries(
-    spark: SparkSession, folder: str, depth: float = 1, trunk: int = 1, without: str = ""
+    spark: SparkSession,
+    folder: str,
+    depth: float = 1,
+    forks: Sequence[int] = (1,),
+    without: str = "",
 ) -> DataFrame:
     """As `list_files`, but with each one's `path`, and also the folders at the last level."""
     root = qualify(spark, folder)
@@ -110,28 +116,36 @@ def list_entries(
         entries = materialize_all(spark, _ENTRY, pages)
         return open_folders(entries.where(f"NOT is_folder OR path = '/{ESCAPED_FOLDER}'"), 1)
     top = F.from_json(F.lit('{"path": "", "is_folder": true}'), _ENTRY)
-    entries = open_folders(spark.range(0, 1, 1, 1).select(top.alias("top")).select("top.*"), trunk)
-    if depth > trunk:
-        entries = open_folders(entries.repartition(task_count(spark)), depth - trunk)
+    entries = spark.range(0, 1, 1, 1).select(top.alias("top")).select("top.*")
+    stops = [*(level for level in forks if level < depth), depth]
+    entries = open_folders(entries, stops[0])
+    for reached, stop in pairwise(stops):
+        entries = open_folders(entries.repartition(task_count(spark)), stop - reached)
     return entries
 
 
 def list_files(
-    spark: SparkSession, folder: str, depth: float = 1, trunk: int = 1, without: str = ""
+    spark: SparkSession,
+    folder: str,
+    depth: float = 1,
+    forks: Sequence[int] = (1,),
+    without: str = "",
 ) -> DataFrame:
     """The files down to `depth` levels below a folder: name, location, size_bytes, modified_at.
 
     At depth 1 a name is the file's own. In a tree it is the path from `folder`, starting with a
-    slash, and the subfolders that lie `trunk` levels down are listed in parallel. The subfolder
-    with the path `without` is left out.
+    slash, and at each of the levels `forks` the subfolders are dealt out to be listed in parallel.
+    The subfolder with the path `without` is left out.
     """
     location = F.concat(F.lit(qualify(spark, folder)), "path").alias("location")
-    files = list_entries(spark, folder, depth, trunk, without).where(~F.col("is_folder"))
+    files = list_entries(spark, folder, depth, forks, without).where(~F.col("is_folder"))
     return files.select("name", location, "size_bytes", "modified_at")
 
 
 def _read_whole(location: str) -> tuple[bytes]:
-    with open_location(location) as stream:
+    # For a small file, going through Arrow costs more than the reading.
+    stream = io.FileIO(mounted_path(location)) if is_mounted(location) else open_location(location)
+    with stream:
         return (stream.read(),)
 
 

@@ -52,7 +52,7 @@ def read_mirror_folder(spark: SparkSession, folder: str, depth: float = math.inf
 
     The executors list the article folders side by side. `files.with_content` opens the files.
     """
-    files = list_files(spark, folder, depth, trunk=_GROUP_DEPTH)
+    files = list_files(spark, folder, depth, forks=(1, _GROUP_DEPTH))
     path = F.concat(F.lit(MIRROR_ROOT), "name").alias("file_path")
     return materialize(files.select(path, "modified_at", "size_bytes", "location"))
 

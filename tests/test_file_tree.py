@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from litcurate.plans.catalog import build_catalog
 from litcurate.plans.file_tree import FileTree, sync_file_tree
@@ -94,3 +95,20 @@ def test_impossible_paths_are_refused_and_nothing_leaves_the_root(spark, tmp_pat
         (path, "refused" if size is None else "present", size) for path, size in sizes.items()
     )
     assert os.listdir(tmp_path / "deep") == ["root"]
+
+
+def test_the_groups_are_listed_by_several_tasks(spark, tmp_path):
+    put_files(tmp_path, {f"mirror/oa_g{n}/xml/{baseline(f'g{n}')}": b"" for n in range(32)})
+    listed = FileTree(spark, str(tmp_path))._list(depth=4)
+    counts = [count for _, count in rows(listed.groupBy(F.spark_partition_id()).count())]
+    assert sum(counts) == 32 and max(counts) <= 8
+
+
+def test_a_snapshot_is_filled_in_place_over_what_a_stop_left(spark, tmp_path):
+    snapshot = f"{trees.OWN_FOLDER}/snapshots/new"
+    put_files(f"{tmp_path}{snapshot}", {"half": b"wh", "longer": b"whole and more"})
+    wanted = {"half": b"whole", "longer": b"whole", "deep/er/new": b"whole", "empty": b""}
+    placed = [(f"{snapshot}/{name}", content or None) for name, content in wanted.items()]
+    trees.put_files(frame(spark, "place string, content binary", placed), f"file:{tmp_path}")
+    assert on_disk(f"{tmp_path}{snapshot}") == wanted
+    assert os.listdir(f"{tmp_path}{trees.OWN_FOLDER}") == ["snapshots"]
