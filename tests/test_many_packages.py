@@ -16,6 +16,7 @@ SPLITS = 4
     "query",
     [
         packages.sync_mirror,
+        packages.sync_changes,
     ],
 )
 def test_a_task_stores_its_small_archives_in_one_file(spark, tmp_path, monkeypatch, query):
