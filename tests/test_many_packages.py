@@ -19,6 +19,7 @@ SPLITS = 4
         packages.sync_changes,
         packages.resync_outcomes,
         packages.replaced_snapshots,
+        packages.export_recent_articles,
     ],
 )
 def test_a_task_stores_its_small_archives_in_one_file(spark, tmp_path, monkeypatch, query):
