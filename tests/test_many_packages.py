@@ -20,6 +20,7 @@ SPLITS = 4
         packages.resync_outcomes,
         packages.replaced_snapshots,
         packages.export_recent_articles,
+        packages.sync_outcomes,
     ],
 )
 def test_a_task_stores_its_small_archives_in_one_file(spark, tmp_path, monkeypatch, query):
