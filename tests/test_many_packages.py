@@ -21,6 +21,7 @@ SPLITS = 4
         packages.replaced_snapshots,
         packages.export_recent_articles,
         packages.sync_outcomes,
+        packages.daily_catalog_refresh,
     ],
 )
 def test_a_task_stores_its_small_archives_in_one_file(spark, tmp_path, monkeypatch, query):
