@@ -3,7 +3,7 @@
 import pytest
 
 from litcurate import scratch, sizing
-from litcurate.queries import packages
+from litcurate.queries import packages, search
 from litcurate.sources.tables import SCHEMAS
 from tests.odd_rows import LATE, baseline, page
 from tests.servers import package
@@ -21,6 +21,7 @@ SPLITS = 4
         packages.replaced_snapshots,
         packages.export_recent_articles,
         packages.sync_outcomes,
+        search.curate_next_run,
         packages.daily_catalog_refresh,
     ],
 )
