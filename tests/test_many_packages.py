@@ -23,6 +23,7 @@ SPLITS = 4
         packages.sync_outcomes,
         search.curate_next_run,
         packages.daily_catalog_refresh,
+        search.curate_end_to_end,
     ],
 )
 def test_a_task_stores_its_small_archives_in_one_file(spark, tmp_path, monkeypatch, query):
