@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from litcurate.operators.joins import lookup_join
 from litcurate.operators.ranking import last_per_key
 
 TEXT_FIELDS = ("title", "abstract")
+POSTING_LIST_FIELDS = "token string, pmids array<long>, counts array<int>"
+# A token's further postings go into further lists, so a batch of rows stays small for any word.
+POSTINGS_PER_LIST = 256
 
 
 def latest_revisions(feed: DataFrame) -> DataFrame:
@@ -93,6 +99,36 @@ def postings(articles: DataFrame) -> DataFrame:
     )
 
 
+def _inverted(articles: pa.RecordBatch) -> pa.RecordBatch:
+    pieces = pc.split_pattern(articles["words"], " ")
+    coded = pieces.flatten().dictionary_encode()
+    codes = coded.indices.to_numpy().astype(np.int64)
+    pairs = codes * len(articles) + pc.list_parent_indices(pieces).to_numpy()
+    # The spaces at either end of a text leave empty pieces.
+    is_token = codes != coded.dictionary.index("").as_py()
+    pairs, counts = np.unique(pairs[is_token], return_counts=True)
+    tokens, holders = np.divmod(pairs, len(articles))
+    starts_list = np.diff(tokens, prepend=-1) != 0
+    starts_list[::POSTINGS_PER_LIST] = True
+    starts = np.flatnonzero(starts_list)
+    offsets = pa.array(np.append(starts, len(pairs)), pa.int32())
+    values = articles["pmid"].take(holders), pa.array(counts, pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, each) for each in values)
+    return pa.record_batch(
+        [coded.dictionary.take(tokens[starts]), *lists], ["token", "pmids", "counts"]
+    )
+
+
+def posting_lists(articles: DataFrame) -> DataFrame:
+    """All `postings`, as rows of a token, `pmids` that hold it and the `counts` of its occurrences.
+
+    Each batch of articles is inverted where it lies, so there are far fewer rows to shuffle, sort
+    and store than there are postings.
+    """
+    texts = articles.select(F.col("pmid").cast("long"), "words")
+    return texts.mapInArrow(lambda batches: map(_inverted, batches), POSTING_LIST_FIELDS)
+
+
 def token_counts(articles: DataFrame) -> DataFrame:
     """Per `token`, the number of tokenized articles that hold it, as `frequency`."""
     held = articles.select(distinct_tokens()).where(F.col("token").isNotNull())

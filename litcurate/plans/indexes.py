@@ -86,8 +86,8 @@ def articles_of(source: AbstractArchive | Feed, wanted: DataFrame) -> DataFrame:
     return source.records(_picker(wanted)).where(~F.col("deleted"))
 
 
-def _in_token_order(postings: DataFrame, articles: int) -> DataFrame:
-    """Sort the postings of so many articles by token and pmid, in ranges of tokens.
+def _in_token_order(postings: DataFrame, articles: int, *then_by: str) -> DataFrame:
+    """Sort the postings of so many articles, single or in lists, by token, in ranges of tokens.
 
     A range is all tokens with the same first letters, which takes no sampling pass. Spark divides
     the range of a very common word among several tasks.
@@ -95,12 +95,15 @@ def _in_token_order(postings: DataFrame, articles: int) -> DataFrame:
     if articles >= ARTICLES_TO_CLUSTER:
         ranged = postings.withColumn("range", F.left("token", F.lit(_RANGE_LETTERS)))
         postings = ranged.hint("rebalance", "range")
-    return postings.sortWithinPartitions("token", "pmid")
+    return postings.sortWithinPartitions("token", *then_by)
 
 
 class WordIndex:
     """Which article holds which token how often. Parquet skips the row groups of other tokens.
 
+    An update writes rows that each hold a list of one token's postings. A compacted index, like
+    an older one, has a row for each `pmid` with its `occurrences`. Both kinds are read together.
+
     An update tokenises only the articles that changed and appends their postings. The table of
     indexed revisions, written last, says which older postings those retire. They stay stored, and
     are left out by a join, until `compact` writes the index again.
@@ -115,7 +118,7 @@ class WordIndex:
         self._postings = Table(
             spark,
             f"{path}/postings",
-            "token string, pmid long, occurrences long, run int",
+            f"{corpus.POSTING_LIST_FIELDS}, pmid long, occurrences long, run int",
             options=bloom_filter("token"),
         )
         self._revisions = Table(
@@ -129,8 +132,8 @@ class WordIndex:
         changed, found = measure(newer, articles=F.count("*"))
         if found["articles"]:
             records = source.records(_picker(changed) if run > 1 else None)
-            postings = corpus.postings(self._tokenized(records.where(~F.col("deleted"))))
-            numbered = postings.withColumn("run", F.lit(run))
+            lists = corpus.posting_lists(self._tokenized(records.where(~F.col("deleted"))))
+            numbered = lists.withColumn("run", F.lit(run))
             self._postings.append(_in_token_order(numbered, found["articles"]), run)
         elif self._postings.last_run() == run:
             # What a stopped attempt left must not count for this run.
@@ -143,8 +146,8 @@ class WordIndex:
         sizes = self._revisions.read().agg(F.count("*"), F.count_if(F.isnull("retired_run")))
         entries, articles = sizes.first()
         if articles < entries:
-            current = self._without_retired(self._postings.read(run))
-            self._postings.replace(_in_token_order(current, articles), run)
+            current = self._without_retired(self._stored(run))
+            self._postings.replace(_in_token_order(current, articles, "pmid"), run)
             self._revisions.replace(self._current("run"), run)
 
     def postings(self, only: Picker | None = None) -> DataFrame:
@@ -152,7 +155,7 @@ class WordIndex:
         run = self._revisions.last_run()
         if not run:
             raise FileNotFoundError(f"no index has been built at {self._postings.path}")
-        postings = only(self._postings.read(run)) if only else self._postings.read(run)
+        postings = only(self._stored(run)) if only else self._stored(run)
         return (self._without_retired(postings) if run > 1 else postings).select(_POSTING)
 
     def lookup(self, token: str) -> DataFrame:
@@ -162,12 +165,19 @@ class WordIndex:
     def changes(self) -> DataFrame:
         """The postings that the last update inserted, updated or deleted; ask before `compact`."""
         run = self._revisions.last_run()
-        before = self._postings.read(run - 1)
+        before = self._stored(run - 1)
         return corpus.posting_changes(
             old=lookup_join(before, self._retired(since=run), ["pmid", "run"], "left_semi"),
-            new=self._postings.read(run).where(F.col("run") == run),
+            new=self._stored(run).where(F.col("run") == run),
         )
 
+    def _stored(self, through: int) -> DataFrame:
+        """A row per stored posting. Spark applies a choice of tokens before it opens the lists."""
+        pmids = F.coalesce("pmids", F.array("pmid"))
+        counts = F.coalesce("counts", F.array("occurrences"))
+        entries = F.inline(F.arrays_zip(pmids, counts)).alias("pmid", "occurrences")
+        return self._postings.read(through).select("token", entries, "run")
+
     def _current(self, run: str) -> DataFrame:
         """Each article's indexed revision, and under the name `run` the run that indexed it."""
         entries = self._revisions.read().groupBy("pmid")
