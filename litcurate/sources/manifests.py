@@ -108,19 +108,20 @@ def _lines(
 ) -> DataFrame:
     """The data lines of blocks of CSV `text`, numbered on from their `lines_before`."""
 
-    def places(headings: Column) -> Column:
-        return F.transform(headings, lambda name: F.array_position("header", name).cast("int") - 1)
+    def place_of(heading: Column) -> Column:
+        return F.array_position("header", heading).cast("int") - 1
 
     def value(place: Column) -> Column:
         return _unquote(F.get("fields", place))
 
     headings = F.array_distinct(F.array_compact("header"))
-    layout = {"places": places(F.lit(list(HEADINGS.values())))}
+    # Named only once, inside a `transform`, the header would be parsed again for each heading.
+    layout = {"places": F.array(*(place_of(F.lit(heading)) for heading in HEADINGS.values()))}
     values = {name: value(F.col("places")[index]) for index, name in enumerate(HEADINGS)}
     values["last_updated"] = values["last_updated"].try_cast("timestamp_ntz")
     values["pmid"] = read_pmid(values["pmid"])
     if all_columns:
-        layout |= {"headings": headings, "all_places": places(headings)}
+        layout |= {"headings": headings, "all_places": F.transform(headings, place_of)}
         values["fields"] = F.map_from_arrays("headings", F.transform("all_places", value))
     all_records = F.regexp_extract_all("text", F.lit(_NON_EMPTY_RECORD), 1)
     fields = (
