@@ -1,5 +1,6 @@
 """Folding and tokenising, shared by articles and search terms so that the two always agree."""
 
+import re
 import string
 import unicodedata
 
@@ -45,6 +46,10 @@ def _spellings() -> dict[str, str]:
 
 SPELLINGS = _spellings()
 
+_SPELLING_TABLE = str.maketrans(SPELLINGS)
+_NON_ASCII_BYTES = re.compile(rb"[\x80-\xff][\x80-\xff]*")
+_TOKEN_BYTES = bytes(code if bytes([code]).isalnum() else ord(" ") for code in range(256)).lower()
+
 
 def _sql_string(text: str) -> str:
     return "'" + text.replace("'", "\\'") + "'"
@@ -90,6 +95,19 @@ def spaced_tokens(text: Column) -> Column:
     return F.regexp_replace(padded, _SEPARATORS_BUT_ONE_SPACE, " ")
 
 
+def _spelled_bytes(stretch: re.Match[bytes]) -> bytes:
+    return stretch[0].decode(errors="replace").translate(_SPELLING_TABLE).encode()
+
+
+def only_tokens(text: bytes) -> bytes:
+    """The tokens that `spaced_tokens` finds in a UTF-8 text, with any number of spaces around.
+
+    For a task that has the text in Python anyway, a table of bytes is far cheaper than a pattern.
+    """
+    folded = text if text.isascii() else _NON_ASCII_BYTES.sub(_spelled_bytes, text)
+    return folded.translate(_TOKEN_BYTES)
+
+
 def join_tokens(tokens: Column) -> Column:
     """An array of tokens, or a bare run of them, in spaced form."""
     return F.concat_ws(" ", F.lit(""), tokens, F.lit(""))

@@ -1,6 +1,6 @@
 """From the feed of abstracts to current articles, their tokens and their postings."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litcurate.functions.scripts import Romanizer
-from litcurate.functions.text import spaced_tokens, split_tokens
-from litcurate.operators.joins import lookup_join
+from litcurate.functions.text import join_tokens, only_tokens, spaced_tokens, split_tokens
+from litcurate.operators.joins import lookup_join, set_apart
 from litcurate.operators.ranking import last_per_key
+from litcurate.sizing import is_one_split
 
 TEXT_FIELDS = ("title", "abstract")
 POSTING_LIST_FIELDS = "token string, pmids array<long>, counts array<int>"
@@ -24,6 +25,19 @@ def latest_revisions(feed: DataFrame) -> DataFrame:
     return last_per_key(feed, ["pmid"], ["revision"])
 
 
+def latest_in_place(feed: DataFrame) -> DataFrame:
+    """The `latest_revisions`, for which an article with a single record is not shuffled or sorted.
+
+    A pass over the pmids tells the others. The feed is read again, so must not be drawn at random.
+    One of a single split is shuffled after all, which deals it out for the work that follows.
+    """
+    if is_one_split(feed):
+        return latest_revisions(feed)
+    repeated = feed.groupBy("pmid").count().where("count > 1")
+    contested, single = set_apart(feed, repeated, "pmid")
+    return single.unionByName(latest_revisions(contested))
+
+
 def without_revised(records: DataFrame) -> DataFrame:
     """The `latest_revisions` of records that repeat no revision; only revised texts may move."""
     key = ["pmid", "revision"]
@@ -55,6 +69,11 @@ def tokenized(articles: DataFrame, *keep: str, fields: Sequence[str] = TEXT_FIEL
     return articles.select("pmid", *keep, spaced_tokens(F.concat_ws(" ", *fields)).alias("words"))
 
 
+def untokenized(articles: DataFrame) -> DataFrame:
+    """pmid and, as `words`, the text fields as they stand, which is all `posting_lists` needs."""
+    return articles.select("pmid", F.concat_ws(" ", *TEXT_FIELDS).alias("words"))
+
+
 def tokenized_in_any_script(articles: DataFrame) -> DataFrame:
     """`tokenized` articles with every script spelled in ASCII, after a scan for their letters."""
     texts = articles.select("pmid", F.concat_ws(" ", *TEXT_FIELDS).alias("text"))
@@ -100,11 +119,12 @@ def postings(articles: DataFrame) -> DataFrame:
 
 
 def _inverted(articles: pa.RecordBatch) -> pa.RecordBatch:
-    pieces = pc.split_pattern(articles["words"], " ")
+    texts = pa.array(map(only_tokens, articles["words"].to_pylist()), pa.string())
+    pieces = pc.split_pattern(texts, " ")
     coded = pieces.flatten().dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
     pairs = codes * len(articles) + pc.list_parent_indices(pieces).to_numpy()
-    # The spaces at either end of a text leave empty pieces.
+    # Spaces in a row, or at either end of a text, leave empty pieces.
     is_token = codes != coded.dictionary.index("").as_py()
     pairs, counts = np.unique(pairs[is_token], return_counts=True)
     tokens, holders = np.divmod(pairs, len(articles))
@@ -123,12 +143,40 @@ def posting_lists(articles: DataFrame) -> DataFrame:
     """All `postings`, as rows of a token, `pmids` that hold it and the `counts` of its occurrences.
 
     Each batch of articles is inverted where it lies, so there are far fewer rows to shuffle, sort
-    and store than there are postings.
+    and store than there are postings. The articles may be tokenized or `untokenized`.
     """
-    texts = articles.select(F.col("pmid").cast("long"), "words")
+    words = F.coalesce("words", F.lit("")).cast("binary").alias("words")
+    texts = articles.select(F.col("pmid").cast("long"), words)
     return texts.mapInArrow(lambda batches: map(_inverted, batches), POSTING_LIST_FIELDS)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the tokens of each run of one pmid. A batch's last run may go on in the next batch."""
+    last = pa.record_batch({"pmid": pa.array([], pa.int64()), "tokens": pa.array([], pa.string())})
+    for batch in batches:
+        pmids = pa.concat_arrays([last["pmid"], batch["pmid"]])
+        tokens = pa.concat_arrays([last["tokens"], batch["token"].cast(pa.string())])
+        keys = [pmids.fill_null(0).to_numpy(), pmids.is_null().to_numpy(zero_copy_only=False)]
+        starts = np.flatnonzero(np.append(True, np.diff(keys).any(axis=0)))
+        offsets = pa.array(np.append(starts, len(pmids)), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " ")
+        articles = pa.record_batch({"pmid": pmids.take(starts), "tokens": joined})
+        yield articles[:-1]
+        last = articles[-1:]
+    yield last
+
+
+def from_postings(entries: DataFrame) -> DataFrame:
+    """Tokenized articles that hold just the tokens of their `entries`, in no particular order.
+
+    An index keeps an article's postings far apart. Collecting them by an aggregate would sort
+    them ahead of the shuffle as well, where hardly any meet.
+    """
+    dealt = entries.select(F.col("pmid").cast("long"), "token").repartition("pmid")
+    joined = dealt.sortWithinPartitions("pmid").mapInArrow(_gathered, "pmid long, tokens string")
+    return joined.select("pmid", join_tokens(F.col("tokens")).alias("words"))
+
+
 def token_counts(articles: DataFrame) -> DataFrame:
     """Per `token`, the number of tokenized articles that hold it, as `frequency`."""
     held = articles.select(distinct_tokens()).where(F.col("token").isNotNull())

@@ -33,6 +33,8 @@ BM25_B = 0.75
 SMALL_INDEX_BYTES = 32 << 20
 
 _LONG_TEXT_BYTES = 8 << 10
+# About the size of a term with its clauses. Articles that are smaller are shuffled to the terms.
+_SHORT_ARTICLE_BYTES = 400
 
 
 def distinct_terms(terms: DataFrame) -> DataFrame:
@@ -124,14 +126,14 @@ class TermMatcher:
         """At least the `relevant` postings of the articles that hold an anchor, from one scan."""
         if reads_at_most(postings, min(SMALL_INDEX_BYTES, broadcast_limit(postings.sparkSession))):
             return self._with_any(postings, self.tokens())
-        relevant = materialize(self.relevant(postings))
+        relevant = materialize(self.relevant(postings).drop("occurrences"))
         anchors = self._with_any(relevant, self._anchored.select("token"))
         return prefilter(relevant, anchors, "pmid")
 
     def match_index(self, read_index: IndexReader) -> DataFrame:
         """The (term, pmid) hits in a word index, which is scanned once. Of a large one, only the
         terms' words in candidate articles are shuffled."""
-        return self.match(_as_articles(read_index(self._of_candidates))).drop("clauses")
+        return self.match(corpus.from_postings(read_index(self._of_candidates))).drop("clauses")
 
     def match(
         self, articles: DataFrame, key: Sequence[str] = ("pmid",), passing: Column | None = None
@@ -169,7 +171,12 @@ class TermMatcher:
             articles = articles.withColumn("words", words)
         if self._bytes <= broadcast_limit(articles.sparkSession):
             return articles.select("*", token).join(F.broadcast(anchored), "token")
-        articles = materialize(articles)
+        copies = text.count_tokens(F.col("words"))
+        copy_bytes = F.try_divide(F.sum(copies * row_bytes(articles.schema)), F.sum(copies))
+        articles, mean = measure(articles, bytes=F.zeroifnull(copy_bytes))
+        if mean["bytes"] <= _SHORT_ARTICLE_BYTES:
+            holders = prefilter(articles.select("*", token), anchored, "token")
+            return lookup_join(materialize(holders), anchored, ["token"])
         anchors = prefilter(articles.select(*key, token), anchored, "token")
         candidates = lookup_join(materialize(anchors), anchored, ["token"])
         return lookup_join(materialize(candidates), articles, key)

@@ -22,7 +22,6 @@ Picker = Callable[[DataFrame], DataFrame]
 ARTICLES_TO_CLUSTER = 100_000
 
 _RANGE_LETTERS = 3
-_POSTING = ["token", "pmid", "occurrences"]
 
 
 def _newer_revisions(records: DataFrame, known: DataFrame) -> DataFrame:
@@ -51,14 +50,14 @@ class AbstractArchive:
 
     def load(self, feed: DataFrame) -> None:
         """Store what is new in a piece of the feed, if anything, in whatever order it comes."""
-        if self._records.last_run():
-            known = self._records.read().groupBy("pmid").agg(F.max("revision").alias("revision"))
-            newer = _newer_revisions(corpus.latest_revisions(feed), known)
-            changed, found = measure(newer, articles=F.count("*"))
-            if not found["articles"]:
-                return
-            feed = _picker(changed)(feed)
-        self._records.append(corpus.latest_revisions(feed))
+        if not self._records.last_run():
+            self._records.append(corpus.latest_in_place(feed))
+            return
+        known = self._records.read().groupBy("pmid").agg(F.max("revision").alias("revision"))
+        newer = _newer_revisions(corpus.latest_revisions(feed), known)
+        changed, found = measure(newer, articles=F.count("*"))
+        if found["articles"]:
+            self._records.append(corpus.latest_revisions(_picker(changed)(feed)))
 
     def records(self, only: Picker | None = None) -> DataFrame:
         """One row per article, deletion notices included."""
@@ -114,7 +113,7 @@ class WordIndex:
 
     def __init__(self, spark: SparkSession, path: str, any_script: bool = False) -> None:
         path = f"{path}/any_script" if any_script else path
-        self._tokenized = corpus.tokenized_in_any_script if any_script else corpus.tokenized
+        self._words = corpus.tokenized_in_any_script if any_script else corpus.untokenized
         self._postings = Table(
             spark,
             f"{path}/postings",
@@ -132,7 +131,7 @@ class WordIndex:
         changed, found = measure(newer, articles=F.count("*"))
         if found["articles"]:
             records = source.records(_picker(changed) if run > 1 else None)
-            lists = corpus.posting_lists(self._tokenized(records.where(~F.col("deleted"))))
+            lists = corpus.posting_lists(self._words(records.where(~F.col("deleted"))))
             numbered = lists.withColumn("run", F.lit(run))
             self._postings.append(_in_token_order(numbered, found["articles"]), run)
         elif self._postings.last_run() == run:
@@ -151,12 +150,16 @@ class WordIndex:
             self._revisions.replace(self._current("run"), run)
 
     def postings(self, only: Picker | None = None) -> DataFrame:
-        """token, pmid and occurrences for all current articles; `only` picks among the stored."""
+        """token, pmid and occurrences for all current articles; `only` picks among the stored.
+
+        If it drops the occurrences, they are not read.
+        """
         run = self._revisions.last_run()
         if not run:
             raise FileNotFoundError(f"no index has been built at {self._postings.path}")
         postings = only(self._stored(run)) if only else self._stored(run)
-        return (self._without_retired(postings) if run > 1 else postings).select(_POSTING)
+        current = self._without_retired(postings) if run > 1 else postings
+        return current.select("token", "pmid", *current.drop("token", "pmid", "run").columns)
 
     def lookup(self, token: str) -> DataFrame:
         """The postings of one token."""
@@ -173,10 +176,10 @@ class WordIndex:
 
     def _stored(self, through: int) -> DataFrame:
         """A row per stored posting. Spark applies a choice of tokens before it opens the lists."""
-        pmids = F.coalesce("pmids", F.array("pmid"))
-        counts = F.coalesce("counts", F.array("occurrences"))
-        entries = F.inline(F.arrays_zip(pmids, counts)).alias("pmid", "occurrences")
-        return self._postings.read(through).select("token", entries, "run")
+        entries = F.posexplode(F.coalesce("pmids", F.array("pmid"))).alias("place", "holder")
+        occurrences = F.coalesce(F.get("counts", "place"), "occurrences").alias("occurrences")
+        opened = self._postings.read(through).select("*", entries)
+        return opened.select("token", F.col("holder").alias("pmid"), occurrences, "run")
 
     def _current(self, run: str) -> DataFrame:
         """Each article's indexed revision, and under the name `run` the run that indexed it."""

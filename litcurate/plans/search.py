@@ -125,7 +125,7 @@ def _store_hits(terms: DataFrame, hits: DataFrame, store: HitStore, prune: bool)
     hits = materialize(hits)
     counted = counts.hit_counts(terms, hits)
     if prune:
-        decided = counts.prune(counted)
+        decided = counts.prune(materialize(counted))
     else:
         decision = F.when(counts.has_hits(), counts.FETCH).otherwise(counts.NO_HITS)
         decided = counted.withColumns(
