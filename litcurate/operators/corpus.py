@@ -150,6 +150,21 @@ def posting_lists(articles: DataFrame) -> DataFrame:
     return texts.mapInArrow(lambda batches: map(_inverted, batches), POSTING_LIST_FIELDS)
 
 
+def single_postings(stored: DataFrame) -> DataFrame:
+    """A row per posting, from rows that each hold one `pmid` or a list of `pmids`.
+
+    The lists' `counts` are read only if the rows have the column `occurrences` to take them.
+    """
+    if "pmids" not in stored.columns:
+        return stored
+    entries = F.posexplode(F.coalesce("pmids", F.array("pmid"))).alias("place", "holder")
+    opened = stored.select("*", entries).withColumn("pmid", F.col("holder"))
+    if "occurrences" in stored.columns:
+        occurrences = F.coalesce(F.get("counts", "place"), "occurrences")
+        opened = opened.withColumn("occurrences", occurrences)
+    return opened.drop("pmids", "counts", "place", "holder")
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the tokens of each run of one pmid. A batch's last run may go on in the next batch."""
     last = pa.record_batch({"pmid": pa.array([], pa.int64()), "tokens": pa.array([], pa.string())})

@@ -123,12 +123,15 @@ class TermMatcher:
         return postings.where(is_wanted)
 
     def _of_candidates(self, postings: DataFrame) -> DataFrame:
-        """At least the `relevant` postings of the articles that hold an anchor, from one scan."""
+        """At least the `relevant` postings of the articles that hold an anchor, from one scan.
+
+        Postings that come in lists are set aside, and told from the anchors', a list at a time.
+        """
         if reads_at_most(postings, min(SMALL_INDEX_BYTES, broadcast_limit(postings.sparkSession))):
             return self._with_any(postings, self.tokens())
-        relevant = materialize(self.relevant(postings).drop("occurrences"))
+        relevant = materialize(self.relevant(postings).drop("counts", "occurrences"))
         anchors = self._with_any(relevant, self._anchored.select("token"))
-        return prefilter(relevant, anchors, "pmid")
+        return prefilter(corpus.single_postings(relevant), corpus.single_postings(anchors), "pmid")
 
     def match_index(self, read_index: IndexReader) -> DataFrame:
         """The (term, pmid) hits in a word index, which is scanned once. Of a large one, only the

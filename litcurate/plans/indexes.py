@@ -152,12 +152,13 @@ class WordIndex:
     def postings(self, only: Picker | None = None) -> DataFrame:
         """token, pmid and occurrences for all current articles; `only` picks among the stored.
 
-        If it drops the occurrences, they are not read.
+        It gets the rows as they are stored, so it has to take their `corpus.single_postings` to
+        pick by anything but the token. If it drops the occurrences, they are not read.
         """
         run = self._revisions.last_run()
         if not run:
             raise FileNotFoundError(f"no index has been built at {self._postings.path}")
-        postings = only(self._stored(run)) if only else self._stored(run)
+        postings = self._stored(run, only)
         current = self._without_retired(postings) if run > 1 else postings
         return current.select("token", "pmid", *current.drop("token", "pmid", "run").columns)
 
@@ -174,12 +175,10 @@ class WordIndex:
             new=self._stored(run).where(F.col("run") == run),
         )
 
-    def _stored(self, through: int) -> DataFrame:
-        """A row per stored posting. Spark applies a choice of tokens before it opens the lists."""
-        entries = F.posexplode(F.coalesce("pmids", F.array("pmid"))).alias("place", "holder")
-        occurrences = F.coalesce(F.get("counts", "place"), "occurrences").alias("occurrences")
-        opened = self._postings.read(through).select("*", entries)
-        return opened.select("token", F.col("holder").alias("pmid"), occurrences, "run")
+    def _stored(self, through: int, only: Picker | None = None) -> DataFrame:
+        """A row per stored posting; `only` picks before the lists are opened."""
+        stored = self._postings.read(through)
+        return corpus.single_postings(only(stored) if only else stored)
 
     def _current(self, run: str) -> DataFrame:
         """Each article's indexed revision, and under the name `run` the run that indexed it."""
