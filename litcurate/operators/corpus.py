@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litcurate.functions.scripts import Romanizer
@@ -15,6 +15,7 @@ from litcurate.operators.ranking import last_per_key
 from litcurate.sizing import is_one_split
 
 TEXT_FIELDS = ("title", "abstract")
+REVISION_KEY = ["pmid", "revision"]
 POSTING_LIST_FIELDS = "token string, pmids array<long>, counts array<int>"
 # A token's further postings go into further lists, so a batch of rows stays small for any word.
 POSTINGS_PER_LIST = 256
@@ -39,10 +40,19 @@ def latest_in_place(feed: DataFrame) -> DataFrame:
 
 
 def without_revised(records: DataFrame) -> DataFrame:
-    """The `latest_revisions` of records that repeat no revision; only revised texts may move."""
-    key = ["pmid", "revision"]
-    revised = records.select(key).join(latest_revisions(records.select(key)), key, "left_anti")
-    return lookup_join(records, revised, key, "left_anti", sparse=True)
+    """The `latest_revisions` of records that repeat no revision; only revised texts may move.
+
+    One pass over the keys tells the revised ones, and records that are bare keys need no other. An
+    archive adds at most one record per article and load, which bounds the window. A record without
+    a pmid or a revision is outranked by none.
+    """
+    highest = F.max("revision").over(Window.partitionBy("pmid"))
+    is_outranked = F.col("pmid").isNotNull() & (F.col("revision") < highest)
+    marked = records.select(*REVISION_KEY, is_outranked.eqNullSafe(True).alias("revised"))
+    if records.columns == REVISION_KEY:
+        return marked.where("NOT revised").select(REVISION_KEY)
+    revised = marked.where("revised").select(REVISION_KEY)
+    return lookup_join(records, revised, REVISION_KEY, "left_anti", sparse=True)
 
 
 def current_articles(feed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from litcurate.sinks.tables import Table, bloom_filter
 from litcurate.sources.inputs import is_table, read_input
 from litcurate.sources.tables import SCHEMAS
 
-# Picks some rows out of a table, before anything shuffles them.
+# Picks some rows or columns out of a table, before anything shuffles them.
 Picker = Callable[[DataFrame], DataFrame]
 
 # The postings of fewer articles fill about one row group, and are not worth a shuffle.
@@ -127,7 +127,8 @@ class WordIndex:
     def update(self, source: AbstractArchive | Feed) -> None:
         """Index the new, revised and deleted articles of an archive or a feed."""
         run = self._revisions.last_run() + 1
-        newer = _newer_revisions(source.records(), self._current("retired_run"))
+        revisions = source.records(lambda rows: rows.select(corpus.REVISION_KEY))
+        newer = _newer_revisions(revisions, self._current("retired_run"))
         changed, found = measure(newer, articles=F.count("*"))
         if found["articles"]:
             records = source.records(_picker(changed) if run > 1 else None)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.dataset as ds
 from pyspark.sql import functions as F
 
-from litcurate.operators import search
+from litcurate.operators import corpus, search
 from litcurate.plans import catalog, indexes, merge, mirror, storage
 from litcurate.plans.article_archive import ArticleArchive
 from litcurate.scratch import materialize
@@ -141,6 +141,28 @@ def test_a_daily_update_shuffles_only_the_changed_abstracts(large_scale, tmp_pat
     assert indexes.WordIndex(large_scale, slim).postings().count() == 2 * 501
 
 
+def test_an_index_update_scans_the_archive_three_times_at_most(spark, tmp_path):
+    archive = indexes.AbstractArchive(spark, f"{tmp_path}/archive")
+    index = indexes.WordIndex(spark, f"{tmp_path}/index")
+    archive.load(abstracts(spark, tmp_path / "old", dict.fromkeys(range(500), "old")))
+    index.update(archive)
+    archive.load(abstracts(spark, tmp_path / "new", {7: "new", 900: "new"}, revision=2))
+    with scanned_rows("archive") as scanned:
+        index.update(archive)
+    assert rows(index.lookup("new"), "pmid") == [(7,), (900,)]
+    assert index.lookup("old").count() == 499 and 0 < len(scanned) <= 3
+
+
+def test_a_record_without_a_pmid_or_a_revision_is_never_revised(spark, large_scale):
+    outranked = [(1, 1), (1, 1), (1, 2), (3, -1)]
+    kept = [(None, None), (None, 1), (None, 2), (1, None), (1, 3), (2, None), (3, 0), (3, 0)]
+    for session in (spark, large_scale):
+        for schema in ("pmid long, revision int", "abstracts"):
+            for keys, expected in ((outranked + kept, kept), ([], [])):
+                latest = corpus.without_revised(frame(session, schema, keys))
+                assert rows(latest, "pmid", "revision") == expected
+
+
 def test_a_long_term_list_reads_few_postings_and_shuffles_only_candidates(
     spark, tmp_path, monkeypatch
 ):
