@@ -1,6 +1,7 @@
 """The local archive of abstracts, and the word and citation indexes that searches rely on."""
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 from litcurate.operators import corpus
 from litcurate.operators.citations import clean_links
 from litcurate.operators.joins import lookup_join
-from litcurate.scratch import measure
-from litcurate.session import run_together
+from litcurate.scratch import measure, observe
 from litcurate.sinks.parts import last_run, read_note, write_note
 from litcurate.sinks.tables import Table, bloom_filter
 from litcurate.sources.inputs import is_table, read_input
@@ -203,26 +203,39 @@ class CitationIndex:
         self._by_cited = Table(spark, f"{path}/by_cited", SCHEMAS["citation_links"])
         self._source = f"{path}/source"
 
-    def rebuild(self, raw_links: DataFrame) -> None:
-        """Replace the index. Files are sorted one by one, so a much-cited article spans many."""
-        links = clean_links(raw_links)
-        run_together(
-            links.sparkSession,
-            lambda: self._by_citing.replace(links.sortWithinPartitions("citing_pmid")),
-            lambda: self._by_cited.replace(links.sortWithinPartitions("cited_pmid")),
-        )
+    def rebuild(self, raw_links: DataFrame) -> int:
+        """Replace the index, and return how many links it holds.
+
+        The links are read and cleaned once, and the second order is made from the first. Files are
+        sorted one by one, so a much-cited article spans many.
+        """
+        links, figures = observe(clean_links(raw_links), links=F.count("*"))
+        self._by_citing.replace(links.sortWithinPartitions("citing_pmid"))
+        self._by_cited.replace(self.links().sortWithinPartitions("cited_pmid"))
+        return figures.get["links"]
 
     def update(self, raw_links: DataFrame) -> None:
-        """Rebuild the index, unless one scan of the links shows that it was built from them."""
+        """Rebuild the index, unless one scan of the links shows that it was built from them.
+
+        A first build has nothing to compare with, and takes the links' checksum in passing.
+        """
         spark, link = raw_links.sparkSession, F.to_json(F.struct("citing_pmid", "cited_pmid"))
-        (checksum,) = raw_links.agg(F.sum(F.xxhash64(link).cast("decimal(20)"))).first()
+        summed = F.sum(F.xxhash64(link).cast("decimal(20)"))
 
-        def state() -> list:
+        def state(checksum: Decimal | None) -> list:
             return [str(checksum), self._by_citing.last_run(), self._by_cited.last_run()]
 
-        if read_note(spark, self._source) != state():
+        if built_from := read_note(spark, self._source):
+            checksum = raw_links.agg(summed).first()[0]
+            if built_from == state(checksum):
+                return
             self.rebuild(raw_links)
-            write_note(spark, self._source, state())
+        else:
+            observed, figures = observe(raw_links, checksum=summed)
+            n_links = self.rebuild(observed)
+            # Spark forgets what it observed ahead of a shuffle that turns out to be empty.
+            checksum = figures.get["checksum"] if n_links else raw_links.agg(summed).first()[0]
+        write_note(spark, self._source, state(checksum))
 
     def links(self) -> DataFrame:
         """All (citing_pmid, cited_pmid) pairs."""

@@ -5,6 +5,7 @@ import random
 import tracemalloc
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from litcurate.operators import search
@@ -119,6 +120,41 @@ def test_unchanged_citations_are_not_indexed_again(spark, tmp_path):
     assert len(os.listdir(tmp_path / "by_cited")) == 2 and rows(index.citing(1)) == [(3,)]
 
 
+def test_a_first_citation_index_reads_its_links_once(spark, tmp_path):
+    links, seen = [(n % 7, 100 - n) for n in range(50)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    raw, index = frame(spark, "citation_links", links), indexes.CitationIndex(spark, str(tmp_path))
+    index.update(raw.mapInArrow(counted, raw.schema))
+    assert seen.value == len(links)
+    for end in ("citing", "cited"):
+        stored = [pq.read_table(file) for file in tmp_path.glob(f"by_{end}/*/*.parquet")]
+        keys = [table[f"{end}_pmid"].to_pylist() for table in stored]
+        assert sum(map(len, keys)) == len(links) and all(each == sorted(each) for each in keys)
+
+
+@pytest.mark.parametrize(
+    "links, clean",
+    [
+        ([], []),
+        ([(1, 1), (1, None), (None, 2)], []),
+        ([(1, 2), (1, 2), (2, 2), (3, 2), (None, None)], [(1, 2), (3, 2)]),
+    ],
+)
+def test_odd_citations_are_cleaned_and_known_again(spark, tmp_path, links, clean):
+    in_a_file = read_input(spark, "citation_links", write_table(tmp_path, "citation_links", links))
+    for name, raw in (("file", in_a_file), ("memory", frame(spark, "citation_links", links))):
+        index = indexes.CitationIndex(spark, f"{tmp_path}/{name}")
+        for _ in range(2):
+            index.update(raw)
+        assert rows(index.links()) == clean and rows(index.citing(2)) == [r[:1] for r in clean]
+        assert len(os.listdir(tmp_path / name / "by_cited")) == 1
+
+
 def test_no_task_gets_more_than_an_even_share_of_bytes_and_one_archive(spark, tmp_path):
     sizes = [9000 if n % 8 == 0 else 10 + n for n in range(64)]
     names = [increment("g", f"{2000 + n}-01-01") for n in range(64)]
