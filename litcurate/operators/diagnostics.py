prune_loss: compare hit lists in one shuffle by article

Symptom: Every hit line was shuffled twice with its file name, and all distinct lines were broadcast for the comparison with the kept list.
Evidence: For 765,145 lines the query wrote and read 36 MB of shuffle, 22 MB of it in those two shuffles, and broadcast 153 MB.
Fix: Lines of dropped lists go through one shuffle by article under a number in place of the name, and meet the fetched lists that hold the article there. Hot articles are salted, and no lines are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 420 -> 342 s, shuffle 1.30 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 126 MB; at 6 GB of input CPU 2108 -> 860 s, shuffle 17.49 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.30 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 673 -> 474 MB; with hot keys, at 1 GB of input CPU 460 -> 346 s, shuffle 1.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.21 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 256 -> 118 MB.

@@ -8,7 +8,16 @@ from litcurate.functions.text import join_tokens, without_suffix
 from litcurate.operators import corpus, search
 from litcurate.operators.counts import FETCH, SAME_COUNT
 from litcurate.operators.hit_lists import hit_pairs
-from litcurate.operators.joins import lookup_join, prefilter
+from litcurate.operators.joins import (
+    SALT,
+    hot_keys,
+    lookup_join,
+    prefilter,
+    set_apart,
+    with_every_salt,
+    with_one_salt,
+)
+from litcurate.operators.ranking import first_per_key
 from litcurate.scratch import materialize, measure
 from litcurate.sources.documents import ACCEPTED
 
@@ -39,31 +48,57 @@ def reconcile_counts(summaries: DataFrame, hits: DataFrame) -> DataFrame:
     return both.select("stem", announced, fetched, status.alias("status"))
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own. The rows are stored, so every reader sees the same."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _losses(hits: DataFrame, fetched: DataFrame, compared: DataFrame) -> DataFrame:
+    """The figures of `prune_loss` for each `comparison_no` whose dropped list has articles.
+
+    Lines are shuffled once, by article, under numbers in place of their files' names. An article's
+    `holders` are few at any size, as at most two lists are fetched per hit count.
+    """
+    lines, keys = hits.where(F.col("pmid").isNotNull()).select("hit_file", "pmid"), ["pmid"]
+    saved = lookup_join(lines, fetched, ["hit_file"]).withColumn("hit_file", F.col("kept_no"))
+    held = hit_pairs(saved).groupBy("pmid").agg(F.collect_set("hit_file").alias("holders"))
+    at_stake = lookup_join(lines, compared.drop("kept_file"), ["hit_file"]).drop("hit_file")
+    hot, found = measure(hot_keys(lines, keys), articles=F.count("*"))
+    if found["articles"]:
+        # The copies of one line would all get the same salt.
+        crowded, others = set_apart(at_stake, hot, "pmid")
+        at_stake = with_one_salt(others.union(crowded.distinct()), hot, keys)
+        held, keys = with_every_salt(held, hot, keys), ["pmid", SALT]
+    # Repeated lines fall away in the shuffle and the sort that the join needs anyway.
+    each_once = first_per_key(at_stake.repartition(*keys), [*keys, "comparison_no"], ["kept_no"])
+    in_kept = F.array_contains("holders", F.col("kept_no")).eqNullSafe(True)
+    return (
+        each_once.join(held, keys, "left")
+        .groupBy("comparison_no")
+        .agg(
+            F.count("*").alias("n_articles"),
+            F.count_if(~in_kept).alias("n_not_in_kept"),
+            F.count_if(F.col("holders").isNull()).alias("n_lost"),
+        )
+    )
+
+
 def prune_loss(decisions: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per term dropped for its count: its articles, those its stand-in lacks, those lost."""
+    """Per term dropped for its count: its articles, those its stand-in lacks, those lost.
+
+    The `decisions` are those of `counts.prune`, in which every stand-in is fetched.
+    """
     decisions = materialize(decisions.withColumn("hit_file", hit_file(F.col("term"))))
-    pairs = hit_pairs(hits)
     fetched_files = decisions.where(F.col("decision") == FETCH).select("hit_file").distinct()
-    saved = lookup_join(pairs, fetched_files, ["hit_file"], "left_semi").select(
-        "pmid", F.lit(True).alias("saved")
-    )
+    fetched = _numbered(fetched_files, "kept_no")
     dropped = decisions.where(F.col("decision") == SAME_COUNT).select(
         "term", "kept_term", "hit_file", hit_file(F.col("kept_term")).alias("kept_file")
     )
-    files = ["hit_file", "kept_file"]
-    kept = pairs.select(F.col("hit_file").alias("kept_file"), "pmid", F.lit(True).alias("in_kept"))
-    at_stake = lookup_join(pairs, dropped.select(files).distinct(), ["hit_file"])
-    compared = lookup_join(at_stake, kept, ["kept_file", "pmid"], "left")
-    losses = (
-        lookup_join(compared, saved.distinct(), ["pmid"], "left")
-        .groupBy(files)
-        .agg(
-            F.count("*").alias("n_articles"),
-            F.count_if(F.col("in_kept").isNull()).alias("n_not_in_kept"),
-            F.count_if(F.col("saved").isNull()).alias("n_lost"),
-        )
-    )
-    return lookup_join(dropped, losses, files, "left").drop(*files).fillna(0)
+    files, kept = ["hit_file", "kept_file"], fetched.withColumnRenamed("hit_file", "kept_file")
+    file_pairs = lookup_join(dropped.select(files).distinct(), kept, ["kept_file"])
+    compared = _numbered(file_pairs, "comparison_no")
+    losses = compared.drop("kept_no").join(_losses(hits, fetched, compared), "comparison_no")
+    return lookup_join(dropped, losses.drop("comparison_no"), files, "left").drop(*files).fillna(0)
 
 
 def local_remote_agreement(terms: DataFrame, articles: DataFrame, hits: DataFrame) -> DataFrame:
